@@ -1,0 +1,29 @@
+"""Safe spelling of names and values inside Spark SQL expressions."""
+
+from collections.abc import Iterable, Mapping
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, even if it holds dots or blanks (``list_price.1``)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | float | bool) -> str:
+    """A Python value as a constant. Floats keep every digit."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return double(value) if isinstance(value, float) else str(value)
+
+
+def double(value: float | None) -> str:
+    """A number that may be missing, as a constant of type double."""
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{value!r}' AS DOUBLE)"
+
+
+def rows_of(rows: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns one input row into several; each mapping is ``name: expression``."""
+    structs = (
+        "struct(" + ", ".join(f"{value} AS {quoted(name)}" for name, value in row.items()) + ")"
+        for row in rows
+    )
+    return f"inline(array({', '.join(structs)}))"

@@ -1,0 +1,89 @@
+"""Row filters as values.
+
+Because a rule is a value, the same definition can filter a table, count what it would remove,
+label a rejected row and tell which columns a job needs.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
+
+from homefeed.functions.sql import double, literal, quoted
+from homefeed.operators.columns import require_columns
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A SQL condition and the columns it reads. A condition that is null does not hold."""
+
+    sql: str
+    columns: tuple[str, ...] = ()
+
+    @property
+    def holds(self) -> str:
+        """The condition as an expression that is never null."""
+        return f"coalesce({self.sql}, false)"
+
+    def __and__(self, other: "Rule") -> "Rule":
+        return Rule(f"({self.sql}) AND ({other.sql})", self.columns + other.columns)
+
+    def __or__(self, other: "Rule") -> "Rule":
+        return Rule(f"({self.sql}) OR ({other.sql})", self.columns + other.columns)
+
+    def __invert__(self) -> "Rule":
+        return Rule(f"NOT {self.holds}", self.columns)
+
+
+def all_of(rules: Iterable[Rule]) -> Rule:
+    return reduce(and_, rules, Rule("true"))
+
+
+def keep(df: DataFrame, *rules: Rule) -> DataFrame:
+    """The rows for which every rule holds."""
+    rule = all_of(rules)
+    require_columns(df, rule.columns)
+    return df.where(rule.sql)
+
+
+def column_is(name: str, test: str) -> Rule:
+    """A test of one column, such as ``column_is("longitude", "> 0")``."""
+    return Rule(f"{quoted(name)} {test}", (name,))
+
+
+def property_type(value: str) -> Rule:
+    """An exact, case-sensitive match of the property type."""
+    return column_is("property_type", f"= {literal(value)}")
+
+
+RESIDENTIAL = property_type("Residential")
+
+
+def present(*names: str) -> Rule:
+    """None of the columns is missing."""
+    return all_of(column_is(name, "IS NOT NULL") for name in names)
+
+
+def numeric_bounds(
+    positive: Sequence[str] = (), non_negative: Sequence[str] = (), allow_null: bool = False
+) -> Rule:
+    """Numbers are above zero or not below it. A missing number fails unless ``allow_null``."""
+    tests = dict.fromkeys(non_negative, ">= 0") | dict.fromkeys(positive, "> 0")
+    return all_of(
+        column_is(name, test) | column_is(name, "IS NULL") if allow_null else column_is(name, test)
+        for name, test in tests.items()
+    )
+
+
+def longitude_band(west: float = -124.0, east: float = -114.0) -> Rule:
+    """The home has no latitude, or lies in the closed band; by default California's."""
+    inside = column_is("longitude", f"BETWEEN {double(west)} AND {double(east)}")
+    return column_is("latitude", "IS NULL") | inside
+
+
+def by_flags(reject: Sequence[str] = (), require: Sequence[str] = ()) -> Rule:
+    """Every flag in ``reject`` is false and every flag in ``require`` is true."""
+    wanted = dict.fromkeys(reject, "= false") | dict.fromkeys(require, "= true")
+    return all_of(column_is(name, test) for name, test in wanted.items())
