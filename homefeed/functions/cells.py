@@ -1,6 +1,7 @@
 """Conversions between the text of a CSV cell and numbers or booleans."""
 
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_BOOLEAN = r"\A(?i:true|false)\z"
 
 # Enough optional decimal places for the smallest double.
 _ALL_DECIMAL_PLACES = "concat('0.0', repeat('#', 340))"
@@ -13,7 +14,7 @@ def is_number(text: str) -> str:
 
 def is_boolean(text: str) -> str:
     """Whether the text spells true or false. A cast alone would accept ``Y`` and ``1``."""
-    return f"(lower({text}) IN ('true', 'false'))"
+    return f"({text} RLIKE r'{_BOOLEAN}')"
 
 
 def as_type(text: str, data_type: str) -> str:

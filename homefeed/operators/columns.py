@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homefeed.functions.sql import literal, quoted
 
@@ -25,6 +26,12 @@ def with_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in merged.items()))
 
 
+def aggregate(df: DataFrame, keys: Iterable[str], /, **columns: str) -> DataFrame:
+    """A plain ``groupBy`` with aggregates given as ``name="SQL"``."""
+    named = (F.expr(f"{value} AS {quoted(name)}") for name, value in columns.items())
+    return df.groupBy(*keys).agg(*named)
+
+
 def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Project onto the named columns, skipping those that the data lacks."""
     return df.selectExpr(*(quoted(name) for name in names if name in df.columns))

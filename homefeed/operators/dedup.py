@@ -9,33 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homefeed.functions.sql import quoted
-from homefeed.operators.windows import GroupWindow
+from homefeed.operators.windows import GroupWindow, first_rows
 from homefeed.schema import KEY, record_order
 
 VERSION_COUNT = "version_count"
 
 
-def _keep_one(df: DataFrame, keys: Sequence[str], sort: Sequence[str]) -> DataFrame:
-    """Spark plans this filter as a group limit on both sides of the shuffle.
-
-    So a key sends at most one row per input partition, however many rows it has.
-    """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(sort)})"
-    return df.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
-
-
 def keep_last(
     df: DataFrame, keys: Sequence[str] = (KEY,), order: Sequence[str] | None = None
 ) -> DataFrame:
     """The newest record of each key, whole: its nulls are not filled from older ones."""
-    return _keep_one(df, keys, [f"{column} DESC" for column in order or record_order(df)])
+    newest_first = [f"{column} DESC" for column in order or record_order(df)]
+    return first_rows(df, keys, newest_first, 1, "_place").drop("_place")
 
 
 def keep_first(
     df: DataFrame, keys: Sequence[str] = (KEY,), order: Sequence[str] | None = None
 ) -> DataFrame:
     """The oldest record of each key."""
-    return _keep_one(df, keys, order or record_order(df))
+    return first_rows(df, keys, order or record_order(df), 1, "_place").drop("_place")
 
 
 def keep_last_counted(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
@@ -58,7 +50,7 @@ def keep_last_counted(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     return reduced.selectExpr(*in_order, VERSION_COUNT)
 
 
-def find_duplicates(df: DataFrame, keys: Sequence[str] = (KEY,), stored: bool = False) -> DataFrame:
+def find_duplicates(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Every record after a key's first.
 
     Adds ``occurrence`` (from 1), ``first_record`` (where the key's first record stands) and
@@ -71,5 +63,5 @@ def find_duplicates(df: DataFrame, keys: Sequence[str] = (KEY,), stored: bool =
         running={"occurrence": "1"},
         overall={"first_record": f"min(struct({', '.join(order)}))", "_records": "count(*)"},
     )
-    repeats = numbering.apply(df, stored).where("occurrence > 1")
+    repeats = numbering.apply(df).where("occurrence > 1")
     return repeats.selectExpr("* EXCEPT (_records)", "occurrence = _records AS is_last")

@@ -4,7 +4,7 @@ Null, NaN and infinite values are ignored throughout. All columns share each pas
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -15,7 +15,8 @@ from homefeed.functions.cells import finite
 from homefeed.functions.sql import double, literal, quoted, rows_of
 from homefeed.operators.completeness import MAX_MISSING_PCT
 from homefeed.operators.outliers import IQR_FACTOR, Fences, quartiles
-from homefeed.operators.summaries import Aggregate, count, mean, median, summarize
+from homefeed.operators.quantiles import Quantile
+from homefeed.operators.summaries import Aggregate, Measure, count, mean, median, summarize
 
 HISTOGRAM_BINS = 50
 CURVE_POINTS = 200
@@ -47,9 +48,9 @@ def _in_memory(per_column: DataFrame) -> DataFrame:
     return F.broadcast(spark.createDataFrame(per_column.toArrow(), per_column.schema))
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str], stored: bool = False) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles."""
-    found = summarize(_long_form(df, columns), ["column_name"], _MOMENTS | _QUARTILES, stored)
+    found = summarize(_long_form(df, columns), ["column_name"], _MOMENTS | _QUARTILES)
     names = df.sparkSession.createDataFrame(pa.table({"column_name": list(columns)}))
     return names.join(found, "column_name", "left").selectExpr(
         "column_name",
@@ -58,6 +59,27 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], stored: bool = False
     )
 
 
+def percentile_table(
+    df: DataFrame, values: Mapping[str, str], percents: Sequence[int]
+) -> DataFrame:
+    """One row per named expression and percent, with the exact percentile; none without values."""
+    measures: dict[str, Measure] = {}
+    for name, value in values.items():
+        measures[f"{name}_count"] = count(f"nanvl({value}, NULL)")
+        measures |= {f"{name}_{percent}": Quantile(value, percent / 100) for percent in percents}
+    rows = rows_of(
+        {
+            "measure": literal(name),
+            "pct": str(percent),
+            "pct_value": quoted(f"{name}_{percent}"),
+            "value_count": quoted(f"{name}_count"),
+        }
+        for name in values
+        for percent in percents
+    )
+    return summarize(df, [], measures).selectExpr(rows).where("value_count > 0")
+
+
 class Distributions:
     """Charts for the numeric columns of a stored table, which is read once or twice per chart.
 
@@ -79,7 +101,7 @@ class Distributions:
 
     @cached_property
     def _boxes(self) -> DataFrame:
-        found = summarize(self._values, ["column_name"], _QUARTILES, stored=True)
+        found = summarize(self._values, ["column_name"], _QUARTILES)
         return _in_memory(found.join(self._moments, "column_name"))
 
     def histograms(self, bins: int = HISTOGRAM_BINS) -> DataFrame:

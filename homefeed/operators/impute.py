@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from homefeed.functions.sql import double, literal, quoted
 from homefeed.operators.columns import with_columns
 from homefeed.operators.summaries import median, summarize
+from homefeed.storage.sizing import rereadable
 
 # Counts that are left blank when there are none, features that are left blank when absent,
 # categories with a stand-in, and measurements for which the typical home stands in.
@@ -23,21 +24,20 @@ def fill_constant(df: DataFrame, columns: Sequence[str], value: str | float | bo
     return with_columns(df, {n: f"coalesce({quoted(n)}, {literal(value)})" for n in existing})
 
 
-def fill_median(
-    df: DataFrame, columns: Sequence[str] = MEDIAN_IF_MISSING, stored: bool = False
-) -> DataFrame:
+def fill_median(df: DataFrame, columns: Sequence[str] = MEDIAN_IF_MISSING) -> DataFrame:
     """Fill each column with its exact median over the whole table, so 1999.5 can be a year."""
     measures = {name: median(quoted(name)) for name in columns if name in df.columns}
     if not measures:
         return df
-    medians = summarize(df, [], measures, stored).first().asDict()
+    df = rereadable(df)
+    medians = summarize(df, [], measures).first().asDict()
     return with_columns(df, {n: f"coalesce({quoted(n)}, {double(m)})" for n, m in medians.items()})
 
 
-def fill_gaps(df: DataFrame, stored: bool = False) -> DataFrame:
+def fill_gaps(df: DataFrame) -> DataFrame:
     """Fill all attributes, with the median, zero, false or ``Unknown`` as each calls for."""
     return (
-        df.transform(fill_median, stored=stored)
+        df.transform(fill_median)
         .transform(fill_constant, ZERO_IF_MISSING, 0.0)
         .transform(fill_constant, FALSE_IF_MISSING, False)
         .transform(fill_constant, UNKNOWN_IF_MISSING, "Unknown")

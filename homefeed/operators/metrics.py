@@ -1,11 +1,12 @@
 """Price, calendar and timing metrics. One whose input columns are absent is left out."""
 
+import datetime
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from homefeed.functions.dates import elapsed_days, month_label, month_start
-from homefeed.operators.columns import with_columns
+from homefeed.operators.columns import union_by_name, with_columns
 from homefeed.schema import CLOSED, CONTRACTED, LISTED
 
 # Ratios are null, not infinite, where the divisor is zero.
@@ -50,6 +51,12 @@ def with_month_key(df: DataFrame, date: str) -> DataFrame:
     return with_columns(df, {"year_month": month_start(date)})
 
 
+def distinct_months(month: str, *tables: DataFrame) -> list[datetime.date]:
+    """The distinct values of a month column; the calendar bounds their number."""
+    months = union_by_name(table.select(month) for table in tables).distinct()
+    return [row[month] for row in months.collect()]
+
+
 def with_calendar(df: DataFrame, date: str) -> DataFrame:
     """``year``, ``month`` and the label ``yr_mo`` of the column ``date``."""
     parts = {"year": f"year({date})", "month": f"month({date})", "yr_mo": month_label(date)}

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from homefeed.functions.sql import double, literal, quoted, rows_of
 from homefeed.operators.flags import add_flags
+from homefeed.operators.quantiles import Quantile
 from homefeed.operators.rules import Rule, all_of, by_flags, column_is, keep, present
-from homefeed.operators.summaries import Quantile, count, count_where, median, summarize
+from homefeed.operators.summaries import count, count_where, median, summarize
+from homefeed.storage.sizing import rereadable
 
 # How many interquartile ranges a fence lies outside its quartile.
 IQR_FACTOR = 1.5
@@ -54,11 +56,10 @@ def iqr_fences(
     df: DataFrame,
     columns: Collection[str] = tuple(OUTLIER_FLAGS),
     factor: float = IQR_FACTOR,
-    stored: bool = False,
 ) -> dict[str, Fences]:
     """Each column's fences from its exact quartiles, all fitted on the same rows."""
     measures = {f"{q}_{name}": m for name in columns for q, m in quartiles(name).items()}
-    fitted = summarize(df, [], measures, stored).first()
+    fitted = summarize(df, [], measures).first()
     return {
         name: Fences(double(fitted[f"q1_{name}"]), double(fitted[f"q3_{name}"]), factor)
         for name in columns
@@ -104,9 +105,10 @@ def unflagged(columns: Collection[str] = tuple(OUTLIER_FLAGS)) -> Rule:
     return by_flags(reject=[outlier_flag(name) for name in columns])
 
 
-def trim_outliers(df: DataFrame, column: str = "close_price", stored: bool = False) -> DataFrame:
+def trim_outliers(df: DataFrame, column: str = "close_price") -> DataFrame:
     """Remove the rows outside one column's fences, leaving no flag behind."""
-    return keep(df, within_fences(iqr_fences(df, [column], stored=stored)))
+    df = rereadable(df)
+    return keep(df, within_fences(iqr_fences(df, [column])))
 
 
 def fence_report(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
@@ -131,9 +133,7 @@ def fence_report(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     )
 
 
-def outlier_impact(
-    flagged: DataFrame, fences: Mapping[str, Fences], stored: bool = False
-) -> DataFrame:
+def outlier_impact(flagged: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     """Per column: its fences, and the counts and medians with and without the flagged rows."""
     kept = unflagged(fences).sql
     measures = {"full_count": count(), "kept_count": count_where(kept)}
@@ -141,7 +141,7 @@ def outlier_impact(
         measures[f"flagged_{name}"] = count_where(quoted(outlier_flag(name)))
         measures[f"before_{name}"] = median(quoted(name))
         measures[f"after_{name}"] = median(f"CASE WHEN {kept} THEN {quoted(name)} END")
-    return summarize(flagged, [], measures, stored).selectExpr(
+    return summarize(flagged, [], measures).selectExpr(
         rows_of(
             {
                 "column_name": literal(name),

@@ -36,6 +36,13 @@ def parse_dates(
     return with_columns(df, parsed)
 
 
+def parse_dates_counting(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
+    """:func:`parse_dates`, with the number of texts that became null in ``unreadable_count``."""
+    given = " + ".join(["0", *(f"int({quoted(n)} IS NOT NULL)" for n in _text_columns(df, columns))])
+    parsed = parse_dates(df.selectExpr("*", f"{given} AS _given"), columns)
+    return parsed.selectExpr("* EXCEPT (_given)", f"_given - ({given}) AS unreadable_count")
+
+
 def _misfits(tests: Mapping[str, tuple[str, str]]) -> str:
     """An array with one entry per failed test; each test is ``column: (expected, failure)``."""
     entries = [

@@ -52,7 +52,7 @@ def unmatched_rate_count(enriched: DataFrame) -> DataFrame:
     )
 
 
-def rate_coverage(df: DataFrame, monthly: DataFrame, date: str) -> DataFrame:
+def coverage_by_month(df: DataFrame, monthly: DataFrame, date: str) -> DataFrame:
     """Per month of the column ``date``: whether its records get a rate and, if not, why."""
     months = with_month_key(df, date).groupBy("year_month").agg(F.expr("count(*) AS row_count"))
     return _join_months(months, monthly).selectExpr(

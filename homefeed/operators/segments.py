@@ -1,5 +1,6 @@
 """Market segments: summaries by subtype, place or office, and first looks at a table."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from homefeed.operators.rules import keep, present
 from homefeed.operators.summaries import Measure, summarize
 from homefeed.schema import record_order
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -20,19 +23,22 @@ class Segments:
     keys: Sequence[str]
     measures: Mapping[str, Measure]
 
-    def applies_to(self, df: DataFrame) -> bool:
-        return set(self.keys) <= set(df.columns)
+    def summary(self, df: DataFrame) -> DataFrame:
+        """One row per segment. A record that lacks a key is in none."""
+        return summarize(keep(df, present(*self.keys)), self.keys, self.measures)
 
-    def summary(self, df: DataFrame, stored: bool = False) -> DataFrame:
-        """One row per segment, sorted by the keys. A record that lacks a key is in none."""
-        keyed = keep(df, present(*self.keys))
-        return summarize(keyed, self.keys, self.measures, stored).orderBy(*self.keys)
+    def report(self, df: DataFrame) -> DataFrame | None:
+        """The summary sorted by its keys; ``None``, with a warning, if the data lacks a key."""
+        if absent := [key for key in self.keys if key not in df.columns]:
+            log.warning("skipping a summary, because the data lacks %s", ", ".join(absent))
+            return None
+        return self.summary(df).orderBy(*self.keys)
 
     def first(self, summary: DataFrame, count: int = 5) -> DataFrame:
         """The first segments of a summary in key order, which are not the largest."""
         return summary.orderBy(*self.keys).limit(count)
 
-    def drilldown(self, df: DataFrame, stored: bool = False) -> DataFrame:
+    def drilldown(self, df: DataFrame) -> DataFrame:
         """The summary at every ``depth``, from the whole market (0) down to all the keys.
 
         A record is left out only at the depths that use a key it lacks.
@@ -47,7 +53,7 @@ class Segments:
             for depth in range(len(self.keys) + 1)
         )
         rows = df.withColumnsRenamed(given).selectExpr("*", levels).where("_complete")
-        return summarize(rows, ["depth", *self.keys], self.measures, stored)
+        return summarize(rows, ["depth", *self.keys], self.measures)
 
 
 def preview(df: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:

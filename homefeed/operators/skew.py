@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from homefeed.functions.sql import quoted
 from homefeed.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from homefeed.storage.scratch import stage_measured
+from homefeed.storage.sizing import is_small, rereadable
 
 # Only the largest groups are tracked, at 12 bytes each, so the list can always be broadcast.
-# Any other group holds less than one part in this many of the table, which one task can take.
+# Any other group holds less than one part in this many of the table, and goes the ordinary route.
 MAX_HOT_GROUPS = 200_000
 
-SHARE = "_share"
+_SHARE = "_share"
 
 
-def _group_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})"
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *map(quoted, columns)])})"
 
 
 @dataclass(frozen=True)
@@ -31,96 +32,97 @@ class HotGroups:
 
     A group is known by the hash of its keys. A collision only sends a small group along the route
     for large ones, which gives the same result.
+
+    Attributes:
+        keys: the grouping columns; with none, the whole table is one group.
+        share_count: how many task-sized shares the hot groups make up together.
+        shares: the number of shares of each hot group.
     """
 
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     share_count: int = 0
     shares: DataFrame | None = None
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str], weight: str = "1") -> "HotGroups":
-        """Count the groups, in one pass over the key columns. A row stands for ``weight`` rows."""
+    def find(cls, df: DataFrame, keys: Sequence[str]) -> "HotGroups":
+        """Count the groups, in one pass over the key columns."""
         limit = MAX_GROUP_ROWS.get(df.sparkSession)
-        groups = df.groupBy(F.expr(f"{_group_hash(keys)} AS _group")) if keys else df.groupBy()
         largest = (
-            groups.agg(F.expr(f"CAST(ceil(sum({weight}) / {limit}) AS INT) AS _shares"))
+            df.groupBy(F.expr(f"{_hash_of(keys)} AS _group"))
+            .agg(F.expr(f"CAST(ceil(count(*) / {limit}) AS INT) AS _shares"))
             .where("_shares > 1")
             .orderBy(F.desc("_shares"))
             .limit(MAX_HOT_GROUPS)
-            .collect()
         )
-        share_count = sum(group["_shares"] for group in largest)
-        if not keys or not largest:
-            return cls(tuple(keys), share_count)
-        shares = df.sparkSession.createDataFrame(largest, "_group bigint, _shares int")
-        return cls(tuple(keys), share_count, shares)
+        shares, measured = stage_measured(largest, total="coalesce(sum(_shares), 0)")
+        return cls(keys, measured["total"], shares)
 
     def __bool__(self) -> bool:
         return self.share_count > 0
 
     def _with_shares(self, df: DataFrame, how: str) -> DataFrame:
-        hashed = df.selectExpr("*", f"{_group_hash(self.keys)} AS _group")
+        hashed = df.selectExpr("*", f"{_hash_of(self.keys)} AS _group")
         return hashed.join(F.broadcast(self.shares), "_group", how).drop("_group")
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary groups, and the rows of the hot ones."""
-        if self.shares is None:
-            nothing = df.where("false")
-            return (nothing, df) if self else (df, nothing)
         return self._with_shares(df, "left_anti"), self._with_shares(df, "left_semi")
 
     def spread(self, df: DataFrame) -> DataFrame:
-        """Salt the large side of a join: deal the rows of each hot group out over its shares."""
-        if not self:
-            return df.selectExpr("*", f"0 AS {SHARE}")
-        draw = f"hash(spark_partition_id(), {', '.join(map(quoted, df.columns))})"
-        share = f"pmod({draw}, coalesce(_shares, 1)) AS {SHARE}"
+        """Salt the large side of a join: deal the rows of each hot group out over its shares.
+
+        The draw is no random number, so a task that runs again deals the same way.
+        """
+        draw = f"hash(spark_partition_id(), {_hash_of(df.columns)})"
+        share = f"pmod({draw}, coalesce(_shares, 1)) AS {_SHARE}"
         return self._with_shares(df, "left").selectExpr("*", share).drop("_shares")
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Salt the other side: repeat each row of a hot group once for every share."""
-        if not self:
-            return df.selectExpr("*", f"0 AS {SHARE}")
-        share = f"explode(sequence(0, coalesce(_shares, 1) - 1)) AS {SHARE}"
+        share = f"explode(sequence(0, coalesce(_shares, 1) - 1)) AS {_SHARE}"
         return self._with_shares(df, "left").selectExpr("*", share).drop("_shares")
 
 
-def stage_with_hot_groups(
-    df: DataFrame, keys: Sequence[str], stored: bool = False
-) -> tuple[DataFrame, HotGroups]:
-    """Get ``df`` ready for several passes and find its hot groups.
+def with_hot_groups(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotGroups]:
+    """``df`` ready for several passes, and its hot groups. A small table has none."""
+    if is_small(df):
+        return df, HotGroups(keys)
+    df = rereadable(df)
+    return df, HotGroups.find(df, keys)
+
+
+def _null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    twins = {key: f"_twin_{place}" for place, key in enumerate(keys)}
+    same = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items())
+    return rows.join(other.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
-    ``stored`` says that ``df`` is a plain scan, cheaper to read again than to copy.
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which ``rows`` may have hot keys and ``other`` has few rows per key.
+
+    A null key matches a null key. ``how`` is an inner join or any of the left ones.
     """
-    if not stored:
-        df, measured = stage_measured(df, rows="count(*)")
-        if measured["rows"] <= MAX_GROUP_ROWS.get(df.sparkSession):
-            return df, HotGroups(tuple(keys))
-    return df, HotGroups.find(df, keys)
+    rows, hot = with_hot_groups(rows, keys)
+    if hot:
+        rows, other, keys = hot.spread(rows), hot.replicate(other), [*keys, _SHARE]
+    return _null_safe_join(rows, other.hint("merge"), keys, how).drop(_SHARE)
 
 
 class Lookup:
-    """A table with one row per key, staged and measured so that it can be joined safely."""
+    """A table with few rows per key, staged and measured so that it can be joined safely."""
 
     def __init__(self, df: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
+        self.keys = keys
         text = [f"coalesce(octet_length({quoted(n)}), 0)" for n, t in df.dtypes if t == "string"]
         row_bytes = " + ".join([str(8 + 8 * len(df.columns)), *text])
         self.table, measured = stage_measured(df, size=f"coalesce(sum({row_bytes}), 0)")
         self.is_empty = measured["size"] == 0
-        self._is_small = measured["size"] <= MAX_BROADCAST_BYTES.get(df.sparkSession)
+        self._can_broadcast = measured["size"] <= MAX_BROADCAST_BYTES.get(df.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to this table, a null key matching a null key.
-
-        A small table is broadcast. A large one is shuffled, with the hot keys of ``rows`` salted.
-        """
-        keys, table = self.keys, self.table
-        if self._is_small:
-            table = F.broadcast(table)
-        elif hot := HotGroups.find(rows, keys):
-            rows, table, keys = hot.spread(rows), hot.replicate(table), [*keys, SHARE]
-        twins = {key: f"_twin_{place}" for place, key in enumerate(keys)}
-        same = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items())
-        joined = rows.join(table.withColumnsRenamed(twins), F.expr(same), how)
-        return joined.drop(SHARE, *twins.values())
+        """Join ``rows`` to this table: broadcast if it is small, else by :func:`salted_join`."""
+        if self._can_broadcast:
+            return _null_safe_join(rows, F.broadcast(self.table), self.keys, how)
+        return salted_join(rows, self.table, self.keys, how)

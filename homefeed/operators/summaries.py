@@ -1,24 +1,18 @@
 """Grouped statistics, with exact medians and quantiles for groups of any size.
 
 Spark's ``percentile`` holds all the values of a group in one task, so it serves only the ordinary
-groups. A hot group takes two passes instead. The first counts its values in ordered buckets, which
-tells in which bucket each wanted rank lies. The second ranks the distinct values of just those
-buckets. Both passes aggregate before they shuffle, and both routes give the same bits.
+groups. Hot groups go to :mod:`homefeed.operators.quantiles`.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from homefeed.functions.sql import double, quoted
-from homefeed.operators.skew import Lookup, stage_with_hot_groups
-from homefeed.operators.windows import GroupWindow
-
-# Buckets are 0.4% wide and keep the order of the values. All doubles fit in 364,000 of them,
-# which bounds the window over a group's buckets; prices fill about a thousand.
-_BUCKET = "floor(signum(_value) * log1p(abs(_value)) * 256)"
+from homefeed.operators.columns import aggregate, union_by_name
+from homefeed.operators.quantiles import Quantile, fractions_by_column, two_pass_quantiles
+from homefeed.operators.skew import with_hot_groups
 
 
 @dataclass(frozen=True)
@@ -29,14 +23,6 @@ class Aggregate:
     value: str
 
 
-@dataclass(frozen=True)
-class Quantile:
-    """The exact, linearly interpolated quantile of a SQL expression. Nulls and NaN are skipped."""
-
-    value: str
-    fraction: float
-
-
 Measure = Aggregate | Quantile
 
 
@@ -61,19 +47,10 @@ def count_where(condition: str) -> Aggregate:
     return Aggregate("count_if", condition)
 
 
-def aggregate(df: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:
-    """A plain ``groupBy`` with aggregates given as ``name="SQL"``; not for quantiles."""
-    named = (F.expr(f"{value} AS {quoted(name)}") for name, value in columns.items())
-    return df.groupBy(*keys).agg(*named)
-
-
-def summarize(
-    df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], stored: bool = False
-) -> DataFrame:
+def summarize(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """One row per group with the named measures; one row in all without keys.
 
-    Null is a key like any other. ``stored`` says that ``df`` is a plain scan; otherwise the keys
-    and the measured values are staged first, so that ``df`` is computed only once.
+    Null is a key like any other. Any shuffle behind ``df`` runs only once.
     """
     inputs: dict[str, str] = {}
     aggregates: dict[str, str] = {}
@@ -90,22 +67,19 @@ def summarize(
     if not quantiles:
         return aggregate(rows, keys, **aggregates)
 
-    rows, hot_groups = stage_with_hot_groups(rows, keys, stored)
-    ordinary, hot = hot_groups.split(rows)
-    summary = _summarize_ordinary(ordinary, keys, aggregates, quantiles)
-    if hot_groups:
-        of_hot = _summarize_hot(hot, keys, aggregates, quantiles)
-        summary = summary.unionByName(of_hot) if keys else of_hot
+    rows, hot_groups = with_hot_groups(rows, keys)
+    if not hot_groups:
+        summary = _summarize_ordinary(rows, keys, aggregates, quantiles)
+    elif not keys:
+        summary = _summarize_hot(rows, keys, aggregates, quantiles)
+    else:
+        ordinary, hot = hot_groups.split(rows)
+        summary = _summarize_ordinary(ordinary, keys, aggregates, quantiles).unionByName(
+            _summarize_hot(hot, keys, aggregates, quantiles)
+        )
     return summary.selectExpr(*keys, *map(quoted, measures))
 
 
-def _fractions_by_column(quantiles: Mapping[str, Quantile]) -> dict[str, list[str]]:
-    fractions: dict[str, list[str]] = {}
-    for quantile in quantiles.values():
-        fractions.setdefault(quantile.value, []).append(double(quantile.fraction))
-    return fractions
-
-
 def _summarize_ordinary(
     rows: DataFrame,
     keys: Sequence[str],
@@ -113,12 +87,12 @@ def _summarize_ordinary(
     quantiles: Mapping[str, Quantile],
 ) -> DataFrame:
     """A single aggregation, in which all the quantiles of a column share one buffer."""
-    fractions = _fractions_by_column(quantiles)
+    fractions = fractions_by_column(quantiles)
     percentiles = {}
     for name, quantile in quantiles.items():
         wanted = fractions[quantile.value]
-        place = wanted.index(double(quantile.fraction))
-        percentiles[name] = f"percentile({quantile.value}, array({', '.join(wanted)}))[{place}]"
+        shared = f"percentile({quantile.value}, array({', '.join(map(double, wanted))}))"
+        percentiles[name] = f"{shared}[{wanted.index(quantile.fraction)}]"
     return aggregate(rows, keys, **aggregates, **percentiles)
 
 
@@ -128,57 +102,7 @@ def _summarize_hot(
     aggregates: Mapping[str, str],
     quantiles: Mapping[str, Quantile],
 ) -> DataFrame:
-    fractions = _fractions_by_column(quantiles)
-    ranked = _rank_near_fractions(rows, keys, fractions)
-    picks = {
-        name: _interpolated(list(fractions).index(quantile.value), double(quantile.fraction))
-        for name, quantile in quantiles.items()
-    }
     # The row count gives a row to groups that have no value to rank.
     plain = aggregate(rows, keys, _rows="count(*)", **aggregates)
-    halves = plain.unionByName(aggregate(ranked, keys, **picks), allowMissingColumns=True)
+    halves = union_by_name([plain, two_pass_quantiles(rows, keys, quantiles)])
     return aggregate(halves, keys, **{n: f"max({quoted(n)})" for n in (*aggregates, *quantiles)})
-
-
-def _rank_near_fractions(
-    rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, list[str]]
-) -> DataFrame:
-    """The distinct values around the wanted ranks, each with the ranks from 0 that it covers."""
-    series = [*keys, "_column"]
-    values = (
-        rows.selectExpr(*keys, f"posexplode(array({', '.join(fractions)})) AS (_column, _value)")
-        .where("_value IS NOT NULL")
-        .selectExpr("*", f"{_BUCKET} AS _bucket")
-    )
-    partition = f"PARTITION BY {', '.join(series)}"
-    wanted = ", ".join(f"array({', '.join(of_column)})" for of_column in fractions.values())
-    buckets = (
-        aggregate(values, [*series, "_bucket"], _size="count(*)")
-        .selectExpr(
-            "*",
-            f"sum(_size) OVER ({partition} ORDER BY _bucket) - _size AS _below",
-            f"sum(_size) OVER ({partition}) - 1 AS _top_rank",
-        )
-        .where(
-            f"exists(array({wanted})[_column], fraction -> ceil(_top_rank * fraction) >= _below"
-            " AND floor(_top_rank * fraction) < _below + _size)"
-        )
-    )
-    near = Lookup(buckets.drop("_size"), [*series, "_bucket"]).join(values)
-    distinct = aggregate(near, near.columns, _copies="count(*)")
-    ranking = GroupWindow([*series, "_bucket"], ["_value"], running={"_through": "_copies"})
-    return ranking.apply(distinct).selectExpr(
-        "*", "_below + _through - _copies AS _first_rank", "_below + _through - 1 AS _last_rank"
-    )
-
-
-def _interpolated(column: int, fraction: str) -> str:
-    """The aggregate that picks one quantile from ranked values."""
-    low, high = (
-        f"max(_value) FILTER (WHERE _column = {column}"
-        f" AND {whole}(_top_rank * {fraction}) BETWEEN _first_rank AND _last_rank)"
-        for whole in ("floor", "ceil")
-    )
-    rank = f"(max(_top_rank) FILTER (WHERE _column = {column}) * {fraction})"
-    between = f"(ceil({rank}) - {rank}) * {low} + ({rank} - floor({rank})) * {high}"
-    return f"if({low} = {high}, {low}, {between})"

@@ -11,18 +11,33 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homefeed.operators.skew import Lookup, stage_with_hot_groups
+from homefeed.operators.columns import aggregate, with_columns
+from homefeed.operators.skew import HotGroups, Lookup, with_hot_groups
 from homefeed.storage.scratch import stage
+from homefeed.storage.sizing import rereadable
 
 # Slices are hashed to tasks, so several per task even out the load.
 _SLICES_PER_TASK = 4
 
 
-def _over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """A plain ``OVER`` clause. It suits partitions of bounded size, such as a county's months."""
     ordering = f"ORDER BY {', '.join(order)}" if order else ""
     return f"OVER (PARTITION BY {', '.join(partition)} {ordering} {frame})"
 
 
+def first_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str
+) -> DataFrame:
+    """Each group's first ``count`` rows, numbered from 1 in the column ``rank``.
+
+    Spark plans this filter as a group limit on both sides of the shuffle. So a group sends at most
+    ``count`` rows per input partition, however many it has.
+    """
+    ranked = df.selectExpr("*", f"row_number() {over(keys, order)} AS {rank}")
+    return ranked.where(f"{rank} <= {count}")
+
+
 @dataclass(frozen=True)
 class GroupWindow:
     """New columns computed within each group of ``keys``. Each mapping is ``name: expression``.
@@ -42,28 +57,28 @@ class GroupWindow:
     following: Mapping[str, str] = field(default_factory=dict)
     overall: Mapping[str, str] = field(default_factory=dict)
 
-    def apply(self, df: DataFrame, stored: bool = False) -> DataFrame:
-        """Add the columns. ``stored`` says that ``df`` is a plain scan and need not be staged."""
-        df, hot_groups = stage_with_hot_groups(df, self.keys, stored)
-        ordinary, hot = hot_groups.split(df)
-        totals = [f"{value} {_over(self.keys)} AS {name}" for name, value in self.overall.items()]
-        ordered = [f"{value} AS {name}" for name, value in self._within(self.keys).items()]
-        result = ordinary.selectExpr("*", *ordered, *totals)
+    def apply(self, df: DataFrame, hot_groups: HotGroups | None = None) -> DataFrame:
+        """Add the columns. Passing ``hot_groups`` that are already known saves the search."""
+        if hot_groups is None:
+            df, hot_groups = with_hot_groups(df, self.keys)
+        ordered = self._within(self.keys)
+        totals = {name: f"{value} {over(self.keys)}" for name, value in self.overall.items()}
         if not hot_groups:
-            return result
+            return with_columns(df, ordered | totals)
+
+        ordinary, hot = hot_groups.split(rereadable(df))
         windowed = self._by_slices(hot, hot_groups.share_count) if ordered else hot
-        if self.overall:
-            aggregates = [F.expr(f"{value} AS {name}") for name, value in self.overall.items()]
-            windowed = Lookup(hot.groupBy(*self.keys).agg(*aggregates), self.keys).join(windowed)
-        return result.unionByName(windowed)
+        if totals:
+            windowed = Lookup(aggregate(hot, self.keys, **self.overall), self.keys).join(windowed)
+        return with_columns(ordinary, ordered | totals).unionByName(windowed)
 
     def _within(self, partition: Sequence[str]) -> dict[str, str]:
-        over = _over(partition, self.order)
-        so_far = _over(partition, self.order, "ROWS UNBOUNDED PRECEDING")
+        along = over(partition, self.order)
+        so_far = over(partition, self.order, "ROWS UNBOUNDED PRECEDING")
         return (
             {name: f"sum({value}) {so_far}" for name, value in self.running.items()}
-            | {name: f"lag({value}) {over}" for name, value in self.previous.items()}
-            | {name: f"lead({value}) {over}" for name, value in self.following.items()}
+            | {name: f"lag({value}) {along}" for name, value in self.previous.items()}
+            | {name: f"lead({value}) {along}" for name, value in self.following.items()}
         )
 
     def _by_slices(self, hot: DataFrame, share_count: int) -> DataFrame:
@@ -74,28 +89,25 @@ class GroupWindow:
         sliced = stage(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
 
         partition = [*self.keys, "_slice"]
-        over = _over(partition, self.order)
         columns = self._within(partition)
         for name in self.running:
             columns[name] += f" + coalesce(_carried_{name}, 0)"
         for names, neighbour in ((self.previous, "lag"), (self.following, "lead")):
+            at_edge = f"{neighbour}(_slice) {over(partition, self.order)} IS NULL"
             for name in names:
-                at_edge = f"{neighbour}(_slice) {over} IS NULL"
                 columns[name] = f"if({at_edge}, _carried_{name}, {columns[name]})"
         carried = Lookup(self._carried(sliced), partition).join(sliced)
-        added = carried.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
-        return added.drop("_slice", *(f"_carried_{name}" for name in columns))
+        return with_columns(carried, columns).drop("_slice", *(f"_carried_{n}" for n in columns))
 
     def _carried(self, sliced: DataFrame) -> DataFrame:
         """Per group and slice: the sums before it and the values on either side of it."""
         position = f"struct({', '.join(self.order)})"
-        across = _over(self.keys, ["_slice"])
-        before = _over(self.keys, ["_slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        across = over(self.keys, ["_slice"])
+        before = over(self.keys, ["_slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
         carried = (
             {name: f"sum(sum({value})) {before}" for name, value in self.running.items()}
             | {n: f"lag(max_by({v}, {position})) {across}" for n, v in self.previous.items()}
             | {n: f"lead(min_by({v}, {position})) {across}" for n, v in self.following.items()}
         )
-        return sliced.groupBy(*self.keys, "_slice").agg(
-            *(F.expr(f"{value} AS _carried_{name}") for name, value in carried.items())
-        )
+        named = {f"_carried_{name}": value for name, value in carried.items()}
+        return aggregate(sliced, [*self.keys, "_slice"], **named)

@@ -16,6 +16,7 @@ from homefeed.operators.flags import (
     LISTING_TIMELINE_FLAGS,
     REGION_FLAG,
     add_flags,
+    flag_counts,
     in_region,
     sale_timeline_flags,
 )
@@ -78,8 +79,19 @@ class Cleaning:
         return add_flags(current_records(records), self.flags)
 
     def clean(self, records: DataFrame) -> DataFrame:
-        """The current records that pass every stage. One shuffle, of the columns used later."""
-        return keep(self.flag(records), self.passed)
+        """The current records that pass every stage.
+
+        Records are judged before the one shuffle, so of all the columns that the rules read only
+        the verdict travels.
+        """
+        require_columns(records, self.needed_columns)
+        flagged = add_flags(parse_dates(keep(records, RESIDENTIAL, present(KEY))), self.flags)
+        judged = flagged.selectExpr("*", f"{self.passed.holds} AS _passes")
+        return keep_last(judged).where("_passes").drop("_passes")
+
+    def flag_counts(self, flagged: DataFrame) -> DataFrame:
+        """How often each flag is set among the flagged records that have the required values."""
+        return flag_counts(keep(flagged, self.stages["required"]), self.flags)
 
     def funnel(self, records: DataFrame, flagged: DataFrame, **later_stages: Rule) -> DataFrame:
         """The rows left by each stage, from the raw ``records`` to the last of ``later_stages``."""
@@ -92,7 +104,7 @@ class Cleaning:
         """The whole funnel of a feed, down to the clean records that are no outliers."""
         tested = dict.fromkeys([*self.passed.columns, *OUTLIER_FLAGS])
         flagged = stage(select_existing(self.flag(records), tested))
-        fences = iqr_fences(keep(flagged, self.passed), stored=True)
+        fences = iqr_fences(keep(flagged, self.passed))
         return self.funnel(records, flagged, no_outliers=within_fences(fences))
 
 

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 
 from homefeed.functions.dates import month_start
-from homefeed.functions.sql import literal
-from homefeed.operators.columns import add_absent_columns
+from homefeed.operators.columns import add_absent_columns, aggregate
 from homefeed.operators.funnel import EVERY_ROW, stage_funnel
 from homefeed.operators.parsing import parse_dates
 from homefeed.operators.rules import RESIDENTIAL, keep
-from homefeed.operators.summaries import aggregate
-from homefeed.schema import FEED_DATE, KEY, RECORD_TYPES
+from homefeed.schema import FEED_DATE, KEY, RECORD_TYPES, by_feed
 from homefeed.sources.exports import Exports
 from homefeed.storage.outputs import deliver, write_table
 from homefeed.storage.scratch import stage
@@ -38,8 +36,7 @@ def run_staging(exports: Exports, output: str) -> DataFrame:
     """
     records = exports.records()
     dated = parse_dates(add_absent_columns(records, dict.fromkeys(FEED_DATE.values(), "string")))
-    dates = " ".join(f"WHEN {literal(feed)} THEN {date}" for feed, date in FEED_DATE.items())
-    by_month = dated.selectExpr("*", f"{month_start(f'CASE feed {dates} END')} AS year_month")
+    by_month = dated.selectExpr("*", f"{month_start(by_feed(FEED_DATE))} AS year_month")
     deliver(records.sparkSession, output, exports.reports())
     return write_table(by_month, f"{output}/records", partition_by=["feed", "year_month"])
 

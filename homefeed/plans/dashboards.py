@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from homefeed.operators import metrics
 from homefeed.operators.columns import drop_suffix_columns, require_columns
 from homefeed.operators.completeness import sparse_columns
-from homefeed.operators.flags import flag_counts
 from homefeed.operators.impute import fill_gaps
 from homefeed.operators.outliers import (
     OUTLIER_FLAGS,
@@ -74,8 +73,7 @@ class FeedJob:
 
     @property
     def needed_columns(self) -> set[str]:
-        keys = (key for segments in self.segments.values() for key in segments.keys)
-        return {*self.rules.needed_columns, *self.metric_inputs, *self.screened, *keys}
+        return {*self.rules.needed_columns, *self.metric_inputs, *self.screened}
 
     def build(self, records: DataFrame, monthly_rates: DataFrame) -> FeedTables:
         """Build the tables from stored ``records``. Whole rows are shuffled only once."""
@@ -84,9 +82,9 @@ class FeedJob:
         sparse = set(sparse_columns(keep(records, RESIDENTIAL)))
         flagged = self.rules.flag(records.drop(*sparse - self.needed_columns))
         current = stage(with_monthly_rate(flagged, monthly_rates, FEED_DATE[self.rules.feed]))
-        filled = fill_gaps(keep(current, self.rules.usable), stored=True)
+        filled = fill_gaps(keep(current, self.rules.usable))
         clean = self.add_metrics(keep(filled, self.rules.passed))
-        fences = iqr_fences(clean, self.screened, stored=True) if self.screened else {}
+        fences = iqr_fences(clean, self.screened) if self.screened else {}
         if self.outliers == "flag":
             final = flag_outliers(clean, fences)
         else:
@@ -102,15 +100,13 @@ class FeedJob:
         outputs = {
             "final": tables.export,
             "stage_counts": partial(self.rules.funnel, records, tables.current, **trimming),
-            "flag_counts": flag_counts(
-                keep(tables.current, self.rules.stages["required"]), self.rules.flags
-            ),
+            "flag_counts": partial(self.rules.flag_counts, tables.current),
             "unmatched_rates": unmatched_rate_count(enriched),
         }
         for name, segments in self.segments.items():
-            outputs[name] = partial(segments.summary, tables.clean, stored=True)
+            outputs[name] = partial(segments.report, tables.clean)
         if tables.fences and self.outliers == "flag":
-            outputs["outlier_impact"] = partial(outlier_impact, tables.final, tables.fences, True)
+            outputs["outlier_impact"] = partial(outlier_impact, tables.final, tables.fences)
         deliver(records.sparkSession, output, outputs, as_csv=["final"])
         return tables.final
 

@@ -5,10 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from homefeed.functions.sql import literal, quoted, rows_of
-from homefeed.operators.columns import drop_suffix_columns
+from homefeed.operators.columns import aggregate, drop_suffix_columns
 from homefeed.operators.parsing import cast_columns, infer_column_types, with_unreadable_cells
 from homefeed.operators.rules import RESIDENTIAL
-from homefeed.operators.summaries import aggregate
 from homefeed.schema import LISTING, SOLD
 from homefeed.session import concurrently
 from homefeed.sources.exports import Exports

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from homefeed.functions.sql import quoted
 from homefeed.operators.columns import union_by_name
 from homefeed.operators.dedup import keep_last
-from homefeed.operators.metrics import with_month_key
+from homefeed.operators.metrics import distinct_months, with_month_key
 from homefeed.operators.rules import RESIDENTIAL, keep, present
 from homefeed.operators.summaries import count, median, summarize
 from homefeed.plans.cleaning import SALES
-from homefeed.plans.segments import COUNTY
-from homefeed.schema import CLOSED, KEY
+from homefeed.schema import CLOSED, COUNTY, KEY
 from homefeed.storage.scratch import stage, stage_measured
 from homefeed.storage.store import Store
 
@@ -24,12 +23,6 @@ COUNTED_SALES = "counted_sales"
 MONTHLY_SUMMARY = "monthly_summary"
 
 
-def _months_of(month: str, *tables: DataFrame) -> list[date]:
-    """The distinct values of a month column; the calendar bounds their number."""
-    months = union_by_name(table.select(month) for table in tables).distinct()
-    return [row[month] for row in months.collect()]
-
-
 def _newest_sales(records: DataFrame) -> DataFrame:
     return keep_last(keep(records, RESIDENTIAL, present(KEY)))
 
@@ -62,7 +55,7 @@ def merge_sales_delta(store: Store, delta: DataFrame) -> None:
         f"{len(merged) + 1} AS merge_no",
         "if(_known, 'replaced', 'inserted') AS merge_action",
     )
-    months = _months_of("export_month", replaced, incoming)
+    months = distinct_months("export_month", replaced, incoming)
     staying = store.read(CURRENT_SALES, months).join(keys, KEY, "left_anti")
     store.replace_months(CURRENT_SALES, union_by_name([staying, arrivals]), "export_month", months)
     store.commit(merged_deltas=[*merged, identity])
@@ -88,7 +81,7 @@ def _restate(store: Store, sales: DataFrame, months: list[date] | None = None) -
     store.replace_months(COUNTED_SALES, sales, "year_month", months)
     measures = {"sale_count": count(), "median_close_price": median("close_price")}
     stored = store.read(COUNTED_SALES, months)
-    summary = summarize(stored, [COUNTY, "year_month"], measures, stored=True)
+    summary = summarize(stored, [COUNTY, "year_month"], measures)
     store.replace_months(MONTHLY_SUMMARY, summary, "year_month", months)
     store.commit()
 
@@ -107,7 +100,7 @@ def refresh_summary(store: Store, delta: DataFrame) -> list[date]:
     old = stage(store.read(COUNTED_SALES).join(keys, KEY, "left_semi"))
     new = stage(_counted_sales(delta))
     changed = old.unionByName(new).groupBy(*new.columns).count().where("count = 1")
-    months = _months_of("year_month", changed)
+    months = distinct_months("year_month", changed)
     if months:
         staying = store.read(COUNTED_SALES, months).join(keys, KEY, "left_anti")
         _restate(store, staying.unionByName(new.where(new.year_month.isin(months))), months)

@@ -41,11 +41,10 @@ PREVIEW_COLUMNS = (
 )
 
 
-def market_metrics(current: DataFrame) -> DataFrame:
-    """The current records that have a price and a size, with all the metrics the data allows."""
+def market_metrics(records: DataFrame) -> DataFrame:
+    """Fill the missing counts, and add all the metrics that the data allows."""
     return (
-        keep(current, PRICED_AND_SIZED)
-        .transform(fill_constant, ZERO_IF_MISSING, 0.0)
+        records.transform(fill_constant, ZERO_IF_MISSING, 0.0)
         .transform(metrics.with_price_ratios)
         .transform(metrics.with_ppsf)
         .transform(metrics.with_activity_month)
@@ -55,7 +54,7 @@ def market_metrics(current: DataFrame) -> DataFrame:
 
 def market_records(records: DataFrame) -> DataFrame:
     """The market table without rates, from the records of both feeds under a ``feed`` column."""
-    return market_metrics(current_records(records))
+    return market_metrics(keep(current_records(records), PRICED_AND_SIZED))
 
 
 def market_table(records: DataFrame, monthly_rates: DataFrame | None) -> DataFrame:
@@ -64,15 +63,6 @@ def market_table(records: DataFrame, monthly_rates: DataFrame | None) -> DataFra
     return with_rate_if_available(market_records(records), usable_rates, LISTED)
 
 
-def market_summary(market: DataFrame, name: str, stored: bool = False) -> DataFrame | None:
-    """The summary ``by_subtype`` or ``by_county``; ``None`` if the data lacks its key."""
-    segments = MARKET_SEGMENTS[name]
-    if not segments.applies_to(market):
-        log.warning("skipping the market summary %s: the data lacks its key", name)
-        return None
-    return segments.summary(add_absent_columns(market, {"days_on_market": "double"}), stored)
-
-
 def run_market(records: DataFrame, monthly_rates: DataFrame | None, output: str) -> DataFrame:
     """Write the ``market`` table of stored ``records`` with row counts, preview and summaries."""
     market = write_table(market_table(records, monthly_rates), f"{output}/market")
@@ -83,8 +73,9 @@ def run_market(records: DataFrame, monthly_rates: DataFrame | None, output: str)
         ),
         "preview": preview(market, PREVIEW_COLUMNS),
     }
-    for name in MARKET_SEGMENTS:
-        reports[name] = partial(market_summary, market, name, stored=True)
+    measurable = add_absent_columns(market, {"days_on_market": "double"})
+    for name, segments in MARKET_SEGMENTS.items():
+        reports[name] = partial(segments.report, measurable)
     deliver(records.sparkSession, output, reports)
     return market
 

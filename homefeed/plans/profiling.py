@@ -46,7 +46,7 @@ def for_each_feed(
 
 
 def describe_core_columns(feed: str, records: DataFrame) -> DataFrame:
-    return describe_numeric(records, CORE_COLUMNS[feed], stored=True)
+    return describe_numeric(records, CORE_COLUMNS[feed])
 
 
 def with_feed_rate(feed: str, records: DataFrame, monthly_rates: DataFrame) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from homefeed.operators.columns import add_absent_columns
 from homefeed.operators.metrics import LIST_PRICE_PER_SQ_FT, PRICE_PER_SQ_FT
 from homefeed.operators.segments import Segments
 from homefeed.operators.summaries import count, mean, median
+from homefeed.schema import AREA, COUNTY, SUBTYPE
 from homefeed.storage.outputs import write_table
 
-SUBTYPE = "property_sub_type"
-COUNTY = "county_or_parish"
-AREA = "mls_area_major"
-
 SALE_MEASURES = {
     "median_close_price": median("close_price"),
     "median_price_per_sq_ft": median(PRICE_PER_SQ_FT),
@@ -45,8 +43,15 @@ MARKET_SEGMENTS = {
 }
 
 
-def run_summary(df: DataFrame, segments: Segments, output: str, stored: bool = False) -> DataFrame:
-    """Write a ``summary`` sorted by its keys, and its ``first_groups`` for a quick look."""
-    summary = write_table(segments.summary(df, stored), f"{output}/summary")
-    write_table(segments.first(summary), f"{output}/first_groups")
+def run_summary(df: DataFrame, segments: Segments, output: str, first: int = 0) -> DataFrame:
+    """Write a ``summary`` sorted by its keys and, for a quick look, so many ``first_groups``.
+
+    If the data lacks a key, nothing is written and the result is empty.
+    """
+    report = segments.report(df)
+    if report is None:
+        return segments.summary(add_absent_columns(df, dict.fromkeys(segments.keys, "string")))
+    summary = write_table(report, f"{output}/summary")
+    if first:
+        write_table(segments.first(summary, first), f"{output}/first_groups")
     return summary.orderBy(*segments.keys)

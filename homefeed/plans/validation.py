@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from homefeed.functions.sql import literal, quoted
+from homefeed.operators.columns import aggregate
 from homefeed.operators.flags import add_flags
 from homefeed.operators.funnel import first_broken
 from homefeed.operators.parsing import parse_dates, with_unreadable_dates
 from homefeed.operators.rules import RESIDENTIAL, Rule, keep, present
 from homefeed.operators.skew import Lookup
-from homefeed.operators.summaries import aggregate
 from homefeed.operators.windows import GroupWindow
 from homefeed.plans.cleaning import GOOD_COORDINATES, INSIDE_REGION, SALES
 from homefeed.plans.profiling import for_each_feed
@@ -86,7 +86,7 @@ def run_quarantine(sales: DataFrame, output: str) -> DataFrame:
     """
     competes = RESIDENTIAL & present(KEY)
     newest = GroupWindow([KEY], overall={"_newest": "max(feed_pos)"})
-    placed = newest.apply(keep(sales, competes), stored=True).unionByName(
+    placed = newest.apply(keep(sales, competes)).unionByName(
         keep(sales, ~competes), allowMissingColumns=True
     )
     dates = [name for name in DATE_COLUMNS if name in sales.columns]

@@ -1,5 +1,7 @@
 """Names and types of the columns that the listing feed and the sales feed share."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 SOLD = "sold"
@@ -7,6 +9,9 @@ LISTING = "listing"
 
 KEY = "listing_key"
 RATE = "rate_30yr_fixed"
+SUBTYPE = "property_sub_type"
+COUNTY = "county_or_parish"
+AREA = "mls_area_major"
 
 LISTED = "listing_contract_date"
 CONTRACTED = "purchase_contract_date"
@@ -73,6 +78,12 @@ FEED_SCHEMA = ", ".join(
 )
 
 
+def by_feed(columns: Mapping[str, str]) -> str:
+    """An expression that takes, in a table of both feeds, the column named for the row's feed."""
+    cases = (f"WHEN '{feed}' THEN {column}" for feed, column in columns.items())
+    return f"CASE feed {' '.join(cases)} END"
+
+
 def record_columns(df: DataFrame) -> list[str]:
     """The columns that describe the property, as opposed to where the record came from."""
     origin = FEED_ORIGIN_TYPES | EXPORT_ORIGIN_TYPES

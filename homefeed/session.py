@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -24,8 +25,10 @@ class Setting:
 
 # A group with more rows than this is spread over several tasks.
 MAX_GROUP_ROWS = Setting("spark.homefeed.maxGroupRows", 200_000)
+# A table read from no more bytes than this is too small to be searched for such groups.
+SMALL_INPUT_BYTES = Setting("spark.homefeed.smallInputBytes", 16 * 2**20)
 # A lookup table is broadcast only if its measured, uncompressed size is at most this.
-MAX_BROADCAST_BYTES = Setting("spark.homefeed.maxBroadcastBytes", 64 * 2**20)
+MAX_BROADCAST_BYTES = Setting("spark.homefeed.maxBroadcastBytes", 32 * 2**20)
 # An export file larger than this is read by several tasks.
 MAX_PIECE_BYTES = Setting("spark.homefeed.maxPieceBytes", 16 * 2**20)
 
@@ -36,6 +39,7 @@ def build_session(app_name: str = "homefeed") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
 
@@ -44,6 +48,7 @@ def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> di
     """Submit independent Spark jobs together, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor() as pool:
         started = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
         return {name: future.result() for name, future in started.items()}

@@ -207,7 +207,7 @@ def discover_exports(
 
 def number_files(files: DataFrame) -> DataFrame:
     """Add ``file_ord``: the order, from 0, in which each feed's files count. It is by path."""
-    numbered = GroupWindow(["feed"], ["file_path"], running={"_place": "1"}).apply(files, True)
+    numbered = GroupWindow(["feed"], ["file_path"], running={"_place": "1"}).apply(files)
     return numbered.selectExpr("* EXCEPT (_place)", "CAST(_place - 1 AS INT) AS file_ord")
 
 

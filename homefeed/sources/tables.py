@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators.columns import nan_as_null
 from homefeed.schema import LISTING, SOLD
-from homefeed.storage.paths import without_wildcards
+from homefeed.storage.paths import Location, without_wildcards
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Location(spark, f"{data_dir}/{name}.parquet").exists()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

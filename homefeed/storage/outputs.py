@@ -6,6 +6,7 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,8 @@ from homefeed.storage.paths import Location, without_wildcards
 
 log = logging.getLogger(__name__)
 
+SavedModel = TypeVar("SavedModel")
+
 # Standard CSV: doubled quotes instead of Spark's backslash escapes, and no trimming.
 _CSV_DIALECT = {
     "header": True,
@@ -27,8 +30,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# What Spark leaves in an output folder: data files, their checksums, partitions and markers.
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)|[^=]+=")
+# What Spark leaves in an output folder: data files, checksums, markers, partitions, model parts.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)|[^=]+=|(meta)?data$")
 
 
 def _write_or_replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
@@ -60,6 +63,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(without_wildcards(path))
 
 
+def write_model(model: SavedModel, path: str) -> SavedModel:
+    """Save a fitted model, replacing an earlier one, and return it as loaded from there."""
+    _write_or_replace(SparkSession.active(), path, model.save)
+    return type(model).load(without_wildcards(path))
+
+
 def _csv_cell(name: str, data_type: str) -> str:
     column = quoted(name)
     if data_type in ("double", "float"):

@@ -1,6 +1,7 @@
 """Small metadata operations on any file system that Spark itself can write to."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,9 +59,18 @@ class Location:
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that the file system removes again when this application ends."""
+
+class TemporaryFolder(Location):
+    """A folder made here and now under a fresh name: the only thing this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/homefeed-scratch-{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.uri)
         self.create_folder()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

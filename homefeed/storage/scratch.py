@@ -6,16 +6,20 @@ the loss of executors, and lets every later pass read only the columns it needs.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from homefeed.storage.paths import Location, without_wildcards
+from homefeed.storage.paths import TemporaryFolder, without_wildcards
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_roots: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -34,14 +38,34 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
-def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """A new path inside a folder of this application's own, which ends with the application."""
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
-    if shared not in _scratch_roots:
-        root = Location(spark, f"{shared}/homefeed-scratch-{uuid.uuid4().hex}")
-        root.create_temporary_folder()
-        _scratch_roots[shared] = root.uri
-    return f"{_scratch_roots[shared]}/{label}-{uuid.uuid4().hex}"
+    if shared not in _application_folders:
+        folder = TemporaryFolder(spark, shared)
+        folder.remove_on_exit()
+        _application_folders[shared] = folder
+    return _application_folders[shared]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so a stream can run for months.
+
+    Outside such a block, staged tables last until the application ends.
+    """
+    folder = TemporaryFolder(spark, _application_folder(spark).uri)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
+
+def scratch_path(spark: SparkSession, label: str = "table") -> str:
+    """A new path inside a folder of this application's own."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.uri}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -52,7 +76,10 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def stage_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Stage ``df`` and evaluate whole-table aggregates on the way, without a second pass."""
+    """Stage ``df`` and evaluate whole-table aggregates on the way, without a second pass.
+
+    They are taken in the tasks that write, which Spark counts once even if it runs them again.
+    """
     measures = [F.expr(f"{value} AS {name}") for name, value in aggregates.items()]
     observation = Observation()
     staged = stage(df.observe(observation, *measures))

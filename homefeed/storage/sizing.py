@@ -1,0 +1,45 @@
+"""What a table costs to read, as far as Spark knows without running a job.
+
+The answers decide how work is arranged, never what it returns.
+"""
+
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame
+
+from homefeed.session import SMALL_INPUT_BYTES
+from homefeed.storage.scratch import stage
+
+_SCAN_STEPS = {"LogicalRelation", "Project", "Filter", "Generate", "Union", "SubqueryAlias"}
+# Python tasks may open files of their own, so what they are given says nothing of their output.
+_OPAQUE_STEPS = {"MapInArrow", "MapInPandas"}
+
+
+def _steps(df: DataFrame) -> Iterator[tuple[JavaObject, bool]]:
+    """The steps that ``explain`` would show, and whether each is a source."""
+    pending = [df._jdf.queryExecution().analyzed()]
+    while pending:
+        step = pending.pop()
+        children = step.children()
+        inputs = [children.apply(place) for place in range(children.size())]
+        pending += inputs
+        yield step, not inputs
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether all the files behind ``df`` are together a fraction of one task's usual input.
+
+    A source of unknown size is not small.
+    """
+    budget = SMALL_INPUT_BYTES.get(df.sparkSession)
+    for step, is_source in _steps(df):
+        budget -= int(step.stats().sizeInBytes()) if is_source else 0
+        if budget <= 0 or step.nodeName() in _OPAQUE_STEPS:
+            return False
+    return True
+
+
+def rereadable(df: DataFrame) -> DataFrame:
+    """``df`` ready for several passes: as it is if it only scans and filters files, else staged."""
+    return df if all(step.nodeName() in _SCAN_STEPS for step, _ in _steps(df)) else stage(df)

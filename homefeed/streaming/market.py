@@ -6,24 +6,27 @@ from pyspark.sql.streaming import StreamingQuery
 from homefeed.operators.columns import union_feeds
 from homefeed.operators.parsing import parse_dates
 from homefeed.operators.rules import RESIDENTIAL, keep
-from homefeed.plans.market import market_metrics
+from homefeed.plans.market import PRICED_AND_SIZED, market_metrics
 from homefeed.schema import KEY, LISTING, SOLD
 from homefeed.storage.store import Store
 from homefeed.streaming.runner import KeyedTable, start_updating
 
-# An invalid newest record is stored too. It removes its key from the market table, and stays as
-# the marker that keeps an older record which arrives later from bringing the key back.
-NEWEST_RECORDS = KeyedTable("market", [KEY])
+MARKET = KeyedTable("market", [KEY])
 
 
 def start_market_upsert(
     listings: DataFrame, sales: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge both streams into the store; a sale replaces its listing whichever comes first."""
+    """Insert, replace and remove rows; a sale replaces its listing whichever comes first.
+
+    An invalid record is stored as a removal of its key. That marker keeps an older record which
+    arrives later from bringing the key back.
+    """
     records = parse_dates(keep(union_feeds({LISTING: listings, SOLD: sales}), RESIDENTIAL))
-    return start_updating(records, output, NEWEST_RECORDS.upsert, every)
+    changes = market_metrics(records).selectExpr("*", f"NOT {PRICED_AND_SIZED.holds} AS is_removed")
+    return start_updating(changes, output, MARKET.upsert, every)
 
 
 def current_market(store: Store) -> DataFrame:
     """The market table as of the last finished batch."""
-    return market_metrics(NEWEST_RECORDS.read(store))
+    return MARKET.read(store).where("NOT is_removed").drop("is_removed")

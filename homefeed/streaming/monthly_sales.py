@@ -7,15 +7,13 @@ decimals, so taking back is exact and no order of batches leaves a residue.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from homefeed.operators.columns import union_by_name
+from homefeed.operators.columns import aggregate, union_by_name
 from homefeed.operators.dedup import keep_last
 from homefeed.operators.metrics import with_month_key
 from homefeed.operators.rates import with_monthly_rate
 from homefeed.operators.rules import keep, present
-from homefeed.operators.summaries import aggregate
 from homefeed.plans.cleaning import SALES
-from homefeed.plans.segments import COUNTY
-from homefeed.schema import CLOSED, KEY
+from homefeed.schema import CLOSED, COUNTY, KEY
 from homefeed.storage.scratch import stage
 from homefeed.storage.store import Store
 from homefeed.streaming.runner import KeyedTable, start_updating

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from homefeed.functions.dates import as_timestamp, is_unreadable_date
-from homefeed.operators.columns import union_by_name
+from homefeed.operators.columns import aggregate, union_by_name
 from homefeed.operators.flags import COORDINATE_FLAGS, NEGATIVE_TIMELINE, add_flags
 from homefeed.operators.rules import RESIDENTIAL, Rule, by_flags, keep
-from homefeed.operators.summaries import aggregate
 from homefeed.plans.cleaning import LISTINGS
 from homefeed.schema import CONTRACTED, DATE_COLUMNS, LISTED
 from homefeed.storage.store import Store
