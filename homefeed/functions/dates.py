@@ -1,17 +1,27 @@
-"""Date formulas. None of them depends on the session's time zone or parser policy."""
+"""Date formulas. None of them depends on the session's time zone."""
 
-# The accepted spellings: yyyy-MM-dd with an optional HH:mm:ss, and M/d/yyyy. There is no year 0.
-_YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
-_MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
+from collections.abc import Sequence
 
+from homefeed.functions.sql import literal
 
-def as_timestamp(text: str) -> str:
-    """Date text as a timestamp without a zone; null unless it names a real date and time."""
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN {text}
-        WHEN {text} RLIKE r'{_MONTH_FIRST}'
-            THEN regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')
-        END AS TIMESTAMP_NTZ)"""
+# The accepted spellings: yyyy-MM-dd with an optional HH:mm:ss, and M/d/yyyy.
+_SPELLINGS = r"\A(?:\d\d\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d)?|\d\d?/\d\d?/\d\d\d\d)\z"
+
+
+def as_timestamp(text: str, other_formats: Sequence[str] = ()) -> str:
+    """Date text as a timestamp without a zone; null unless it names a real date and time.
+
+    The spelling is checked first, because a cast alone would read ``45291`` as a year, and would
+    accept the year 0000. Spark datetime patterns in ``other_formats`` are tried after that.
+    """
+    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+    iso = f"if(contains({text}, '/'), concat(substr({text}, -4), '-', {month_and_day}), {text})"
+    accepted = f"{text} RLIKE r'{_SPELLINGS}' AND NOT contains({text}, '0000')"
+    readings = [f"try_cast(if({accepted}, {iso}, NULL) AS TIMESTAMP_NTZ)"]
+    for pattern in other_formats:
+        in_utc = f"unix_micros(try_to_timestamp({text} || ' Z', {literal(f'{pattern} X')}))"
+        readings.append(f"timestampadd(MICROSECOND, {in_utc}, TIMESTAMP_NTZ '1970-01-01')")
+    return f"coalesce({', '.join(readings)})"
 
 
 def is_unreadable_date(text: str) -> str:

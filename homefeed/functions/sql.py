@@ -20,6 +20,11 @@ def double(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{value!r}' AS DOUBLE)"
 
 
+def double_array(values: Iterable[float | None]) -> str:
+    """Numbers as a constant array, in which a row can look up its own by position."""
+    return f"CAST(array({', '.join(map(double, values))}) AS ARRAY<DOUBLE>)"
+
+
 def rows_of(rows: Iterable[Mapping[str, str]]) -> str:
     """A generator that turns one input row into several; each mapping is ``name: expression``."""
     structs = (

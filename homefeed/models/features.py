@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 
@@ -32,19 +33,23 @@ class Features:
 
     numbers: Mapping[str, str]
     categories: Mapping[str, str]
-    slots: int = 2**15
+    slots: int = 2**13
 
     def __add__(self, more: "Features") -> "Features":
         return Features({**self.numbers, **more.numbers}, {**self.categories, **more.categories})
 
-    def assemble(self, df: DataFrame, *carried: str) -> DataFrame:
-        """The ``carried`` expressions and the vector ``features``."""
-        numbers = {f"_{name}": f"double({value})" for name, value in self.numbers.items()}
-        categories = {f"_{name}": f"string({value})" for name, value in self.categories.items()}
-        inputs = df.selectExpr(*carried, *(f"{v} AS {n}" for n, v in (numbers | categories).items()))
-        hasher = FeatureHasher(numFeatures=self.slots, inputCols=[*categories], outputCol="_hashed")
-        assembler = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features")
-        return assembler.transform(hasher.transform(inputs)).drop(*numbers, *categories, "_hashed")
+    def select(self, df: DataFrame, *carried: str) -> DataFrame:
+        """The ``carried`` expressions, and the inputs as :meth:`fit` and its models expect them."""
+        numbers = (f"double({value}) AS {name}" for name, value in self.numbers.items())
+        categories = (f"string({value}) AS {name}" for name, value in self.categories.items())
+        return df.selectExpr(*carried, *numbers, *categories)
+
+    def fit(self, estimator: Estimator, examples: DataFrame) -> PipelineModel:
+        hasher = FeatureHasher(
+            numFeatures=self.slots, inputCols=list(self.categories), outputCol="hashed"
+        )
+        assembler = VectorAssembler(inputCols=[*self.numbers, "hashed"], outputCol="features")
+        return Pipeline(stages=[hasher, assembler, estimator]).fit(examples)
 
 
 # The numbers are centred on a typical home, and scaled so that one penalty suits them all.

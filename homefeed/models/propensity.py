@@ -68,7 +68,7 @@ def run_propensity_model(
     Also writes their ``ranking_quality``. Without earlier listings the scores are null.
     """
     examples, measured = stage_measured(
-        _FEATURES.assemble(
+        _FEATURES.select(
             with_monthly_rate(listings, monthly_rates, LISTED),
             KEY,
             "was_sold",
@@ -77,7 +77,7 @@ def run_propensity_model(
         ),
         earlier="count_if(is_earlier)",
     )
-    later = examples.where("NOT is_earlier")
+    earlier, later = examples.where("is_earlier"), examples.where("NOT is_earlier")
     if measured["earlier"]:
         regression = LogisticRegression(
             family="binomial",
@@ -85,7 +85,7 @@ def run_propensity_model(
             standardization=False,
             maxIter=25,
         )
-        model = write_model(regression.fit(examples.where("is_earlier")), f"{output}/model")
+        model = write_model(_FEATURES.fit(regression, earlier), f"{output}/model")
         chance = vector_to_array("probability")[1].alias("sale_probability")
         scored = model.transform(later).select(KEY, "was_sold", chance)
     else:

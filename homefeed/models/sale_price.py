@@ -6,7 +6,8 @@ It never sees an asking price, so it can value a home that is not for sale.
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from homefeed.functions.dates import month_number
@@ -30,12 +31,12 @@ def _features(train_before: date) -> Features:
     return HOME + Features({"trend": trend}, {"season": f"month({CLOSED})"})
 
 
-def fit_price_model(examples: DataFrame) -> LinearRegressionModel:
+def _fit(features: Features, examples: DataFrame) -> PipelineModel:
     fences = approximate_fences(examples, ["log_unit_price"], _TYPING_ERROR_FACTOR)
     regression = LinearRegression(
         labelCol="log_price", solver="l-bfgs", regParam=5e-5, standardization=False, maxIter=25
     )
-    return regression.fit(keep(examples, within_fences(fences)))
+    return features.fit(regression, keep(examples, within_fences(fences)))
 
 
 def run_price_model(
@@ -47,8 +48,9 @@ def run_price_model(
     median price. Without earlier sales there is no model, and the predictions are null.
     """
     log_price = f"ln({clamped('close_price', 1, 1e12, typical=1)})"
+    features = _features(train_before)
     examples = stage(
-        _features(train_before).assemble(
+        features.select(
             with_monthly_rate(sales, monthly_rates, CLOSED),
             KEY,
             "close_price",
@@ -62,7 +64,7 @@ def run_price_model(
     if baseline is None:
         scored = later.selectExpr(KEY, "close_price", f"{double(None)} AS predicted_price")
     else:
-        model = write_model(fit_price_model(earlier), f"{output}/model")
+        model = write_model(_fit(features, earlier), f"{output}/model")
         scored = model.transform(later).selectExpr(
             KEY, "close_price", "exp(prediction) AS predicted_price"
         )

@@ -1,22 +1,23 @@
 """The numbers behind distribution charts: statistics, histograms, density curves and box plots.
 
-Null, NaN and infinite values are ignored throughout. All columns share each pass over the table.
+Null, NaN and infinite values are ignored throughout. All columns share each pass over the table,
+and their few statistics go back into the next pass as constants, so nothing is joined.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from homefeed.functions.cells import finite
-from homefeed.functions.sql import double, literal, quoted, rows_of
+from homefeed.functions.sql import double, double_array, literal, quoted, rows_of
+from homefeed.operators.columns import aggregate, with_columns
 from homefeed.operators.completeness import MAX_MISSING_PCT
 from homefeed.operators.outliers import IQR_FACTOR, Fences, quartiles
 from homefeed.operators.quantiles import Quantile
 from homefeed.operators.summaries import Aggregate, Measure, count, mean, median, summarize
+from homefeed.storage.sizing import rereadable
 
 HISTOGRAM_BINS = 50
 CURVE_POINTS = 200
@@ -26,36 +27,46 @@ CURVE_POINTS = 200
 _CELLS_PER_BANDWIDTH = 256
 _KERNEL_REACH = 10
 
-_MOMENTS = {
-    "value_count": count("value"),
-    "mean_value": mean("value"),
-    "std_dev": Aggregate("stddev_samp", "value"),
-    "min_value": Aggregate("min", "value"),
-    "max_value": Aggregate("max", "value"),
-}
-_QUARTILES = {**quartiles("value"), "median_value": median("value")}
 
+def _moments(column: str) -> dict[str, Measure]:
+    value = quoted(column)
+    return {
+        "row_count": count(),
+        "value_count": count(value),
+        "mean_value": mean(value),
+        "std_dev": Aggregate("stddev_samp", value),
+        "min_value": Aggregate("min", value),
+        "max_value": Aggregate("max", value),
+    }
 
-def _long_form(df: DataFrame, columns: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """One row per record and column, with a ``value`` that is finite or null."""
-    cells = [{"column_name": literal(name), "value": finite(quoted(name))} for name in columns]
-    return df.selectExpr(*carried, rows_of(cells or [{"column_name": "''", "value": double(None)}]))
 
+def _box(column: str) -> dict[str, Measure]:
+    return {**quartiles(column), "median_value": median(quoted(column))}
 
-def _in_memory(per_column: DataFrame) -> DataFrame:
-    """Compute a table with one row per column now, and mark it for broadcasting."""
-    spark = per_column.sparkSession
-    return F.broadcast(spark.createDataFrame(per_column.toArrow(), per_column.schema))
+
+def _only_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return with_columns(df, {name: finite(quoted(name)) for name in columns})
+
+
+def _per_column(
+    df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Measure]]
+) -> DataFrame:
+    """One row per column with its ``measures``."""
+    wide = {f"{name}_{of}": measure for of in columns for name, measure in measures(of).items()}
+    return summarize(df, [], wide).selectExpr(
+        rows_of(
+            {"column_name": literal(of), **{name: quoted(f"{name}_{of}") for name in measures(of)}}
+            for of in columns
+        )
+    )
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles."""
-    found = summarize(_long_form(df, columns), ["column_name"], _MOMENTS | _QUARTILES)
-    names = df.sparkSession.createDataFrame(pa.table({"column_name": list(columns)}))
-    return names.join(found, "column_name", "left").selectExpr(
-        "column_name",
-        "coalesce(value_count, 0) AS value_count",
-        *("mean_value", "std_dev", "min_value", "q1", "median_value", "q3", "max_value"),
+    described = _per_column(_only_finite(df, columns), columns, lambda c: _moments(c) | _box(c))
+    return described.select(
+        *("column_name", "value_count", "mean_value", "std_dev"),
+        *("min_value", "q1", "median_value", "q3", "max_value"),
     )
 
 
@@ -81,7 +92,7 @@ def percentile_table(
 
 
 class Distributions:
-    """Charts for the numeric columns of a stored table, which is read once or twice per chart.
+    """Charts for the numeric columns of a table. Each takes one more pass, and box plots three.
 
     Columns that are absent, sparse or without values are left out.
     """
@@ -89,20 +100,43 @@ class Distributions:
     def __init__(
         self, df: DataFrame, columns: Sequence[str], max_missing_pct: float = MAX_MISSING_PCT
     ):
-        self._df = df
-        self._columns = [name for name in columns if name in df.columns]
-        self._values = _long_form(df, self._columns)
-        moments = summarize(self._values, ["column_name"], {"row_count": count(), **_MOMENTS})
+        columns = [name for name in columns if name in df.columns]
+        self._df = _only_finite(rereadable(df), columns)
         filled = f"100 * (row_count - value_count) <= {max_missing_pct} * row_count"
-        self._moments = _in_memory(moments.where(f"value_count > 0 AND {filled}"))
-
-    def _values_with(self, per_column: DataFrame) -> DataFrame:
-        return self._values.where("value IS NOT NULL").join(per_column, "column_name")
+        self._charted = (
+            _per_column(self._df, columns, _moments).where(f"value_count > 0 AND {filled}").collect()
+            if columns
+            else []
+        )
+        self._columns = [column.column_name for column in self._charted]
 
     @cached_property
-    def _boxes(self) -> DataFrame:
-        found = summarize(self._values, ["column_name"], _QUARTILES)
-        return _in_memory(found.join(self._moments, "column_name"))
+    def _boxes(self) -> list:
+        return _per_column(self._df, self._columns, _box).collect() if self._columns else []
+
+    def _with_figures(self, df: DataFrame, boxes: bool = False) -> DataFrame:
+        """Add the name and the statistics of the column that ``column_no`` stands for."""
+        sources = dict.fromkeys(_moments(""), self._charted)
+        if boxes:
+            sources |= dict.fromkeys(_box(""), self._boxes)
+        figures = {name: double_array(row[name] for row in rows) for name, rows in sources.items()}
+        names = ", ".join(map(literal, self._columns))
+        figures["column_name"] = f"CAST(array({names}) AS ARRAY<STRING>)"
+        return with_columns(df, {name: f"{array}[column_no]" for name, array in figures.items()})
+
+    def _values(self, carried: Sequence[str] = (), boxes: bool = False) -> DataFrame:
+        """One row per ``value``, with the figures of its column."""
+        cells = f"CAST(array({', '.join(map(quoted, self._columns))}) AS ARRAY<DOUBLE>)"
+        values = self._df.selectExpr(*carried, f"posexplode({cells}) AS (column_no, value)")
+        return self._with_figures(values.where("value IS NOT NULL"), boxes)
+
+    def _sums(self, terms: DataFrame, places: int) -> DataFrame:
+        """Per column and ``place`` from 0: the ``total`` of the terms, zero where there is none."""
+        zeros = self._df.sparkSession.range(len(self._columns) * places, numPartitions=1).selectExpr(
+            f"int(id div {places}) AS column_no", f"int(id % {places}) AS place", "0L AS term"
+        )
+        sums = aggregate(terms.unionByName(zeros), ["column_no", "place"], total="sum(term)")
+        return self._with_figures(sums)
 
     def histograms(self, bins: int = HISTOGRAM_BINS) -> DataFrame:
         """Equal-width bins from least to greatest value, the last one closed, empty ones included.
@@ -110,23 +144,15 @@ class Distributions:
         A constant column gets a range of 0.5 to either side.
         """
         margin = "if(min_value = max_value, 0.5D, 0D)"
-        ranges = self._moments.selectExpr(
-            "column_name", f"min_value - {margin} AS low", f"max_value + {margin} AS high"
-        )
-        place = f"floor(try_divide({bins} * (value - low), high - low))"
-        counts = (
-            self._values_with(ranges)
-            .selectExpr("column_name", f"CAST(least({place}, {bins - 1}) AS INT) AS bin_no")
-            .groupBy("column_name", "bin_no")
-            .count()
-        )
-        every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
-        return every_bin.join(F.broadcast(counts), ["column_name", "bin_no"], "left").selectExpr(
+        low, high = f"(min_value - {margin})", f"(max_value + {margin})"
+        place = f"least(floor(try_divide({bins} * (value - {low}), {high} - {low})), {bins - 1})"
+        terms = self._values().selectExpr("column_no", f"int({place}) AS place", "1L AS term")
+        return self._sums(terms, bins).selectExpr(
             "column_name",
-            "bin_no",
-            f"low + bin_no * (high - low) / {bins} AS bin_low",
-            f"low + (bin_no + 1) * (high - low) / {bins} AS bin_high",
-            "coalesce(count, 0) AS value_count",
+            "place AS bin_no",
+            f"{low} + place * ({high} - {low}) / {bins} AS bin_low",
+            f"{low} + (place + 1) * ({high} - {low}) / {bins} AS bin_high",
+            "total AS value_count",
         )
 
     def density_curves(self, points: int = CURVE_POINTS, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -135,50 +161,50 @@ class Distributions:
         ``scaled_count`` lays the curve over a histogram with ``bins`` bins. Each value adds only
         to the points within its kernel's reach. A constant column has no curve.
         """
-        grids = self._moments.where("max_value > min_value AND std_dev > 0").selectExpr(
-            "*",
-            "std_dev * pow(value_count, -0.2D) AS bandwidth",
-            f"(max_value - min_value) / {points - 1} AS step",
-        )
-        cell = f"floor((value - min_value) / bandwidth * {_CELLS_PER_BANDWIDTH})"
-        merged = (
-            self._values_with(grids)
-            .groupBy("column_name", "bandwidth", "step", F.expr(cell))
-            .agg(F.expr("avg(value - min_value) AS centre"), F.expr("count(*) AS weight"))
+        varies = "max_value > min_value AND std_dev > 0"
+        widths = double_array((c.std_dev or 0) * c.value_count**-0.2 for c in self._charted)
+        bandwidth, step = f"{widths}[column_no]", f"((max_value - min_value) / {points - 1})"
+        cell = f"floor((value - min_value) / {bandwidth} * {_CELLS_PER_BANDWIDTH}) AS cell"
+        merged = aggregate(
+            self._values().where(varies).selectExpr("*", cell),
+            ["column_no", "cell"],
+            centre="avg(value - min_value)",
+            weight="count(*)",
         )
-        first = f"greatest(floor((centre - {_KERNEL_REACH} * bandwidth) / step), 0)"
-        last = f"least(ceil((centre + {_KERNEL_REACH} * bandwidth) / step), {points - 1})"
-        kernel = "exp(-pow((point_no * step - centre) / bandwidth, 2) / 2)"
-        sums = (
-            merged.selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS point_no")
-            .groupBy("column_name", "point_no")
-            .agg(F.expr(f"sum(weight * {kernel}) AS mass"))
+        first = f"greatest(floor((centre - {_KERNEL_REACH} * {bandwidth}) / {step}), 0)"
+        last = f"least(ceil((centre + {_KERNEL_REACH} * {bandwidth}) / {step}), {points - 1})"
+        kernel = f"exp(-pow((place * {step} - centre) / {bandwidth}, 2) / 2)"
+        terms = (
+            self._with_figures(merged)
+            .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS place")
+            .selectExpr("column_no", "place", f"weight * {kernel} AS term")
         )
-        every_point = grids.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
-        per_unit = f"coalesce(mass, 0) / (bandwidth * {double(math.sqrt(2 * math.pi))})"
-        return every_point.join(F.broadcast(sums), ["column_name", "point_no"], "left").selectExpr(
-            "column_name",
-            "point_no",
-            f"if(point_no = {points - 1}, max_value, min_value + point_no * step) AS x",
-            f"{per_unit} / value_count AS density",
-            f"{per_unit} * (max_value - min_value) / {bins} AS scaled_count",
+        per_unit = f"total / ({bandwidth} * {double(math.sqrt(2 * math.pi))})"
+        return (
+            self._sums(terms, points)
+            .where(varies)
+            .selectExpr(
+                "column_name",
+                "place AS point_no",
+                f"if(place = {points - 1}, max_value, min_value + place * {step}) AS x",
+                f"{per_unit} / value_count AS density",
+                f"{per_unit} * (max_value - min_value) / {bins} AS scaled_count",
+            )
         )
 
     def box_summary(self, factor: float = IQR_FACTOR) -> DataFrame:
         """Quartiles, whiskers and the number of fliers. A whisker never ends inside the box."""
         inside = Fences(factor=factor).contain("value").sql
-        reach = (
-            self._values_with(self._boxes)
-            .groupBy("column_name")
-            .agg(
-                F.expr(f"min(value) FILTER (WHERE {inside}) AS lowest"),
-                F.expr(f"max(value) FILTER (WHERE {inside}) AS highest"),
-                F.expr(f"count_if(NOT ({inside})) AS flier_count"),
-            )
+        reach = aggregate(
+            self._values(boxes=True).selectExpr("column_no", f"if({inside}, value, NULL) AS inside"),
+            ["column_no"],
+            lowest="min(inside)",
+            highest="max(inside)",
+            flier_count="count_if(inside IS NULL)",
         )
-        return reach.join(self._boxes, "column_name").selectExpr(
+        return self._with_figures(reach, boxes=True).selectExpr(
             "column_name",
-            "value_count",
+            "bigint(value_count) AS value_count",
             "min_value",
             "least(lowest, q1) AS whisker_low",
             "q1",
@@ -193,8 +219,7 @@ class Distributions:
         """Every value strictly beyond a fence, with the ``carried`` columns of its record."""
         fences = Fences(factor=factor)
         return (
-            _long_form(self._df, self._columns, carried)
-            .join(self._boxes, "column_name")
+            self._values(carried, boxes=True)
             .where(f"value < {fences.lower} OR value > {fences.upper}")
             .selectExpr(
                 *carried,

@@ -23,7 +23,6 @@ from homefeed.storage.scratch import stage, stage_measured
 
 _AXES = ("x", "y", "z")
 _WHOLE_EARTH_M = 4 * EARTH_RADIUS_M
-_RADIUS_GROWTH = 4
 _CELL_RADII = 4
 
 # The search ends with one unlimited pass once that costs at most this many comparisons per point.
@@ -69,17 +68,24 @@ class RecentNeighbours:
         calendar = Lookup(self._calendar(sites), [*self.groups, "day"])
         seekers, left = stage_measured(calendar.join(sites.where("copy_no = 1")), **backlog)
         budget = self.finishing_comparisons * left["seekers"]
-        found = []
         if left["comparisons"] > budget:
-            radii = Lookup(self._first_radii(sites, calendar.table), self.groups)
+            grids = Lookup(self._first_grids(sites, calendar.table), self.groups)
+            sites, seekers = stage(grids.join(sites)), grids.join(seekers)
+        else:
+            sites = sites.selectExpr("*", "day AS by_day_until")
+
+        def within(radius: str) -> DataFrame:
+            both = (with_columns(df, {"radius": radius}) for df in (seekers, sites))
+            return stage(self._within_radius(*both, left["seekers"]))
+
+        found, scale = [], 1
         while left["comparisons"] > budget:
-            widened = f"least(radius * pow({_RADIUS_GROWTH}, {len(found)}), {_WHOLE_EARTH_M})"
-            both = (with_columns(radii.join(df), {"radius": widened}) for df in (seekers, sites))
-            found.append(stage(self._within_radius(*both, left["seekers"])))
+            found.append(within(f"least(radius * {scale}, {_WHOLE_EARTH_M})"))
             done = found[-1].where("rank = 1").select("id")
             seekers, left = stage_measured(seekers.join(done, "id", "left_anti"), **backlog)
-        both = (df.selectExpr("*", f"{_WHOLE_EARTH_M}D AS radius") for df in (seekers, sites))
-        return union_by_name([*found, stage(self._within_radius(*both, left["seekers"]))])
+            # Small steps while many points are left, and long strides for the few remote ones.
+            scale *= 2 ** max(len(found) - 1, 1)
+        return union_by_name([*found, within(f"{_WHOLE_EARTH_M}D")])
 
     def _calendar(self, sites: DataFrame) -> DataFrame:
         """Per group and day with candidates: how many, and the time slots in which to seek them.
@@ -111,26 +117,33 @@ class RecentNeighbours:
             )
         )
 
-    def _first_radii(self, sites: DataFrame, calendar: DataFrame) -> DataFrame:
+    def _first_grids(self, sites: DataFrame, calendar: DataFrame) -> DataFrame:
         """Per group: the radius within which a point has, on average, enough candidates.
 
         It is read off the distances between random pairs, one pair per point, so a dense cluster
-        makes it small however widely the rest of the group is spread.
+        makes it small however widely the rest of the group is spread. ``by_day_until`` is the last
+        day on which anyone in the group looks day by day.
         """
         partner = {f"partner_{axis}": axis for axis in _AXES}
         pairing = GroupWindow(self.groups, ["xxhash64(id)", "id"], previous=partner)
         pairs = pairing.apply(sites.select(*self.groups, "id", *_AXES)).where("partner_x >= 0")
         half_octave = f"pow(2, ceil(2 * log2(greatest({_chord_m('partner_')}, 1))) / 2)"
+        nearer, all_pairs = over(self.groups, ["reach"]), over(self.groups)
         histogram = aggregate(
             pairs.selectExpr(*self.groups, f"{half_octave} AS reach"),
             [*self.groups, "reach"],
-            share=f"sum(count(*)) {over(self.groups, ['reach'])} / sum(count(*)) {over(self.groups)}",
+            share=f"sum(count(*)) {nearer} / sum(count(*)) {all_pairs}",
+        )
+        busiest = aggregate(
+            calendar,
+            self.groups,
+            candidates="max(candidates)",
+            by_day_until="max(day) FILTER (WHERE slot_days = 1)",
         )
-        busiest = aggregate(calendar, self.groups, candidates="max(candidates)")
         enough = f"min(reach) FILTER (WHERE share * candidates >= {3 * self.count})"
         return aggregate(
             busiest.join(histogram, list(self.groups)),
-            self.groups,
+            [*self.groups, "by_day_until"],
             radius=f"coalesce({enough}, {_WHOLE_EARTH_M})",
         )
 
@@ -160,14 +173,16 @@ class RecentNeighbours:
         )
 
     def _cell_key(self) -> str:
-        return f"xxhash64({', '.join(self.groups)}, slot_days, slot, cell_x, cell_y, cell_z) AS cell"
+        parts = (*self.groups, "slot_days", "slot", "cell_x", "cell_y", "cell_z")
+        return f"xxhash64({', '.join(parts)}) AS cell"
 
     def _filed(self, sites: DataFrame) -> DataFrame:
-        """Each site under its grid cell, once for either length of time slot."""
+        """Each site under its grid cell, once for each length of time slot that is in use."""
+        lengths = f"array_distinct(array({self.days}, 1))"
         in_cells = sites.selectExpr(
             "*",
             *(f"{_cell_number(axis)} AS cell_{axis}" for axis in _AXES),
-            f"explode(array_distinct(array(1, {self.days}))) AS slot_days",
+            f"explode(if(day <= by_day_until, {lengths}, array({self.days}))) AS slot_days",
         ).selectExpr("*", "floor(day / slot_days) AS slot")
         described = ("id", "payload", "day", "latitude", "longitude", *_AXES)
         return in_cells.selectExpr(

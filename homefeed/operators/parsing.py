@@ -20,7 +20,10 @@ def _text_columns(df: DataFrame, names: Collection[str]) -> list[str]:
 
 
 def parse_dates(
-    df: DataFrame, columns: Sequence[str] = DATE_COLUMNS, strict: bool = False
+    df: DataFrame,
+    columns: Sequence[str] = DATE_COLUMNS,
+    strict: bool = False,
+    other_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Turn date columns into timestamps without a zone, skipping those that the data lacks.
 
@@ -29,7 +32,7 @@ def parse_dates(
     parsed = {n: f"CAST({quoted(n)} AS TIMESTAMP_NTZ)" for n in columns if n in df.columns}
     for name in _text_columns(df, columns):
         text = quoted(name)
-        parsed[name] = as_timestamp(text)
+        parsed[name] = as_timestamp(text, other_formats)
         if strict:
             failure = f"raise_error(concat({literal(f'unreadable date in {name}: ')}, {text}))"
             parsed[name] = f"if({text} IS NULL, NULL, coalesce({parsed[name]}, {failure}))"

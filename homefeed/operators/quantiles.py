@@ -1,23 +1,28 @@
-"""Exact quantiles of groups that are too large for one task.
+"""Exact quantiles of tables and groups that are too large for one task.
 
-It takes two passes, and both aggregate before they shuffle. The first counts a group's values in
-ordered buckets, which tells in which bucket each wanted rank lies. The second ranks the distinct
-values of just those buckets. The result has the same bits as Spark's ``percentile``.
+Nothing is sorted whole. A first pass counts the values in ordered buckets, which tells in which
+bucket each wanted rank lies, and from then on only those buckets matter. Every pass aggregates
+before it shuffles.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from homefeed.functions.sql import double
+from homefeed.functions.sql import double, double_array
 from homefeed.operators.columns import aggregate
 from homefeed.operators.skew import Lookup
 from homefeed.operators.windows import GroupWindow, over
 
 # Buckets are 0.4% wide and keep the order of the values. All doubles fit in 364,000 of them,
-# which bounds the window over a group's buckets; prices fill about a thousand.
+# which bounds a histogram however many rows there are; prices fill about a thousand.
 _BUCKET = "floor(signum(value) * log1p(abs(value)) * 256)"
+# Into how many equal parts a bucket is divided when it is counted again.
+_PARTS = 2**14
 
 
 @dataclass(frozen=True)
@@ -28,12 +33,87 @@ class Quantile:
     fraction: float
 
 
-def fractions_by_column(quantiles: Mapping[str, Quantile]) -> dict[str, list[float]]:
-    """The wanted fractions of each column, so that they can share the work on it."""
-    fractions: dict[str, list[float]] = {}
-    for quantile in quantiles.values():
-        fractions.setdefault(quantile.value, []).append(quantile.fraction)
-    return fractions
+def interpolated(rank: str, low: str, high: str) -> str:
+    """The value at a fractional rank, given the values at the whole ranks on either side."""
+    between = f"(ceil({rank}) - ({rank})) * {low} + ({rank} - floor({rank})) * {high}"
+    return f"if({low} = {high}, {low}, {between})"
+
+
+def columns_of(quantiles: Mapping[str, Quantile]) -> list[str]:
+    """The distinct columns, so that the quantiles of one column can share the work on it."""
+    return list(dict.fromkeys(quantile.value for quantile in quantiles.values()))
+
+
+class _Span(NamedTuple):
+    """The values of one column from ``low`` to ``high``."""
+
+    column_no: int
+    low: float
+    high: float
+
+
+def table_quantiles(rows: DataFrame, quantiles: Mapping[str, Quantile]) -> dict[str, str]:
+    """The named quantiles of a stored table's double columns, as constant expressions.
+
+    Each pass narrows the span around every wanted rank, until it holds a single distinct value.
+    Prices take two passes, and a trillion distinct ratios four. Only histograms leave the tasks.
+    """
+    columns = columns_of(quantiles)
+    values = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (column_no, value)")
+    histograms = _histograms(values.selectExpr("value", "column_no AS series"), _BUCKET)
+
+    ranks, found = {}, {}
+    for name, quantile in quantiles.items():
+        if (column_no := columns.index(quantile.value)) in histograms:
+            rank = (int(histograms[column_no]["size"].sum()) - 1) * quantile.fraction
+            ranks[name] = rank
+            for whole in (math.floor, math.ceil):
+                found[name, whole] = _locate(column_no, histograms[column_no], whole(rank))
+
+    while wide := sorted({span for span, _ in found.values() if span.low < span.high}):
+        histograms = _histograms_within(values, wide)
+        for target, (span, rank) in found.items():
+            if span in wide:
+                found[target] = _locate(span.column_no, histograms[wide.index(span)], rank)
+
+    result = dict.fromkeys(quantiles, double(None))
+    for name, rank in ranks.items():
+        (below, _), (above, _) = found[name, math.floor], found[name, math.ceil]
+        result[name] = interpolated(double(rank), double(below.low), double(above.low))
+    return result
+
+
+def _histograms(values: DataFrame, bucket: str) -> dict[int, pd.DataFrame]:
+    """Per ``series``: the size and the extremes of its filled buckets, in order."""
+    counted = aggregate(
+        values.dropna().selectExpr("*", f"{bucket} AS bucket"),
+        ["series", "bucket"],
+        size="count(*)",
+        low="min(value)",
+        high="max(value)",
+    )
+    return dict(iter(counted.toArrow().to_pandas().sort_values("bucket").groupby("series")))
+
+
+def _histograms_within(values: DataFrame, spans: Sequence[_Span]) -> dict[int, pd.DataFrame]:
+    tests = (
+        f"WHEN column_no = {column_no} AND value >= {double(low)} AND value <= {double(high)}"
+        f" THEN {place}"
+        for place, (column_no, low, high) in enumerate(spans)
+    )
+    low = f"{double_array(span.low for span in spans)}[series]"
+    high = f"{double_array(span.high for span in spans)}[series]"
+    return _histograms(
+        values.selectExpr("value", f"CASE {' '.join(tests)} END AS series"),
+        f"floor((value - {low}) / ({high} - {low}) * {_PARTS})",
+    )
+
+
+def _locate(column_no: int, histogram: pd.DataFrame, rank: int) -> tuple[_Span, int]:
+    """The bucket that holds a rank, and which rank that is within the bucket."""
+    place = histogram["size"].cumsum().searchsorted(rank, side="right")
+    span = _Span(column_no, float(histogram["low"].iat[place]), float(histogram["high"].iat[place]))
+    return span, rank - int(histogram["size"].iloc[:place].sum())
 
 
 def with_ranks(distinct: DataFrame, keys: Sequence[str], offset: str = "0") -> DataFrame:
@@ -52,59 +132,46 @@ def with_ranks(distinct: DataFrame, keys: Sequence[str], offset: str = "0") -> D
     )
 
 
-def value_at(rank: str, among: str = "true") -> str:
-    """An aggregate over :func:`with_ranks` rows: the value at a rank that may be fractional."""
+def value_at(rank: str, offset: str = "0", among: str = "true") -> str:
+    """An aggregate over :func:`with_ranks` rows: the value ``rank`` places after ``offset``."""
     low, high = (
-        f"max(value) FILTER (WHERE {among} AND {whole}({rank}) BETWEEN first_rank AND last_rank)"
+        f"max(value) FILTER (WHERE {among}"
+        f" AND {offset} + {whole}({rank}) BETWEEN first_rank AND last_rank)"
         for whole in ("floor", "ceil")
     )
-    at = f"max({rank}) FILTER (WHERE {among})"
-    between = f"(ceil({at}) - {at}) * {low} + ({at} - floor({at})) * {high}"
-    return f"if({low} = {high}, {low}, {between})"
+    return interpolated(f"max({rank}) FILTER (WHERE {among})", low, high)
 
 
-def two_pass_quantiles(
+def group_quantiles(
     rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]
 ) -> DataFrame:
-    """The named quantiles of double columns, for each group of a stored table that has values."""
-    fractions = fractions_by_column(quantiles)
+    """The named quantiles of a stored table's double columns, for each group that has values.
+
+    There may be many groups, so their histograms stay in the cluster, and the second pass ranks
+    the distinct values of the wanted buckets there.
+    """
+    columns = columns_of(quantiles)
     group = [f"_key_{place}" for place in range(len(keys))]
     values = (
-        rows.selectExpr(*keys, f"posexplode(array({', '.join(fractions)}))")
+        rows.selectExpr(*keys, f"posexplode(array({', '.join(columns)}))")
         .toDF(*group, "column_no", "value")
         .where("value IS NOT NULL")
         .selectExpr("*", f"{_BUCKET} AS bucket")
     )
     series = [*group, "column_no"]
-    buckets = _buckets_holding(values, series, list(fractions.values()))
-    near = Lookup(buckets, [*series, "bucket"]).join(values)
+    buckets = aggregate(values, [*series, "bucket"], size="count(*)").selectExpr(
+        "*",
+        f"sum(size) {over(series, ['bucket'])} - size AS below",
+        f"sum(size) {over(series)} - 1 AS top_rank",
+    )
+    wanted, picks = [], {}
+    for name, quantile in quantiles.items():
+        of_column = f"column_no = {columns.index(quantile.value)}"
+        rank = f"top_rank * {double(quantile.fraction)}"
+        wanted.append(f"{of_column} AND ceil({rank}) >= below AND floor({rank}) < below + size")
+        picks[name] = value_at(rank, among=of_column)
+
+    near = Lookup(buckets.where(" OR ".join(wanted)).drop("size"), [*series, "bucket"]).join(values)
     distinct = aggregate(near, near.columns, copies="count(*)")
-    picks = {
-        name: value_at(
-            f"top_rank * {double(quantile.fraction)}",
-            among=f"column_no = {list(fractions).index(quantile.value)}",
-        )
-        for name, quantile in quantiles.items()
-    }
     ranked = with_ranks(distinct, [*series, "bucket"], offset="below")
     return aggregate(ranked, group, **picks).toDF(*keys, *picks)
-
-
-def _buckets_holding(
-    values: DataFrame, series: Sequence[str], fractions: Sequence[Sequence[float]]
-) -> DataFrame:
-    """The buckets in which a wanted rank lies, with the number of values ``below`` each."""
-    wanted = ", ".join(f"array({', '.join(map(double, of_column))})" for of_column in fractions)
-    return (
-        aggregate(values, [*series, "bucket"], size="count(*)")
-        .selectExpr(
-            "*",
-            f"sum(size) {over(series, ['bucket'])} - size AS below",
-            f"sum(size) {over(series)} - 1 AS top_rank",
-        )
-        .where(
-            f"exists(array({wanted})[column_no], fraction ->"
-            " ceil(top_rank * fraction) >= below AND floor(top_rank * fraction) < below + size)"
-        )
-        .drop("size")
-    )

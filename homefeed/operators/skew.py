@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from homefeed.functions.sql import quoted
 from homefeed.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from homefeed.storage.scratch import stage_measured
-from homefeed.storage.sizing import is_small, rereadable
+from homefeed.storage.sizing import is_scan, is_small
 
 # Only the largest groups are tracked, at 12 bytes each, so the list can always be broadcast.
 # Any other group holds less than one part in this many of the table, and goes the ordinary route.
@@ -23,7 +23,7 @@ _SHARE = "_share"
 
 
 def _hash_of(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(['0', *map(quoted, columns)])})"
+    return f"xxhash64({', '.join(map(quoted, columns))})"
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class HotGroups:
     for large ones, which gives the same result.
 
     Attributes:
-        keys: the grouping columns; with none, the whole table is one group.
+        keys: the grouping columns.
         share_count: how many task-sized shares the hot groups make up together.
         shares: the number of shares of each hot group.
     """
@@ -64,9 +64,11 @@ class HotGroups:
         hashed = df.selectExpr("*", f"{_hash_of(self.keys)} AS _group")
         return hashed.join(F.broadcast(self.shares), "_group", how).drop("_group")
 
-    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the ordinary groups, and the rows of the hot ones."""
-        return self._with_shares(df, "left_anti"), self._with_shares(df, "left_semi")
+    def ordinary_rows(self, df: DataFrame) -> DataFrame:
+        return self._with_shares(df, "left_anti") if self else df
+
+    def hot_rows(self, df: DataFrame) -> DataFrame:
+        return self._with_shares(df, "left_semi") if self else df.where("false")
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Salt the large side of a join: deal the rows of each hot group out over its shares.
@@ -87,7 +89,10 @@ def with_hot_groups(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotG
     """``df`` ready for several passes, and its hot groups. A small table has none."""
     if is_small(df):
         return df, HotGroups(keys)
-    df = rereadable(df)
+    if not is_scan(df):
+        df, measured = stage_measured(df, rows="count(*)")
+        if measured["rows"] <= MAX_GROUP_ROWS.get(df.sparkSession):
+            return df, HotGroups(keys)
     return df, HotGroups.find(df, keys)
 
 

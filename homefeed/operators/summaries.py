@@ -1,7 +1,7 @@
 """Grouped statistics, with exact medians and quantiles for groups of any size.
 
-Spark's ``percentile`` holds all the values of a group in one task, so it serves only the ordinary
-groups. Hot groups go to :mod:`homefeed.operators.quantiles`.
+The groups are counted first. Those within ``spark.homefeed.maxGroupRows`` have their values sorted
+in one task; hot groups and whole tables go to :mod:`homefeed.operators.quantiles`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from homefeed.functions.sql import double, quoted
-from homefeed.operators.columns import aggregate, union_by_name
-from homefeed.operators.quantiles import Quantile, fractions_by_column, two_pass_quantiles
+from homefeed.operators.columns import aggregate, union_by_name, with_columns
+from homefeed.operators.quantiles import (
+    Quantile,
+    columns_of,
+    group_quantiles,
+    interpolated,
+    table_quantiles,
+)
 from homefeed.operators.skew import with_hot_groups
+from homefeed.storage.sizing import is_small, rereadable
 
 
 @dataclass(frozen=True)
@@ -67,33 +74,38 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure
     if not quantiles:
         return aggregate(rows, keys, **aggregates)
 
-    rows, hot_groups = with_hot_groups(rows, keys)
-    if not hot_groups:
-        summary = _summarize_ordinary(rows, keys, aggregates, quantiles)
-    elif not keys:
-        summary = _summarize_hot(rows, keys, aggregates, quantiles)
+    if not keys and not is_small(rows):
+        summary = _summarize_table(rereadable(rows), aggregates, quantiles)
     else:
-        ordinary, hot = hot_groups.split(rows)
-        summary = _summarize_ordinary(ordinary, keys, aggregates, quantiles).unionByName(
-            _summarize_hot(hot, keys, aggregates, quantiles)
-        )
+        rows, hot_groups = with_hot_groups(rows, keys)
+        summary = _summarize_bounded(hot_groups.ordinary_rows(rows), keys, aggregates, quantiles)
+        if hot_groups:
+            hot = _summarize_hot(hot_groups.hot_rows(rows), keys, aggregates, quantiles)
+            summary = summary.unionByName(hot)
     return summary.selectExpr(*keys, *map(quoted, measures))
 
 
-def _summarize_ordinary(
+def _summarize_table(
+    rows: DataFrame, aggregates: Mapping[str, str], quantiles: Mapping[str, Quantile]
+) -> DataFrame:
+    one_row = aggregate(rows, [], **aggregates) if aggregates else rows.sparkSession.sql("VALUES 1")
+    return with_columns(one_row, table_quantiles(rows, quantiles))
+
+
+def _summarize_bounded(
     rows: DataFrame,
     keys: Sequence[str],
     aggregates: Mapping[str, str],
     quantiles: Mapping[str, Quantile],
 ) -> DataFrame:
-    """A single aggregation, in which all the quantiles of a column share one buffer."""
-    fractions = fractions_by_column(quantiles)
-    percentiles = {}
+    """One aggregation, for groups known to fit a task. A sorted list beats ``percentile`` twofold."""
+    lists = {name: f"sort_array(collect_list({name}))" for name in columns_of(quantiles)}
+    picks = {}
     for name, quantile in quantiles.items():
-        wanted = fractions[quantile.value]
-        shared = f"percentile({quantile.value}, array({', '.join(map(double, wanted))}))"
-        percentiles[name] = f"{shared}[{wanted.index(quantile.fraction)}]"
-    return aggregate(rows, keys, **aggregates, **percentiles)
+        rank = f"(size({quantile.value}) - 1) * {double(quantile.fraction)}"
+        low, high = (f"get({quantile.value}, int({whole}({rank})))" for whole in ("floor", "ceil"))
+        picks[name] = interpolated(rank, low, high)
+    return with_columns(aggregate(rows, keys, **aggregates, **lists), picks).drop(*lists)
 
 
 def _summarize_hot(
@@ -104,5 +116,5 @@ def _summarize_hot(
 ) -> DataFrame:
     # The row count gives a row to groups that have no value to rank.
     plain = aggregate(rows, keys, _rows="count(*)", **aggregates)
-    halves = union_by_name([plain, two_pass_quantiles(rows, keys, quantiles)])
+    halves = union_by_name([plain, group_quantiles(rows, keys, quantiles)])
     return aggregate(halves, keys, **{n: f"max({quoted(n)})" for n in (*aggregates, *quantiles)})

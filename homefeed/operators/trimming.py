@@ -32,11 +32,11 @@ def trim_until_stable(
     Those are the quartiles and the fences of the kept values. A row without a key is left out.
     """
     values = df.selectExpr(*keys, f"{finite(quoted(column))} AS value").dropna()
-    distinct, hot_groups = with_hot_groups(aggregate(values, values.columns, copies="count(*)"), keys)
-    ordinary, hot = hot_groups.split(distinct) if hot_groups else (distinct, None)
-    trimmed = _trim_ordinary(ordinary, keys, factor)
+    distinct = aggregate(values, values.columns, copies="count(*)")
+    distinct, hot_groups = with_hot_groups(distinct, keys)
+    trimmed = _trim_ordinary(hot_groups.ordinary_rows(distinct), keys, factor)
     if hot_groups:
-        trimmed = trimmed.unionByName(_trim_hot(hot, keys, factor))
+        trimmed = trimmed.unionByName(_trim_hot(hot_groups.hot_rows(distinct), keys, factor))
     fences = Fences(factor=factor)
     return trimmed.selectExpr(
         "*", f"{fences.lower} AS lower_fence", f"{fences.upper} AS upper_fence"
@@ -74,21 +74,16 @@ def _trim_hot(distinct: DataFrame, keys: Sequence[str], factor: float) -> DataFr
     ranked = stage(with_ranks(distinct, keys))
     stretch = {"value_count": "sum(copies)", "trims": "0", "low": "0L", "high": "max(last_rank)"}
     quartiles = {
-        name: value_at(f"(high - low) * {double(fraction)}") for name, fraction in _QUARTILES.items()
+        name: value_at(f"(high - low) * {double(fraction)}", offset="low")
+        for name, fraction in _QUARTILES.items()
     }
-    in_stretch = "first_rank BETWEEN low AND high"
+    stays = f"first_rank BETWEEN low AND high AND {Fences(factor=factor).contain('value').sql}"
     moving = Lookup(aggregate(ranked, keys, **stretch), keys)
     settled = []
     while not moving.is_empty:
-        rebased = moving.join(ranked).selectExpr(
-            "* EXCEPT (first_rank, last_rank)",
-            "first_rank - low AS first_rank",
-            "last_rank - low AS last_rank",
-        )
-        fenced = Lookup(aggregate(rebased, [*keys, *stretch], **quartiles), keys)
-        kept = fenced.join(ranked).where(in_stretch).where(Fences(factor=factor).contain("value").sql)
+        fenced = Lookup(aggregate(moving.join(ranked), moving.table.columns, **quartiles), keys)
         ends = {"new_low": "min(first_rank)", "new_high": "max(last_rank)"}
-        after = stage(aggregate(kept, fenced.table.columns, **ends))
+        after = stage(aggregate(fenced.join(ranked).where(stays), fenced.table.columns, **ends))
         unchanged = "new_low = low AND new_high = high"
         settled.append(after.where(unchanged).selectExpr("*", "high - low + 1 AS kept_count"))
         narrowed = after.where(f"NOT ({unchanged})").selectExpr(

@@ -66,7 +66,8 @@ class GroupWindow:
         if not hot_groups:
             return with_columns(df, ordered | totals)
 
-        ordinary, hot = hot_groups.split(rereadable(df))
+        df = rereadable(df)
+        ordinary, hot = hot_groups.ordinary_rows(df), hot_groups.hot_rows(df)
         windowed = self._by_slices(hot, hot_groups.share_count) if ordered else hot
         if totals:
             windowed = Lookup(aggregate(hot, self.keys, **self.overall), self.keys).join(windowed)

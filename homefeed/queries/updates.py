@@ -59,7 +59,7 @@ def stream_export_ingest(
     ingest = ExportIngest(spark, f"{output}/landing", output)
     for wave in arrival_waves(read_table(spark, data_dir, "export_files"), REPLAY_BATCHES):
         restore_drop_folder(wave, ingest.export_dir)
-        ingest.start().awaitTermination()
+        ingest.run()
     ingest.sweep()
     return ingest.current_records().select(
         *("feed", KEY, "file_path", "record_no"),

@@ -1,7 +1,8 @@
 """The Spark session: how to get one, the settings it may carry, and running jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
@@ -24,9 +25,9 @@ class Setting:
 
 
 # A group with more rows than this is spread over several tasks.
-MAX_GROUP_ROWS = Setting("spark.homefeed.maxGroupRows", 200_000)
+MAX_GROUP_ROWS = Setting("spark.homefeed.maxGroupRows", 500_000)
 # A table read from no more bytes than this is too small to be searched for such groups.
-SMALL_INPUT_BYTES = Setting("spark.homefeed.smallInputBytes", 16 * 2**20)
+SMALL_INPUT_BYTES = Setting("spark.homefeed.smallInputBytes", 8 * 2**20)
 # A lookup table is broadcast only if its measured, uncompressed size is at most this.
 MAX_BROADCAST_BYTES = Setting("spark.homefeed.maxBroadcastBytes", 32 * 2**20)
 # An export file larger than this is read by several tasks.
@@ -44,6 +45,20 @@ def build_session(app_name: str = "homefeed") -> SparkSession:
     )
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark jobs together, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor() as pool:

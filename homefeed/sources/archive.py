@@ -10,8 +10,10 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homefeed.sources.raw_files import open_folder
+from homefeed.storage.outputs import write_table
 from homefeed.storage.paths import Location
 
 
@@ -51,11 +53,14 @@ def arrival_waves(archive: DataFrame, count: int) -> list[DataFrame]:
 
 
 def land_feed(feed: DataFrame, folder: str, batches: int) -> int:
-    """Add a stored feed to a stream's landing folder, as at least ``batches`` files.
+    """Put a stored feed into a stream's landing folder, unless an earlier run has done so.
 
-    Returns how many files to take per batch, to replay it in about that many batches.
+    Every task's share becomes ``batches`` files, so each batch is as parallel as the whole feed.
+    Returns how many files to take per batch.
     """
-    rows_per_file = max(math.ceil(feed.count() / batches), 1)
-    feed.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    landed = [name for name in Location(feed.sparkSession, folder).names() if name[:5] == "part-"]
-    return max(len(landed) // batches, 1)
+    landing = Location(feed.sparkSession, folder)
+    if not landing.child("_SUCCESS").exists():
+        shares = feed.groupBy(F.spark_partition_id()).count()
+        largest = shares.agg(F.max("count")).first()[0] or 1
+        write_table(feed, folder, max_rows_per_file=math.ceil(largest / batches))
+    return math.ceil(sum(name.startswith("part-") for name in landing.names()) / batches)

@@ -6,8 +6,8 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
-from typing import TypeVar
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,8 +18,6 @@ from homefeed.storage.paths import Location, without_wildcards
 
 log = logging.getLogger(__name__)
 
-SavedModel = TypeVar("SavedModel")
-
 # Standard CSV: doubled quotes instead of Spark's backslash escapes, and no trimming.
 _CSV_DIALECT = {
     "header": True,
@@ -31,7 +29,9 @@ _CSV_DIALECT = {
 }
 
 # What Spark leaves in an output folder: data files, checksums, markers, partitions, model parts.
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)|[^=]+=|(meta)?data$")
+_WRITTEN_BY_SPARK = re.compile(
+    r"\.?(part-|_SUCCESS|_temporary|spark-staging)|[^=]+=|(metadata|stages)$"
+)
 
 
 def _write_or_replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
@@ -54,28 +54,39 @@ def _write_or_replace(spark: SparkSession, path: str, write: Callable[[str], Non
     incoming.move_to(target)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), max_rows_per_file: int | None = None
+) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return a scan of it."""
     # Rebalancing gives few files per partition, yet splits a partition that is too large.
     arranged = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = partial(arranged.write.parquet, partitionBy=list(partition_by))
-    _write_or_replace(df.sparkSession, path, writer)
+    writer = arranged.write.partitionBy(*partition_by)
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    _write_or_replace(df.sparkSession, path, writer.parquet)
     return df.sparkSession.read.schema(df.schema).parquet(without_wildcards(path))
 
 
-def write_model(model: SavedModel, path: str) -> SavedModel:
+def write_model(model: PipelineModel, path: str) -> PipelineModel:
     """Save a fitted model, replacing an earlier one, and return it as loaded from there."""
     _write_or_replace(SparkSession.active(), path, model.save)
-    return type(model).load(without_wildcards(path))
+    return PipelineModel.load(without_wildcards(path))
+
+
+def _as_text(df: DataFrame) -> DataFrame:
+    # One loop over all the numbers. Spelled out per column, a wide table's generated code grows
+    # beyond what the JVM compiles, and the export takes twice as long.
+    numbers = [name for name, kind in df.dtypes if kind == "double"]
+    row = f"CAST(array({', '.join(map(quoted, numbers))}) AS ARRAY<DOUBLE>)"
+    spelled = df.selectExpr("*", f"transform({row}, x -> {plain_decimal('x')}) AS _numbers")
 
+    def cell(name: str, kind: str) -> str:
+        if kind == "double":
+            return f"_numbers[{numbers.index(name)}]"
+        text = plain_decimal(quoted(name)) if kind == "float" else f"string({quoted(name)})"
+        return f"split_part({text}, chr(39), 2)" if kind.startswith("interval") else text
 
-def _csv_cell(name: str, data_type: str) -> str:
-    column = quoted(name)
-    if data_type in ("double", "float"):
-        return f"{plain_decimal(column)} AS {column}"
-    if data_type.startswith("interval"):
-        return f"split_part(CAST({column} AS STRING), '\\'', 2) AS {column}"
-    return f"CAST({column} AS STRING) AS {column}"
+    return spelled.selectExpr(*(f"{cell(n, kind)} AS {quoted(n)}" for n, kind in df.dtypes))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -83,8 +94,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Numbers have no exponent, dates are ISO, durations are ``days hh:mm:ss``, and nulls are empty.
     """
-    text = df.selectExpr(*(_csv_cell(name, kind) for name, kind in df.dtypes))
-    _write_or_replace(df.sparkSession, path, text.write.options(emptyValue="", **_CSV_DIALECT).csv)
+    writer = _as_text(df).write.options(emptyValue="", **_CSV_DIALECT)
+    _write_or_replace(df.sparkSession, path, writer.csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

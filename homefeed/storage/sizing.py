@@ -40,6 +40,11 @@ def is_small(df: DataFrame) -> bool:
     return True
 
 
+def is_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only reads and filters files, which is cheaper to repeat than to store."""
+    return all(step.nodeName() in _SCAN_STEPS for step, _ in _steps(df))
+
+
 def rereadable(df: DataFrame) -> DataFrame:
-    """``df`` ready for several passes: as it is if it only scans and filters files, else staged."""
-    return df if all(step.nodeName() in _SCAN_STEPS for step, _ in _steps(df)) else stage(df)
+    """``df`` ready for several passes: as it is if it is a scan, else staged."""
+    return df if is_scan(df) else stage(df)

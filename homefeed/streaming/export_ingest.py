@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from homefeed.operators.columns import add_absent_columns, drop_suffix_columns
+from homefeed.operators.dedup import keep_last_counted
 from homefeed.operators.rules import RESIDENTIAL, keep, present
 from homefeed.schema import KEY, RECORD_TYPES
+from homefeed.session import temporary_setting
 from homefeed.sources.exports import ExportFormat, Exports, discover_exports
 from homefeed.storage.paths import Location, without_wildcards
-from homefeed.storage.scratch import stage_measured
+from homefeed.storage.scratch import scratch_scope, stage_measured
 from homefeed.storage.store import Store
 from homefeed.streaming.runner import KeyedTable, start_updating
 
-CURRENT_RECORDS = KeyedTable("current_records", ["feed", KEY])
+CURRENT_RECORDS = KeyedTable("current_records", ["feed", KEY], keep_last_counted)
 LEDGER = "files"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class ExportIngest:
@@ -47,14 +51,22 @@ class ExportIngest:
         )
         return start_updating(landed, self.output, self._take_in, every)
 
+    def run(self, every: str | None = None) -> None:
+        """Take in what has landed and return or, given an interval, keep watching."""
+        # Spark would look up the files of a batch with one task each, which outlasts reading them.
+        tasks = self.spark.sparkContext.defaultParallelism
+        with temporary_setting(self.spark, _LISTING_TASKS, tasks):
+            self.start(every).awaitTermination()
+
     def sweep(self) -> None:
         """Take in what Spark's file stream passes over: zero-byte files and ``_`` folders.
 
         Call it while the stream is not running.
         """
         store = Store(self.spark, self.output)
-        if self._take_in(store, discover_exports(self.spark, self.export_dir, self.form)):
-            store.commit()
+        with scratch_scope(self.spark):
+            if self._take_in(store, discover_exports(self.spark, self.export_dir, self.form)):
+                store.commit()
 
     def current_records(self) -> DataFrame:
         """Per feed and key: the last residential record by path and position, not by arrival."""

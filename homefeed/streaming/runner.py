@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from homefeed.operators.columns import nan_as_null
-from homefeed.operators.dedup import keep_last_counted
+from homefeed.operators.dedup import keep_last
 from homefeed.schema import FEED_SCHEMA
 from homefeed.storage.paths import without_wildcards
+from homefeed.storage.scratch import scratch_scope
 from homefeed.storage.store import Store
 
-# A keyed table is rewritten when this many batches of changes have piled up, at the latest.
+# A keyed table is rewritten after no fewer and no more than this many batches of changes.
+MIN_PENDING_BATCHES = 4
 MAX_PENDING_BATCHES = 32
 
 
@@ -42,7 +44,8 @@ def start_updating(
     def apply_once(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, output)
         if number > store.marks.get("batch", -1):
-            update(store, batch)
+            with scratch_scope(batch.sparkSession):
+                update(store, batch)
             store.commit(batch=number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -60,16 +63,18 @@ class KeyedTable:
 
     Rewriting it for every batch would cost as much as the table is large. So a batch is stored as
     changes that readers merge in, and the table is rewritten once the changes have outgrown it.
+    ``merge`` reduces records to one per key, and must give the same result in any order.
     """
 
     name: str
     keys: Sequence[str]
+    merge: Callable[[DataFrame, Sequence[str]], DataFrame] = keep_last
 
     def upsert(self, store: Store, records: DataFrame) -> None:
         """Insert new keys and replace older records; a record that is itself older is ignored."""
-        store.append(self.name, keep_last_counted(records, self.keys))
+        store.append(self.name, self.merge(records, self.keys))
         settled, *pending = store.part_sizes(self.name)
-        if sum(pending) > settled or len(pending) >= MAX_PENDING_BATCHES:
+        if len(pending) >= (MIN_PENDING_BATCHES if sum(pending) > settled else MAX_PENDING_BATCHES):
             store.replace(self.name, self.read(store))
 
     def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
@@ -78,4 +83,4 @@ class KeyedTable:
         if among is not None:
             rows = rows.join(among.select(*self.keys), list(self.keys), "left_semi")
         is_merged = len(store.part_sizes(self.name)) == 1
-        return rows if is_merged else keep_last_counted(rows, self.keys)
+        return rows if is_merged else self.merge(rows, self.keys)
