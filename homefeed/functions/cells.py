@@ -14,7 +14,7 @@ def is_number(text: str) -> str:
 
 def is_boolean(text: str) -> str:
     """Whether the text spells true or false. A cast alone would accept ``Y`` and ``1``."""
-    return f"({text} RLIKE r'{_BOOLEAN}')"
+    return f"(octet_length({text}) IN (4, 5) AND {text} RLIKE r'{_BOOLEAN}')"
 
 
 def as_type(text: str, data_type: str) -> str:

@@ -2,16 +2,23 @@
 
 from collections.abc import Iterable, Mapping
 
+# Spark replaces ``${name}`` anywhere in SQL text with a setting or an environment variable.
+VARIABLE_START = "${"
+
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, even if it holds dots or blanks (``list_price.1``)."""
+    if VARIABLE_START in name:
+        raise ValueError(f"the column name {name!r} cannot be used in Spark SQL")
     return "`" + name.replace("`", "``") + "`"
 
 
 def literal(value: str | float | bool) -> str:
     """A Python value as a constant. Floats keep every digit."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     return double(value) if isinstance(value, float) else str(value)
 
 

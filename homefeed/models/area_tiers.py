@@ -26,7 +26,7 @@ _MAX_STARTS = 20
 
 
 def _standardised(areas: DataFrame) -> tuple[DataFrame, int]:
-    """The areas with their ``point``, the standardised logarithms of their medians; their number."""
+    """The areas with the standardised logarithms of their medians as ``point``; their number."""
     logs = {name: f"log1p(least({name}, 1e300))" for name in AREA_PROFILE.measures}
     moments = {name: f"array(avg({log}), stddev_pop({log}))" for name, log in logs.items()}
     areas, measured = stage_measured(areas, areas="count(*)", **moments)

@@ -1,6 +1,6 @@
 """Choosing, checking and aligning columns, for feeds whose layout drifts from month to month."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,8 +22,10 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
 
 def with_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Replace or append columns, each given as ``name: SQL expression``, in one projection."""
-    merged = {name: quoted(name) for name in df.columns} | dict(columns)
-    return df.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in merged.items()))
+    changed = {name: f"{value} AS {quoted(name)}" for name, value in columns.items()}
+    if changed.keys().isdisjoint(df.columns):
+        return df.selectExpr("*", *changed.values()) if changed else df
+    return df.selectExpr(*({name: quoted(name) for name in df.columns} | changed).values())
 
 
 def aggregate(df: DataFrame, keys: Iterable[str], /, **columns: str) -> DataFrame:
@@ -37,6 +39,11 @@ def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.selectExpr(*(quoted(name) for name in names if name in df.columns))
 
 
+def rename_columns(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """Rename all the columns by position, or some of them by an ``old: new`` mapping."""
+    return df.withColumnsRenamed(dict(names)) if isinstance(names, Mapping) else df.toDF(*names)
+
+
 def add_absent_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add, as nulls of the given types, the columns that the data lacks."""
     absent = {name: kind for name, kind in types.items() if name not in df.columns}

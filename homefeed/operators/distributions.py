@@ -102,12 +102,12 @@ class Distributions:
     ):
         columns = [name for name in columns if name in df.columns]
         self._df = _only_finite(rereadable(df), columns)
-        filled = f"100 * (row_count - value_count) <= {max_missing_pct} * row_count"
-        self._charted = (
-            _per_column(self._df, columns, _moments).where(f"value_count > 0 AND {filled}").collect()
-            if columns
-            else []
-        )
+        moments = _per_column(self._df, columns, _moments).collect() if columns else []
+        self._charted = [
+            column
+            for column in moments
+            if 100 * column.value_count >= max((100 - max_missing_pct) * column.row_count, 1)
+        ]
         self._columns = [column.column_name for column in self._charted]
 
     @cached_property
@@ -132,7 +132,8 @@ class Distributions:
 
     def _sums(self, terms: DataFrame, places: int) -> DataFrame:
         """Per column and ``place`` from 0: the ``total`` of the terms, zero where there is none."""
-        zeros = self._df.sparkSession.range(len(self._columns) * places, numPartitions=1).selectExpr(
+        every_place = terms.sparkSession.range(len(self._columns) * places, numPartitions=1)
+        zeros = every_place.selectExpr(
             f"int(id div {places}) AS column_no", f"int(id % {places}) AS place", "0L AS term"
         )
         sums = aggregate(terms.unionByName(zeros), ["column_no", "place"], total="sum(term)")
@@ -194,9 +195,9 @@ class Distributions:
 
     def box_summary(self, factor: float = IQR_FACTOR) -> DataFrame:
         """Quartiles, whiskers and the number of fliers. A whisker never ends inside the box."""
-        inside = Fences(factor=factor).contain("value").sql
+        inside = f"if({Fences(factor=factor).contain('value').sql}, value, NULL) AS inside"
         reach = aggregate(
-            self._values(boxes=True).selectExpr("column_no", f"if({inside}, value, NULL) AS inside"),
+            self._values(boxes=True).selectExpr("column_no", inside),
             ["column_no"],
             lowest="min(inside)",
             highest="max(inside)",

@@ -58,6 +58,8 @@ def iqr_fences(
     factor: float = IQR_FACTOR,
 ) -> dict[str, Fences]:
     """Each column's fences from its exact quartiles, all fitted on the same rows."""
+    if not columns:
+        return {}
     measures = {f"{q}_{name}": m for name in columns for q, m in quartiles(name).items()}
     fitted = summarize(df, [], measures).first()
     return {

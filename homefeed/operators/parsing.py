@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from homefeed.functions.cells import as_type, is_boolean, is_number
 from homefeed.functions.dates import as_timestamp, is_unreadable_date
-from homefeed.functions.sql import literal, quoted, rows_of
-from homefeed.operators.columns import with_columns
+from homefeed.functions.sql import literal, quoted
+from homefeed.operators.columns import aggregate, with_columns
 from homefeed.schema import DATE_COLUMNS, KEY, RECORD_TYPES, record_columns
 
 # Identifiers that look like numbers. As numbers they would lose their leading zeros.
@@ -41,7 +41,8 @@ def parse_dates(
 
 def parse_dates_counting(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """:func:`parse_dates`, with the number of texts that became null in ``unreadable_count``."""
-    given = " + ".join(["0", *(f"int({quoted(n)} IS NOT NULL)" for n in _text_columns(df, columns))])
+    texts = _text_columns(df, columns)
+    given = " + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in texts)])
     parsed = parse_dates(df.selectExpr("*", f"{given} AS _given"), columns)
     return parsed.selectExpr("* EXCEPT (_given)", f"_given - ({given}) AS unreadable_count")
 
@@ -94,22 +95,25 @@ def cast_columns(text: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> Da
 def infer_column_types(text: DataFrame, always_text: Sequence[str] = ALWAYS_TEXT) -> DataFrame:
     """The narrowest type that fits every cell of each text column, found in one pass."""
     columns = _text_columns(text, record_columns(text))
-    counted = text.selectExpr(
-        *(
-            f"struct(count({cell}) AS present, count_if({is_number(cell)}) AS numbers,"
-            f" count_if({is_boolean(cell)}) AS booleans) AS {cell}"
-            for cell in map(quoted, columns)
-        )
+    cells = text.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))}))")
+    # One missing cell per column, so that a table without rows still has columns to report.
+    blanks = text.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL")
+    counted = aggregate(
+        cells.union(blanks).toDF("column_no", "cell"),
+        ["column_no"],
+        column_name=f"array({', '.join(map(literal, columns))})[column_no]",
+        present_count="count(cell)",
+        number_count=f"count_if({is_number('cell')})",
+        boolean_count=f"count_if({is_boolean('cell')})",
     )
-    per_column = rows_of({"column_name": literal(name), "cells": quoted(name)} for name in columns)
-    return counted.selectExpr(per_column).selectExpr(
+    return counted.selectExpr(
         "column_name",
         f"""CASE
             WHEN column_name IN ({", ".join(["NULL", *map(literal, always_text)])}) THEN 'string'
-            WHEN cells.numbers = cells.present THEN 'double'
-            WHEN cells.booleans = cells.present THEN 'boolean'
+            WHEN number_count = present_count THEN 'double'
+            WHEN boolean_count = present_count THEN 'boolean'
             ELSE 'string' END AS inferred_type""",
-        "cells.present AS present_count",
-        "cells.numbers AS number_count",
-        "cells.booleans AS boolean_count",
+        "present_count",
+        "number_count",
+        "boolean_count",
     )

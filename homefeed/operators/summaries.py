@@ -98,7 +98,7 @@ def _summarize_bounded(
     aggregates: Mapping[str, str],
     quantiles: Mapping[str, Quantile],
 ) -> DataFrame:
-    """One aggregation, for groups known to fit a task. A sorted list beats ``percentile`` twofold."""
+    """For groups known to fit a task. Sorting is about twice as fast as ``percentile``."""
     lists = {name: f"sort_array(collect_list({name}))" for name in columns_of(quantiles)}
     picks = {}
     for name, quantile in quantiles.items():

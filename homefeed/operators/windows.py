@@ -92,7 +92,8 @@ class GroupWindow:
         partition = [*self.keys, "_slice"]
         columns = self._within(partition)
         for name in self.running:
-            columns[name] += f" + coalesce(_carried_{name}, 0)"
+            here, before = columns[name], f"_carried_{name}"
+            columns[name] = f"coalesce({here} + {before}, {here}, {before})"
         for names, neighbour in ((self.previous, "lag"), (self.following, "lead")):
             at_edge = f"{neighbour}(_slice) {over(partition, self.order)} IS NULL"
             for name in names:

@@ -26,6 +26,7 @@ from homefeed.operators.segments import Segments
 from homefeed.plans import cleaning
 from homefeed.plans.segments import LISTING_SEGMENTS, SALE_SEGMENTS
 from homefeed.schema import CLOSED, FEED_DATE, LISTED
+from homefeed.session import side_by_side
 from homefeed.sources.exports import ExportFormat, Exports
 from homefeed.sources.rates import read_rate_series
 from homefeed.storage.outputs import deliver
@@ -40,7 +41,7 @@ class FeedTables:
         current: each key's newest residential record, with flags and rate.
         clean: those that pass, with gaps filled and metrics added; outliers included.
         final: ``clean`` after the outlier step.
-        export: ``final`` without the sparse columns that were kept only to compute it.
+        export: ``final`` without the columns that are sparse among the residential records.
         fences: the fences of the outlier step, per column.
     """
 
@@ -79,12 +80,17 @@ class FeedJob:
         """Build the tables from stored ``records``. Whole rows are shuffled only once."""
         require_columns(records, self.needed_columns)
         records = drop_suffix_columns(records)
-        sparse = set(sparse_columns(keep(records, RESIDENTIAL)))
-        flagged = self.rules.flag(records.drop(*sparse - self.needed_columns))
-        current = stage(with_monthly_rate(flagged, monthly_rates, FEED_DATE[self.rules.feed]))
-        filled = fill_gaps(keep(current, self.rules.usable))
+        spark, date = records.sparkSession, FEED_DATE[self.rules.feed]
+        rated = with_monthly_rate(self.rules.flag(records), monthly_rates, date)
+        current, sparse = side_by_side(
+            spark, partial(stage, rated), partial(sparse_columns, keep(records, RESIDENTIAL))
+        )
+        filled, fences = side_by_side(
+            spark,
+            partial(fill_gaps, keep(current, self.rules.usable)),
+            partial(iqr_fences, keep(current, self.rules.passed), self.screened),
+        )
         clean = self.add_metrics(keep(filled, self.rules.passed))
-        fences = iqr_fences(clean, self.screened) if self.screened else {}
         if self.outliers == "flag":
             final = flag_outliers(clean, fences)
         else:

@@ -34,7 +34,7 @@ def distinct_listings(listing_feed: DataFrame, precision: int = 14) -> DataFrame
         COUNTY,
         f"{month_label('export_month')} AS month",
         # Hashed first, because the sketch would take empty text for a missing value.
-        *(f"nvl2({column}, xxhash64({column}), NULL) AS {name}" for name, column in counted.items()),
+        *(f"nvl2({text}, xxhash64({text}), NULL) AS {name}" for name, text in counted.items()),
     )
     sketches = {name: f"hll_sketch_agg({name}, {precision})" for name in counted}
     periods = aggregate(records, [COUNTY, "month"], row_count="count(*)", **sketches).selectExpr(

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from homefeed.functions.sql import literal, quoted, rows_of
-from homefeed.operators.columns import aggregate, drop_suffix_columns
+from homefeed.operators.columns import aggregate, drop_suffix_columns, union_feeds, with_columns
 from homefeed.operators.parsing import cast_columns, infer_column_types, with_unreadable_cells
-from homefeed.operators.rules import RESIDENTIAL
-from homefeed.schema import LISTING, SOLD
+from homefeed.operators.rules import RESIDENTIAL, keep, present
+from homefeed.schema import KEY, LISTING, SOLD
 from homefeed.session import concurrently
 from homefeed.sources.exports import Exports
 from homefeed.storage.outputs import deliver, write_table
@@ -98,21 +98,18 @@ def run_repeated_column_removal(exports: Exports, feed: str, output: str) -> Dat
 def run_type_inference(exports: Exports, output: str) -> DataFrame:
     """Find each column's type across a feed's files, and write each feed with those types."""
 
-    def infer(feed: str) -> list[tuple]:
-        header_names = {column: name for name, column in exports.columns(feed).items()}
-        if not header_names:
-            return []
-        text = stage(exports.text(feed))
-        columns = infer_column_types(text).collect()
-        types = {column.column_name: column.inferred_type for column in columns}
+    def infer(feed: str) -> DataFrame:
+        columns = exports.columns(feed)
+        text = stage(exports.text(feed, list(columns) or [KEY]))
+        report = write_table(infer_column_types(text), f"{output}/{feed}_types")
+        types = dict(report.select("column_name", "inferred_type").collect())
         write_table(cast_columns(text, types), f"{output}/{feed}")
-        return [(feed, header_names[name], *found) for name, *found in columns]
+        as_sent = (f"{literal(column)}, {literal(name)}" for name, column in columns.items())
+        header_name = f"CAST(map({', '.join(as_sent)}) AS MAP<STRING, STRING>)[column_name]"
+        return keep(with_columns(report, {"column_name": header_name}), present("column_name"))
 
-    by_feed = concurrently(exports.spark, {feed: partial(infer, feed) for feed in (SOLD, LISTING)})
-    return exports.spark.createDataFrame(
-        [column for columns in by_feed.values() for column in columns],
-        "feed string, column_name string, inferred_type string,"
-        " present_count bigint, number_count bigint, boolean_count bigint",
+    return union_feeds(
+        concurrently(exports.spark, {feed: partial(infer, feed) for feed in (SOLD, LISTING)})
     )
 
 

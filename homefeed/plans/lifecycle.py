@@ -1,4 +1,4 @@
-"""Following a listing through its exports and into the sales feed, and a home through its listings."""
+"""Following a listing through its exports into the sales feed, and a home across listings."""
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +22,8 @@ REAL_PARCEL = column_is("parcel_number", "RLIKE '[1-9]'")
 def price_history(listing_feed: DataFrame) -> DataFrame:
     """One row per run of a listing's consecutive records with the same asking price."""
     priced = keep(listing_feed, RESIDENTIAL, present(KEY), numeric_bounds(positive=["list_price"]))
-    records, hot = with_hot_groups(priced.select(KEY, "feed_pos", "list_price", "export_month"), [KEY])
+    records = priced.select(KEY, "feed_pos", "list_price", "export_month")
+    records, hot = with_hot_groups(records, [KEY])
     along_records = GroupWindow(
         [KEY],
         ["feed_pos"],

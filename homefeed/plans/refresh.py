@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from homefeed.operators.rules import RESIDENTIAL, keep
 from homefeed.plans.dashboards import LISTINGS_FLAGGED, SALES_FLAGGED
 from homefeed.plans.market import market_table
 from homefeed.schema import KEY, LISTING, SOLD
+from homefeed.session import side_by_side
 from homefeed.sources.exports import ExportFormat, Exports, discover_exports
 from homefeed.sources.rates import read_rate_series
 from homefeed.storage.scratch import stage
@@ -28,6 +29,7 @@ PUBLISHED_TABLES = {
     "listing_final": "list_price",
     "market": "list_price",
 }
+SKIPPED = "skipped_files"
 
 
 def _fingerprint(files: DataFrame, weekly_rates: DataFrame, form: ExportFormat) -> str:
@@ -52,32 +54,31 @@ def run_refresh(
     files = discover_exports(spark, export_dir, form)
     weekly_rates = read_rate_series(spark, rate_file)
     fingerprint = _fingerprint(files, weekly_rates, form)
-    rates = monthly_mean(weekly_rates)
-
-    @cache
-    def exports() -> Exports:
-        return Exports(files, export_dir, form)
-
-    @cache
-    def records(feed: str) -> DataFrame:
-        return stage(exports().records(feed))
-
+    store = Store(spark, output)
+    due = [name for name in (SKIPPED, *PUBLISHED_TABLES) if store.marks.get(name) != fingerprint]
+    if not due:
+        log.info("all tables in %s are up to date", output)
+        return manifest(store)
+
+    exports, rates = Exports(files, export_dir, form), monthly_mean(weekly_rates)
+    sold, listings = side_by_side(
+        spark, *(partial(stage, exports.records(feed)) for feed in (SOLD, LISTING))
+    )
     builders: dict[str, Callable[[], DataFrame]] = {
-        "skipped_files": lambda: exports().reports()["skipped_files"],
-        "sold_residential": lambda: keep(records(SOLD), RESIDENTIAL),
-        "listing_residential": lambda: keep(records(LISTING), RESIDENTIAL),
-        "sold_final": lambda: SALES_FLAGGED.build(records(SOLD), rates).export,
-        "listing_final": lambda: LISTINGS_FLAGGED.build(records(LISTING), rates).export,
-        "market": lambda: market_table(union_by_name(map(records, (LISTING, SOLD))), rates),
+        SKIPPED: lambda: exports.reports()[SKIPPED],
+        "sold_residential": lambda: keep(sold, RESIDENTIAL),
+        "listing_residential": lambda: keep(listings, RESIDENTIAL),
+        "sold_final": lambda: SALES_FLAGGED.build(sold, rates).export,
+        "listing_final": lambda: LISTINGS_FLAGGED.build(listings, rates).export,
+        "market": lambda: market_table(union_by_name([listings, sold]), rates),
     }
-    store = Store(spark, output)
-    for name, build in builders.items():
-        if store.marks.get(name) == fingerprint:
-            log.info("%s is up to date", name)
-            continue
-        store.replace(name, build())
+
+    def publish(name: str) -> None:
+        store.replace(name, builders[name]())
         store.commit(**{name: fingerprint})
         log.info("published %s", name)
+
+    side_by_side(spark, *(partial(publish, name) for name in due))
     return manifest(store)
 
 

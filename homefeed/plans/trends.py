@@ -73,8 +73,8 @@ def negotiation_by_year(sales: DataFrame) -> DataFrame:
     asked = "original_list_price > 0"
     measures = {
         "sale_count": count(),
-        "median_price_ratio": median(f"CASE WHEN {asked} THEN {PRICE_RATIO} END"),
-        "over_ask_share": mean(f"CASE WHEN {asked} THEN int(close_price > original_list_price) END"),
+        "median_price_ratio": median(f"if({asked}, {PRICE_RATIO}, NULL)"),
+        "over_ask_share": mean(f"if({asked}, int(close_price > original_list_price), NULL)"),
         "median_listing_to_contract_days": median("listing_to_contract_days"),
         "median_contract_to_close_days": median("contract_to_close_days"),
     }
@@ -100,10 +100,11 @@ def listings_against_sales(listings: DataFrame, sales: DataFrame) -> DataFrame:
         closed_sales=f"count_if(feed = '{SOLD}')",
     )
     recent = _months_back(2, 0)
+    recent_ratio = f"try_divide(sum(closed_sales) {recent}, sum(new_listings) {recent})"
     return _with_month_number(months).selectExpr(
         "* EXCEPT (_month_no)",
         "try_divide(closed_sales, new_listings) AS sales_per_listing",
-        f"try_divide(sum(closed_sales) {recent}, sum(new_listings) {recent}) AS sales_per_listing_3m",
+        f"{recent_ratio} AS sales_per_listing_3m",
     )
 
 
@@ -116,7 +117,8 @@ def inventory_at_month_ends(market: DataFrame, months: Collection[date]) -> Data
     numbers = sorted({month.year * 12 + month.month for month in months}) or [0]
     # Ten thousand years outlast the calendar, and keep a placeholder value from overflowing.
     day_after = f"date_add(CAST({LISTED} AS DATE), int(least(days_on_market, 3660000)) + 1)"
-    spans = keep(market, present(LISTED), numeric_bounds(non_negative=["days_on_market"])).selectExpr(
+    dated = keep(market, present(LISTED), numeric_bounds(non_negative=["days_on_market"]))
+    spans = dated.selectExpr(
         "*",
         f"greatest({month_number(LISTED)}, {numbers[0]}) AS _first",
         f"least({month_number(day_after)} - 1, {numbers[-1]}) AS _last",

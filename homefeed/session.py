@@ -67,3 +67,8 @@ def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> di
             for name, job in jobs.items()
         }
         return {name: future.result() for name, future in started.items()}
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """:func:`concurrently` for jobs without names; the results are in the same order."""
+    return list(concurrently(spark, {str(place): job for place, job in enumerate(jobs)}).values())

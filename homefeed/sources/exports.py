@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from homefeed.functions.sql import literal, quoted
+from homefeed.functions.sql import VARIABLE_START, literal, quoted
 from homefeed.operators.columns import add_absent_columns
 from homefeed.operators.parsing import cast_columns
 from homefeed.operators.windows import GroupWindow
@@ -190,6 +190,7 @@ def _table_names(columns: Sequence[str]) -> list[str]:
     taken = {"", *EXPORT_ORIGIN_TYPES, *FEED_ORIGIN_TYPES, *RECORD_TYPES}
     names = []
     for name in columns:
+        name = name.replace(VARIABLE_START, "_{")
         while name not in RECORD_TYPES and name.lower() in taken:
             name += "_"
         taken.add(name.lower())

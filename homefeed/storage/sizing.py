@@ -42,7 +42,7 @@ def is_small(df: DataFrame) -> bool:
 
 def is_scan(df: DataFrame) -> bool:
     """Whether ``df`` only reads and filters files, which is cheaper to repeat than to store."""
-    return all(step.nodeName() in _SCAN_STEPS for step, _ in _steps(df))
+    return all(step.nodeName() in _SCAN_STEPS and step.deterministic() for step, _ in _steps(df))
 
 
 def rereadable(df: DataFrame) -> DataFrame:

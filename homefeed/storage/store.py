@@ -10,6 +10,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Location(spark, path)
+        self._committing = Lock()
         self.version = self._latest_version()
         state = json.loads(self._version_file(self.version).read_text()) if self.version else {}
         self._tables: dict[str, dict] = state.get("tables", {})
@@ -93,11 +95,12 @@ class Store:
 
     def commit(self, **marks: str | int | list) -> None:
         """Publish every change made so far, together with the marks, in one step."""
-        self.marks.update(marks)
-        draft = self._root.child(f"_versions/draft-{uuid.uuid4().hex}")
-        draft.write_text(json.dumps({"tables": self._tables, "marks": self.marks}))
-        draft.move_to(self._version_file(self.version + 1))
-        self.version += 1
+        with self._committing:
+            self.marks.update(marks)
+            draft = self._root.child(f"_versions/draft-{uuid.uuid4().hex}")
+            draft.write_text(json.dumps({"tables": dict(self._tables), "marks": self.marks}))
+            draft.move_to(self._version_file(self.version + 1))
+            self.version += 1
 
     def _scan(self, name: str, parts: list[dict]) -> DataFrame:
         folders = [without_wildcards(f"{self._root.uri}/{part['folder']}") for part in parts]

@@ -1,8 +1,10 @@
 """Helpers that the tests share: comparing results, and building small feeds."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -75,6 +77,21 @@ def write_files(root: Path, files: Mapping[str, bytes]) -> str:
     return str(root)
 
 
+def csv_records(folder: Path) -> list[dict[str, str]]:
+    """A CSV export as a reader other than Spark sees it."""
+    records = []
+    for path in sorted(folder.glob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact cells first, so that a float's last digits cannot change the order of two rows."""
     exact = [repr(cell) for cell in row if not isinstance(cell, float)]
