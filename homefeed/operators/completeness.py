@@ -50,13 +50,13 @@ def high_missing_report(df: DataFrame, max_missing_pct: float = MAX_MISSING_PCT)
     return null_report(df, max_missing_pct).where("high_missing").drop("high_missing")
 
 
-def sparse_columns(df: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> list[str]:
-    """The names of the sparse columns, sorted."""
-    return sorted(row.column_name for row in high_missing_report(df, max_missing_pct).collect())
+def sparse_columns(report: DataFrame) -> list[str]:
+    """The names of the columns that a :func:`null_report` marks as sparse."""
+    return [row.column_name for row in report.where("high_missing").collect()]
 
 
 def drop_sparse_columns(df: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
-    return df.drop(*sparse_columns(df, max_missing_pct))
+    return df.drop(*sparse_columns(null_report(df, max_missing_pct)))
 
 
 def completeness_by(

@@ -2,11 +2,13 @@
 
 A point looks only into the grid cells and time slots that a ball around it touches. If the ball
 holds enough neighbours, they are the nearest. If not, the point tries again with a wider ball.
-Three things keep the work linear in the number of points:
+Three things keep the work of a pass linear in the number of points:
 
 * Points on the same spot and day share one search, and only the first few can be neighbours.
-* A group's first radius is measured, so that a ball holds a handful of points on average.
-* A ball grows only while it is nearly empty, so wide searches are rare.
+* The radius is measured per group and pass, so that the balls together hold a few pairs per point.
+* Where a quiet spell precedes a rush, points look day by day, so the rush is not read in vain.
+
+Below, a *site* is a point that can be a neighbour, and a *seeker* one that is still looking.
 """
 
 from collections.abc import Sequence
@@ -18,17 +20,16 @@ from homefeed.functions.geo import EARTH_RADIUS_M, haversine_m, position_m
 from homefeed.operators.columns import aggregate, union_by_name, with_columns
 from homefeed.operators.skew import Lookup, salted_join
 from homefeed.operators.windows import GroupWindow, first_rows, over
-from homefeed.session import MAX_GROUP_ROWS
 from homefeed.storage.scratch import stage, stage_measured
 
 _AXES = ("x", "y", "z")
 _WHOLE_EARTH_M = 4 * EARTH_RADIUS_M
+# A grid cell is this many radii wide, so most balls touch only a few cells.
 _CELL_RADII = 4
-
-# The search ends with one unlimited pass once that costs at most this many comparisons per point.
-FINISHING_COMPARISONS = 64
 # A point looks day by day if whole time slots would hold this many times its candidates.
 _MAX_SLOT_EXCESS = 16
+# With no more seekers than this, it is worth measuring whether they can be broadcast.
+_FEW_SEEKERS = 30_000
 
 
 def _chord_m(other: str) -> str:
@@ -37,14 +38,21 @@ def _chord_m(other: str) -> str:
     return f"sqrt({' + '.join(squares)})"
 
 
+def _cell_number(coordinate: str) -> str:
+    return f"floor(greatest({coordinate}, 0) / ({_CELL_RADII} * (radius + 1)))"
+
+
 @dataclass(frozen=True)
 class RecentNeighbours:
-    """The search for the ``count`` nearest points of a group from 1 to ``days`` days earlier."""
+    """The search for the ``count`` nearest points of a group from 1 to ``days`` days earlier.
+
+    ``pairs_per_site`` trades the number of passes against the cost of each. It changes no result.
+    """
 
     groups: Sequence[str]
     count: int
     days: int
-    finishing_comparisons: int = FINISHING_COMPARISONS
+    pairs_per_site: float = 20
 
     def find(self, points: DataFrame) -> DataFrame:
         """One row per point and neighbour.
@@ -57,101 +65,87 @@ class RecentNeighbours:
         copies = GroupWindow(spot, ["id"], running={"copy_no": "1"}, overall={"leader": "min(id)"})
         located = with_columns(copies.apply(points), position_m("latitude", "longitude"))
         points = stage(located.where("NOT isnan(x + y + z)"))
-        found = self._search(points.where(f"copy_no <= {self.count}"))
+        found = self._search(points.where(f"copy_no <= {self.count}").drop("leader"))
 
         followers = points.where("copy_no > 1").select("id", "leader")
         shared = salted_join(followers, found.withColumnRenamed("id", "leader"), ["leader"])
         return found.unionByName(shared.drop("leader"))
 
     def _search(self, sites: DataFrame) -> DataFrame:
-        backlog = {"seekers": "count(*)", "comparisons": "coalesce(sum(double(in_slots)), 0)"}
-        calendar = Lookup(self._calendar(sites), [*self.groups, "day"])
-        seekers, left = stage_measured(calendar.join(sites.where("copy_no = 1")), **backlog)
-        budget = self.finishing_comparisons * left["seekers"]
-        if left["comparisons"] > budget:
-            grids = Lookup(self._first_grids(sites, calendar.table), self.groups)
-            sites, seekers = stage(grids.join(sites)), grids.join(seekers)
-        else:
-            sites = sites.selectExpr("*", "day AS by_day_until")
-
-        def within(radius: str) -> DataFrame:
-            both = (with_columns(df, {"radius": radius}) for df in (seekers, sites))
-            return stage(self._within_radius(*both, left["seekers"]))
+        seekers, left = stage_measured(self._seekers(sites), count="count(*)")
+        found = []
+        while left["count"] or not found:
+            grids = Lookup(self._next_grids(seekers), self.groups)
+            seekers = grids.join(seekers)
+            found.append(stage(self._within_radius(seekers, grids.join(sites), left["count"])))
+            unfinished = seekers.join(found[-1].where("rank = 1"), "id", "left_anti").selectExpr(
+                "* EXCEPT (searched, radius, by_day_until)", "radius AS searched"
+            )
+            seekers, left = stage_measured(unfinished, count="count(*)")
+        return union_by_name(found)
 
-        found, scale = [], 1
-        while left["comparisons"] > budget:
-            found.append(within(f"least(radius * {scale}, {_WHOLE_EARTH_M})"))
-            done = found[-1].where("rank = 1").select("id")
-            seekers, left = stage_measured(seekers.join(done, "id", "left_anti"), **backlog)
-            # Small steps while many points are left, and long strides for the few remote ones.
-            scale *= 2 ** max(len(found) - 1, 1)
-        return union_by_name([*found, within(f"{_WHOLE_EARTH_M}D")])
+    def _seekers(self, sites: DataFrame) -> DataFrame:
+        """The sites that have candidates, each with its ``reach`` to a random site of its group."""
+        pairing = GroupWindow(
+            self.groups,
+            ["xxhash64(id)", "id"],
+            previous={f"partner_{axis}": axis for axis in _AXES},
+            overall={"group_sites": "count(*)"},
+        )
+        distance = f"greatest(coalesce({_chord_m('partner_')}, {_WHOLE_EARTH_M}), 1)"
+        paired = pairing.apply(sites.drop("payload")).where("copy_no = 1")
+        return Lookup(self._calendar(sites), [*self.groups, "day"]).join(
+            paired.selectExpr(
+                *(*self.groups, "id", "day", "latitude", "longitude", *_AXES, "group_sites"),
+                f"pow(2, ceil(2 * log2({distance})) / 2) AS reach",
+                "0D AS searched",
+            )
+        )
 
     def _calendar(self, sites: DataFrame) -> DataFrame:
-        """Per group and day with candidates: how many, and the time slots in which to seek them.
-
-        A slot is normally as long as the look-back. Where a quiet spell precedes a rush, such
-        slots would hold mostly points of the wrong days, so there a slot is a single day.
-        """
+        """Per group and day with candidates: how many, and how long its time slots are."""
 
         def sites_until(offset: int) -> str:
             edge = f"{abs(offset)} {'FOLLOWING' if offset > 0 else 'PRECEDING'}"
             frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {edge}"
             return f"coalesce(sum(sites) {over(self.groups, ['day'], frame)}, 0)"
 
-        by_day = f"around > {_MAX_SLOT_EXCESS} * candidates + {self.days}"
-        return (
-            aggregate(sites, [*self.groups, "day"], sites="count(*)")
-            .selectExpr(
-                *self.groups,
-                "day",
-                f"greatest(day - {self.days}, min(day) {over(self.groups, ['day'])}) AS first_day",
-                f"{sites_until(-1)} - {sites_until(-self.days - 1)} AS candidates",
-                f"{sites_until(self.days)} - {sites_until(-2 * self.days)} AS around",
-            )
-            .where("candidates > 0")
-            .selectExpr(
-                "* EXCEPT (around)",
-                f"if({by_day}, 1, {self.days}) AS slot_days",
-                f"if({by_day}, candidates, around) AS in_slots",
-            )
+        candidates = f"({sites_until(-1)} - {sites_until(-self.days - 1)})"
+        in_long_slots = f"({sites_until(self.days)} - {sites_until(-2 * self.days)})"
+        by_day = f"{in_long_slots} > {_MAX_SLOT_EXCESS} * {candidates} + {self.days}"
+        days = aggregate(sites, [*self.groups, "day"], sites="count(*)").selectExpr(
+            *self.groups,
+            "day",
+            f"greatest(day - {self.days}, min(day) {over(self.groups, ['day'])}) AS first_day",
+            f"{candidates} AS candidates",
+            f"if({by_day}, 1, {self.days}) AS slot_days",
         )
+        return days.where("candidates > 0")
 
-    def _first_grids(self, sites: DataFrame, calendar: DataFrame) -> DataFrame:
-        """Per group: the radius within which a point has, on average, enough candidates.
+    def _next_grids(self, seekers: DataFrame) -> DataFrame:
+        """Per unfinished group: its next ``radius``, and the last day on which it looks by day.
 
-        It is read off the distances between random pairs, one pair per point, so a dense cluster
-        makes it small however widely the rest of the group is spread. ``by_day_until`` is the last
-        day on which anyone in the group looks day by day.
+        The seekers' reaches are a sample of the distances to their candidates. So adding up the
+        candidates of the seekers within a reach estimates how many pairs that radius would yield.
         """
-        partner = {f"partner_{axis}": axis for axis in _AXES}
-        pairing = GroupWindow(self.groups, ["xxhash64(id)", "id"], previous=partner)
-        pairs = pairing.apply(sites.select(*self.groups, "id", *_AXES)).where("partner_x >= 0")
-        half_octave = f"pow(2, ceil(2 * log2(greatest({_chord_m('partner_')}, 1))) / 2)"
-        nearer, all_pairs = over(self.groups, ["reach"]), over(self.groups)
-        histogram = aggregate(
-            pairs.selectExpr(*self.groups, f"{half_octave} AS reach"),
-            [*self.groups, "reach"],
-            share=f"sum(count(*)) {nearer} / sum(count(*)) {all_pairs}",
-        )
-        busiest = aggregate(
-            calendar,
-            self.groups,
-            candidates="max(candidates)",
+        reaches = aggregate(
+            seekers,
+            [*self.groups, "group_sites", "searched", "reach"],
+            pairs=f"sum(sum(double(candidates))) {over(self.groups, ['reach'])}",
             by_day_until="max(day) FILTER (WHERE slot_days = 1)",
         )
-        enough = f"min(reach) FILTER (WHERE share * candidates >= {3 * self.count})"
+        affordable = f"min(reach) FILTER (WHERE pairs >= {self.pairs_per_site} * group_sites)"
         return aggregate(
-            busiest.join(histogram, list(self.groups)),
-            [*self.groups, "by_day_until"],
-            radius=f"coalesce({enough}, {_WHOLE_EARTH_M})",
+            reaches,
+            self.groups,
+            radius=f"greatest(coalesce({affordable}, {_WHOLE_EARTH_M}), 2 * max(searched))",
+            by_day_until="max(by_day_until)",
         )
 
     def _within_radius(self, seekers: DataFrame, sites: DataFrame, seeker_count: int) -> DataFrame:
         """The neighbours of those seekers that have all of them within their ``radius``."""
-        probes, filed = self._probes(seekers), self._filed(sites)
-        keys = ["cell", *self.groups]
-        if seeker_count <= MAX_GROUP_ROWS.get(seekers.sparkSession):
+        probes, filed, keys = self._probes(seekers), self._filed(sites), ["cell", *self.groups]
+        if seeker_count <= _FEW_SEEKERS:
             pairs = Lookup(probes, keys).join(filed)
         else:
             pairs = salted_join(filed, probes, keys)
@@ -178,11 +172,11 @@ class RecentNeighbours:
 
     def _filed(self, sites: DataFrame) -> DataFrame:
         """Each site under its grid cell, once for each length of time slot that is in use."""
-        lengths = f"array_distinct(array({self.days}, 1))"
+        both_lengths = f"array_distinct(array({self.days}, 1))"
         in_cells = sites.selectExpr(
             "*",
             *(f"{_cell_number(axis)} AS cell_{axis}" for axis in _AXES),
-            f"explode(if(day <= by_day_until, {lengths}, array({self.days}))) AS slot_days",
+            f"explode(if(day <= by_day_until, {both_lengths}, array({self.days}))) AS slot_days",
         ).selectExpr("*", "floor(day / slot_days) AS slot")
         described = ("id", "payload", "day", "latitude", "longitude", *_AXES)
         return in_cells.selectExpr(
@@ -201,7 +195,3 @@ class RecentNeighbours:
             *(*self.groups, "id", "day", "latitude", "longitude", *_AXES, "radius"),
             f"least(candidates, {self.count}) AS wanted",
         )
-
-
-def _cell_number(coordinate: str) -> str:
-    return f"floor(greatest({coordinate}, 0) / ({_CELL_RADII} * (radius + 1)))"

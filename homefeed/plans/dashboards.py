@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators import metrics
 from homefeed.operators.columns import drop_suffix_columns, require_columns
-from homefeed.operators.completeness import sparse_columns
+from homefeed.operators.completeness import null_report, sparse_columns
 from homefeed.operators.impute import fill_gaps
 from homefeed.operators.outliers import (
     OUTLIER_FLAGS,
@@ -35,13 +35,14 @@ from homefeed.storage.scratch import stage
 
 @dataclass(frozen=True)
 class FeedTables:
-    """What a :class:`FeedJob` builds. All of them are scans of one staged table.
+    """What a :class:`FeedJob` builds. The first four are scans of one staged table.
 
     Attributes:
         current: each key's newest residential record, with flags and rate.
         clean: those that pass, with gaps filled and metrics added; outliers included.
         final: ``clean`` after the outlier step.
         export: ``final`` without the columns that are sparse among the residential records.
+        null_report: the missing values among the residential records, per column.
         fences: the fences of the outlier step, per column.
     """
 
@@ -49,6 +50,7 @@ class FeedTables:
     clean: DataFrame
     final: DataFrame
     export: DataFrame
+    null_report: DataFrame
     fences: Mapping[str, Fences]
 
 
@@ -82,9 +84,8 @@ class FeedJob:
         records = drop_suffix_columns(records)
         spark, date = records.sparkSession, FEED_DATE[self.rules.feed]
         rated = with_monthly_rate(self.rules.flag(records), monthly_rates, date)
-        current, sparse = side_by_side(
-            spark, partial(stage, rated), partial(sparse_columns, keep(records, RESIDENTIAL))
-        )
+        nulls = null_report(keep(records, RESIDENTIAL))
+        current, nulls = side_by_side(spark, partial(stage, rated), partial(stage, nulls))
         filled, fences = side_by_side(
             spark,
             partial(fill_gaps, keep(current, self.rules.usable)),
@@ -95,7 +96,8 @@ class FeedJob:
             final = flag_outliers(clean, fences)
         else:
             final = keep(clean, within_fences(fences))
-        return FeedTables(current, clean, final, final.drop(*sparse), fences)
+        export = final.drop(*sparse_columns(nulls))
+        return FeedTables(current, clean, final, export, nulls, fences)
 
     def run(self, records: DataFrame, monthly_rates: DataFrame, output: str) -> DataFrame:
         """Write the CSV export ``final`` with its summaries and reports; return the final table."""
@@ -105,6 +107,7 @@ class FeedJob:
         enriched = with_monthly_rate(dated, monthly_rates, FEED_DATE[self.rules.feed])
         outputs = {
             "final": tables.export,
+            "null_report": tables.null_report,
             "stage_counts": partial(self.rules.funnel, records, tables.current, **trimming),
             "flag_counts": partial(self.rules.flag_counts, tables.current),
             "unmatched_rates": unmatched_rate_count(enriched),

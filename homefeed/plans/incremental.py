@@ -96,7 +96,7 @@ def refresh_summary(store: Store, delta: DataFrame) -> list[date]:
 
     A correction can move a sale to another month or disqualify it. A repeat restates nothing.
     """
-    keys = keep(delta, RESIDENTIAL).select(KEY)
+    keys = keep(delta, RESIDENTIAL).select(KEY).distinct()
     old = stage(store.read(COUNTED_SALES).join(keys, KEY, "left_semi"))
     new = stage(_counted_sales(delta))
     changed = old.unionByName(new).groupBy(*new.columns).count().where("count = 1")

@@ -63,17 +63,16 @@ def run_profile(
     """Write each feed's null report and charts, and the listings with rates; return the boxes."""
 
     def profile(feed: str, records: DataFrame) -> DataFrame:
+        nulls = write_table(null_report(records), f"{output}/{feed}/null_report")
         charts = Distributions(records, columns)
         tables = {
-            "null_report": null_report(records),
             "histograms": charts.histograms,
             "density_curves": charts.density_curves,
             "boxes": charts.box_summary,
         }
         if feed == LISTING:
-            tables["with_rates"] = lambda: with_feed_rate(feed, records, monthly_rates).drop(
-                *sparse_columns(records)
-            )
+            rated = with_feed_rate(feed, records, monthly_rates)
+            tables["with_rates"] = rated.drop(*sparse_columns(nulls))
         return deliver(records.sparkSession, f"{output}/{feed}", tables)["boxes"]
 
     return for_each_feed(feeds, profile)

@@ -4,25 +4,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from homefeed.functions.sql import literal, quoted
-from homefeed.operators.columns import aggregate
-from homefeed.operators.flags import add_flags
+from homefeed.functions.sql import literal
+from homefeed.operators.columns import aggregate, nan_as_null
 from homefeed.operators.funnel import first_broken
 from homefeed.operators.parsing import parse_dates, with_unreadable_dates
-from homefeed.operators.rules import RESIDENTIAL, Rule, keep, present
+from homefeed.operators.rules import RESIDENTIAL, keep, present
 from homefeed.operators.skew import Lookup
-from homefeed.operators.windows import GroupWindow
 from homefeed.plans.cleaning import GOOD_COORDINATES, INSIDE_REGION, SALES
 from homefeed.plans.profiling import for_each_feed
-from homefeed.schema import DATE_COLUMNS, KEY
+from homefeed.schema import KEY
 from homefeed.storage.outputs import deliver
 from homefeed.storage.scratch import stage
 
 # The rules for a sale in the order in which they apply, each under the reason for breaking it.
-REJECT_REASONS = {
+_ELIGIBILITY = {
     "not_residential": RESIDENTIAL,
     "missing_key": present(KEY),
-    "superseded": Rule("feed_pos = _newest"),
+    "superseded": present("_newest"),
+}
+_FLAWS = {
     "missing_required": SALES.stages["required"],
     "bad_number": SALES.stages["numeric"],
     "bad_timeline": SALES.stages["timeline"],
@@ -84,18 +84,14 @@ def run_quarantine(sales: DataFrame, output: str) -> DataFrame:
 
     Returns the quarantine, whose ``reason`` is the first rule that the row breaks.
     """
-    competes = RESIDENTIAL & present(KEY)
-    newest = GroupWindow([KEY], overall={"_newest": "max(feed_pos)"})
-    placed = newest.apply(keep(sales, competes)).unionByName(
-        keep(sales, ~competes), allowMissingColumns=True
-    )
-    dates = [name for name in DATE_COLUMNS if name in sales.columns]
-    typed = parse_dates(placed.selectExpr("*", f"struct({', '.join(dates)}) AS _as_sent"))
-    judged = stage(
-        add_flags(typed, SALES.flags).selectExpr(
-            *(f"_as_sent.{name}" if name in dates else quoted(name) for name in sales.columns),
-            f"{first_broken(REJECT_REASONS)} AS reason",
-        )
+    newest = SALES.flag(keep(nan_as_null(sales), present(KEY)))
+    verdicts = newest.selectExpr("feed_pos", "true AS _newest", f"{first_broken(_FLAWS)} AS _flaw")
+    # Whole rows meet their verdict by position, which is unique, so no key can crowd one task.
+    judged = (
+        Lookup(verdicts, ["feed_pos"])
+        .join(sales, "left")
+        .selectExpr("*", f"coalesce({first_broken(_ELIGIBILITY)}, _flaw) AS reason")
+        .drop("_newest", "_flaw")
     )
     tables = {
         "quarantine": judged.where("reason IS NOT NULL"),

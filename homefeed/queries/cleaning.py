@@ -53,7 +53,8 @@ def latest_listing_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the current record of each residential listing, with its number of versions."""
-    latest = keep_last_counted(keep(read_feed(spark, data_dir, LISTING), RESIDENTIAL))
+    records = read_feed(spark, data_dir, LISTING, keep_nan=True)
+    latest = keep_last_counted(keep(records, RESIDENTIAL))
     return write_table(latest, f"{output_folder(spark, output)}/latest").select(
         *("feed_pos", KEY, "source_file", "mls_status"),
         *("list_price", "close_price", "city", CLOSED, VERSION_COUNT),
@@ -69,9 +70,12 @@ def parse_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def strict_date_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def strict_date_check(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_on_failure: bool = False
+) -> DataFrame:
     """Hold back every export with an unreadable date, and report where its first one is."""
-    return run_date_check(read_feeds(spark, data_dir), output_folder(spark, output))
+    feeds = read_feeds(spark, data_dir, keep_nan=True)
+    return run_date_check(feeds, output_folder(spark, output), stop_on_failure)
 
 
 def impute_sold_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +86,6 @@ def impute_sold_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sold_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every sales record that cleaning removes, under the first rule that it breaks."""
-    rejects = run_quarantine(read_feed(spark, data_dir, SOLD), output_folder(spark, output))
+    sales = read_feed(spark, data_dir, SOLD, keep_nan=True)
+    rejects = run_quarantine(sales, output_folder(spark, output))
     return rejects.select("feed_pos", "source_file", KEY, "reason")

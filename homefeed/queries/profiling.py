@@ -31,7 +31,8 @@ def prune_sparse_columns(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write each feed without its mostly missing columns, and say which ones went."""
-    return run_sparse_column_removal(read_feeds(spark, data_dir), output_folder(spark, output))
+    feeds = read_feeds(spark, data_dir, keep_nan=True)
+    return run_sparse_column_removal(feeds, output_folder(spark, output))
 
 
 def completeness_by_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeds_with_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every residential sale and listing with the mean rate of its month."""
-    feeds = read_feeds(spark, data_dir)
+    feeds = read_feeds(spark, data_dir, keep_nan=True)
     enriched = run_rate_enrichment(feeds, rates(spark, data_dir), output_folder(spark, output))
     return enriched.selectExpr(
         "feed", "feed_pos", KEY, f"{by_feed(FEED_PRICE)} AS price", "year_month", RATE

@@ -1,4 +1,5 @@
--- Both feeds and the next sales export as they were sent, with NaN as null.
+-- uses: stored_feeds
+-- The same with NaN as null.
 SELECT * REPLACE (
     if(isnan(latitude), NULL, latitude) AS latitude,
     if(isnan(longitude), NULL, longitude) AS longitude,
@@ -18,8 +19,4 @@ SELECT * REPLACE (
     if(isnan(association_fee), NULL, association_fee) AS association_fee,
     if(isnan(concessions_amount), NULL, concessions_amount) AS concessions_amount
 )
-FROM (
-    SELECT 'listing' AS feed, * FROM listing_feed
-    UNION ALL BY NAME SELECT 'sold' AS feed, * FROM sold_feed
-    UNION ALL BY NAME SELECT 'delta' AS feed, * FROM sold_delta
-)
+FROM stored_feeds

@@ -31,8 +31,8 @@ def _replay(spark: SparkSession, data_dir: str, feed: str, output: str) -> DataF
 def upsert_sold_delta(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the current sales, merge the next export into them, and return the stored table."""
     store = Store(spark, output_folder(spark, output))
-    incremental.load_current_sales(store, read_feed(spark, data_dir, SOLD))
-    incremental.merge_sales_delta(store, read_table(spark, data_dir, "sold_delta"))
+    incremental.load_current_sales(store, read_feed(spark, data_dir, SOLD, keep_nan=True))
+    incremental.merge_sales_delta(store, read_table(spark, data_dir, "sold_delta", keep_nan=True))
     merged = add_absent_columns(incremental.current_sales(store), {"concessions_amount": "double"})
     return merged.select(
         *(KEY, "merge_action", "source_file", CLOSED, "close_price", "living_area", "city"),

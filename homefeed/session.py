@@ -31,7 +31,7 @@ SMALL_INPUT_BYTES = Setting("spark.homefeed.smallInputBytes", 8 * 2**20)
 # A lookup table is broadcast only if its measured, uncompressed size is at most this.
 MAX_BROADCAST_BYTES = Setting("spark.homefeed.maxBroadcastBytes", 32 * 2**20)
 # An export file larger than this is read by several tasks.
-MAX_PIECE_BYTES = Setting("spark.homefeed.maxPieceBytes", 16 * 2**20)
+MAX_PIECE_BYTES = Setting("spark.homefeed.maxPieceBytes", 4 * 2**20)
 
 
 def build_session(app_name: str = "homefeed") -> SparkSession:

@@ -226,14 +226,14 @@ class Exports:
         busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(work / 2**20))
         self._tasks = max(math.ceil(work / _BYTES_PER_TASK), busy_cores)
 
-        limit = MAX_PIECE_BYTES.get(spark)
+        self._piece_bytes = limit = MAX_PIECE_BYTES.get(spark)
         pieces = files.where(f"size_bytes <= {limit}").selectExpr(
             "file_path", "feed", "0L AS start", "size_bytes AS stop"
         )
         if largest > limit:
             large = files.where(f"size_bytes > {limit}")
             pieces = pieces.union(cut_into_pieces(large, self._root, limit, self._tasks))
-        checked = pieces.repartition(self._tasks).mapInArrow(
+        checked = self._dealt_out(pieces).mapInArrow(
             partial(_check_pieces, self._root, form), from_arrow_schema(_CHECKED_PIECE)
         )
         self._pieces, tally = stage_measured(
@@ -256,6 +256,11 @@ class Exports:
         """The exports in a folder tree: of one feed, or of all."""
         return cls(_of_feed(discover_exports(spark, root, form), feed), root, form)
 
+    def _dealt_out(self, pieces: DataFrame) -> DataFrame:
+        """Files go to tasks by hash, and the pieces of a large file to one task after another."""
+        task = f"int(pmod(hash(file_path) + start div {self._piece_bytes}, {self._tasks}))"
+        return pieces.repartitionById(self._tasks, F.expr(task))
+
     @staticmethod
     def _with_file_status(checked: DataFrame) -> DataFrame:
         along = "PARTITION BY file_path ORDER BY start, stop"
@@ -320,7 +325,7 @@ class Exports:
         names = list(self.columns(feed) if names is None else names)
         types = EXPORT_ORIGIN_TYPES | dict.fromkeys(_table_names(names), "string")
         sound = _of_feed(self._pieces, feed).where("status = 'loaded'")
-        return sound.repartition(self._tasks).mapInArrow(
+        return self._dealt_out(sound).mapInArrow(
             partial(_read_records, self._root, self._form, names),
             ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()),
         )

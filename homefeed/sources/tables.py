@@ -11,15 +11,25 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Location(spark, f"{data_dir}/{name}.parquet").exists()
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table in which null is the only missing value."""
-    return nan_as_null(spark.read.parquet(without_wildcards(f"{data_dir}/{name}.parquet")))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, keep_nan: bool = False
+) -> DataFrame:
+    """A table in which null is the only missing value, as the cleaning rules expect.
 
+    ``keep_nan`` is for jobs that pass values on unchanged.
+    """
+    table = spark.read.parquet(without_wildcards(f"{data_dir}/{name}.parquet"))
+    return table if keep_nan else nan_as_null(table)
 
-def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+
+def read_feed(
+    spark: SparkSession, data_dir: str, feed: str, *, keep_nan: bool = False
+) -> DataFrame:
     """The merged exports of the ``sold`` or the ``listing`` feed."""
-    return read_table(spark, data_dir, f"{feed}_feed")
+    return read_table(spark, data_dir, f"{feed}_feed", keep_nan=keep_nan)
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {feed: read_feed(spark, data_dir, feed) for feed in (SOLD, LISTING)}
+def read_feeds(
+    spark: SparkSession, data_dir: str, *, keep_nan: bool = False
+) -> dict[str, DataFrame]:
+    return {feed: read_feed(spark, data_dir, feed, keep_nan=keep_nan) for feed in (SOLD, LISTING)}

@@ -102,6 +102,18 @@ class Store:
             draft.move_to(self._version_file(self.version + 1))
             self.version += 1
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not need, for a retention job to remove.
+
+        They are safe to remove once no writer, and no reader of an older version, is running.
+        """
+        unused = []
+        for name, table in self._tables.items():
+            in_use = {part["folder"].split("/")[1] for part in table["parts"]}
+            folder = self._root.child(name)
+            unused += [f"{folder.uri}/{entry}" for entry in folder.names() if entry not in in_use]
+        return unused
+
     def _scan(self, name: str, parts: list[dict]) -> DataFrame:
         folders = [without_wildcards(f"{self._root.uri}/{part['folder']}") for part in parts]
         schema = StructType.fromJson(self._tables[name]["schema"])

@@ -68,10 +68,10 @@ def _export(draw: random.Random) -> bytes:
 
 
 def _export_files(draw: random.Random) -> pa.Table:
-    folders = ("", "_resent/", "a [1]/b c/", ".hidden/x=1/", "é/100%/")
+    folders = ("", "_resent/", "a [1]/b c/", ".hidden/x=1/", "é/100%/", "at 10:30/")
     files = {f"{at}{feed}1.csv": _export(draw) for at in folders for feed in ("Sold", "Listing")}
     files |= {
-        "Sold {2}.csv": _export(draw),
+        "Sold {2} 10:30.csv": _export(draw),
         "old/sold.csv": _export(draw),
         "SoldEmpty.csv": b"",
         "SoldOpen.csv": _export(draw) + b'"never closed',

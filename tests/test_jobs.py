@@ -33,7 +33,7 @@ def test_cleaning_shuffles_once_and_reads_only_what_it_needs(spark, data_dir):
 def test_the_sales_job_delivers_its_export_and_reports(spark, data_dir, tmp_path):
     final = jobs.sold_final_from_exports(spark, data_dir, str(tmp_path))
     assert delivered(tmp_path) == {
-        *("final", "by_subtype", "by_area", "by_office_pair", "outlier_impact"),
+        *("final", "by_subtype", "by_area", "by_office_pair", "outlier_impact", "null_report"),
         *("stage_counts", "flag_counts", "unmatched_rates", "rows_per_file", "skipped_files"),
     }
     exported = csv_records(tmp_path / "final")

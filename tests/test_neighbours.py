@@ -57,12 +57,12 @@ def points():
 
 
 @pytest.mark.parametrize(
-    ("finishing_comparisons", "limits"),
-    [(10**6, {}), (2, {}), (20, LOW_LIMITS)],
+    ("pairs_per_site", "limits"),
+    [(10**6, {}), (1, {}), (5, LOW_LIMITS)],
     ids=["one pass", "growing radius", "hot groups"],
 )
-def test_neighbours_match_brute_force(spark, points, finishing_comparisons, limits):
-    search = RecentNeighbours(["town"], 5, 180, finishing_comparisons)
+def test_neighbours_match_brute_force(spark, points, pairs_per_site, limits):
+    search = RecentNeighbours(["town"], 5, 180, pairs_per_site)
     with settings(spark, **limits):
         found = rows(search.find(spark.createDataFrame(pa.Table.from_pylist(points))))
     assert found == sorted(brute_force(points, 5, 180))

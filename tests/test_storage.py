@@ -115,3 +115,12 @@ def test_a_stored_column_cannot_change_its_type(spark, tmp_path):
     store.append("table", spark.range(1))
     with pytest.raises(TypeError, match="column id"):
         store.append("table", spark.sql("SELECT 'x' AS id"))
+
+
+def test_only_replaced_data_is_listed_as_unused(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.replace("table", spark.range(1))
+    (replaced,) = (tmp_path / "table").iterdir()
+    store.replace("table", spark.range(2))
+    store.append("table", spark.range(3))
+    assert store.unused_folders() == [f"file:{replaced}"]
