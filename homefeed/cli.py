@@ -18,7 +18,8 @@ from homefeed.plans.refresh import run_refresh
 from homefeed.queries.catalogue import all_queries
 from homefeed.schema import LISTING, SOLD
 from homefeed.session import build_session
-from homefeed.sources.exports import ExportFormat, Exports
+from homefeed.sources.export_format import ExportFormat
+from homefeed.sources.exports import Exports
 from homefeed.sources.rates import read_rate_series
 from homefeed.storage.outputs import write_table
 from homefeed.storage.scratch import stage

@@ -27,7 +27,8 @@ from homefeed.plans import cleaning
 from homefeed.plans.segments import LISTING_SEGMENTS, SALE_SEGMENTS
 from homefeed.schema import CLOSED, FEED_DATE, LISTED
 from homefeed.session import side_by_side
-from homefeed.sources.exports import ExportFormat, Exports
+from homefeed.sources.export_format import ExportFormat
+from homefeed.sources.exports import Exports
 from homefeed.sources.rates import read_rate_series
 from homefeed.storage.outputs import deliver
 from homefeed.storage.scratch import stage

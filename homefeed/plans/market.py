@@ -15,7 +15,8 @@ from homefeed.operators.segments import preview
 from homefeed.plans.cleaning import current_records
 from homefeed.plans.segments import MARKET_SEGMENTS
 from homefeed.schema import LISTED
-from homefeed.sources.exports import ExportFormat, Exports
+from homefeed.sources.export_format import ExportFormat
+from homefeed.sources.exports import Exports
 from homefeed.sources.rates import try_read_rate_series
 from homefeed.storage.outputs import deliver, write_table
 from homefeed.storage.scratch import stage

@@ -14,7 +14,8 @@ from homefeed.plans.dashboards import LISTINGS_FLAGGED, SALES_FLAGGED
 from homefeed.plans.market import market_table
 from homefeed.schema import KEY, LISTING, SOLD
 from homefeed.session import side_by_side
-from homefeed.sources.exports import ExportFormat, Exports, discover_exports
+from homefeed.sources.export_format import ExportFormat
+from homefeed.sources.exports import Exports, discover_exports
 from homefeed.sources.rates import read_rate_series
 from homefeed.storage.scratch import stage
 from homefeed.storage.store import Store

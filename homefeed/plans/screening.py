@@ -23,15 +23,10 @@ from homefeed.storage.sizing import rereadable
 
 def run_screening(clean: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the ``flagged`` records, the ``kept`` ones and the ``impact``, from the same fences."""
-    clean = rereadable(clean)
     fences = iqr_fences(clean)
-    flagged = flag_outliers(clean, fences)
-    tables = {
-        "flagged": flagged,
-        "kept": keep(flagged, unflagged()),
-        "impact": lambda: outlier_impact(flagged, fences),
-    }
-    return deliver(clean.sparkSession, output, tables)
+    flagged = write_table(flag_outliers(clean, fences), f"{output}/flagged")
+    tables = {"kept": keep(flagged, unflagged()), "impact": lambda: outlier_impact(flagged, fences)}
+    return {"flagged": flagged, **deliver(clean.sparkSession, output, tables)}
 
 
 def local_outliers(sales: DataFrame, segment: Sequence[str] = (COUNTY, SUBTYPE)) -> DataFrame:

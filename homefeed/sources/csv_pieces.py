@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from homefeed.sources.raw_files import open_folder
 
 # A quote opens a cell only at the cell's start; elsewhere it is plain text, as in 9" tiles.
-_QUOTING = rb'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
+_QUOTED_CELL = re.compile(rb'"(?<![^,\r\n]")(?:[^"]++|"")*+"')
+_QUOTING = _QUOTED_CELL.pattern + rb'|(?<=[^,\r\n])"'
 _ALL_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTING)
 _ONE_RECORD = re.compile(rb'(?:[^"\n]++|%s)*+(?:\n|\Z)' % _QUOTING)
 
@@ -27,6 +28,11 @@ _BLOCK = (
 )
 
 
+def without_quoted_cells(content: bytes) -> bytes:
+    """The content with a letter for each quoted cell, so every comma and line break left counts."""
+    return _QUOTED_CELL.sub(b"q", content)
+
+
 def ends_inside_quotes(content: bytes) -> bool:
     return _ALL_QUOTES_CLOSED.fullmatch(content) is None
 

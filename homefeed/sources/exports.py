@@ -2,201 +2,43 @@
 
 Every file has its own header, headers repeat names, the position of a record matters, and a broken
 file must be skipped whole. Spark's CSV reader can tell none of this: it matches columns by
-position, cuts off extra cells and closes open quotes in silence. So Spark shares out pieces of the
-files, tasks split them with the standard ``csv`` module, and all else happens in DataFrames.
+position, cuts off extra cells, closes open quotes in silence, and gives a file with quoted line
+breaks to a single task. So Spark shares out pieces of the files, tasks parse them with Arrow, and
+all else happens in DataFrames.
 
 The files are read twice: once to check them and learn their headers, once for their records.
 """
 
-import csv
-import io
 import logging
 import math
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from functools import cached_property, partial
-from itertools import count
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from homefeed.functions.sql import VARIABLE_START, literal, quoted
+from homefeed.functions.sql import literal, quoted
 from homefeed.operators.columns import add_absent_columns
 from homefeed.operators.parsing import cast_columns
 from homefeed.operators.windows import GroupWindow
-from homefeed.schema import EXPORT_ORIGIN_TYPES, FEED_ORIGIN_TYPES, LISTING, RECORD_TYPES, SOLD
+from homefeed.schema import EXPORT_ORIGIN_TYPES, RECORD_TYPES
 from homefeed.session import MAX_PIECE_BYTES
-from homefeed.sources.csv_pieces import cut_into_pieces, ends_inside_quotes
-from homefeed.sources.raw_files import list_files, open_folder
+from homefeed.sources.csv_pieces import cut_into_pieces
+from homefeed.sources.csv_tasks import CHECKED_PIECE, check_pieces, read_pieces
+from homefeed.sources.export_format import ExportFormat, column_names
+from homefeed.sources.raw_files import list_files
 from homefeed.storage.paths import Location
 from homefeed.storage.scratch import stage_measured
 
 log = logging.getLogger(__name__)
 
-# The cell texts that mean "missing": the ones spreadsheets and data tools commonly write.
-MISSING_CELLS = (
-    *("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None"),
-    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
-)
-
 # More distinct header names than this mean that files lack their header line.
 MAX_COLUMNS = 5_000
 
 _BYTES_PER_TASK = 128 * 2**20
-_BYTES_PER_BATCH = 8 * 2**20
 _COST_OF_OPENING = 16 * 2**10
 
-_CHECKED_PIECE = pa.schema(
-    [
-        ("file_path", pa.string()),
-        ("feed", pa.string()),
-        ("start", pa.int64()),
-        ("stop", pa.int64()),
-        ("unreadable", pa.bool_()),
-        ("open_quote", pa.bool_()),
-        ("first_row", pa.list_(pa.string())),
-        ("row_count", pa.int64()),
-        ("widest_row", pa.int64()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class ExportFormat:
-    """How a listing service names and writes its exports.
-
-    Attributes:
-        patterns: per feed, its file names, with ``*`` and ``?`` as wildcards. Case matters.
-        encoding: any encoding that spells ASCII as ASCII.
-        snake_case: whether to read a header such as ``MLSAreaMajor`` as ``mls_area_major``.
-        missing_cells: the cell texts that are read as null.
-    """
-
-    patterns: Mapping[str, str] = field(
-        default_factory=lambda: {SOLD: "Sold*.csv", LISTING: "Listing*.csv"}
-    )
-    encoding: str = "ISO-8859-1"
-    snake_case: bool = False
-    missing_cells: Sequence[str] = MISSING_CELLS
-
-    def feed_of(self, path: str) -> str:
-        """An expression for the feed that a file belongs to; null if it is no export."""
-        as_like = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
-        tests = (
-            f"WHEN substring_index({path}, '/', -1) LIKE {literal(pattern.translate(as_like))}"
-            f" THEN {literal(feed)}"
-            for feed, pattern in self.patterns.items()
-        )
-        return f"CASE {' '.join(tests)} END"
-
-    def column_names(self, header: Sequence[str]) -> list[str]:
-        """The names for a header's cells; a repeated name becomes ``name.1``, then ``name.2``."""
-        names: dict[str, None] = {}
-        for cell in header:
-            if self.snake_case:
-                cell = re.sub(r"(?<=[a-z\d])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", cell).lower()
-            spellings = (f"{cell}.{copy}" if copy else cell for copy in count())
-            names[next(name for name in spellings if name not in names)] = None
-        return list(names)
-
-    def rows(self, content: bytes) -> Iterator[list[str]]:
-        """The cells of each line that is not empty."""
-        csv.field_size_limit(2**31 - 1)
-        return filter(None, csv.reader(io.StringIO(content.decode(self.encoding), newline="")))
-
-
-def _read_piece(folder: FileSystem, piece: dict) -> bytes:
-    with folder.open_input_file(piece["file_path"]) as file:
-        return file.read_at(piece["stop"] - piece["start"], piece["start"])
-
-
-def _check_piece(folder: FileSystem, form: ExportFormat, piece: dict) -> dict:
-    """Other errors than those caught here may pass, so they fail the task and Spark retries it."""
-    try:
-        content = _read_piece(folder, piece)
-        rows = form.rows(content)
-    except (FileNotFoundError, PermissionError, UnicodeDecodeError):
-        return piece | {"unreadable": True}
-    first_row = next(rows, None)
-    widths = [len(first_row), *map(len, rows)] if first_row else []
-    return piece | {
-        "open_quote": ends_inside_quotes(content),
-        "first_row": first_row and form.column_names(first_row),
-        "row_count": len(widths),
-        "widest_row": max(widths, default=0),
-    }
-
-
-def _check_pieces(
-    root: str, form: ExportFormat, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    folder = open_folder(root)
-    for batch in batches:
-        checked = [_check_piece(folder, form, piece) for piece in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(checked, _CHECKED_PIECE)
-
-
-def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """Pieces in groups that are large enough to be worth an Arrow batch."""
-    bundle, size = [], 0
-    for batch in batches:
-        for piece in batch.to_pylist():
-            bundle.append(piece)
-            size += piece["stop"] - piece["start"]
-            if size >= _BYTES_PER_BATCH:
-                yield bundle
-                bundle, size = [], 0
-    yield bundle
-
-
-def _read_records(
-    root: str, form: ExportFormat, columns: Sequence[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    folder = open_folder(root)
-    missing = pa.array(form.missing_cells, pa.string())
-    for bundle in _bundles(batches):
-        feeds, paths, numbers, cells = [], [], [], []
-        for piece in bundle:
-            places = {name: place for place, name in enumerate(piece["header"])}
-            wanted = [places.get(name, len(places)) for name in columns]
-            padding = [None] * (len(places) + 1)
-            rows = form.rows(_read_piece(folder, piece))
-            for number, row in enumerate(rows, start=piece["rows_before"]):
-                if number:
-                    row += padding[len(row) :]
-                    cells += map(row.__getitem__, wanted)
-                    feeds.append(piece["feed"])
-                    paths.append(piece["file_path"])
-                    numbers.append(number)
-        text = [pa.array(cells[at :: len(columns)], pa.string()) for at in range(len(columns))]
-        yield pa.record_batch(
-            [pa.array(feeds, pa.string()), pa.array(paths, pa.string()), pa.array(numbers, "int64")]
-            + [pc.if_else(pc.is_in(column, missing), None, column) for column in text],
-            names=[*EXPORT_ORIGIN_TYPES, *_table_names(columns)],
-        )
-
-
-def _table_names(columns: Sequence[str]) -> list[str]:
-    """Header names as the columns of one table.
-
-    Spark ignores case in names. So a name that is blank, is taken by an origin column or differs
-    from another only in case gets underscores appended.
-    """
-    taken = {"", *EXPORT_ORIGIN_TYPES, *FEED_ORIGIN_TYPES, *RECORD_TYPES}
-    names = []
-    for name in columns:
-        name = name.replace(VARIABLE_START, "_{")
-        while name not in RECORD_TYPES and name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names.append(name)
-    return names
-
 
 def discover_exports(
     spark: SparkSession, root: str, form: ExportFormat = ExportFormat()
@@ -234,7 +76,7 @@ class Exports:
             large = files.where(f"size_bytes > {limit}")
             pieces = pieces.union(cut_into_pieces(large, self._root, limit, self._tasks))
         checked = self._dealt_out(pieces).mapInArrow(
-            partial(_check_pieces, self._root, form), from_arrow_schema(_CHECKED_PIECE)
+            partial(check_pieces, self._root, form), from_arrow_schema(CHECKED_PIECE)
         )
         self._pieces, tally = stage_measured(
             self._with_file_status(checked),
@@ -266,7 +108,7 @@ class Exports:
         along = "PARTITION BY file_path ORDER BY start, stop"
         whole = f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         return checked.selectExpr("*", f"first(first_row, true) {whole} AS header").selectExpr(
-            *("file_path", "feed", "start", "stop", "header"),
+            "* EXCEPT (unreadable, open_quote, first_row, widest_row)",
             f"row_number() OVER ({along}) = 1 AS is_first",
             f"sum(row_count) OVER ({along}) - row_count AS rows_before",
             f"sum(row_count) {whole} - 1 AS record_count",
@@ -314,7 +156,7 @@ class Exports:
         """Every name in a sound header, known ones first, with the column that holds its cells."""
         names = dict.fromkeys(name for of, name in self._header_names if feed in (None, of))
         ordered = list(dict.fromkeys(name for name in (*RECORD_TYPES, *names) if name in names))
-        return dict(zip(ordered, _table_names(ordered)))
+        return column_names(ordered)
 
     def text(self, feed: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
         """The records as text, with ``feed``, ``file_path`` and ``record_no`` (from 1).
@@ -322,11 +164,11 @@ class Exports:
         The columns are the given header ``names``, by default all. Missing and absent cells are
         null. Each action reads the files again, so stage the result to use it more than once.
         """
-        names = list(self.columns(feed) if names is None else names)
-        types = EXPORT_ORIGIN_TYPES | dict.fromkeys(_table_names(names), "string")
-        sound = _of_feed(self._pieces, feed).where("status = 'loaded'")
+        columns = self.columns(feed) if names is None else column_names(names)
+        types = EXPORT_ORIGIN_TYPES | dict.fromkeys(columns.values(), "string")
+        sound = _of_feed(self._pieces, feed).where("status = 'loaded' AND row_count > 0")
         return self._dealt_out(sound).mapInArrow(
-            partial(_read_records, self._root, self._form, names),
+            partial(read_pieces, self._root, self._form, columns),
             ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()),
         )
 

@@ -14,7 +14,8 @@ from homefeed.operators.dedup import keep_last_counted
 from homefeed.operators.rules import RESIDENTIAL, keep, present
 from homefeed.schema import KEY, RECORD_TYPES
 from homefeed.session import temporary_setting
-from homefeed.sources.exports import ExportFormat, Exports, discover_exports
+from homefeed.sources.export_format import ExportFormat
+from homefeed.sources.exports import Exports, discover_exports
 from homefeed.storage.paths import Location, without_wildcards
 from homefeed.storage.scratch import scratch_scope, stage_measured
 from homefeed.storage.store import Store

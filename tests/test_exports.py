@@ -13,7 +13,8 @@ from pyspark.errors import PythonException
 from homefeed.plans import export_audit
 from homefeed.sources.archive import restore_drop_folder
 from homefeed.sources.csv_pieces import ends_inside_quotes
-from homefeed.sources.exports import ExportFormat, Exports, discover_exports, number_files
+from homefeed.sources.export_format import ExportFormat
+from homefeed.sources.exports import Exports, discover_exports, number_files
 from homefeed.sources.rates import read_rate_series, try_read_rate_series
 from homefeed.sources.raw_files import list_files
 from tests.support import rows, settings, values, write_files
@@ -148,3 +149,17 @@ def test_the_rate_is_the_second_column_whatever_its_name(spark, tmp_path):
 def test_an_unreadable_rate_file_can_be_done_without(spark, tmp_path, content):
     write_files(tmp_path, {} if content is None else {"rates.csv": content})
     assert try_read_rate_series(spark, str(tmp_path / "rates.csv")) is None
+
+
+def test_random_bytes_are_read_as_the_csv_module_reads_them(spark, tmp_path, any_piece_size):
+    draw = random.Random(8)
+    alphabet = 'aaaé ,,"\n\n\r\0\x85'
+    bodies = ["".join(draw.choices(alphabet, k=draw.randrange(25))) for _ in range(1500)]
+    files = {f"Sold{n}.csv": f"x,y,z\n{body}".encode("ISO-8859-1") for n, body in enumerate(bodies)}
+    expected = []
+    for name, body in zip(files, bodies):
+        *records, last = filter(None, csv.reader(io.StringIO(body + "\nend", newline="")))
+        if last == ["end"] and all(len(record) <= 3 for record in records):
+            for number, record in enumerate(records, start=1):
+                expected.append(("sold", name, number, *[c or None for c in record + ["", ""]][:3]))
+    assert rows(Exports.under(spark, write_files(tmp_path, files)).text()) == sorted(expected)
