@@ -1 +1 @@
-"""Scalar formulas. Each takes and returns Spark SQL text, so all of them run inside the JVM."""
+"""Column expressions for cells, dates and places. All of them are built-in Spark functions."""

@@ -1,39 +1,45 @@
 """Conversions between the text of a CSV cell and numbers or booleans."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 
-# Enough optional decimal places for the smallest double.
-_ALL_DECIMAL_PLACES = "concat('0.0', repeat('#', 340))"
+# A number format with enough optional decimal places for the smallest double.
+_ALL_DECIMAL_PLACES = "0.0" + "#" * 340
 
 
-def is_number(text: str) -> str:
+def is_number(text: Column) -> Column:
     """Whether the text is a plain decimal number. A cast alone would accept ``12d`` and `` 3``."""
-    return f"({text} RLIKE r'{_DECIMAL}')"
+    return text.rlike(_DECIMAL)
 
 
-def is_boolean(text: str) -> str:
+def is_boolean(text: Column) -> Column:
     """Whether the text spells true or false. A cast alone would accept ``Y`` and ``1``."""
-    return f"(octet_length({text}) IN (4, 5) AND {text} RLIKE r'{_BOOLEAN}')"
+    return (F.octet_length(text) <= len("false")) & text.rlike(_BOOLEAN)
 
 
-def as_type(text: str, data_type: str) -> str:
-    """The text as a ``double``, ``boolean`` or ``string``; null where it does not fit."""
-    if data_type == "string":
-        return text
+def as_type(text: Column, data_type: str) -> Column:
+    """The text as a ``double`` or a ``boolean``; null where it does not fit."""
     fits = {"double": is_number, "boolean": is_boolean}[data_type]
-    return f"CASE WHEN {fits(text)} THEN try_cast({text} AS {data_type}) END"
+    return F.when(fits(text), text.try_cast(data_type))
 
 
-def finite(number: str) -> str:
+def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
-    return f"CASE WHEN abs({number}) < double('Infinity') THEN CAST({number} AS DOUBLE) END"
+    return F.when(F.abs(number) < math.inf, number)
+
 
+def plain_decimal(number: Column) -> Column:
+    """A double as text with all its digits and no exponent; NaN becomes null.
 
-def plain_decimal(number: str) -> str:
-    """A double as text with all its digits and no exponent; NaN becomes null."""
-    return f"""CASE
-        WHEN isnan({number}) THEN NULL
-        WHEN abs({number}) BETWEEN 1e-3 AND 9999999 OR abs({number}) IN (0, double('Infinity'))
-            THEN CAST({number} AS STRING)
-        ELSE format_number({number}, {_ALL_DECIMAL_PLACES}) END"""
+    A cast is several times faster than formatting, so only the numbers that it would write with
+    an exponent are formatted.
+    """
+    size = F.abs(number)
+    casts_plainly = size.between(0.001, 9_999_999) | (size == 0) | (size == math.inf)
+    formatted = F.call_function("format_number", number, F.lit(_ALL_DECIMAL_PLACES))
+    return F.when(casts_plainly, number.cast("string")).when(size < math.inf, formatted)

@@ -2,48 +2,62 @@
 
 from collections.abc import Sequence
 
-from homefeed.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The accepted spellings: yyyy-MM-dd with an optional HH:mm:ss, and M/d/yyyy.
-_SPELLINGS = r"\A(?:\d\d\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d)?|\d\d?/\d\d?/\d\d\d\d)\z"
+_YEAR = r"(?!0000)\d\d\d\d"
+_SPELLINGS = rf"\A(?:{_YEAR}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?|\d\d?/\d\d?/{_YEAR})\z"
 
+_SECONDS_PER_DAY = 86_400
 
-def as_timestamp(text: str, other_formats: Sequence[str] = ()) -> str:
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
+
+
+def as_timestamp(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """Date text as a timestamp without a zone; null unless it names a real date and time.
 
     The spelling is checked first, because a cast alone would read ``45291`` as a year, and would
     accept the year 0000. Spark datetime patterns in ``other_formats`` are tried after that.
     """
-    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
-    iso = f"if(contains({text}, '/'), concat(substr({text}, -4), '-', {month_and_day}), {text})"
-    accepted = f"{text} RLIKE r'{_SPELLINGS}' AND NOT contains({text}, '0000')"
-    readings = [f"try_cast(if({accepted}, {iso}, NULL) AS TIMESTAMP_NTZ)"]
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
+    iso = F.when(text.contains("/"), year_first).otherwise(text)
+    readings = [F.when(text.rlike(_SPELLINGS), iso).try_cast("timestamp_ntz")]
     for pattern in other_formats:
-        in_utc = f"unix_micros(try_to_timestamp({text} || ' Z', {literal(f'{pattern} X')}))"
-        readings.append(f"timestampadd(MICROSECOND, {in_utc}, TIMESTAMP_NTZ '1970-01-01')")
-    return f"coalesce({', '.join(readings)})"
+        in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+        readings.append(F.timestamp_add("MICROSECOND", F.unix_micros(in_utc), _epoch()))
+    return F.coalesce(*readings)
 
 
-def is_unreadable_date(text: str) -> str:
+def is_unreadable_date(text: Column) -> Column:
     """Whether there is text that does not read as a date."""
-    return f"({text} IS NOT NULL AND {as_timestamp(text)} IS NULL)"
+    return F.isnotnull(text) & F.isnull(as_timestamp(text))
 
 
-def month_start(moment: str) -> str:
+def month_start(moment: Column | str) -> Column:
     """The first day of the calendar month."""
-    return f"trunc(CAST({moment} AS DATE), 'month')"
+    return F.trunc(F.to_date(moment), "month")
 
 
-def month_label(moment: str) -> str:
+def month_label(moment: Column | str) -> Column:
     """The calendar month as ``yyyy-MM``."""
-    return f"substring(CAST(CAST({moment} AS DATE) AS STRING), 1, 7)"
+    return F.substring(F.to_date(moment).cast("string"), 1, 7)
 
 
-def month_number(moment: str) -> str:
+def month_number(moment: Column | str) -> Column:
     """A number that grows by one from each calendar month to the next."""
-    return f"(year({moment}) * 12 + month({moment}))"
+    return F.year(moment) * 12 + F.month(moment)
+
+
+def epoch_seconds(moment: Column) -> Column:
+    """The whole seconds from the start of 1970 to a timestamp, as its wall clock shows them."""
+    return (moment.cast("timestamp_ntz") - _epoch()).cast("bigint")
 
 
-def elapsed_days(start: str, end: str) -> str:
+def elapsed_days(start: Column, end: Column) -> Column:
     """Whole 24-hour days between two timestamps, floored, so six hours backwards is -1."""
-    return f"CAST(floor(CAST({end} - {start} AS DECIMAL(20, 6)) / 86400) AS BIGINT)"
+    seconds = (end - start).cast("decimal(20, 6)")
+    return F.floor(seconds / _SECONDS_PER_DAY).cast("bigint")

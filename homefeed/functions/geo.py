@@ -1,26 +1,26 @@
 """Geometry on a spherical Earth. Angles are in degrees and lengths in metres."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 EARTH_RADIUS_M = 6_371_000
 
 
-def haversine_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+def haversine_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """The distance along the surface between two places."""
-    haversine = (
-        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a}))"
-        f" * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
-    )
-    return f"(2 * {EARTH_RADIUS_M} * asin(sqrt(least(greatest({haversine}, 0), 1))))"
+    north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
+    east = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
+    haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
+    in_range = F.least(F.greatest(haversine, F.lit(0.0)), F.lit(1.0))
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(in_range))
 
 
-def position_m(lat: str, lon: str) -> dict[str, str]:
+def position_m(latitude: Column | str, longitude: Column | str) -> dict[str, Column]:
     """A place as ``x``, ``y`` and ``z`` inside the cube around the Earth, none of them negative.
 
     No two places differ on any axis by more than their surface distance, and unlike degrees the
     axes need no special care at the poles or the date line.
     """
-    unit = {
-        "x": f"cos(radians({lat})) * cos(radians({lon}))",
-        "y": f"cos(radians({lat})) * sin(radians({lon}))",
-        "z": f"sin(radians({lat}))",
-    }
-    return {axis: f"({EARTH_RADIUS_M} * (1 + {value}))" for axis, value in unit.items()}
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    on_unit_sphere = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return {axis: EARTH_RADIUS_M * (1 + value) for axis, value in on_unit_sphere.items()}

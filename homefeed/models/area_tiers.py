@@ -3,10 +3,9 @@
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import double
-from homefeed.operators.columns import aggregate
-from homefeed.operators.metrics import PRICE_PER_SQ_FT
+from homefeed.functions.expressions import named
 from homefeed.operators.segments import Segments
 from homefeed.operators.summaries import median
 from homefeed.schema import AREA, COUNTY
@@ -17,7 +16,7 @@ AREA_PROFILE = Segments(
     [COUNTY, AREA],
     {
         "median_close_price": median("close_price"),
-        "median_price_per_sq_ft": median(PRICE_PER_SQ_FT),
+        "median_price_per_sq_ft": median("price_per_sq_ft"),
         "median_days_on_market": median("days_on_market"),
     },
 )
@@ -27,15 +26,16 @@ _MAX_STARTS = 20
 
 def _standardised(areas: DataFrame) -> tuple[DataFrame, int]:
     """The areas with the standardised logarithms of their medians as ``point``; their number."""
-    logs = {name: f"log1p(least({name}, 1e300))" for name in AREA_PROFILE.measures}
-    moments = {name: f"array(avg({log}), stddev_pop({log}))" for name, log in logs.items()}
-    areas, measured = stage_measured(areas, areas="count(*)", **moments)
+    logs = {name: F.log1p(F.least(name, F.lit(1e300))) for name in AREA_PROFILE.measures}
+    moments = {name: F.array(F.avg(log), F.stddev_pop(log)) for name, log in logs.items()}
+    areas, measured = stage_measured(areas, area_count=F.count("*"), **moments)
     axes = []
     for name, log in logs.items():
         centre, spread = measured[name]
-        axes.append(f"({log} - {double(centre)}) / {double(spread)}" if spread else "0D")
-    points = areas.selectExpr("*", f"array({', '.join(axes)}) AS point")
-    return points.withColumn("features", array_to_vector("point")), measured["areas"]
+        axes.append((log - centre) / spread if spread else F.lit(0.0))
+    point = F.array(*axes)
+    points = areas.withColumns({"point": point, "features": array_to_vector(point)})
+    return points, measured["area_count"]
 
 
 def _fit(points: DataFrame, tiers: int) -> KMeansModel:
@@ -54,16 +54,21 @@ def run_area_tiers(sales: DataFrame, output: str, tiers: int = 5) -> DataFrame:
     if area_count:
         model = _fit(points, tiers)
         centres = [tuple(centre) for centre in model.clusterCenters()]
-        by_price = ", ".join(str(sorted(centres).index(centre)) for centre in centres)
-        tiered = model.transform(points).selectExpr(
-            "* EXCEPT (prediction)", f"array({by_price})[prediction] AS cluster_id"
-        )
+        by_price = F.lit([sorted(centres).index(centre) for centre in centres])
+        tiered = model.transform(points).withColumn("cluster_id", F.get(by_price, "prediction"))
     else:
-        tiered = points.selectExpr("*", "0 AS cluster_id")
-    centre = {f"centre_{n}": f"avg(point[{at}])" for at, n in enumerate(AREA_PROFILE.measures)}
-    typical = {f"typical_{name}": f"expm1(avg(log1p({name})))" for name in AREA_PROFILE.measures}
+        tiered = points.withColumn("cluster_id", F.lit(0))
     tables = {
-        "areas": tiered.drop("point", "features"),
-        "clusters": aggregate(tiered, ["cluster_id"], area_count="count(*)", **centre, **typical),
+        "areas": tiered.drop("point", "features", "prediction"),
+        "clusters": _describe_tiers(tiered),
     }
     return deliver(sales.sparkSession, output, tables)["areas"]
+
+
+def _describe_tiers(tiered: DataFrame) -> DataFrame:
+    """Each tier's size and its centre, both standardised and in the units of the medians."""
+    figures = {"area_count": F.count("*")}
+    for axis, name in enumerate(AREA_PROFILE.measures):
+        figures[f"centre_{name}"] = F.avg(F.get("point", axis))
+        figures[f"typical_{name}"] = F.expm1(F.avg(F.log1p(name)))
+    return tiered.groupBy("cluster_id").agg(*named(figures))

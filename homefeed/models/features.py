@@ -6,43 +6,57 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import double
+from homefeed.functions.expressions import holds
 from homefeed.schema import AREA, COUNTY, RATE, SUBTYPE
 
 # By default the models learn from what lies before this day, and are judged on the rest.
 TRAIN_BEFORE = date(2025, 1, 1)
 
+_TYPICAL_LIVING_AREA = 1_700
 
-def clamped(value: str, low: float, high: float, typical: float) -> str:
+
+def clamped(value: Column | str, low: float, high: float, typical: float) -> Column:
     """The value held within a believable range; a typical one if it is missing."""
-    return f"least(greatest(coalesce({value}, {double(typical)}), {double(low)}), {double(high)})"
+    return F.least(F.greatest(F.coalesce(value, F.lit(typical)), F.lit(low)), F.lit(high))
+
+
+def centred(value: Column | str, low: float, high: float, typical: float) -> Column:
+    """How far the :func:`clamped` value lies above the typical one."""
+    return clamped(value, low, high, typical) - typical
+
 
+def log_ratio(value: Column | str, low: float, high: float, typical: float) -> Column:
+    """The logarithm of the :func:`clamped` value over the typical one."""
+    return F.ln(clamped(value, low, high, typical) / typical)
 
-LIVING_AREA = clamped("living_area", 200, 15_000, typical=1_700)
+
+def believable_living_area() -> Column:
+    return clamped("living_area", 200, 15_000, typical=_TYPICAL_LIVING_AREA)
 
 
 @dataclass(frozen=True)
 class Features:
-    """A model's inputs, each given as ``name: SQL expression``.
+    """A model's inputs, each given as ``name: expression``.
 
     Categories are hashed into a fixed number of slots. So there is no vocabulary that grows with
     the data, nothing has to be fitted, and a value never seen in training simply adds nothing.
     """
 
-    numbers: Mapping[str, str]
-    categories: Mapping[str, str]
+    numbers: Mapping[str, Column]
+    categories: Mapping[str, Column]
     slots: int = 2**13
 
     def __add__(self, more: "Features") -> "Features":
         return Features({**self.numbers, **more.numbers}, {**self.categories, **more.categories})
 
-    def select(self, df: DataFrame, *carried: str) -> DataFrame:
-        """The ``carried`` expressions, and the inputs as :meth:`fit` and its models expect them."""
-        numbers = (f"double({value}) AS {name}" for name, value in self.numbers.items())
-        categories = (f"string({value}) AS {name}" for name, value in self.categories.items())
-        return df.selectExpr(*carried, *numbers, *categories)
+    def select(self, df: DataFrame, *carried: Column | str) -> DataFrame:
+        """The ``carried`` columns, and the inputs as :meth:`fit` and its models expect them."""
+        numbers = [value.cast("double").alias(name) for name, value in self.numbers.items()]
+        categories = [value.cast("string").alias(name) for name, value in self.categories.items()]
+        return df.select(*carried, *numbers, *categories)
 
     def fit(self, estimator: Estimator, examples: DataFrame) -> PipelineModel:
         hasher = FeatureHasher(
@@ -52,18 +66,20 @@ class Features:
         return Pipeline(stages=[hasher, assembler, estimator]).fit(examples)
 
 
-# The numbers are centred on a typical home, and scaled so that one penalty suits them all.
-HOME = Features(
-    numbers={
-        "size": f"ln({LIVING_AREA} / 1700)",
-        "lot": f"ln({clamped('lot_size_area', 500, 500_000, typical=7_000)} / 7000)",
-        "bedrooms": f"({clamped('bedrooms_total', 0, 8, typical=3)} - 3) / 2",
-        "bathrooms": f"({clamped('bathrooms_total_integer', 0, 8, typical=2)} - 2) / 2",
-        "garages": f"({clamped('garage_spaces', 0, 6, typical=0)} - 1) / 2",
-        "vintage": f"({clamped('year_built', 1880, 2100, typical=1985)} - 1985) / 50",
-        "pool": "int(pool_private_yn IS TRUE)",
-        "view": "int(view_yn IS TRUE)",
-        "rate": f"{clamped(RATE, 0, 20, typical=6.5)} - 6.5",
-    },
-    categories={"subtype": SUBTYPE, "county": COUNTY, "city": "city", "area": AREA},
-)
+def home_features() -> Features:
+    """A home's attributes and place, and the mortgage rate.
+
+    The numbers are centred on a typical home, and scaled so that one penalty suits them all.
+    """
+    numbers = {
+        "size": F.ln(believable_living_area() / _TYPICAL_LIVING_AREA),
+        "lot": log_ratio("lot_size_area", 500, 500_000, typical=7_000),
+        "bedrooms": centred("bedrooms_total", 0, 8, typical=3) / 2,
+        "bathrooms": centred("bathrooms_total_integer", 0, 8, typical=2) / 2,
+        "garages": (clamped("garage_spaces", 0, 6, typical=0) - 1) / 2,
+        "vintage": centred("year_built", 1880, 2100, typical=1985) / 50,
+        "pool": holds(F.col("pool_private_yn")),
+        "view": holds(F.col("view_yn")),
+        "rate": centred(RATE, 0, 20, typical=6.5),
+    }
+    return Features(numbers, {name: F.col(name) for name in (SUBTYPE, COUNTY, "city", AREA)})

@@ -8,11 +8,10 @@ needs, and its size depends on the calendar, not on the number of sales.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.operators.columns import aggregate
-from homefeed.operators.rules import keep
 from homefeed.operators.windows import GroupWindow
-from homefeed.plans.lifecycle import REAL_PARCEL
+from homefeed.plans.lifecycle import has_real_parcel
 from homefeed.schema import CLOSED, KEY
 from homefeed.storage.scratch import stage_measured
 
@@ -25,26 +24,24 @@ MAX_QUARTERS = 4_000
 
 def quarter_pairs(sales: DataFrame) -> DataFrame:
     """Per quarter ``bought`` and quarter ``sold``: the resales, and their summed log returns."""
-    dated = keep(sales, REAL_PARCEL).selectExpr(
-        "parcel_number", CLOSED, KEY, "close_price", f"trunc(date({CLOSED}), 'quarter') AS sold"
+    quarter = F.trunc(F.to_date(CLOSED), "quarter")
+    dated = sales.where(has_real_parcel()).select(
+        "parcel_number", CLOSED, KEY, "close_price", quarter.alias("sold")
     )
     last_sale = {"bought": "sold", "bought_for": "close_price"}
     resales = GroupWindow(["parcel_number"], [CLOSED, KEY], previous=last_sale).apply(dated)
-    ratio = "close_price / bought_for"
-    low, high = BELIEVABLE_RATIO
-    return aggregate(
-        resales.where(f"bought != sold AND {ratio} BETWEEN {low} AND {high}"),
-        ["bought", "sold"],
-        resales="count(*)",
-        log_return=f"sum(ln({ratio}))",
+    ratio = F.try_divide("close_price", "bought_for")
+    return (
+        resales.where((F.col("bought") != F.col("sold")) & ratio.between(*BELIEVABLE_RATIO))
+        .groupBy("bought", "sold")
+        .agg(F.count("*").alias("resales"), F.sum(F.ln(ratio)).alias("log_return"))
     )
 
 
 def price_index(sales: DataFrame) -> DataFrame:
     """The index per quarter, 100 in the first; null where no chain of resales leads there."""
-    pairs, measured = stage_measured(
-        quarter_pairs(sales), quarters="size(array_union(collect_set(bought), collect_set(sold)))"
-    )
+    quarters = F.array_union(F.collect_set("bought"), F.collect_set("sold"))
+    pairs, measured = stage_measured(quarter_pairs(sales), quarters=F.size(quarters))
     if measured["quarters"] > MAX_QUARTERS:
         raise ValueError(f"the resales touch over {MAX_QUARTERS} quarters; check the close dates")
     return sales.sparkSession.createDataFrame(

@@ -9,36 +9,44 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import double
-from homefeed.models.features import HOME, LIVING_AREA, TRAIN_BEFORE, Features, clamped
-from homefeed.operators.columns import aggregate
+from homefeed.functions.expressions import double
+from homefeed.models.features import (
+    TRAIN_BEFORE,
+    Features,
+    believable_living_area,
+    home_features,
+    log_ratio,
+)
 from homefeed.operators.dedup import keep_first
+from homefeed.operators.filters import present
 from homefeed.operators.parsing import parse_dates
 from homefeed.operators.rates import with_monthly_rate
-from homefeed.operators.rules import RESIDENTIAL, keep, present
 from homefeed.operators.windows import GroupWindow
+from homefeed.plans.cleaning import keyed_residential
 from homefeed.schema import KEY, LISTED
 from homefeed.storage.outputs import write_model, write_table
 from homefeed.storage.scratch import stage_measured
 
-_ASKED_PER_SQ_FT = clamped(f"nullif(original_list_price, 0) / {LIVING_AREA}", 50, 4_000, 450)
-
-_FEATURES = HOME + Features(
-    numbers={"asking": f"ln({_ASKED_PER_SQ_FT} / 450)"},
-    categories={"office": "list_office_name", "season": f"month({LISTED})"},
-)
-
 # The penalty amounts to expecting a place or an office to move the log odds by about this much.
 # It keeps an office with three listings from being taken at face value, and fades as data grows.
 _EXPECTED_EFFECT = 0.15
 
 
+def _features() -> Features:
+    asked_per_sq_ft = F.nullifzero("original_list_price") / believable_living_area()
+    return home_features() + Features(
+        numbers={"asking": log_ratio(asked_per_sq_ft, 50, 4_000, typical=450)},
+        categories={"office": F.col("list_office_name"), "season": F.month(LISTED)},
+    )
+
+
 def labelled_listings(listing_feed: DataFrame, sold_feed: DataFrame) -> DataFrame:
     """Each residential listing's first record if it is dated, and whether it ``was_sold``."""
-    first = parse_dates(keep_first(keep(listing_feed, RESIDENTIAL, present(KEY))))
-    sold = sold_feed.selectExpr(KEY, "true AS was_sold").distinct()
-    return keep(first, present(LISTED)).join(sold, KEY, "left").fillna(False, ["was_sold"])
+    first = parse_dates(keep_first(keyed_residential(listing_feed)), [LISTED])
+    sold = sold_feed.select(KEY, F.lit(True).alias("was_sold")).distinct()
+    return first.where(present(LISTED)).join(sold, KEY, "left").fillna(False, ["was_sold"])
 
 
 def ranking_quality(scores: DataFrame) -> DataFrame:
@@ -46,17 +54,18 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 
     Ties count half. It comes from running counts over the sorted scores, not from the pairs.
     """
-    levels = aggregate(
-        scores, ["sale_probability"], sold="count_if(was_sold)", unsold="count_if(NOT was_sold)"
-    ).selectExpr("*", "sale_probability IS NOT NULL AS is_scored")
-    ranked = GroupWindow(["is_scored"], ["sale_probability"], running={"beaten": "unsold"})
-    wins = "sum(sold * (beaten - unsold / 2)) FILTER (WHERE is_scored)"
-    return aggregate(
-        ranked.apply(levels),
-        [],
-        sold_count="coalesce(sum(sold), 0)",
-        unsold_count="coalesce(sum(unsold), 0)",
-        auc=f"try_divide({wins}, double(sum(sold)) * sum(unsold))",
+    levels = scores.groupBy("sale_probability").agg(
+        present("sale_probability").alias("is_scored"),
+        F.count_if("was_sold").alias("sold"),
+        F.count_if(~F.col("was_sold")).alias("unsold"),
+    )
+    ascending = GroupWindow(["is_scored"], ["sale_probability"], running={"not_above": "unsold"})
+    wins = F.when(F.col("is_scored"), F.expr("sold * (not_above - unsold / 2)"))
+    sold, unsold = (F.coalesce(F.sum(name), F.lit(0)) for name in ("sold", "unsold"))
+    return ascending.apply(levels).agg(
+        sold.alias("sold_count"),
+        unsold.alias("unsold_count"),
+        F.try_divide(F.sum(wins), sold.cast("double") * unsold).alias("auc"),
     )
 
 
@@ -67,16 +76,15 @@ def run_propensity_model(
 
     Also writes their ``ranking_quality``. Without earlier listings the scores are null.
     """
-    examples, measured = stage_measured(
-        _FEATURES.select(
-            with_monthly_rate(listings, monthly_rates, LISTED),
-            KEY,
-            "was_sold",
-            "double(was_sold) AS label",
-            f"CAST({LISTED} AS DATE) < DATE '{train_before}' AS is_earlier",
-        ),
-        earlier="count_if(is_earlier)",
+    features = _features()
+    examples = features.select(
+        with_monthly_rate(listings, monthly_rates, LISTED),
+        KEY,
+        "was_sold",
+        F.col("was_sold").cast("double").alias("label"),
+        (F.to_date(LISTED) < train_before).alias("is_earlier"),
     )
+    examples, measured = stage_measured(examples, earlier=F.count_if("is_earlier"))
     earlier, later = examples.where("is_earlier"), examples.where("NOT is_earlier")
     if measured["earlier"]:
         regression = LogisticRegression(
@@ -85,11 +93,11 @@ def run_propensity_model(
             standardization=False,
             maxIter=25,
         )
-        model = write_model(_FEATURES.fit(regression, earlier), f"{output}/model")
+        model = write_model(features.fit(regression, earlier), f"{output}/model")
         chance = vector_to_array("probability")[1].alias("sale_probability")
         scored = model.transform(later).select(KEY, "was_sold", chance)
     else:
-        scored = later.selectExpr(KEY, "was_sold", f"{double(None)} AS sale_probability")
+        scored = later.select(KEY, "was_sold", double(None).alias("sale_probability"))
     scores = write_table(scored, f"{output}/scores")
     write_table(ranking_quality(scores), f"{output}/ranking_quality")
     return scores

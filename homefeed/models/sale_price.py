@@ -8,27 +8,33 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from homefeed.functions.dates import month_number
-from homefeed.functions.sql import double
-from homefeed.models.features import HOME, LIVING_AREA, TRAIN_BEFORE, Features, clamped
+from homefeed.functions.expressions import double
+from homefeed.models.features import (
+    TRAIN_BEFORE,
+    Features,
+    believable_living_area,
+    clamped,
+    home_features,
+)
 from homefeed.operators.outliers import approximate_fences, within_fences
 from homefeed.operators.rates import with_monthly_rate
-from homefeed.operators.rules import keep
-from homefeed.operators.summaries import count, median, summarize
+from homefeed.operators.summaries import count, median, summarize_table
 from homefeed.schema import CLOSED, KEY
 from homefeed.storage.outputs import write_model, write_table
-from homefeed.storage.scratch import stage
+from homefeed.storage.scratch import stage_counted
 
 # A price per square foot this many interquartile ranges out is a typing error, not a market.
 _TYPING_ERROR_FACTOR = 2.0
 
 
 def _features(train_before: date) -> Features:
-    years_on = f"({month_number(CLOSED)} - {train_before.year * 12 + train_before.month}) / 12"
+    years_on = (month_number(CLOSED) - month_number(F.lit(train_before))) / 12
     trend = clamped(years_on, -30, 5, typical=0)
-    return HOME + Features({"trend": trend}, {"season": f"month({CLOSED})"})
+    return home_features() + Features({"trend": trend}, {"season": F.month(CLOSED)})
 
 
 def _fit(features: Features, examples: DataFrame) -> PipelineModel:
@@ -36,7 +42,19 @@ def _fit(features: Features, examples: DataFrame) -> PipelineModel:
     regression = LinearRegression(
         labelCol="log_price", solver="l-bfgs", regParam=5e-5, standardization=False, maxIter=25
     )
-    return features.fit(regression, keep(examples, within_fences(fences)))
+    return features.fit(regression, examples.where(within_fences(fences)))
+
+
+def _accuracy(predictions: DataFrame, baseline: float | None, row_count: int) -> DataFrame:
+    def error(estimate: Column) -> Column:
+        return F.abs(estimate / F.col("close_price") - 1)
+
+    errors = {
+        "model_error": error(F.col("predicted_price")),
+        "baseline_error": error(double(baseline)),
+    }
+    measures = {"sale_count": count(), **{name: median(name) for name in errors}}
+    return summarize_table(predictions.withColumns(errors), measures, row_count)
 
 
 def run_price_model(
@@ -47,32 +65,24 @@ def run_price_model(
     ``accuracy`` holds its median relative error beside that of always naming the earlier sales'
     median price. Without earlier sales there is no model, and the predictions are null.
     """
-    log_price = f"ln({clamped('close_price', 1, 1e12, typical=1)})"
+    log_price = F.ln(clamped("close_price", 1, 1e12, typical=1))
     features = _features(train_before)
-    examples = stage(
-        features.select(
-            with_monthly_rate(sales, monthly_rates, CLOSED),
-            KEY,
-            "close_price",
-            f"{log_price} AS log_price",
-            f"{log_price} - ln({LIVING_AREA}) AS log_unit_price",
-            f"CAST({CLOSED} AS DATE) < DATE '{train_before}' AS is_earlier",
-        )
+    examples = features.select(
+        with_monthly_rate(sales, monthly_rates, CLOSED),
+        KEY,
+        "close_price",
+        log_price.alias("log_price"),
+        (log_price - F.ln(believable_living_area())).alias("log_unit_price"),
+        (F.to_date(CLOSED) < train_before).alias("is_earlier"),
     )
+    examples, row_count = stage_counted(examples)
     earlier, later = examples.where("is_earlier"), examples.where("NOT is_earlier")
-    baseline = summarize(earlier, [], {"price": median("close_price")}).first().price
+    baseline = summarize_table(earlier, {"price": median("close_price")}, row_count).first().price
     if baseline is None:
-        scored = later.selectExpr(KEY, "close_price", f"{double(None)} AS predicted_price")
+        scored = later.withColumn("prediction", double(None))
     else:
-        model = write_model(_fit(features, earlier), f"{output}/model")
-        scored = model.transform(later).selectExpr(
-            KEY, "close_price", "exp(prediction) AS predicted_price"
-        )
-    predictions = write_table(scored, f"{output}/predictions")
-    errors = {
-        "sale_count": count(),
-        "model_error": median("abs(predicted_price / close_price - 1)"),
-        "baseline_error": median(f"abs({double(baseline)} / close_price - 1)"),
-    }
-    write_table(summarize(predictions, [], errors), f"{output}/accuracy")
+        scored = write_model(_fit(features, earlier), f"{output}/model").transform(later)
+    prices = scored.select(KEY, "close_price", F.exp("prediction").alias("predicted_price"))
+    predictions = write_table(prices, f"{output}/predictions")
+    write_table(_accuracy(predictions, baseline, row_count), f"{output}/accuracy")
     return predictions

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homefeed.functions.sql import literal, quoted
+from homefeed.functions.expressions import quoted
 
 
 class MissingColumnError(ValueError):
@@ -20,23 +20,15 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnError(f"the data lacks the needed column(s) {', '.join(missing)}")
 
 
-def with_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Replace or append columns, each given as ``name: SQL expression``, in one projection."""
-    changed = {name: f"{value} AS {quoted(name)}" for name, value in columns.items()}
-    if changed.keys().isdisjoint(df.columns):
-        return df.selectExpr("*", *changed.values()) if changed else df
-    return df.selectExpr(*({name: quoted(name) for name in df.columns} | changed).values())
-
-
-def aggregate(df: DataFrame, keys: Iterable[str], /, **columns: str) -> DataFrame:
-    """A plain ``groupBy`` with aggregates given as ``name="SQL"``."""
-    named = (F.expr(f"{value} AS {quoted(name)}") for name, value in columns.items())
-    return df.groupBy(*keys).agg(*named)
+def existing_columns(df: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the names that the data has, each once, in the order given."""
+    available = set(df.columns)
+    return [name for name in dict.fromkeys(names) if name in available]
 
 
 def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Project onto the named columns, skipping those that the data lacks."""
-    return df.selectExpr(*(quoted(name) for name in names if name in df.columns))
+    return df.select(*map(quoted, existing_columns(df, names)))
 
 
 def rename_columns(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
@@ -46,24 +38,21 @@ def rename_columns(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> D
 
 def add_absent_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add, as nulls of the given types, the columns that the data lacks."""
-    absent = {name: kind for name, kind in types.items() if name not in df.columns}
-    return with_columns(df, {name: f"CAST(NULL AS {kind})" for name, kind in absent.items()})
-
-
-def suffix_columns(df: DataFrame, suffix: str = ".1") -> list[str]:
-    """The columns that hold the second copy of a repeated header."""
-    return [name for name in df.columns if name.endswith(suffix)]
+    available = set(df.columns)
+    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in available}
+    return df.withColumns(absent) if absent else df
 
 
 def drop_suffix_columns(df: DataFrame, suffix: str = ".1") -> DataFrame:
     """Drop the second copies of repeated headers by name, whatever they hold."""
-    return df.drop(*suffix_columns(df, suffix))
+    return df.drop(*(name for name in df.columns if name.endswith(suffix)))
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Make null the only missing value. Spark would rank NaN above every number."""
+    null = F.lit(None)
     floating = [name for name, kind in df.dtypes if kind in ("double", "float")]
-    return with_columns(df, {name: f"nanvl({quoted(name)}, NULL)" for name in floating})
+    return df.withColumns({name: F.nanvl(quoted(name), null) for name in floating})
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -74,5 +63,5 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Stack one table per feed under a leading ``feed`` column."""
     return union_by_name(
-        df.drop("feed").selectExpr(f"{literal(feed)} AS feed", "*") for feed, df in feeds.items()
+        df.drop("feed").select(F.lit(feed).alias("feed"), "*") for feed, df in feeds.items()
     )

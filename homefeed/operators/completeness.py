@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homefeed.functions.sql import literal, quoted, rows_of
+from homefeed.functions.expressions import quoted
+from homefeed.operators.columns import nan_as_null
 from homefeed.schema import record_columns
 from homefeed.storage.scratch import stage
 
@@ -14,35 +15,30 @@ MAX_MISSING_PCT = 90
 
 
 def _null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    types = dict(df.dtypes)
-    values = {
-        name: f"nanvl({quoted(name)}, NULL)" if types[name] in ("double", "float") else quoted(name)
-        for name in record_columns(df)
-    }
-    present = ", ".join(f"count({value})" for value in values.values())
-    counted = df.groupBy(*by).agg(
-        F.expr("count(*) AS row_count"), F.expr(f"array({present}) AS _present")
+    names, types = record_columns(df), dict(df.dtypes)
+    present_counts = F.array(*(F.count(quoted(name)) for name in names))
+    per_column = (
+        nan_as_null(df)
+        .groupBy(*by)
+        .agg(F.count("*").alias("row_count"), present_counts.alias("present_counts"))
+        .select("*", F.posexplode("present_counts").alias("column_no", "present_count"))
     )
-    per_column = rows_of(
-        {
-            "column_name": literal(name),
-            "data_type": literal(types[name]),
-            "row_count": "row_count",
-            "present_count": f"_present[{place}]",
-        }
-        for place, name in enumerate(values)
-    )
-    return counted.selectExpr(*by, per_column).selectExpr(
-        "*",
-        "row_count - present_count AS null_count",
-        "try_divide(100 * (row_count - present_count), row_count) AS null_pct",
+    null_count = F.col("row_count") - F.col("present_count")
+    return per_column.select(
+        *by,
+        F.get(F.lit(names), "column_no").alias("column_name"),
+        F.get(F.lit([types[name] for name in names]), "column_no").alias("data_type"),
+        "row_count",
+        "present_count",
+        null_count.alias("null_count"),
+        F.try_divide(100 * null_count, "row_count").alias("null_pct"),
     )
 
 
 def null_report(df: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
     """Per record column: its type and its present and missing values. An empty table has none."""
-    high_missing = f"100 * null_count > {max_missing_pct} * row_count AS high_missing"
-    return _null_counts(df).where("row_count > 0").selectExpr("*", high_missing)
+    is_sparse = 100 * F.col("null_count") > max_missing_pct * F.col("row_count")
+    return _null_counts(df).where("row_count > 0").withColumn("high_missing", is_sparse)
 
 
 def high_missing_report(df: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
@@ -56,6 +52,7 @@ def sparse_columns(report: DataFrame) -> list[str]:
 
 
 def drop_sparse_columns(df: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
+    """Drop the sparse columns of a stored table. Finding them takes one pass."""
     return df.drop(*sparse_columns(null_report(df, max_missing_pct)))
 
 
@@ -67,12 +64,14 @@ def completeness_by(
     ``vanished`` marks a column that is not sparse overall, yet missing throughout this source.
     """
     per_source = stage(_null_counts(df, [source]).drop("data_type", "present_count"))
+    nulls, rows = F.sum("null_count"), F.sum("row_count")
     overall = per_source.groupBy("column_name").agg(
-        F.expr("sum(null_count) AS _nulls"), F.expr("sum(row_count) AS _rows")
+        (100 * nulls / rows).alias("feed_null_pct"),
+        (100 * nulls <= max_missing_pct * rows).alias("usually_filled"),
     )
     # The broadcast side has one row per column.
-    return per_source.join(F.broadcast(overall), "column_name").selectExpr(
+    return per_source.join(F.broadcast(overall), "column_name").select(
         *per_source.columns,
-        "100 * _nulls / _rows AS feed_null_pct",
-        f"null_count = row_count AND 100 * _nulls <= {max_missing_pct} * _rows AS vanished",
+        "feed_null_pct",
+        F.expr("usually_filled AND null_count = row_count").alias("vanished"),
     )

@@ -9,27 +9,29 @@ a constant share of them goes per pass, so even one long chain takes logarithmic
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.operators.columns import aggregate, with_columns
 from homefeed.operators.skew import Lookup
-from homefeed.storage.scratch import stage_measured
+from homefeed.storage.scratch import stage_counted
 
 
 def _relabel(df: DataFrame, column: str, labels: Lookup) -> DataFrame:
     """Replace the nodes in ``column`` with their labels. A node without one keeps its name."""
-    labelled = labels.join(df.selectExpr("*", f"{column} AS _node"), "left")
-    return with_columns(labelled, {column: "coalesce(_label, _node)"}).drop("_node", "_label")
+    labelled = labels.join(df.withColumn("_node", F.col(column)), "left")
+    return labelled.withColumn(column, F.coalesce("_label", "_node")).drop("_node", "_label")
 
 
 def _merge_neighbours(links: DataFrame, pass_no: int) -> Lookup:
-    # The first pass goes by name, which at once collapses a star around its least node.
-    priority = f"struct(xxhash64({pass_no}, neighbour), neighbour)" if pass_no else "neighbour"
+    """Label each node with the first of its neighbours and itself."""
     around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (_node, neighbour)")
-    return Lookup(aggregate(around, ["_node"], _label=f"min_by(neighbour, {priority})"), ["_node"])
+    shuffled = F.struct(F.xxhash64(F.lit(pass_no), "neighbour"), "neighbour")
+    # The first pass goes by name, which at once collapses a star around its least node.
+    first = F.min_by("neighbour", shuffled) if pass_no else F.min("neighbour")
+    return Lookup(around.groupBy("_node").agg(first.alias("_label")), ["_node"])
 
 
-def merge_connected(df: DataFrame, column: str, links: DataFrame) -> DataFrame:
-    """Give all the nodes in ``column`` that are connected one and the same name.
+def merge_connected(table: DataFrame, column: str, links: DataFrame) -> DataFrame:
+    """Give all the connected nodes in a stored table's ``column`` one and the same name.
 
     ``links`` has two columns of nodes. The name is that of some node in the component. No task
     ever holds the neighbours of a node, so a hub with a third of all links is no bottleneck.
@@ -38,17 +40,17 @@ def merge_connected(df: DataFrame, column: str, links: DataFrame) -> DataFrame:
     merges: list[Lookup] = []
     for pass_no in count():
         between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links, measured = stage_measured(between.distinct(), links="count(*)")
-        if not measured["links"]:
+        links, link_count = stage_counted(between.distinct())
+        if not link_count:
             break
         merges.append(_merge_neighbours(links, pass_no))
         links = _relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])
     if not merges:
-        return df
+        return table
 
-    # Chain the passes from the smallest graph back to the largest, and only then touch ``df``.
+    # Chain the passes from the smallest graph back to the largest, and only then touch the table.
     labels = merges.pop()
     for earlier in reversed(merges):
         chained = _relabel(earlier.table.toDF("node", "label"), "label", labels)
         labels = Lookup(chained.toDF("_node", "_label"), ["_node"])
-    return _relabel(df, column, labels)
+    return _relabel(table, column, labels)

@@ -5,10 +5,10 @@ Keys compare exactly, and all null keys count as one key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homefeed.functions.sql import quoted
+from homefeed.functions.expressions import quoted
 from homefeed.operators.windows import GroupWindow, first_rows
 from homefeed.schema import KEY, record_order
 
@@ -16,18 +16,18 @@ VERSION_COUNT = "version_count"
 
 
 def keep_last(
-    df: DataFrame, keys: Sequence[str] = (KEY,), order: Sequence[str] | None = None
+    df: DataFrame, keys: Sequence[str] = (KEY,), order: Sequence[Column | str] | None = None
 ) -> DataFrame:
     """The newest record of each key, whole: its nulls are not filled from older ones."""
-    newest_first = [f"{column} DESC" for column in order or record_order(df)]
-    return first_rows(df, keys, newest_first, 1, "_place").drop("_place")
+    newest_first = [F.desc(column) for column in order or record_order(df)]
+    return first_rows(df, keys, newest_first, 1, "_rank").drop("_rank")
 
 
 def keep_first(
-    df: DataFrame, keys: Sequence[str] = (KEY,), order: Sequence[str] | None = None
+    df: DataFrame, keys: Sequence[str] = (KEY,), order: Sequence[Column | str] | None = None
 ) -> DataFrame:
     """The oldest record of each key."""
-    return first_rows(df, keys, order or record_order(df), 1, "_place").drop("_place")
+    return first_rows(df, keys, order or record_order(df), 1, "_rank").drop("_rank")
 
 
 def keep_last_counted(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
@@ -36,18 +36,13 @@ def keep_last_counted(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     Counts already in ``version_count`` are added up, so results for parts of a feed can be
     stacked and reduced again, in any order.
     """
-    others = ", ".join(quoted(name) for name in df.columns if name not in (*keys, VERSION_COUNT))
-    versions = f"sum({VERSION_COUNT})" if VERSION_COUNT in df.columns else "count(*)"
+    names = [name for name in df.columns if name != VERSION_COUNT]
+    record = F.struct(*(quoted(name) for name in names if name not in keys))
+    versions = F.sum(VERSION_COUNT) if VERSION_COUNT in df.columns else F.count("*")
     reduced = df.groupBy(*keys).agg(
-        F.expr(f"max_by(struct({others}), struct({', '.join(record_order(df))})) AS _last"),
-        F.expr(f"{versions} AS {VERSION_COUNT}"),
+        F.max_by(record, F.struct(*record_order(df))).alias("_last"), versions.alias(VERSION_COUNT)
     )
-    in_order = [
-        name if name in keys else f"_last.{quoted(name)}"
-        for name in df.columns
-        if name != VERSION_COUNT
-    ]
-    return reduced.selectExpr(*in_order, VERSION_COUNT)
+    return reduced.select("*", "_last.*").select(*map(quoted, names), VERSION_COUNT)
 
 
 def find_duplicates(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
@@ -60,8 +55,8 @@ def find_duplicates(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     numbering = GroupWindow(
         keys,
         order,
-        running={"occurrence": "1"},
-        overall={"first_record": f"min(struct({', '.join(order)}))", "_records": "count(*)"},
+        running={"occurrence": F.lit(1)},
+        overall={"first_record": F.min(F.struct(*order)), "_records": F.count("*")},
     )
     repeats = numbering.apply(df).where("occurrence > 1")
-    return repeats.selectExpr("* EXCEPT (_records)", "occurrence = _records AS is_last")
+    return repeats.withColumn("is_last", F.expr("occurrence = _records")).drop("_records")

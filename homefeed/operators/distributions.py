@@ -1,23 +1,23 @@
 """The numbers behind distribution charts: statistics, histograms, density curves and box plots.
 
-Null, NaN and infinite values are ignored throughout. All columns share each pass over the table,
-and their few statistics go back into the next pass as constants, so nothing is joined.
+Null, NaN and infinite values are ignored throughout. All columns share each pass over the stored
+table, and their few statistics go back into the next pass as constants, so nothing is joined.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from homefeed.functions.cells import finite
-from homefeed.functions.sql import double, double_array, literal, quoted, rows_of
-from homefeed.operators.columns import aggregate, with_columns
+from homefeed.functions.expressions import as_rows, column, quoted
+from homefeed.operators.columns import existing_columns, nan_as_null
 from homefeed.operators.completeness import MAX_MISSING_PCT
-from homefeed.operators.outliers import IQR_FACTOR, Fences, quartiles
+from homefeed.operators.outliers import IQR_FACTOR, Fences
 from homefeed.operators.quantiles import Quantile
-from homefeed.operators.summaries import Aggregate, Measure, count, mean, median, summarize
-from homefeed.storage.sizing import rereadable
+from homefeed.operators.summaries import Aggregate, Measure, count, mean, median, summarize_table
 
 HISTOGRAM_BINS = 50
 CURVE_POINTS = 200
@@ -27,133 +27,137 @@ CURVE_POINTS = 200
 _CELLS_PER_BANDWIDTH = 256
 _KERNEL_REACH = 10
 
+_STATISTICS: dict[str, Callable[[str], Measure]] = {
+    "value_count": count,
+    "mean_value": mean,
+    "std_dev": lambda name: Aggregate(F.stddev_samp, name),
+    "min_value": lambda name: Aggregate(F.min, name),
+    "q1": lambda name: Quantile(name, 0.25),
+    "median_value": median,
+    "q3": lambda name: Quantile(name, 0.75),
+    "max_value": lambda name: Aggregate(F.max, name),
+}
+_EXTENT = ("value_count", "std_dev", "min_value", "max_value")
+_BOX = ("q1", "median_value", "q3")
 
-def _moments(column: str) -> dict[str, Measure]:
-    value = quoted(column)
-    return {
-        "row_count": count(),
-        "value_count": count(value),
-        "mean_value": mean(value),
-        "std_dev": Aggregate("stddev_samp", value),
-        "min_value": Aggregate("min", value),
-        "max_value": Aggregate("max", value),
-    }
 
-
-def _box(column: str) -> dict[str, Measure]:
-    return {**quartiles(column), "median_value": median(quoted(column))}
+def _measures(statistics: Sequence[str], columns: Sequence[str]) -> dict[str, Measure]:
+    """Each statistic of each column, under the name ``<statistic>_<column>``."""
+    return {f"{stat}_{name}": _STATISTICS[stat](name) for name in columns for stat in statistics}
 
 
 def _only_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return with_columns(df, {name: finite(quoted(name)) for name in columns})
-
-
-def _per_column(
-    df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Measure]]
-) -> DataFrame:
-    """One row per column with its ``measures``."""
-    wide = {f"{name}_{of}": measure for of in columns for name, measure in measures(of).items()}
-    return summarize(df, [], wide).selectExpr(
-        rows_of(
-            {"column_name": literal(of), **{name: quoted(f"{name}_{of}") for name in measures(of)}}
-            for of in columns
-        )
-    )
+    return df.withColumns({name: finite(column(name).cast("double")) for name in columns})
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_numeric(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles."""
-    described = _per_column(_only_finite(df, columns), columns, lambda c: _moments(c) | _box(c))
-    return described.select(
-        *("column_name", "value_count", "mean_value", "std_dev"),
-        *("min_value", "q1", "median_value", "q3", "max_value"),
-    )
+    summary = summarize_table(_only_finite(table, columns), _measures(list(_STATISTICS), columns))
+    rows = [
+        {"column_name": F.lit(name), **{stat: quoted(f"{stat}_{name}") for stat in _STATISTICS}}
+        for name in columns
+    ]
+    return summary.select(as_rows(rows))
 
 
 def percentile_table(
-    df: DataFrame, values: Mapping[str, str], percents: Sequence[int]
+    table: DataFrame, columns: Sequence[str], percents: Sequence[int], row_count: int | None = None
 ) -> DataFrame:
-    """One row per named expression and percent, with the exact percentile; none without values."""
+    """One row per column and percent, with the exact percentile; none for an empty column."""
     measures: dict[str, Measure] = {}
-    for name, value in values.items():
-        measures[f"{name}_count"] = count(f"nanvl({value}, NULL)")
-        measures |= {f"{name}_{percent}": Quantile(value, percent / 100) for percent in percents}
-    rows = rows_of(
-        {
-            "measure": literal(name),
-            "pct": str(percent),
-            "pct_value": quoted(f"{name}_{percent}"),
-            "value_count": quoted(f"{name}_count"),
-        }
-        for name in values
-        for percent in percents
-    )
-    return summarize(df, [], measures).selectExpr(rows).where("value_count > 0")
+    rows = []
+    for name in columns:
+        measures[f"count_{name}"] = count(name)
+        for percent in percents:
+            measures[f"p{percent}_{name}"] = Quantile(name, percent / 100)
+            rows.append(
+                {
+                    "measure": F.lit(name),
+                    "pct": F.lit(percent),
+                    "pct_value": quoted(f"p{percent}_{name}"),
+                    "value_count": quoted(f"count_{name}"),
+                }
+            )
+    summary = summarize_table(nan_as_null(table), measures, row_count)
+    return summary.select(as_rows(rows)).where("value_count > 0")
+
+
+def _by_column_no(constants: list, data_type: str = "double") -> Column:
+    return F.get(F.lit(constants).cast(f"array<{data_type}>"), "column_no")
 
 
 class Distributions:
-    """Charts for the numeric columns of a table. Each takes one more pass, and box plots three.
+    """Charts for the numeric columns of a stored table.
 
-    Columns that are absent, sparse or without values are left out.
+    Columns that are absent, sparse or without values are left out. Internally the others are
+    unpivoted to ``column_no`` and ``value``, and a *figure* is a statistic of the row's column.
     """
 
     def __init__(
-        self, df: DataFrame, columns: Sequence[str], max_missing_pct: float = MAX_MISSING_PCT
+        self, table: DataFrame, columns: Sequence[str], max_missing_pct: float = MAX_MISSING_PCT
     ):
-        columns = [name for name in columns if name in df.columns]
-        self._df = _only_finite(rereadable(df), columns)
-        moments = _per_column(self._df, columns, _moments).collect() if columns else []
-        self._charted = [
-            column
-            for column in moments
-            if 100 * column.value_count >= max((100 - max_missing_pct) * column.row_count, 1)
-        ]
-        self._columns = [column.column_name for column in self._charted]
+        columns = existing_columns(table, columns)
+        self._table = _only_finite(table, columns)
+        measures = {"row_count": count(), **_measures(_EXTENT, columns)}
+        (self._extent,) = summarize_table(self._table, measures).collect()
+        needed = max((100 - max_missing_pct) * self._extent.row_count, 1)
+        self._columns = [n for n in columns if 100 * self._extent[f"value_count_{n}"] >= needed]
+        self._figures = self._as_figures(self._extent, _EXTENT)
+        self._figures["column_name"] = _by_column_no(self._columns, "string")
+
+    def _as_figures(self, summary: Row | None, statistics: Sequence[str]) -> dict[str, Column]:
+        return {
+            stat: _by_column_no([summary[f"{stat}_{name}"] for name in self._columns])
+            for stat in statistics
+        }
 
     @cached_property
-    def _boxes(self) -> list:
-        return _per_column(self._df, self._columns, _box).collect() if self._columns else []
-
-    def _with_figures(self, df: DataFrame, boxes: bool = False) -> DataFrame:
-        """Add the name and the statistics of the column that ``column_no`` stands for."""
-        sources = dict.fromkeys(_moments(""), self._charted)
-        if boxes:
-            sources |= dict.fromkeys(_box(""), self._boxes)
-        figures = {name: double_array(row[name] for row in rows) for name, rows in sources.items()}
-        names = ", ".join(map(literal, self._columns))
-        figures["column_name"] = f"CAST(array({names}) AS ARRAY<STRING>)"
-        return with_columns(df, {name: f"{array}[column_no]" for name, array in figures.items()})
-
-    def _values(self, carried: Sequence[str] = (), boxes: bool = False) -> DataFrame:
-        """One row per ``value``, with the figures of its column."""
-        cells = f"CAST(array({', '.join(map(quoted, self._columns))}) AS ARRAY<DOUBLE>)"
-        values = self._df.selectExpr(*carried, f"posexplode({cells}) AS (column_no, value)")
-        return self._with_figures(values.where("value IS NOT NULL"), boxes)
-
-    def _sums(self, terms: DataFrame, places: int) -> DataFrame:
-        """Per column and ``place`` from 0: the ``total`` of the terms, zero where there is none."""
-        every_place = terms.sparkSession.range(len(self._columns) * places, numPartitions=1)
-        zeros = every_place.selectExpr(
-            f"int(id div {places}) AS column_no", f"int(id % {places}) AS place", "0L AS term"
+    def _box_figures(self) -> dict[str, Column]:
+        quartiles = None
+        if self._columns:
+            measures = _measures(_BOX, self._columns)
+            (quartiles,) = summarize_table(self._table, measures, self._extent.row_count).collect()
+        return self._figures | self._as_figures(quartiles, _BOX)
+
+    def _values(self, figures: Mapping[str, Column], carried: Sequence[str] = ()) -> DataFrame:
+        cells = F.array(*map(quoted, self._columns)).cast("array<double>")
+        values = self._table.select(*carried, F.posexplode(cells).alias("column_no", "value"))
+        return values.where("value IS NOT NULL").withColumns(dict(figures))
+
+    def _totals(self, terms: DataFrame, positions: int) -> DataFrame:
+        """Per column and ``position`` from 0: the ``total`` of the terms, zero if there is none."""
+        every_position = terms.sparkSession.range(len(self._columns), numPartitions=1).select(
+            F.col("id").cast("int").alias("column_no"),
+            F.explode(F.sequence(F.lit(0), F.lit(positions - 1))).alias("position"),
+            F.lit(0).alias("term"),
+        )
+        return (
+            terms.select("column_no", "position", "term")
+            .union(every_position)
+            .groupBy("column_no", "position")
+            .agg(F.sum("term").alias("total"))
         )
-        sums = aggregate(terms.unionByName(zeros), ["column_no", "place"], total="sum(term)")
-        return self._with_figures(sums)
 
     def histograms(self, bins: int = HISTOGRAM_BINS) -> DataFrame:
         """Equal-width bins from least to greatest value, the last one closed, empty ones included.
 
         A constant column gets a range of 0.5 to either side.
         """
-        margin = "if(min_value = max_value, 0.5D, 0D)"
-        low, high = f"(min_value - {margin})", f"(max_value + {margin})"
-        place = f"least(floor(try_divide({bins} * (value - {low}), {high} - {low})), {bins - 1})"
-        terms = self._values().selectExpr("column_no", f"int({place}) AS place", "1L AS term")
-        return self._sums(terms, bins).selectExpr(
+        margin = F.expr("if(min_value = max_value, 0.5D, 0D)")
+        low = F.col("min_value") - margin
+        span = F.col("max_value") + margin - low
+        bin_no = F.floor(F.try_divide(bins * (F.col("value") - low), span))
+        terms = self._values(self._figures).withColumns(
+            {"position": F.least(bin_no, F.lit(bins - 1)).cast("int"), "term": F.lit(1)}
+        )
+        counts = self._totals(terms, bins).withColumns(self._figures)
+        position = F.col("position")
+        return counts.select(
             "column_name",
-            "place AS bin_no",
-            f"{low} + place * ({high} - {low}) / {bins} AS bin_low",
-            f"{low} + (place + 1) * ({high} - {low}) / {bins} AS bin_high",
-            "total AS value_count",
+            position.alias("bin_no"),
+            (low + position * span / bins).alias("bin_low"),
+            (low + (position + 1) * span / bins).alias("bin_high"),
+            F.col("total").alias("value_count"),
         )
 
     def density_curves(self, points: int = CURVE_POINTS, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -162,70 +166,74 @@ class Distributions:
         ``scaled_count`` lays the curve over a histogram with ``bins`` bins. Each value adds only
         to the points within its kernel's reach. A constant column has no curve.
         """
-        varies = "max_value > min_value AND std_dev > 0"
-        widths = double_array((c.std_dev or 0) * c.value_count**-0.2 for c in self._charted)
-        bandwidth, step = f"{widths}[column_no]", f"((max_value - min_value) / {points - 1})"
-        cell = f"floor((value - min_value) / {bandwidth} * {_CELLS_PER_BANDWIDTH}) AS cell"
-        merged = aggregate(
-            self._values().where(varies).selectExpr("*", cell),
-            ["column_no", "cell"],
-            centre="avg(value - min_value)",
-            weight="count(*)",
+        bandwidths = [
+            (self._extent[f"std_dev_{name}"] or 0) * self._extent[f"value_count_{name}"] ** -0.2
+            for name in self._columns
+        ]
+        figures = self._figures | {"bandwidth": _by_column_no(bandwidths)}
+        varies = "max_value > min_value AND bandwidth > 0"
+        low, high, bandwidth = F.col("min_value"), F.col("max_value"), F.col("bandwidth")
+        step = (high - low) / (points - 1)
+
+        offset = F.col("value") - low
+        cells = (
+            self._values(figures)
+            .where(varies)
+            .groupBy("column_no", F.floor(offset / bandwidth * _CELLS_PER_BANDWIDTH).alias("cell"))
+            .agg(F.avg(offset).alias("centre"), F.count("*").alias("weight"))
         )
-        first = f"greatest(floor((centre - {_KERNEL_REACH} * {bandwidth}) / {step}), 0)"
-        last = f"least(ceil((centre + {_KERNEL_REACH} * {bandwidth}) / {step}), {points - 1})"
-        kernel = f"exp(-pow((place * {step} - centre) / {bandwidth}, 2) / 2)"
+        centre, position, reach = F.col("centre"), F.col("position"), _KERNEL_REACH * bandwidth
+        first = F.greatest(F.floor((centre - reach) / step), F.lit(0)).cast("int")
+        last = F.least(F.ceil((centre + reach) / step), F.lit(points - 1)).cast("int")
+        kernel = F.exp(F.pow((position * step - centre) / bandwidth, 2) / -2)
         terms = (
-            self._with_figures(merged)
-            .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS place")
-            .selectExpr("column_no", "place", f"weight * {kernel} AS term")
+            cells.withColumns(figures)
+            .withColumn("position", F.explode(F.sequence(first, last)))
+            .withColumn("term", F.col("weight") * kernel)
         )
-        per_unit = f"total / ({bandwidth} * {double(math.sqrt(2 * math.pi))})"
-        return (
-            self._sums(terms, points)
-            .where(varies)
-            .selectExpr(
-                "column_name",
-                "place AS point_no",
-                f"if(place = {points - 1}, max_value, min_value + place * {step}) AS x",
-                f"{per_unit} / value_count AS density",
-                f"{per_unit} * (max_value - min_value) / {bins} AS scaled_count",
-            )
+
+        curves = self._totals(terms, points).withColumns(figures).where(varies)
+        values_per_unit = F.col("total") / (bandwidth * math.sqrt(2 * math.pi))
+        return curves.select(
+            "column_name",
+            position.alias("point_no"),
+            F.when(position == points - 1, high).otherwise(low + position * step).alias("x"),
+            (values_per_unit / F.col("value_count")).alias("density"),
+            (values_per_unit * (high - low) / bins).alias("scaled_count"),
         )
 
     def box_summary(self, factor: float = IQR_FACTOR) -> DataFrame:
         """Quartiles, whiskers and the number of fliers. A whisker never ends inside the box."""
-        inside = f"if({Fences(factor=factor).contain('value').sql}, value, NULL) AS inside"
-        reach = aggregate(
-            self._values(boxes=True).selectExpr("column_no", inside),
-            ["column_no"],
-            lowest="min(inside)",
-            highest="max(inside)",
-            flier_count="count_if(inside IS NULL)",
+        inside = F.when(Fences.of_row(factor).contain("value"), F.col("value"))
+        boxes = (
+            self._values(self._box_figures)
+            .select("column_no", inside.alias("inside"))
+            .groupBy("column_no")
+            .agg(
+                F.min("inside").alias("lowest"),
+                F.max("inside").alias("highest"),
+                F.count_if(F.isnull("inside")).alias("flier_count"),
+            )
         )
-        return self._with_figures(reach, boxes=True).selectExpr(
+        return boxes.withColumns(self._box_figures).select(
             "column_name",
-            "bigint(value_count) AS value_count",
+            F.col("value_count").cast("bigint"),
             "min_value",
-            "least(lowest, q1) AS whisker_low",
+            F.least("lowest", "q1").alias("whisker_low"),
             "q1",
             "median_value",
             "q3",
-            "greatest(highest, q3) AS whisker_high",
+            F.greatest("highest", "q3").alias("whisker_high"),
             "max_value",
             "flier_count",
         )
 
     def fliers(self, carried: Sequence[str], factor: float = IQR_FACTOR) -> DataFrame:
         """Every value strictly beyond a fence, with the ``carried`` columns of its record."""
-        fences = Fences(factor=factor)
+        value = F.col("value")
+        side = F.when(value < F.col("q1"), "low").otherwise("high")
         return (
-            self._values(carried, boxes=True)
-            .where(f"value < {fences.lower} OR value > {fences.upper}")
-            .selectExpr(
-                *carried,
-                "column_name",
-                "value AS flier_value",
-                "if(value < q1, 'low', 'high') AS side",
-            )
+            self._values(self._box_figures, carried)
+            .where(~Fences.of_row(factor).contain("value"))
+            .select(*carried, "column_name", value.alias("flier_value"), side.alias("side"))
         )

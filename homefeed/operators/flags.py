@@ -1,75 +1,67 @@
 """Validity flags: boolean columns that mark a record's timeline and location errors."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import literal, quoted, rows_of
-from homefeed.operators.columns import with_columns
-from homefeed.operators.rules import Rule, column_is
-from homefeed.schema import CLOSED, CONTRACTED, LISTED
+from homefeed.functions.expressions import holds
 
+COORDINATE_FLAGS = ("missing_coords", "sentinel_coords", "cal_coords")
+NEGATIVE_TIMELINE_FLAG = "negative_timeline_flag"
+# The one flag that is true for a good record.
+REGION_FLAG = "is_california"
 
-def out_of_order(earlier: str, later: str) -> Rule:
-    """The date that should come first comes second. It does not hold if either is missing."""
-    return Rule(f"{quoted(earlier)} > {quoted(later)}", (earlier, later))
 
+@dataclass(frozen=True)
+class Region:
+    """The homes in one of ``states`` or, whatever their state, with the ``postal_prefix``."""
 
-def in_region(states: Sequence[str] = ("CA", "California"), postal_prefix: str = "9") -> Rule:
-    """The state is one of ``states`` or, whatever the state, the postal code has the prefix."""
-    by_state = column_is("state_or_province", f"IN ({', '.join(map(literal, states))})")
-    by_code = f"startswith(CAST(postal_code AS STRING), {literal(postal_prefix)})"
-    return by_state | Rule(by_code, ("postal_code",))
+    states: tuple[str, ...]
+    postal_prefix: str
 
+    def contains_home(self) -> Column:
+        by_state = F.col("state_or_province").isin(*self.states)
+        return by_state | F.col("postal_code").cast("string").startswith(self.postal_prefix)
 
-NEGATIVE_TIMELINE = column_is("days_on_market", "< 0")
 
+CALIFORNIA = Region(states=("CA", "California"), postal_prefix="9")
 
-def sale_timeline_flags(listed_before: str = CLOSED) -> dict[str, Rule]:
-    """A sale's timeline errors. The listing date is held against the date ``listed_before``."""
-    return {
-        "listing_after_close_flag": out_of_order(LISTED, listed_before),
-        "purchase_after_close_flag": out_of_order(CONTRACTED, CLOSED),
-        "negative_timeline_flag": NEGATIVE_TIMELINE,
-    }
 
+def timeline_flags(date_order: Mapping[str, tuple[str, str]]) -> dict[str, Column]:
+    """Negative days on the market, and dates out of order.
 
-LISTING_TIMELINE_FLAGS = {
-    "contract_before_listing_flag": out_of_order(LISTED, CONTRACTED),
-    "negative_timeline_flag": NEGATIVE_TIMELINE,
-}
+    ``date_order`` names, per flag, the date that should come first and the one that should follow.
+    """
+    flags = {name: F.col(first) > F.col(second) for name, (first, second) in date_order.items()}
+    return flags | {NEGATIVE_TIMELINE_FLAG: F.col("days_on_market") < 0}
 
-# All three mark errors; ``cal_coords`` is a longitude that has lost its minus sign.
-COORDINATE_FLAGS = {
-    "missing_coords": column_is("latitude", "IS NULL") | column_is("longitude", "IS NULL"),
-    "sentinel_coords": column_is("latitude", "= 0") | column_is("longitude", "= 0"),
-    "cal_coords": column_is("longitude", "> 0"),
-}
 
-# The one flag that is true for a good record.
-REGION_FLAG = "is_california"
+def coordinate_flags() -> dict[str, Column]:
+    """All three mark errors; ``cal_coords`` is a longitude that has lost its minus sign."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    return {
+        "missing_coords": F.isnull(latitude) | F.isnull(longitude),
+        "sentinel_coords": (latitude == 0) | (longitude == 0),
+        "cal_coords": longitude > 0,
+    }
 
 
-def add_flags(df: DataFrame, flags: Mapping[str, Rule]) -> DataFrame:
-    """Add one column per flag. A flag is never null."""
-    return with_columns(df, {name: rule.holds for name, rule in flags.items()})
+def add_flags(df: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
+    """Add one column per flag. A flag is never null: a test of a missing value is false."""
+    return df.withColumns({name: holds(condition) for name, condition in flags.items()})
 
 
 def flag_counts(
     flagged: DataFrame, flags: Collection[str], good_when_true: Collection[str] = (REGION_FLAG,)
 ) -> DataFrame:
     """Per flag: the rows checked, those for which it is true, and those that it counts against."""
-    counted = flagged.selectExpr(
-        "count(*) AS checked_count", *(f"count_if({name}) AS {name}" for name in flags)
-    )
-    return counted.selectExpr(
-        rows_of(
-            {
-                "flag": literal(name),
-                "checked_count": "checked_count",
-                "true_count": name,
-                "failing_count": f"checked_count - {name}" if name in good_when_true else name,
-            }
-            for name in flags
-        )
+    counted = flagged.agg(
+        F.count("*").alias("checked_count"), *(F.count_if(name).alias(name) for name in flags)
     )
+    true_count = F.col("true_count")
+    false_count = F.col("checked_count") - true_count
+    failing = F.when(F.col("flag").isin(*good_when_true), false_count).otherwise(true_count)
+    per_flag = counted.unpivot("checked_count", list(flags), "flag", "true_count")
+    return per_flag.select("flag", "checked_count", "true_count", failing.alias("failing_count"))

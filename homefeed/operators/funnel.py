@@ -2,43 +2,47 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import literal, quoted, rows_of
+from homefeed.functions.expressions import as_rows, first_match, holds
 from homefeed.operators.columns import union_by_name
-from homefeed.operators.rules import Rule
+from homefeed.operators.filters import is_residential
 
-EVERY_ROW = Rule("true")
+# A table with the named filters that follow it, each working on what the last one left.
+Run = tuple[DataFrame, Mapping[str, Column]]
 
 
-def stage_funnel(*runs: tuple[DataFrame, Mapping[str, Rule]]) -> DataFrame:
-    """One row per stage with the rows it leaves and the rows it removes.
+def intake(records: DataFrame) -> Run:
+    """The two stages with which every job starts."""
+    return records, {"input": F.lit(True), "residential": is_residential()}
 
-    A run is a table with the named filters that follow it, each working on what the last one
-    left. It costs one pass, however many filters it has.
-    """
-    counts = []
-    for df, stages in runs:
-        tests = " ".join(f"WHEN NOT {r.holds} THEN {n}" for n, r in enumerate(stages.values()))
-        passed = df.selectExpr(f"CASE {tests} ELSE {len(stages)} END AS _passed")
-        survivors = (f"count_if(_passed > {n}) AS {quoted(name)}" for n, name in enumerate(stages))
-        counts.append(passed.selectExpr(*survivors))
+
+def _survivors(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
+    """One row with a column per stage: the rows that pass it and all before it."""
+    verdicts = F.array(*map(holds, stages.values()), F.lit(False))
+    judged = df.select(F.array_position(verdicts, False).alias("first_failed"))
+    first_failed = F.col("first_failed")
+    counts = [F.count_if(first_failed > no).alias(name) for no, name in enumerate(stages, start=1)]
+    return judged.agg(*counts)
+
+
+def stage_funnel(*runs: Run) -> DataFrame:
+    """One row per stage with the rows it leaves and removes. Each run costs one pass."""
     names = [name for _, stages in runs for name in stages]
-    left = union_by_name(counts).selectExpr(*(f"max({n}) AS {n}" for n in map(quoted, names)))
-    return left.selectExpr(
-        rows_of(
-            {
-                "stage_no": str(number),
-                "stage": literal(name),
-                "rows_left": quoted(name),
-                "rows_removed": f"{quoted(before)} - {quoted(name)}",
-            }
-            for number, (before, name) in enumerate(zip([names[0], *names], names), start=1)
-        )
-    )
-
-
-def first_broken(rules: Mapping[str, Rule]) -> str:
-    """An expression for the name of the first rule that a row breaks; null if it breaks none."""
-    tests = " ".join(f"WHEN NOT {rule.holds} THEN {literal(name)}" for name, rule in rules.items())
-    return f"CASE {tests} END"
+    per_run = union_by_name(_survivors(*run) for run in runs)
+    rows = [
+        {
+            "stage_no": F.lit(stage_no),
+            "stage": F.lit(name),
+            "rows_left": name,
+            "rows_removed": F.col(previous) - F.col(name),
+        }
+        for stage_no, (previous, name) in enumerate(zip([names[0], *names], names), start=1)
+    ]
+    return per_run.agg(*(F.max(name).alias(name) for name in names)).select(as_rows(rows))
+
+
+def first_broken(rules: Mapping[str, Column]) -> Column:
+    """The name of the first rule that a row breaks; null if it breaks none."""
+    return first_match({name: ~holds(rule) for name, rule in rules.items()})

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import double, literal, quoted
-from homefeed.operators.columns import with_columns
-from homefeed.operators.summaries import median, summarize
-from homefeed.storage.sizing import rereadable
+from homefeed.functions.expressions import double, quoted
+from homefeed.operators.columns import existing_columns
+from homefeed.operators.summaries import median, summarize_table
 
 # Counts that are left blank when there are none, features that are left blank when absent,
 # categories with a stand-in, and measurements for which the typical home stands in.
@@ -20,24 +20,27 @@ IMPUTED_COLUMNS = ZERO_IF_MISSING + FALSE_IF_MISSING + UNKNOWN_IF_MISSING + MEDI
 
 
 def fill_constant(df: DataFrame, columns: Sequence[str], value: str | float | bool) -> DataFrame:
-    existing = [name for name in columns if name in df.columns]
-    return with_columns(df, {n: f"coalesce({quoted(n)}, {literal(value)})" for n in existing})
+    constant = F.lit(value)
+    filled = {name: F.coalesce(quoted(name), constant) for name in existing_columns(df, columns)}
+    return df.withColumns(filled)
 
 
-def fill_median(df: DataFrame, columns: Sequence[str] = MEDIAN_IF_MISSING) -> DataFrame:
-    """Fill each column with its exact median over the whole table, so 1999.5 can be a year."""
-    measures = {name: median(quoted(name)) for name in columns if name in df.columns}
+def fill_median(
+    table: DataFrame, columns: Sequence[str] = MEDIAN_IF_MISSING, row_count: int | None = None
+) -> DataFrame:
+    """Fill each column of a stored table with its exact median, so 1999.5 can be a year."""
+    measures = {name: median(name) for name in existing_columns(table, columns)}
     if not measures:
-        return df
-    df = rereadable(df)
-    medians = summarize(df, [], measures).first().asDict()
-    return with_columns(df, {n: f"coalesce({quoted(n)}, {double(m)})" for n, m in medians.items()})
+        return table
+    (medians,) = summarize_table(table, measures, row_count).collect()
+    filled = {name: F.coalesce(quoted(name), double(medians[name])) for name in measures}
+    return table.withColumns(filled)
 
 
-def fill_gaps(df: DataFrame) -> DataFrame:
-    """Fill all attributes, with the median, zero, false or ``Unknown`` as each calls for."""
+def fill_gaps(table: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Fill all attributes of a stored table: with the median, zero, false or ``Unknown``."""
     return (
-        df.transform(fill_median)
+        table.transform(fill_median, MEDIAN_IF_MISSING, row_count)
         .transform(fill_constant, ZERO_IF_MISSING, 0.0)
         .transform(fill_constant, FALSE_IF_MISSING, False)
         .transform(fill_constant, UNKNOWN_IF_MISSING, "Unknown")

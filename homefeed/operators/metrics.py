@@ -1,37 +1,46 @@
-"""Price, calendar and timing metrics. One whose input columns are absent is left out."""
+"""Price, calendar and timing metrics. One whose input columns are absent is left out.
+
+Ratios are null, not infinite, where the divisor is zero.
+"""
 
 import datetime
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homefeed.functions.dates import elapsed_days, month_label, month_start
-from homefeed.operators.columns import union_by_name, with_columns
+from homefeed.operators.columns import existing_columns, union_by_name
 from homefeed.schema import CLOSED, CONTRACTED, LISTED
 
-# Ratios are null, not infinite, where the divisor is zero.
-PRICE_RATIO = "try_divide(close_price, original_list_price)"
-PRICE_PER_SQ_FT = "try_divide(close_price, living_area)"
-LIST_PRICE_PER_SQ_FT = "try_divide(list_price, living_area)"
+# Each duration, with the dates at which it starts and ends.
+DURATIONS = {
+    "listing_to_contract_days": (LISTED, CONTRACTED),
+    "contract_to_close_days": (CONTRACTED, CLOSED),
+}
+
+
+def _has(df: DataFrame, *names: str) -> bool:
+    return set(names) <= set(df.columns)
 
 
-def _derive(df: DataFrame, inputs: Sequence[str], metrics: Mapping[str, str]) -> DataFrame:
-    return with_columns(df, metrics) if set(inputs) <= set(df.columns) else df
+def _with_ratio(df: DataFrame, dividend: str, divisor: str, *names: str) -> DataFrame:
+    if not _has(df, dividend, divisor):
+        return df
+    return df.withColumns(dict.fromkeys(names, F.try_divide(dividend, divisor)))
 
 
 def with_price_ratios(df: DataFrame) -> DataFrame:
     """Price paid over first asking price, under both names that dashboards use for it."""
     names = ("price_ratio", "close_to_original_list_ratio")
-    return _derive(df, ["close_price", "original_list_price"], dict.fromkeys(names, PRICE_RATIO))
+    return _with_ratio(df, "close_price", "original_list_price", *names)
 
 
 def with_price_per_sq_ft(df: DataFrame) -> DataFrame:
-    return _derive(df, ["close_price", "living_area"], {"price_per_sq_ft": PRICE_PER_SQ_FT})
+    return _with_ratio(df, "close_price", "living_area", "price_per_sq_ft")
 
 
 def with_list_price_per_sq_ft(df: DataFrame) -> DataFrame:
-    metric = {"list_price_per_sq_ft": LIST_PRICE_PER_SQ_FT}
-    return _derive(df, ["list_price", "living_area"], metric)
+    return _with_ratio(df, "list_price", "living_area", "list_price_per_sq_ft")
 
 
 def with_ppsf(df: DataFrame, per_row: bool = False) -> DataFrame:
@@ -40,15 +49,16 @@ def with_ppsf(df: DataFrame, per_row: bool = False) -> DataFrame:
     The asking price stands in if the data has no ``close_price`` column at all, and with
     ``per_row`` also for each record that has not closed.
     """
-    prices = [name for name in ("close_price", "list_price") if name in df.columns]
-    price = f"coalesce({', '.join(prices if per_row else prices[:1])})"
-    metric = {"ppsf": f"try_divide({price}, living_area)"}
-    return _derive(df, ["living_area"], metric) if prices else df
+    prices = existing_columns(df, ["close_price", "list_price"])
+    if not prices or not _has(df, "living_area"):
+        return df
+    price = F.coalesce(*prices) if per_row else prices[0]
+    return df.withColumn("ppsf", F.try_divide(price, "living_area"))
 
 
 def with_month_key(df: DataFrame, date: str) -> DataFrame:
     """``year_month``: the first day of the month of the column ``date``."""
-    return with_columns(df, {"year_month": month_start(date)})
+    return df.withColumn("year_month", month_start(date))
 
 
 def distinct_months(month: str, *tables: DataFrame) -> list[datetime.date]:
@@ -59,24 +69,23 @@ def distinct_months(month: str, *tables: DataFrame) -> list[datetime.date]:
 
 def with_calendar(df: DataFrame, date: str) -> DataFrame:
     """``year``, ``month`` and the label ``yr_mo`` of the column ``date``."""
-    parts = {"year": f"year({date})", "month": f"month({date})", "yr_mo": month_label(date)}
-    return _derive(df, [date], parts)
+    if not _has(df, date):
+        return df
+    parts = {"year": F.year(date), "month": F.month(date), "yr_mo": month_label(date)}
+    return df.withColumns(parts)
 
 
 def with_activity_month(df: DataFrame) -> DataFrame:
     """``yr_mo``: the month in which the record closed or, failing that, was listed."""
-    dates = [name for name in (CLOSED, LISTED) if name in df.columns]
-    metric = {"yr_mo": month_label(f"coalesce({', '.join(dates)})")}
-    return with_columns(df, metric) if dates else df
+    dates = existing_columns(df, [CLOSED, LISTED])
+    return df.withColumn("yr_mo", month_label(F.coalesce(*dates))) if dates else df
 
 
 def with_durations(df: DataFrame, as_interval: bool = False) -> DataFrame:
     """Time to an accepted offer and time in escrow: floored days, or exact intervals."""
-    spans = {
-        "listing_to_contract_days": (LISTED, CONTRACTED),
-        "contract_to_close_days": (CONTRACTED, CLOSED),
-    }
-    for name, (start, end) in spans.items():
-        length = f"{end} - {start}" if as_interval else elapsed_days(start, end)
-        df = _derive(df, [start, end], {name: length})
-    return df
+    durations = {}
+    for name, dates in DURATIONS.items():
+        if _has(df, *dates):
+            start, end = map(F.col, dates)
+            durations[name] = end - start if as_interval else elapsed_days(start, end)
+    return df.withColumns(durations)

@@ -13,17 +13,20 @@ Below, a *site* is a point that can be a neighbour, and a *seeker* one that is s
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from homefeed.functions.geo import EARTH_RADIUS_M, haversine_m, position_m
-from homefeed.operators.columns import aggregate, union_by_name, with_columns
-from homefeed.operators.skew import Lookup, salted_join
-from homefeed.operators.windows import GroupWindow, first_rows, over
-from homefeed.storage.scratch import stage, stage_measured
+from homefeed.operators.columns import union_by_name
+from homefeed.operators.skew import HotGroups, Lookup, salted_join
+from homefeed.operators.windows import GroupWindow, first_rows
+from homefeed.storage.scratch import stage, stage_counted
 
 _AXES = ("x", "y", "z")
-_WHOLE_EARTH_M = 4 * EARTH_RADIUS_M
+_PLACE = ("latitude", "longitude", *_AXES)
+_WHOLE_EARTH_M = 4.0 * EARTH_RADIUS_M
 # A grid cell is this many radii wide, so most balls touch only a few cells.
 _CELL_RADII = 4
 # A point looks day by day if whole time slots would hold this many times its candidates.
@@ -32,14 +35,28 @@ _MAX_SLOT_EXCESS = 16
 _FEW_SEEKERS = 30_000
 
 
-def _chord_m(other: str) -> str:
-    """The straight-line distance, which is cheap and never more than that along the surface."""
-    squares = (f"({axis} - {other}{axis}) * ({axis} - {other}{axis})" for axis in _AXES)
-    return f"sqrt({' + '.join(squares)})"
+@cache
+def _chord_m() -> Column:
+    """The straight line to the neighbour: cheap, and never longer than the way on the surface."""
+    x, y, z = (F.col(axis) - F.col(f"neighbour_{axis}") for axis in _AXES)
+    return F.sqrt(x * x + y * y + z * z)
 
 
-def _cell_number(coordinate: str) -> str:
-    return f"floor(greatest({coordinate}, 0) / ({_CELL_RADII} * (radius + 1)))"
+@cache
+def _distance_m() -> Column:
+    """The way to the neighbour along the surface, rounded to whole metres."""
+    ends = ("latitude", "longitude", "neighbour_latitude", "neighbour_longitude")
+    return F.floor(haversine_m(*map(F.col, ends)) + 0.5)
+
+
+@cache
+def _cell_number(axis: str, radii: int = 0) -> Column:
+    """On one axis, the grid cell that lies so many radii from the point.
+
+    The radius is taken one metre larger, because distances are rounded.
+    """
+    radius = F.col("radius") + 1
+    return F.floor(F.greatest(F.col(axis) + radii * radius, F.lit(0.0)) / (_CELL_RADII * radius))
 
 
 @dataclass(frozen=True)
@@ -61,66 +78,86 @@ class RecentNeighbours:
         ``day`` and a ``payload``. The result has ``id``, ``rank``, ``neighbour_id``,
         ``neighbour_payload`` and ``distance_m`` in whole metres. Ties go to the least id.
         """
-        spot = [*self.groups, "latitude", "longitude", "day"]
-        copies = GroupWindow(spot, ["id"], running={"copy_no": "1"}, overall={"leader": "min(id)"})
-        located = with_columns(copies.apply(points), position_m("latitude", "longitude"))
-        points = stage(located.where("NOT isnan(x + y + z)"))
-        found = self._search(points.where(f"copy_no <= {self.count}").drop("leader"))
+        located = points.withColumns(position_m("latitude", "longitude"))
+        copies = GroupWindow(
+            [*self.groups, "latitude", "longitude", "day"],
+            ["id"],
+            running={"copy_no": F.lit(1)},
+            overall={"leader": F.min("id")},
+        )
+        points, point_count = stage_counted(copies.apply(located.where("NOT isnan(x + y + z)")))
+        sites = points.where(F.col("copy_no") <= self.count).drop("leader")
+        found = self._search(sites, point_count)
 
         followers = points.where("copy_no > 1").select("id", "leader")
-        shared = salted_join(followers, found.withColumnRenamed("id", "leader"), ["leader"])
+        of_leaders = found.withColumnRenamed("id", "leader")
+        shared = salted_join(followers, of_leaders, ["leader"], row_count=point_count)
         return found.unionByName(shared.drop("leader"))
 
-    def _search(self, sites: DataFrame) -> DataFrame:
-        seekers, left = stage_measured(self._seekers(sites), count="count(*)")
+    def _search(self, sites: DataFrame, point_count: int) -> DataFrame:
+        seekers, seeker_count = stage_counted(self._seekers(sites, point_count))
         found = []
-        while left["count"] or not found:
+        while seeker_count or not found:
             grids = Lookup(self._next_grids(seekers), self.groups)
             seekers = grids.join(seekers)
-            found.append(stage(self._within_radius(seekers, grids.join(sites), left["count"])))
-            unfinished = seekers.join(found[-1].where("rank = 1"), "id", "left_anti").selectExpr(
-                "* EXCEPT (searched, radius, by_day_until)", "radius AS searched"
-            )
-            seekers, left = stage_measured(unfinished, count="count(*)")
+            probes, filed = self._probes(seekers), self._filed(grids.join(sites))
+            keys = ["cell", *self.groups]
+            if seeker_count <= _FEW_SEEKERS:
+                pairs = Lookup(probes, keys).join(filed)
+            else:
+                pairs = salted_join(filed, probes, keys, row_count=2 * point_count)
+            found.append(stage(self._certain_neighbours(pairs)))
+
+            unfinished = seekers.join(found[-1].where("rank = 1"), "id", "left_anti")
+            widening = unfinished.withColumn("searched", F.col("radius"))
+            seekers, seeker_count = stage_counted(widening.drop("radius", "by_day_until"))
         return union_by_name(found)
 
-    def _seekers(self, sites: DataFrame) -> DataFrame:
-        """The sites that have candidates, each with its ``reach`` to a random site of its group."""
+    def _seekers(self, sites: DataFrame, point_count: int) -> DataFrame:
+        """The sites that have candidates, each with its ``reach`` to a random site of its group.
+
+        The reach is rounded up to a power of the square root of two.
+        """
         pairing = GroupWindow(
             self.groups,
-            ["xxhash64(id)", "id"],
-            previous={f"partner_{axis}": axis for axis in _AXES},
-            overall={"group_sites": "count(*)"},
+            [F.xxhash64("id"), "id"],
+            previous={f"neighbour_{axis}": axis for axis in _AXES},
+            overall={"group_sites": F.count("*")},
         )
-        distance = f"greatest(coalesce({_chord_m('partner_')}, {_WHOLE_EARTH_M}), 1)"
-        paired = pairing.apply(sites.drop("payload")).where("copy_no = 1")
-        return Lookup(self._calendar(sites), [*self.groups, "day"]).join(
-            paired.selectExpr(
-                *(*self.groups, "id", "day", "latitude", "longitude", *_AXES, "group_sites"),
-                f"pow(2, ceil(2 * log2({distance})) / 2) AS reach",
-                "0D AS searched",
-            )
+        hot_groups = HotGroups.find(sites, self.groups, point_count)
+        paired = pairing.apply(sites.drop("payload"), hot_groups).where("copy_no = 1")
+        distance = F.greatest(F.coalesce(_chord_m(), F.lit(_WHOLE_EARTH_M)), F.lit(1.0))
+        seekers = paired.select(
+            *self.groups,
+            "id",
+            "day",
+            *_PLACE,
+            "group_sites",
+            F.pow(2.0, F.ceil(2 * F.log2(distance)) / 2).alias("reach"),
+            F.lit(0.0).alias("searched"),
         )
+        return Lookup(self._calendar(sites), [*self.groups, "day"]).join(seekers)
 
     def _calendar(self, sites: DataFrame) -> DataFrame:
         """Per group and day with candidates: how many, and how long its time slots are."""
+        along = Window.partitionBy(*self.groups).orderBy("day")
 
-        def sites_until(offset: int) -> str:
-            edge = f"{abs(offset)} {'FOLLOWING' if offset > 0 else 'PRECEDING'}"
-            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {edge}"
-            return f"coalesce(sum(sites) {over(self.groups, ['day'], frame)}, 0)"
+        def sites_until(days_ahead: int) -> Column:
+            frame = along.rangeBetween(Window.unboundedPreceding, days_ahead)
+            return F.coalesce(F.sum("count").over(frame), F.lit(0))
 
-        candidates = f"({sites_until(-1)} - {sites_until(-self.days - 1)})"
-        in_long_slots = f"({sites_until(self.days)} - {sites_until(-2 * self.days)})"
-        by_day = f"{in_long_slots} > {_MAX_SLOT_EXCESS} * {candidates} + {self.days}"
-        days = aggregate(sites, [*self.groups, "day"], sites="count(*)").selectExpr(
+        candidates = sites_until(-1) - sites_until(-self.days - 1)
+        in_long_slots = sites_until(self.days) - sites_until(-2 * self.days)
+        looks_by_day = in_long_slots > _MAX_SLOT_EXCESS * candidates + self.days
+        per_day = sites.groupBy(*self.groups, "day").count()
+        calendar = per_day.select(
             *self.groups,
             "day",
-            f"greatest(day - {self.days}, min(day) {over(self.groups, ['day'])}) AS first_day",
-            f"{candidates} AS candidates",
-            f"if({by_day}, 1, {self.days}) AS slot_days",
+            F.greatest(F.col("day") - self.days, F.min("day").over(along)).alias("first_day"),
+            candidates.alias("candidates"),
+            F.when(looks_by_day, 1).otherwise(self.days).alias("slot_days"),
         )
-        return days.where("candidates > 0")
+        return calendar.where("candidates > 0")
 
     def _next_grids(self, seekers: DataFrame) -> DataFrame:
         """Per unfinished group: its next ``radius``, and the last day on which it looks by day.
@@ -128,70 +165,55 @@ class RecentNeighbours:
         The seekers' reaches are a sample of the distances to their candidates. So adding up the
         candidates of the seekers within a reach estimates how many pairs that radius would yield.
         """
-        reaches = aggregate(
-            seekers,
-            [*self.groups, "group_sites", "searched", "reach"],
-            pairs=f"sum(sum(double(candidates))) {over(self.groups, ['reach'])}",
-            by_day_until="max(day) FILTER (WHERE slot_days = 1)",
+        within_reach = Window.partitionBy(*self.groups).orderBy("reach")
+        reaches = seekers.groupBy(*self.groups, "group_sites", "searched", "reach").agg(
+            F.sum(F.sum(F.col("candidates").cast("double"))).over(within_reach).alias("pairs"),
+            F.max(F.when(F.col("slot_days") == 1, F.col("day"))).alias("by_day_until"),
         )
-        affordable = f"min(reach) FILTER (WHERE pairs >= {self.pairs_per_site} * group_sites)"
-        return aggregate(
-            reaches,
-            self.groups,
-            radius=f"greatest(coalesce({affordable}, {_WHOLE_EARTH_M}), 2 * max(searched))",
-            by_day_until="max(by_day_until)",
+        fills_budget = F.col("pairs") >= self.pairs_per_site * F.col("group_sites")
+        affordable = F.coalesce(F.min(F.when(fills_budget, F.col("reach"))), F.lit(_WHOLE_EARTH_M))
+        return reaches.groupBy(*self.groups).agg(
+            F.greatest(affordable, 2 * F.max("searched")).alias("radius"),
+            F.max("by_day_until").alias("by_day_until"),
         )
 
-    def _within_radius(self, seekers: DataFrame, sites: DataFrame, seeker_count: int) -> DataFrame:
-        """The neighbours of those seekers that have all of them within their ``radius``."""
-        probes, filed, keys = self._probes(seekers), self._filed(sites), ["cell", *self.groups]
-        if seeker_count <= _FEW_SEEKERS:
-            pairs = Lookup(probes, keys).join(filed)
-        else:
-            pairs = salted_join(filed, probes, keys)
-        distance = haversine_m("latitude", "longitude", "neighbour_latitude", "neighbour_longitude")
-        inside = (
-            pairs.where(f"day - neighbour_day BETWEEN 1 AND {self.days}")
-            .where(f"{_chord_m('neighbour_')} <= radius + 1")
-            .selectExpr(
-                *("id", "wanted", "radius", "neighbour_id", "neighbour_payload"),
-                f"floor({distance} + 0.5D) AS distance_m",
-            )
-        )
-        nearest = first_rows(inside, ["id"], ["distance_m", "neighbour_id"], self.count, "rank")
-        certain = f"count_if(distance_m <= radius) {over(['id'])} = wanted AS certain"
-        return (
-            nearest.selectExpr("*", certain)
-            .where("certain")
-            .select("id", "rank", "neighbour_id", "neighbour_payload", "distance_m")
-        )
-
-    def _cell_key(self) -> str:
-        parts = (*self.groups, "slot_days", "slot", "cell_x", "cell_y", "cell_z")
-        return f"xxhash64({', '.join(parts)}) AS cell"
+    def _cell_key(self) -> Column:
+        cell = [f"cell_{axis}" for axis in _AXES]
+        return F.xxhash64(*self.groups, "slot_days", "slot", *cell).alias("cell")
 
     def _filed(self, sites: DataFrame) -> DataFrame:
         """Each site under its grid cell, once for each length of time slot that is in use."""
-        both_lengths = f"array_distinct(array({self.days}, 1))"
-        in_cells = sites.selectExpr(
-            "*",
-            *(f"{_cell_number(axis)} AS cell_{axis}" for axis in _AXES),
-            f"explode(if(day <= by_day_until, {both_lengths}, array({self.days}))) AS slot_days",
-        ).selectExpr("*", "floor(day / slot_days) AS slot")
-        described = ("id", "payload", "day", "latitude", "longitude", *_AXES)
-        return in_cells.selectExpr(
-            self._cell_key(), *self.groups, *(f"{name} AS neighbour_{name}" for name in described)
+        looked_for_by_day = F.col("day") <= F.col("by_day_until")
+        both_lengths = F.lit(sorted({1, self.days}))
+        slot_lengths = F.when(looked_for_by_day, both_lengths).otherwise(F.lit([self.days]))
+        as_neighbour = {name: f"neighbour_{name}" for name in ("id", "payload", "day", *_PLACE)}
+        return (
+            sites.withColumns({f"cell_{axis}": _cell_number(axis) for axis in _AXES})
+            .withColumn("slot_days", F.explode(slot_lengths))
+            .withColumn("slot", F.expr("floor(day / slot_days)"))
+            .select(self._cell_key(), *self.groups, *as_neighbour)
+            .withColumnsRenamed(as_neighbour)
         )
 
     def _probes(self, seekers: DataFrame) -> DataFrame:
         """Each seeker under every time slot and grid cell that it has to look into."""
-        slots = "sequence(floor(first_day / slot_days), floor((day - 1) / slot_days))"
-        probes = seekers.selectExpr("*", f"explode({slots}) AS slot")
+        slots = F.expr("sequence(floor(first_day / slot_days), floor((day - 1) / slot_days))")
+        probes = seekers.withColumn("slot", F.explode(slots))
         for axis in _AXES:
-            low, high = (_cell_number(f"{axis} {sign} (radius + 1)") for sign in "-+")
-            probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
-        return probes.selectExpr(
-            self._cell_key(),
-            *(*self.groups, "id", "day", "latitude", "longitude", *_AXES, "radius"),
-            f"least(candidates, {self.count}) AS wanted",
+            cells = F.sequence(_cell_number(axis, -1), _cell_number(axis, 1))
+            probes = probes.withColumn(f"cell_{axis}", F.explode(cells))
+        wanted = F.least("candidates", F.lit(self.count)).alias("wanted")
+        return probes.select(self._cell_key(), *self.groups, "id", "day", *_PLACE, "radius", wanted)
+
+    def _certain_neighbours(self, pairs: DataFrame) -> DataFrame:
+        """The neighbours of those seekers that have all of them within their ``radius``."""
+        is_recent = F.expr("day - neighbour_day").between(1, self.days)
+        inside = pairs.where(is_recent & (_chord_m() <= F.col("radius") + 1))
+        measured = inside.withColumn("distance_m", _distance_m())
+        nearest = first_rows(measured, ["id"], ["distance_m", "neighbour_id"], self.count, "rank")
+        within_radius = F.count_if(F.expr("distance_m <= radius")).over(Window.partitionBy("id"))
+        return (
+            nearest.withColumn("within_radius", within_radius)
+            .where("within_radius = wanted")
+            .select("id", "rank", "neighbour_id", "neighbour_payload", "distance_m")
         )

@@ -1,16 +1,18 @@
-"""Outliers by the interquartile-range rule."""
+"""Outliers by the interquartile-range rule.
+
+Fences are fitted first and applied afterwards, so these steps take stored tables. Where one takes
+a ``row_count``, it is as for :func:`homefeed.operators.summaries.summarize_table`.
+"""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import double, literal, quoted, rows_of
-from homefeed.operators.flags import add_flags
+from homefeed.functions.expressions import all_of, as_rows, column, double, quoted
+from homefeed.operators.filters import none_set
 from homefeed.operators.quantiles import Quantile
-from homefeed.operators.rules import Rule, all_of, by_flags, column_is, keep, present
-from homefeed.operators.summaries import count, count_where, median, summarize
-from homefeed.storage.sizing import rereadable
+from homefeed.operators.summaries import count, count_true, median, summarize_table
 
 # How many interquartile ranges a fence lies outside its quartile.
 IQR_FACTOR = 1.5
@@ -21,47 +23,50 @@ OUTLIER_FLAGS = {
     "living_area": "livingarea_outlier_flag",
     "days_on_market": "dom_outlier_flag",
 }
+SCREENED_COLUMNS = tuple(OUTLIER_FLAGS)
 
 
-@dataclass(frozen=True)
 class Fences:
-    """The fences around two quartiles, which are SQL expressions: constants or columns."""
-
-    q1: str = "q1"
-    q3: str = "q3"
-    factor: float = IQR_FACTOR
+    """The fences around two quartiles, which may be constants or differ from row to row."""
 
-    @property
-    def lower(self) -> str:
-        return f"({self.q1} - {double(self.factor)} * ({self.q3} - {self.q1}))"
+    def __init__(self, q1: Column, q3: Column, factor: float = IQR_FACTOR):
+        margin = factor * (q3 - q1)
+        self.q1, self.q3 = q1, q3
+        self.lower, self.upper = q1 - margin, q3 + margin
 
-    @property
-    def upper(self) -> str:
-        return f"({self.q3} + {double(self.factor)} * ({self.q3} - {self.q1}))"
+    @classmethod
+    def of_row(cls, factor: float = IQR_FACTOR) -> "Fences":
+        """The fences around each row's own ``q1`` and ``q3``."""
+        return cls(F.col("q1"), F.col("q3"), factor)
 
-    def contain(self, column: str) -> Rule:
-        """The value lies between the fences or on one. A missing value does not."""
-        return column_is(column, f">= {self.lower}") & column_is(column, f"<= {self.upper}")
+    def contain(self, name: str) -> Column:
+        """Whether the column's value lies between the fences or on one; null if it is missing."""
+        return column(name).between(self.lower, self.upper)
 
-    def as_columns(self) -> dict[str, str]:
+    def as_columns(self) -> dict[str, Column]:
         return {"q1": self.q1, "q3": self.q3, "lower_fence": self.lower, "upper_fence": self.upper}
 
 
-def quartiles(column: str) -> dict[str, Quantile]:
+def quartiles(name: str) -> dict[str, Quantile]:
     """The measures ``q1`` and ``q3`` of a column."""
-    return {"q1": Quantile(quoted(column), 0.25), "q3": Quantile(quoted(column), 0.75)}
+    return {"q1": Quantile(name, 0.25), "q3": Quantile(name, 0.75)}
 
 
 def iqr_fences(
-    df: DataFrame,
-    columns: Collection[str] = tuple(OUTLIER_FLAGS),
+    table: DataFrame,
+    columns: Collection[str] = SCREENED_COLUMNS,
     factor: float = IQR_FACTOR,
+    row_count: int | None = None,
 ) -> dict[str, Fences]:
     """Each column's fences from its exact quartiles, all fitted on the same rows."""
     if not columns:
         return {}
-    measures = {f"{q}_{name}": m for name in columns for q, m in quartiles(name).items()}
-    fitted = summarize(df, [], measures).first()
+    measures = {
+        f"{quartile}_{name}": measure
+        for name in columns
+        for quartile, measure in quartiles(name).items()
+    }
+    (fitted,) = summarize_table(table, measures, row_count).collect()
     return {
         name: Fences(double(fitted[f"q1_{name}"]), double(fitted[f"q3_{name}"]), factor)
         for name in columns
@@ -69,92 +74,90 @@ def iqr_fences(
 
 
 def approximate_fences(
-    df: DataFrame,
-    columns: Collection[str] = tuple(OUTLIER_FLAGS),
+    table: DataFrame,
+    columns: Collection[str] = SCREENED_COLUMNS,
     factor: float = IQR_FACTOR,
     accuracy: int = 2_000,
 ) -> dict[str, Fences]:
     """Fences from one pass, with quartiles off by at most ``1 / accuracy`` of the rows in rank."""
-    sketches = (f"percentile_approx({quoted(n)}, array(0.25, 0.75), {accuracy})" for n in columns)
-    fitted = df.selectExpr(*sketches).first()
-    return {
-        name: Fences(*map(double, pair or (None, None)), factor)
-        for name, pair in zip(columns, fitted)
-    }
+    sketches = [F.percentile_approx(quoted(name), [0.25, 0.75], accuracy) for name in columns]
+    (fitted,) = table.agg(*sketches).collect()
+    fences = {}
+    for name, estimates in zip(columns, fitted):
+        q1, q3 = estimates or (None, None)
+        fences[name] = Fences(double(q1), double(q3), factor)
+    return fences
 
 
-def within_fences(fences: Mapping[str, Fences]) -> Rule:
-    """The record is an outlier in none of the columns."""
-    return all_of(of_column.contain(name) for name, of_column in fences.items())
+def within_fences(fences: Mapping[str, Fences]) -> Column:
+    """The record has a value in each of the columns, and none of them is an outlier."""
+    return all_of(fences[name].contain(name) for name in fences)
 
 
-def outlier_flag(column: str) -> str:
-    return OUTLIER_FLAGS.get(column, f"{column}_outlier_flag")
+def outlier_flag(name: str) -> str:
+    return OUTLIER_FLAGS.get(name, f"{name}_outlier_flag")
 
 
 def flag_outliers(
     df: DataFrame, fences: Mapping[str, Fences], null_is_outlier: bool = True
 ) -> DataFrame:
     """Add one flag per column. By default a missing value is flagged, an unsold listing too."""
-    outside = {name: ~of_column.contain(name) for name, of_column in fences.items()}
-    if not null_is_outlier:
-        outside = {name: rule & present(name) for name, rule in outside.items()}
-    return add_flags(df, {outlier_flag(name): rule for name, rule in outside.items()})
+    if_missing = F.lit(null_is_outlier)
+    return df.withColumns(
+        {outlier_flag(name): F.coalesce(~fences[name].contain(name), if_missing) for name in fences}
+    )
 
 
-def unflagged(columns: Collection[str] = tuple(OUTLIER_FLAGS)) -> Rule:
+def unflagged(columns: Collection[str] = SCREENED_COLUMNS) -> Column:
     """None of the columns' outlier flags is set."""
-    return by_flags(reject=[outlier_flag(name) for name in columns])
+    return none_set(map(outlier_flag, columns))
 
 
-def trim_outliers(df: DataFrame, column: str = "close_price") -> DataFrame:
+def trim_outliers(table: DataFrame, name: str = "close_price") -> DataFrame:
     """Remove the rows outside one column's fences, leaving no flag behind."""
-    df = rereadable(df)
-    return keep(df, within_fences(iqr_fences(df, [column])))
+    return table.where(within_fences(iqr_fences(table, [name])))
 
 
-def fence_report(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
+def fence_report(table: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     """Per column: its fences, how many values it has and how many of them lie outside."""
-    counted = df.selectExpr(
-        *(
-            f"struct(count({quoted(name)}) AS present,"
-            f" count_if({of_column.contain(name).sql}) AS inside) AS {quoted(name)}"
-            for name, of_column in fences.items()
-        )
-    )
-    return counted.selectExpr(
-        rows_of(
+    counts, rows = [], []
+    for position, name in enumerate(fences):
+        counts.append(F.count(quoted(name)).alias(f"values_{position}"))
+        counts.append(F.count_if(~fences[name].contain(name)).alias(f"outside_{position}"))
+        rows.append(
             {
-                "column_name": literal(name),
-                "value_count": f"{quoted(name)}.present",
-                **of_column.as_columns(),
-                "flagged_count": f"{quoted(name)}.present - {quoted(name)}.inside",
+                "column_name": F.lit(name),
+                "value_count": f"values_{position}",
+                **fences[name].as_columns(),
+                "flagged_count": f"outside_{position}",
             }
-            for name, of_column in fences.items()
         )
-    )
+    return table.agg(*counts).select(as_rows(rows))
 
 
-def outlier_impact(flagged: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
+def outlier_impact(
+    flagged: DataFrame, fences: Mapping[str, Fences], row_count: int | None = None
+) -> DataFrame:
     """Per column: its fences, and the counts and medians with and without the flagged rows."""
-    kept = unflagged(fences).sql
-    measures = {"full_count": count(), "kept_count": count_where(kept)}
-    for name in fences:
-        measures[f"flagged_{name}"] = count_where(quoted(outlier_flag(name)))
-        measures[f"before_{name}"] = median(quoted(name))
-        measures[f"after_{name}"] = median(f"CASE WHEN {kept} THEN {quoted(name)} END")
-    return summarize(flagged, [], measures).selectExpr(
-        rows_of(
+    is_kept = unflagged(fences)
+    inputs = {"_is_kept": is_kept}
+    measures = {"full_count": count(), "kept_count": count_true("_is_kept")}
+    rows = []
+    for position, name in enumerate(fences):
+        inputs[f"_kept_{position}"] = F.when(is_kept, column(name))
+        measures[f"flagged_{position}"] = count_true(outlier_flag(name))
+        measures[f"before_{position}"] = median(name)
+        measures[f"after_{position}"] = median(f"_kept_{position}")
+        rows.append(
             {
-                "column_name": literal(name),
-                **of_column.as_columns(),
-                "flagged_count": quoted(f"flagged_{name}"),
+                "column_name": F.lit(name),
+                **fences[name].as_columns(),
+                "flagged_count": f"flagged_{position}",
                 "full_count": "full_count",
                 "kept_count": "kept_count",
-                "removed_count": "full_count - kept_count",
-                "median_before": quoted(f"before_{name}"),
-                "median_after": quoted(f"after_{name}"),
+                "removed_count": F.expr("full_count - kept_count"),
+                "median_before": f"before_{position}",
+                "median_after": f"after_{position}",
             }
-            for name, of_column in fences.items()
         )
-    )
+    return summarize_table(flagged.withColumns(inputs), measures, row_count).select(as_rows(rows))

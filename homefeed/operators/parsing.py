@@ -2,17 +2,19 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from homefeed.functions.cells import as_type, is_boolean, is_number
 from homefeed.functions.dates import as_timestamp, is_unreadable_date
-from homefeed.functions.sql import literal, quoted
-from homefeed.operators.columns import aggregate, with_columns
+from homefeed.functions.expressions import column, quoted
 from homefeed.schema import DATE_COLUMNS, KEY, RECORD_TYPES, record_columns
 
 # Identifiers that look like numbers. As numbers they would lose their leading zeros.
 ALWAYS_TEXT = (KEY, "postal_code")
 
+_MISFIT = "struct<column_name: string, expected: string, cell_text: string>"
+
 
 def _text_columns(df: DataFrame, names: Collection[str]) -> list[str]:
     types = dict(df.dtypes)
@@ -29,53 +31,52 @@ def parse_dates(
 
     Unreadable text becomes null or, if ``strict``, fails the job that comes to evaluate it.
     """
-    parsed = {n: f"CAST({quoted(n)} AS TIMESTAMP_NTZ)" for n in columns if n in df.columns}
-    for name in _text_columns(df, columns):
-        text = quoted(name)
-        parsed[name] = as_timestamp(text, other_formats)
-        if strict:
-            failure = f"raise_error(concat({literal(f'unreadable date in {name}: ')}, {text}))"
-            parsed[name] = f"if({text} IS NULL, NULL, coalesce({parsed[name]}, {failure}))"
-    return with_columns(df, parsed)
+
+    def parse(name: str, data_type: str) -> Column:
+        given = column(name)
+        if data_type != "string":
+            return given.cast("timestamp_ntz")
+        moment = as_timestamp(given, other_formats)
+        if not strict:
+            return moment
+        failure = F.raise_error(F.concat(F.lit(f"unreadable date in {name}: "), given))
+        return F.when(given.isNotNull(), F.coalesce(moment, failure))
+
+    return df.withColumns({name: parse(name, kind) for name, kind in df.dtypes if name in columns})
 
 
 def parse_dates_counting(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """:func:`parse_dates`, with the number of texts that became null in ``unreadable_count``."""
-    texts = _text_columns(df, columns)
-    given = " + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in texts)])
-    parsed = parse_dates(df.selectExpr("*", f"{given} AS _given"), columns)
-    return parsed.selectExpr("* EXCEPT (_given)", f"_given - ({given}) AS unreadable_count")
+    filled = [F.isnotnull(quoted(name)).cast("int") for name in _text_columns(df, columns)]
+    filled_count = sum(filled, F.lit(0))
+    parsed = parse_dates(df.withColumn("_texts", filled_count), columns)
+    return parsed.withColumn("unreadable_count", F.col("_texts") - filled_count).drop("_texts")
 
 
-def _misfits(tests: Mapping[str, tuple[str, str]]) -> str:
-    """An array with one entry per failed test; each test is ``column: (expected, failure)``."""
+def with_unreadable_cells(text: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> DataFrame:
+    """Add ``unreadable``: the record's cells that are not the date, number or boolean declared.
+
+    Each entry has the ``column_name``, what was ``expected`` and the ``cell_text``.
+    """
+    tests = {}
+    for name in _text_columns(text, DATE_COLUMNS):
+        tests[name] = "date", is_unreadable_date(column(name))
+    for name in _text_columns(text, types):
+        if types[name] == "double":
+            tests[name] = "number", ~is_number(column(name))
+        elif types[name] == "boolean":
+            tests[name] = "boolean", ~is_boolean(column(name))
     entries = [
-        f"CASE WHEN {failure} THEN struct({literal(name)} AS column_name,"
-        f" {literal(expected)} AS expected, {quoted(name)} AS cell_text) END"
-        for name, (expected, failure) in tests.items()
+        F.when(fails, F.struct(F.lit(name), F.lit(expected), quoted(name)))
+        for name, (expected, fails) in tests.items()
     ]
-    nothing = "CAST(NULL AS STRUCT<column_name: STRING, expected: STRING, cell_text: STRING>)"
-    return f"array_compact(array({', '.join(entries or [nothing])}))"
-
-
-def _date_tests(df: DataFrame) -> dict[str, tuple[str, str]]:
-    return {n: ("date", is_unreadable_date(quoted(n))) for n in _text_columns(df, DATE_COLUMNS)}
+    misfits = F.array(*(entry.cast(_MISFIT) for entry in entries or [F.lit(None)]))
+    return text.withColumn("unreadable", F.array_compact(misfits))
 
 
 def with_unreadable_dates(df: DataFrame) -> DataFrame:
-    """Add ``unreadable``: the record's date texts that are no date, each with its column."""
-    return df.selectExpr("*", f"{_misfits(_date_tests(df))} AS unreadable")
-
-
-def with_unreadable_cells(text: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> DataFrame:
-    """Add ``unreadable``: the record's cells that are not the number, boolean or date declared."""
-    tests = _date_tests(text)
-    for name in _text_columns(text, types):
-        if types[name] == "double":
-            tests[name] = ("number", f"NOT {is_number(quoted(name))}")
-        elif types[name] == "boolean":
-            tests[name] = ("boolean", f"NOT {is_boolean(quoted(name))}")
-    return text.selectExpr("*", f"{_misfits(tests)} AS unreadable")
+    """:func:`with_unreadable_cells` for the dates alone."""
+    return with_unreadable_cells(df, types={})
 
 
 def cast_columns(text: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> DataFrame:
@@ -86,33 +87,39 @@ def cast_columns(text: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> Da
     """
     casts = {}
     for name in _text_columns(text, record_columns(text)):
-        original, _, copy = name.rpartition(".")
-        data_type = types.get(name) or (types.get(original) if copy.isdigit() else None)
-        casts[name] = as_type(quoted(name), data_type or "string")
-    return with_columns(text, casts)
+        original, _, copy_no = name.rpartition(".")
+        data_type = types.get(name) or (types.get(original) if copy_no.isdigit() else None)
+        if data_type not in (None, "string"):
+            casts[name] = as_type(column(name), data_type)
+    return text.withColumns(casts)
 
 
 def infer_column_types(text: DataFrame, always_text: Sequence[str] = ALWAYS_TEXT) -> DataFrame:
     """The narrowest type that fits every cell of each text column, found in one pass."""
-    columns = _text_columns(text, record_columns(text))
-    cells = text.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))}))")
+    names = _text_columns(text, record_columns(text))
+    cells = text.select(F.posexplode(F.array(*map(quoted, names))).alias("column_no", "cell"))
     # One missing cell per column, so that a table without rows still has columns to report.
-    blanks = text.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL")
-    counted = aggregate(
-        cells.union(blanks).toDF("column_no", "cell"),
-        ["column_no"],
-        column_name=f"array({', '.join(map(literal, columns))})[column_no]",
-        present_count="count(cell)",
-        number_count=f"count_if({is_number('cell')})",
-        boolean_count=f"count_if({is_boolean('cell')})",
+    blanks = text.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL")
+    cell = F.col("cell")
+    counted = (
+        cells.union(blanks)
+        .groupBy("column_no")
+        .agg(
+            F.get(F.lit(names), "column_no").alias("column_name"),
+            F.count(cell).alias("present_count"),
+            F.count_if(is_number(cell)).alias("number_count"),
+            F.count_if(is_boolean(cell)).alias("boolean_count"),
+        )
+    )
+    inferred_type = (
+        F.when(F.col("column_name").isin(list(always_text)), "string")
+        .when(F.col("number_count") == F.col("present_count"), "double")
+        .when(F.col("boolean_count") == F.col("present_count"), "boolean")
+        .otherwise("string")
     )
-    return counted.selectExpr(
+    return counted.select(
         "column_name",
-        f"""CASE
-            WHEN column_name IN ({", ".join(["NULL", *map(literal, always_text)])}) THEN 'string'
-            WHEN number_count = present_count THEN 'double'
-            WHEN boolean_count = present_count THEN 'boolean'
-            ELSE 'string' END AS inferred_type""",
+        inferred_type.alias("inferred_type"),
         "present_count",
         "number_count",
         "boolean_count",

@@ -1,177 +1,152 @@
-"""Exact quantiles of tables and groups that are too large for one task.
+"""Exact, linearly interpolated quantiles, for groups that fit one task and for those that do not.
 
-Nothing is sorted whole. A first pass counts the values in ordered buckets, which tells in which
-bucket each wanted rank lies, and from then on only those buckets matter. Every pass aggregates
-before it shuffles.
+A group that fits has its values sorted. A larger one is never brought together: its values are
+counted in ordered buckets, which tells in which bucket each wanted rank lies, and only those
+buckets are divided and counted again. Every pass aggregates before it shuffles.
+
+Both ways give the same result to the last bit. :mod:`homefeed.operators.summaries` chooses.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import double, double_array
-from homefeed.operators.columns import aggregate
+from homefeed.functions.expressions import any_of, named, quoted
 from homefeed.operators.skew import Lookup
-from homefeed.operators.windows import GroupWindow, over
 
-# Buckets are 0.4% wide and keep the order of the values. All doubles fit in 364,000 of them,
-# which bounds a histogram however many rows there are; prices fill about a thousand.
+# The first buckets are 0.4% wide and keep the order of the values. All doubles fit in 364,000 of
+# them, which bounds a histogram however many rows there are; prices fill about a thousand.
 _BUCKET = "floor(signum(value) * log1p(abs(value)) * 256)"
 # Into how many equal parts a bucket is divided when it is counted again.
-_PARTS = 2**14
+_PARTS = 2**18
 
 
 @dataclass(frozen=True)
 class Quantile:
-    """The exact, linearly interpolated quantile of a SQL expression. Nulls and NaN are skipped."""
+    """The exact, linearly interpolated quantile of a column. Nulls and NaN are skipped."""
 
-    value: str
+    column: str
     fraction: float
 
 
-def interpolated(rank: str, low: str, high: str) -> str:
-    """The value at a fractional rank, given the values at the whole ranks on either side."""
-    between = f"(ceil({rank}) - ({rank})) * {low} + ({rank} - floor({rank})) * {high}"
-    return f"if({low} = {high}, {low}, {between})"
+def _columns_and_fractions(quantiles: Mapping[str, Quantile]) -> tuple[list[str], list[float]]:
+    """The distinct ones of each, so that the quantiles of one column share the work on it."""
+    wanted = quantiles.values()
+    return sorted({q.column for q in wanted}), sorted({float(q.fraction) for q in wanted})
 
 
-def columns_of(quantiles: Mapping[str, Quantile]) -> list[str]:
-    """The distinct columns, so that the quantiles of one column can share the work on it."""
-    return list(dict.fromkeys(quantile.value for quantile in quantiles.values()))
+def _interpolate(rank: Column, below: Column, above: Column) -> Column:
+    """The value at a fractional rank, given the values at the whole ranks on either side."""
+    between = (F.ceil(rank) - rank) * below + (rank - F.floor(rank)) * above
+    return F.when(below == above, below).otherwise(between)
 
 
-class _Span(NamedTuple):
-    """The values of one column from ``low`` to ``high``."""
+def value_at(rank: Column, offset: Column | int = 0) -> Column:
+    """An aggregate: the value at a fractional ``rank``, counted from the rank ``offset``.
 
-    column_no: int
-    low: float
-    high: float
+    Each input row holds a ``value`` and the ranks, ``first_rank`` to ``last_rank``, of its copies.
+    """
+    value, first, last = F.col("value"), F.col("first_rank"), F.col("last_rank")
+    below = F.max(F.when((F.floor(rank) + offset).between(first, last), value))
+    above = F.max(F.when((F.ceil(rank) + offset).between(first, last), value))
+    return _interpolate(F.max(rank), below, above)
 
 
-def table_quantiles(rows: DataFrame, quantiles: Mapping[str, Quantile]) -> dict[str, str]:
-    """The named quantiles of a stored table's double columns, as constant expressions.
+def quantiles_by_sorting(
+    rows: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """The quantiles, and any other ``aggregates``, of groups that are known to fit one task.
 
-    Each pass narrows the span around every wanted rank, until it holds a single distinct value.
-    Prices take two passes, and a trillion distinct ratios four. Only histograms leave the tasks.
+    Sorting a list of values is several times faster than Spark's ``percentile``.
     """
-    columns = columns_of(quantiles)
-    values = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (column_no, value)")
-    histograms = _histograms(values.selectExpr("value", "column_no AS series"), _BUCKET)
+    columns, fractions = _columns_and_fractions(quantiles)
 
-    ranks, found = {}, {}
-    for name, quantile in quantiles.items():
-        if (column_no := columns.index(quantile.value)) in histograms:
-            rank = (int(histograms[column_no]["size"].sum()) - 1) * quantile.fraction
-            ranks[name] = rank
-            for whole in (math.floor, math.ceil):
-                found[name, whole] = _locate(column_no, histograms[column_no], whole(rank))
-
-    while wide := sorted({span for span, _ in found.values() if span.low < span.high}):
-        histograms = _histograms_within(values, wide)
-        for target, (span, rank) in found.items():
-            if span in wide:
-                found[target] = _locate(span.column_no, histograms[wide.index(span)], rank)
-
-    result = dict.fromkeys(quantiles, double(None))
-    for name, rank in ranks.items():
-        (below, _), (above, _) = found[name, math.floor], found[name, math.ceil]
-        result[name] = interpolated(double(rank), double(below.low), double(above.low))
-    return result
-
-
-def _histograms(values: DataFrame, bucket: str) -> dict[int, pd.DataFrame]:
-    """Per ``series``: the size and the extremes of its filled buckets, in order."""
-    counted = aggregate(
-        values.dropna().selectExpr("*", f"{bucket} AS bucket"),
-        ["series", "bucket"],
-        size="count(*)",
-        low="min(value)",
-        high="max(value)",
-    )
-    return dict(iter(counted.toArrow().to_pandas().sort_values("bucket").groupby("series")))
+    def pick(values: Column, fraction: Column) -> Column:
+        rank = (F.size(values) - 1) * fraction
+        below, above = (F.get(values, whole(rank).cast("int")) for whole in (F.floor, F.ceil))
+        return _interpolate(rank, below, above)
 
+    def pick_all(values: Column) -> Column:
+        return F.transform(F.lit(fractions), lambda fraction: pick(values, fraction))
 
-def _histograms_within(values: DataFrame, spans: Sequence[_Span]) -> dict[int, pd.DataFrame]:
-    tests = (
-        f"WHEN column_no = {column_no} AND value >= {double(low)} AND value <= {double(high)}"
-        f" THEN {place}"
-        for place, (column_no, low, high) in enumerate(spans)
-    )
-    low = f"{double_array(span.low for span in spans)}[series]"
-    high = f"{double_array(span.high for span in spans)}[series]"
-    return _histograms(
-        values.selectExpr("value", f"CASE {' '.join(tests)} END AS series"),
-        f"floor((value - {low}) / ({high} - {low}) * {_PARTS})",
-    )
-
-
-def _locate(column_no: int, histogram: pd.DataFrame, rank: int) -> tuple[_Span, int]:
-    """The bucket that holds a rank, and which rank that is within the bucket."""
-    place = histogram["size"].cumsum().searchsorted(rank, side="right")
-    span = _Span(column_no, float(histogram["low"].iat[place]), float(histogram["high"].iat[place]))
-    return span, rank - int(histogram["size"].iloc[:place].sum())
+    null = F.lit(None).cast("double")
+    lists = [F.sort_array(F.collect_list(F.nanvl(quoted(name), null))) for name in columns]
+    by_column_and_fraction = F.flatten(F.transform(F.array(*lists), pick_all))
+    summary = rows.groupBy(*keys).agg(*aggregates, by_column_and_fraction.alias("_picked"))
+    picked = {}
+    for name, quantile in quantiles.items():
+        start = columns.index(quantile.column) * len(fractions)
+        picked[name] = F.get("_picked", start + fractions.index(quantile.fraction))
+    return summary.withColumns(picked).drop("_picked")
 
 
-def with_ranks(distinct: DataFrame, keys: Sequence[str], offset: str = "0") -> DataFrame:
-    """Give each distinct ``value`` of a group the ranks that its ``copies`` cover.
+def quantiles_by_counting(
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]
+) -> DataFrame:
+    """The quantiles of a stored table's groups, however large. A group without values has no row.
 
-    They run from ``first_rank`` to ``last_rank``, and the least value starts at ``offset``.
+    The passes end when each wanted bucket holds one distinct value. Prices take two passes, and a
+    trillion distinct ratios three or four.
     """
-    return (
-        GroupWindow(keys, ["value"], running={"_through": "copies"})
-        .apply(distinct)
-        .selectExpr(
-            "* EXCEPT (_through)",
-            f"{offset} + _through - copies AS first_rank",
-            f"{offset} + _through - 1 AS last_rank",
-        )
+    columns, fractions = _columns_and_fractions(quantiles)
+    group = [f"key_{position}" for position in range(len(keys))]
+    series = [*group, "column_no"]
+    cells = F.array(*map(quoted, columns)).cast("array<double>")
+    values = (
+        rows.select(*keys, F.posexplode(cells))
+        .toDF(*series, "value")
+        .dropna(subset="value")
+        .withColumn("bucket", F.expr(_BUCKET))
+    )
+    ranks = [F.col("top_rank") * fraction for fraction in fractions]
+    first, last = F.col("first_rank"), F.col("last_rank")
+    is_wanted = any_of((F.ceil(rank) >= first) & (F.floor(rank) <= last) for rank in ranks)
+
+    wanted = Lookup(_first_histogram(values, series).where(is_wanted), [*series, "bucket"])
+    while not wanted.table.where("low < high").isEmpty():
+        inside = wanted.join(values).where("value BETWEEN low AND high")
+        wanted = Lookup(_finer_histogram(inside, series).where(is_wanted), [*series, "bucket"])
+
+    per_column = (
+        wanted.table.withColumnRenamed("low", "value")
+        .groupBy(*series)
+        .agg(F.array(*map(value_at, ranks)).alias("picked"))
     )
+    picked = {}
+    for name, quantile in quantiles.items():
+        of_column = F.col("column_no") == columns.index(quantile.column)
+        picked[name] = F.max(F.when(of_column, F.get("picked", fractions.index(quantile.fraction))))
+    return per_column.groupBy(*group).agg(*named(picked)).toDF(*keys, *picked)
 
 
-def value_at(rank: str, offset: str = "0", among: str = "true") -> str:
-    """An aggregate over :func:`with_ranks` rows: the value ``rank`` places after ``offset``."""
-    low, high = (
-        f"max(value) FILTER (WHERE {among}"
-        f" AND {offset} + {whole}({rank}) BETWEEN first_rank AND last_rank)"
-        for whole in ("floor", "ceil")
+def _count_buckets(values: DataFrame, *keys: Column | str) -> DataFrame:
+    return values.groupBy(*keys).agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    return interpolated(f"max({rank}) FILTER (WHERE {among})", low, high)
 
 
-def group_quantiles(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]
-) -> DataFrame:
-    """The named quantiles of a stored table's double columns, for each group that has values.
+def _ranks_of_buckets(partition: Sequence[str], offset: Column | int) -> dict[str, Column]:
+    """The ranks that each bucket covers, if those of its ``partition`` start at ``offset``."""
+    through = F.sum("size").over(Window.partitionBy(*partition).orderBy("low")) + offset
+    return {"first_rank": through - F.col("size"), "last_rank": through - 1}
 
-    There may be many groups, so their histograms stay in the cluster, and the second pass ranks
-    the distinct values of the wanted buckets there.
-    """
-    columns = columns_of(quantiles)
-    group = [f"_key_{place}" for place in range(len(keys))]
-    values = (
-        rows.selectExpr(*keys, f"posexplode(array({', '.join(columns)}))")
-        .toDF(*group, "column_no", "value")
-        .where("value IS NOT NULL")
-        .selectExpr("*", f"{_BUCKET} AS bucket")
-    )
-    series = [*group, "column_no"]
-    buckets = aggregate(values, [*series, "bucket"], size="count(*)").selectExpr(
-        "*",
-        f"sum(size) {over(series, ['bucket'])} - size AS below",
-        f"sum(size) {over(series)} - 1 AS top_rank",
-    )
-    wanted, picks = [], {}
-    for name, quantile in quantiles.items():
-        of_column = f"column_no = {columns.index(quantile.value)}"
-        rank = f"top_rank * {double(quantile.fraction)}"
-        wanted.append(f"{of_column} AND ceil({rank}) >= below AND floor({rank}) < below + size")
-        picks[name] = value_at(rank, among=of_column)
-
-    near = Lookup(buckets.where(" OR ".join(wanted)).drop("size"), [*series, "bucket"]).join(values)
-    distinct = aggregate(near, near.columns, copies="count(*)")
-    ranked = with_ranks(distinct, [*series, "bucket"], offset="below")
-    return aggregate(ranked, group, **picks).toDF(*keys, *picks)
+
+def _first_histogram(values: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per filled bucket: its extremes, the ranks it covers, and the series' ``top_rank``."""
+    top_rank = F.sum("size").over(Window.partitionBy(*series)) - 1
+    buckets = _count_buckets(values, *series, "bucket")
+    return buckets.withColumns({"top_rank": top_rank, **_ranks_of_buckets(series, 0)})
+
+
+def _finer_histogram(inside: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The same for the parts of earlier buckets, given each value with the row of its bucket."""
+    part = F.floor(F.expr("try_divide(value - low, high - low)") * _PARTS).alias("part")
+    start = F.col("first_rank").alias("start")
+    parts = _count_buckets(inside, *series, "bucket", "top_rank", start, part)
+    ranked = parts.withColumns(_ranks_of_buckets([*series, "start"], F.col("start")))
+    return ranked.drop("start", "part")

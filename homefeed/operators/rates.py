@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homefeed.operators.columns import nan_as_null
 from homefeed.operators.metrics import with_month_key
 from homefeed.schema import RATE
 
@@ -13,28 +14,23 @@ log = logging.getLogger(__name__)
 
 def monthly_mean(weekly: DataFrame) -> DataFrame:
     """The unweighted mean rate of each month that has weeks, and how many rates went into it."""
-    rate = f"nanvl({RATE}, NULL)"
     return (
-        with_month_key(weekly, "observation_date")
+        with_month_key(nan_as_null(weekly), "observation_date")
         .groupBy("year_month")
-        .agg(F.expr(f"avg({rate}) AS {RATE}"), F.expr(f"count({rate}) AS week_count"))
+        .agg(F.avg(RATE).alias(RATE), F.count(RATE).alias("week_count"))
     )
 
 
 def _join_months(df: DataFrame, monthly: DataFrame) -> DataFrame:
     """Broadcasting is safe: the years 1 to 9999 have fewer than 120,000 months."""
     in_calendar = monthly.where("year(year_month) BETWEEN 1 AND 9999")
-    joined = df.join(
-        F.broadcast(in_calendar.withColumnRenamed("year_month", "_rate_month")),
-        F.expr("year_month = _rate_month"),
-        "left",
-    )
-    return joined.drop("_rate_month")
+    months = F.broadcast(in_calendar.withColumnRenamed("year_month", "_rate_month"))
+    return df.join(months, F.expr("year_month = _rate_month"), "left").drop("_rate_month")
 
 
 def with_monthly_rate(df: DataFrame, monthly: DataFrame, date: str) -> DataFrame:
     """Add ``year_month``, the month of the column ``date``, and its rate. Every row stays."""
-    return _join_months(with_month_key(df, date).drop(RATE), monthly.selectExpr("year_month", RATE))
+    return _join_months(with_month_key(df, date).drop(RATE), monthly.select("year_month", RATE))
 
 
 def with_rate_if_available(df: DataFrame, monthly: DataFrame | None, date: str) -> DataFrame:
@@ -47,21 +43,21 @@ def with_rate_if_available(df: DataFrame, monthly: DataFrame | None, date: str)
 
 def unmatched_rate_count(enriched: DataFrame) -> DataFrame:
     """One row: how many records there are, and how many of them got no rate."""
-    return enriched.selectExpr(
-        "count(*) AS row_count", f"count_if({RATE} IS NULL) AS unmatched_count"
+    return enriched.agg(
+        F.count("*").alias("row_count"), F.count_if(F.isnull(RATE)).alias("unmatched_count")
     )
 
 
 def coverage_by_month(df: DataFrame, monthly: DataFrame, date: str) -> DataFrame:
     """Per month of the column ``date``: whether its records get a rate and, if not, why."""
-    months = with_month_key(df, date).groupBy("year_month").agg(F.expr("count(*) AS row_count"))
-    return _join_months(months, monthly).selectExpr(
-        "year_month",
-        f"""CASE
-            WHEN year_month IS NULL THEN 'no_date'
-            WHEN week_count IS NULL THEN 'month_absent'
-            WHEN {RATE} IS NULL THEN 'rate_missing'
-            ELSE 'matched' END AS status""",
-        "row_count",
-        f"if({RATE} IS NULL, row_count, 0) AS unmatched_count",
+    months = with_month_key(df, date).groupBy("year_month").agg(F.count("*").alias("row_count"))
+    status = (
+        F.when(F.isnull("year_month"), "no_date")
+        .when(F.isnull("week_count"), "month_absent")
+        .when(F.isnull(RATE), "rate_missing")
+        .otherwise("matched")
+    )
+    unmatched = F.when(F.isnull(RATE), F.col("row_count")).otherwise(0)
+    return _join_months(months, monthly).select(
+        "year_month", status.alias("status"), "row_count", unmatched.alias("unmatched_count")
     )

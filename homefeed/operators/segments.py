@@ -4,12 +4,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homefeed.functions.sql import rows_of
 from homefeed.operators.columns import select_existing
-from homefeed.operators.rules import keep, present
+from homefeed.operators.filters import present
+from homefeed.operators.skew import HotGroups
 from homefeed.operators.summaries import Measure, summarize
 from homefeed.schema import record_order
 
@@ -18,47 +18,49 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Segments:
-    """A way to divide the market, and what to measure in each part."""
+    """A way to divide the market, and what to measure in each part.
+
+    If the records are a stored table, pass its ``row_count``, so that they are not staged again.
+    """
 
     keys: Sequence[str]
     measures: Mapping[str, Measure]
 
-    def summary(self, df: DataFrame) -> DataFrame:
+    def summary(self, records: DataFrame, row_count: int | None = None) -> DataFrame:
         """One row per segment. A record that lacks a key is in none."""
-        return summarize(keep(df, present(*self.keys)), self.keys, self.measures)
+        keyed = records.where(present(*self.keys))
+        hot_groups = None if row_count is None else HotGroups.find(keyed, self.keys, row_count)
+        return summarize(keyed, self.keys, self.measures, hot_groups)
 
-    def report(self, df: DataFrame) -> DataFrame | None:
+    def report(self, records: DataFrame, row_count: int | None = None) -> DataFrame | None:
         """The summary sorted by its keys; ``None``, with a warning, if the data lacks a key."""
-        if absent := [key for key in self.keys if key not in df.columns]:
+        if absent := [key for key in self.keys if key not in records.columns]:
             log.warning("skipping a summary, because the data lacks %s", ", ".join(absent))
             return None
-        return self.summary(df).orderBy(*self.keys)
+        return self.summary(records, row_count).orderBy(*self.keys)
 
     def first(self, summary: DataFrame, count: int = 5) -> DataFrame:
         """The first segments of a summary in key order, which are not the largest."""
         return summary.orderBy(*self.keys).limit(count)
 
-    def drilldown(self, df: DataFrame) -> DataFrame:
+    def drilldown(self, records: DataFrame) -> DataFrame:
         """The summary at every ``depth``, from the whole market (0) down to all the keys.
 
         A record is left out only at the depths that use a key it lacks.
         """
-        given = {key: f"_given_{key}" for key in self.keys}
-        levels = rows_of(
-            {
-                "depth": str(depth),
-                "_complete": present(*(given[key] for key in self.keys[:depth])).sql,
-                **{key: given[key] if key in self.keys[:depth] else "NULL" for key in self.keys},
-            }
-            for depth in range(len(self.keys) + 1)
-        )
-        rows = df.withColumnsRenamed(given).selectExpr("*", levels).where("_complete")
-        return summarize(rows, ["depth", *self.keys], self.measures)
+        has_key = F.array(*(present(key) for key in self.keys), F.lit(False))
+        deepest = (F.array_position(has_key, False) - 1).cast("int")
+        by_depth = records.withColumn("depth", F.explode(F.sequence(F.lit(0), deepest)))
+        keys_in_use = {
+            key: F.when(F.col("depth") >= depth, F.col(key))
+            for depth, key in enumerate(self.keys, start=1)
+        }
+        return summarize(by_depth.withColumns(keys_in_use), ["depth", *self.keys], self.measures)
 
 
 def preview(df: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
     """The first records in feed order, numbered in ``row_no``, with the columns that exist."""
     order = record_order(df)
-    first = df.orderBy(*map(F.expr, order)).limit(count)
-    numbered = first.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS row_no", "*")
+    first = df.orderBy(*order).limit(count)
+    numbered = first.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
     return select_existing(numbered, ["row_no", *columns])

@@ -1,29 +1,31 @@
 """Finding the groups that are too large for one task, and joining in spite of them.
 
 One subtype holds most homes and one county a fifth of them, and a placeholder key, parcel or
-coordinate can hold any share. Operators use this module to give such groups a route of their own.
+coordinate can hold any share. Operators use this module to give such *hot* groups a route of their
+own. Every choice of route rests on a count of the actual rows, never on an estimate.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homefeed.functions.sql import quoted
+from homefeed.functions.expressions import all_of, quoted
 from homefeed.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from homefeed.storage.scratch import stage_measured
-from homefeed.storage.sizing import is_scan, is_small
+from homefeed.storage.scratch import stage_counted, stage_measured
 
 # Only the largest groups are tracked, at 12 bytes each, so the list can always be broadcast.
 # Any other group holds less than one part in this many of the table, and goes the ordinary route.
 MAX_HOT_GROUPS = 200_000
 
-_SHARE = "_share"
+SALT = "_salt"
 
+_BYTES_PER_FIELD = 8
 
-def _hash_of(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, columns))})"
+
+def _hash_of(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, columns))
 
 
 @dataclass(frozen=True)
@@ -44,75 +46,81 @@ class HotGroups:
     shares: DataFrame | None = None
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str]) -> "HotGroups":
-        """Count the groups, in one pass over the key columns."""
+    def find(cls, df: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotGroups":
+        """Count the groups, in one pass over the key columns of a stored table.
+
+        The pass is saved if the table is known to have no more than ``row_count`` rows, and even
+        all of those would fit one task.
+        """
         limit = MAX_GROUP_ROWS.get(df.sparkSession)
+        if row_count is not None and row_count <= limit:
+            return cls(keys)
         largest = (
-            df.groupBy(F.expr(f"{_hash_of(keys)} AS _group"))
-            .agg(F.expr(f"CAST(ceil(count(*) / {limit}) AS INT) AS _shares"))
+            df.groupBy(_hash_of(keys).alias("_group"))
+            .agg(F.ceil(F.count("*") / limit).cast("int").alias("_shares"))
             .where("_shares > 1")
             .orderBy(F.desc("_shares"))
             .limit(MAX_HOT_GROUPS)
         )
-        shares, measured = stage_measured(largest, total="coalesce(sum(_shares), 0)")
+        shares, measured = stage_measured(largest, total=F.coalesce(F.sum("_shares"), F.lit(0)))
         return cls(keys, measured["total"], shares)
 
     def __bool__(self) -> bool:
         return self.share_count > 0
 
-    def _with_shares(self, df: DataFrame, how: str) -> DataFrame:
-        hashed = df.selectExpr("*", f"{_hash_of(self.keys)} AS _group")
+    def _join_shares(self, df: DataFrame, how: str) -> DataFrame:
+        hashed = df.withColumn("_group", _hash_of(self.keys))
         return hashed.join(F.broadcast(self.shares), "_group", how).drop("_group")
 
     def ordinary_rows(self, df: DataFrame) -> DataFrame:
-        return self._with_shares(df, "left_anti") if self else df
+        return self._join_shares(df, "left_anti") if self else df
 
     def hot_rows(self, df: DataFrame) -> DataFrame:
-        return self._with_shares(df, "left_semi") if self else df.where("false")
+        return self._join_shares(df, "left_semi") if self else df.where("false")
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Salt the large side of a join: deal the rows of each hot group out over its shares.
 
-        The draw is no random number, so a task that runs again deals the same way.
+        The salt is a hash and no random number, so a task that runs again deals the same way.
         """
-        draw = f"hash(spark_partition_id(), {_hash_of(df.columns)})"
-        share = f"pmod({draw}, coalesce(_shares, 1)) AS {_SHARE}"
-        return self._with_shares(df, "left").selectExpr("*", share).drop("_shares")
+        draw = F.hash(F.spark_partition_id(), _hash_of(df.columns))
+        salt = F.pmod(draw, F.coalesce("_shares", F.lit(1)))
+        return self._join_shares(df, "left").withColumn(SALT, salt).drop("_shares")
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Salt the other side: repeat each row of a hot group once for every share."""
-        share = f"explode(sequence(0, coalesce(_shares, 1) - 1)) AS {_SHARE}"
-        return self._with_shares(df, "left").selectExpr("*", share).drop("_shares")
+        salts = F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1)
+        return self._join_shares(df, "left").withColumn(SALT, F.explode(salts)).drop("_shares")
 
 
-def with_hot_groups(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotGroups]:
-    """``df`` ready for several passes, and its hot groups. A small table has none."""
-    if is_small(df):
-        return df, HotGroups(keys)
-    if not is_scan(df):
-        df, measured = stage_measured(df, rows="count(*)")
-        if measured["rows"] <= MAX_GROUP_ROWS.get(df.sparkSession):
-            return df, HotGroups(keys)
-    return df, HotGroups.find(df, keys)
+def stage_with_hot_groups(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotGroups]:
+    """``df`` stored for several passes, and its hot groups. Select the needed columns first."""
+    staged, row_count = stage_counted(df)
+    return staged, HotGroups.find(staged, keys, row_count)
 
 
 def _null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    twins = {key: f"_twin_{place}" for place, key in enumerate(keys)}
-    same = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items())
-    return rows.join(other.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
+    twins = {key: f"_twin_{position}" for position, key in enumerate(keys)}
+    same_keys = all_of(F.equal_null(quoted(key), twin) for key, twin in twins.items())
+    return rows.join(other.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_count: int | None = None,
 ) -> DataFrame:
-    """A shuffle join in which ``rows`` may have hot keys and ``other`` has few rows per key.
+    """A shuffle join in which the stored ``rows`` may have hot keys and ``other`` has none.
 
-    A null key matches a null key. ``how`` is an inner join or any of the left ones.
+    A null key matches a null key. ``how`` is an inner join or any of the left ones, and
+    ``row_count`` is as for :meth:`HotGroups.find`.
     """
-    rows, hot = with_hot_groups(rows, keys)
-    if hot:
-        rows, other, keys = hot.spread(rows), hot.replicate(other), [*keys, _SHARE]
-    return _null_safe_join(rows, other.hint("merge"), keys, how).drop(_SHARE)
+    hot_groups = HotGroups.find(rows, keys, row_count)
+    if hot_groups:
+        rows, other, keys = hot_groups.spread(rows), hot_groups.replicate(other), [*keys, SALT]
+    return _null_safe_join(rows, other.hint("merge"), keys, how).drop(SALT)
 
 
 class Lookup:
@@ -120,14 +128,15 @@ class Lookup:
 
     def __init__(self, df: DataFrame, keys: Sequence[str]):
         self.keys = keys
-        text = [f"coalesce(octet_length({quoted(n)}), 0)" for n, t in df.dtypes if t == "string"]
-        row_bytes = " + ".join([str(8 + 8 * len(df.columns)), *text])
-        self.table, measured = stage_measured(df, size=f"coalesce(sum({row_bytes}), 0)")
+        texts = [quoted(name) for name, kind in df.dtypes if kind == "string"]
+        fixed_bytes = _BYTES_PER_FIELD * (1 + len(df.columns))
+        row_bytes = F.octet_length(F.concat_ws("", *texts)) + fixed_bytes
+        self.table, measured = stage_measured(df, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
         self.is_empty = measured["size"] == 0
         self._can_broadcast = measured["size"] <= MAX_BROADCAST_BYTES.get(df.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to this table: broadcast if it is small, else by :func:`salted_join`."""
+        """Join stored ``rows`` to this table: broadcast if it is small, else with salt."""
         if self._can_broadcast:
             return _null_safe_join(rows, F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how)

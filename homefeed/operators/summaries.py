@@ -1,120 +1,116 @@
-"""Grouped statistics, with exact medians and quantiles for groups of any size.
+"""Grouped and whole-table statistics, with exact medians and quantiles at any size.
 
-The groups are counted first. Those within ``spark.homefeed.maxGroupRows`` have their values sorted
-in one task; hot groups and whole tables go to :mod:`homefeed.operators.quantiles`.
+Rows are counted first. Only a group within ``spark.homefeed.maxGroupRows`` has its values sorted
+in one task; see :mod:`homefeed.operators.quantiles` for what happens to the others.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import double, quoted
-from homefeed.operators.columns import aggregate, union_by_name, with_columns
-from homefeed.operators.quantiles import (
-    Quantile,
-    columns_of,
-    group_quantiles,
-    interpolated,
-    table_quantiles,
-)
-from homefeed.operators.skew import with_hot_groups
-from homefeed.storage.sizing import is_small, rereadable
+from homefeed.functions.expressions import quoted
+from homefeed.operators.columns import union_by_name
+from homefeed.operators.quantiles import Quantile, quantiles_by_counting, quantiles_by_sorting
+from homefeed.operators.skew import HotGroups, stage_with_hot_groups
+from homefeed.session import MAX_GROUP_ROWS
 
 
 @dataclass(frozen=True)
 class Aggregate:
-    """A built-in aggregate of a SQL expression, such as ``Aggregate("max", "list_price")``."""
+    """A built-in aggregate of a column, such as ``Aggregate(F.max, "list_price")``, or of rows."""
 
-    function: str
-    value: str
+    function: Callable[[str], Column]
+    column: str | None
 
 
 Measure = Aggregate | Quantile
 
 
-def median(value: str) -> Quantile:
-    return Quantile(value, 0.5)
+def median(column: str) -> Quantile:
+    return Quantile(column, 0.5)
 
 
-def mean(value: str) -> Aggregate:
-    return Aggregate("avg", value)
+def mean(column: str) -> Aggregate:
+    return Aggregate(F.avg, column)
 
 
-def total(value: str) -> Aggregate:
-    return Aggregate("sum", value)
+def total(column: str) -> Aggregate:
+    return Aggregate(F.sum, column)
 
 
-def count(value: str = "1") -> Aggregate:
+def count(column: str | None = None) -> Aggregate:
     """The number of non-null values, by default of rows."""
-    return Aggregate("count", value)
+    return Aggregate(F.count, column)
 
 
-def count_where(condition: str) -> Aggregate:
-    return Aggregate("count_if", condition)
+def count_true(column: str) -> Aggregate:
+    return Aggregate(F.count_if, column)
 
 
-def summarize(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """One row per group with the named measures; one row in all without keys.
-
-    Null is a key like any other. Any shuffle behind ``df`` runs only once.
-    """
-    inputs: dict[str, str] = {}
-    aggregates: dict[str, str] = {}
-    quantiles: dict[str, Quantile] = {}
+def _split(measures: Mapping[str, Measure]) -> tuple[list[Column], dict[str, Quantile]]:
+    aggregates, quantiles = [], {}
     for name, measure in measures.items():
         if isinstance(measure, Quantile):
-            value = f"nanvl(CAST({measure.value} AS DOUBLE), NULL)"
-            column = inputs.setdefault(value, f"_input_{len(inputs)}")
-            quantiles[name] = Quantile(column, measure.fraction)
+            quantiles[name] = measure
         else:
-            column = inputs.setdefault(measure.value, f"_input_{len(inputs)}")
-            aggregates[name] = f"{measure.function}({column})"
-    rows = df.selectExpr(*keys, *(f"{value} AS {column}" for value, column in inputs.items()))
-    if not quantiles:
-        return aggregate(rows, keys, **aggregates)
-
-    if not keys and not is_small(rows):
-        summary = _summarize_table(rereadable(rows), aggregates, quantiles)
-    else:
-        rows, hot_groups = with_hot_groups(rows, keys)
-        summary = _summarize_bounded(hot_groups.ordinary_rows(rows), keys, aggregates, quantiles)
-        if hot_groups:
-            hot = _summarize_hot(hot_groups.hot_rows(rows), keys, aggregates, quantiles)
-            summary = summary.unionByName(hot)
-    return summary.selectExpr(*keys, *map(quoted, measures))
+            argument = quoted(measure.column) if measure.column else "*"
+            aggregates.append(measure.function(argument).alias(name))
+    return aggregates, quantiles
 
 
-def _summarize_table(
-    rows: DataFrame, aggregates: Mapping[str, str], quantiles: Mapping[str, Quantile]
+def summarize(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Measure],
+    hot_groups: HotGroups | None = None,
 ) -> DataFrame:
-    one_row = aggregate(rows, [], **aggregates) if aggregates else rows.sparkSession.sql("VALUES 1")
-    return with_columns(one_row, table_quantiles(rows, quantiles))
+    """One row per group with the named measures. Null is a key like any other.
 
+    For quantiles the needed columns are staged and searched for hot groups, unless ``df`` is a
+    stored table whose ``hot_groups`` are given.
+    """
+    aggregates, quantiles = _split(measures)
+    if not quantiles:
+        return df.groupBy(*keys).agg(*aggregates)
+    if hot_groups is None:
+        inputs = [measure.column for measure in measures.values() if measure.column]
+        needed = df.select(*map(quoted, dict.fromkeys([*keys, *inputs])))
+        df, hot_groups = stage_with_hot_groups(needed, keys)
 
-def _summarize_bounded(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Mapping[str, str],
-    quantiles: Mapping[str, Quantile],
+    summary = quantiles_by_sorting(hot_groups.ordinary_rows(df), keys, quantiles, aggregates)
+    if hot_groups:
+        hot = _summarize_large(hot_groups.hot_rows(df), keys, quantiles, aggregates)
+        summary = summary.unionByName(hot)
+    return summary.select(*keys, *map(quoted, measures))
+
+
+def summarize_table(
+    table: DataFrame, measures: Mapping[str, Measure], row_count: int | None = None
 ) -> DataFrame:
-    """For groups known to fit a task. Sorting is about twice as fast as ``percentile``."""
-    lists = {name: f"sort_array(collect_list({name}))" for name in columns_of(quantiles)}
-    picks = {}
-    for name, quantile in quantiles.items():
-        rank = f"(size({quantile.value}) - 1) * {double(quantile.fraction)}"
-        low, high = (f"get({quantile.value}, int({whole}({rank})))" for whole in ("floor", "ceil"))
-        picks[name] = interpolated(rank, low, high)
-    return with_columns(aggregate(rows, keys, **aggregates, **lists), picks).drop(*lists)
+    """One row with the named measures of a stored table, which may be read several times.
+
+    Giving ``row_count``, or any number that the table's rows do not exceed, saves counting them.
+    """
+    aggregates, quantiles = _split(measures)
+    if not quantiles:
+        return table.agg(*aggregates)
+    if row_count is None:
+        row_count = table.count()
+    fits_one_task = row_count <= MAX_GROUP_ROWS.get(table.sparkSession)
+    method = quantiles_by_sorting if fits_one_task else _summarize_large
+    return method(table, [], quantiles, aggregates).select(*map(quoted, measures))
 
 
-def _summarize_hot(
+def _summarize_large(
     rows: DataFrame,
     keys: Sequence[str],
-    aggregates: Mapping[str, str],
     quantiles: Mapping[str, Quantile],
+    aggregates: Sequence[Column],
 ) -> DataFrame:
     # The row count gives a row to groups that have no value to rank.
-    plain = aggregate(rows, keys, _rows="count(*)", **aggregates)
-    halves = union_by_name([plain, group_quantiles(rows, keys, quantiles)])
-    return aggregate(halves, keys, **{n: f"max({quoted(n)})" for n in (*aggregates, *quantiles)})
+    plain = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates).drop("_rows")
+    halves = union_by_name([plain, quantiles_by_counting(rows, keys, quantiles)])
+    merged = [F.max(quoted(name)).alias(name) for name in halves.columns if name not in keys]
+    return halves.groupBy(*keys).agg(*merged)

@@ -9,38 +9,38 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from homefeed.functions.cells import finite
-from homefeed.functions.sql import double, quoted
-from homefeed.operators.columns import aggregate, union_by_name
+from homefeed.functions.expressions import column, named
+from homefeed.operators.columns import union_by_name
 from homefeed.operators.outliers import IQR_FACTOR, Fences
-from homefeed.operators.quantiles import value_at, with_ranks
-from homefeed.operators.skew import Lookup, with_hot_groups
+from homefeed.operators.quantiles import value_at
+from homefeed.operators.skew import HotGroups, Lookup, stage_with_hot_groups
+from homefeed.operators.windows import GroupWindow
 from homefeed.storage.scratch import stage
 
 _QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
-_RESULT = {"value_count": "bigint", "kept_count": "bigint", "trims": "int"} | dict.fromkeys(
-    _QUARTILES, "double"
+_RESULT = (
+    "value_count bigint, kept_count bigint, trims int, q1 double, median_value double, q3 double"
 )
 
 
 def trim_until_stable(
-    df: DataFrame, keys: Sequence[str], column: str, factor: float = IQR_FACTOR
+    df: DataFrame, keys: Sequence[str], name: str, factor: float = IQR_FACTOR
 ) -> DataFrame:
     """Per group: its values, those kept, the ``trims`` that removed some, and the final figures.
 
     Those are the quartiles and the fences of the kept values. A row without a key is left out.
     """
-    values = df.selectExpr(*keys, f"{finite(quoted(column))} AS value").dropna()
-    distinct = aggregate(values, values.columns, copies="count(*)")
-    distinct, hot_groups = with_hot_groups(distinct, keys)
+    values = df.select(*keys, finite(column(name).cast("double")).alias("value")).dropna()
+    distinct = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    distinct, hot_groups = stage_with_hot_groups(distinct, keys)
     trimmed = _trim_ordinary(hot_groups.ordinary_rows(distinct), keys, factor)
     if hot_groups:
-        trimmed = trimmed.unionByName(_trim_hot(hot_groups.hot_rows(distinct), keys, factor))
-    fences = Fences(factor=factor)
-    return trimmed.selectExpr(
-        "*", f"{fences.lower} AS lower_fence", f"{fences.upper} AS upper_fence"
-    )
+        trimmed = trimmed.unionByName(_trim_hot(_ranked(distinct, hot_groups), keys, factor))
+    return trimmed.withColumns(Fences.of_row(factor).as_columns())
 
 
 def _trim_ordinary(distinct: DataFrame, keys: Sequence[str], factor: float) -> DataFrame:
@@ -56,8 +56,7 @@ def _trim_ordinary(distinct: DataFrame, keys: Sequence[str], factor: float) -> D
                 return pd.DataFrame([(*key, *counts, q1, median, q3)])
             kept, trims = kept[inside], trims + 1
 
-    types = dict(distinct.select(*keys).dtypes) | _RESULT
-    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    schema = StructType([*distinct.select(*keys).schema, *StructType.fromDDL(_RESULT)])
     return distinct.groupBy(*keys).applyInPandas(trim, schema)
 
 
@@ -69,25 +68,38 @@ def _weighted_quartiles(values: np.ndarray, copies: np.ndarray) -> np.ndarray:
     return np.where(low == high, low, (above - rank) * low + (rank - below) * high)
 
 
-def _trim_hot(distinct: DataFrame, keys: Sequence[str], factor: float) -> DataFrame:
-    """The other groups are ranked once; each trim is then two aggregations over the ranks."""
-    ranked = stage(with_ranks(distinct, keys))
-    stretch = {"value_count": "sum(copies)", "trims": "0", "low": "0L", "high": "max(last_rank)"}
-    quartiles = {
-        name: value_at(f"(high - low) * {double(fraction)}", offset="low")
-        for name, fraction in _QUARTILES.items()
-    }
-    stays = f"first_rank BETWEEN low AND high AND {Fences(factor=factor).contain('value').sql}"
-    moving = Lookup(aggregate(ranked, keys, **stretch), keys)
-    settled = []
+def _ranked(distinct: DataFrame, hot_groups: HotGroups) -> DataFrame:
+    """The values of the hot groups, each with the ranks, from 0, that its copies cover."""
+    counting = GroupWindow(hot_groups.keys, ["value"], running={"through": "copies"})
+    ranks = {"first_rank": F.col("through") - F.col("copies"), "last_rank": F.col("through") - 1}
+    return stage(counting.apply(hot_groups.hot_rows(distinct), hot_groups).withColumns(ranks))
+
+
+def _trim_hot(ranked: DataFrame, keys: Sequence[str], factor: float) -> DataFrame:
+    """Each trim is two aggregations over the ranks; ``low`` and ``high`` are the ranks kept."""
+    low, high = F.col("low"), F.col("high")
+    quartiles = {name: value_at((high - low) * share, low) for name, share in _QUARTILES.items()}
+    stays = F.col("first_rank").between(low, high) & Fences.of_row(factor).contain("value")
+    whole_groups = ranked.groupBy(*keys).agg(
+        F.sum("copies").alias("value_count"),
+        F.lit(0).alias("trims"),
+        F.min("first_rank").alias("low"),
+        F.max("last_rank").alias("high"),
+    )
+    moving, settled = Lookup(whole_groups, keys), []
     while not moving.is_empty:
-        fenced = Lookup(aggregate(moving.join(ranked), moving.table.columns, **quartiles), keys)
-        ends = {"new_low": "min(first_rank)", "new_high": "max(last_rank)"}
-        after = stage(aggregate(fenced.join(ranked).where(stays), fenced.table.columns, **ends))
-        unchanged = "new_low = low AND new_high = high"
-        settled.append(after.where(unchanged).selectExpr("*", "high - low + 1 AS kept_count"))
-        narrowed = after.where(f"NOT ({unchanged})").selectExpr(
+        fitted = moving.join(ranked).groupBy(*moving.table.columns).agg(*named(quartiles))
+        fenced = Lookup(fitted, keys)
+        trimmed = stage(
+            fenced.join(ranked)
+            .where(stays)
+            .groupBy(*fenced.table.columns)
+            .agg(F.min("first_rank").alias("new_low"), F.max("last_rank").alias("new_high"))
+        )
+        settled.append(trimmed.where("new_low = low AND new_high = high"))
+        narrowed = trimmed.where("new_low > low OR new_high < high").selectExpr(
             *keys, "value_count", "trims + 1 AS trims", "new_low AS low", "new_high AS high"
         )
         moving = Lookup(narrowed, keys)
-    return union_by_name(settled).select(*keys, *_RESULT)
+    kept_count = (high - low + 1).alias("kept_count")
+    return union_by_name(settled).select(*keys, "value_count", kept_count, "trims", *_QUARTILES)

@@ -8,34 +8,31 @@ carries what each slice needs to know about its neighbours.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homefeed.operators.columns import aggregate, with_columns
-from homefeed.operators.skew import HotGroups, Lookup, with_hot_groups
+from homefeed.functions.expressions import named
+from homefeed.operators.skew import HotGroups, Lookup, stage_with_hot_groups
 from homefeed.storage.scratch import stage
-from homefeed.storage.sizing import rereadable
 
 # Slices are hashed to tasks, so several per task even out the load.
 _SLICES_PER_TASK = 4
 
 
-def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
-    """A plain ``OVER`` clause. It suits partitions of bounded size, such as a county's months."""
-    ordering = f"ORDER BY {', '.join(order)}" if order else ""
-    return f"OVER (PARTITION BY {', '.join(partition)} {ordering} {frame})"
-
-
 def first_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1 in the column ``rank``.
 
     Spark plans this filter as a group limit on both sides of the shuffle. So a group sends at most
     ``count`` rows per input partition, however many it has.
     """
-    ranked = df.selectExpr("*", f"row_number() {over(keys, order)} AS {rank}")
-    return ranked.where(f"{rank} <= {count}")
+    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= count)
+
+
+def _carried(name: str) -> str:
+    return f"_carried_{name}"
 
 
 @dataclass(frozen=True)
@@ -43,73 +40,82 @@ class GroupWindow:
     """New columns computed within each group of ``keys``. Each mapping is ``name: expression``.
 
     Attributes:
-        order: expressions that sort a group's rows, ascending and without ties.
-        running: sums up to and including the row; ``"1"`` numbers the rows.
+        order: what sorts a group's rows, ascending and without ties.
+        running: sums up to and including the row; ``F.lit(1)`` numbers the rows.
         previous: values of the row before, null for the first.
         following: values of the row after, null for the last.
-        overall: aggregates over the whole group, such as ``"max(feed_pos)"``.
+        overall: aggregates over the whole group, such as ``F.max("feed_pos")``.
     """
 
     keys: Sequence[str]
-    order: Sequence[str] = ()
-    running: Mapping[str, str] = field(default_factory=dict)
-    previous: Mapping[str, str] = field(default_factory=dict)
-    following: Mapping[str, str] = field(default_factory=dict)
-    overall: Mapping[str, str] = field(default_factory=dict)
+    order: Sequence[Column | str] = ()
+    running: Mapping[str, Column | str] = field(default_factory=dict)
+    previous: Mapping[str, Column | str] = field(default_factory=dict)
+    following: Mapping[str, Column | str] = field(default_factory=dict)
+    overall: Mapping[str, Column] = field(default_factory=dict)
 
     def apply(self, df: DataFrame, hot_groups: HotGroups | None = None) -> DataFrame:
-        """Add the columns. Passing ``hot_groups`` that are already known saves the search."""
+        """Add the columns.
+
+        ``df`` is staged and searched for hot groups, unless it is a stored table whose
+        ``hot_groups`` are given.
+        """
         if hot_groups is None:
-            df, hot_groups = with_hot_groups(df, self.keys)
-        ordered = self._within(self.keys)
-        totals = {name: f"{value} {over(self.keys)}" for name, value in self.overall.items()}
+            df, hot_groups = stage_with_hot_groups(df, self.keys)
+        ordered = self._ordered_columns(self.keys)
+        whole_group = Window.partitionBy(*self.keys)
+        overall = {name: value.over(whole_group) for name, value in self.overall.items()}
+        ordinary = hot_groups.ordinary_rows(df).withColumns(ordered | overall)
         if not hot_groups:
-            return with_columns(df, ordered | totals)
-
-        df = rereadable(df)
-        ordinary, hot = hot_groups.ordinary_rows(df), hot_groups.hot_rows(df)
-        windowed = self._by_slices(hot, hot_groups.share_count) if ordered else hot
-        if totals:
-            windowed = Lookup(aggregate(hot, self.keys, **self.overall), self.keys).join(windowed)
-        return with_columns(ordinary, ordered | totals).unionByName(windowed)
-
-    def _within(self, partition: Sequence[str]) -> dict[str, str]:
-        along = over(partition, self.order)
-        so_far = over(partition, self.order, "ROWS UNBOUNDED PRECEDING")
+            return ordinary
+
+        hot = hot_groups.hot_rows(df)
+        if overall:
+            hot = Lookup(hot.groupBy(*self.keys).agg(*named(self.overall)), self.keys).join(hot)
+        if ordered:
+            hot = self._apply_by_slices(hot, hot_groups.share_count)
+        return ordinary.unionByName(hot)
+
+    def _ordered_columns(self, partition: Sequence[str]) -> dict[str, Column]:
+        """The columns that depend on the order, as plain windows over ``partition``."""
+        along = Window.partitionBy(*partition).orderBy(*self.order)
+        so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            {name: f"sum({value}) {so_far}" for name, value in self.running.items()}
-            | {name: f"lag({value}) {along}" for name, value in self.previous.items()}
-            | {name: f"lead({value}) {along}" for name, value in self.following.items()}
+            {name: F.sum(value).over(so_far) for name, value in self.running.items()}
+            | {name: F.lag(value).over(along) for name, value in self.previous.items()}
+            | {name: F.lead(value).over(along) for name, value in self.following.items()}
         )
 
-    def _by_slices(self, hot: DataFrame, share_count: int) -> DataFrame:
+    def _apply_by_slices(self, hot: DataFrame, share_count: int) -> DataFrame:
         tasks = int(hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sort_keys = [F.expr(key) for key in (*self.keys, *self.order)]
-        ranges = hot.repartitionByRange(min(share_count, _SLICES_PER_TASK * tasks), *sort_keys)
+        slice_count = _SLICES_PER_TASK * min(share_count, tasks)
+        ranges = hot.repartitionByRange(slice_count, *self.keys, *self.order)
         # Staging fixes the slices; Spark would choose new range bounds for every pass.
-        sliced = stage(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+        sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()))
 
         partition = [*self.keys, "_slice"]
-        columns = self._within(partition)
+        along = Window.partitionBy(*partition).orderBy(*self.order)
+        columns = self._ordered_columns(partition)
         for name in self.running:
-            here, before = columns[name], f"_carried_{name}"
-            columns[name] = f"coalesce({here} + {before}, {here}, {before})"
-        for names, neighbour in ((self.previous, "lag"), (self.following, "lead")):
-            at_edge = f"{neighbour}(_slice) {over(partition, self.order)} IS NULL"
+            here, before = columns[name], F.col(_carried(name))
+            columns[name] = F.coalesce(here + before, here, before)
+        for names, neighbour in ((self.previous, F.lag), (self.following, F.lead)):
+            at_edge = neighbour("_slice").over(along).isNull()
             for name in names:
-                columns[name] = f"if({at_edge}, _carried_{name}, {columns[name]})"
-        carried = Lookup(self._carried(sliced), partition).join(sliced)
-        return with_columns(carried, columns).drop("_slice", *(f"_carried_{n}" for n in columns))
+                columns[name] = F.when(at_edge, F.col(_carried(name))).otherwise(columns[name])
+        joined = Lookup(self._across_slices(sliced), partition).join(sliced)
+        return joined.withColumns(columns).drop("_slice", *map(_carried, columns))
 
-    def _carried(self, sliced: DataFrame) -> DataFrame:
+    def _across_slices(self, sliced: DataFrame) -> DataFrame:
         """Per group and slice: the sums before it and the values on either side of it."""
-        position = f"struct({', '.join(self.order)})"
-        across = over(self.keys, ["_slice"])
-        before = over(self.keys, ["_slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        carried = (
-            {name: f"sum(sum({value})) {before}" for name, value in self.running.items()}
-            | {n: f"lag(max_by({v}, {position})) {across}" for n, v in self.previous.items()}
-            | {n: f"lead(min_by({v}, {position})) {across}" for n, v in self.following.items()}
-        )
-        named = {f"_carried_{name}": value for name, value in carried.items()}
-        return aggregate(sliced, [*self.keys, "_slice"], **named)
+        position = F.struct(*self.order)
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+        carried = {}
+        for name, value in self.running.items():
+            carried[_carried(name)] = F.sum(F.sum(value)).over(earlier_slices)
+        for name, value in self.previous.items():
+            carried[_carried(name)] = F.lag(F.max_by(value, position)).over(slices)
+        for name, value in self.following.items():
+            carried[_carried(name)] = F.lead(F.min_by(value, position)).over(slices)
+        return sliced.groupBy(*self.keys, "_slice").agg(*named(carried))

@@ -6,46 +6,49 @@ so a bad new record hides a good old one.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from homefeed.functions.expressions import all_of
 from homefeed.operators.columns import require_columns, select_existing
 from homefeed.operators.dedup import keep_last
+from homefeed.operators.filters import (
+    CALIFORNIA_LONGITUDES,
+    is_residential,
+    longitude_band,
+    none_set,
+    numeric_bounds,
+    present,
+)
 from homefeed.operators.flags import (
+    CALIFORNIA,
     COORDINATE_FLAGS,
-    LISTING_TIMELINE_FLAGS,
+    NEGATIVE_TIMELINE_FLAG,
     REGION_FLAG,
+    Region,
     add_flags,
+    coordinate_flags,
     flag_counts,
-    in_region,
-    sale_timeline_flags,
+    timeline_flags,
 )
-from homefeed.operators.funnel import EVERY_ROW, stage_funnel
-from homefeed.operators.outliers import OUTLIER_FLAGS, iqr_fences, within_fences
+from homefeed.operators.funnel import intake, stage_funnel
+from homefeed.operators.outliers import SCREENED_COLUMNS, iqr_fences, within_fences
 from homefeed.operators.parsing import parse_dates
-from homefeed.operators.rules import (
-    RESIDENTIAL,
-    Rule,
-    all_of,
-    by_flags,
-    keep,
-    longitude_band,
-    numeric_bounds,
-    present,
-)
-from homefeed.schema import CLOSED, CONTRACTED, KEY, LISTING, SOLD
-from homefeed.storage.scratch import stage
+from homefeed.schema import CLOSED, CONTRACTED, KEY, LISTED, LISTING, SOLD
+from homefeed.storage.scratch import stage_counted
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """Each key's newest residential record, with its dates parsed. Null keys count as one."""
-    require_columns(records, [KEY])
-    return keep_last(parse_dates(keep(records, RESIDENTIAL)))
+def keyed_residential(records: DataFrame) -> DataFrame:
+    """The residential records that have a key, repeats included."""
+    return records.where(is_residential() & present(KEY))
 
 
-def keyed_records(records: DataFrame) -> DataFrame:
-    """:func:`current_records` without the null key."""
-    return current_records(keep(records, present(KEY)))
+def current_records(records: DataFrame) -> DataFrame:
+    """Each key's newest residential record, with its dates parsed. Null keys count as one."""
+    require_columns(records, [KEY, "property_type"])
+    return parse_dates(keep_last(records.where(is_residential())))
 
 
 @dataclass(frozen=True)
@@ -54,25 +57,64 @@ class Cleaning:
 
     Attributes:
         feed: ``sold`` or ``listing``.
-        usable: what a record needs to count at all. Gaps are filled from these records.
-        flags: the flag columns to add.
-        stages: the named filters that follow, in order. They may test the flags.
+        essential: what a record needs to count at all. Gaps are filled from such records.
+        date_order: per timeline flag, the date that should come first and the one to follow it.
+        also_required: what else a clean record must have.
+        positive: numbers that must be present and above zero.
+        non_negative: numbers that must be present and not below zero.
+        removes_flagged: whether timeline and location errors remove a record or only mark it.
+        region: where a home must lie; ``None`` for anywhere.
+        longitudes: if given, a last stage removes the homes outside this band, and those whose
+            size or days on the market are present but impossible.
     """
 
     feed: str
-    usable: Rule
-    flags: Mapping[str, Rule]
-    stages: Mapping[str, Rule]
+    essential: tuple[str, ...]
+    date_order: Mapping[str, tuple[str, str]]
+    also_required: tuple[str, ...] = ()
+    positive: tuple[str, ...] = ()
+    non_negative: tuple[str, ...] = ()
+    removes_flagged: bool = True
+    region: Region | None = CALIFORNIA
+    longitudes: tuple[float, float] | None = None
 
     @property
-    def passed(self) -> Rule:
+    def needed_columns(self) -> list[str]:
+        """The columns of the feed that the rules read."""
+        always = [KEY, "property_type", "latitude", "longitude", "living_area", "days_on_market"]
+        values = [*self.essential, *self.also_required, *self.positive, *self.non_negative]
+        dates = [date for pair in self.date_order.values() for date in pair]
+        address = ["state_or_province", "postal_code"] if self.region else []
+        return list(dict.fromkeys(always + values + dates + address))
+
+    @cached_property
+    def flags(self) -> dict[str, Column]:
+        """The flag columns to add."""
+        flags = timeline_flags(self.date_order) | coordinate_flags()
+        if self.region:
+            flags[REGION_FLAG] = self.region.contains_home()
+        return flags
+
+    @cached_property
+    def stages(self) -> dict[str, Column]:
+        """The named filters that a flagged record must pass, in order."""
+        stages = {"required": present(*self.essential, *self.also_required)}
+        if self.positive or self.non_negative:
+            stages["numeric"] = numeric_bounds(self.positive, self.non_negative)
+        if self.removes_flagged:
+            in_region = F.col(REGION_FLAG) if self.region else F.lit(True)
+            stages["timeline"] = none_set([*self.date_order, NEGATIVE_TIMELINE_FLAG])
+            stages["location"] = none_set(COORDINATE_FLAGS) & in_region
+        if self.longitudes:
+            possible = numeric_bounds(["living_area"], ["days_on_market"], allow_null=True)
+            stages["bounds"] = possible & longitude_band(self.longitudes)
+        return stages
+
+    @cached_property
+    def passes(self) -> Column:
+        """Whether a flagged record passes every stage."""
         return all_of(self.stages.values())
 
-    @property
-    def needed_columns(self) -> set[str]:
-        rules = all_of([RESIDENTIAL, self.usable, self.passed, *self.flags.values()])
-        return set(rules.columns) - set(self.flags)
-
     def flag(self, records: DataFrame) -> DataFrame:
         """The current records with their flags, none removed for breaking a rule."""
         require_columns(records, self.needed_columns)
@@ -85,87 +127,58 @@ class Cleaning:
         the verdict travels.
         """
         require_columns(records, self.needed_columns)
-        flagged = add_flags(parse_dates(keep(records, RESIDENTIAL, present(KEY))), self.flags)
-        judged = flagged.selectExpr("*", f"{self.passed.holds} AS _passes")
+        flagged = add_flags(parse_dates(keyed_residential(records)), self.flags)
+        judged = flagged.withColumn("_passes", self.passes)
         return keep_last(judged).where("_passes").drop("_passes")
 
     def flag_counts(self, flagged: DataFrame) -> DataFrame:
         """How often each flag is set among the flagged records that have the required values."""
-        return flag_counts(keep(flagged, self.stages["required"]), self.flags)
+        return flag_counts(flagged.where(self.stages["required"]), self.flags)
 
-    def funnel(self, records: DataFrame, flagged: DataFrame, **later_stages: Rule) -> DataFrame:
+    def funnel(self, records: DataFrame, flagged: DataFrame, **later_stages: Column) -> DataFrame:
         """The rows left by each stage, from the raw ``records`` to the last of ``later_stages``."""
-        return stage_funnel(
-            (records, {"input": EVERY_ROW, "residential": RESIDENTIAL}),
-            (flagged, {"latest": EVERY_ROW, **self.stages, **later_stages}),
-        )
+        after_deduplication = {"latest": F.lit(True), **self.stages, **later_stages}
+        return stage_funnel(intake(records), (flagged, after_deduplication))
 
     def funnel_without_outliers(self, records: DataFrame) -> DataFrame:
         """The whole funnel of a feed, down to the clean records that are no outliers."""
-        tested = dict.fromkeys([*self.passed.columns, *OUTLIER_FLAGS])
-        flagged = stage(select_existing(self.flag(records), tested))
-        fences = iqr_fences(keep(flagged, self.passed))
+        tested = [*self.needed_columns, *self.flags, *SCREENED_COLUMNS]
+        flagged, row_count = stage_counted(select_existing(self.flag(records), tested))
+        fences = iqr_fences(flagged.where(self.passes), row_count=row_count)
         return self.funnel(records, flagged, no_outliers=within_fences(fences))
 
 
 _COUNTS = ("days_on_market", "bedrooms_total", "bathrooms_total_integer")
-_LOCATION_FLAGS = {**COORDINATE_FLAGS, REGION_FLAG: in_region()}
-
-GOOD_COORDINATES = by_flags(reject=list(COORDINATE_FLAGS))
-INSIDE_REGION = by_flags(require=[REGION_FLAG])
-
-_USABLE_SALE = present(KEY, "close_price", CLOSED, "city")
-_SALE_NUMBERS = numeric_bounds(positive=["close_price", "living_area"], non_negative=_COUNTS)
 
 SALES = Cleaning(
     feed=SOLD,
-    usable=_USABLE_SALE,
-    flags=sale_timeline_flags() | _LOCATION_FLAGS,
-    stages={
-        "required": _USABLE_SALE,
-        "numeric": _SALE_NUMBERS,
-        "timeline": by_flags(reject=list(sale_timeline_flags())),
-        "location": GOOD_COORDINATES & INSIDE_REGION,
+    essential=(KEY, "close_price", CLOSED, "city"),
+    date_order={
+        "listing_after_close_flag": (LISTED, CLOSED),
+        "purchase_after_close_flag": (CONTRACTED, CLOSED),
     },
+    positive=("close_price", "living_area"),
+    non_negative=_COUNTS,
 )
 
 # A home must have been listed before its offer was accepted, not just before it closed.
 SALES_LISTED_BEFORE_CONTRACT = replace(
-    SALES, flags=sale_timeline_flags(listed_before=CONTRACTED) | _LOCATION_FLAGS
+    SALES, date_order={**SALES.date_order, "listing_after_close_flag": (LISTED, CONTRACTED)}
 )
 
 # Timeline and coordinate errors are marked but stay, and any region will do.
-SALES_WITH_ERRORS_KEPT = replace(
-    SALES,
-    flags=sale_timeline_flags(listed_before=CONTRACTED) | COORDINATE_FLAGS,
-    stages={"required": _USABLE_SALE, "numeric": _SALE_NUMBERS},
-)
-
-_USABLE_LISTING = present(KEY, "list_price", "city")
-_COMPLETE_LISTING = _USABLE_LISTING & present("living_area")
-_LISTING_NUMBERS = numeric_bounds(positive=["list_price", "living_area"], non_negative=_COUNTS)
+SALES_WITH_ERRORS_KEPT = replace(SALES_LISTED_BEFORE_CONTRACT, removes_flagged=False, region=None)
 
 # A listing may be unpriced at zero, or too new to have days on the market.
 LISTINGS = Cleaning(
     feed=LISTING,
-    usable=_USABLE_LISTING,
-    flags=LISTING_TIMELINE_FLAGS | _LOCATION_FLAGS,
-    stages={
-        "required": _COMPLETE_LISTING,
-        "timeline": by_flags(reject=list(LISTING_TIMELINE_FLAGS)),
-        "location": GOOD_COORDINATES & INSIDE_REGION,
-        "bounds": numeric_bounds(["living_area"], ["days_on_market"], allow_null=True)
-        & longitude_band(),
-    },
+    essential=(KEY, "list_price", "city"),
+    date_order={"contract_before_listing_flag": (LISTED, CONTRACTED)},
+    also_required=("living_area",),
+    longitudes=CALIFORNIA_LONGITUDES,
 )
 
 # Listings are held to the same numeric bounds as sales.
-LISTINGS_STRICT = replace(
-    LISTINGS, stages={"required": _COMPLETE_LISTING, "numeric": _LISTING_NUMBERS, **LISTINGS.stages}
-)
+LISTINGS_STRICT = replace(LISTINGS, positive=("list_price", "living_area"), non_negative=_COUNTS)
 
-LISTINGS_WITH_ERRORS_KEPT = replace(
-    LISTINGS,
-    flags=LISTING_TIMELINE_FLAGS | COORDINATE_FLAGS,
-    stages={"required": _COMPLETE_LISTING, "numeric": _LISTING_NUMBERS, "bounds": longitude_band()},
-)
+LISTINGS_WITH_ERRORS_KEPT = replace(LISTINGS_STRICT, removes_flagged=False, region=None)

@@ -1,12 +1,13 @@
 """Merging a drop folder's files, whatever their layouts, into single tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homefeed.functions.dates import month_start
-from homefeed.operators.columns import add_absent_columns, aggregate
-from homefeed.operators.funnel import EVERY_ROW, stage_funnel
+from homefeed.operators.columns import add_absent_columns
+from homefeed.operators.filters import is_residential
+from homefeed.operators.funnel import intake, stage_funnel
 from homefeed.operators.parsing import parse_dates
-from homefeed.operators.rules import RESIDENTIAL, keep
 from homefeed.schema import FEED_DATE, KEY, RECORD_TYPES, by_feed
 from homefeed.sources.exports import Exports
 from homefeed.storage.outputs import deliver, write_table
@@ -19,10 +20,10 @@ def run_consolidation(exports: Exports, feed: str, output: str) -> DataFrame:
     Also reports each file's records, the skipped files, and the rows before and after the filter.
     """
     records = stage(add_absent_columns(exports.records(feed), {"property_type": "string"}))
-    residential = keep(records, RESIDENTIAL)
+    residential = records.where(is_residential())
     outputs = {
         "residential": residential,
-        "stage_counts": stage_funnel((records, {"input": EVERY_ROW, "residential": RESIDENTIAL})),
+        "stage_counts": stage_funnel(intake(records)),
         **exports.reports(feed),
     }
     deliver(records.sparkSession, output, outputs, as_csv=["residential"])
@@ -36,18 +37,20 @@ def run_staging(exports: Exports, output: str) -> DataFrame:
     """
     records = exports.records()
     dated = parse_dates(add_absent_columns(records, dict.fromkeys(FEED_DATE.values(), "string")))
-    by_month = dated.selectExpr("*", f"{month_start(by_feed(FEED_DATE))} AS year_month")
+    by_month = dated.withColumn("year_month", month_start(by_feed(FEED_DATE)))
     deliver(records.sparkSession, output, exports.reports())
     return write_table(by_month, f"{output}/records", partition_by=["feed", "year_month"])
 
 
 def partition_totals(staged: DataFrame) -> DataFrame:
     """Control totals for each partition of the table that :func:`run_staging` writes."""
-    return aggregate(
-        add_absent_columns(staged, RECORD_TYPES),
-        ["feed", "year_month"],
-        record_count="count(*)",
-        file_count="count(DISTINCT file_path)",
-        key_count=f"count(DISTINCT {KEY})",
-        list_price_total="sum(list_price)",
+    return (
+        add_absent_columns(staged, RECORD_TYPES)
+        .groupBy("feed", "year_month")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct("file_path").alias("file_count"),
+            F.count_distinct(KEY).alias("key_count"),
+            F.sum("list_price").alias("list_price_total"),
+        )
     )

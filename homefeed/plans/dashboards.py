@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from homefeed.operators import metrics
 from homefeed.operators.columns import drop_suffix_columns, require_columns
 from homefeed.operators.completeness import null_report, sparse_columns
+from homefeed.operators.filters import is_residential, present
 from homefeed.operators.impute import fill_gaps
 from homefeed.operators.outliers import (
-    OUTLIER_FLAGS,
+    SCREENED_COLUMNS,
     Fences,
     flag_outliers,
     iqr_fences,
@@ -21,7 +22,6 @@ from homefeed.operators.outliers import (
 )
 from homefeed.operators.parsing import parse_dates
 from homefeed.operators.rates import monthly_mean, unmatched_rate_count, with_monthly_rate
-from homefeed.operators.rules import RESIDENTIAL, keep
 from homefeed.operators.segments import Segments
 from homefeed.plans import cleaning
 from homefeed.plans.segments import LISTING_SEGMENTS, SALE_SEGMENTS
@@ -31,7 +31,7 @@ from homefeed.sources.export_format import ExportFormat
 from homefeed.sources.exports import Exports
 from homefeed.sources.rates import read_rate_series
 from homefeed.storage.outputs import deliver
-from homefeed.storage.scratch import stage
+from homefeed.storage.scratch import stage, stage_counted
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,7 @@ class FeedTables:
         export: ``final`` without the columns that are sparse among the residential records.
         null_report: the missing values among the residential records, per column.
         fences: the fences of the outlier step, per column.
+        current_count: the rows of ``current``, which the next three do not exceed.
     """
 
     current: DataFrame
@@ -53,6 +54,7 @@ class FeedTables:
     export: DataFrame
     null_report: DataFrame
     fences: Mapping[str, Fences]
+    current_count: int
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ class FeedJob:
     add_metrics: Callable[[DataFrame], DataFrame]
     metric_inputs: tuple[str, ...]
     segments: Mapping[str, Segments]
-    screened: tuple[str, ...] = tuple(OUTLIER_FLAGS)
+    screened: tuple[str, ...] = SCREENED_COLUMNS
     outliers: Literal["flag", "remove"] = "flag"
 
     @property
@@ -83,43 +85,51 @@ class FeedJob:
         """Build the tables from stored ``records``. Whole rows are shuffled only once."""
         require_columns(records, self.needed_columns)
         records = drop_suffix_columns(records)
-        spark, date = records.sparkSession, FEED_DATE[self.rules.feed]
-        rated = with_monthly_rate(self.rules.flag(records), monthly_rates, date)
-        nulls = null_report(keep(records, RESIDENTIAL))
-        current, nulls = side_by_side(spark, partial(stage, rated), partial(stage, nulls))
-        filled, fences = side_by_side(
+        spark, rules = records.sparkSession, self.rules
+        rated = with_monthly_rate(rules.flag(records), monthly_rates, FEED_DATE[rules.feed])
+        (current, row_count), nulls = side_by_side(
             spark,
-            partial(fill_gaps, keep(current, self.rules.usable)),
-            partial(iqr_fences, keep(current, self.rules.passed), self.screened),
+            lambda: stage_counted(rated),
+            lambda: stage(null_report(records.where(is_residential()))),
         )
-        clean = self.add_metrics(keep(filled, self.rules.passed))
+        filled, fences, sparse = side_by_side(
+            spark,
+            lambda: fill_gaps(current.where(present(*rules.essential)), row_count),
+            lambda: iqr_fences(current.where(rules.passes), self.screened, row_count=row_count),
+            lambda: sparse_columns(nulls),
+        )
+        clean = self.add_metrics(filled.where(rules.passes))
         if self.outliers == "flag":
             final = flag_outliers(clean, fences)
         else:
-            final = keep(clean, within_fences(fences))
-        export = final.drop(*sparse_columns(nulls))
-        return FeedTables(current, clean, final, export, nulls, fences)
+            final = clean.where(within_fences(fences))
+        return FeedTables(current, clean, final, final.drop(*sparse), nulls, fences, row_count)
 
     def run(self, records: DataFrame, monthly_rates: DataFrame, output: str) -> DataFrame:
         """Write the CSV export ``final`` with its summaries and reports; return the final table."""
         tables = self.build(records, monthly_rates)
-        trimming = {"no_outliers": within_fences(tables.fences)} if tables.fences else {}
-        dated = parse_dates(keep(records, RESIDENTIAL))
-        enriched = with_monthly_rate(dated, monthly_rates, FEED_DATE[self.rules.feed])
+        fences, row_count = tables.fences, tables.current_count
+        outlier_stage = {"no_outliers": within_fences(fences)} if fences else {}
         outputs = {
             "final": tables.export,
             "null_report": tables.null_report,
-            "stage_counts": partial(self.rules.funnel, records, tables.current, **trimming),
+            "stage_counts": partial(self.rules.funnel, records, tables.current, **outlier_stage),
             "flag_counts": partial(self.rules.flag_counts, tables.current),
-            "unmatched_rates": unmatched_rate_count(enriched),
+            "unmatched_rates": partial(self._unmatched_rates, records, monthly_rates),
         }
         for name, segments in self.segments.items():
-            outputs[name] = partial(segments.report, tables.clean)
-        if tables.fences and self.outliers == "flag":
-            outputs["outlier_impact"] = partial(outlier_impact, tables.final, tables.fences)
+            outputs[name] = partial(segments.report, tables.clean, row_count)
+        if fences and self.outliers == "flag":
+            outputs["outlier_impact"] = partial(outlier_impact, tables.final, fences, row_count)
         deliver(records.sparkSession, output, outputs, as_csv=["final"])
         return tables.final
 
+    def _unmatched_rates(self, records: DataFrame, monthly_rates: DataFrame) -> DataFrame:
+        """Counted among all residential records, before any is removed."""
+        date = FEED_DATE[self.rules.feed]
+        dated = parse_dates(records.where(is_residential()).select(date))
+        return unmatched_rate_count(with_monthly_rate(dated, monthly_rates, date))
+
     def run_on_exports(
         self,
         spark: SparkSession,

@@ -1,25 +1,28 @@
 """Quick estimates from fixed-size sketches, which merge, so the size of a group does not matter."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from homefeed.functions.dates import month_label
-from homefeed.operators.columns import aggregate
-from homefeed.operators.metrics import PRICE_PER_SQ_FT
-from homefeed.operators.rules import RESIDENTIAL, keep, present
+from homefeed.operators.filters import is_residential, present
 from homefeed.schema import COUNTY, KEY, SUBTYPE
 
+_PRICE_RANGE = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+
 
 def price_ranges(sales: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Per county and subtype: the low, middle and high price per square foot.
+    """Per county and subtype: the low, middle and high ``price_per_sq_ft``.
 
     Each estimate is off by at most ``1 / accuracy`` of the group's sales in rank.
     """
-    deciles = f"percentile_approx({PRICE_PER_SQ_FT}, array(0.1, 0.5, 0.9), {accuracy})"
-    return aggregate(
-        keep(sales, present(COUNTY, SUBTYPE)),
-        [COUNTY, SUBTYPE],
-        sale_count="count(*)",
-        **{name: f"{deciles}[{place}]" for place, name in enumerate(["p10", "p50", "p90"])},
+    estimates = F.percentile_approx("price_per_sq_ft", list(_PRICE_RANGE.values()), accuracy)
+    return (
+        sales.where(present(COUNTY, SUBTYPE))
+        .groupBy(COUNTY, SUBTYPE)
+        .agg(
+            F.count("*").alias("sale_count"),
+            *(estimates[position].alias(name) for position, name in enumerate(_PRICE_RANGE)),
+        )
     )
 
 
@@ -29,16 +32,28 @@ def distinct_listings(listing_feed: DataFrame, precision: int = 14) -> DataFrame
     The feed is sketched once per month, and the months' sketches are merged for the longer
     periods. The standard error is ``1.04 / sqrt(2 ** precision)``, by default 0.8%.
     """
-    counted = {"listing_estimate": KEY, "office_estimate": "list_office_name"}
-    records = keep(listing_feed, RESIDENTIAL, present(COUNTY)).selectExpr(
-        COUNTY,
-        f"{month_label('export_month')} AS month",
+
+    def sketch(text: str) -> Column:
         # Hashed first, because the sketch would take empty text for a missing value.
-        *(f"nvl2({text}, xxhash64({text}), NULL) AS {name}" for name, text in counted.items()),
+        return F.hll_sketch_agg(F.when(present(text), F.xxhash64(text)), precision)
+
+    months = (
+        listing_feed.where(is_residential() & present(COUNTY))
+        .groupBy(COUNTY, "export_month")
+        .agg(
+            F.count("*").alias("row_count"),
+            sketch(KEY).alias("listings"),
+            sketch("list_office_name").alias("offices"),
+        )
     )
-    sketches = {name: f"hll_sketch_agg({name}, {precision})" for name in counted}
-    periods = aggregate(records, [COUNTY, "month"], row_count="count(*)", **sketches).selectExpr(
-        "*", "explode(array(month, left(month, 4), 'all')) AS export_period"
+    month = month_label("export_month")
+    periods = F.array(month, F.substring(month, 1, 4), F.lit("all"))
+    return (
+        months.withColumn("export_period", F.explode(periods))
+        .groupBy(COUNTY, "export_period")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("listings")).alias("listing_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("offices")).alias("office_estimate"),
+        )
     )
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
-    return aggregate(periods, [COUNTY, "export_period"], row_count="sum(row_count)", **estimates)

@@ -3,13 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import literal, quoted, rows_of
-from homefeed.operators.columns import aggregate, drop_suffix_columns, union_feeds, with_columns
+from homefeed.functions.expressions import as_rows, quoted
+from homefeed.operators.columns import drop_suffix_columns, union_feeds
+from homefeed.operators.filters import is_residential
 from homefeed.operators.parsing import cast_columns, infer_column_types, with_unreadable_cells
-from homefeed.operators.rules import RESIDENTIAL, keep, present
 from homefeed.schema import KEY, LISTING, SOLD
 from homefeed.session import concurrently
+from homefeed.sources.export_format import column_names
 from homefeed.sources.exports import Exports
 from homefeed.storage.outputs import deliver, write_table
 from homefeed.storage.scratch import stage
@@ -17,18 +19,15 @@ from homefeed.storage.scratch import stage
 
 def run_load_report(exports: Exports, output: str) -> DataFrame:
     """Per file: whether it loads, why not, and its columns, records and residential records."""
-    residential = aggregate(
-        exports.text(names=RESIDENTIAL.columns),
-        ["file_path"],
-        residential_count=f"count_if({RESIDENTIAL.sql})",
+    residential = (
+        exports.text(names=["property_type"]).where(is_residential()).groupBy("file_path").count()
     )
+    if_loaded = F.when(F.col("status") == "loaded", F.coalesce("count", F.lit(0)))
     report = (
         exports.files()
         .join(residential, "file_path", "left")
-        .selectExpr(
-            "* EXCEPT (header, residential_count)",
-            "if(status = 'loaded', coalesce(residential_count, 0), NULL) AS residential_count",
-        )
+        .withColumn("residential_count", if_loaded)
+        .drop("header", "count")
     )
     tables = {"load_report": report, "skipped_files": exports.reports()["skipped_files"]}
     return deliver(exports.spark, output, tables)["load_report"]
@@ -37,24 +36,21 @@ def run_load_report(exports: Exports, output: str) -> DataFrame:
 def header_drift(exports: Exports) -> DataFrame:
     """Per feed and header name: how many sound files have and lack it, where, and which ones."""
     sound = exports.files().where("status = 'loaded'")
-    per_name = aggregate(
-        sound.selectExpr("feed", "file_path", "posexplode(header) AS (place, column_name)"),
-        ["feed", "column_name"],
-        files_with="count(*)",
-        min_position="min(place) + 1",
-        max_position="max(place) + 1",
-        first_file="min(file_path)",
-        last_file="max(file_path)",
-    )
-    return per_name.join(aggregate(sound, ["feed"], files="count(*)"), "feed").selectExpr(
-        "feed",
-        "column_name",
-        "files_with",
-        "files - files_with AS files_without",
-        "min_position",
-        "max_position",
-        "first_file",
-        "last_file",
+    names = sound.select("*", F.posexplode("header").alias("index", "column_name"))
+    file_counts = sound.groupBy("feed").agg(F.count("*").alias("file_count"))
+    position = F.col("index") + 1
+    # The broadcast side has one row per feed.
+    return (
+        names.join(F.broadcast(file_counts), "feed")
+        .groupBy("feed", "column_name")
+        .agg(
+            F.count("*").alias("files_with"),
+            (F.max("file_count") - F.count("*")).alias("files_without"),
+            F.min(position).alias("min_position"),
+            F.max(position).alias("max_position"),
+            F.min("file_path").alias("first_file"),
+            F.max("file_path").alias("last_file"),
+        )
     )
 
 
@@ -64,34 +60,43 @@ def run_repeated_column_removal(exports: Exports, feed: str, output: str) -> Dat
     Returns, per dropped column and over the files that have it, how often it is filled and how
     often it differs from the first copy.
     """
-    text = stage(exports.text(feed))
-    write_table(cast_columns(drop_suffix_columns(text)), f"{output}/records")
-
-    cells = {name: quoted(column) for name, column in exports.columns(feed).items()}
-    pairs = [
-        {"column_name": literal(name), "copy": cell, "original": cells.get(name[:-2], "NULL")}
-        for name, cell in cells.items()
-        if name.endswith(".1")
-    ]
-    no_pair = dict.fromkeys(["column_name", "copy", "original"], "CAST(NULL AS STRING)")
-    compared = aggregate(
-        text.selectExpr("file_path", rows_of(pairs or [no_pair])),
-        ["file_path", "column_name"],
-        present_count="count(copy)",
-        differing_count="count_if(copy IS DISTINCT FROM original)",
-    )
+    write_table(cast_columns(drop_suffix_columns(exports.text(feed))), f"{output}/records")
     copies = (
         exports.files(feed)
-        .selectExpr("file_path", "record_count", "explode(header) AS column_name")
-        .where("endswith(column_name, '.1')")
+        .select("file_path", "record_count", F.explode("header").alias("column_name"))
+        .where(F.col("column_name").endswith(".1"))
+    )
+    return (
+        copies.join(_compare_copies(exports, feed), ["file_path", "column_name"], "left")
+        .fillna(0)
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("record_count").alias("record_count"),
+            F.sum("present_count").alias("present_count"),
+            F.sum("differing_count").alias("differing_count"),
+        )
     )
-    return aggregate(
-        copies.join(compared, ["file_path", "column_name"], "left"),
-        ["column_name"],
-        file_count="count(*)",
-        record_count="sum(record_count)",
-        present_count="coalesce(sum(present_count), 0)",
-        differing_count="coalesce(sum(differing_count), 0)",
+
+
+def _compare_copies(exports: Exports, feed: str) -> DataFrame:
+    """Per file and repeated header: the filled second copies, and those unlike the first."""
+    originals = {n: n.removesuffix(".1") for n in exports.columns(feed) if n.endswith(".1")}
+    names = list(dict.fromkeys([KEY, *originals, *originals.values()]))
+    cells = {name: quoted(column) for name, column in column_names(names).items()}
+    pairs = [
+        {"column_name": F.lit(copy), "copy": cells[copy], "original": cells[original]}
+        for copy, original in originals.items()
+    ]
+    no_pair = dict.fromkeys(["column_name", "copy", "original"], F.lit(None).cast("string"))
+    return (
+        exports.text(feed, names)
+        .select("file_path", as_rows(pairs or [no_pair]))
+        .groupBy("file_path", "column_name")
+        .agg(
+            F.count("copy").alias("present_count"),
+            F.count_if(~F.equal_null("copy", "original")).alias("differing_count"),
+        )
     )
 
 
@@ -104,19 +109,17 @@ def run_type_inference(exports: Exports, output: str) -> DataFrame:
         report = write_table(infer_column_types(text), f"{output}/{feed}_types")
         types = dict(report.select("column_name", "inferred_type").collect())
         write_table(cast_columns(text, types), f"{output}/{feed}")
-        as_sent = (f"{literal(column)}, {literal(name)}" for name, column in columns.items())
-        header_name = f"CAST(map({', '.join(as_sent)}) AS MAP<STRING, STRING>)[column_name]"
-        return keep(with_columns(report, {"column_name": header_name}), present("column_name"))
+        as_sent = {column: name for name, column in columns.items() if column != name}
+        in_headers = report.where(F.col("column_name").isin(list(columns.values())))
+        return in_headers.replace(as_sent, subset=["column_name"])
 
-    return union_feeds(
-        concurrently(exports.spark, {feed: partial(infer, feed) for feed in (SOLD, LISTING)})
-    )
+    reports = concurrently(exports.spark, {feed: partial(infer, feed) for feed in (SOLD, LISTING)})
+    return union_feeds(reports)
 
 
 def run_cell_validation(exports: Exports, output: str) -> DataFrame:
     """List the cells that do not fit their declared type; write their records to ``quarantine``."""
-    failing = with_unreadable_cells(exports.text()).where("size(unreadable) > 0")
-    cells = write_table(failing, f"{output}/quarantine").selectExpr(
-        "file_path", "record_no", "feed", "inline(unreadable)"
-    )
+    failing = with_unreadable_cells(exports.text()).where(F.size("unreadable") > 0)
+    quarantine = write_table(failing, f"{output}/quarantine")
+    cells = quarantine.select("file_path", "record_no", "feed", F.inline("unreadable"))
     return cells.select("file_path", "record_no", "column_name", "feed", "expected", "cell_text")

@@ -1,42 +1,44 @@
 """Sales by place: cells for a heat map, and the comparable sales that justify a price."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.operators.metrics import PRICE_PER_SQ_FT
+from homefeed.operators.filters import present
 from homefeed.operators.neighbours import RecentNeighbours
-from homefeed.operators.rules import keep, present
 from homefeed.operators.segments import Segments
+from homefeed.operators.summaries import count
 from homefeed.plans.segments import SALE_MEASURES
 from homefeed.schema import CLOSED, KEY, SUBTYPE
 
+MAP_CELLS = Segments(["lat_cell", "lon_cell"], {"sale_count": count(), **SALE_MEASURES})
+
 
 def price_map(sales: DataFrame, cells_per_degree: int = 32) -> DataFrame:
     """Prices, speed and number of sales per map cell. A sale that is off the globe is left out."""
-    cells = sales.where("abs(latitude) <= 90 AND abs(longitude) <= 180").selectExpr(
-        "*",
-        f"int(floor(latitude * {cells_per_degree})) AS lat_cell",
-        f"int(floor(longitude * {cells_per_degree})) AS lon_cell",
-    )
-    measures = {"sale_count": SALE_MEASURES["sale_count"], **SALE_MEASURES}
-    return Segments(["lat_cell", "lon_cell"], measures).summary(cells)
+    cell = {
+        "lat_cell": F.floor(F.col("latitude") * cells_per_degree).try_cast("int"),
+        "lon_cell": F.floor(F.col("longitude") * cells_per_degree).try_cast("int"),
+    }
+    on_globe = sales.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    return MAP_CELLS.summary(on_globe.withColumns(cell))
 
 
 def comparables(sales: DataFrame, count: int = 5, days: int = 180) -> DataFrame:
     """For each sale, the nearest ones of its city and subtype that closed up to ``days`` before."""
     groups = ["city", SUBTYPE]
-    points = keep(sales, present(*groups)).selectExpr(
+    points = sales.where(present(*groups)).select(
         *groups,
-        f"{KEY} AS id",
+        F.col(KEY).alias("id"),
         "latitude",
         "longitude",
-        f"unix_date(CAST({CLOSED} AS DATE)) AS day",
-        f"{PRICE_PER_SQ_FT} AS payload",
+        F.unix_date(F.to_date(CLOSED)).alias("day"),
+        F.col("price_per_sq_ft").alias("payload"),
     )
     found = RecentNeighbours(groups, count, days).find(points)
-    return found.selectExpr(
-        f"id AS {KEY}",
-        "rank AS comp_rank",
-        "neighbour_id AS comp_listing_key",
+    return found.select(
+        F.col("id").alias(KEY),
+        F.col("rank").alias("comp_rank"),
+        F.col("neighbour_id").alias("comp_listing_key"),
         "distance_m",
-        "neighbour_payload AS comp_price_per_sq_ft",
+        F.col("neighbour_payload").alias("comp_price_per_sq_ft"),
     )

@@ -6,15 +6,17 @@ Both tables are partitioned by month, and an update rewrites only the months tha
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import quoted
+from homefeed.functions.expressions import quoted
 from homefeed.operators.columns import union_by_name
 from homefeed.operators.dedup import keep_last
+from homefeed.operators.filters import present
 from homefeed.operators.metrics import distinct_months, with_month_key
-from homefeed.operators.rules import RESIDENTIAL, keep, present
 from homefeed.operators.summaries import count, median, summarize
-from homefeed.plans.cleaning import SALES
+from homefeed.plans.cleaning import SALES, keyed_residential
 from homefeed.schema import CLOSED, COUNTY, KEY
+from homefeed.session import side_by_side
 from homefeed.storage.scratch import stage, stage_measured
 from homefeed.storage.store import Store
 
@@ -24,12 +26,12 @@ MONTHLY_SUMMARY = "monthly_summary"
 
 
 def _newest_sales(records: DataFrame) -> DataFrame:
-    return keep_last(keep(records, RESIDENTIAL, present(KEY)))
+    return keep_last(keyed_residential(records))
 
 
 def load_current_sales(store: Store, feed: DataFrame) -> None:
     """Start the table of current sales afresh: each residential key's newest record."""
-    loaded = _newest_sales(feed).selectExpr("*", "0 AS merge_no", "'kept' AS merge_action")
+    loaded = _newest_sales(feed).withColumns({"merge_no": F.lit(0), "merge_action": F.lit("kept")})
     store.replace_months(CURRENT_SALES, loaded, "export_month")
     store.commit(merged_deltas=[])
 
@@ -39,9 +41,9 @@ def merge_sales_delta(store: Store, delta: DataFrame) -> None:
 
     Its rows replace stored ones whole. Columns are matched by name, and new ones join the table.
     """
-    content = f"xxhash64({', '.join(map(quoted, sorted(delta.columns)))})"
+    content = F.xxhash64(*map(quoted, sorted(delta.columns)))
     incoming, identity = stage_measured(
-        _newest_sales(delta), rows="count(*)", digest=f"bit_xor({content})"
+        _newest_sales(delta), rows=F.count("*"), digest=F.bit_xor(content)
     )
     merged = store.marks["merged_deltas"]
     if identity in merged:
@@ -50,10 +52,11 @@ def merge_sales_delta(store: Store, delta: DataFrame) -> None:
     replaced = stage(
         store.read(CURRENT_SALES).select(KEY, "export_month").join(keys, KEY, "left_semi")
     )
-    arrivals = incoming.join(replaced.selectExpr(KEY, "true AS _known"), KEY, "left").selectExpr(
-        "* EXCEPT (_known)",
-        f"{len(merged) + 1} AS merge_no",
-        "if(_known, 'replaced', 'inserted') AS merge_action",
+    actions = replaced.select(KEY, F.lit("replaced").alias("merge_action"))
+    arrivals = (
+        incoming.join(actions, KEY, "left")
+        .withColumn("merge_action", F.coalesce("merge_action", F.lit("inserted")))
+        .withColumn("merge_no", F.lit(len(merged) + 1))
     )
     months = distinct_months("export_month", replaced, incoming)
     staying = store.read(CURRENT_SALES, months).join(keys, KEY, "left_anti")
@@ -63,16 +66,14 @@ def merge_sales_delta(store: Store, delta: DataFrame) -> None:
 
 def current_sales(store: Store) -> DataFrame:
     """The stored sales, with what the latest merge did to each in ``merge_action``."""
-    latest = len(store.marks["merged_deltas"])
-    return store.read(CURRENT_SALES).selectExpr(
-        "* EXCEPT (merge_no, merge_action)",
-        f"if(merge_no = {latest}, merge_action, 'kept') AS merge_action",
-    )
+    in_latest_merge = F.col("merge_no") == len(store.marks["merged_deltas"])
+    action = F.when(in_latest_merge, F.col("merge_action")).otherwise("kept")
+    return store.read(CURRENT_SALES).withColumn("merge_action", action).drop("merge_no")
 
 
 def _counted_sales(records: DataFrame) -> DataFrame:
     """What the summary needs to know of each sale that counts in it."""
-    clean = keep(SALES.clean(records), present(COUNTY))
+    clean = SALES.clean(records).where(present(COUNTY))
     return with_month_key(clean, CLOSED).select(KEY, COUNTY, "year_month", "close_price")
 
 
@@ -96,9 +97,12 @@ def refresh_summary(store: Store, delta: DataFrame) -> list[date]:
 
     A correction can move a sale to another month or disqualify it. A repeat restates nothing.
     """
-    keys = keep(delta, RESIDENTIAL).select(KEY).distinct()
-    old = stage(store.read(COUNTED_SALES).join(keys, KEY, "left_semi"))
-    new = stage(_counted_sales(delta))
+    keys = keyed_residential(delta).select(KEY).distinct()
+    old, new = side_by_side(
+        store.spark,
+        lambda: stage(store.read(COUNTED_SALES).join(keys, KEY, "left_semi")),
+        lambda: stage(_counted_sales(delta)),
+    )
     changed = old.unionByName(new).groupBy(*new.columns).count().where("count = 1")
     months = distinct_months("year_month", changed)
     if months:

@@ -1,44 +1,61 @@
 """Following a listing through its exports into the sales feed, and a home across listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from homefeed.functions.dates import month_number, month_start
-from homefeed.operators.columns import aggregate
+from homefeed.functions.expressions import first_match, holds
 from homefeed.operators.components import merge_connected
+from homefeed.operators.filters import present
 from homefeed.operators.metrics import with_month_key
 from homefeed.operators.parsing import parse_dates
-from homefeed.operators.rules import RESIDENTIAL, column_is, keep, numeric_bounds, present
 from homefeed.operators.segments import Segments
-from homefeed.operators.skew import with_hot_groups
-from homefeed.operators.summaries import count, count_where, mean, median
-from homefeed.operators.windows import GroupWindow, over
+from homefeed.operators.skew import HotGroups, stage_with_hot_groups
+from homefeed.operators.summaries import count, count_true, mean, median
+from homefeed.operators.windows import GroupWindow
+from homefeed.plans.cleaning import keyed_residential
 from homefeed.schema import CLOSED, COUNTY, KEY, LISTED
-from homefeed.storage.scratch import stage
+from homefeed.storage.scratch import stage_counted
+
+LISTING_COHORTS = Segments(
+    [COUNTY, "year_month"],
+    {
+        "listing_count": count(),
+        "sold_count": count("sold_on"),
+        "sold_share": mean("sales"),
+        "sold_within_90_count": count_true("sold_within_90"),
+        "median_days_to_close": median("days_to_close"),
+    },
+)
 
-# A parcel number of only zeros is a placeholder.
-REAL_PARCEL = column_is("parcel_number", "RLIKE '[1-9]'")
+
+def has_real_parcel() -> Column:
+    """A parcel number of only zeros is a placeholder."""
+    return F.col("parcel_number").rlike("[1-9]")
 
 
 def price_history(listing_feed: DataFrame) -> DataFrame:
     """One row per run of a listing's consecutive records with the same asking price."""
-    priced = keep(listing_feed, RESIDENTIAL, present(KEY), numeric_bounds(positive=["list_price"]))
-    records = priced.select(KEY, "feed_pos", "list_price", "export_month")
-    records, hot = with_hot_groups(records, [KEY])
+    priced = keyed_residential(listing_feed).where("list_price > 0")
+    records, hot_keys = stage_with_hot_groups(
+        priced.select(KEY, "feed_pos", "list_price", "export_month"), [KEY]
+    )
     along_records = GroupWindow(
         [KEY],
         ["feed_pos"],
-        running={"record_no": "1"},
+        running={"record_no": F.lit(1)},
         previous={"previous_price": "list_price"},
-        overall={"records": "count(*)"},
+        overall={"records": F.count("*")},
     )
-    changes = along_records.apply(records, hot).where("list_price IS DISTINCT FROM previous_price")
     along_changes = GroupWindow(
         [KEY],
         ["feed_pos"],
-        running={"version_no": "1"},
+        running={"version_no": F.lit(1)},
         following={"valid_to": "export_month", "next_change": "record_no"},
     )
-    return along_changes.apply(changes, hot).selectExpr(
+    numbered = along_records.apply(records, hot_keys)
+    changes = numbered.where("list_price IS DISTINCT FROM previous_price")
+    return along_changes.apply(changes, hot_keys).selectExpr(
         KEY,
         "int(version_no) AS version_no",
         "list_price",
@@ -54,71 +71,72 @@ def reporting_lags(sold_feed: DataFrame) -> DataFrame:
 
     ``reported_share`` tells how complete a month's figures are after that delay.
     """
-    sales = aggregate(
-        parse_dates(keep(sold_feed, RESIDENTIAL, present(KEY))),
-        [KEY],
-        year_month=f"max_by({month_start(CLOSED)}, feed_pos)",
-        first_export="min(export_month)",
-        repriced="min(close_price) < max(close_price)",
+    sales = (
+        parse_dates(keyed_residential(sold_feed), [CLOSED])
+        .groupBy(KEY)
+        .agg(
+            F.max_by(month_start(CLOSED), "feed_pos").alias("year_month"),
+            F.min("export_month").alias("first_export"),
+            (F.min("close_price") < F.max("close_price")).alias("repriced"),
+        )
     )
-    lag = f"{month_number('first_export')} - {month_number('year_month')} AS lag_months"
-    lags = aggregate(
-        keep(sales, present("year_month")).selectExpr("*", lag),
-        ["year_month", "lag_months"],
-        sale_count="count(*)",
-        repriced_count="count_if(repriced)",
+    lag_months = month_number("first_export") - month_number("year_month")
+    lags = (
+        sales.where(present("year_month"))
+        .groupBy("year_month", lag_months.alias("lag_months"))
+        .agg(F.count("*").alias("sale_count"), F.count_if("repriced").alias("repriced_count"))
     )
-    so_far, whole_month = over(["year_month"], ["lag_months"]), over(["year_month"])
-    share = f"sum(sale_count) {so_far} / sum(sale_count) {whole_month}"
-    return lags.selectExpr("*", f"{share} AS reported_share")
+    month = Window.partitionBy("year_month")
+    reported = F.sum("sale_count").over(month.orderBy("lag_months"))
+    return lags.withColumn("reported_share", reported / F.sum("sale_count").over(month))
 
 
 def conversion(listings: DataFrame, sales: DataFrame) -> DataFrame:
     """Per county and listing month: how many listings sold, and how fast. One record per key."""
-    closings = sales.selectExpr(KEY, f"{CLOSED} AS sold_on")
-    followed = with_month_key(listings, LISTED).join(closings, KEY, "left")
-    wait = f"datediff(sold_on, {LISTED})"
-    measures = {
-        "listing_count": count(),
-        "sold_count": count("sold_on"),
-        "sold_share": mean("int(sold_on IS NOT NULL)"),
-        "sold_within_90_count": count_where(f"{wait} BETWEEN 0 AND 90"),
-        "median_days_to_close": median(wait),
+    closings = sales.select(KEY, F.col(CLOSED).alias("sold_on"))
+    days_to_close = F.datediff("sold_on", LISTED)
+    outcome = {
+        "sales": present("sold_on").cast("int"),
+        "days_to_close": days_to_close,
+        "sold_within_90": days_to_close.between(0, 90),
     }
-    return Segments([COUNTY, "year_month"], measures).summary(followed)
+    followed = with_month_key(listings, LISTED).join(closings, KEY, "left")
+    return LISTING_COHORTS.summary(followed.withColumns(outcome))
 
 
 def disagreements(listings: DataFrame, sales: DataFrame) -> DataFrame:
     """The keys on which the feeds disagree, each with its first ``issue``. One record per key."""
-    as_listed = listings.selectExpr(
+    as_listed = listings.select(
         KEY,
-        "true AS has_listing",
-        "mls_status AS listing_status",
-        "close_price AS listing_close_price",
-        f"CAST({CLOSED} AS DATE) AS listing_close_day",
+        F.lit(True).alias("has_listing"),
+        F.col("mls_status").alias("listing_status"),
+        F.col("close_price").alias("listing_close_price"),
+        F.to_date(CLOSED).alias("listing_close_day"),
     )
-    as_sold = sales.selectExpr(
+    as_sold = sales.select(
         KEY,
-        "true AS has_sale",
-        "close_price AS sold_close_price",
-        f"CAST({CLOSED} AS DATE) AS sold_close_day",
+        F.lit(True).alias("has_sale"),
+        F.col("close_price").alias("sold_close_price"),
+        F.to_date(CLOSED).alias("sold_close_day"),
     )
-    compared = as_listed.join(as_sold, KEY, "full").selectExpr(
+    is_closed = holds(F.col("listing_status") == "Closed")
+    issues = {
+        "sale_without_listing": F.isnull("has_listing"),
+        "closed_without_sale": F.isnull("has_sale"),
+        "listing_not_closed": ~is_closed,
+        "price_differs": ~F.equal_null("listing_close_price", "sold_close_price"),
+        "date_differs": ~F.equal_null("listing_close_day", "sold_close_day"),
+    }
+    closed_in_either = as_listed.join(as_sold, KEY, "full").where(is_closed | F.col("has_sale"))
+    return closed_in_either.select(
         KEY,
-        """CASE
-            WHEN has_listing IS NULL THEN 'sale_without_listing'
-            WHEN has_sale IS NULL THEN if(listing_status = 'Closed', 'closed_without_sale', NULL)
-            WHEN listing_status IS DISTINCT FROM 'Closed' THEN 'listing_not_closed'
-            WHEN listing_close_price IS DISTINCT FROM sold_close_price THEN 'price_differs'
-            WHEN listing_close_day IS DISTINCT FROM sold_close_day THEN 'date_differs'
-            END AS issue""",
+        first_match(issues).alias("issue"),
         "listing_status",
         "listing_close_price",
         "sold_close_price",
         "listing_close_day",
         "sold_close_day",
-    )
-    return keep(compared, present("issue"))
+    ).where(present("issue"))
 
 
 def listing_chains(market: DataFrame) -> DataFrame:
@@ -128,23 +146,28 @@ def listing_chains(market: DataFrame) -> DataFrame:
     parcel starts as one home, and an address links its homes to the least of them, so the links
     never outnumber the records.
     """
-    records = stage(
-        keep(market, present(KEY)).selectExpr(
+    by_parcel = F.concat(F.lit("parcel "), "parcel_number")
+    on_its_own = F.concat(F.lit("listing "), KEY)
+    records, row_count = stage_counted(
+        market.where(present(KEY)).select(
             KEY,
-            f"if({REAL_PARCEL.sql}, 'parcel ' || parcel_number, 'listing ' || {KEY}) AS home",
-            "lower(trim(unparsed_address)) AS street",
-            "left(postal_code, 5) AS zip",
-            "greatest(days_on_market, 0D) AS days",
+            F.when(has_real_parcel(), by_parcel).otherwise(on_its_own).alias("home"),
+            F.lower(F.trim("unparsed_address")).alias("street"),
+            F.substring("postal_code", 1, 5).alias("zip"),
+            F.greatest("days_on_market", F.lit(0.0)).alias("days"),
         )
     )
+
+    def over_groups(df: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
+        return GroupWindow(keys, overall=aggregates).apply(df, HotGroups.find(df, keys, row_count))
+
     addressed = records.where("street != '' AND zip != ''").select("street", "zip", "home")
-    links = GroupWindow(["street", "zip"], overall={"least_home": "min(home)"}).apply(addressed)
-    homes = merge_connected(
-        records.select(KEY, "home", "days"), "home", links.select("home", "least_home")
-    )
-    totals = {
-        "property_key": f"min({KEY})",
-        "listing_count": "count(*)",
-        "total_days_on_market": "sum(days)",
-    }
-    return GroupWindow(["home"], overall=totals).apply(homes).select(KEY, *totals)
+    links = over_groups(addressed, ["street", "zip"], least_home=F.min("home"))
+    homes = merge_connected(records.drop("street", "zip"), "home", links.drop("street", "zip"))
+    return over_groups(
+        homes,
+        ["home"],
+        property_key=F.min(KEY),
+        listing_count=F.count("*"),
+        total_days_on_market=F.sum("days"),
+    ).drop("home", "days")

@@ -3,14 +3,15 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homefeed.operators import metrics
-from homefeed.operators.columns import add_absent_columns
-from homefeed.operators.funnel import EVERY_ROW, stage_funnel
+from homefeed.operators.columns import add_absent_columns, require_columns
+from homefeed.operators.filters import numeric_bounds
+from homefeed.operators.funnel import intake, stage_funnel
 from homefeed.operators.impute import ZERO_IF_MISSING, fill_constant
 from homefeed.operators.rates import monthly_mean, with_rate_if_available
-from homefeed.operators.rules import RESIDENTIAL, keep, numeric_bounds
 from homefeed.operators.segments import preview
 from homefeed.plans.cleaning import current_records
 from homefeed.plans.segments import MARKET_SEGMENTS
@@ -23,7 +24,7 @@ from homefeed.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
-PRICED_AND_SIZED = numeric_bounds(positive=["list_price", "living_area"])
+_MUST_BE_POSITIVE = ("list_price", "living_area")
 
 # The columns of the preview: what identifies a record, its prices, and the metrics.
 PREVIEW_COLUMNS = (
@@ -42,6 +43,11 @@ PREVIEW_COLUMNS = (
 )
 
 
+def is_priced_and_sized() -> Column:
+    """The only test that a market record has to pass."""
+    return numeric_bounds(positive=_MUST_BE_POSITIVE)
+
+
 def market_metrics(records: DataFrame) -> DataFrame:
     """Fill the missing counts, and add all the metrics that the data allows."""
     return (
@@ -55,7 +61,8 @@ def market_metrics(records: DataFrame) -> DataFrame:
 
 def market_records(records: DataFrame) -> DataFrame:
     """The market table without rates, from the records of both feeds under a ``feed`` column."""
-    return market_metrics(keep(current_records(records), PRICED_AND_SIZED))
+    require_columns(records, _MUST_BE_POSITIVE)
+    return market_metrics(current_records(records).where(is_priced_and_sized()))
 
 
 def market_table(records: DataFrame, monthly_rates: DataFrame | None) -> DataFrame:
@@ -68,15 +75,12 @@ def run_market(records: DataFrame, monthly_rates: DataFrame | None, output: str)
     """Write the ``market`` table of stored ``records`` with row counts, preview and summaries."""
     market = write_table(market_table(records, monthly_rates), f"{output}/market")
     reports = {
-        "stage_counts": stage_funnel(
-            (records, {"input": EVERY_ROW, "residential": RESIDENTIAL}),
-            (market, {"market": EVERY_ROW}),
-        ),
-        "preview": preview(market, PREVIEW_COLUMNS),
+        "stage_counts": partial(stage_funnel, intake(records), (market, {"market": F.lit(True)})),
+        "preview": partial(preview, market, PREVIEW_COLUMNS),
     }
-    measurable = add_absent_columns(market, {"days_on_market": "double"})
+    measurable, row_count = add_absent_columns(market, {"days_on_market": "double"}), market.count()
     for name, segments in MARKET_SEGMENTS.items():
-        reports[name] = partial(segments.report, measurable)
+        reports[name] = partial(segments.report, measurable, row_count)
     deliver(records.sparkSession, output, reports)
     return market
 

@@ -1,9 +1,9 @@
 """League tables of brokerages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.operators.columns import aggregate
-from homefeed.operators.rules import keep, present
+from homefeed.operators.filters import present
 from homefeed.operators.windows import first_rows
 from homefeed.schema import COUNTY
 from homefeed.storage.scratch import stage
@@ -18,23 +18,23 @@ def leading_offices(sales: DataFrame, count: int = 10) -> DataFrame:
     ``in_house_count`` is the sales in which the office also acted for the buyer.
     """
     offices = stage(
-        aggregate(
-            keep(sales, present(COUNTY)),
-            [COUNTY, OFFICE],
-            sale_count="count(*)",
-            dollar_volume="sum(close_price)",
-            in_house_count=f"count_if(buyer_office_name = {OFFICE})",
+        sales.where(present(COUNTY))
+        .groupBy(COUNTY, OFFICE)
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.sum("close_price").alias("dollar_volume"),
+            F.count_if(F.col("buyer_office_name") == F.col(OFFICE)).alias("in_house_count"),
         )
     )
-    by_volume = ["dollar_volume DESC", OFFICE]
-    leaders = first_rows(keep(offices, present(OFFICE)), [COUNTY], by_volume, count, "office_rank")
-    counties = aggregate(offices, [COUNTY], county_volume="sum(dollar_volume)")
-    return leaders.join(counties, COUNTY).selectExpr(
+    by_volume = [F.desc("dollar_volume"), OFFICE]
+    leaders = first_rows(offices.where(present(OFFICE)), [COUNTY], by_volume, count, "office_rank")
+    counties = offices.groupBy(COUNTY).agg(F.sum("dollar_volume").alias("county_volume"))
+    return leaders.join(counties, COUNTY).select(
         COUNTY,
         "office_rank",
         OFFICE,
         "sale_count",
         "dollar_volume",
-        "dollar_volume / county_volume AS volume_share",
+        F.try_divide("dollar_volume", "county_volume").alias("volume_share"),
         "in_house_count",
     )

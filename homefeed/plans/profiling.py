@@ -4,14 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import literal
 from homefeed.operators.columns import union_feeds
 from homefeed.operators.completeness import drop_sparse_columns, null_report, sparse_columns
 from homefeed.operators.distributions import Distributions, describe_numeric
+from homefeed.operators.filters import is_residential
 from homefeed.operators.parsing import parse_dates
 from homefeed.operators.rates import unmatched_rate_count, with_monthly_rate
-from homefeed.operators.rules import RESIDENTIAL, keep
 from homefeed.schema import FEED_DATE, LISTING, SOLD, record_columns
 from homefeed.session import concurrently
 from homefeed.storage.outputs import deliver, write_table
@@ -41,7 +41,7 @@ def for_each_feed(
 ) -> DataFrame:
     """Run ``step(feed, residential records)`` for the feeds side by side and stack the results."""
     spark = next(iter(feeds.values())).sparkSession
-    steps = {feed: partial(step, feed, keep(df, RESIDENTIAL)) for feed, df in feeds.items()}
+    steps = {feed: partial(step, feed, df.where(is_residential())) for feed, df in feeds.items()}
     return union_feeds(concurrently(spark, steps))
 
 
@@ -84,11 +84,11 @@ def run_sparse_column_removal(feeds: Mapping[str, DataFrame], output: str) -> Da
     def narrow(feed: str, records: DataFrame) -> DataFrame:
         written = write_table(drop_sparse_columns(records), f"{output}/{feed}")
         before, after = record_columns(records), record_columns(written)
-        return written.selectExpr(
-            "count(*) AS row_count",
-            f"{len(before)} AS columns_before",
-            f"{len(after)} AS columns_after",
-            f"{literal(','.join(sorted(set(before) - set(after))))} AS dropped_columns",
+        return written.agg(
+            F.count("*").alias("row_count"),
+            F.lit(len(before)).alias("columns_before"),
+            F.lit(len(after)).alias("columns_after"),
+            F.lit(",".join(sorted(set(before) - set(after)))).alias("dropped_columns"),
         )
 
     return for_each_feed(feeds, narrow)

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import literal
 from homefeed.operators.columns import add_absent_columns, union_by_name
+from homefeed.operators.filters import is_residential
 from homefeed.operators.rates import monthly_mean
-from homefeed.operators.rules import RESIDENTIAL, keep
 from homefeed.plans.dashboards import LISTINGS_FLAGGED, SALES_FLAGGED
 from homefeed.plans.market import market_table
 from homefeed.schema import KEY, LISTING, SOLD
@@ -35,9 +35,9 @@ SKIPPED = "skipped_files"
 
 def _fingerprint(files: DataFrame, weekly_rates: DataFrame, form: ExportFormat) -> str:
     """Changes when a file lands, goes or is rewritten, or the rates or the format change."""
-    rows = union_by_name(df.selectExpr("xxhash64(*) AS row") for df in (files, weekly_rates))
-    digest = f"xxhash64(count(*), sum(CAST(row AS DECIMAL(38, 0))), {literal(repr(form))})"
-    return rows.selectExpr(f"hex({digest})").first()[0]
+    hashes = union_by_name(df.select(F.xxhash64("*").alias("hash")) for df in (files, weekly_rates))
+    checksum = F.sum(F.col("hash").cast("decimal(38, 0)"))
+    return hashes.agg(F.hex(F.xxhash64(F.count("*"), checksum, F.lit(repr(form))))).first()[0]
 
 
 def run_refresh(
@@ -67,8 +67,8 @@ def run_refresh(
     )
     builders: dict[str, Callable[[], DataFrame]] = {
         SKIPPED: lambda: exports.reports()[SKIPPED],
-        "sold_residential": lambda: keep(sold, RESIDENTIAL),
-        "listing_residential": lambda: keep(listings, RESIDENTIAL),
+        "sold_residential": lambda: sold.where(is_residential()),
+        "listing_residential": lambda: listings.where(is_residential()),
         "sold_final": lambda: SALES_FLAGGED.build(sold, rates).export,
         "listing_final": lambda: LISTINGS_FLAGGED.build(listings, rates).export,
         "market": lambda: market_table(union_by_name([listings, sold]), rates),
@@ -88,11 +88,11 @@ def manifest(store: Store) -> DataFrame:
 
     def totals(name: str, price: str) -> DataFrame:
         table = add_absent_columns(store.read(name), {KEY: "string", price: "double"})
-        return table.selectExpr(
-            f"{literal(name)} AS table_name",
-            "count(*) AS row_count",
-            f"count(DISTINCT {KEY}) AS key_count",
-            f"coalesce(sum({price}), 0) AS price_total",
+        return table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(KEY).alias("key_count"),
+            F.coalesce(F.sum(price), F.lit(0.0)).alias("price_total"),
         )
 
     return union_by_name(totals(name, price) for name, price in PUBLISHED_TABLES.items())

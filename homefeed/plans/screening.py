@@ -1,10 +1,12 @@
 """Screening clean records for outliers: against the whole market, or against their own segment."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from homefeed.operators.outliers import (
+    SCREENED_COLUMNS,
     Fences,
     flag_outliers,
     iqr_fences,
@@ -12,20 +14,33 @@ from homefeed.operators.outliers import (
     quartiles,
     unflagged,
 )
-from homefeed.operators.rules import keep
-from homefeed.operators.skew import Lookup
+from homefeed.operators.skew import HotGroups, Lookup
 from homefeed.operators.summaries import count, summarize
 from homefeed.operators.trimming import trim_until_stable
 from homefeed.schema import COUNTY, KEY, SUBTYPE
 from homefeed.storage.outputs import deliver, write_table
-from homefeed.storage.sizing import rereadable
+from homefeed.storage.scratch import stage_counted
+
+
+def screening_impact(clean: DataFrame) -> DataFrame:
+    """The market-wide fences, and what removing the outliers would do to counts and medians."""
+    values, row_count = stage_counted(clean.select(*SCREENED_COLUMNS))
+    fences = iqr_fences(values, row_count=row_count)
+    return outlier_impact(flag_outliers(values, fences), fences, row_count)
 
 
 def run_screening(clean: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write the ``flagged`` records, the ``kept`` ones and the ``impact``, from the same fences."""
-    fences = iqr_fences(clean)
+    """Write the ``flagged`` records, the ``kept`` ones and the ``impact``, from the same fences.
+
+    The fences are fitted on the screened columns alone, so whole rows are computed only once.
+    """
+    values, row_count = stage_counted(clean.select(*SCREENED_COLUMNS))
+    fences = iqr_fences(values, row_count=row_count)
     flagged = write_table(flag_outliers(clean, fences), f"{output}/flagged")
-    tables = {"kept": keep(flagged, unflagged()), "impact": lambda: outlier_impact(flagged, fences)}
+    tables = {
+        "kept": flagged.where(unflagged()),
+        "impact": partial(outlier_impact, flagged, fences, row_count),
+    }
     return {"flagged": flagged, **deliver(clean.sparkSession, output, tables)}
 
 
@@ -34,21 +49,18 @@ def local_outliers(sales: DataFrame, segment: Sequence[str] = (COUNTY, SUBTYPE))
 
     A modest home can be an outlier in a costly county, and a mansion there none.
     """
-    prices = rereadable(sales.select(KEY, *segment, "close_price"))
-    market = iqr_fences(prices, ["close_price"])["close_price"]
-    segments = summarize(prices, segment, {"segment_count": count(), **quartiles("close_price")})
-    local = Fences()
-    return (
-        Lookup(segments, segment)
-        .join(prices)
-        .selectExpr(
-            "* EXCEPT (q1, q3)",
-            f"{local.lower} AS lower_fence",
-            f"{local.upper} AS upper_fence",
-            f"NOT {local.contain('close_price').holds} AS local_outlier",
-            f"NOT {market.contain('close_price').holds} AS global_outlier",
-        )
-    )
+    prices, row_count = stage_counted(sales.select(KEY, *segment, "close_price"))
+    market = iqr_fences(prices, ["close_price"], row_count=row_count)["close_price"]
+    measures = {"segment_count": count(), **quartiles("close_price")}
+    segments = summarize(prices, segment, measures, HotGroups.find(prices, segment, row_count))
+    local = Fences.of_row()
+    verdicts = {
+        "lower_fence": local.lower,
+        "upper_fence": local.upper,
+        "local_outlier": ~local.contain("close_price"),
+        "global_outlier": ~market.contain("close_price"),
+    }
+    return Lookup(segments, segment).join(prices).withColumns(verdicts).drop("q1", "q3")
 
 
 def trim_county_prices(sales: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from homefeed.operators.columns import add_absent_columns
-from homefeed.operators.metrics import LIST_PRICE_PER_SQ_FT, PRICE_PER_SQ_FT
 from homefeed.operators.segments import Segments
 from homefeed.operators.summaries import count, mean, median
 from homefeed.schema import AREA, COUNTY, SUBTYPE
@@ -11,7 +10,7 @@ from homefeed.storage.outputs import write_table
 
 SALE_MEASURES = {
     "median_close_price": median("close_price"),
-    "median_price_per_sq_ft": median(PRICE_PER_SQ_FT),
+    "median_price_per_sq_ft": median("price_per_sq_ft"),
     "mean_days_on_market": mean("days_on_market"),
     "sale_count": count(),
 }
@@ -22,20 +21,32 @@ SALE_SEGMENTS = {
     "by_office_pair": Segments(["list_office_name", "buyer_office_name"], SALE_MEASURES),
 }
 
-_ASKING_PRICE = {"median_list_price": median("list_price")}
-_PACE = {"mean_days_on_market": mean("days_on_market")}
 # Every clean listing counts as active, whatever its status.
-_SUPPLY = {**_PACE, "active_listings": count()}
-
 LISTING_SEGMENTS = {
     "by_subtype": Segments(
         [SUBTYPE],
-        {**_ASKING_PRICE, "median_list_price_per_sq_ft": median(LIST_PRICE_PER_SQ_FT), **_SUPPLY},
+        {
+            "median_list_price": median("list_price"),
+            "median_list_price_per_sq_ft": median("list_price_per_sq_ft"),
+            "mean_days_on_market": mean("days_on_market"),
+            "active_listings": count(),
+        },
+    ),
+    "by_county": Segments(
+        [COUNTY],
+        {
+            "median_list_price": median("list_price"),
+            "mean_days_on_market": mean("days_on_market"),
+            "active_listings": count(),
+        },
     ),
-    "by_county": Segments([COUNTY], {**_ASKING_PRICE, **_SUPPLY}),
 }
 
-_MARKET_MEASURES = {**_ASKING_PRICE, "median_ppsf": median("ppsf"), **_PACE}
+_MARKET_MEASURES = {
+    "median_list_price": median("list_price"),
+    "median_ppsf": median("ppsf"),
+    "mean_days_on_market": mean("days_on_market"),
+}
 
 MARKET_SEGMENTS = {
     "by_subtype": Segments([SUBTYPE], _MARKET_MEASURES),

@@ -6,80 +6,112 @@ Every window here runs over a county's months, after aggregation, so the calenda
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from homefeed.functions.dates import month_number, month_start
-from homefeed.operators.columns import aggregate, union_feeds
-from homefeed.operators.metrics import PRICE_RATIO, with_durations, with_month_key
+from homefeed.operators.columns import union_feeds
+from homefeed.operators.filters import present
+from homefeed.operators.metrics import with_durations, with_month_key
 from homefeed.operators.rates import with_monthly_rate
-from homefeed.operators.rules import keep, numeric_bounds, present
 from homefeed.operators.segments import Segments
 from homefeed.operators.summaries import count, mean, median, total
-from homefeed.operators.windows import over
 from homefeed.plans.segments import SALE_MEASURES
 from homefeed.schema import CLOSED, COUNTY, FEED_DATE, LISTED, LISTING, RATE, SOLD
 
-COUNTY_MONTH = (COUNTY, "year_month")
-
 # Fewer months than this say nothing about a correlation.
 MIN_CORRELATED_MONTHS = 3
 
+# Ten thousand years outlast the calendar, and keep a placeholder value from overflowing a date.
+_LONGEST_STAY_DAYS = 3_660_000
+
+COUNTY_MONTHS = Segments(
+    [COUNTY, "year_month"],
+    {"sale_count": count(), "dollar_volume": total("close_price"), **SALE_MEASURES},
+)
+
+NEGOTIATION = Segments(
+    [COUNTY, "close_year"],
+    {
+        "sale_count": count(),
+        "median_price_ratio": median("price_ratio"),
+        "over_ask_share": mean("over_ask"),
+        "median_listing_to_contract_days": median("listing_to_contract_days"),
+        "median_contract_to_close_days": median("contract_to_close_days"),
+    },
+)
+
+INVENTORY = Segments(
+    [COUNTY, "month_end"],
+    {
+        "on_market_count": count(),
+        "median_list_price": median("list_price"),
+        "mean_days_listed": mean("days_listed"),
+    },
+)
 
-def _months_back(furthest: int, nearest: int) -> str:
+
+def _months_back(furthest: int, nearest: int) -> WindowSpec:
     """A window over the county's earlier calendar months, in which an absent month is a gap."""
-    frame = f"RANGE BETWEEN {furthest} PRECEDING AND {nearest} PRECEDING"
-    return over([COUNTY], ["_month_no"], frame)
+    return Window.partitionBy(COUNTY).orderBy("month_no").rangeBetween(-furthest, -nearest)
+
 
+def _with_monthly_windows(months: DataFrame, **columns: Column) -> DataFrame:
+    numbered = months.withColumn("month_no", month_number("year_month"))
+    return numbered.withColumns(columns).drop("month_no")
 
-def _with_month_number(months: DataFrame) -> DataFrame:
-    return months.selectExpr("*", f"{month_number('year_month')} AS _month_no")
+
+def _rated_months(sales: DataFrame, monthly_rates: DataFrame) -> DataFrame:
+    months = COUNTY_MONTHS.summary(with_month_key(sales, CLOSED))
+    return with_monthly_rate(months, monthly_rates, "year_month")
 
 
 def market_trend(sales: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     """Per county and month: sales, prices and the rate, against the month and the year before."""
-    measures = {"sale_count": count(), "dollar_volume": total("close_price"), **SALE_MEASURES}
-    months = Segments(COUNTY_MONTH, measures).summary(with_month_key(sales, CLOSED))
-    price = "median_close_price"
-    return _with_month_number(with_monthly_rate(months, monthly_rates, "year_month")).selectExpr(
-        "* EXCEPT (_month_no)",
-        f"try_divide({price}, max({price}) {_months_back(1, 1)}) AS price_vs_prior_month",
-        f"try_divide({price}, max({price}) {_months_back(12, 12)}) AS price_vs_prior_year",
+
+    def price_against(months_ago: int) -> Column:
+        earlier_price = F.max("median_close_price").over(_months_back(months_ago, months_ago))
+        return F.try_divide("median_close_price", earlier_price)
+
+    return _with_monthly_windows(
+        _rated_months(sales, monthly_rates),
+        price_vs_prior_month=price_against(1),
+        price_vs_prior_year=price_against(12),
     )
 
 
 def rate_correlations(sales: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     """Per county: the Pearson correlation of its monthly figures with the mortgage rate."""
-    figures = {
-        "corr_sale_count": "sale_count",
-        "corr_price_per_sq_ft": "median_price_per_sq_ft",
-        "corr_days_on_market": "mean_days_on_market",
-    }
-    measures = {name: SALE_MEASURES[name] for name in figures.values()}
-    months = Segments(COUNTY_MONTH, measures).summary(with_month_key(sales, CLOSED))
-    rated = keep(with_monthly_rate(months, monthly_rates, "year_month"), present(RATE))
-    # Spelled out because ``corr`` raises an error when one side is constant.
-    correlations = {
-        name: f"""CASE WHEN count(*) >= {MIN_CORRELATED_MONTHS}
-            AND min({figure}) < max({figure}) AND min({RATE}) < max({RATE})
-            THEN try_divide(covar_pop({figure}, {RATE}), stddev_pop({figure}) * stddev_pop({RATE}))
-            END"""
-        for name, figure in figures.items()
-    }
-    return aggregate(rated, [COUNTY], month_count="count(*)", **correlations)
+
+    def correlation(figure: str) -> Column:
+        # Spelled out because ``corr`` raises an error when one side is constant.
+        both_vary = (F.min(figure) < F.max(figure)) & (F.min(RATE) < F.max(RATE))
+        pearson = F.try_divide(F.covar_pop(figure, RATE), F.stddev_pop(figure) * F.stddev_pop(RATE))
+        return F.when((F.count("*") >= MIN_CORRELATED_MONTHS) & both_vary, pearson)
+
+    return (
+        _rated_months(sales, monthly_rates)
+        .where(present(RATE))
+        .groupBy(COUNTY)
+        .agg(
+            F.count("*").alias("month_count"),
+            correlation("sale_count").alias("corr_sale_count"),
+            correlation("median_price_per_sq_ft").alias("corr_price_per_sq_ft"),
+            correlation("mean_days_on_market").alias("corr_days_on_market"),
+        )
+    )
 
 
 def negotiation_by_year(sales: DataFrame) -> DataFrame:
     """Per county and year: prices against the first asking price, time to offer, time in escrow."""
-    asked = "original_list_price > 0"
-    measures = {
-        "sale_count": count(),
-        "median_price_ratio": median(f"if({asked}, {PRICE_RATIO}, NULL)"),
-        "over_ask_share": mean(f"if({asked}, int(close_price > original_list_price), NULL)"),
-        "median_listing_to_contract_days": median("listing_to_contract_days"),
-        "median_contract_to_close_days": median("contract_to_close_days"),
+    paid, first_price = F.col("close_price"), F.col("original_list_price")
+    asked = F.when(first_price > 0, first_price)
+    outcome = {
+        "close_year": F.year(CLOSED),
+        "price_ratio": F.try_divide(paid, asked),
+        "over_ask": (paid > asked).cast("int"),
     }
-    timed = with_durations(sales).selectExpr("*", f"year({CLOSED}) AS close_year")
-    return Segments([COUNTY, "close_year"], measures).summary(timed)
+    return NEGOTIATION.summary(with_durations(sales).withColumns(outcome))
 
 
 def listings_against_sales(listings: DataFrame, sales: DataFrame) -> DataFrame:
@@ -87,24 +119,25 @@ def listings_against_sales(listings: DataFrame, sales: DataFrame) -> DataFrame:
 
     Both inputs hold one record per key.
     """
-    events = union_feeds(
-        {
-            feed: records.selectExpr(COUNTY, f"{month_start(FEED_DATE[feed])} AS year_month")
-            for feed, records in {LISTING: listings, SOLD: sales}.items()
-        }
-    )
-    months = aggregate(
-        events.dropna(),
-        COUNTY_MONTH,
-        new_listings=f"count_if(feed = '{LISTING}')",
-        closed_sales=f"count_if(feed = '{SOLD}')",
+    events = {
+        feed: records.select(COUNTY, month_start(FEED_DATE[feed]).alias("year_month"))
+        for feed, records in ((LISTING, listings), (SOLD, sales))
+    }
+    months = (
+        union_feeds(events)
+        .dropna()
+        .groupBy(COUNTY, "year_month")
+        .agg(
+            F.count_if(F.col("feed") == LISTING).alias("new_listings"),
+            F.count_if(F.col("feed") == SOLD).alias("closed_sales"),
+        )
     )
-    recent = _months_back(2, 0)
-    recent_ratio = f"try_divide(sum(closed_sales) {recent}, sum(new_listings) {recent})"
-    return _with_month_number(months).selectExpr(
-        "* EXCEPT (_month_no)",
-        "try_divide(closed_sales, new_listings) AS sales_per_listing",
-        f"{recent_ratio} AS sales_per_listing_3m",
+    recent_sales = F.sum("closed_sales").over(_months_back(2, 0))
+    recent_listings = F.sum("new_listings").over(_months_back(2, 0))
+    return _with_monthly_windows(
+        months,
+        sales_per_listing=F.try_divide("closed_sales", "new_listings"),
+        sales_per_listing_3m=F.try_divide(recent_sales, recent_listings),
     )
 
 
@@ -114,25 +147,16 @@ def inventory_at_month_ends(market: DataFrame, months: Collection[date]) -> Data
     A home is on the market from its listing day for its ``days_on_market``. It is expanded to the
     month ends within that span only, not compared with every month.
     """
-    numbers = sorted({month.year * 12 + month.month for month in months}) or [0]
-    # Ten thousand years outlast the calendar, and keep a placeholder value from overflowing.
-    day_after = f"date_add(CAST({LISTED} AS DATE), int(least(days_on_market, 3660000)) + 1)"
-    dated = keep(market, present(LISTED), numeric_bounds(non_negative=["days_on_market"]))
-    spans = dated.selectExpr(
-        "*",
-        f"greatest({month_number(LISTED)}, {numbers[0]}) AS _first",
-        f"least({month_number(day_after)} - 1, {numbers[-1]}) AS _last",
-    )
-    month_end = "last_day(make_date((_month_no - 1) div 12, (_month_no - 1) % 12 + 1, 1))"
+    wanted = sorted({month.year * 12 + month.month for month in months}) or [0]
+    listed_on = F.to_date(LISTED)
+    stay = F.least("days_on_market", F.lit(_LONGEST_STAY_DAYS)).try_cast("int")
+    first = F.greatest(month_number(listed_on), F.lit(wanted[0]))
+    last = F.least(month_number(F.date_add(listed_on, stay + 1)) - 1, F.lit(wanted[-1]))
+    month_end = F.last_day(F.add_months(listed_on, F.col("month_no") - month_number(listed_on)))
     on_market = (
-        spans.where("_first <= _last")
-        .selectExpr("*", "explode(sequence(_first, _last)) AS _month_no")
-        .where(f"_month_no IN ({', '.join(map(str, numbers))})")
-        .selectExpr("*", f"{month_end} AS month_end")
+        market.where(present(LISTED) & (F.col("days_on_market") >= 0))
+        .withColumn("month_no", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .where(F.col("month_no").isin(wanted))
+        .withColumns({"month_end": month_end, "days_listed": F.datediff(month_end, listed_on)})
     )
-    measures = {
-        "on_market_count": count(),
-        "median_list_price": median("list_price"),
-        "mean_days_listed": mean(f"datediff(month_end, {LISTED})"),
-    }
-    return Segments([COUNTY, "month_end"], measures).summary(on_market)
+    return INVENTORY.summary(on_market)

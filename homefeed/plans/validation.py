@@ -2,32 +2,28 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from homefeed.functions.sql import literal
-from homefeed.operators.columns import aggregate, nan_as_null
+from homefeed.operators.columns import nan_as_null
+from homefeed.operators.filters import is_residential, none_set, present
+from homefeed.operators.flags import COORDINATE_FLAGS
 from homefeed.operators.funnel import first_broken
 from homefeed.operators.parsing import parse_dates, with_unreadable_dates
-from homefeed.operators.rules import RESIDENTIAL, keep, present
 from homefeed.operators.skew import Lookup
-from homefeed.plans.cleaning import GOOD_COORDINATES, INSIDE_REGION, SALES
+from homefeed.plans.cleaning import Cleaning
 from homefeed.plans.profiling import for_each_feed
 from homefeed.schema import KEY
 from homefeed.storage.outputs import deliver
 from homefeed.storage.scratch import stage
 
-# The rules for a sale in the order in which they apply, each under the reason for breaking it.
-_ELIGIBILITY = {
-    "not_residential": RESIDENTIAL,
-    "missing_key": present(KEY),
-    "superseded": present("_newest"),
-}
-_FLAWS = {
-    "missing_required": SALES.stages["required"],
-    "bad_number": SALES.stages["numeric"],
-    "bad_timeline": SALES.stages["timeline"],
-    "bad_coordinates": GOOD_COORDINATES,
-    "outside_region": INSIDE_REGION,
+# What a row is rejected for when it fails a stage of cleaning.
+_STAGE_REASONS = {
+    "required": "missing_required",
+    "numeric": "bad_number",
+    "timeline": "bad_timeline",
+    "location": "outside_region",
+    "bounds": "out_of_bounds",
 }
 
 
@@ -37,19 +33,24 @@ class UnreadableDateError(ValueError):
 
 def date_report(records: DataFrame) -> DataFrame:
     """Per export: how many of its dates are unreadable, and where the first of them is."""
-    first_bad = "CASE WHEN size(unreadable) > 0 THEN struct(feed_pos, unreadable[0] AS cell) END"
-    return aggregate(
-        with_unreadable_dates(records),
-        ["source_file"],
-        row_count="count(*)",
-        unreadable_count="sum(size(unreadable))",
-        first_bad=f"min({first_bad})",
-    ).selectExpr(
-        "* EXCEPT (first_bad)",
+    first_in_row = F.when(F.size("unreadable") > 0, F.struct("feed_pos", "unreadable"))
+    per_export = (
+        with_unreadable_dates(records)
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(F.size("unreadable")).alias("unreadable_count"),
+            F.min(first_in_row).alias("first_bad"),
+        )
+    )
+    return per_export.selectExpr(
+        "source_file",
+        "row_count",
+        "unreadable_count",
         "unreadable_count = 0 AS file_passes",
         "first_bad.feed_pos AS first_bad_pos",
-        "first_bad.cell.column_name AS first_bad_column",
-        "first_bad.cell.cell_text AS first_bad_text",
+        "first_bad.unreadable[0].column_name AS first_bad_column",
+        "first_bad.unreadable[0].cell_text AS first_bad_text",
     )
 
 
@@ -70,31 +71,47 @@ def run_date_check(
         )
     tables = {}
     for feed, records in feeds.items():
-        of_feed = failing.where(f"feed = {literal(feed)}").select("source_file")
+        of_feed = failing.where(F.col("feed") == feed).select("source_file")
         refused = Lookup(of_feed, ["source_file"])
-        accepted = refused.join(keep(records, RESIDENTIAL), "left_anti")
+        accepted = refused.join(records.where(is_residential()), "left_anti")
         tables[f"{feed}_accepted"] = parse_dates(accepted, strict=True)
         tables[f"{feed}_held_back"] = refused.join(records, "left_semi")
     deliver(report.sparkSession, output, tables)
     return report
 
 
-def run_quarantine(sales: DataFrame, output: str) -> DataFrame:
-    """Split a stored sales feed into ``clean`` and ``quarantine``, every row whole and unchanged.
+def _flaws(rules: Cleaning) -> dict[str, Column]:
+    """What a current record must satisfy, in order, each under the reason for failing it."""
+    flaws = {}
+    for name, condition in rules.stages.items():
+        if name == "location":
+            flaws["bad_coordinates"] = none_set(COORDINATE_FLAGS)
+        flaws[_STAGE_REASONS[name]] = condition
+    return flaws
+
+
+def run_quarantine(records: DataFrame, rules: Cleaning, output: str) -> DataFrame:
+    """Split a stored feed into ``clean`` and ``quarantine``, every row whole and unchanged.
 
     Returns the quarantine, whose ``reason`` is the first rule that the row breaks.
     """
-    newest = SALES.flag(keep(nan_as_null(sales), present(KEY)))
-    verdicts = newest.selectExpr("feed_pos", "true AS _newest", f"{first_broken(_FLAWS)} AS _flaw")
+    newest = rules.flag(nan_as_null(records).where(present(KEY)))
+    verdicts = newest.select(
+        "feed_pos", F.lit(True).alias("_is_newest"), first_broken(_flaws(rules)).alias("_flaw")
+    )
+    eligibility = {
+        "not_residential": is_residential(),
+        "missing_key": present(KEY),
+        "superseded": F.col("_is_newest"),
+    }
     # Whole rows meet their verdict by position, which is unique, so no key can crowd one task.
     judged = (
-        Lookup(verdicts, ["feed_pos"])
-        .join(sales, "left")
-        .selectExpr("*", f"coalesce({first_broken(_ELIGIBILITY)}, _flaw) AS reason")
-        .drop("_newest", "_flaw")
+        records.join(stage(verdicts), "feed_pos", "left")
+        .withColumn("reason", F.coalesce(first_broken(eligibility), "_flaw"))
+        .drop("_is_newest", "_flaw")
     )
     tables = {
         "quarantine": judged.where("reason IS NOT NULL"),
         "clean": judged.where("reason IS NULL").drop("reason"),
     }
-    return deliver(sales.sparkSession, output, tables)["quarantine"]
+    return deliver(records.sparkSession, output, tables)["quarantine"]

@@ -20,8 +20,17 @@ from homefeed.queries import (
 )
 
 _MODULES = (
-    *(jobs, files, profiling, cleaning, rates, segments),
-    *(outliers, trends, lifecycle, updates, models),
+    jobs,
+    files,
+    profiling,
+    cleaning,
+    rates,
+    segments,
+    outliers,
+    trends,
+    lifecycle,
+    updates,
+    models,
 )
 
 

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators.columns import select_existing
 from homefeed.operators.dedup import VERSION_COUNT, find_duplicates, keep_last_counted
+from homefeed.operators.filters import is_residential, present
 from homefeed.operators.impute import IMPUTED_COLUMNS, fill_gaps
 from homefeed.operators.metrics import with_month_key
 from homefeed.operators.parsing import parse_dates_counting
-from homefeed.operators.rules import RESIDENTIAL, keep
-from homefeed.plans.cleaning import LISTINGS, SALES, keyed_records
+from homefeed.plans.cleaning import LISTINGS, SALES, Cleaning
 from homefeed.plans.profiling import for_each_feed
 from homefeed.plans.validation import run_date_check, run_quarantine
-from homefeed.queries.inputs import output_folder
+from homefeed.queries.inputs import newest_records, output_folder
 from homefeed.schema import CLOSED, CONTRACTED, KEY, LISTED, LISTING, SOLD
 from homefeed.sources.tables import read_feed, read_feeds
 from homefeed.storage.outputs import write_table
+from homefeed.storage.scratch import stage_counted
 
 
 def sold_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +55,17 @@ def latest_listing_records(
 ) -> DataFrame:
     """Write the current record of each residential listing, with its number of versions."""
     records = read_feed(spark, data_dir, LISTING, keep_nan=True)
-    latest = keep_last_counted(keep(records, RESIDENTIAL))
+    latest = keep_last_counted(records.where(is_residential()))
     return write_table(latest, f"{output_folder(spark, output)}/latest").select(
-        *("feed_pos", KEY, "source_file", "mls_status"),
-        *("list_price", "close_price", "city", CLOSED, VERSION_COUNT),
+        "feed_pos",
+        KEY,
+        "source_file",
+        "mls_status",
+        "list_price",
+        "close_price",
+        "city",
+        CLOSED,
+        VERSION_COUNT,
     )
 
 
@@ -65,8 +73,13 @@ def parse_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dates of every sales record as timestamps, and how many of them were unreadable."""
     parsed = parse_dates_counting(read_feed(spark, data_dir, SOLD))
     return with_month_key(parsed, CLOSED).select(
-        *("feed_pos", LISTED, CONTRACTED, CLOSED, "contract_status_change_date"),
-        *("year_month", "unreadable_count"),
+        "feed_pos",
+        LISTED,
+        CONTRACTED,
+        CLOSED,
+        "contract_status_change_date",
+        "year_month",
+        "unreadable_count",
     )
 
 
@@ -80,12 +93,22 @@ def strict_date_check(
 
 def impute_sold_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of sold homes, with gaps filled by zero, false, ``Unknown`` or the median."""
-    usable = keep(keyed_records(read_feed(spark, data_dir, SOLD)), SALES.usable)
-    return fill_gaps(select_existing(usable, [KEY, *IMPUTED_COLUMNS]))
+    usable = newest_records(spark, data_dir, SOLD).where(present(*SALES.essential))
+    attributes, row_count = stage_counted(select_existing(usable, [KEY, *IMPUTED_COLUMNS]))
+    return fill_gaps(attributes, row_count)
+
+
+def _rejects(rules: Cleaning, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    records = read_feed(spark, data_dir, rules.feed, keep_nan=True)
+    rejects = run_quarantine(records, rules, output_folder(spark, output))
+    return rejects.select("feed_pos", "source_file", KEY, "reason")
 
 
 def sold_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every sales record that cleaning removes, under the first rule that it breaks."""
-    sales = read_feed(spark, data_dir, SOLD, keep_nan=True)
-    rejects = run_quarantine(sales, output_folder(spark, output))
-    return rejects.select("feed_pos", "source_file", KEY, "reason")
+    return _rejects(SALES, spark, data_dir, output)
+
+
+def listing_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantine every listing record that cleaning removes, under the first rule it breaks."""
+    return _rejects(LISTINGS, spark, data_dir, output)

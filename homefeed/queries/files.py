@@ -66,6 +66,15 @@ def csv_export_round_trip(
     path = f"{output_folder(spark, output)}/listings"
     write_csv(listings, path)
     return read_csv(spark, path, listings.schema).select(
-        *("feed_pos", "export_month", KEY, "list_office_name", "city", "postal_code"),
-        *("latitude", "list_price", "pool_private_yn", CLOSED, "public_remarks"),
+        "feed_pos",
+        "export_month",
+        KEY,
+        "list_office_name",
+        "city",
+        "postal_code",
+        "latitude",
+        "list_price",
+        "pool_private_yn",
+        CLOSED,
+        "public_remarks",
     )

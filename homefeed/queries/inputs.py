@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators.columns import union_feeds
+from homefeed.operators.filters import present
+from homefeed.operators.metrics import with_list_price_per_sq_ft, with_price_per_sq_ft
 from homefeed.operators.rates import monthly_mean
-from homefeed.plans.cleaning import LISTINGS, SALES, keyed_records
+from homefeed.plans.cleaning import LISTINGS, SALES, current_records
 from homefeed.plans.market import market_records
-from homefeed.schema import LISTING, SOLD
+from homefeed.schema import KEY, LISTING, SOLD
 from homefeed.sources.archive import restore_drop_folder
 from homefeed.sources.exports import Exports
 from homefeed.sources.tables import read_feed, read_feeds, read_table
@@ -15,26 +17,32 @@ from homefeed.storage.scratch import scratch_path
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The given folder or, by default, one that lasts as long as the application."""
     return output or scratch_path(spark, "output")
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SALES.clean(read_feed(spark, data_dir, SOLD))
+    """The clean sales, each with its price per square foot."""
+    return with_price_per_sq_ft(SALES.clean(read_feed(spark, data_dir, SOLD)))
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LISTINGS.clean(read_feed(spark, data_dir, LISTING))
+    """The clean listings, each with its asking price per square foot."""
+    return with_list_price_per_sq_ft(LISTINGS.clean(read_feed(spark, data_dir, LISTING)))
 
 
 def newest_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return keyed_records(read_feed(spark, data_dir, feed))
+    """Each non-null key's newest residential record, whether or not it is clean."""
+    return current_records(read_feed(spark, data_dir, feed).where(present(KEY)))
 
 
 def market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined records of both feeds, with their metrics."""
     return market_records(union_feeds(read_feeds(spark, data_dir)))
 
 
 def rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean mortgage rate of each month."""
     return monthly_mean(read_table(spark, data_dir, "weekly_rates"))
 
 

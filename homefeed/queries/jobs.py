@@ -45,9 +45,19 @@ def consolidate_sold_exports(
     exports = checked_exports(spark, data_dir, SOLD)
     records = run_consolidation(exports, SOLD, output_folder(spark, output))
     return add_absent_columns(records, RECORD_TYPES).select(
-        *("file_path", "record_no", KEY, "city", "postal_code", "list_office_name", CLOSED),
-        *("close_price", "original_list_price", "living_area"),
-        *("cooling_yn", "architecture_style", "public_remarks"),
+        "file_path",
+        "record_no",
+        KEY,
+        "city",
+        "postal_code",
+        "list_office_name",
+        CLOSED,
+        "close_price",
+        "original_list_price",
+        "living_area",
+        "cooling_yn",
+        "architecture_style",
+        "public_remarks",
     )
 
 
@@ -58,9 +68,18 @@ def consolidate_listing_exports(
     exports = checked_exports(spark, data_dir, LISTING)
     records = run_consolidation(exports, LISTING, output_folder(spark, output))
     return add_absent_columns(records, RECORD_TYPES | {"list_price.1": "double"}).selectExpr(
-        *("file_path", "record_no", KEY, "mls_status", "city", "postal_code", LISTED),
-        *("list_price", "`list_price.1` AS list_price_1", "living_area"),
-        *("heating_yn", "public_remarks"),
+        "file_path",
+        "record_no",
+        KEY,
+        "mls_status",
+        "city",
+        "postal_code",
+        LISTED,
+        "list_price",
+        "`list_price.1` AS list_price_1",
+        "living_area",
+        "heating_yn",
+        "public_remarks",
     )
 
 
@@ -86,8 +105,15 @@ def market_from_exports(spark: SparkSession, data_dir: str, output: str | None =
     """From the raw files of both feeds to the market table, in spite of broken files."""
     market = run_market_on_exports(spark, *_raw_paths(spark, data_dir, output))
     return add_absent_columns(market, _MARKET_TYPES).select(
-        *(KEY, "file_path", "list_price", "close_price"),
-        *(RATE, "price_ratio", "ppsf", "yr_mo", *_DURATIONS),
+        KEY,
+        "file_path",
+        "list_price",
+        "close_price",
+        RATE,
+        "price_ratio",
+        "ppsf",
+        "yr_mo",
+        *_DURATIONS,
     )
 
 
@@ -99,8 +125,14 @@ def monthly_refresh_run(spark: SparkSession, data_dir: str, output: str | None =
 def sold_final_flagged(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dashboard table of clean sales, with rates and metrics; outliers are flagged and stay."""
     return _on_feed(dashboards.SALES_FLAGGED, spark, data_dir, output).select(
-        *(KEY, CLOSED, "close_price", "living_area", "days_on_market"),
-        *(*_SALE_METRICS, *_DURATIONS, *_FLAGS),
+        KEY,
+        CLOSED,
+        "close_price",
+        "living_area",
+        "days_on_market",
+        *_SALE_METRICS,
+        *_DURATIONS,
+        *_FLAGS,
     )
 
 
@@ -114,8 +146,14 @@ def sold_final_trimmed(spark: SparkSession, data_dir: str, output: str | None =
 def sold_flag_only(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sales to inspect: timeline and coordinate errors are marked, and only price outliers go."""
     return _on_feed(dashboards.SALES_FLAG_ONLY, spark, data_dir, output).select(
-        *(KEY, "close_price", "listing_after_close_flag", "purchase_after_close_flag"),
-        *(*COORDINATE_FLAGS, "yr_mo", RATE, "price_per_sq_ft"),
+        KEY,
+        "close_price",
+        "listing_after_close_flag",
+        "purchase_after_close_flag",
+        *COORDINATE_FLAGS,
+        "yr_mo",
+        RATE,
+        "price_per_sq_ft",
     )
 
 
@@ -124,8 +162,14 @@ def listing_final_flagged(
 ) -> DataFrame:
     """The dashboard table of clean listings; outliers, and every unsold listing, are flagged."""
     return _on_feed(dashboards.LISTINGS_FLAGGED, spark, data_dir, output).select(
-        *(KEY, "list_price", "close_price", "living_area", "days_on_market"),
-        *(*_LISTING_MONTH, "list_price_per_sq_ft", *_FLAGS),
+        KEY,
+        "list_price",
+        "close_price",
+        "living_area",
+        "days_on_market",
+        *_LISTING_MONTH,
+        "list_price_per_sq_ft",
+        *_FLAGS,
     )
 
 
@@ -134,8 +178,14 @@ def listing_final_strict(
 ) -> DataFrame:
     """The dashboard table of listings that also meet the numeric bounds for sales."""
     return _on_feed(dashboards.LISTINGS_STRICT, spark, data_dir, output).select(
-        *(KEY, "mls_status", LISTED, "list_price", "living_area", "days_on_market"),
-        *(*_LISTING_MONTH, "list_price_per_sq_ft"),
+        KEY,
+        "mls_status",
+        LISTED,
+        "list_price",
+        "living_area",
+        "days_on_market",
+        *_LISTING_MONTH,
+        "list_price_per_sq_ft",
     )
 
 
@@ -152,7 +202,18 @@ def market_combined(spark: SparkSession, data_dir: str, output: str | None = Non
     records = union_feeds(read_feeds(spark, data_dir))
     market = run_market(records, monthly_rates, output_folder(spark, output))
     return add_absent_columns(market, _MARKET_TYPES).select(
-        *(KEY, "feed", SUBTYPE, COUNTY, "list_price", "close_price", "days_on_market"),
-        *("garage_spaces", RATE, "price_ratio", "close_to_original_list_ratio"),
-        *("ppsf", "yr_mo", *_DURATIONS),
+        KEY,
+        "feed",
+        SUBTYPE,
+        COUNTY,
+        "list_price",
+        "close_price",
+        "days_on_market",
+        "garage_spaces",
+        RATE,
+        "price_ratio",
+        "close_to_original_list_ratio",
+        "ppsf",
+        "yr_mo",
+        *_DURATIONS,
     )

@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homefeed.operators.metrics import with_price_per_sq_ft
-from homefeed.operators.outliers import (
-    OUTLIER_FLAGS,
-    approximate_fences,
-    fence_report,
-    flag_outliers,
-    iqr_fences,
-    outlier_impact,
+from homefeed.operators.outliers import SCREENED_COLUMNS, approximate_fences, fence_report
+from homefeed.plans.screening import (
+    local_outliers,
+    run_screening,
+    screening_impact,
+    trim_county_prices,
 )
-from homefeed.plans.screening import local_outliers, run_screening, trim_county_prices
 from homefeed.queries.inputs import clean_listings, clean_sales, output_folder
 from homefeed.schema import CLOSED, COUNTY, KEY
 from homefeed.storage.scratch import stage
@@ -19,9 +16,7 @@ from homefeed.storage.scratch import stage
 
 def sold_outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fences for clean sales, and what removing the outliers does to counts and medians."""
-    sales = stage(clean_sales(spark, data_dir).select(*OUTLIER_FLAGS))
-    fences = iqr_fences(sales)
-    return outlier_impact(flag_outliers(sales, fences), fences)
+    return screening_impact(clean_sales(spark, data_dir))
 
 
 def listing_outlier_impact(
@@ -35,9 +30,16 @@ def sold_without_outliers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the clean sales with their outlier flags, and those without any; return the latter."""
-    sales = with_price_per_sq_ft(clean_sales(spark, data_dir))
-    kept = run_screening(sales, output_folder(spark, output))["kept"]
-    return kept.select(KEY, COUNTY, CLOSED, *OUTLIER_FLAGS, "price_per_sq_ft")
+    kept = run_screening(clean_sales(spark, data_dir), output_folder(spark, output))["kept"]
+    return kept.select(KEY, COUNTY, CLOSED, *SCREENED_COLUMNS, "price_per_sq_ft")
+
+
+def listings_without_outliers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The clean listings that have closed, and are no outliers in price, size or days listed."""
+    kept = run_screening(clean_listings(spark, data_dir), output_folder(spark, output))["kept"]
+    return kept.select(KEY, COUNTY, "list_price", *SCREENED_COLUMNS, "list_price_per_sq_ft")
 
 
 def local_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +54,5 @@ def repeated_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences from estimated quartiles, with the exact number of clean sales outside them."""
-    sales = stage(clean_sales(spark, data_dir).select(*OUTLIER_FLAGS))
+    sales = stage(clean_sales(spark, data_dir).select(*SCREENED_COLUMNS))
     return fence_report(sales, approximate_fences(sales)).where("value_count > 0")

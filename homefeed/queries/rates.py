@@ -20,9 +20,8 @@ def feeds_with_rates(spark: SparkSession, data_dir: str, output: str | None = No
     """Write every residential sale and listing with the mean rate of its month."""
     feeds = read_feeds(spark, data_dir, keep_nan=True)
     enriched = run_rate_enrichment(feeds, rates(spark, data_dir), output_folder(spark, output))
-    return enriched.selectExpr(
-        "feed", "feed_pos", KEY, f"{by_feed(FEED_PRICE)} AS price", "year_month", RATE
-    )
+    price = by_feed(FEED_PRICE).alias("price")
+    return enriched.select("feed", "feed_pos", KEY, price, "year_month", RATE)
 
 
 def rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators.distributions import percentile_table
-from homefeed.operators.metrics import PRICE_PER_SQ_FT, PRICE_RATIO
+from homefeed.operators.metrics import with_price_ratios
 from homefeed.operators.segments import Segments, preview
 from homefeed.plans.estimates import distinct_listings, price_ranges
 from homefeed.plans.geography import comparables, price_map
@@ -18,6 +18,7 @@ from homefeed.plans.segments import (
 from homefeed.queries.inputs import clean_listings, clean_sales, market, output_folder
 from homefeed.schema import AREA, COUNTY, KEY, LISTING, SUBTYPE
 from homefeed.sources.tables import read_feed
+from homefeed.storage.scratch import stage_counted
 
 
 def sold_by_subtype(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,8 +77,9 @@ def sold_segment_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_ratio_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the price per square foot and of the price over the first one asked."""
-    ratios = {"price_per_sq_ft": PRICE_PER_SQ_FT, "price_ratio": PRICE_RATIO}
-    return percentile_table(clean_sales(spark, data_dir), ratios, (1, 5, 25, 50, 75, 95, 99))
+    names = ["price_per_sq_ft", "price_ratio"]
+    ratios, row_count = stage_counted(with_price_ratios(clean_sales(spark, data_dir)).select(names))
+    return percentile_table(ratios, names, (1, 5, 25, 50, 75, 95, 99), row_count)
 
 
 def approx_segment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,29 +3,34 @@
 The streaming ones replay the stored tables in several batches, and return the final state.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators.columns import add_absent_columns
 from homefeed.operators.dedup import VERSION_COUNT
 from homefeed.plans import incremental
 from homefeed.queries.inputs import output_folder, rates
-from homefeed.schema import CLOSED, KEY, LISTING, SOLD
+from homefeed.schema import CLOSED, FEED_TYPES, KEY, LISTING, SOLD
 from homefeed.sources.archive import arrival_waves, land_feed, restore_drop_folder
 from homefeed.sources.tables import read_feed, read_table
 from homefeed.storage.store import Store
 from homefeed.streaming.export_ingest import ExportIngest
-from homefeed.streaming.market import current_market, start_market_upsert
-from homefeed.streaming.monthly_sales import monthly_sales, start_monthly_sales
+from homefeed.streaming.market import MARKET_COLUMNS, current_market, start_market_upsert
+from homefeed.streaming.monthly_sales import SALES_COLUMNS, monthly_sales, start_monthly_sales
 from homefeed.streaming.quality import ERROR_COUNTS, start_quality_monitor
 from homefeed.streaming.runner import read_feed_stream
 
 REPLAY_BATCHES = 3
 
 
-def _replay(spark: SparkSession, data_dir: str, feed: str, output: str) -> DataFrame:
+def _replay(
+    spark: SparkSession, data_dir: str, feed: str, columns: Sequence[str], output: str
+) -> DataFrame:
+    """Some columns of a stored feed as a stream."""
     landing = f"{output}/landing/{feed}"
-    files_per_batch = land_feed(read_feed(spark, data_dir, feed), landing, REPLAY_BATCHES)
-    return read_feed_stream(spark, landing, files_per_batch)
+    records = read_feed(spark, data_dir, feed, keep_nan=True).select(*columns)
+    return read_feed_stream(spark, landing, land_feed(records, landing, REPLAY_BATCHES), columns)
 
 
 def upsert_sold_delta(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,8 +40,16 @@ def upsert_sold_delta(spark: SparkSession, data_dir: str, output: str | None = N
     incremental.merge_sales_delta(store, read_table(spark, data_dir, "sold_delta", keep_nan=True))
     merged = add_absent_columns(incremental.current_sales(store), {"concessions_amount": "double"})
     return merged.select(
-        *(KEY, "merge_action", "source_file", CLOSED, "close_price", "living_area", "city"),
-        *("buyer_office_name", "builder_name", "concessions_amount"),
+        KEY,
+        "merge_action",
+        "source_file",
+        CLOSED,
+        "close_price",
+        "living_area",
+        "city",
+        "buyer_office_name",
+        "builder_name",
+        "concessions_amount",
     )
 
 
@@ -62,8 +75,14 @@ def stream_export_ingest(
         ingest.run()
     ingest.sweep()
     return ingest.current_records().select(
-        *("feed", KEY, "file_path", "record_no"),
-        *("mls_status", "list_price", "close_price", VERSION_COUNT),
+        "feed",
+        KEY,
+        "file_path",
+        "record_no",
+        "mls_status",
+        "list_price",
+        "close_price",
+        VERSION_COUNT,
     )
 
 
@@ -72,7 +91,8 @@ def stream_market_upsert(
 ) -> DataFrame:
     """Stream both feeds into the market table; a sale wins over its listing in any order."""
     output = output_folder(spark, output)
-    listings, sales = (_replay(spark, data_dir, feed, output) for feed in (LISTING, SOLD))
+    listings = _replay(spark, data_dir, LISTING, MARKET_COLUMNS, output)
+    sales = _replay(spark, data_dir, SOLD, MARKET_COLUMNS, output)
     start_market_upsert(listings, sales, output).awaitTermination()
     return current_market(Store(spark, output)).select(
         KEY, "feed", "feed_pos", "mls_status", "list_price", "close_price", "ppsf", "yr_mo"
@@ -84,7 +104,8 @@ def stream_monthly_sales(
 ) -> DataFrame:
     """Stream the sales feed into monthly totals per county, which corrections keep right."""
     output = output_folder(spark, output)
-    start_monthly_sales(_replay(spark, data_dir, SOLD, output), output).awaitTermination()
+    sales = _replay(spark, data_dir, SOLD, SALES_COLUMNS, output)
+    start_monthly_sales(sales, output).awaitTermination()
     return monthly_sales(Store(spark, output), rates(spark, data_dir))
 
 
@@ -93,5 +114,6 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Stream the listing feed into running error counts per export month, and a quarantine."""
     output = output_folder(spark, output)
-    start_quality_monitor(_replay(spark, data_dir, LISTING, output), output).awaitTermination()
+    listings = _replay(spark, data_dir, LISTING, list(FEED_TYPES), output)
+    start_quality_monitor(listings, output).awaitTermination()
     return Store(spark, output).read(ERROR_COUNTS)

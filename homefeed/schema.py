@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SOLD = "sold"
 LISTING = "listing"
@@ -73,15 +74,18 @@ RECORD_TYPES = {
 FEED_ORIGIN_TYPES = {"feed_pos": "bigint", "source_file": "string", "export_month": "date"}
 EXPORT_ORIGIN_TYPES = {"feed": "string", "file_path": "string", "record_no": "bigint"}
 
-FEED_SCHEMA = ", ".join(
-    f"{name} {kind}" for name, kind in (FEED_ORIGIN_TYPES | RECORD_TYPES).items()
-)
+FEED_TYPES = FEED_ORIGIN_TYPES | RECORD_TYPES
 
 
-def by_feed(columns: Mapping[str, str]) -> str:
-    """An expression that takes, in a table of both feeds, the column named for the row's feed."""
-    cases = (f"WHEN '{feed}' THEN {column}" for feed, column in columns.items())
-    return f"CASE feed {' '.join(cases)} END"
+def as_schema(types: Mapping[str, str]) -> str:
+    """Known columns with their types, in the form that Spark's readers take."""
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
+def by_feed(columns: Mapping[str, str]) -> Column:
+    """In a table of both feeds: the value of the column that is named for the row's feed."""
+    cases = [F.when(F.col("feed") == feed, F.col(name)) for feed, name in columns.items()]
+    return F.coalesce(*cases)
 
 
 def record_columns(df: DataFrame) -> list[str]:
@@ -90,10 +94,11 @@ def record_columns(df: DataFrame) -> list[str]:
     return [name for name in df.columns if name not in origin]
 
 
-def record_order(df: DataFrame) -> list[str]:
+def record_order(df: DataFrame) -> list[Column]:
     """The expressions that sort records from oldest to newest.
 
     Where both feeds share a table, every sale is newer than every listing.
     """
-    within_feed = ["feed_pos"] if "feed_pos" in df.columns else ["file_path", "record_no"]
-    return [f"feed = '{SOLD}'", *within_feed] if "feed" in df.columns else within_feed
+    position = ["feed_pos"] if "feed_pos" in df.columns else ["file_path", "record_no"]
+    within_feed = [F.col(name) for name in position]
+    return [F.col("feed") == SOLD, *within_feed] if "feed" in df.columns else within_feed

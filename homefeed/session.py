@@ -26,8 +26,6 @@ class Setting:
 
 # A group with more rows than this is spread over several tasks.
 MAX_GROUP_ROWS = Setting("spark.homefeed.maxGroupRows", 500_000)
-# A table read from no more bytes than this is too small to be searched for such groups.
-SMALL_INPUT_BYTES = Setting("spark.homefeed.smallInputBytes", 8 * 2**20)
 # A lookup table is broadcast only if its measured, uncompressed size is at most this.
 MAX_BROADCAST_BYTES = Setting("spark.homefeed.maxBroadcastBytes", 32 * 2**20)
 # An export file larger than this is read by several tasks.

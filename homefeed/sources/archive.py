@@ -7,11 +7,13 @@ import math
 import posixpath
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homefeed.functions.dates import epoch_seconds
 from homefeed.sources.raw_files import open_folder
 from homefeed.storage.outputs import write_table
 from homefeed.storage.paths import Location
@@ -45,11 +47,11 @@ def restore_drop_folder(archive: DataFrame, root: str) -> None:
 
 def arrival_waves(archive: DataFrame, count: int) -> list[DataFrame]:
     """The archive cut into consecutive spans of ``arrived_at``, with about equally many files."""
-    since_epoch = "CAST(CAST(arrived_at AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01' AS BIGINT)"
-    timed = archive.selectExpr("*", f"{since_epoch} AS _second")
-    bounds = timed.approxQuantile("_second", [wave / count for wave in range(1, count)], 0.01)
-    wave = " + ".join(["0", *(f"int(_second > {bound:.0f})" for bound in bounds)])
-    return [timed.where(f"{wave} = {number}").drop("_second") for number in range(count)]
+    arrived = epoch_seconds(F.col("arrived_at"))
+    fractions = [wave / count for wave in range(1, count + 1)]
+    (ends,) = archive.agg(F.percentile_approx(arrived, fractions)).first()
+    bounds = [-math.inf, *(ends or [])[:-1], math.inf]
+    return [archive.where((arrived > start) & (arrived <= end)) for start, end in pairwise(bounds)]
 
 
 def land_feed(feed: DataFrame, folder: str, batches: int) -> int:

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from homefeed.sources.raw_files import open_folder
 
@@ -71,25 +72,25 @@ def cut_into_pieces(files: DataFrame, root: str, piece_bytes: int, tasks: int) -
 
     If a file's last quote never closes, its last piece stops early, still inside that quote.
     """
+    offsets = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(piece_bytes))
     blocks = (
-        files.selectExpr(
-            "file_path", "feed", f"explode(sequence(0, size_bytes - 1, {piece_bytes})) AS block"
-        )
+        files.select("file_path", "feed", F.explode(offsets).alias("block"))
         .repartition(tasks)
         .mapInArrow(partial(_scan_blocks, root, piece_bytes), _BLOCK)
     )
     # A block either keeps the state, flips it, or ends the same way however it began. So the state
     # after a block is the last such fixed ending, flipped once for every flip since.
-    along = "OVER (PARTITION BY file_path ORDER BY block)"
-    fixed = "CASE WHEN open_from_outside = open_from_inside THEN open_from_inside != flipped END"
-    return (
-        blocks.selectExpr(
-            "*", f"count_if(open_from_outside AND NOT open_from_inside) {along} % 2 = 1 AS flipped"
-        )
-        .selectExpr("*", f"coalesce(last({fixed}, true) {along}, false) != flipped AS ends_open")
-        .selectExpr("*", f"if(lag(ends_open, 1, false) {along}, next_record, start) AS cut")
-        .where("cut >= 0")
-        .selectExpr(
-            "file_path", "feed", "cut AS start", f"coalesce(lead(cut) {along}, stop) AS stop"
-        )
+    along = Window.partitionBy("file_path").orderBy("block")
+    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
+    flipped = F.col("flipped")
+    fixed_ending = F.when(from_outside == from_inside, from_inside != flipped)
+    last_fixed_ending = F.coalesce(F.last(fixed_ending, True).over(along), F.lit(False))
+    starts_open = F.lag("ends_open", default=False).over(along)
+    cuts = (
+        blocks.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(along) % 2 == 1)
+        .withColumn("ends_open", last_fixed_ending != flipped)
+        .withColumn("start", F.when(starts_open, F.col("next_record")).otherwise(F.col("start")))
+        .where("start >= 0")
     )
+    stop = F.coalesce(F.lead("start").over(along), "stop")
+    return cuts.select("file_path", "feed", "start", stop.alias("stop"))

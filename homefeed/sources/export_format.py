@@ -5,7 +5,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import count
 
-from homefeed.functions.sql import VARIABLE_START, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from homefeed.functions.expressions import first_match
 from homefeed.schema import EXPORT_ORIGIN_TYPES, FEED_ORIGIN_TYPES, LISTING, RECORD_TYPES, SOLD
 
 # The cell texts that mean "missing": the ones spreadsheets and data tools commonly write.
@@ -53,14 +56,11 @@ class ExportFormat:
     snake_case: bool = False
     missing_cells: Sequence[str] = MISSING_CELLS
 
-    def feed_of(self, path: str) -> str:
-        """An expression for the feed that a file belongs to; null if it is no export."""
-        name = f"substring_index({path}, '/', -1)"
-        tests = (
-            f"WHEN {name} LIKE {literal(pattern.translate(_AS_LIKE))} THEN {literal(feed)}"
-            for feed, pattern in self.patterns.items()
-        )
-        return f"CASE {' '.join(tests)} END"
+    def feed_of(self, path: Column | str) -> Column:
+        """The feed that a file belongs to; null if it is no export."""
+        name = F.substring_index(path, "/", -1)
+        likes = {feed: pattern.translate(_AS_LIKE) for feed, pattern in self.patterns.items()}
+        return first_match({feed: name.like(pattern) for feed, pattern in likes.items()})
 
     def header_names(self, header: Sequence[str]) -> list[str]:
         """The names for a header's cells; a repeated name becomes ``name.1``, then ``name.2``."""
@@ -82,7 +82,7 @@ def column_names(header_names: Sequence[str]) -> dict[str, str]:
     taken = {"", *EXPORT_ORIGIN_TYPES, *FEED_ORIGIN_TYPES, *RECORD_TYPES}
     columns = {}
     for name in header_names:
-        column = name.replace(VARIABLE_START, "_{")
+        column = name
         while column not in RECORD_TYPES and column.lower() in taken:
             column += "_"
         taken.add(column.lower())

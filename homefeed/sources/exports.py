@@ -14,15 +14,16 @@ import math
 from collections.abc import Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StringType, StructType
 
-from homefeed.functions.sql import literal, quoted
+from homefeed.functions.expressions import first_match
 from homefeed.operators.columns import add_absent_columns
 from homefeed.operators.parsing import cast_columns
 from homefeed.operators.windows import GroupWindow
-from homefeed.schema import EXPORT_ORIGIN_TYPES, RECORD_TYPES
+from homefeed.schema import EXPORT_ORIGIN_TYPES, RECORD_TYPES, as_schema
 from homefeed.session import MAX_PIECE_BYTES
 from homefeed.sources.csv_pieces import cut_into_pieces
 from homefeed.sources.csv_tasks import CHECKED_PIECE, check_pieces, read_pieces
@@ -36,7 +37,9 @@ log = logging.getLogger(__name__)
 # More distinct header names than this mean that files lack their header line.
 MAX_COLUMNS = 5_000
 
-_BYTES_PER_TASK = 128 * 2**20
+# How much a task reads, with each file counted this much larger for the effort of opening it.
+_MIN_BYTES_PER_TASK = 2**20
+_MAX_BYTES_PER_TASK = 128 * 2**20
 _COST_OF_OPENING = 16 * 2**10
 
 
@@ -44,14 +47,41 @@ def discover_exports(
     spark: SparkSession, root: str, form: ExportFormat = ExportFormat()
 ) -> DataFrame:
     """The export files at any depth under ``root``, each with its ``feed``."""
-    files = list_files(spark, root).selectExpr("*", f"{form.feed_of('file_path')} AS feed")
+    files = list_files(spark, root).withColumn("feed", form.feed_of("file_path"))
     return files.where("feed IS NOT NULL")
 
 
 def number_files(files: DataFrame) -> DataFrame:
     """Add ``file_ord``: the order, from 0, in which each feed's files count. It is by path."""
-    numbered = GroupWindow(["feed"], ["file_path"], running={"_place": "1"}).apply(files)
-    return numbered.selectExpr("* EXCEPT (_place)", "CAST(_place - 1 AS INT) AS file_ord")
+    numbered = GroupWindow(["feed"], ["file_path"], running={"file_ord": F.lit(1)}).apply(files)
+    return numbered.withColumn("file_ord", (F.col("file_ord") - 1).cast("int"))
+
+
+def _with_file_status(checked: DataFrame) -> DataFrame:
+    """Give each checked piece what is known of its whole file, and its place in that file."""
+    along = Window.partitionBy("file_path").orderBy("start", "stop")
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    header = F.first("first_row", ignorenulls=True).over(whole)
+    defects = {
+        "unreadable": F.bool_or("unreadable").over(whole),
+        "empty": F.isnull(header),
+        "open_quote": F.bool_or("open_quote").over(whole),
+        "extra_cells": F.max("widest_row").over(whole) > F.size(header),
+    }
+    described = checked.withColumns(
+        {
+            "header": header,
+            "is_first": F.row_number().over(along) == 1,
+            "rows_before": F.sum("row_count").over(along) - F.col("row_count"),
+            "record_count": F.sum("row_count").over(whole) - 1,
+            "status": F.coalesce(first_match(defects), F.lit("loaded")),
+        }
+    )
+    return described.drop("unreadable", "open_quote", "first_row", "widest_row")
+
+
+def _of_feed(df: DataFrame, feed: str | None) -> DataFrame:
+    return df.where(F.col("feed") == feed) if feed else df
 
 
 class Exports:
@@ -59,29 +89,23 @@ class Exports:
 
     def __init__(self, files: DataFrame, root: str, form: ExportFormat = ExportFormat()):
         """Check ``files``, a stored table of ``file_path``, ``feed`` and ``size_bytes``."""
-        self.spark = spark = files.sparkSession
-        self._root = Location(spark, root).uri
+        self.spark = files.sparkSession
+        self._root = Location(self.spark, root).uri
         self._form = form
-        work, largest = files.selectExpr(
-            f"coalesce(sum(size_bytes + {_COST_OF_OPENING}), 1)", "coalesce(max(size_bytes), 0)"
-        ).first()
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(work / 2**20))
-        self._tasks = max(math.ceil(work / _BYTES_PER_TASK), busy_cores)
-
-        self._piece_bytes = limit = MAX_PIECE_BYTES.get(spark)
-        pieces = files.where(f"size_bytes <= {limit}").selectExpr(
-            "file_path", "feed", "0L AS start", "size_bytes AS stop"
-        )
-        if largest > limit:
-            large = files.where(f"size_bytes > {limit}")
-            pieces = pieces.union(cut_into_pieces(large, self._root, limit, self._tasks))
-        checked = self._dealt_out(pieces).mapInArrow(
+        self._piece_bytes = MAX_PIECE_BYTES.get(self.spark)
+
+        size = F.col("size_bytes")
+        work, largest = files.agg(F.sum(size + _COST_OF_OPENING), F.max(size)).fillna(1).first()
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, work / _MIN_BYTES_PER_TASK)
+        self._tasks = math.ceil(max(work / _MAX_BYTES_PER_TASK, busy_cores))
+
+        checked = self._dealt_out(self._as_pieces(files, largest)).mapInArrow(
             partial(check_pieces, self._root, form), from_arrow_schema(CHECKED_PIECE)
         )
         self._pieces, tally = stage_measured(
-            self._with_file_status(checked),
-            loaded="count_if(is_first AND status = 'loaded')",
-            skipped="count_if(is_first AND status != 'loaded')",
+            _with_file_status(checked),
+            loaded=F.count_if(F.expr("is_first AND status = 'loaded'")),
+            skipped=F.count_if(F.expr("is_first AND status != 'loaded'")),
         )
         self.loaded_count: int = tally["loaded"]
         if tally["skipped"]:
@@ -98,65 +122,63 @@ class Exports:
         """The exports in a folder tree: of one feed, or of all."""
         return cls(_of_feed(discover_exports(spark, root, form), feed), root, form)
 
+    def _as_pieces(self, files: DataFrame, largest: int) -> DataFrame:
+        is_small = F.col("size_bytes") <= self._piece_bytes
+        whole = files.where(is_small).selectExpr(
+            "file_path", "feed", "0L AS start", "size_bytes AS stop"
+        )
+        if largest <= self._piece_bytes:
+            return whole
+        large = files.where(~is_small)
+        return whole.union(cut_into_pieces(large, self._root, self._piece_bytes, self._tasks))
+
     def _dealt_out(self, pieces: DataFrame) -> DataFrame:
         """Files go to tasks by hash, and the pieces of a large file to one task after another."""
-        task = f"int(pmod(hash(file_path) + start div {self._piece_bytes}, {self._tasks}))"
-        return pieces.repartitionById(self._tasks, F.expr(task))
-
-    @staticmethod
-    def _with_file_status(checked: DataFrame) -> DataFrame:
-        along = "PARTITION BY file_path ORDER BY start, stop"
-        whole = f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        return checked.selectExpr("*", f"first(first_row, true) {whole} AS header").selectExpr(
-            "* EXCEPT (unreadable, open_quote, first_row, widest_row)",
-            f"row_number() OVER ({along}) = 1 AS is_first",
-            f"sum(row_count) OVER ({along}) - row_count AS rows_before",
-            f"sum(row_count) {whole} - 1 AS record_count",
-            f"""CASE
-                WHEN bool_or(unreadable) {whole} THEN 'unreadable'
-                WHEN header IS NULL THEN 'empty'
-                WHEN bool_or(open_quote) {whole} THEN 'open_quote'
-                WHEN max(widest_row) {whole} > size(header) THEN 'extra_cells'
-                ELSE 'loaded' END AS status""",
-        )
+        piece_no = F.floor(F.col("start") / self._piece_bytes)
+        task = F.pmod(F.hash("file_path") + piece_no, self._tasks)
+        return pieces.repartitionById(self._tasks, task.cast("int"))
 
     def files(self, feed: str | None = None) -> DataFrame:
         """Per file: its ``status`` and, if it is ``loaded``, its header and number of records."""
-        firsts = _of_feed(self._pieces, feed).where("is_first")
-        return firsts.selectExpr(
-            *("file_path", "feed", "status"),
-            "if(status = 'loaded', header, NULL) AS header",
-            "if(status = 'loaded', size(header), NULL) AS column_count",
-            "if(status = 'loaded', record_count, NULL) AS record_count",
+        is_loaded = F.col("status") == "loaded"
+        return _of_feed(self._pieces.where("is_first"), feed).select(
+            "file_path",
+            "feed",
+            "status",
+            F.when(is_loaded, F.col("header")).alias("header"),
+            F.when(is_loaded, F.size("header")).alias("column_count"),
+            F.when(is_loaded, F.col("record_count")).alias("record_count"),
         )
 
     def reports(self, feed: str | None = None) -> dict[str, DataFrame]:
         """The two tables that every job on raw files delivers about them."""
-        loaded = self.files(feed).where("status = 'loaded'")
-        skipped = self.files(feed).where("status != 'loaded'")
+        files = self.files(feed)
+        loaded, skipped = files.where("status = 'loaded'"), files.where("status != 'loaded'")
         return {
-            "rows_per_file": loaded.selectExpr("file_path", "feed", "record_count"),
+            "rows_per_file": loaded.select("file_path", "feed", "record_count"),
             "skipped_files": skipped.selectExpr("file_path", "feed", "status AS reason"),
         }
 
     @cached_property
-    def _header_names(self) -> list[tuple[str, str]]:
-        places = (
-            self.files()
-            .selectExpr("feed", "posexplode(header) AS (place, name)")
+    def _header_names(self) -> list[Row]:
+        """Each ``feed`` with each ``name`` in its headers, by the name's average position."""
+        names = (
+            self._pieces.where("is_first AND status = 'loaded'")
+            .select("feed", F.posexplode("header").alias("position", "name"))
             .groupBy("feed", "name")
-            .agg(F.expr("avg(place) AS place"))
+            .agg(F.avg("position").alias("position"))
+            .orderBy("position", "name")
+            .head(MAX_COLUMNS + 1)
         )
-        names = places.orderBy("place", "name").select("feed", "name").head(MAX_COLUMNS + 1)
         if len(names) > MAX_COLUMNS:
             raise ValueError(f"the headers under {self._root} hold over {MAX_COLUMNS} names")
         return names
 
     def columns(self, feed: str | None = None) -> dict[str, str]:
         """Every name in a sound header, known ones first, with the column that holds its cells."""
-        names = dict.fromkeys(name for of, name in self._header_names if feed in (None, of))
-        ordered = list(dict.fromkeys(name for name in (*RECORD_TYPES, *names) if name in names))
-        return column_names(ordered)
+        names = [row.name for row in self._header_names if feed in (None, row.feed)]
+        known = [name for name in RECORD_TYPES if name in names]
+        return column_names(list(dict.fromkeys(known + names)))
 
     def text(self, feed: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
         """The records as text, with ``feed``, ``file_path`` and ``record_no`` (from 1).
@@ -165,18 +187,14 @@ class Exports:
         null. Each action reads the files again, so stage the result to use it more than once.
         """
         columns = self.columns(feed) if names is None else column_names(names)
-        types = EXPORT_ORIGIN_TYPES | dict.fromkeys(columns.values(), "string")
+        schema = StructType.fromDDL(as_schema(EXPORT_ORIGIN_TYPES))
+        for column in columns.values():
+            schema.add(column, StringType())
         sound = _of_feed(self._pieces, feed).where("status = 'loaded' AND row_count > 0")
-        return self._dealt_out(sound).mapInArrow(
-            partial(read_pieces, self._root, self._form, columns),
-            ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()),
-        )
+        read = partial(read_pieces, self._root, self._form, columns)
+        return self._dealt_out(sound).mapInArrow(read, schema)
 
     def records(self, feed: str | None = None) -> DataFrame:
         """The records with declared types. Without any sound file, an empty table of that type."""
         typed = cast_columns(self.text(feed))
         return typed if self.columns(feed) else add_absent_columns(typed, RECORD_TYPES)
-
-
-def _of_feed(df: DataFrame, feed: str | None) -> DataFrame:
-    return df.where(f"feed = {literal(feed)}") if feed else df

@@ -5,11 +5,12 @@ import logging
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homefeed.functions.cells import as_type
 from homefeed.schema import RATE
 from homefeed.storage.paths import without_wildcards
-from homefeed.storage.scratch import stage_measured
+from homefeed.storage.scratch import stage_counted
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ def read_rate_series(spark: SparkSession, path: str) -> DataFrame:
     series = spark.read.schema(f"observation_date date, {RATE} string").csv(
         without_wildcards(path), header=True, mode="FAILFAST"
     )
-    return series.selectExpr("observation_date", f"{as_type(RATE, 'double')} AS {RATE}")
+    return series.withColumn(RATE, as_type(F.col(RATE), "double"))
 
 
 def try_read_rate_series(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -31,8 +32,8 @@ def try_read_rate_series(spark: SparkSession, path: str | None) -> DataFrame | N
     if path is None:
         return None
     try:
-        series, measured = stage_measured(read_rate_series(spark, path), weeks="count(*)")
+        series, week_count = stage_counted(read_rate_series(spark, path))
     except (PySparkException, Py4JJavaError) as error:
         log.warning("could not read the rate file %s: %s", path, str(error).splitlines()[0])
         return None
-    return series if measured["weeks"] else None
+    return series if week_count else None

@@ -12,6 +12,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homefeed.operators.columns import union_by_name
 from homefeed.storage.paths import Location
@@ -67,12 +68,13 @@ def list_files(
     if not location.exists():
         raise FileNotFoundError(f"there is no folder {root}")
     walk = partial(_walk, location.uri, folders_per_task)
-    folders = spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
+    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     found = []
     while True:
-        entries, left = stage_measured(folders.mapInArrow(walk, _ENTRY), count="count(is_folder)")
+        listed = folders.mapInArrow(walk, _ENTRY)
+        entries, measured = stage_measured(listed, unopened=F.count("is_folder"))
         found.append(entries.where("is_folder IS NULL").drop("is_folder"))
-        if left["count"] == 0:
+        if not measured["unopened"]:
             return union_by_name(found)
-        tasks = min(left["count"], 4 * spark.sparkContext.defaultParallelism)
+        tasks = min(measured["unopened"], spark.sparkContext.defaultParallelism)
         folders = entries.where("is_folder").select("file_path").repartition(tasks)

@@ -9,10 +9,11 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from homefeed.functions.cells import plain_decimal
-from homefeed.functions.sql import quoted
+from homefeed.functions.expressions import column
 from homefeed.session import concurrently
 from homefeed.storage.paths import Location, without_wildcards
 
@@ -74,19 +75,16 @@ def write_model(model: PipelineModel, path: str) -> PipelineModel:
 
 
 def _as_text(df: DataFrame) -> DataFrame:
-    # One loop over all the numbers. Spelled out per column, a wide table's generated code grows
-    # beyond what the JVM compiles, and the export takes twice as long.
-    numbers = [name for name, kind in df.dtypes if kind == "double"]
-    row = f"CAST(array({', '.join(map(quoted, numbers))}) AS ARRAY<DOUBLE>)"
-    spelled = df.selectExpr("*", f"transform({row}, x -> {plain_decimal('x')}) AS _numbers")
-
-    def cell(name: str, kind: str) -> str:
-        if kind == "double":
-            return f"_numbers[{numbers.index(name)}]"
-        text = plain_decimal(quoted(name)) if kind == "float" else f"string({quoted(name)})"
-        return f"split_part({text}, chr(39), 2)" if kind.startswith("interval") else text
-
-    return spelled.selectExpr(*(f"{cell(n, kind)} AS {quoted(n)}" for n, kind in df.dtypes))
+    """Spell out the values that Spark's CSV writer would give in a form of its own."""
+    cells = {}
+    for name, data_type in df.dtypes:
+        if data_type in ("double", "float"):
+            cells[name] = plain_decimal(column(name))
+        elif data_type.startswith("interval"):
+            cells[name] = F.regexp_extract(column(name).cast("string"), "'(.*)'", 1)
+        elif data_type not in ("string", "boolean", "int", "bigint"):
+            cells[name] = column(name).cast("string")
+    return df.withColumns(cells)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -100,14 +98,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote from a table with this schema."""
-    as_text = ", ".join(f"{quoted(field.name)} string" for field in schema)
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
     reader = spark.read.schema(as_text).options(multiLine=True, mode="FAILFAST", **_CSV_DIALECT)
-    return reader.csv(without_wildcards(path)).selectExpr(
-        *(
-            f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in schema
-        )
-    )
+    casts = {
+        field.name: column(field.name).cast(field.dataType)
+        for field in schema
+        if field.dataType != StringType()
+    }
+    return reader.csv(without_wildcards(path)).withColumns(casts)
 
 
 def deliver(

@@ -11,9 +11,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from homefeed.functions.expressions import named
 from homefeed.storage.paths import TemporaryFolder, without_wildcards
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return _local_folder()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
@@ -75,12 +76,17 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(without_wildcards(path))
 
 
-def stage_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+def stage_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Stage ``df`` and evaluate whole-table aggregates on the way, without a second pass.
 
     They are taken in the tasks that write, which Spark counts once even if it runs them again.
     """
-    measures = [F.expr(f"{value} AS {name}") for name, value in aggregates.items()]
     observation = Observation()
-    staged = stage(df.observe(observation, *measures))
+    staged = stage(df.observe(observation, *named(aggregates)))
     return staged, observation.get
+
+
+def stage_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Stage ``df``, and tell how many rows it has."""
+    staged, measured = stage_measured(df, rows=F.count("*"))
+    return staged, measured["rows"]

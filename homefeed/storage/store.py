@@ -122,7 +122,7 @@ class Store:
     def _write(self, name: str, df: DataFrame) -> dict:
         folder = f"{name}/{uuid.uuid4().hex}"
         counted = Observation()
-        df.observe(counted, F.expr("count(*) AS rows")).write.parquet(f"{self._root.uri}/{folder}")
+        df.observe(counted, F.count("*").alias("rows")).write.parquet(f"{self._root.uri}/{folder}")
         return {"folder": folder, **counted.get}
 
     def _widened(self, name: str, df: DataFrame) -> dict:

@@ -7,17 +7,18 @@ Files must land whole: write them under another name or elsewhere, and move them
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from homefeed.operators.columns import add_absent_columns, drop_suffix_columns
 from homefeed.operators.dedup import keep_last_counted
-from homefeed.operators.rules import RESIDENTIAL, keep, present
+from homefeed.plans.cleaning import keyed_residential
 from homefeed.schema import KEY, RECORD_TYPES
 from homefeed.session import temporary_setting
 from homefeed.sources.export_format import ExportFormat
 from homefeed.sources.exports import Exports, discover_exports
 from homefeed.storage.paths import Location, without_wildcards
-from homefeed.storage.scratch import scratch_scope, stage_measured
+from homefeed.storage.scratch import scratch_scope, stage_counted
 from homefeed.storage.store import Store
 from homefeed.streaming.runner import KeyedTable, start_updating
 
@@ -39,6 +40,7 @@ class ExportIngest:
     def start(self, every: str | None = None, files_per_batch: int = 100_000) -> StreamingQuery:
         """Take in the files as they land. The stream carries only their names and sizes."""
         root = Location(self.spark, self.export_dir).uri
+        file_path = F.substr("path", F.lit(len(f"{root}/") + 1))
         landed = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length long, content binary")
@@ -46,8 +48,8 @@ class ExportIngest:
             # By default Spark ignores a file that is dated over a week before the newest one.
             .option("maxFileAge", "36500d")
             .load(without_wildcards(root))
-            .selectExpr(f"substring(path, {len(root) + 2}) AS file_path", "length AS size_bytes")
-            .selectExpr("*", f"{self.form.feed_of('file_path')} AS feed")
+            .select(file_path.alias("file_path"), F.col("length").alias("size_bytes"))
+            .withColumn("feed", self.form.feed_of("file_path"))
             .where("feed IS NOT NULL")
         )
         return start_updating(landed, self.output, self._take_in, every)
@@ -80,11 +82,11 @@ class ExportIngest:
     def _take_in(self, store: Store, files: DataFrame) -> bool:
         if LEDGER in store:
             files = files.join(store.read(LEDGER), "file_path", "left_anti")
-        files, new = stage_measured(files, count="count(*)")
-        if LEDGER in store and not new["count"]:
+        files, new_count = stage_counted(files)
+        if LEDGER in store and not new_count:
             return False
         exports = Exports(files, self.export_dir, self.form)
         records = add_absent_columns(drop_suffix_columns(exports.records()), RECORD_TYPES)
-        CURRENT_RECORDS.upsert(store, keep(records, RESIDENTIAL, present(KEY)))
+        CURRENT_RECORDS.upsert(store, keyed_residential(records))
         store.append(LEDGER, exports.files().drop("header"))
         return True

@@ -3,16 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from homefeed.functions.expressions import holds
 from homefeed.operators.columns import union_feeds
+from homefeed.operators.filters import is_residential
 from homefeed.operators.parsing import parse_dates
-from homefeed.operators.rules import RESIDENTIAL, keep
-from homefeed.plans.market import PRICED_AND_SIZED, market_metrics
-from homefeed.schema import KEY, LISTING, SOLD
+from homefeed.plans.market import is_priced_and_sized, market_metrics
+from homefeed.schema import CLOSED, CONTRACTED, COUNTY, KEY, LISTED, LISTING, SOLD, SUBTYPE
 from homefeed.storage.store import Store
 from homefeed.streaming.runner import KeyedTable, start_updating
 
 MARKET = KeyedTable("market", [KEY])
 
+# What the market's metrics and summaries read. Any further column of the streams is stored too.
+MARKET_COLUMNS = (
+    "feed_pos",
+    KEY,
+    "property_type",
+    SUBTYPE,
+    COUNTY,
+    "mls_status",
+    "list_price",
+    "original_list_price",
+    "close_price",
+    "living_area",
+    "days_on_market",
+    LISTED,
+    CONTRACTED,
+    CLOSED,
+)
+
 
 def start_market_upsert(
     listings: DataFrame, sales: DataFrame, output: str, every: str | None = None
@@ -22,8 +41,8 @@ def start_market_upsert(
     An invalid record is stored as a removal of its key. That marker keeps an older record which
     arrives later from bringing the key back.
     """
-    records = parse_dates(keep(union_feeds({LISTING: listings, SOLD: sales}), RESIDENTIAL))
-    changes = market_metrics(records).selectExpr("*", f"NOT {PRICED_AND_SIZED.holds} AS is_removed")
+    records = parse_dates(union_feeds({LISTING: listings, SOLD: sales}).where(is_residential()))
+    changes = market_metrics(records).withColumn("is_removed", ~holds(is_priced_and_sized()))
     return start_updating(changes, output, MARKET.upsert, every)
 
 

@@ -4,14 +4,16 @@ A batch adds its winning records to the totals and takes back the records they r
 decimals, so taking back is exact and no order of batches leaves a residue.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homefeed.operators.columns import aggregate, union_by_name
+from homefeed.functions.expressions import holds, named
+from homefeed.operators.columns import union_by_name
 from homefeed.operators.dedup import keep_last
+from homefeed.operators.filters import present
 from homefeed.operators.metrics import with_month_key
 from homefeed.operators.rates import with_monthly_rate
-from homefeed.operators.rules import keep, present
 from homefeed.plans.cleaning import SALES
 from homefeed.schema import CLOSED, COUNTY, KEY
 from homefeed.storage.scratch import stage
@@ -21,39 +23,51 @@ from homefeed.streaming.runner import KeyedTable, start_updating
 NEWEST_SALES = KeyedTable("sales", [KEY])
 TOTALS = "monthly_totals"
 
-_GROUP = [COUNTY, "year_month"]
+# The columns of the sales feed that the job reads.
+SALES_COLUMNS = ("feed_pos", COUNTY, *SALES.needed_columns)
+
+_GROUP = (COUNTY, "year_month")
 _SUMMED = ("close_price", "days_on_market")
-_DECIMAL = "DECIMAL(38, 12)"
+_DECIMAL = "decimal(38, 12)"
 # A value this large could overflow the decimal sums. Such sales are counted, and their values are
 # added when the totals are read.
-_OUTSIZED = "greatest(close_price, days_on_market) >= 1e13"
+_OUTSIZED = 1e13
 
 
-def _contributions(sales: DataFrame, sign: str) -> DataFrame:
-    return sales.where("counts").selectExpr(
-        *_GROUP,
-        f"{sign}1L AS sale_count",
-        f"{sign}bigint({_OUTSIZED}) AS outsized_count",
-        *(f"CAST(if({_OUTSIZED}, 0, {sign}{name}) AS {_DECIMAL}) AS {name}" for name in _SUMMED),
-    )
+def _is_outsized() -> Column:
+    return F.greatest(*_SUMMED) >= _OUTSIZED
+
+
+def _contributions(sales: DataFrame, sign: int) -> DataFrame:
+    """What each sale that counts adds to its group's totals; with a ``sign`` of -1, takes back."""
+    is_outsized = _is_outsized()
+    terms = {
+        "sale_count": F.lit(sign).cast("bigint"),
+        "outsized_count": sign * is_outsized.cast("bigint"),
+    }
+    for name in _SUMMED:
+        terms[name] = F.when(is_outsized, 0.0).otherwise(sign * F.col(name)).cast(_DECIMAL)
+    return sales.where("counts").select(*_GROUP, *named(terms))
 
 
-def _sums(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, _GROUP, **{n: f"sum({n})" for n in rows.columns if n not in _GROUP})
+def _sums(terms: list[DataFrame]) -> DataFrame:
+    stacked = union_by_name(terms)
+    sums = [F.sum(name).alias(name) for name in stacked.columns if name not in _GROUP]
+    return stacked.groupBy(*_GROUP).agg(*sums)
 
 
 def update_totals(store: Store, batch: DataFrame) -> None:
     """Apply a batch of raw sales records to the stored sales and totals."""
-    flagged = with_month_key(SALES.flag(keep(batch, present(KEY))), CLOSED)
-    counts = (SALES.passed & present(COUNTY)).holds
-    arrived = stage(flagged.selectExpr(KEY, "feed_pos", *_GROUP, *_SUMMED, f"{counts} AS counts"))
+    flagged = with_month_key(SALES.flag(batch.where(present(KEY))), CLOSED)
+    counts = holds(SALES.passes & present(COUNTY)).alias("counts")
+    arrived = stage(flagged.select(KEY, "feed_pos", *_GROUP, *_SUMMED, counts))
     if TOTALS in store:
-        before = stage(NEWEST_SALES.read(store, among=arrived).select(*arrived.columns))
+        before = stage(NEWEST_SALES.read(store, among=arrived))
         after = keep_last(before.unionByName(arrived))
-        terms = [store.read(TOTALS), _contributions(before, "-"), _contributions(after, "+")]
+        terms = [store.read(TOTALS), _contributions(before, -1), _contributions(after, 1)]
     else:
-        terms = [_contributions(arrived, "+")]
-    store.replace(TOTALS, _sums(union_by_name(terms)).where("sale_count > 0"))
+        terms = [_contributions(arrived, 1)]
+    store.replace(TOTALS, _sums(terms).where("sale_count > 0"))
     NEWEST_SALES.upsert(store, arrived)
 
 
@@ -63,12 +77,12 @@ def start_monthly_sales(sales: DataFrame, output: str, every: str | None = None)
 
 def monthly_sales(store: Store, monthly_rates: DataFrame) -> DataFrame:
     """The totals as of the last finished batch, with the latest rate for each month."""
-    totals = store.read(TOTALS)
-    sums = totals.selectExpr(*_GROUP, "sale_count", *(f"double({n}) AS {n}" for n in _SUMMED))
-    if not totals.where("outsized_count > 0").isEmpty():
-        outsized = NEWEST_SALES.read(store).where(f"counts AND {_OUTSIZED}")
-        sums = _sums(union_by_name([sums, outsized.select(*_GROUP, *_SUMMED)]))
-    summary = sums.selectExpr(
+    stored = store.read(TOTALS)
+    totals = stored.withColumns({name: F.col(name).cast("double") for name in _SUMMED})
+    if not stored.where("outsized_count > 0").isEmpty():
+        outsized = NEWEST_SALES.read(store).where(F.col("counts") & _is_outsized())
+        totals = _sums([totals, outsized.select(*_GROUP, *_SUMMED)])
+    summary = totals.selectExpr(
         *_GROUP,
         "sale_count",
         "close_price AS dollar_volume",

@@ -1,15 +1,16 @@
 """Running counts of data errors per export month, with a quarantine of the failing listings."""
 
-from functools import reduce
-from operator import or_
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from homefeed.functions.dates import as_timestamp, is_unreadable_date
-from homefeed.operators.columns import aggregate, union_by_name
-from homefeed.operators.flags import COORDINATE_FLAGS, NEGATIVE_TIMELINE, add_flags
-from homefeed.operators.rules import RESIDENTIAL, Rule, by_flags, keep
+from homefeed.functions.expressions import any_of
+from homefeed.operators.columns import union_by_name
+from homefeed.operators.filters import is_residential, none_set
+from homefeed.operators.flags import add_flags, coordinate_flags
 from homefeed.plans.cleaning import LISTINGS
 from homefeed.schema import CONTRACTED, DATE_COLUMNS, LISTED
 from homefeed.storage.store import Store
@@ -18,31 +19,35 @@ from homefeed.streaming.runner import start_updating
 ERROR_COUNTS = "error_counts"
 QUARANTINE = "quarantine"
 
-# The errors that are watched for, tested on records as they were sent.
-ERRORS = {
-    "missing_required": ~LISTINGS.stages["required"],
-    "unreadable_date": Rule(" OR ".join(map(is_unreadable_date, DATE_COLUMNS)), DATE_COLUMNS),
-    "bad_timeline": NEGATIVE_TIMELINE
-    | Rule(f"{as_timestamp(LISTED)} > {as_timestamp(CONTRACTED)}", (LISTED, CONTRACTED)),
-    "bad_coords": reduce(or_, COORDINATE_FLAGS.values()),
-}
+
+@cache
+def _errors() -> dict[str, Column]:
+    """The errors that are watched for, tested on records as they were sent."""
+    listed_after_offer = as_timestamp(F.col(LISTED)) > as_timestamp(F.col(CONTRACTED))
+    return {
+        "missing_required": ~LISTINGS.stages["required"],
+        "unreadable_date": any_of(is_unreadable_date(F.col(name)) for name in DATE_COLUMNS),
+        "bad_timeline": (F.col("days_on_market") < 0) | listed_after_offer,
+        "bad_coords": any_of(coordinate_flags().values()),
+    }
 
 
 def update_error_counts(store: Store, batch: DataFrame) -> None:
     """Quarantine a batch's failing residential rows, each with its errors, and count them."""
-    failing = keep(add_flags(keep(batch, RESIDENTIAL), ERRORS), ~by_flags(reject=list(ERRORS)))
-    quarantined = store.append(QUARANTINE, failing)
-    terms = [
-        batch.selectExpr(
-            "export_month", "1L AS row_count", f"bigint({RESIDENTIAL.holds}) AS residential_count"
-        ),
-        quarantined.selectExpr("export_month", *(f"bigint({e}) AS {e}_count" for e in ERRORS)),
-    ]
-    if ERROR_COUNTS in store:
-        terms.append(store.read(ERROR_COUNTS))
-    stacked = union_by_name(terms)
-    sums = {name: f"coalesce(sum({name}), 0)" for name in stacked.columns[1:]}
-    store.replace(ERROR_COUNTS, aggregate(stacked, ["export_month"], **sums))
+    flagged = add_flags(batch.where(is_residential()), _errors())
+    quarantined = store.append(QUARANTINE, flagged.where(~none_set(_errors())))
+    rows = batch.select(
+        "export_month",
+        F.lit(1).alias("row_count"),
+        is_residential().cast("int").alias("residential_count"),
+    )
+    errors = quarantined.select(
+        "export_month", *(F.col(name).cast("int").alias(f"{name}_count") for name in _errors())
+    )
+    so_far = [store.read(ERROR_COUNTS)] if ERROR_COUNTS in store else []
+    terms = union_by_name([rows, errors, *so_far])
+    sums = [F.sum(name).alias(name) for name in terms.columns if name != "export_month"]
+    store.replace(ERROR_COUNTS, terms.groupBy("export_month").agg(*sums).fillna(0))
 
 
 def start_quality_monitor(

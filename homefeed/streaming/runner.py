@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from homefeed.operators.columns import nan_as_null
 from homefeed.operators.dedup import keep_last
-from homefeed.schema import FEED_SCHEMA
+from homefeed.schema import FEED_TYPES, as_schema
 from homefeed.storage.paths import without_wildcards
 from homefeed.storage.scratch import scratch_scope
 from homefeed.storage.store import Store
@@ -19,10 +19,13 @@ MAX_PENDING_BATCHES = 32
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    columns: Sequence[str] = tuple(FEED_TYPES),
 ) -> DataFrame:
     """The Parquet files of a merged feed, as they land in ``folder``."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(as_schema({name: FEED_TYPES[name] for name in columns}))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return nan_as_null(reader.parquet(without_wildcards(folder)))

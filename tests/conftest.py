@@ -39,8 +39,8 @@ def data_dir(data_root: Path) -> str:
 
 _ROUTES = {
     "ordinary": {},
-    "hot": {"smallInputBytes": 0, "maxGroupRows": 7},
-    "hot-unbroadcast": {"smallInputBytes": 0, "maxGroupRows": 7, "maxBroadcastBytes": 0},
+    "hot": {"maxGroupRows": 7},
+    "hot-unbroadcast": {"maxGroupRows": 7, "maxBroadcastBytes": 0},
 }
 
 
@@ -51,6 +51,13 @@ def any_route(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[N
         yield
 
 
+@pytest.fixture(params=[{}, {"maxGroupRows": 1}], ids=["sorted", "counted"])
+def any_table_size(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
+    """Run the test as on a table that fits one task, and as if two rows were too many for that."""
+    with settings(spark, **request.param):
+        yield
+
+
 @pytest.fixture
 def hot_route(spark: SparkSession) -> Iterator[None]:
     with settings(spark, **_ROUTES["hot"]):

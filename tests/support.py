@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from homefeed.schema import FEED_ORIGIN_TYPES, RECORD_TYPES
+from homefeed.schema import FEED_TYPES
 
 TABLES = ("listing_feed", "sold_feed", "sold_delta", "export_files", "weekly_rates")
 
@@ -23,9 +23,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "string": pa.string(),
 }
-FEED_ARROW_SCHEMA = pa.schema(
-    (name, _ARROW_TYPES[kind]) for name, kind in (FEED_ORIGIN_TYPES | RECORD_TYPES).items()
-)
+FEED_ARROW_SCHEMA = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in FEED_TYPES.items())
 
 # A record made up for the tests that passes every rule, as a sale and as a listing.
 GOOD_RECORD = {

@@ -1,5 +1,6 @@
 """Filters, flags, deduplication, filling and metrics, on records with known answers."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -15,11 +16,17 @@ from homefeed.operators.columns import (
     union_feeds,
 )
 from homefeed.operators.dedup import find_duplicates, keep_first, keep_last, keep_last_counted
-from homefeed.operators.flags import COORDINATE_FLAGS, add_flags, in_region
+from homefeed.operators.filters import is_residential, longitude_band, numeric_bounds
+from homefeed.operators.flags import (
+    CALIFORNIA,
+    COORDINATE_FLAGS,
+    Region,
+    add_flags,
+    coordinate_flags,
+)
 from homefeed.operators.impute import fill_gaps
 from homefeed.operators.parsing import parse_dates
 from homefeed.operators.rates import monthly_mean, with_monthly_rate, with_rate_if_available
-from homefeed.operators.rules import RESIDENTIAL, keep, longitude_band, numeric_bounds
 from homefeed.plans import cleaning
 from tests.support import feed, rows, values
 
@@ -30,34 +37,35 @@ def positions(df):
 
 def test_the_property_type_must_match_exactly(spark):
     kinds = ["Residential", "residential", "Residential ", "ResidentialLease", None]
-    assert positions(keep(feed(spark, *({"property_type": k} for k in kinds)), RESIDENTIAL)) == [0]
+    records = feed(spark, *({"property_type": kind} for kind in kinds))
+    assert positions(records.where(is_residential())) == [0]
 
 
 def test_a_missing_number_fails_a_bound_unless_allowed(spark):
     days = (0, -1, None, float("nan"))
     records = nan_as_null(feed(spark, *({"days_on_market": number} for number in days)))
-    assert positions(keep(records, numeric_bounds([], ["days_on_market"]))) == [0]
+    assert positions(records.where(numeric_bounds([], ["days_on_market"]))) == [0]
     lenient = numeric_bounds([], ["days_on_market"], allow_null=True)
-    assert positions(keep(records, lenient)) == [0, 2, 3]
+    assert positions(records.where(lenient)) == [0, 2, 3]
 
 
 def test_the_longitude_band_is_closed_and_spares_homes_without_latitude(spark):
     places = [(34, -124), (34, -114), (34, -124.25), (None, 10), (34, None)]
     records = feed(spark, *({"latitude": lat, "longitude": lon} for lat, lon in places))
-    assert positions(keep(records, longitude_band())) == [0, 1, 3]
+    assert positions(records.where(longitude_band())) == [0, 1, 3]
 
 
 def test_either_state_or_postal_code_places_a_home_in_the_region(spark):
     places = [("NV", "97201"), ("CA", None), ("ca", "89101"), (None, None)]
     records = feed(spark, *({"state_or_province": s, "postal_code": p} for s, p in places))
-    flagged = add_flags(records, {"inside": in_region()})
+    flagged = add_flags(records, {"inside": CALIFORNIA.contains_home()})
     assert rows(flagged, "feed_pos", "inside") == [(0, True), (1, True), (2, False), (3, False)]
 
 
 def test_coordinate_flags_are_never_null(spark):
     places = [(34, -118), (None, None), (0, None), (34, 118)]
     records = feed(spark, *({"latitude": lat, "longitude": lon} for lat, lon in places))
-    assert rows(add_flags(records, COORDINATE_FLAGS), "feed_pos", *COORDINATE_FLAGS) == [
+    assert rows(add_flags(records, coordinate_flags()), "feed_pos", *COORDINATE_FLAGS) == [
         (0, False, False, False),
         (1, True, False, False),
         (2, True, True, False),
@@ -139,6 +147,13 @@ ODD_RECORDS = {
 def test_each_set_of_rules_removes_its_own_records(spark, rules, removed):
     records = feed(spark, *({"listing_key": key, **change} for key, change in ODD_RECORDS.items()))
     assert set(values(rules.clean(records), "listing_key")) == set(ODD_RECORDS) - removed
+    needed_only = records.select("feed_pos", *rules.needed_columns)
+    assert set(values(rules.clean(needed_only), "listing_key")) == set(ODD_RECORDS) - removed
+
+
+def test_the_rules_can_be_moved_to_another_region(spark):
+    nevada = replace(cleaning.SALES, region=Region(states=("NV",), postal_prefix="89"))
+    assert positions(nevada.clean(feed(spark, {}, ODD_RECORDS["elsewhere"]))) == [1]
 
 
 def test_cleaning_names_a_missing_column(spark):
@@ -146,7 +161,7 @@ def test_cleaning_names_a_missing_column(spark):
         cleaning.SALES.clean(feed(spark, {}).drop("latitude"))
 
 
-def test_gaps_are_filled_by_kind_and_absent_columns_are_skipped(spark, any_route):
+def test_gaps_are_filled_by_kind_and_absent_columns_are_skipped(spark, any_table_size):
     records = feed(spark, {"year_built": 1999, "heating": ""}, {"year_built": 2000}, {})
     filled = fill_gaps(records.drop("parking_total"))
     assert rows(filled, "year_built", "lot_size_area", "garage_spaces", "view_yn", "heating") == [

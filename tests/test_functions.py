@@ -5,20 +5,29 @@ from datetime import datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from homefeed.functions.cells import as_type, finite, plain_decimal
 from homefeed.functions.dates import as_timestamp, elapsed_days, month_label
+from homefeed.functions.expressions import as_rows, column, double, first_match
 from homefeed.functions.geo import EARTH_RADIUS_M, haversine_m
-from homefeed.functions.sql import double, literal, quoted
 
 
-def evaluate(spark, expression, inputs):
+def evaluate(spark, formula, inputs):
     df = spark.createDataFrame(pa.table({"x": list(inputs)}))
-    return [value for (value,) in df.selectExpr(expression).collect()]
+    return [value for (value,) in df.select(formula(F.col("x"))).collect()]
 
 
 def constant(spark, expression):
-    return spark.sql(f"SELECT {expression}").first()[0]
+    return spark.range(1).select(expression).first()[0]
+
+
+def moment(text):
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def as_number(text):
+    return as_type(text, "double")
 
 
 def test_the_three_date_spellings_are_read(spark):
@@ -30,24 +39,28 @@ def test_the_three_date_spellings_are_read(spark):
         "12/31/9999": datetime(9999, 12, 31),
         "0001-01-01": datetime(1, 1, 1),
     }
-    assert evaluate(spark, f"string({as_timestamp('x')})", readable) == [
-        moment.isoformat(" ") for moment in readable.values()
-    ]
+    parsed = evaluate(spark, lambda text: as_timestamp(text).cast("string"), readable)
+    assert parsed == [expected.isoformat(" ") for expected in readable.values()]
 
 
 def test_any_other_text_is_no_date(spark):
     # Made up for the test.
-    unreadable = [
-        *("TBD", "", "45291", "2024", "2024-02-30", "2023-02-29", "0000-00-00", "0000-01-01"),
-        *("1/1/0000", "13/1/2024", "1/1/24", "2024-1-5", " 2024-01-05", "2024-01-05 "),
-        *("2024-01-05\n", "2024-01-05T10:00:00", "2024-01-05 24:00:00", "2024-01-05 10:00:60"),
-        *("2024-01-05 10:00", "2024-01-05 10:00:00Z", "today", "２０２４-01-05", None),
-    ]
-    assert set(evaluate(spark, as_timestamp("x"), unreadable)) == {None}
+    no_dates = ["TBD", "", "45291", "2024", "today", None]
+    impossible_days = ["2024-02-30", "2023-02-29", "13/1/2024"]
+    year_zero = ["0000-00-00", "0000-01-01", "1/1/0000"]
+    impossible_times = ["2024-01-05 24:00:00", "2024-01-05 10:00:60"]
+    misspelt_days = ["1/1/24", "2024-1-5", "２０２４-01-05"]
+    misspelt_times = ["2024-01-05T10:00:00", "2024-01-05 10:00", "2024-01-05 10:00:00Z"]
+    padded = [" 2024-01-05", "2024-01-05 ", "2024-01-05\n"]
+    impossible = impossible_days + year_zero + impossible_times
+    unreadable = no_dates + impossible + misspelt_days + misspelt_times + padded
+    assert set(evaluate(spark, as_timestamp, unreadable)) == {None}
 
 
 def test_other_formats_are_tried_last_and_ignore_daylight_saving(spark):
-    parse = f"string({as_timestamp('x', ['dd.MM.yyyy HH:mm'])})"
+    def parse(text):
+        return as_timestamp(text, ["dd.MM.yyyy HH:mm"]).cast("string")
+
     texts = ["10.03.2024 02:30", "2024-01-05", "30.02.2024 00:00"]
     assert evaluate(spark, parse, texts) == ["2024-03-10 02:30:00", "2024-01-05 00:00:00", None]
 
@@ -62,56 +75,68 @@ def test_other_formats_are_tried_last_and_ignore_daylight_saving(spark):
     ],
 )
 def test_elapsed_days_are_floored(spark, start, end, days):
-    elapsed = elapsed_days(f"TIMESTAMP_NTZ '{start}'", f"TIMESTAMP_NTZ '{end}'")
-    assert constant(spark, elapsed) == days
+    assert constant(spark, elapsed_days(moment(start), moment(end))) == days
 
 
 def test_month_label_pads_the_year(spark):
-    assert constant(spark, month_label("TIMESTAMP_NTZ '0202-03-31 23:59:59'")) == "0202-03"
+    assert constant(spark, month_label(moment("0202-03-31 23:59:59"))) == "0202-03"
 
 
 def test_only_plain_decimals_are_numbers(spark):
     numbers = {"3": 3.0, "3.0": 3.0, "-.5": -0.5, "+1e3": 1000.0, "007": 7.0}
     others = ["$1,250", "12d", " 3", "3\n", "Infinity", "0x10", "1e", "."]
-    assert evaluate(spark, as_type("x", "double"), numbers) == list(numbers.values())
-    assert set(evaluate(spark, as_type("x", "double"), others)) == {None}
+    assert evaluate(spark, as_number, numbers) == list(numbers.values())
+    assert set(evaluate(spark, as_number, others)) == {None}
 
 
 def test_only_true_and_false_are_booleans(spark):
     texts = ["TRUE", "fAlse", "Y", "1", "true ", None]
-    assert evaluate(spark, as_type("x", "boolean"), texts) == [True, False, None, None, None, None]
+    booleans = evaluate(spark, lambda text: as_type(text, "boolean"), texts)
+    assert booleans == [True, False, None, None, None, None]
 
 
 def test_finite_nulls_nan_and_infinity(spark):
     inputs = [1.5, math.nan, math.inf, -math.inf, None]
-    assert evaluate(spark, finite("x"), inputs) == [1.5, None, None, None, None]
+    assert evaluate(spark, finite, inputs) == [1.5, None, None, None, None]
 
 
 def test_plain_decimals_keep_every_digit(spark):
     numbers = [0.0, 12_000_000.0, -1.2345678912345678e-7, 1e22, 5e-324, 1.7976931348623157e308]
-    texts = evaluate(spark, plain_decimal("x"), numbers)
+    texts = evaluate(spark, plain_decimal, numbers)
     assert texts[:2] == ["0.0", "12000000.0"]
     assert not any("E" in text for text in texts)
     assert list(map(float, texts)) == numbers
 
 
 def test_haversine_spans_the_globe_and_the_date_line(spark):
-    antipodes = constant(spark, haversine_m("0", "0", "0", "180"))
-    one_degree = constant(spark, haversine_m("0", "179.5", "0", "-179.5"))
+    antipodes = constant(spark, haversine_m(*map(F.lit, (0, 0, 0, 180))))
+    one_degree = constant(spark, haversine_m(*map(F.lit, (0, 179.5, 0, -179.5))))
     assert antipodes == pytest.approx(math.pi * EARTH_RADIUS_M)
     assert one_degree == pytest.approx(111_195, abs=1)
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash", "${env:HOME}", "a\nb", 0.1 + 0.2, True])
-def test_constants_survive_the_sql_parser(spark, value):
-    assert spark.range(1).selectExpr(literal(value)).first()[0] == value
+@pytest.mark.parametrize("value", [0.1 + 0.2, 5e-324, -math.inf, 3, None])
+def test_a_constant_double_keeps_every_digit(spark, value):
+    assert constant(spark, double(value)) == value
+    assert constant(spark, F.typeof(double(value))) == "double"
+
+
+@pytest.mark.parametrize("name", ["list_price.1", "a `b` c", "$ per {month}", "${env:HOME}", "*"])
+def test_any_header_can_name_a_column(spark, name):
+    assert spark.sql("VALUES (1, 2)").toDF(name, "other").select(column(name)).columns == [name]
 
 
-@pytest.mark.parametrize("name", ["list_price.1", "a `b` c", "$ per {month}"])
-def test_names_survive_the_sql_parser(spark, name):
-    assert spark.range(1).selectExpr(f"{double(None)} AS {quoted(name)}").columns == [name]
+def test_the_first_condition_that_holds_names_the_match(spark):
+    def size(number):
+        return first_match({"huge": number > 100, "large": number > 10})
 
+    assert evaluate(spark, size, [500, 50, 5, None]) == ["huge", "large", None, None]
 
-def test_a_name_that_spark_would_expand_is_refused():
-    with pytest.raises(ValueError, match="cannot be used"):
-        quoted("${env:HOME}")
+
+def test_one_row_becomes_several(spark):
+    generator = as_rows([{"side": F.lit(name), "value": name} for name in ("low", "high")])
+    unpivoted = spark.sql("SELECT 1 AS low, 9 AS high").select(generator)
+    assert [row.asDict() for row in unpivoted.collect()] == [
+        {"side": "low", "value": 1},
+        {"side": "high", "value": 9},
+    ]

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from homefeed.operators.columns import MissingColumnError, union_feeds
-from homefeed.plans import dashboards, incremental, refresh
+from homefeed.plans import cleaning, dashboards, incremental, refresh
 from homefeed.plans.market import run_market, run_market_on_exports
 from homefeed.plans.validation import UnreadableDateError, run_date_check, run_quarantine
 from homefeed.queries import files, inputs, jobs, profiling
@@ -32,10 +32,10 @@ def test_cleaning_shuffles_once_and_reads_only_what_it_needs(spark, data_dir):
 
 def test_the_sales_job_delivers_its_export_and_reports(spark, data_dir, tmp_path):
     final = jobs.sold_final_from_exports(spark, data_dir, str(tmp_path))
-    assert delivered(tmp_path) == {
-        *("final", "by_subtype", "by_area", "by_office_pair", "outlier_impact", "null_report"),
-        *("stage_counts", "flag_counts", "unmatched_rates", "rows_per_file", "skipped_files"),
-    }
+    summaries = {"by_subtype", "by_area", "by_office_pair", "outlier_impact"}
+    on_records = {"null_report", "stage_counts", "flag_counts", "unmatched_rates"}
+    on_files = {"rows_per_file", "skipped_files"}
+    assert delivered(tmp_path) == {"final"} | summaries | on_records | on_files
     exported = csv_records(tmp_path / "final")
     assert sorted(record["listing_key"] for record in exported) == values(final, "listing_key")
     assert {"year", "is_california", "close_to_original_list_ratio"} <= exported[0].keys()
@@ -126,12 +126,13 @@ def test_one_bad_date_holds_back_its_whole_export(spark, tmp_path):
     assert values(table(spark, tmp_path / "sold_held_back"), "feed_pos") == [0, 1]
 
 
-def test_quarantine_and_clean_table_together_are_the_feed(spark, data_dir, tmp_path, hot_route):
-    sales = read_feed(spark, data_dir, "sold")
-    rejects = run_quarantine(sales, str(tmp_path))
+@pytest.mark.parametrize("rules", [cleaning.SALES, cleaning.LISTINGS], ids=["sales", "listings"])
+def test_quarantine_and_clean_table_together_are_the_feed(spark, data_dir, tmp_path, rules):
+    records = read_feed(spark, data_dir, rules.feed)
+    rejects = run_quarantine(records, rules, str(tmp_path))
     clean = table(spark, tmp_path / "clean")
-    assert rows(rejects.drop("reason").unionByName(clean)) == rows(sales)
-    assert values(clean, "feed_pos") == values(inputs.clean_sales(spark, data_dir), "feed_pos")
+    assert rows(rejects.drop("reason").unionByName(clean)) == rows(records)
+    assert values(clean, "feed_pos") == values(rules.clean(records), "feed_pos")
 
 
 def test_a_delta_replaces_rows_whole_and_counts_once(spark, tmp_path):

@@ -56,6 +56,8 @@ def test_listings_link_by_parcel_or_address_but_not_by_placeholders(spark, any_r
     records = feed(spark, *({"listing_key": k, **dict(zip(names, v))} for k, v in listings.items()))
     assert rows(listing_chains(records)) == [
         *((key, "a", 4, 17.0) for key in "abcd"),
-        *(("e", "e", 1, 1.0), ("f", "f", 1, 2.0), ("g", "g", 1, 3.0)),
+        ("e", "e", 1, 1.0),
+        ("f", "f", 1, 2.0),
+        ("g", "g", 1, 3.0),
         *((f"h{number}", "h0", 10, 10.0) for number in range(10)),
     ]

@@ -10,6 +10,7 @@ from homefeed.models.area_tiers import run_area_tiers
 from homefeed.models.price_index import price_index
 from homefeed.models.propensity import labelled_listings, ranking_quality, run_propensity_model
 from homefeed.models.sale_price import run_price_model
+from homefeed.operators.metrics import with_price_per_sq_ft
 from homefeed.operators.parsing import parse_dates
 from homefeed.queries import inputs, models
 from tests.support import assert_same_rows, feed, rows, values
@@ -80,18 +81,19 @@ def test_every_area_is_nearest_to_the_mean_of_its_own_tier(spark, data_dir, tmp_
 def test_few_distinct_areas_get_a_tier_each(spark, tmp_path, distinct):
     prices = [1e5] * 20 + [1e5 + number for number in range(distinct)]
     areas = ({"mls_area_major": f"{n}", "close_price": price} for n, price in enumerate(prices))
-    sales = feed(spark, *areas)
+    sales = with_price_per_sq_ft(feed(spark, *areas))
     assert set(values(run_area_tiers(sales, str(tmp_path)), "cluster_id")) == set(range(distinct))
 
 
 def test_the_price_index_chains_quarters_through_resales(spark):
-    sales = [
-        *(("1", "2024-01-15", 100), ("1", "2024-04-15", 110), ("1", "2024-05-15", 999)),
-        *(("2", "2024-04-15", 200), ("2", "2024-07-15", 100)),
-        *(("3", "2025-01-15", 100), ("3", "2025-04-15", 120)),
-        *(("4", "2024-01-15", 100), ("4", "2025-01-15", 201)),
-        *(("0-0", "2024-01-15", 100), ("0-0", "2025-01-15", 100)),
-    ]
+    parcels = {
+        "1": [("2024-01-15", 100), ("2024-04-15", 110), ("2024-05-15", 999)],
+        "2": [("2024-04-15", 200), ("2024-07-15", 100)],
+        "3": [("2025-01-15", 100), ("2025-04-15", 120)],
+        "4": [("2024-01-15", 100), ("2025-01-15", 201)],
+        "0-0": [("2024-01-15", 100), ("2025-01-15", 100)],
+    }
+    sales = [(parcel, *sale) for parcel, history in parcels.items() for sale in history]
     names = ("parcel_number", "close_date", "close_price")
     records = parse_dates(feed(spark, *(dict(zip(names, sale)) for sale in sales)))
     assert_same_rows(

@@ -10,7 +10,7 @@ from homefeed.operators.neighbours import RecentNeighbours
 from tests.support import rows, settings
 
 COLUMNS = ("town", "id", "latitude", "longitude", "day", "payload")
-LOW_LIMITS = {"smallInputBytes": 0, "maxGroupRows": 60, "maxBroadcastBytes": 0}
+LOW_LIMITS = {"maxGroupRows": 60, "maxBroadcastBytes": 0}
 
 
 def metres(a, b):

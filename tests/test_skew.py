@@ -3,10 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from homefeed.operators.skew import HotGroups, Lookup, salted_join
+from homefeed.operators.skew import SALT, HotGroups, Lookup, salted_join, stage_with_hot_groups
 from homefeed.operators.windows import GroupWindow, first_rows
 from homefeed.storage.scratch import stage
-from homefeed.storage.sizing import is_scan, is_small
 from tests.support import plan_of, rows, settings, values
 
 
@@ -29,7 +28,7 @@ def test_hot_groups_are_exactly_those_over_the_limit(skewed, hot_route):
 
 
 def test_salting_splits_a_hot_key(skewed, hot_route):
-    shares = HotGroups.find(skewed, ["key"]).spread(skewed).groupBy("key", "_share").count()
+    shares = HotGroups.find(skewed, ["key"]).spread(skewed).groupBy("key", SALT).count()
     assert max(values(shares, "count")) <= 3 * 7
 
 
@@ -37,10 +36,10 @@ def test_group_windows_equal_plain_windows(skewed, any_route):
     window = GroupWindow(
         ["key"],
         ["position"],
-        running={"row_no": "1", "so_far": "amount"},
+        running={"row_no": F.lit(1), "so_far": "amount"},
         previous={"before": "amount"},
         following={"after": "amount"},
-        overall={"largest": "max(amount)"},
+        overall={"largest": F.max("amount")},
     )
     along = "OVER (PARTITION BY key ORDER BY position)"
     expected = skewed.selectExpr(
@@ -76,15 +75,17 @@ def test_first_rows_are_limited_before_the_shuffle(skewed):
     assert "row_number(), 2, Partial" in plan_of(first)
 
 
-def test_only_inputs_of_known_small_size_are_small(spark, skewed):
-    assert is_small(skewed.groupBy("key").count())
-    assert not is_small(spark.range(10**12).where("id = 1"))
-    assert not is_small(skewed.mapInArrow(lambda batches: batches, skewed.schema))
-    with settings(spark, smallInputBytes=100):
-        assert not is_small(skewed)
+def test_rows_are_counted_however_small_their_source(spark, hot_route):
+    multiplied = spark.range(1).select("id", F.explode(F.sequence(F.lit(1), F.lit(70))))
+    _, hot_groups = stage_with_hot_groups(multiplied, ["id"])
+    assert hot_groups.share_count == 10
 
 
-def test_only_plain_reads_are_scans(skewed):
-    assert is_scan(skewed.where("amount > 1").select("key"))
-    assert not is_scan(skewed.distinct())
-    assert not is_scan(skewed.selectExpr("rand() AS draw"))
+def test_a_table_that_fits_one_task_is_not_searched(spark, hot_route):
+    unreadable = spark.range(7).select(F.raise_error("made up for the test").alias("key"))
+    assert not HotGroups.find(unreadable, ["key"], row_count=7)
+
+
+def test_every_pass_sees_the_same_rows(spark):
+    staged, _ = stage_with_hot_groups(spark.range(9).select(F.now().alias("key")), ["key"])
+    assert rows(staged.select("*")) == rows(staged.select("*"))

@@ -5,14 +5,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from homefeed.operators.quantiles import Quantile
 from homefeed.operators.segments import Segments, preview
-from homefeed.operators.summaries import count, count_where, mean, median, summarize
+from homefeed.operators.summaries import count, count_true, mean, median, summarize, summarize_table
 from tests.support import assert_same_rows, feed, rows, settings
 
 FRACTIONS = (0.0, 0.01, 0.25, 0.5, 0.75, 1.0)
@@ -49,32 +48,41 @@ def test_group_quantiles_are_exact(spark, any_route):
     assert_same_rows(summary.collect(), expected)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_the_route_changes_no_bit(spark, keys):
-    ordinary = rows(summarize(table(spark, GROUPS), keys, QUANTILES))
-    with settings(spark, smallInputBytes=0, maxGroupRows=7):
-        assert rows(summarize(table(spark, GROUPS).repartition(5), keys, QUANTILES)) == ordinary
+def test_table_quantiles_are_exact(spark, any_route):
+    every_value = [value for values in GROUPS.values() for value in values]
+    summary = summarize_table(table(spark, GROUPS), {"rows": count(), **QUANTILES})
+    assert_same_rows(summary.collect(), [(len(every_value), *numpy_quantiles(every_value))])
+
+
+def test_the_route_changes_no_bit(spark):
+    def both_summaries(df):
+        return rows(summarize(df, ["key"], QUANTILES)), rows(summarize_table(df, QUANTILES))
+
+    ordinary = both_summaries(table(spark, GROUPS))
+    with settings(spark, maxGroupRows=7):
+        assert both_summaries(table(spark, GROUPS).repartition(5)) == ordinary
 
 
 @hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.none() | st.floats(-1e15, 1e15), max_size=30))
 def test_table_quantiles_of_any_numbers_match_a_sort(spark, values):
     df = table(spark, {"all": values})
-    by_sorting = rows(summarize(df, [], QUANTILES))
-    with settings(spark, smallInputBytes=0):
-        assert rows(summarize(df, [], QUANTILES)) == by_sorting
+    by_sorting = rows(summarize_table(df, QUANTILES))
+    with settings(spark, maxGroupRows=1):
+        assert rows(summarize_table(df, QUANTILES, row_count=30)) == by_sorting
 
 
 def test_infinity_ranks_last(spark, any_route):
     df = table(spark, {"a": [1.0] * 8 + [2.0, 3.0] + [math.inf] * 8})
     assert rows(summarize(df, ["key"], {"middle": median("value")})) == [("a", 2.5)]
-    assert rows(summarize(df, [], {"top": Quantile("value", 1.0)})) == [(math.inf,)]
+    assert rows(summarize_table(df, {"top": Quantile("value", 1.0)})) == [(math.inf,)]
 
 
 def test_an_empty_table_has_one_total_and_no_groups(spark, any_route):
-    measures = {"rows": count(), "big": count_where("value > 1"), "middle": median("value")}
-    assert rows(summarize(table(spark, {}), [], measures)) == [(0, 0, None)]
-    assert rows(summarize(table(spark, {}), ["key"], measures)) == []
+    empty = table(spark, {}).selectExpr("*", "value > 1 AS is_big")
+    measures = {"rows": count(), "big": count_true("is_big"), "middle": median("value")}
+    assert rows(summarize_table(empty, measures, row_count=30)) == [(0, 0, None)]
+    assert rows(summarize(empty, ["key"], measures)) == []
 
 
 PLACES = Segments(["county_or_parish", "mls_area_major"], {"days": mean("days_on_market")})
