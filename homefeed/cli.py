@@ -13,12 +13,12 @@ from homefeed.plans import dashboards
 from homefeed.plans.consolidate import partition_totals, run_consolidation, run_staging
 from homefeed.plans.export_audit import run_load_report
 from homefeed.plans.market import PREVIEW_COLUMNS, run_market_on_exports
-from homefeed.plans.profiling import run_profile
+from homefeed.plans.profiling import describe_core_columns, for_each_feed, run_profile
 from homefeed.plans.refresh import run_refresh
 from homefeed.queries.catalogue import all_queries
 from homefeed.schema import LISTING, SOLD
 from homefeed.session import build_session
-from homefeed.sources.export_format import ExportFormat
+from homefeed.sources.export_format import CAMEL_CASE_HEADERS, ExportFormat
 from homefeed.sources.exports import Exports
 from homefeed.sources.rates import read_rate_series
 from homefeed.storage.outputs import write_table
@@ -43,7 +43,8 @@ _VARIANTS = {
 
 def _format(args: Arguments) -> ExportFormat:
     patterns = {SOLD: args.sold_files, LISTING: args.listing_files}
-    return ExportFormat(patterns, args.encoding, args.camel_case_headers)
+    headers = CAMEL_CASE_HEADERS if args.camel_case_headers else {}
+    return ExportFormat(patterns, args.encoding, headers)
 
 
 def _exports(spark: SparkSession, args: Arguments) -> Exports:
@@ -68,9 +69,10 @@ def _stage(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Missing values, histograms, density curves and box plots of both feeds."""
+    """Missing values, statistics, histograms, density curves and box plots of both feeds."""
     exports = _exports(spark, args)
     feeds = {feed: stage(exports.records(feed)) for feed in (SOLD, LISTING)}
+    write_table(for_each_feed(feeds, describe_core_columns), f"{args.output}/statistics")
     return run_profile(feeds, monthly_mean(read_rate_series(spark, args.rates)), args.output)
 
 
@@ -116,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     on_files.add_argument("--listing-files", default=standard.patterns[LISTING], metavar="PATTERN")
     on_files.add_argument("--encoding", default=standard.encoding)
     on_files.add_argument(
-        "--camel-case-headers", action="store_true", help="read ListingKey as listing_key"
+        "--camel-case-headers", action="store_true", help="the files say ListingKey for listing_key"
     )
 
     parser = argparse.ArgumentParser(prog="homefeed", description=__doc__)

@@ -1,4 +1,8 @@
-"""Small helpers for building column expressions."""
+"""Small helpers for building column expressions.
+
+An expression belongs to no table or session, and every step of building one is a call into the
+JVM. So throughout the library the larger ones that are needed again and again are cached.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce

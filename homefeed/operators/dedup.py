@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homefeed.functions.expressions import quoted
+from homefeed.operators.skew import HotGroups
 from homefeed.operators.windows import GroupWindow, first_rows
 from homefeed.schema import KEY, record_order
 
@@ -36,17 +36,16 @@ def keep_last_counted(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     Counts already in ``version_count`` are added up, so results for parts of a feed can be
     stacked and reduced again, in any order.
     """
-    names = [name for name in df.columns if name != VERSION_COUNT]
-    record = F.struct(*(quoted(name) for name in names if name not in keys))
-    versions = F.sum(VERSION_COUNT) if VERSION_COUNT in df.columns else F.count("*")
-    reduced = df.groupBy(*keys).agg(
-        F.max_by(record, F.struct(*record_order(df))).alias("_last"), versions.alias(VERSION_COUNT)
-    )
-    return reduced.select("*", "_last.*").select(*map(quoted, names), VERSION_COUNT)
+    record, versions = F.struct("*"), F.count("*")
+    if VERSION_COUNT in df.columns:
+        record, versions = record.dropFields(VERSION_COUNT), F.sum(VERSION_COUNT)
+    newest = F.max_by(record, F.struct(*record_order(df)))
+    reduced = df.groupBy(*keys).agg(newest.alias("newest"), versions.alias(VERSION_COUNT))
+    return reduced.select("newest.*", VERSION_COUNT)
 
 
 def find_duplicates(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Every record after a key's first.
+    """Every record of a stored table that comes after its key's first.
 
     Adds ``occurrence`` (from 1), ``first_record`` (where the key's first record stands) and
     ``is_last``, which marks the record that :func:`keep_last` keeps.
@@ -58,5 +57,5 @@ def find_duplicates(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
         running={"occurrence": F.lit(1)},
         overall={"first_record": F.min(F.struct(*order)), "_records": F.count("*")},
     )
-    repeats = numbering.apply(df).where("occurrence > 1")
+    repeats = numbering.apply(df, HotGroups.find(df, keys)).where("occurrence > 1")
     return repeats.withColumn("is_last", F.expr("occurrence = _records")).drop("_records")

@@ -1,6 +1,7 @@
 """From text to types: dates, declared columns and inferred ones, and what does not fit."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,23 @@ def _text_columns(df: DataFrame, names: Collection[str]) -> list[str]:
     return [name for name in names if types.get(name) == "string"]
 
 
+@cache
+def _parsed_date(name: str, data_type: str, strict: bool, other_formats: tuple[str, ...]) -> Column:
+    given = column(name)
+    if data_type != "string":
+        return given.cast("timestamp_ntz")
+    moment = as_timestamp(given, other_formats)
+    if not strict:
+        return moment
+    failure = F.raise_error(F.concat(F.lit(f"unreadable date in {name}: "), given))
+    return F.when(given.isNotNull(), F.coalesce(moment, failure))
+
+
+@cache
+def _typed_cell(name: str, data_type: str) -> Column:
+    return as_type(column(name), data_type)
+
+
 def parse_dates(
     df: DataFrame,
     columns: Sequence[str] = DATE_COLUMNS,
@@ -31,18 +49,10 @@ def parse_dates(
 
     Unreadable text becomes null or, if ``strict``, fails the job that comes to evaluate it.
     """
-
-    def parse(name: str, data_type: str) -> Column:
-        given = column(name)
-        if data_type != "string":
-            return given.cast("timestamp_ntz")
-        moment = as_timestamp(given, other_formats)
-        if not strict:
-            return moment
-        failure = F.raise_error(F.concat(F.lit(f"unreadable date in {name}: "), given))
-        return F.when(given.isNotNull(), F.coalesce(moment, failure))
-
-    return df.withColumns({name: parse(name, kind) for name, kind in df.dtypes if name in columns})
+    dates = [(name, data_type) for name, data_type in df.dtypes if name in columns]
+    return df.withColumns(
+        {name: _parsed_date(name, kind, strict, tuple(other_formats)) for name, kind in dates}
+    )
 
 
 def parse_dates_counting(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
@@ -90,7 +100,7 @@ def cast_columns(text: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> Da
         original, _, copy_no = name.rpartition(".")
         data_type = types.get(name) or (types.get(original) if copy_no.isdigit() else None)
         if data_type not in (None, "string"):
-            casts[name] = as_type(column(name), data_type)
+            casts[name] = _typed_cell(name, data_type)
     return text.withColumns(casts)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from homefeed.operators.columns import select_existing
 from homefeed.operators.filters import present
 from homefeed.operators.skew import HotGroups
-from homefeed.operators.summaries import Measure, summarize
+from homefeed.operators.summaries import Measure, input_columns, summarize
 from homefeed.schema import record_order
+from homefeed.storage.scratch import stage_counted
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +49,16 @@ class Segments:
 
         A record is left out only at the depths that use a key it lacks.
         """
+        stored, row_count = stage_counted(records.select(input_columns(self.keys, self.measures)))
         has_key = F.array(*(present(key) for key in self.keys), F.lit(False))
-        deepest = (F.array_position(has_key, False) - 1).cast("int")
-        by_depth = records.withColumn("depth", F.explode(F.sequence(F.lit(0), deepest)))
+        depths = F.sequence(F.lit(0), (F.array_position(has_key, False) - 1).cast("int"))
         keys_in_use = {
             key: F.when(F.col("depth") >= depth, F.col(key))
             for depth, key in enumerate(self.keys, start=1)
         }
-        return summarize(by_depth.withColumns(keys_in_use), ["depth", *self.keys], self.measures)
+        by_depth = stored.withColumn("depth", F.explode(depths)).withColumns(keys_in_use)
+        keys = ["depth", *self.keys]
+        return summarize(by_depth, keys, self.measures, HotGroups.find(by_depth, keys, row_count))
 
 
 def preview(df: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:

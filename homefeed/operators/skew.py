@@ -49,8 +49,8 @@ class HotGroups:
     def find(cls, df: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotGroups":
         """Count the groups, in one pass over the key columns of a stored table.
 
-        The pass is saved if the table is known to have no more than ``row_count`` rows, and even
-        all of those would fit one task.
+        ``row_count`` is the number of the table's rows, or any other that no group can exceed. If
+        even so many would fit one task, the pass is saved.
         """
         limit = MAX_GROUP_ROWS.get(df.sparkSession)
         if row_count is not None and row_count <= limit:

@@ -49,6 +49,12 @@ def count_true(column: str) -> Aggregate:
     return Aggregate(F.count_if, column)
 
 
+def input_columns(keys: Sequence[str], measures: Mapping[str, Measure]) -> list[str]:
+    """What a summary reads, ready for ``select``."""
+    measured = [measure.column for measure in measures.values() if measure.column]
+    return [quoted(name) for name in dict.fromkeys([*keys, *measured])]
+
+
 def _split(measures: Mapping[str, Measure]) -> tuple[list[Column], dict[str, Quantile]]:
     aggregates, quantiles = [], {}
     for name, measure in measures.items():
@@ -75,9 +81,7 @@ def summarize(
     if not quantiles:
         return df.groupBy(*keys).agg(*aggregates)
     if hot_groups is None:
-        inputs = [measure.column for measure in measures.values() if measure.column]
-        needed = df.select(*map(quoted, dict.fromkeys([*keys, *inputs])))
-        df, hot_groups = stage_with_hot_groups(needed, keys)
+        df, hot_groups = stage_with_hot_groups(df.select(input_columns(keys, measures)), keys)
 
     summary = quantiles_by_sorting(hot_groups.ordinary_rows(df), keys, quantiles, aggregates)
     if hot_groups:

@@ -22,7 +22,7 @@ def run_consolidation(exports: Exports, feed: str, output: str) -> DataFrame:
     records = stage(add_absent_columns(exports.records(feed), {"property_type": "string"}))
     residential = records.where(is_residential())
     outputs = {
-        "residential": residential,
+        "residential": exports.form.with_service_headers(residential),
         "stage_counts": stage_funnel(intake(records)),
         **exports.reports(feed),
     }

@@ -105,13 +105,19 @@ class FeedJob:
             final = clean.where(within_fences(fences))
         return FeedTables(current, clean, final, final.drop(*sparse), nulls, fences, row_count)
 
-    def run(self, records: DataFrame, monthly_rates: DataFrame, output: str) -> DataFrame:
+    def run(
+        self,
+        records: DataFrame,
+        monthly_rates: DataFrame,
+        output: str,
+        form: ExportFormat = ExportFormat(),
+    ) -> DataFrame:
         """Write the CSV export ``final`` with its summaries and reports; return the final table."""
         tables = self.build(records, monthly_rates)
         fences, row_count = tables.fences, tables.current_count
         outlier_stage = {"no_outliers": within_fences(fences)} if fences else {}
         outputs = {
-            "final": tables.export,
+            "final": form.with_service_headers(tables.export),
             "null_report": tables.null_report,
             "stage_counts": partial(self.rules.funnel, records, tables.current, **outlier_stage),
             "flag_counts": partial(self.rules.flag_counts, tables.current),
@@ -144,10 +150,11 @@ class FeedJob:
         deliver(spark, output, exports.reports())
         records = drop_suffix_columns(exports.records())
         require_columns(records, self.needed_columns)
-        return self.run(stage(records), monthly_rates, output)
+        return self.run(stage(records), monthly_rates, output, form)
 
 
 def sale_metrics(sales: DataFrame) -> DataFrame:
+    """Add the price ratios, the price per square foot, the close month and the durations."""
     return (
         sales.transform(metrics.with_price_ratios)
         .transform(metrics.with_price_per_sq_ft)
@@ -157,6 +164,7 @@ def sale_metrics(sales: DataFrame) -> DataFrame:
 
 
 def listing_metrics(listings: DataFrame) -> DataFrame:
+    """Add the listing month and the asking price per square foot."""
     return metrics.with_list_price_per_sq_ft(metrics.with_calendar(listings, LISTED))
 
 

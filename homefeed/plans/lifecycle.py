@@ -10,7 +10,7 @@ from homefeed.operators.filters import present
 from homefeed.operators.metrics import with_month_key
 from homefeed.operators.parsing import parse_dates
 from homefeed.operators.segments import Segments
-from homefeed.operators.skew import HotGroups, stage_with_hot_groups
+from homefeed.operators.skew import HotGroups
 from homefeed.operators.summaries import count, count_true, mean, median
 from homefeed.operators.windows import GroupWindow
 from homefeed.plans.cleaning import keyed_residential
@@ -35,11 +35,10 @@ def has_real_parcel() -> Column:
 
 
 def price_history(listing_feed: DataFrame) -> DataFrame:
-    """One row per run of a listing's consecutive records with the same asking price."""
+    """From a stored feed: one row per run of a listing's consecutive records at one price."""
     priced = keyed_residential(listing_feed).where("list_price > 0")
-    records, hot_keys = stage_with_hot_groups(
-        priced.select(KEY, "feed_pos", "list_price", "export_month"), [KEY]
-    )
+    records = priced.select(KEY, "feed_pos", "list_price", "export_month")
+    hot_keys = HotGroups.find(records, [KEY])
     along_records = GroupWindow(
         [KEY],
         ["feed_pos"],

@@ -29,19 +29,22 @@ def screening_impact(clean: DataFrame) -> DataFrame:
     return outlier_impact(flag_outliers(values, fences), fences, row_count)
 
 
-def run_screening(clean: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write the ``flagged`` records, the ``kept`` ones and the ``impact``, from the same fences.
+def run_screening(clean: DataFrame, output: str, with_flagged: bool = True) -> dict[str, DataFrame]:
+    """Write and return the ``kept`` records and the ``impact`` of removing the others.
 
-    The fences are fitted on the screened columns alone, so whole rows are computed only once.
+    By default all the records are written too, as ``flagged``, with flags from the same fences.
+    Those are fitted on the screened columns alone, so whole rows are computed only once.
     """
     values, row_count = stage_counted(clean.select(*SCREENED_COLUMNS))
     fences = iqr_fences(values, row_count=row_count)
-    flagged = write_table(flag_outliers(clean, fences), f"{output}/flagged")
+    flagged = flag_outliers(clean, fences)
+    if with_flagged:
+        flagged = write_table(flagged, f"{output}/flagged")
     tables = {
         "kept": flagged.where(unflagged()),
-        "impact": partial(outlier_impact, flagged, fences, row_count),
+        "impact": partial(outlier_impact, flag_outliers(values, fences), fences, row_count),
     }
-    return {"flagged": flagged, **deliver(clean.sparkSession, output, tables)}
+    return deliver(clean.sparkSession, output, tables)
 
 
 def local_outliers(sales: DataFrame, segment: Sequence[str] = (COUNTY, SUBTYPE)) -> DataFrame:

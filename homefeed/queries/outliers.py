@@ -23,7 +23,8 @@ def listing_outlier_impact(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The fences for clean listings, and the effect of removing outliers and unsold listings."""
-    return run_screening(clean_listings(spark, data_dir), output_folder(spark, output))["impact"]
+    listings = clean_listings(spark, data_dir)
+    return run_screening(listings, output_folder(spark, output), with_flagged=False)["impact"]
 
 
 def sold_without_outliers(

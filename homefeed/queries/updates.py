@@ -115,5 +115,6 @@ def stream_quality_monitor(
     """Stream the listing feed into running error counts per export month, and a quarantine."""
     output = output_folder(spark, output)
     listings = _replay(spark, data_dir, LISTING, list(FEED_TYPES), output)
-    start_quality_monitor(listings, output).awaitTermination()
+    for query in start_quality_monitor(listings, output):
+        query.awaitTermination()
     return Store(spark, output).read(ERROR_COUNTS)

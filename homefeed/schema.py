@@ -70,6 +70,20 @@ RECORD_TYPES = {
     "public_remarks": "string",
 }
 
+# The metrics that the jobs add to a record.
+METRIC_COLUMNS = (
+    "price_ratio",
+    "close_to_original_list_ratio",
+    "price_per_sq_ft",
+    "list_price_per_sq_ft",
+    "ppsf",
+    "year",
+    "month",
+    "yr_mo",
+    "listing_to_contract_days",
+    "contract_to_close_days",
+)
+
 # Where a record came from: in a merged feed table, and when read from raw export files.
 FEED_ORIGIN_TYPES = {"feed_pos": "bigint", "source_file": "string", "export_month": "date"}
 EXPORT_ORIGIN_TYPES = {"feed": "string", "file_path": "string", "record_no": "bigint"}

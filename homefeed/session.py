@@ -31,16 +31,35 @@ MAX_BROADCAST_BYTES = Setting("spark.homefeed.maxBroadcastBytes", 32 * 2**20)
 # An export file larger than this is read by several tasks.
 MAX_PIECE_BYTES = Setting("spark.homefeed.maxPieceBytes", 4 * 2**20)
 
-
-def build_session(app_name: str = "homefeed") -> SparkSession:
+# Spark fuses a stage's steps into one generated method. For whole property records that method is
+# so long that the JVM is slow to optimise it, or never does. Rows with more fields than this are
+# better served by the code that Spark generates per step.
+_MAX_FUSED_FIELDS = ("spark.sql.codegen.maxFields", "30")
+
+# What can only be set when a session starts.
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    # A job generates more classes than the default cache holds, and needs each of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one user per application, batch jobs and streams can share those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(app_name: str = "homefeed", settings: dict | None = None) -> SparkSession:
     """A session that leaves the master and the cluster's size to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name)
+    return tune_for_wide_rows(builder.config(map=_STARTUP | (settings or {})).getOrCreate())
+
+
+def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Lower ``spark.sql.codegen.maxFields`` for the session, unless it has a value of its own."""
+    name, value = _MAX_FUSED_FIELDS
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

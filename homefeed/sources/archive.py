@@ -60,9 +60,8 @@ def land_feed(feed: DataFrame, folder: str, batches: int) -> int:
     Every task's share becomes ``batches`` files, so each batch is as parallel as the whole feed.
     Returns how many files to take per batch.
     """
-    landing = Location(feed.sparkSession, folder)
-    if not landing.child("_SUCCESS").exists():
-        shares = feed.groupBy(F.spark_partition_id()).count()
-        largest = shares.agg(F.max("count")).first()[0] or 1
-        write_table(feed, folder, max_rows_per_file=math.ceil(largest / batches))
-    return math.ceil(sum(name.startswith("part-") for name in landing.names()) / batches)
+    shares = feed.groupBy(F.spark_partition_id()).count()
+    share_count, largest = shares.agg(F.count("*"), F.max("count")).first()
+    if not Location(feed.sparkSession, folder).child("_SUCCESS").exists():
+        write_table(feed, folder, max_rows_per_file=math.ceil((largest or 1) / batches))
+    return max(share_count, 1)

@@ -1,15 +1,20 @@
 """How a listing service names and writes its export files."""
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import count
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homefeed.functions.expressions import first_match
-from homefeed.schema import EXPORT_ORIGIN_TYPES, FEED_ORIGIN_TYPES, LISTING, RECORD_TYPES, SOLD
+from homefeed.schema import (
+    EXPORT_ORIGIN_TYPES,
+    FEED_TYPES,
+    LISTING,
+    METRIC_COLUMNS,
+    RECORD_TYPES,
+    SOLD,
+)
 
 # The cell texts that mean "missing": the ones spreadsheets and data tools commonly write.
 MISSING_CELLS = (
@@ -34,10 +39,19 @@ MISSING_CELLS = (
     "-1.#QNAN",
 )
 
-_WORD_BOUNDARY = re.compile(r"(?<=[a-z\d])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
+_ACRONYMS = ("mls", "ppsf", "yn")
 _AS_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
 
 
+def _camel_case(name: str) -> str:
+    words = name.split("_")
+    return "".join(word.upper() if word in _ACRONYMS else word.capitalize() for word in words)
+
+
+# For services that write ``MLSAreaMajor`` for ``mls_area_major``.
+CAMEL_CASE_HEADERS = {name: _camel_case(name) for name in (*RECORD_TYPES, *METRIC_COLUMNS)}
+
+
 @dataclass(frozen=True)
 class ExportFormat:
     """The conventions of one service.
@@ -45,7 +59,8 @@ class ExportFormat:
     Attributes:
         patterns: per feed, its file names, with ``*`` and ``?`` as wildcards. Case matters.
         encoding: any encoding that spells ASCII as ASCII.
-        snake_case: whether to read a header such as ``MLSAreaMajor`` as ``mls_area_major``.
+        headers: the columns that the service calls otherwise, each with its header. They are
+            renamed on the way in, and named back in the CSV exports that jobs make of them.
         missing_cells: the cell texts that are read as null.
     """
 
@@ -53,7 +68,7 @@ class ExportFormat:
         default_factory=lambda: {SOLD: "Sold*.csv", LISTING: "Listing*.csv"}
     )
     encoding: str = "ISO-8859-1"
-    snake_case: bool = False
+    headers: Mapping[str, str] = field(default_factory=dict)
     missing_cells: Sequence[str] = MISSING_CELLS
 
     def feed_of(self, path: Column | str) -> Column:
@@ -64,14 +79,22 @@ class ExportFormat:
 
     def header_names(self, header: Sequence[str]) -> list[str]:
         """The names for a header's cells; a repeated name becomes ``name.1``, then ``name.2``."""
+        own_names = {theirs: ours for ours, theirs in self.headers.items()}
         names: dict[str, None] = {}
         for cell in header:
-            if self.snake_case:
-                cell = _WORD_BOUNDARY.sub("_", cell).lower()
-            spellings = (f"{cell}.{copy}" if copy else cell for copy in count())
-            names[next(name for name in spellings if name not in names)] = None
+            name = first_name = own_names.get(cell, cell)
+            copy_no = 0
+            while name in names:
+                copy_no += 1
+                name = f"{first_name}.{copy_no}"
+            names[name] = None
         return list(names)
 
+    def with_service_headers(self, df: DataFrame) -> DataFrame:
+        """The table with its columns called as the service calls them."""
+        parts = (name.partition(".") for name in df.columns)
+        return df.toDF(*(self.headers.get(name, name) + dot + rest for name, dot, rest in parts))
+
 
 def column_names(header_names: Sequence[str]) -> dict[str, str]:
     """Each header name with the table column that holds its cells; normally the same.
@@ -79,7 +102,7 @@ def column_names(header_names: Sequence[str]) -> dict[str, str]:
     Spark ignores case in names. So a name that is blank, is taken by an origin column or differs
     from another only in case gets underscores appended.
     """
-    taken = {"", *EXPORT_ORIGIN_TYPES, *FEED_ORIGIN_TYPES, *RECORD_TYPES}
+    taken = {"", *EXPORT_ORIGIN_TYPES, *FEED_TYPES}
     columns = {}
     for name in header_names:
         column = name

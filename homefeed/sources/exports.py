@@ -91,7 +91,7 @@ class Exports:
         """Check ``files``, a stored table of ``file_path``, ``feed`` and ``size_bytes``."""
         self.spark = files.sparkSession
         self._root = Location(self.spark, root).uri
-        self._form = form
+        self.form = form
         self._piece_bytes = MAX_PIECE_BYTES.get(self.spark)
 
         size = F.col("size_bytes")
@@ -191,7 +191,7 @@ class Exports:
         for column in columns.values():
             schema.add(column, StringType())
         sound = _of_feed(self._pieces, feed).where("status = 'loaded' AND row_count > 0")
-        read = partial(read_pieces, self._root, self._form, columns)
+        read = partial(read_pieces, self._root, self.form, columns)
         return self._dealt_out(sound).mapInArrow(read, schema)
 
     def records(self, feed: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators.columns import nan_as_null
 from homefeed.schema import LISTING, SOLD
+from homefeed.session import tune_for_wide_rows
 from homefeed.storage.paths import Location, without_wildcards
 
 
@@ -16,8 +17,10 @@ def read_table(
 ) -> DataFrame:
     """A table in which null is the only missing value, as the cleaning rules expect.
 
-    ``keep_nan`` is for jobs that pass values on unchanged.
+    ``keep_nan`` is for jobs that pass values on unchanged. Every ready-made query starts here,
+    so this is also where a session that the library has not built is tuned for wide rows.
     """
+    tune_for_wide_rows(spark)
     table = spark.read.parquet(without_wildcards(f"{data_dir}/{name}.parquet"))
     return table if keep_nan else nan_as_null(table)
 

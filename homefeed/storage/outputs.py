@@ -5,10 +5,10 @@ import re
 import time
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,6 +29,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The types that Spark's CSV writer already spells as dashboard tools expect.
+_PLAIN_TYPES = ("string", "boolean", "int", "bigint")
+
 # What Spark leaves in an output folder: data files, checksums, markers, partitions, model parts.
 _WRITTEN_BY_SPARK = re.compile(
     r"\.?(part-|_SUCCESS|_temporary|spark-staging)|[^=]+=|(metadata|stages)$"
@@ -74,17 +77,13 @@ def write_model(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(without_wildcards(path))
 
 
-def _as_text(df: DataFrame) -> DataFrame:
-    """Spell out the values that Spark's CSV writer would give in a form of its own."""
-    cells = {}
-    for name, data_type in df.dtypes:
-        if data_type in ("double", "float"):
-            cells[name] = plain_decimal(column(name))
-        elif data_type.startswith("interval"):
-            cells[name] = F.regexp_extract(column(name).cast("string"), "'(.*)'", 1)
-        elif data_type not in ("string", "boolean", "int", "bigint"):
-            cells[name] = column(name).cast("string")
-    return df.withColumns(cells)
+@cache
+def _spelled(name: str, data_type: str) -> Column:
+    """A column as the text of its CSV cells."""
+    if data_type in ("double", "float"):
+        return plain_decimal(column(name))
+    text = column(name).cast("string")
+    return F.regexp_extract(text, "'(.*)'", 1) if data_type.startswith("interval") else text
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -92,7 +91,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Numbers have no exponent, dates are ISO, durations are ``days hh:mm:ss``, and nulls are empty.
     """
-    writer = _as_text(df).write.options(emptyValue="", **_CSV_DIALECT)
+    cells = {name: _spelled(name, kind) for name, kind in df.dtypes if kind not in _PLAIN_TYPES}
+    writer = df.withColumns(cells).write.options(emptyValue="", **_CSV_DIALECT)
     _write_or_replace(df.sparkSession, path, writer.csv)
 
 

@@ -14,7 +14,7 @@ from homefeed.operators.columns import add_absent_columns, drop_suffix_columns
 from homefeed.operators.dedup import keep_last_counted
 from homefeed.plans.cleaning import keyed_residential
 from homefeed.schema import KEY, RECORD_TYPES
-from homefeed.session import temporary_setting
+from homefeed.session import side_by_side, temporary_setting
 from homefeed.sources.export_format import ExportFormat
 from homefeed.sources.exports import Exports, discover_exports
 from homefeed.storage.paths import Location, without_wildcards
@@ -23,7 +23,8 @@ from homefeed.storage.store import Store
 from homefeed.streaming.runner import KeyedTable, start_updating
 
 CURRENT_RECORDS = KeyedTable("current_records", ["feed", KEY], keep_last_counted)
-LEDGER = "files"
+# A file enters the ledger only once, so there is nothing to merge.
+LEDGER = KeyedTable("files", ["file_path"], merge=lambda files, _keys: files)
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -77,16 +78,24 @@ class ExportIngest:
 
     def files(self) -> DataFrame:
         """Every file taken in so far, with its ``status``: loaded, or why it is broken."""
-        return Store(self.spark, self.output).read(LEDGER)
+        return LEDGER.read(Store(self.spark, self.output))
 
     def _take_in(self, store: Store, files: DataFrame) -> bool:
-        if LEDGER in store:
-            files = files.join(store.read(LEDGER), "file_path", "left_anti")
+        """Read those of the files that are not in the ledger; tell whether anything changed."""
+        is_first_batch = LEDGER.name not in store
+        if not is_first_batch:
+            files = files.join(LEDGER.read(store), "file_path", "left_anti")
         files, new_count = stage_counted(files)
-        if LEDGER in store and not new_count:
+        if not (new_count or is_first_batch):
             return False
         exports = Exports(files, self.export_dir, self.form)
-        records = add_absent_columns(drop_suffix_columns(exports.records()), RECORD_TYPES)
-        CURRENT_RECORDS.upsert(store, keyed_residential(records))
-        store.append(LEDGER, exports.files().drop("header"))
+        updates = [lambda: LEDGER.upsert(store, exports.files().drop("header"))]
+        if exports.loaded_count or is_first_batch:
+            updates.append(lambda: CURRENT_RECORDS.upsert(store, _keyed_records(exports)))
+        side_by_side(store.spark, *updates)
         return True
+
+
+def _keyed_records(exports: Exports) -> DataFrame:
+    records = add_absent_columns(drop_suffix_columns(exports.records()), RECORD_TYPES)
+    return keyed_residential(records)

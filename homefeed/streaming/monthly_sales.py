@@ -16,6 +16,7 @@ from homefeed.operators.metrics import with_month_key
 from homefeed.operators.rates import with_monthly_rate
 from homefeed.plans.cleaning import SALES
 from homefeed.schema import CLOSED, COUNTY, KEY
+from homefeed.session import side_by_side
 from homefeed.storage.scratch import stage
 from homefeed.storage.store import Store
 from homefeed.streaming.runner import KeyedTable, start_updating
@@ -67,11 +68,15 @@ def update_totals(store: Store, batch: DataFrame) -> None:
         terms = [store.read(TOTALS), _contributions(before, -1), _contributions(after, 1)]
     else:
         terms = [_contributions(arrived, 1)]
-    store.replace(TOTALS, _sums(terms).where("sale_count > 0"))
-    NEWEST_SALES.upsert(store, arrived)
+    side_by_side(
+        store.spark,
+        lambda: store.replace(TOTALS, _sums(terms).where("sale_count > 0")),
+        lambda: NEWEST_SALES.upsert(store, arrived),
+    )
 
 
 def start_monthly_sales(sales: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Keep the totals in the store at ``output`` current; :func:`monthly_sales` reads them."""
     return start_updating(sales, output, update_totals, every)
 
 

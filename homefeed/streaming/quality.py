@@ -1,56 +1,64 @@
 """Running counts of data errors per export month, with a quarantine of the failing listings."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from homefeed.functions.dates import as_timestamp, is_unreadable_date
 from homefeed.functions.expressions import any_of
-from homefeed.operators.columns import union_by_name
 from homefeed.operators.filters import is_residential, none_set
 from homefeed.operators.flags import add_flags, coordinate_flags
 from homefeed.plans.cleaning import LISTINGS
 from homefeed.schema import CONTRACTED, DATE_COLUMNS, LISTED
+from homefeed.session import temporary_setting
 from homefeed.storage.store import Store
-from homefeed.streaming.runner import start_updating
+from homefeed.streaming.runner import resumable
 
 ERROR_COUNTS = "error_counts"
 QUARANTINE = "quarantine"
 
+# The state is one row per month, and each task sends one row per month, so few partitions will do.
+_STATE_PARTITIONS = 4
+
 
-@cache
 def _errors() -> dict[str, Column]:
-    """The errors that are watched for, tested on records as they were sent."""
+    """The errors that are watched for in residential records, as those were sent."""
     listed_after_offer = as_timestamp(F.col(LISTED)) > as_timestamp(F.col(CONTRACTED))
-    return {
+    errors = {
         "missing_required": ~LISTINGS.stages["required"],
         "unreadable_date": any_of(is_unreadable_date(F.col(name)) for name in DATE_COLUMNS),
         "bad_timeline": (F.col("days_on_market") < 0) | listed_after_offer,
         "bad_coords": any_of(coordinate_flags().values()),
     }
+    return {name: is_residential() & error for name, error in errors.items()}
 
 
-def update_error_counts(store: Store, batch: DataFrame) -> None:
-    """Quarantine a batch's failing residential rows, each with its errors, and count them."""
-    flagged = add_flags(batch.where(is_residential()), _errors())
-    quarantined = store.append(QUARANTINE, flagged.where(~none_set(_errors())))
-    rows = batch.select(
-        "export_month",
-        F.lit(1).alias("row_count"),
-        is_residential().cast("int").alias("residential_count"),
-    )
-    errors = quarantined.select(
-        "export_month", *(F.col(name).cast("int").alias(f"{name}_count") for name in _errors())
+def start_quality_monitor(
+    listings: DataFrame, output: str, every: str | None = None
+) -> list[StreamingQuery]:
+    """Start the two queries of the monitor.
+
+    One appends each failing row, with its errors, to the Parquet folder ``output/quarantine``. The
+    other keeps the table ``error_counts`` of the store at ``output``.
+    """
+    errors = _errors()
+    flagged = add_flags(listings, errors)
+    counts = flagged.groupBy("export_month").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_residential()).alias("residential_count"),
+        *(F.count_if(name).alias(f"{name}_count") for name in errors),
     )
-    so_far = [store.read(ERROR_COUNTS)] if ERROR_COUNTS in store else []
-    terms = union_by_name([rows, errors, *so_far])
-    sums = [F.sum(name).alias(name) for name in terms.columns if name != "export_month"]
-    store.replace(ERROR_COUNTS, terms.groupBy("export_month").agg(*sums).fillna(0))
 
+    def publish(all_counts: DataFrame, _batch_no: int) -> None:
+        store = Store(all_counts.sparkSession, output)
+        store.replace(ERROR_COUNTS, all_counts)
+        store.commit()
 
-def start_quality_monitor(
-    listings: DataFrame, output: str, every: str | None = None
-) -> StreamingQuery:
-    return start_updating(listings, output, update_error_counts, every)
+    failing = flagged.where(~none_set(errors))
+    quarantining = resumable(failing, f"{output}/_checkpoint_{QUARANTINE}", every)
+    counting = resumable(counts, f"{output}/_checkpoint_{ERROR_COUNTS}", every)
+    with temporary_setting(counts.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return [
+            quarantining.format("parquet").start(f"{output}/{QUARANTINE}"),
+            counting.outputMode("complete").foreachBatch(publish).start(),
+        ]

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from homefeed.operators.columns import nan_as_null
 from homefeed.operators.dedup import keep_last
@@ -31,17 +31,26 @@ def read_feed_stream(
     return nan_as_null(reader.parquet(without_wildcards(folder)))
 
 
+def resumable(stream: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
+    """A writer that resumes where an earlier run with the same ``checkpoint`` stopped.
+
+    Its query works off what has landed and ends, unless ``every`` gives an interval such as
+    ``"10 minutes"``.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
 def start_updating(
     stream: DataFrame,
     output: str,
     update: Callable[[Store, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply each batch to the store at ``output``, resuming where an earlier run stopped.
+    """Apply each batch exactly once to the store at ``output``.
 
     A batch's changes and its number are committed together. So when Spark delivers a batch again
-    after a failure, it has either left no trace or is skipped. The query works off what has
-    landed and ends, unless ``every`` gives an interval such as ``"10 minutes"``.
+    after a failure, it has either left no trace or is skipped.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -51,13 +60,7 @@ def start_updating(
                 update(store, batch)
             store.commit(batch=number)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{output}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    return resumable(stream, f"{output}/_checkpoint", every).foreachBatch(apply_once).start()
 
 
 @dataclass(frozen=True)

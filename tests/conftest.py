@@ -7,21 +7,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from homefeed.session import build_session
 from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving time, to expose any dependence on the session's zone.
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.log.level", "ERROR")
-        .getOrCreate()
-    )
+    local = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving time, to expose any dependence on the session's zone.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    session = build_session("homefeed tests", local)
     yield session
     session.stop()
 

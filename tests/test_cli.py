@@ -44,7 +44,7 @@ def test_file_names_and_header_style_are_options(tmp_path):
     paths = ["--exports", write_files(tmp_path / "drop", files), "--output", str(tmp_path / "out")]
     cli.main(["consolidate", *paths, "--sold-files", "BoardSold*.csv", "--camel-case-headers"])
     (record,) = csv_records(tmp_path / "out" / "sold" / "residential")
-    assert record["listing_key"] == "1"
+    assert record["ListingKey"] == "1"
 
 
 def test_a_missing_column_ends_the_run_with_a_plain_message(raw_files, tmp_path):

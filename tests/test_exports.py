@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 from homefeed.plans import export_audit
 from homefeed.sources.archive import restore_drop_folder
 from homefeed.sources.csv_pieces import ends_inside_quotes
-from homefeed.sources.export_format import ExportFormat
+from homefeed.sources.export_format import CAMEL_CASE_HEADERS, ExportFormat
 from homefeed.sources.exports import Exports, discover_exports, number_files
 from homefeed.sources.rates import read_rate_series, try_read_rate_series
 from homefeed.sources.raw_files import list_files
@@ -105,7 +105,7 @@ def test_open_quotes_are_seen_as_a_csv_parser_sees_them(text):
 
 
 def test_another_service_may_name_and_encode_its_files_differently(spark, tmp_path):
-    form = ExportFormat({"sold": "Board_S*.txt"}, "UTF-8", snake_case=True)
+    form = ExportFormat({"sold": "Board_S*.txt"}, "UTF-8", CAMEL_CASE_HEADERS)
     files = {
         "Board_S1.txt": "ListingKey,MLSAreaMajor,PoolPrivateYN\n1,Cañon,false".encode(),
         "Board_S2.txt": b"ListingKey\n\xff",
@@ -117,6 +117,14 @@ def test_another_service_may_name_and_encode_its_files_differently(spark, tmp_pa
     assert records == [("1", "Cañon", False)]
 
 
+def test_columns_get_the_services_headers_back(spark):
+    ours = ["list_price", "list_price.1", "view_yn", "yr_mo", "dom_outlier_flag", "ListAgentAOR"]
+    theirs = ["ListPrice", "ListPrice.1", "ViewYN", "YrMo", "dom_outlier_flag", "ListAgentAOR"]
+    table = spark.sql("VALUES (1, 2, 3, 4, 5, 6)").toDF(*ours)
+    assert ExportFormat(headers=CAMEL_CASE_HEADERS).with_service_headers(table).columns == theirs
+    assert ExportFormat().with_service_headers(table).columns == ours
+
+
 def test_awkward_header_names_get_columns_of_their_own(spark, tmp_path):
     files = {"Sold.csv": b"city,City,feed,,a `b`,${env:HOME}\nx,1,true,Y,,2\n"}
     exports = Exports.under(spark, write_files(tmp_path / "drop", files))

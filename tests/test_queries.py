@@ -1,6 +1,7 @@
 """Every query against its SQL, on realistic and on awkward data, and on empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -26,31 +27,43 @@ FIXED_ROW_COUNTS = {
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+def folders(data_dir, tmp_path_factory):
+    return {
+        "realistic": data_dir,
+        "awkward": write_awkward_data(tmp_path_factory.mktemp("awkward")),
+        "empty": write_awkward_data(tmp_path_factory.mktemp("empty"), empty=True),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_awkward_data(tmp_path_factory.mktemp("empty"), empty=True)
+def started(request, spark, folders):
+    """The queries of the selected tests, run a few at a time. One alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, data): pool.submit(QUERIES[name], spark, folders[data]) for name, data in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started, name, data):
+    return started[name, data].result()
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+@pytest.mark.parametrize("data", ["realistic", "awkward"])
+def test_query_matches_its_sql(result, folders, name, data):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, sql.statement(name), data_dir)
+    assert_matches_sql(result, sql.statement(name), folders[data])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_awkward_data(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    if name in sql.names():
-        assert_matches_sql(result, sql.statement(name), awkward_dir)
-    else:
-        assert result.count() == result.dropna().count() > 0 or name == "repeat_sales_index"
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in sql.names()])
+@pytest.mark.parametrize("data", ["awkward"])
+def test_query_without_sql_gives_complete_rows(result, name):
+    assert result.count() == result.dropna().count() > 0 or name == "repeat_sales_index"
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+@pytest.mark.parametrize("data", ["empty"])
+def test_query_copes_with_empty_tables(result, name):
+    assert len(result.collect()) == FIXED_ROW_COUNTS.get(name, 0)

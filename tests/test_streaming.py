@@ -56,21 +56,48 @@ def test_totals_take_back_what_a_correction_replaces(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before its commit", "after its commit"])
 def test_a_batch_counts_once_although_it_was_stopped(spark, tmp_path, committed):
-    land(tmp_path / "in", {}, {"city": None}, {"latitude": 0.0, "property_type": "Land"})
+    land(tmp_path / "in", {}, {})
     stream, output = read_feed_stream(spark, str(tmp_path / "in")), str(tmp_path / "out")
 
+    def update(store, batch):
+        store.append("records", batch)
+
     def update_and_stop(store, batch):
-        quality.update_error_counts(store, batch)
+        update(store, batch)
         if committed:
             store.commit(batch=0)
         raise InterruptedError
 
     with pytest.raises(StreamingQueryException):
         start_updating(stream, output, update_and_stop).awaitTermination()
-    quality.start_quality_monitor(stream, output).awaitTermination()
-    store = Store(spark, output)
-    assert rows(store.read(quality.ERROR_COUNTS)) == [(date(2024, 3, 1), 3, 2, 1, 0, 0, 0)]
-    assert values(store.read(quality.QUARANTINE), "feed_pos") == [1]
+    start_updating(stream, output, update).awaitTermination()
+    assert values(Store(spark, output).read("records"), "feed_pos") == [0, 1]
+
+
+@pytest.mark.parametrize("committed", [False, True], ids=["before its commit", "after its commit"])
+def test_the_quality_monitor_resumes_after_a_stop(spark, tmp_path, monkeypatch, committed):
+    land(tmp_path / "in", {}, {"city": None}, {"latitude": 0.0, "property_type": "Land"})
+    stream, output = read_feed_stream(spark, str(tmp_path / "in")), str(tmp_path / "out")
+    commit = Store.commit
+
+    def stop(store):
+        if committed:
+            commit(store)
+        raise InterruptedError
+
+    def catch_up():
+        for query in quality.start_quality_monitor(stream, output):
+            query.awaitTermination()
+        quarantine = spark.read.parquet(f"{output}/{quality.QUARANTINE}")
+        return rows(Store(spark, output).read(quality.ERROR_COUNTS)), values(quarantine, "feed_pos")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Store, "commit", stop)
+        catch_up()
+    march = date(2024, 3, 1)
+    assert catch_up() == ([(march, 3, 2, 1, 0, 0, 0)], [1])
+    land(tmp_path / "in", {"feed_pos": 9, "close_date": "TBD", "days_on_market": -1.0})
+    assert catch_up() == ([(march, 4, 3, 1, 1, 1, 0)], [1, 9])
 
 
 def test_a_keyed_table_is_compacted_without_changing(spark, tmp_path):
