@@ -154,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command, and show the first rows of its result."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, query in all_queries().items():

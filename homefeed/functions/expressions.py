@@ -33,10 +33,12 @@ def double(value: float | None) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions; true if there are none."""
     return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
     return reduce(or_, list(conditions) or [F.lit(False)])
 
 

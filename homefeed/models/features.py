@@ -34,6 +34,7 @@ def log_ratio(value: Column | str, low: float, high: float, typical: float) -> C
 
 
 def believable_living_area() -> Column:
+    """The living area without the placeholders and typing errors that would sway a model."""
     return clamped("living_area", 200, 15_000, typical=_TYPICAL_LIVING_AREA)
 
 
@@ -59,6 +60,7 @@ class Features:
         return df.select(*carried, *numbers, *categories)
 
     def fit(self, estimator: Estimator, examples: DataFrame) -> PipelineModel:
+        """Fit the estimator, together with the steps that turn the inputs into its vector."""
         hasher = FeatureHasher(
             numFeatures=self.slots, inputCols=list(self.categories), outputCol="hashed"
         )

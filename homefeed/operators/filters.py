@@ -23,6 +23,7 @@ def has_property_type(property_type: str) -> Column:
 
 
 def is_residential() -> Column:
+    """The record is of a home for sale, as opposed to a lease, land or the like."""
     return has_property_type(RESIDENTIAL)
 
 

@@ -22,6 +22,7 @@ class Region:
     postal_prefix: str
 
     def contains_home(self) -> Column:
+        """Whether the record's address lies in the region."""
         by_state = F.col("state_or_province").isin(*self.states)
         return by_state | F.col("postal_code").cast("string").startswith(self.postal_prefix)
 

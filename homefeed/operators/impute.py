@@ -20,6 +20,7 @@ IMPUTED_COLUMNS = ZERO_IF_MISSING + FALSE_IF_MISSING + UNKNOWN_IF_MISSING + MEDI
 
 
 def fill_constant(df: DataFrame, columns: Sequence[str], value: str | float | bool) -> DataFrame:
+    """Put ``value`` where the columns are null. Empty text is a value, and stays."""
     constant = F.lit(value)
     filled = {name: F.coalesce(quoted(name), constant) for name in existing_columns(df, columns)}
     return df.withColumns(filled)

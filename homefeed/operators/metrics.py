@@ -36,10 +36,12 @@ def with_price_ratios(df: DataFrame) -> DataFrame:
 
 
 def with_price_per_sq_ft(df: DataFrame) -> DataFrame:
+    """``price_per_sq_ft``: the price paid over the living area."""
     return _with_ratio(df, "close_price", "living_area", "price_per_sq_ft")
 
 
 def with_list_price_per_sq_ft(df: DataFrame) -> DataFrame:
+    """``list_price_per_sq_ft``: the asking price over the living area."""
     return _with_ratio(df, "list_price", "living_area", "list_price_per_sq_ft")
 
 

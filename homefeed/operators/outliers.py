@@ -44,6 +44,7 @@ class Fences:
         return column(name).between(self.lower, self.upper)
 
     def as_columns(self) -> dict[str, Column]:
+        """The four figures, under the names that reports give them."""
         return {"q1": self.q1, "q3": self.q3, "lower_fence": self.lower, "upper_fence": self.upper}
 
 
@@ -95,6 +96,7 @@ def within_fences(fences: Mapping[str, Fences]) -> Column:
 
 
 def outlier_flag(name: str) -> str:
+    """The name of the flag that marks a column's outliers."""
     return OUTLIER_FLAGS.get(name, f"{name}_outlier_flag")
 
 

@@ -73,9 +73,11 @@ class HotGroups:
         return hashed.join(F.broadcast(self.shares), "_group", how).drop("_group")
 
     def ordinary_rows(self, df: DataFrame) -> DataFrame:
+        """The rows of the groups that fit one task."""
         return self._join_shares(df, "left_anti") if self else df
 
     def hot_rows(self, df: DataFrame) -> DataFrame:
+        """The rows of the groups that do not."""
         return self._join_shares(df, "left_semi") if self else df.where("false")
 
     def spread(self, df: DataFrame) -> DataFrame:

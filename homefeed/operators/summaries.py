@@ -29,14 +29,17 @@ Measure = Aggregate | Quantile
 
 
 def median(column: str) -> Quantile:
+    """The exact median; for an even number of values, the mean of the middle two."""
     return Quantile(column, 0.5)
 
 
 def mean(column: str) -> Aggregate:
+    """The mean of the non-null values."""
     return Aggregate(F.avg, column)
 
 
 def total(column: str) -> Aggregate:
+    """The sum of the non-null values."""
     return Aggregate(F.sum, column)
 
 
@@ -46,6 +49,7 @@ def count(column: str | None = None) -> Aggregate:
 
 
 def count_true(column: str) -> Aggregate:
+    """The number of rows in which a boolean column is true."""
     return Aggregate(F.count_if, column)
 
 

@@ -79,6 +79,7 @@ class FeedJob:
 
     @property
     def needed_columns(self) -> set[str]:
+        """The columns without which the job refuses to start."""
         return {*self.rules.needed_columns, *self.metric_inputs, *self.screened}
 
     def build(self, records: DataFrame, monthly_rates: DataFrame) -> FeedTables:

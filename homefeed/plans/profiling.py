@@ -46,6 +46,7 @@ def for_each_feed(
 
 
 def describe_core_columns(feed: str, records: DataFrame) -> DataFrame:
+    """Summary statistics of the feed's :data:`CORE_COLUMNS`."""
     return describe_numeric(records, CORE_COLUMNS[feed])
 
 

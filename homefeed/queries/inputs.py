@@ -61,4 +61,5 @@ def drop_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def checked_exports(spark: SparkSession, data_dir: str, feed: str | None = None) -> Exports:
+    """The exports in the restored drop folder: of one feed, or of both."""
     return Exports.under(spark, drop_folder(spark, data_dir), feed=feed)

@@ -1,10 +1,13 @@
 """Queries that summarise the market by subtype, place and office. Outliers count in all of them."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators.distributions import percentile_table
 from homefeed.operators.metrics import with_price_ratios
 from homefeed.operators.segments import Segments, preview
+from homefeed.operators.summaries import Measure
 from homefeed.plans.estimates import distinct_listings, price_ranges
 from homefeed.plans.geography import comparables, price_map
 from homefeed.plans.offices import leading_offices
@@ -70,9 +73,14 @@ def market_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(market(spark, data_dir), shown)
 
 
-def sold_segment_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def sold_segment_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = (COUNTY, AREA, SUBTYPE),
+    measures: Mapping[str, Measure] = SALE_MEASURES,
+) -> DataFrame:
     """The sales summary for the whole market, then by county, by area and by subtype."""
-    return Segments([COUNTY, AREA, SUBTYPE], SALE_MEASURES).drilldown(clean_sales(spark, data_dir))
+    return Segments(keys, measures).drilldown(clean_sales(spark, data_dir))
 
 
 def exact_ratio_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

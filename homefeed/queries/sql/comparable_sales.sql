@@ -14,7 +14,8 @@ WITH candidates AS (
 )
 SELECT
     listing_key,
-    (row_number() OVER (PARTITION BY listing_key ORDER BY distance_m, comp_listing_key))::INT AS comp_rank,
+    (row_number() OVER (PARTITION BY listing_key ORDER BY distance_m, comp_listing_key))::INT
+        AS comp_rank,
     comp_listing_key, distance_m, comp_price_per_sq_ft
 FROM candidates
 QUALIFY comp_rank <= 5

@@ -2,7 +2,8 @@
 WITH core AS (
     SELECT
         feed,
-        unnest(['close_price', if(feed = 'sold', 'list_price', 'living_area'), 'days_on_market']) AS column_name,
+        unnest(['close_price', if(feed = 'sold', 'list_price', 'living_area'), 'days_on_market'])
+            AS column_name,
         unnest([close_price, if(feed = 'sold', list_price, living_area), days_on_market]) AS given
     FROM residential
 )

@@ -9,5 +9,6 @@ SELECT
     min(file_path) AS first_file,
     max(file_path) AS last_file
 FROM export_headers
-JOIN (SELECT feed, count(*) AS files FROM export_status WHERE status = 'loaded' GROUP BY ALL) USING (feed)
+JOIN (SELECT feed, count(*) AS files FROM export_status WHERE status = 'loaded' GROUP BY ALL)
+    USING (feed)
 GROUP BY ALL

@@ -13,7 +13,8 @@ SELECT
     date_diff('month', year_month, first_export)::INT AS lag_months,
     count(*) AS sale_count,
     count(*) FILTER (prices > 1) AS repriced_count,
-    sum(count(*)) OVER (same_month ORDER BY lag_months) / sum(count(*)) OVER same_month AS reported_share
+    sum(count(*)) OVER (same_month ORDER BY lag_months) / sum(count(*)) OVER same_month
+        AS reported_share
 FROM sales
 WHERE year_month IS NOT NULL
 GROUP BY year_month, lag_months

@@ -1,6 +1,9 @@
 -- uses: judged
 WITH followed AS (
-    SELECT listing.county_or_parish, listing.year_month, sale.close_date::DATE - listing.listing_contract_date::DATE AS wait
+    SELECT
+        listing.county_or_parish,
+        listing.year_month,
+        sale.close_date::DATE - listing.listing_contract_date::DATE AS wait
     FROM judged AS listing LEFT JOIN (FROM judged WHERE feed = 'sold') AS sale USING (listing_key)
     WHERE listing.feed = 'listing' AND listing_key IS NOT NULL
 )

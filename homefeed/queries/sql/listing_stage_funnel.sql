@@ -11,7 +11,8 @@ WITH reached AS (
         ELSE 8
     END AS last_stage
     FROM feeds AS raw
-    LEFT JOIN (FROM judged LEFT JOIN outlier_flags USING (feed, listing_key)) AS listing USING (feed, feed_pos)
+    LEFT JOIN (FROM judged LEFT JOIN outlier_flags USING (feed, listing_key)) AS listing
+        USING (feed, feed_pos)
     WHERE feed = 'listing'
 )
 SELECT
@@ -19,5 +20,6 @@ SELECT
     stage,
     (SELECT count(*) FROM reached WHERE last_stage >= stage_no) AS rows_left,
     (SELECT count(*) FROM reached WHERE last_stage = stage_no - 1) AS rows_removed
-FROM unnest(['input', 'residential', 'latest', 'required', 'timeline', 'location', 'bounds', 'no_outliers'])
-    WITH ORDINALITY AS stages(stage, stage_no)
+FROM unnest([
+    'input', 'residential', 'latest', 'required', 'timeline', 'location', 'bounds', 'no_outliers'
+]) WITH ORDINALITY AS stages(stage, stage_no)

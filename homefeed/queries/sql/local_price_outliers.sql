@@ -4,7 +4,8 @@ SELECT
     own[1] - 1.5 * (own[2] - own[1]) AS lower_fence,
     own[2] + 1.5 * (own[2] - own[1]) AS upper_fence,
     close_price NOT BETWEEN lower_fence AND upper_fence AS local_outlier,
-    close_price NOT BETWEEN whole[1] - 1.5 * (whole[2] - whole[1]) AND whole[2] + 1.5 * (whole[2] - whole[1]) AS global_outlier
+    close_price NOT BETWEEN whole[1] - 1.5 * (whole[2] - whole[1])
+        AND whole[2] + 1.5 * (whole[2] - whole[1]) AS global_outlier
 FROM (
     SELECT
         *,

@@ -9,7 +9,8 @@ WITH RECURSIVE records AS (
     FROM market
     WHERE listing_key IS NOT NULL
 ), links AS (
-    SELECT a.listing_key AS here, b.listing_key AS there FROM records AS a JOIN records AS b USING (parcel)
+    SELECT a.listing_key AS here, b.listing_key AS there
+    FROM records AS a JOIN records AS b USING (parcel)
     UNION
     SELECT a.listing_key, b.listing_key FROM records AS a JOIN records AS b USING (street, zip)
 ), reachable AS (
@@ -22,5 +23,6 @@ SELECT
     property_key,
     count(*) OVER home AS listing_count,
     sum(greatest(days_on_market, 0)) OVER home AS total_days_on_market
-FROM records JOIN (SELECT listing_key, min(here) AS property_key FROM reachable GROUP BY ALL) USING (listing_key)
+FROM records
+JOIN (SELECT listing_key, min(here) AS property_key FROM reachable GROUP BY ALL) USING (listing_key)
 WINDOW home AS (PARTITION BY property_key)

@@ -3,7 +3,8 @@ WITH corrected AS (
     SELECT * FROM judged
     WHERE feed != 'listing'
     QUALIFY row_number() OVER (PARTITION BY listing_key ORDER BY feed = 'delta' DESC) = 1
-        AND identified AND close_date IS NOT NULL AND close_price > 0 AND living_area > 0 AND counts_fit
+        AND identified AND close_date IS NOT NULL AND close_price > 0 AND living_area > 0
+        AND counts_fit
         AND NOT listed_after_close AND NOT contract_after_close AND located AND is_california
 )
 SELECT

@@ -7,9 +7,19 @@ WITH RECURSIVE trims AS (
     WHERE county_or_parish IS NOT NULL
     GROUP BY ALL
     UNION ALL
-    SELECT county_or_parish, sale_count, trim_rounds + 1, kept, list_aggr(kept, 'quantile_cont', [0.25, 0.75])
+    SELECT
+        county_or_parish,
+        sale_count,
+        trim_rounds + 1,
+        kept,
+        list_aggr(kept, 'quantile_cont', [0.25, 0.75])
     FROM (
-        SELECT *, [p FOR p IN prices IF p BETWEEN q[1] - 1.5 * (q[2] - q[1]) AND q[2] + 1.5 * (q[2] - q[1])] AS kept
+        SELECT
+            *,
+            [
+                p FOR p IN prices IF p BETWEEN q[1] - 1.5 * (q[2] - q[1])
+                    AND q[2] + 1.5 * (q[2] - q[1])
+            ] AS kept
         FROM trims
     )
     WHERE len(kept) < len(prices)

@@ -11,7 +11,9 @@ FROM (
     SELECT file_path, cell_pattern, unnest(lines) AS line, unnest(range(len(lines))) AS record_no
     FROM (
         SELECT file_path, cell_pattern, [
-            line FOR line IN regexp_extract_all(content, cell_pattern || '(?:,' || cell_pattern || ')*\r?\n')
+            line FOR line IN regexp_extract_all(
+                content, cell_pattern || '(?:,' || cell_pattern || ')*\r?\n'
+            )
             IF NOT regexp_full_match(line, '\r?\n')
         ] AS lines
         FROM export_texts

@@ -3,6 +3,13 @@
 SELECT
     file_path,
     feed,
-    concat(list_aggr([chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(file_bytes), '..')], 'string_agg', ''), chr(10)) AS content,
+    concat(
+        list_aggr(
+            [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(file_bytes), '..')],
+            'string_agg',
+            ''
+        ),
+        chr(10)
+    ) AS content,
     '(?:"(?:[^"]|"")*"|[^",\r\n][^,\r\n]*|)' AS cell_pattern
 FROM export_names

@@ -1,6 +1,9 @@
 -- uses: judged, rates
 WITH valid AS (
-    SELECT *, quantile_cont(close_price, 0.25) OVER () AS q1, quantile_cont(close_price, 0.75) OVER () AS q3
+    SELECT
+        *,
+        quantile_cont(close_price, 0.25) OVER () AS q1,
+        quantile_cont(close_price, 0.75) OVER () AS q3
     FROM judged
     WHERE feed = 'sold' AND identified AND close_date IS NOT NULL
         AND close_price > 0 AND living_area > 0 AND counts_fit

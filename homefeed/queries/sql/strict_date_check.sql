@@ -3,8 +3,15 @@ WITH cells AS (
     SELECT
         feed, source_file, feed_pos,
         unnest([1, 2, 3, 4]) AS place,
-        unnest(['close_date', 'listing_contract_date', 'purchase_contract_date', 'contract_status_change_date']) AS name,
-        unnest([close_date, listing_contract_date, purchase_contract_date, contract_status_change_date]) AS parsed,
+        unnest([
+            'close_date',
+            'listing_contract_date',
+            'purchase_contract_date',
+            'contract_status_change_date'
+        ]) AS name,
+        unnest([
+            close_date, listing_contract_date, purchase_contract_date, contract_status_change_date
+        ]) AS parsed,
         unnest(sent) AS given
     FROM dated
     WHERE property_type = 'Residential' AND feed != 'delta'

@@ -35,6 +35,7 @@ def without_quoted_cells(content: bytes) -> bytes:
 
 
 def ends_inside_quotes(content: bytes) -> bool:
+    """Whether content that starts outside a quoted cell ends inside one."""
     return _ALL_QUOTES_CLOSED.fullmatch(content) is None
 
 

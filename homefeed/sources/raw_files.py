@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from homefeed.operators.columns import union_by_name
 from homefeed.storage.paths import Location
@@ -21,8 +22,7 @@ from homefeed.storage.scratch import stage_measured
 # How many subfolders a task opens itself before it hands the rest back to be shared out.
 FOLDERS_PER_TASK = 200
 
-_ENTRY = "file_path string, size_bytes bigint, modified_ns bigint, is_folder boolean"
-_ENTRY_TYPES = pa.schema(
+_ENTRY = pa.schema(
     [
         ("file_path", pa.string()),
         ("size_bytes", pa.int64()),
@@ -43,6 +43,7 @@ def open_folder(uri: str) -> fs.FileSystem:
 
 
 def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files in the given folders and in ``budget`` more, and the subfolders left unopened."""
     folder = open_folder(root)
     pending = deque(path for batch in batches for path in batch["file_path"].to_pylist())
     for _ in range(len(pending) + budget):
@@ -55,9 +56,9 @@ def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             for e in entries
             if e.is_file
         ]
-        yield pa.RecordBatch.from_pylist(files, _ENTRY_TYPES)
+        yield pa.RecordBatch.from_pylist(files, _ENTRY)
     unopened = [{"file_path": path, "is_folder": True} for path in pending]
-    yield pa.RecordBatch.from_pylist(unopened, _ENTRY_TYPES)
+    yield pa.RecordBatch.from_pylist(unopened, _ENTRY)
 
 
 def list_files(
@@ -71,7 +72,7 @@ def list_files(
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     found = []
     while True:
-        listed = folders.mapInArrow(walk, _ENTRY)
+        listed = folders.mapInArrow(walk, from_arrow_schema(_ENTRY))
         entries, measured = stage_measured(listed, unopened=F.count("is_folder"))
         found.append(entries.where("is_folder IS NULL").drop("is_folder"))
         if not measured["unopened"]:

@@ -9,6 +9,7 @@ from homefeed.storage.paths import Location, without_wildcards
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table."""
     return Location(spark, f"{data_dir}/{name}.parquet").exists()
 
 
@@ -35,4 +36,5 @@ def read_feed(
 def read_feeds(
     spark: SparkSession, data_dir: str, *, keep_nan: bool = False
 ) -> dict[str, DataFrame]:
+    """Both feeds, by name."""
     return {feed: read_feed(spark, data_dir, feed, keep_nan=keep_nan) for feed in (SOLD, LISTING)}

@@ -61,6 +61,7 @@ class Store:
         return [part["rows"] for part in self._tables[name]["parts"]]
 
     def replace(self, name: str, df: DataFrame) -> None:
+        """Make ``df`` the whole content of a table, with its schema."""
         part = self._write(name, df)
         self._tables[name] = {"schema": df.schema.jsonValue(), "parts": [part]}
 
