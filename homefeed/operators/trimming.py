@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from homefeed.functions.cells import finite
 from homefeed.functions.expressions import column, named
 from homefeed.operators.columns import union_by_name
 from homefeed.operators.outliers import IQR_FACTOR, Fences
@@ -34,7 +33,7 @@ def trim_until_stable(
 
     Those are the quartiles and the fences of the kept values. A row without a key is left out.
     """
-    values = df.select(*keys, finite(column(name).cast("double")).alias("value")).dropna()
+    values = df.select(*keys, column(name).cast("double").alias("value")).dropna()
     distinct = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
     distinct, hot_groups = stage_with_hot_groups(distinct, keys)
     trimmed = _trim_ordinary(hot_groups.ordinary_rows(distinct), keys, factor)
@@ -50,11 +49,12 @@ def _trim_ordinary(distinct: DataFrame, keys: Sequence[str], factor: float) -> D
         kept, trims = group.sort_values("value"), 0
         while True:
             q1, median, q3 = _weighted_quartiles(kept["value"].values, kept["copies"].values)
-            inside = kept["value"].between(q1 - factor * (q3 - q1), q3 + factor * (q3 - q1))
-            if inside.all():
+            margin = factor * (q3 - q1)
+            outside = (kept["value"] < q1 - margin) | (kept["value"] > q3 + margin)
+            if not outside.any():
                 counts = (group["copies"].sum(), kept["copies"].sum(), trims)
                 return pd.DataFrame([(*key, *counts, q1, median, q3)])
-            kept, trims = kept[inside], trims + 1
+            kept, trims = kept[~outside], trims + 1
 
     schema = StructType([*distinct.select(*keys).schema, *StructType.fromDDL(_RESULT)])
     return distinct.groupBy(*keys).applyInPandas(trim, schema)
@@ -79,7 +79,10 @@ def _trim_hot(ranked: DataFrame, keys: Sequence[str], factor: float) -> DataFram
     """Each trim is two aggregations over the ranks; ``low`` and ``high`` are the ranks kept."""
     low, high = F.col("low"), F.col("high")
     quartiles = {name: value_at((high - low) * share, low) for name, share in _QUARTILES.items()}
-    stays = F.col("first_rank").between(low, high) & Fences.of_row(factor).contain("value")
+    fences = Fences.of_row(factor)
+    # Between two infinite quartiles there is no range, and so no outlier.
+    is_inside = fences.contain("value") | F.isnan(fences.lower)
+    stays = F.col("first_rank").between(low, high) & is_inside
     whole_groups = ranked.groupBy(*keys).agg(
         F.sum("copies").alias("value_count"),
         F.lit(0).alias("trims"),

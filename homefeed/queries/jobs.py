@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators.columns import add_absent_columns, union_feeds
 from homefeed.operators.flags import COORDINATE_FLAGS
+from homefeed.operators.metrics import DURATIONS
 from homefeed.operators.outliers import OUTLIER_FLAGS
 from homefeed.plans import dashboards
 from homefeed.plans.consolidate import run_consolidation
@@ -11,10 +12,10 @@ from homefeed.plans.market import run_market, run_market_on_exports
 from homefeed.plans.refresh import run_refresh
 from homefeed.queries.inputs import checked_exports, drop_folder, output_folder, rate_file, rates
 from homefeed.schema import CLOSED, COUNTY, KEY, LISTED, LISTING, RATE, RECORD_TYPES, SOLD, SUBTYPE
+from homefeed.session import side_by_side
 from homefeed.sources.tables import has_table, read_feed, read_feeds
 
-_FLAGS = tuple(OUTLIER_FLAGS.values())
-_DURATIONS = ("listing_to_contract_days", "contract_to_close_days")
+_OUTLIER_FLAGS = tuple(OUTLIER_FLAGS.values())
 _SALE_METRICS = ("yr_mo", RATE, "price_ratio", "price_per_sq_ft")
 _LISTING_MONTH = ("year", "month", "yr_mo", RATE)
 
@@ -22,7 +23,7 @@ _LISTING_MONTH = ("year", "month", "yr_mo", RATE)
 _MARKET_TYPES = {
     **RECORD_TYPES,
     **dict.fromkeys([RATE, "price_ratio", "close_to_original_list_ratio"], "double"),
-    **dict.fromkeys(_DURATIONS, "bigint"),
+    **dict.fromkeys(DURATIONS, "bigint"),
     "yr_mo": "string",
 }
 
@@ -35,7 +36,11 @@ def _on_feed(
 
 
 def _raw_paths(spark: SparkSession, data_dir: str, output: str | None) -> tuple[str, str, str]:
-    return drop_folder(spark, data_dir), rate_file(spark, data_dir), output_folder(spark, output)
+    """What a job on raw files takes: the drop folder, the rate file and the output folder."""
+    exports, weekly_rates = side_by_side(
+        spark, lambda: drop_folder(spark, data_dir), lambda: rate_file(spark, data_dir)
+    )
+    return exports, weekly_rates, output_folder(spark, output)
 
 
 def consolidate_sold_exports(
@@ -88,7 +93,7 @@ def sold_final_from_exports(
 ) -> DataFrame:
     """From raw sales files and the rate file to the dashboard table, with outliers flagged."""
     final = dashboards.SALES_FLAGGED.run_on_exports(spark, *_raw_paths(spark, data_dir, output))
-    return final.select(KEY, "file_path", CLOSED, "close_price", *_SALE_METRICS, *_FLAGS)
+    return final.select(KEY, "file_path", CLOSED, "close_price", *_SALE_METRICS, *_OUTLIER_FLAGS)
 
 
 def listing_final_from_exports(
@@ -97,7 +102,7 @@ def listing_final_from_exports(
     """From raw listing files and the rate file to the dashboard table, with outliers flagged."""
     final = dashboards.LISTINGS_FLAGGED.run_on_exports(spark, *_raw_paths(spark, data_dir, output))
     return final.select(
-        KEY, "file_path", "list_price", "yr_mo", RATE, "list_price_per_sq_ft", *_FLAGS
+        KEY, "file_path", "list_price", "yr_mo", RATE, "list_price_per_sq_ft", *_OUTLIER_FLAGS
     )
 
 
@@ -113,7 +118,7 @@ def market_from_exports(spark: SparkSession, data_dir: str, output: str | None =
         "price_ratio",
         "ppsf",
         "yr_mo",
-        *_DURATIONS,
+        *DURATIONS,
     )
 
 
@@ -131,15 +136,15 @@ def sold_final_flagged(spark: SparkSession, data_dir: str, output: str | None =
         "living_area",
         "days_on_market",
         *_SALE_METRICS,
-        *_DURATIONS,
-        *_FLAGS,
+        *DURATIONS,
+        *_OUTLIER_FLAGS,
     )
 
 
 def sold_final_trimmed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dashboard table of sales that were listed before their offer, without price outliers."""
     return _on_feed(dashboards.SALES_TRIMMED, spark, data_dir, output).select(
-        KEY, CLOSED, "close_price", "living_area", *_SALE_METRICS, *_DURATIONS
+        KEY, CLOSED, "close_price", "living_area", *_SALE_METRICS, *DURATIONS
     )
 
 
@@ -169,7 +174,7 @@ def listing_final_flagged(
         "days_on_market",
         *_LISTING_MONTH,
         "list_price_per_sq_ft",
-        *_FLAGS,
+        *_OUTLIER_FLAGS,
     )
 
 
@@ -215,5 +220,5 @@ def market_combined(spark: SparkSession, data_dir: str, output: str | None = Non
         "close_to_original_list_ratio",
         "ppsf",
         "yr_mo",
-        *_DURATIONS,
+        *DURATIONS,
     )

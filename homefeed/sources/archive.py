@@ -5,11 +5,13 @@ No row is added, dropped or changed on the way.
 
 import math
 import posixpath
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +21,31 @@ from homefeed.storage.outputs import write_table
 from homefeed.storage.paths import Location
 
 
+def _write_file(folder: FileSystem, path: str, content: pa.Buffer) -> None:
+    if {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"{path!r} is not a plain relative path")
+    parent = posixpath.dirname(path)
+    if parent:
+        folder.create_dir(parent)
+    draft = posixpath.join(parent, f".{uuid.uuid4().hex}.tmp")
+    with folder.open_output_stream(draft) as file:
+        file.write(content)
+    folder.move(draft, path)
+
+
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = open_folder(root)
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-            if {"", ".", ".."} & set(path.split("/")):
-                raise ValueError(f"{path!r} is not a plain relative path")
-            if "/" in path:
-                folder.create_dir(posixpath.dirname(path))
-            with folder.open_output_stream(path, compression=None) as file:
-                file.write(content.as_buffer())
+            _write_file(folder, path, content.as_buffer())
         yield batch.select(["file_path"])
 
 
 def restore_drop_folder(archive: DataFrame, root: str) -> None:
     """Write each ``file_bytes`` of the archive to ``root/file_path``, from the executors.
 
-    A task that is retried writes the same bytes to the same paths again.
+    A file gets its name only when it is complete, so a task that is lost, retried or run twice
+    leaves no export half written.
     """
     folder = Location(archive.sparkSession, root)
     folder.create_folder()

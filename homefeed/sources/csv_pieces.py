@@ -29,9 +29,18 @@ _BLOCK = (
 )
 
 
-def without_quoted_cells(content: bytes) -> bytes:
-    """The content with a letter for each quoted cell, so every comma and line break left counts."""
-    return _QUOTED_CELL.sub(b"q", content)
+def record_widths(content: bytes) -> list[int]:
+    """The number of cells in each record."""
+    return [line.count(b",") + 1 for line in _QUOTED_CELL.sub(b"q", content).splitlines() if line]
+
+
+def pad_short_records(content: bytes, width: int) -> bytes:
+    """The content with empty cells appended to the records that have fewer than ``width``."""
+    masked = _QUOTED_CELL.sub(lambda cell: b"q" * len(cell[0]), content)
+    return b"\n".join(
+        content[record.start() : record.end()] + b"," * (width - 1 - record[0].count(b","))
+        for record in re.finditer(rb"[^\r\n]+", masked)
+    )
 
 
 def ends_inside_quotes(content: bytes) -> bool:

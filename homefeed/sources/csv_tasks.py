@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyarrow.fs import FileSystem
 
-from homefeed.sources.csv_pieces import ends_inside_quotes, without_quoted_cells
+from homefeed.sources.csv_pieces import ends_inside_quotes, pad_short_records, record_widths
 from homefeed.sources.export_format import ExportFormat
 from homefeed.sources.raw_files import open_folder
 
@@ -40,10 +40,10 @@ def _content(folder: FileSystem, piece: dict) -> bytes:
         return file.read_at(piece["stop"] - piece["start"], piece["start"])
 
 
-def _rows(text: str) -> Iterator[list[str]]:
-    """The cells of each line that is not empty."""
+def _first_row(text: str) -> list[str] | None:
+    """The cells of the first line that is not empty."""
     csv.field_size_limit(2**31 - 1)
-    return filter(None, csv.reader(io.StringIO(text, newline="")))
+    return next(filter(None, csv.reader(io.StringIO(text, newline=""))), None)
 
 
 def check_pieces(
@@ -60,10 +60,10 @@ def _check(folder: FileSystem, form: ExportFormat, piece: dict) -> dict:
     """Other errors than those caught here may pass, so they fail the task and Spark retries it."""
     try:
         content = _content(folder, piece)
-        first_row = next(_rows(content.decode(form.encoding)), None)
+        first_row = _first_row(content.decode(form.encoding))
     except (FileNotFoundError, PermissionError, UnicodeDecodeError):
         return {"unreadable": True}
-    widths = [line.count(b",") + 1 for line in without_quoted_cells(content).splitlines() if line]
+    widths = record_widths(content)
     return {
         "open_quote": ends_inside_quotes(content),
         "first_row": first_row and form.header_names(first_row),
@@ -115,12 +115,10 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, ...
 
 def _full_rows(folder: FileSystem, form: ExportFormat, piece: dict) -> str:
     """The piece's text, with short rows padded, which Arrow would refuse."""
-    text, width = _content(folder, piece).decode(form.encoding), len(piece["header"])
-    if piece["narrowest_row"] == width:
-        return text
-    padded = io.StringIO()
-    csv.writer(padded).writerows(row + [""] * (width - len(row)) for row in _rows(text))
-    return padded.getvalue()
+    content, width = _content(folder, piece), len(piece["header"])
+    if piece["narrowest_row"] < width:
+        content = pad_short_records(content, width)
+    return content.decode(form.encoding)
 
 
 def _origins(pieces: list[dict]) -> dict:

@@ -14,7 +14,8 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     local = {
-        "spark.master": "local[*]",
+        # Two attempts per task, so that a task can fail and run again as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time, to expose any dependence on the session's zone.

@@ -9,10 +9,19 @@ from homefeed.operators.columns import MissingColumnError, union_feeds
 from homefeed.plans import cleaning, dashboards, incremental, refresh
 from homefeed.plans.market import run_market, run_market_on_exports
 from homefeed.plans.validation import UnreadableDateError, run_date_check, run_quarantine
-from homefeed.queries import files, inputs, jobs, profiling
+from homefeed.queries import files, inputs, jobs, profiling, sql
 from homefeed.sources.tables import read_feed
 from homefeed.storage.store import Store
-from tests.support import csv_records, feed, plan_of, rows, values, write_files
+from tests.support import (
+    assert_matches_sql,
+    csv_records,
+    duckdb_over,
+    feed,
+    plan_of,
+    rows,
+    values,
+    write_files,
+)
 
 
 def delivered(folder):
@@ -48,6 +57,55 @@ def test_the_sales_job_delivers_its_export_and_reports(spark, data_dir, tmp_path
     assert left["no_outliers"] == table(spark, tmp_path / "outlier_impact").first().kept_count
 
 
+@pytest.mark.parametrize(
+    ("job", "reports"),
+    [
+        (
+            jobs.sold_final_flagged,
+            {
+                "by_subtype": "sold_by_subtype",
+                "by_area": "sold_by_area",
+                "by_office_pair": "sold_by_office_pair",
+                "stage_counts": "sold_stage_funnel",
+                "flag_counts": "sold_flag_counts",
+                "outlier_impact": "sold_outlier_impact",
+            },
+        ),
+        (
+            jobs.listing_final_flagged,
+            {
+                "by_subtype": "listings_by_subtype",
+                "by_county": "listings_by_county",
+                "stage_counts": "listing_stage_funnel",
+                "flag_counts": "validity_flag_counts",
+                "outlier_impact": "listing_outlier_impact",
+            },
+        ),
+        (
+            jobs.market_combined,
+            {"by_subtype": "market_by_subtype", "by_county": "market_by_county"},
+        ),
+    ],
+)
+def test_a_jobs_reports_equal_the_queries_of_their_own(spark, data_dir, tmp_path, job, reports):
+    job(spark, data_dir, str(tmp_path))
+    for report, query in reports.items():
+        assert_matches_sql(table(spark, tmp_path / report), sql.statement(query), data_dir)
+
+
+def test_the_sales_export_holds_the_filled_attributes(spark, data_dir, tmp_path):
+    jobs.sold_final_trimmed(spark, data_dir, str(tmp_path))
+    with duckdb_over(data_dir) as connection:
+        filled = connection.sql(sql.statement("impute_sold_attributes")).to_arrow_table()
+    by_key = {sale["listing_key"]: sale for sale in filled.to_pylist()}
+    exported = csv_records(tmp_path / "final")
+    dense = set(filled.column_names) - {"fireplaces_total", "water_source"}
+    assert set(filled.column_names) & exported[0].keys() == dense
+    for record in exported:
+        expected = by_key[record["listing_key"]]
+        assert all(record[name].lower() == str(expected[name]).lower() for name in dense)
+
+
 def test_the_listing_export_has_no_repeated_columns(spark, data_dir, tmp_path):
     jobs.consolidate_listing_exports(spark, data_dir, str(tmp_path / "raw"))
     jobs.listing_final_from_exports(spark, data_dir, str(tmp_path / "clean"))

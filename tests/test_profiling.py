@@ -124,3 +124,10 @@ def test_repeated_trimming_matches_brute_force(spark, any_route):
     expected = [(key, *trim_by_brute_force(prices)) for key, prices in groups.items()]
     assert max(row[3] for row in expected) >= 2
     assert_same_rows(trim_until_stable(df, ["key"], "price").collect(), expected)
+
+
+def test_an_infinite_value_counts_and_is_trimmed(spark, any_table_size):
+    groups = {1: [1, 2, 3, 4, math.inf], 2: [1] + [math.inf] * 9}
+    keys, prices = zip(*((key, price) for key, prices in groups.items() for price in prices))
+    trimmed = trim_until_stable(numbers(spark, key=keys, price=prices), ["key"], "price")
+    assert rows(trimmed, "value_count", "kept_count", "trims") == [(5, 4, 1), (10, 10, 0)]

@@ -12,6 +12,8 @@ from tests.support import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 
+WINDOW_WITHOUT_PARTITIONS = r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))"
+
 # The queries whose number of rows is fixed. All the others return none for empty tables.
 FIXED_ROW_COUNTS = {
     "monthly_refresh_run": 5,
@@ -53,7 +55,9 @@ def result(started, name, data):
 @pytest.mark.parametrize("name", sql.names())
 @pytest.mark.parametrize("data", ["realistic", "awkward"])
 def test_query_matches_its_sql(result, folders, name, data):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(WINDOW_WITHOUT_PARTITIONS, plan) or "TakeOrdered" in plan
     assert_matches_sql(result, sql.statement(name), folders[data])
 
 
