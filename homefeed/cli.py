@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators.columns import MissingColumnError, select_existing
+from homefeed.operators.parsing import UnreadableDateError
 from homefeed.operators.rates import monthly_mean
 from homefeed.plans import dashboards
 from homefeed.plans.consolidate import partition_totals, run_consolidation, run_staging
@@ -78,7 +80,8 @@ def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean the feed, and export its dashboard table with summaries and reports."""
-    job = _VARIANTS[args.command][args.variant]
+    variant = _VARIANTS[args.command][args.variant]
+    job = replace(variant, strict_dates=args.strict_dates, full_report=args.full_report)
     final = job.run_on_exports(spark, args.exports, args.rates, args.output, _format(args))
     return select_existing(final, PREVIEW_COLUMNS)
 
@@ -103,49 +106,55 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query on a data folder."""
     query = all_queries()[args.name]
     delivers = "output" in inspect.signature(query).parameters
     result = query(spark, args.data, args.output) if delivers else query(spark, args.data)
     return write_table(result, f"{args.output}/result") if args.output else result
 
 
-def _parser() -> argparse.ArgumentParser:
+def _drop_folder_options() -> argparse.ArgumentParser:
     standard = ExportFormat()
-    on_files = argparse.ArgumentParser(add_help=False)
-    on_files.add_argument("--exports", required=True, help="the drop folder")
-    on_files.add_argument("--output", required=True, help="the folder for the results")
-    on_files.add_argument("--sold-files", default=standard.patterns[SOLD], metavar="PATTERN")
-    on_files.add_argument("--listing-files", default=standard.patterns[LISTING], metavar="PATTERN")
-    on_files.add_argument("--encoding", default=standard.encoding)
-    on_files.add_argument(
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--exports", required=True, help="the drop folder")
+    options.add_argument("--output", required=True, help="the folder for the results")
+    options.add_argument("--sold-files", default=standard.patterns[SOLD], metavar="PATTERN")
+    options.add_argument("--listing-files", default=standard.patterns[LISTING], metavar="PATTERN")
+    options.add_argument("--encoding", default=standard.encoding)
+    options.add_argument(
         "--camel-case-headers", action="store_true", help="the files say ListingKey for listing_key"
     )
+    return options
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="homefeed", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    jobs = {
-        "check": _check,
-        "consolidate": _consolidate,
-        "stage": _stage,
-        "profile": _profile,
-        "sales": _dashboard,
-        "listings": _dashboard,
-        "market": _market,
-        "refresh": _refresh,
-        "ingest": _ingest,
-    }
-    for name, job in jobs.items():
-        command = commands.add_parser(name, parents=[on_files], help=job.__doc__)
+
+    def add(name: str, job: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=options, help=job.__doc__)
         command.set_defaults(job=job)
-        if job in (_profile, _dashboard, _market, _refresh):
-            command.add_argument("--rates", required=job is not _market, help="the weekly rate CSV")
-        if name in _VARIANTS:
-            command.add_argument("--variant", choices=_VARIANTS[name], default="flagged")
-        if job is _ingest:
-            command.add_argument("--every", help="keep watching, for example '10 minutes'")
-
-    query = commands.add_parser("query", help="Run a ready-made query on a data folder.")
-    query.set_defaults(job=_query)
+        return command
+
+    drop_folder = _drop_folder_options()
+    rates = argparse.ArgumentParser(add_help=False)
+    rates.add_argument("--rates", required=True, help="the weekly rate CSV")
+
+    add("check", _check, drop_folder)
+    add("consolidate", _consolidate, drop_folder)
+    add("stage", _stage, drop_folder)
+    add("profile", _profile, drop_folder, rates)
+    for name, variants in _VARIANTS.items():
+        dashboard = add(name, _dashboard, drop_folder, rates)
+        dashboard.add_argument("--variant", choices=variants, default="flagged")
+        dashboard.add_argument("--strict-dates", action="store_true", help="stop at a bad date")
+        dashboard.add_argument("--full-report", action="store_true", help="add charts and repeats")
+    add("market", _market, drop_folder).add_argument("--rates", help="the weekly rate CSV, if any")
+    add("refresh", _refresh, drop_folder, rates)
+    ingest = add("ingest", _ingest, drop_folder)
+    ingest.add_argument("--every", help="keep watching, for example '10 minutes'")
+
+    query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder with the Parquet tables")
     query.add_argument("--output", help="where to keep the result and the delivered tables")
@@ -164,7 +173,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("homefeed").setLevel(logging.INFO)
     try:
         result = args.job(build_session(f"homefeed {args.command}"), args)
-    except (MissingColumnError, FileNotFoundError, FileExistsError) as error:
+    except (MissingColumnError, UnreadableDateError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"homefeed: {error}") from error
     if result is not None:
         result.show(truncate=40)

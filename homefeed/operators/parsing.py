@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from homefeed.functions.cells import as_type, is_boolean, is_number
 from homefeed.functions.dates import as_timestamp, is_unreadable_date
 from homefeed.functions.expressions import column, quoted
-from homefeed.schema import DATE_COLUMNS, KEY, RECORD_TYPES, record_columns
+from homefeed.schema import DATE_COLUMNS, KEY, RECORD_TYPES, record_columns, record_order
 
 # Identifiers that look like numbers. As numbers they would lose their leading zeros.
 ALWAYS_TEXT = (KEY, "postal_code")
@@ -17,6 +17,10 @@ ALWAYS_TEXT = (KEY, "postal_code")
 _MISFIT = "struct<column_name: string, expected: string, cell_text: string>"
 
 
+class UnreadableDateError(ValueError):
+    """The data holds date text that is no date, and the job was told to stop for that."""
+
+
 def _text_columns(df: DataFrame, names: Collection[str]) -> list[str]:
     types = dict(df.dtypes)
     return [name for name in names if types.get(name) == "string"]
@@ -89,6 +93,16 @@ def with_unreadable_dates(df: DataFrame) -> DataFrame:
     return with_unreadable_cells(df, types={})
 
 
+def require_readable_dates(table: DataFrame) -> None:
+    """Stop now if a stored table holds any unreadable date, and name the oldest such record."""
+    failing = with_unreadable_dates(table).where(F.size("unreadable") > 0)
+    origins = failing.drop(*record_columns(table))
+    if first := origins.orderBy(*record_order(table)).first():
+        origin = first.asDict()
+        cell = origin.pop("unreadable")[0]
+        raise UnreadableDateError(f"{cell.column_name} is {cell.cell_text!r} in {origin}")
+
+
 def cast_columns(text: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> DataFrame:
     """Give text columns their types; a cell that does not fit becomes null.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homefeed.operators import metrics
 from homefeed.operators.columns import drop_suffix_columns, require_columns
 from homefeed.operators.completeness import null_report, sparse_columns
+from homefeed.operators.dedup import find_duplicates
 from homefeed.operators.filters import is_residential, present
 from homefeed.operators.impute import fill_gaps
 from homefeed.operators.outliers import (
@@ -20,10 +21,11 @@ from homefeed.operators.outliers import (
     outlier_impact,
     within_fences,
 )
-from homefeed.operators.parsing import parse_dates
+from homefeed.operators.parsing import parse_dates, require_readable_dates
 from homefeed.operators.rates import monthly_mean, unmatched_rate_count, with_monthly_rate
 from homefeed.operators.segments import Segments
 from homefeed.plans import cleaning
+from homefeed.plans.profiling import CORE_COLUMNS, chart_tables, describe_core_columns
 from homefeed.plans.segments import LISTING_SEGMENTS, SALE_SEGMENTS
 from homefeed.schema import CLOSED, FEED_DATE, LISTED
 from homefeed.session import side_by_side
@@ -68,6 +70,9 @@ class FeedJob:
         segments: the summaries to deliver, by name. They include outliers.
         screened: the columns in which to look for outliers.
         outliers: whether outliers are flagged or removed.
+        strict_dates: whether an unreadable date stops the job instead of counting as missing.
+        full_report: whether to deliver the tables for a closer look as well: statistics and charts
+            of the feed's core columns, its repeated records, and its records without outliers.
     """
 
     rules: cleaning.Cleaning
@@ -76,6 +81,8 @@ class FeedJob:
     segments: Mapping[str, Segments]
     screened: tuple[str, ...] = SCREENED_COLUMNS
     outliers: Literal["flag", "remove"] = "flag"
+    strict_dates: bool = False
+    full_report: bool = False
 
     @property
     def needed_columns(self) -> set[str]:
@@ -86,12 +93,16 @@ class FeedJob:
         """Build the tables from stored ``records``. Whole rows are shuffled only once."""
         require_columns(records, self.needed_columns)
         records = drop_suffix_columns(records)
+        residential = records.where(is_residential())
+        if self.strict_dates:
+            require_readable_dates(residential)
+
         spark, rules = records.sparkSession, self.rules
         rated = with_monthly_rate(rules.flag(records), monthly_rates, FEED_DATE[rules.feed])
         (current, row_count), nulls = side_by_side(
             spark,
             lambda: stage_counted(rated),
-            lambda: stage(null_report(records.where(is_residential()))),
+            lambda: stage(null_report(residential)),
         )
         filled, fences, sparse = side_by_side(
             spark,
@@ -128,9 +139,22 @@ class FeedJob:
             outputs[name] = partial(segments.report, tables.clean, row_count)
         if fences and self.outliers == "flag":
             outputs["outlier_impact"] = partial(outlier_impact, tables.final, fences, row_count)
+        if self.full_report:
+            outputs |= self._closer_look(records.where(is_residential()), tables)
         deliver(records.sparkSession, output, outputs, as_csv=["final"])
         return tables.final
 
+    def _closer_look(
+        self, residential: DataFrame, tables: FeedTables
+    ) -> dict[str, Callable[[], DataFrame]]:
+        feed = self.rules.feed
+        outputs = chart_tables(residential, CORE_COLUMNS[feed])
+        outputs["statistics"] = partial(describe_core_columns, feed, residential)
+        outputs["duplicates"] = partial(find_duplicates, residential)
+        if tables.fences:
+            outputs["without_outliers"] = partial(tables.clean.where, within_fences(tables.fences))
+        return outputs
+
     def _unmatched_rates(self, records: DataFrame, monthly_rates: DataFrame) -> DataFrame:
         """Counted among all residential records, before any is removed."""
         date = FEED_DATE[self.rules.feed]
@@ -154,13 +178,13 @@ class FeedJob:
         return self.run(stage(records), monthly_rates, output, form)
 
 
-def sale_metrics(sales: DataFrame) -> DataFrame:
+def sale_metrics(sales: DataFrame, durations_as_intervals: bool = False) -> DataFrame:
     """Add the price ratios, the price per square foot, the close month and the durations."""
     return (
         sales.transform(metrics.with_price_ratios)
         .transform(metrics.with_price_per_sq_ft)
         .transform(metrics.with_calendar, CLOSED)
-        .transform(metrics.with_durations)
+        .transform(metrics.with_durations, durations_as_intervals)
     )
 
 

@@ -13,7 +13,7 @@ from homefeed.operators.filters import is_residential
 from homefeed.operators.parsing import parse_dates
 from homefeed.operators.rates import unmatched_rate_count, with_monthly_rate
 from homefeed.schema import FEED_DATE, LISTING, SOLD, record_columns
-from homefeed.session import concurrently
+from homefeed.session import concurrently, side_by_side
 from homefeed.storage.outputs import deliver, write_table
 
 # The numeric columns whose distributions are charted.
@@ -50,6 +50,16 @@ def describe_core_columns(feed: str, records: DataFrame) -> DataFrame:
     return describe_numeric(records, CORE_COLUMNS[feed])
 
 
+def chart_tables(records: DataFrame, columns: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
+    """The numbers behind the columns' distribution charts, ready to be delivered."""
+    charts = Distributions(records, columns)
+    return {
+        "histograms": charts.histograms,
+        "density_curves": charts.density_curves,
+        "boxes": charts.box_summary,
+    }
+
+
 def with_feed_rate(feed: str, records: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     """Add the rate of the month in which a sale closed or a listing was listed."""
     return with_monthly_rate(parse_dates(records), monthly_rates, FEED_DATE[feed])
@@ -63,18 +73,20 @@ def run_profile(
 ) -> DataFrame:
     """Write each feed's null report and charts, and the listings with rates; return the boxes."""
 
-    def profile(feed: str, records: DataFrame) -> DataFrame:
+    def write_completeness(feed: str, records: DataFrame) -> None:
         nulls = write_table(null_report(records), f"{output}/{feed}/null_report")
-        charts = Distributions(records, columns)
-        tables = {
-            "histograms": charts.histograms,
-            "density_curves": charts.density_curves,
-            "boxes": charts.box_summary,
-        }
         if feed == LISTING:
             rated = with_feed_rate(feed, records, monthly_rates)
-            tables["with_rates"] = rated.drop(*sparse_columns(nulls))
-        return deliver(records.sparkSession, f"{output}/{feed}", tables)["boxes"]
+            write_table(rated.drop(*sparse_columns(nulls)), f"{output}/{feed}/with_rates")
+
+    def profile(feed: str, records: DataFrame) -> DataFrame:
+        spark = records.sparkSession
+        charts, _ = side_by_side(
+            spark,
+            lambda: deliver(spark, f"{output}/{feed}", chart_tables(records, columns)),
+            lambda: write_completeness(feed, records),
+        )
+        return charts["boxes"]
 
     return for_each_feed(feeds, profile)
 

@@ -3,7 +3,7 @@
 Every window here runs over a county's months, after aggregation, so the calendar bounds its size.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,10 +25,14 @@ MIN_CORRELATED_MONTHS = 3
 # Ten thousand years outlast the calendar, and keep a placeholder value from overflowing a date.
 _LONGEST_STAY_DAYS = 3_660_000
 
-COUNTY_MONTHS = Segments(
-    [COUNTY, "year_month"],
-    {"sale_count": count(), "dollar_volume": total("close_price"), **SALE_MEASURES},
-)
+MONTHLY_MEASURES = {"sale_count": count(), "dollar_volume": total("close_price"), **SALE_MEASURES}
+
+# Each correlation with the mortgage rate, and the monthly measure that it is of.
+CORRELATIONS = {
+    "corr_sale_count": "sale_count",
+    "corr_price_per_sq_ft": "median_price_per_sq_ft",
+    "corr_days_on_market": "mean_days_on_market",
+}
 
 NEGOTIATION = Segments(
     [COUNTY, "close_year"],
@@ -61,8 +65,10 @@ def _with_monthly_windows(months: DataFrame, **columns: Column) -> DataFrame:
     return numbered.withColumns(columns).drop("month_no")
 
 
-def _rated_months(sales: DataFrame, monthly_rates: DataFrame) -> DataFrame:
-    months = COUNTY_MONTHS.summary(with_month_key(sales, CLOSED))
+def _rated_months(sales: DataFrame, monthly_rates: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Per county and month: the named :data:`MONTHLY_MEASURES`, and the month's rate."""
+    segments = Segments([COUNTY, "year_month"], {name: MONTHLY_MEASURES[name] for name in names})
+    months = segments.summary(with_month_key(sales, CLOSED))
     return with_monthly_rate(months, monthly_rates, "year_month")
 
 
@@ -74,7 +80,7 @@ def market_trend(sales: DataFrame, monthly_rates: DataFrame) -> DataFrame:
         return F.try_divide("median_close_price", earlier_price)
 
     return _with_monthly_windows(
-        _rated_months(sales, monthly_rates),
+        _rated_months(sales, monthly_rates, MONTHLY_MEASURES),
         price_vs_prior_month=price_against(1),
         price_vs_prior_year=price_against(12),
     )
@@ -90,14 +96,12 @@ def rate_correlations(sales: DataFrame, monthly_rates: DataFrame) -> DataFrame:
         return F.when((F.count("*") >= MIN_CORRELATED_MONTHS) & both_vary, pearson)
 
     return (
-        _rated_months(sales, monthly_rates)
+        _rated_months(sales, monthly_rates, CORRELATIONS.values())
         .where(present(RATE))
         .groupBy(COUNTY)
         .agg(
             F.count("*").alias("month_count"),
-            correlation("sale_count").alias("corr_sale_count"),
-            correlation("median_price_per_sq_ft").alias("corr_price_per_sq_ft"),
-            correlation("mean_days_on_market").alias("corr_days_on_market"),
+            *(correlation(figure).alias(name) for name, figure in CORRELATIONS.items()),
         )
     )
 

@@ -9,7 +9,7 @@ from homefeed.operators.columns import nan_as_null
 from homefeed.operators.filters import is_residential, none_set, present
 from homefeed.operators.flags import COORDINATE_FLAGS
 from homefeed.operators.funnel import first_broken
-from homefeed.operators.parsing import parse_dates, with_unreadable_dates
+from homefeed.operators.parsing import UnreadableDateError, parse_dates, with_unreadable_dates
 from homefeed.operators.skew import Lookup
 from homefeed.plans.cleaning import Cleaning
 from homefeed.plans.profiling import for_each_feed
@@ -27,10 +27,6 @@ _STAGE_REASONS = {
 }
 
 
-class UnreadableDateError(ValueError):
-    """An export holds date text that is no date."""
-
-
 def date_report(records: DataFrame) -> DataFrame:
     """Per export: how many of its dates are unreadable, and where the first of them is."""
     first_in_row = F.when(F.size("unreadable") > 0, F.struct("feed_pos", "unreadable"))

@@ -27,6 +27,7 @@ def raw_files(spark, data_root):
         ("profile", True, "sold/boxes"),
         ("sales --variant trimmed", True, "final"),
         ("listings", True, "by_county"),
+        ("listings --variant strict --full-report", True, "duplicates"),
         ("market", False, "market"),
         ("refresh", True, "listing_final"),
     ],

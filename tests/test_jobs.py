@@ -1,14 +1,17 @@
 """What the batch jobs deliver besides their result, and how they behave when things go wrong."""
 
 import logging
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 
 from homefeed.operators.columns import MissingColumnError, union_feeds
+from homefeed.operators.parsing import UnreadableDateError
 from homefeed.plans import cleaning, dashboards, incremental, refresh
 from homefeed.plans.market import run_market, run_market_on_exports
-from homefeed.plans.validation import UnreadableDateError, run_date_check, run_quarantine
+from homefeed.plans.validation import run_date_check, run_quarantine
 from homefeed.queries import files, inputs, jobs, profiling, sql
 from homefeed.sources.tables import read_feed
 from homefeed.storage.store import Store
@@ -120,6 +123,32 @@ def test_a_job_stops_before_any_output_if_a_column_is_missing(spark, data_dir, t
     assert not delivered(tmp_path)
 
 
+def test_with_strict_dates_the_first_bad_residential_date_stops_the_job(spark, data_dir, tmp_path):
+    records = feed(
+        spark,
+        {"property_type": "Land", "close_date": "TBD"},
+        {"contract_status_change_date": "45291"},
+        {"close_date": "2024-02-30"},
+    )
+    strict = replace(dashboards.SALES_FLAGGED, strict_dates=True)
+    with pytest.raises(UnreadableDateError, match="change_date is '45291' in .*'feed_pos': 1"):
+        strict.run(records, inputs.rates(spark, data_dir), str(tmp_path))
+    assert not delivered(tmp_path)
+
+
+def test_a_full_report_adds_the_tables_for_a_closer_look(spark, data_dir, tmp_path):
+    prices = ({"close_price": price} for price in (1.0, 2.0, 3.0, 10.0))
+    records = feed(spark, {"listing_key": "key1"}, *prices)
+    exact = partial(dashboards.sale_metrics, durations_as_intervals=True)
+    job = replace(dashboards.SALES_FLAGGED, add_metrics=exact, strict_dates=True, full_report=True)
+    job.run(records, inputs.rates(spark, data_dir), str(tmp_path))
+    assert {"histograms", "density_curves", "boxes"} <= delivered(tmp_path)
+    assert values(table(spark, tmp_path / "statistics"), "value_count") == [5, 5, 5]
+    assert values(table(spark, tmp_path / "duplicates"), "feed_pos") == [1]
+    assert values(table(spark, tmp_path / "without_outliers"), "close_price") == [1.0, 2.0, 3.0]
+    assert csv_records(tmp_path / "final")[0]["contract_to_close_days"] == "29 00:00:00"
+
+
 def test_the_market_job_does_what_the_data_allows(spark, tmp_path, caplog):
     listings = feed(spark, {}).drop("close_price", "close_date", "county_or_parish")
     with caplog.at_level(logging.WARNING):
