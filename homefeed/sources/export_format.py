@@ -39,7 +39,7 @@ MISSING_CELLS = (
     "-1.#QNAN",
 )
 
-_ACRONYMS = ("mls", "ppsf", "yn")
+_ACRONYMS = ("ppsf", "yn")
 _AS_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
 
 
@@ -48,8 +48,12 @@ def _camel_case(name: str) -> str:
     return "".join(word.upper() if word in _ACRONYMS else word.capitalize() for word in words)
 
 
-# For services that write ``MLSAreaMajor`` for ``mls_area_major``.
-CAMEL_CASE_HEADERS = {name: _camel_case(name) for name in (*RECORD_TYPES, *METRIC_COLUMNS)}
+# For services that write ``ListPrice`` for ``list_price``. They spell MLS in two ways.
+CAMEL_CASE_HEADERS = {
+    **{name: _camel_case(name) for name in (*RECORD_TYPES, *METRIC_COLUMNS)},
+    "mls_area_major": "MLSAreaMajor",
+    "mls_status": "MlsStatus",
+}
 
 
 @dataclass(frozen=True)
