@@ -1,4 +1,4 @@
-"""Scalar formulas for dates, cells, places and SQL constants."""
+"""Column expressions for dates, cells and places, and the helpers that build them."""
 
 import math
 from datetime import datetime
