@@ -74,7 +74,7 @@ class Encoder:
         opens_text[text_offsets] = True
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         opens_piece = opens_text.copy()
-        opens_piece[blanks[self._starts_word[data[blanks + 1]]]] = True
+        opens_piece[blanks[self._starts_word[data[blanks + 1]] & ~opens_text[blanks + 1]]] = True
         bounds = np.flatnonzero(opens_piece)
         places, counts = self._find(joined, bounds[:-1], np.diff(bounds), opens_text)
         ids = self._pool.take(ranges(places, counts))
