@@ -76,7 +76,8 @@ def _gram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     keys = np.empty((order, offsets[-1]), np.uint64)
     keys[0] = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(tokens)), np.uint64)
     for longer in range(1, order):
-        keys[longer] = scrambled(_shifted(keys[longer - 1], offsets, _BEFORE_START)) + keys[0]
+        histories = _shifted(keys[longer - 1], offsets, _BEFORE_START)
+        keys[longer] = scrambled(histories + longer) + keys[0]
     return keys, offsets
 
 
