@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homefeed.operators.skew import Lookup
-from homefeed.storage.scratch import stage_counted
+from homefeed.storage.scratch import scratch_passes, stage_counted
 
 
 def _relabel(df: DataFrame, column: str, labels: Lookup) -> DataFrame:
@@ -38,13 +38,16 @@ def merge_connected(table: DataFrame, column: str, links: DataFrame) -> DataFram
     """
     links = links.toDF("a", "b")
     merges: list[Lookup] = []
-    for pass_no in count():
-        between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links, link_count = stage_counted(between.distinct())
-        if not link_count:
-            break
-        merges.append(_merge_neighbours(links, pass_no))
-        links = _relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])
+    with scratch_passes(links.sparkSession) as passes:
+        for pass_no in count():
+            between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            links, link_count = stage_counted(between.distinct())
+            if not link_count:
+                break
+            with passes.lasting():
+                merges.append(_merge_neighbours(links, pass_no))
+            links = _relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])
+            passes.begin()
     if not merges:
         return table
 

@@ -43,6 +43,11 @@ def _interpolate(rank: Column, below: Column, above: Column) -> Column:
     return F.when(below == above, below).otherwise(between)
 
 
+def ranks_of_copies(through: str, copies: str = "copies") -> dict[str, Column]:
+    """The columns that :func:`value_at` reads, given the running sum of a value's copies."""
+    return {"first_rank": F.col(through) - F.col(copies), "last_rank": F.col(through) - 1}
+
+
 def value_at(rank: Column, offset: Column | int = 0) -> Column:
     """An aggregate: the value at a fractional ``rank``, counted from the rank ``offset``.
 

@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 from homefeed.functions.expressions import column, named
 from homefeed.operators.columns import union_by_name
 from homefeed.operators.outliers import IQR_FACTOR, Fences
-from homefeed.operators.quantiles import value_at
+from homefeed.operators.quantiles import ranks_of_copies, value_at
 from homefeed.operators.skew import HotGroups, Lookup, stage_with_hot_groups
 from homefeed.operators.windows import GroupWindow
-from homefeed.storage.scratch import stage
+from homefeed.storage.scratch import scratch_passes, stage
 
 _QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 _RESULT = (
@@ -71,7 +71,7 @@ def _weighted_quartiles(values: np.ndarray, copies: np.ndarray) -> np.ndarray:
 def _ranked(distinct: DataFrame, hot_groups: HotGroups) -> DataFrame:
     """The values of the hot groups, each with the ranks, from 0, that its copies cover."""
     counting = GroupWindow(hot_groups.keys, ["value"], running={"through": "copies"})
-    ranks = {"first_rank": F.col("through") - F.col("copies"), "last_rank": F.col("through") - 1}
+    ranks = ranks_of_copies("through")
     return stage(counting.apply(hot_groups.hot_rows(distinct), hot_groups).withColumns(ranks))
 
 
@@ -89,20 +89,20 @@ def _trim_hot(ranked: DataFrame, keys: Sequence[str], factor: float) -> DataFram
         F.min("first_rank").alias("low"),
         F.max("last_rank").alias("high"),
     )
-    moving, settled = Lookup(whole_groups, keys), []
-    while not moving.is_empty:
-        fitted = moving.join(ranked).groupBy(*moving.table.columns).agg(*named(quartiles))
-        fenced = Lookup(fitted, keys)
-        trimmed = stage(
-            fenced.join(ranked)
-            .where(stays)
-            .groupBy(*fenced.table.columns)
-            .agg(F.min("first_rank").alias("new_low"), F.max("last_rank").alias("new_high"))
-        )
-        settled.append(trimmed.where("new_low = low AND new_high = high"))
-        narrowed = trimmed.where("new_low > low OR new_high < high").selectExpr(
-            *keys, "value_count", "trims + 1 AS trims", "new_low AS low", "new_high AS high"
-        )
-        moving = Lookup(narrowed, keys)
+    new_ends = F.min("first_rank").alias("new_low"), F.max("last_rank").alias("new_high")
+    with scratch_passes(ranked.sparkSession) as passes:
+        moving, settled = Lookup(whole_groups, keys), []
+        while not moving.is_empty:
+            passes.begin()
+            fitted = moving.join(ranked).groupBy(*moving.table.columns).agg(*named(quartiles))
+            fenced = Lookup(fitted, keys)
+            trimmed = fenced.join(ranked).where(stays).groupBy(*fenced.table.columns).agg(*new_ends)
+            with passes.lasting():
+                trimmed = stage(trimmed)
+            settled.append(trimmed.where("new_low = low AND new_high = high"))
+            narrowed = trimmed.where("new_low > low OR new_high < high").selectExpr(
+                *keys, "value_count", "trims + 1 AS trims", "new_low AS low", "new_high AS high"
+            )
+            moving = Lookup(narrowed, keys)
     kept_count = (high - low + 1).alias("kept_count")
     return union_by_name(settled).select(*keys, "value_count", kept_count, "trims", *_QUARTILES)

@@ -7,7 +7,7 @@ the loss of executors, and lets every later pass read only the columns it needs.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -48,6 +48,15 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     return _application_folders[shared]
 
 
+@contextmanager
+def _staging_in(folder: TemporaryFolder | None) -> Iterator[None]:
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside the block when it ends, so a stream can run for months.
@@ -55,14 +64,41 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Outside such a block, staged tables last until the application ends.
     """
     folder = TemporaryFolder(spark, _application_folder(spark).uri)
-    outer = _scope_folder.set(folder)
     try:
-        yield
+        with _staging_in(folder):
+            yield
     finally:
-        _scope_folder.reset(outer)
         folder.remove()
 
 
+class Passes:
+    """The scratch space of a loop in which a pass reads only what the one before it staged."""
+
+    def __init__(self, spark: SparkSession, outer: TemporaryFolder | None):
+        self._spark, self._outer, self._parent = spark, outer, _scope_folder.get()
+        self._folders: list[TemporaryFolder] = []
+        self.begin()
+
+    def begin(self) -> None:
+        """Start a pass, and remove what the pass before the last one staged."""
+        self._folders.append(TemporaryFolder(self._spark, self._parent.uri))
+        _scope_folder.set(self._folders[-1])
+        if len(self._folders) > 2:
+            self._folders.pop(0).remove()
+
+    def lasting(self) -> AbstractContextManager[None]:
+        """What is staged inside this block outlives the loop."""
+        return _staging_in(self._outer)
+
+
+@contextmanager
+def scratch_passes(spark: SparkSession) -> Iterator[Passes]:
+    """A :func:`scratch_scope` for a loop, which holds no more than two passes at a time."""
+    outer = _scope_folder.get()
+    with scratch_scope(spark):
+        yield Passes(spark, outer)
+
+
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A new path inside a folder of this application's own."""
     folder = _scope_folder.get() or _application_folder(spark)
