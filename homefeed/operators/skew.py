@@ -15,19 +15,22 @@ from homefeed.functions.expressions import all_of, quoted
 from homefeed.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from homefeed.storage.scratch import stage_counted, stage_measured
 
-# Only the largest groups are tracked, at 12 bytes each, so the list can always be broadcast.
-# Any other group holds less than one part in this many of the table, and goes the ordinary route.
-MAX_HOT_GROUPS = 200_000
-
 SALT = "_salt"
 
 _BYTES_PER_FIELD = 8
+_BYTES_PER_HOT_GROUP = 3 * _BYTES_PER_FIELD
 
 
 def _hash_of(columns: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, columns))
 
 
+def _draw(df: DataFrame) -> Column:
+    """A hash and no random number, so a task that runs again deals its rows the same way."""
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.hash(F.spark_partition_id(), _hash_of(hashable))
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """The groups of a table with more than ``spark.homefeed.maxGroupRows`` rows; false if none.
@@ -39,11 +42,13 @@ class HotGroups:
         keys: the grouping columns.
         share_count: how many task-sized shares the hot groups make up together.
         shares: the number of shares of each hot group.
+        group_count: how many hot groups there are.
     """
 
     keys: Sequence[str]
     share_count: int = 0
     shares: DataFrame | None = None
+    group_count: int = 0
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotGroups":
@@ -55,22 +60,27 @@ class HotGroups:
         limit = MAX_GROUP_ROWS.get(df.sparkSession)
         if row_count is not None and row_count <= limit:
             return cls(keys)
-        largest = (
+        hot = (
             df.groupBy(_hash_of(keys).alias("_group"))
             .agg(F.ceil(F.count("*") / limit).cast("int").alias("_shares"))
             .where("_shares > 1")
-            .orderBy(F.desc("_shares"))
-            .limit(MAX_HOT_GROUPS)
         )
-        shares, measured = stage_measured(largest, total=F.coalesce(F.sum("_shares"), F.lit(0)))
-        return cls(keys, measured["total"], shares)
+        shares, measured = stage_measured(hot, total=F.sum("_shares"), groups=F.count("*"))
+        return cls(keys, measured["total"] or 0, shares, measured["groups"])
 
     def __bool__(self) -> bool:
         return self.share_count > 0
 
     def _join_shares(self, df: DataFrame, how: str) -> DataFrame:
-        hashed = df.withColumn("_group", _hash_of(self.keys))
-        return hashed.join(F.broadcast(self.shares), "_group", how).drop("_group")
+        """Broadcast the list if it is small. Else shuffle, with each group split into lanes."""
+        spark, hashed = df.sparkSession, df.withColumn("_group", _hash_of(self.keys))
+        if self.group_count * _BYTES_PER_HOT_GROUP <= MAX_BROADCAST_BYTES.get(spark):
+            return hashed.join(F.broadcast(self.shares), "_group", how).drop("_group")
+        lanes = min(int(spark.conf.get("spark.sql.shuffle.partitions")), self.share_count)
+        in_lanes = hashed.withColumn("_lane", F.pmod(_draw(df), lanes))
+        for_all = self.shares.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        keys = ["_group", "_lane"]
+        return in_lanes.join(for_all.hint("merge"), keys, how).drop(*keys)
 
     def ordinary_rows(self, df: DataFrame) -> DataFrame:
         """The rows of the groups that fit one task."""
@@ -81,12 +91,8 @@ class HotGroups:
         return self._join_shares(df, "left_semi") if self else df.where("false")
 
     def spread(self, df: DataFrame) -> DataFrame:
-        """Salt the large side of a join: deal the rows of each hot group out over its shares.
-
-        The salt is a hash and no random number, so a task that runs again deals the same way.
-        """
-        draw = F.hash(F.spark_partition_id(), _hash_of(df.columns))
-        salt = F.pmod(draw, F.coalesce("_shares", F.lit(1)))
+        """Salt the large side of a join: deal the rows of each hot group out over its shares."""
+        salt = F.pmod(_draw(df), F.coalesce("_shares", F.lit(1)))
         return self._join_shares(df, "left").withColumn(SALT, salt).drop("_shares")
 
     def replicate(self, df: DataFrame) -> DataFrame:

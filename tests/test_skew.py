@@ -27,6 +27,14 @@ def test_hot_groups_are_exactly_those_over_the_limit(skewed, hot_route):
     assert hot_groups.ordinary_rows(skewed).count() == 120
 
 
+def test_a_long_list_of_hot_groups_is_complete_and_not_broadcast(spark, skewed):
+    with settings(spark, maxGroupRows=2, maxBroadcastBytes=500):
+        hot_groups = HotGroups.find(skewed, ["key"])
+        hot = hot_groups.hot_rows(skewed)
+    assert (hot_groups.group_count, hot.count()) == (42, 240)
+    assert "Broadcast" not in plan_of(hot)
+
+
 def test_salting_splits_a_hot_key(skewed, hot_route):
     shares = HotGroups.find(skewed, ["key"]).spread(skewed).groupBy("key", SALT).count()
     assert max(values(shares, "count")) <= 3 * 7
