@@ -2,11 +2,13 @@
 
 A point looks only into the grid cells and time slots that a ball around it touches. If the ball
 holds enough neighbours, they are the nearest. If not, the point tries again with a wider ball.
-Three things keep the work of a pass linear in the number of points:
+Four things keep the work of a pass linear in the number of points:
 
 * Points on the same spot and day share one search, and only the first few can be neighbours.
 * The radius is measured per group and pass, so that the balls together hold a few pairs per point.
 * Where a quiet spell precedes a rush, points look day by day, so the rush is not read in vain.
+* The pairs in each cell are counted, and a cell with too many is searched without forming them;
+  see :mod:`homefeed.operators.crowds`.
 
 Below, a *site* is a point that can be a neighbour, and a *seeker* one that is still looking.
 """
@@ -18,14 +20,14 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homefeed.functions.geo import EARTH_RADIUS_M, haversine_m, position_m
+from homefeed.functions.geo import AXES, EARTH_RADIUS_M, position_m
 from homefeed.operators.columns import union_by_name
+from homefeed.operators.crowds import CrowdSearch, as_candidates
 from homefeed.operators.skew import HotGroups, Lookup, salted_join
 from homefeed.operators.windows import GroupWindow, first_rows
-from homefeed.storage.scratch import stage, stage_counted
+from homefeed.storage.scratch import scratch_passes, stage, stage_counted
 
-_AXES = ("x", "y", "z")
-_PLACE = ("latitude", "longitude", *_AXES)
+_PLACE = ("latitude", "longitude", *AXES)
 _WHOLE_EARTH_M = 4.0 * EARTH_RADIUS_M
 # A grid cell is this many radii wide, so most balls touch only a few cells.
 _CELL_RADII = 4
@@ -38,17 +40,10 @@ _FEW_SEEKERS = 30_000
 @cache
 def _chord_m() -> Column:
     """The straight line to the neighbour: cheap, and never longer than the way on the surface."""
-    x, y, z = (F.col(axis) - F.col(f"neighbour_{axis}") for axis in _AXES)
+    x, y, z = (F.col(axis) - F.col(f"neighbour_{axis}") for axis in AXES)
     return F.sqrt(x * x + y * y + z * z)
 
 
-@cache
-def _distance_m() -> Column:
-    """The way to the neighbour along the surface, rounded to whole metres."""
-    ends = ("latitude", "longitude", "neighbour_latitude", "neighbour_longitude")
-    return F.floor(haversine_m(*map(F.col, ends)) + 0.5)
-
-
 @cache
 def _cell_number(axis: str, radii: int = 0) -> Column:
     """On one axis, the grid cell that lies so many radii from the point.
@@ -63,13 +58,15 @@ def _cell_number(axis: str, radii: int = 0) -> Column:
 class RecentNeighbours:
     """The search for the ``count`` nearest points of a group from 1 to ``days`` days earlier.
 
-    ``pairs_per_site`` trades the number of passes against the cost of each. It changes no result.
+    ``pairs_per_site`` trades the number of passes against the cost of each, and a cell with more
+    than ``max_cell_pairs`` counts as crowded. Neither changes a result.
     """
 
     groups: Sequence[str]
     count: int
     days: int
     pairs_per_site: float = 20
+    max_cell_pairs: int = 1_000_000
 
     def find(self, points: DataFrame) -> DataFrame:
         """One row per point and neighbour.
@@ -95,24 +92,45 @@ class RecentNeighbours:
         return found.unionByName(shared.drop("leader"))
 
     def _search(self, sites: DataFrame, point_count: int) -> DataFrame:
-        seekers, seeker_count = stage_counted(self._seekers(sites, point_count))
         found = []
-        while seeker_count or not found:
-            grids = Lookup(self._next_grids(seekers), self.groups)
-            seekers = grids.join(seekers)
-            probes, filed = self._probes(seekers), self._filed(grids.join(sites))
-            keys = ["cell", *self.groups]
-            if seeker_count <= _FEW_SEEKERS:
-                pairs = Lookup(probes, keys).join(filed)
-            else:
-                pairs = salted_join(filed, probes, keys, row_count=2 * point_count)
-            found.append(stage(self._certain_neighbours(pairs)))
-
-            unfinished = seekers.join(found[-1].where("rank = 1"), "id", "left_anti")
-            widening = unfinished.withColumn("searched", F.col("radius"))
-            seekers, seeker_count = stage_counted(widening.drop("radius", "by_day_until"))
+        with scratch_passes(sites.sparkSession) as passes:
+            seekers, seeker_count = stage_counted(self._seekers(sites, point_count))
+            while seeker_count or not found:
+                passes.begin()
+                grids = Lookup(self._next_grids(seekers), self.groups)
+                seekers = grids.join(seekers)
+                probes, filed = self._probes(seekers), self._filed(grids.join(sites))
+                candidates = self._candidates(probes, filed, seeker_count, point_count)
+                with passes.lasting():
+                    found.append(stage(self._certain_neighbours(candidates)))
+
+                unfinished = seekers.join(found[-1].where("rank = 1"), "id", "left_anti")
+                widening = unfinished.withColumn("searched", F.col("radius"))
+                seekers, seeker_count = stage_counted(widening.drop("radius", "by_day_until"))
         return union_by_name(found)
 
+    def _candidates(
+        self, probes: DataFrame, filed: DataFrame, seeker_count: int, point_count: int
+    ) -> DataFrame:
+        """Sites for each seeker, among which are the nearest within its radius."""
+        keys = ["cell", *self.groups]
+        crowds, in_crowds = CrowdSearch(keys, self.count, self.days), None
+        if seeker_count * point_count > self.max_cell_pairs:
+            sides = union_by_name([probes.select(*keys, "id"), filed.select(*keys, "neighbour_id")])
+            pair_count = F.count("id").cast("double") * F.count("neighbour_id")
+            cells = sides.groupBy(*keys).agg(pair_count.alias("pairs"))
+            crowded = Lookup(cells.where(F.col("pairs") > self.max_cell_pairs).drop("pairs"), keys)
+            if not crowded.is_empty:
+                in_crowds = [crowded.join(side, "left_semi") for side in (probes, filed)]
+                probes, filed = (crowded.join(side, "left_anti") for side in (probes, filed))
+
+        if seeker_count <= _FEW_SEEKERS:
+            pairs = Lookup(probes, keys).join(filed)
+        else:
+            pairs = salted_join(filed, probes, keys, row_count=2 * point_count)
+        inside = as_candidates(pairs.where(crowds.is_recent() & (_chord_m() <= pairs.radius + 1)))
+        return crowds.improve(inside, *in_crowds) if in_crowds else inside
+
     def _seekers(self, sites: DataFrame, point_count: int) -> DataFrame:
         """The sites that have candidates, each with its ``reach`` to a random site of its group.
 
@@ -121,7 +139,7 @@ class RecentNeighbours:
         pairing = GroupWindow(
             self.groups,
             [F.xxhash64("id"), "id"],
-            previous={f"neighbour_{axis}": axis for axis in _AXES},
+            previous={f"neighbour_{axis}": axis for axis in AXES},
             overall={"group_sites": F.count("*")},
         )
         hot_groups = HotGroups.find(sites, self.groups, point_count)
@@ -178,7 +196,7 @@ class RecentNeighbours:
         )
 
     def _cell_key(self) -> Column:
-        cell = [f"cell_{axis}" for axis in _AXES]
+        cell = [f"cell_{axis}" for axis in AXES]
         return F.xxhash64(*self.groups, "slot_days", "slot", *cell).alias("cell")
 
     def _filed(self, sites: DataFrame) -> DataFrame:
@@ -188,7 +206,7 @@ class RecentNeighbours:
         slot_lengths = F.when(looked_for_by_day, both_lengths).otherwise(F.lit([self.days]))
         as_neighbour = {name: f"neighbour_{name}" for name in ("id", "payload", "day", *_PLACE)}
         return (
-            sites.withColumns({f"cell_{axis}": _cell_number(axis) for axis in _AXES})
+            sites.withColumns({f"cell_{axis}": _cell_number(axis) for axis in AXES})
             .withColumn("slot_days", F.explode(slot_lengths))
             .withColumn("slot", F.expr("floor(day / slot_days)"))
             .select(self._cell_key(), *self.groups, *as_neighbour)
@@ -199,18 +217,15 @@ class RecentNeighbours:
         """Each seeker under every time slot and grid cell that it has to look into."""
         slots = F.expr("sequence(floor(first_day / slot_days), floor((day - 1) / slot_days))")
         probes = seekers.withColumn("slot", F.explode(slots))
-        for axis in _AXES:
+        for axis in AXES:
             cells = F.sequence(_cell_number(axis, -1), _cell_number(axis, 1))
             probes = probes.withColumn(f"cell_{axis}", F.explode(cells))
         wanted = F.least("candidates", F.lit(self.count)).alias("wanted")
         return probes.select(self._cell_key(), *self.groups, "id", "day", *_PLACE, "radius", wanted)
 
-    def _certain_neighbours(self, pairs: DataFrame) -> DataFrame:
+    def _certain_neighbours(self, candidates: DataFrame) -> DataFrame:
         """The neighbours of those seekers that have all of them within their ``radius``."""
-        is_recent = F.expr("day - neighbour_day").between(1, self.days)
-        inside = pairs.where(is_recent & (_chord_m() <= F.col("radius") + 1))
-        measured = inside.withColumn("distance_m", _distance_m())
-        nearest = first_rows(measured, ["id"], ["distance_m", "neighbour_id"], self.count, "rank")
+        nearest = first_rows(candidates, ["id"], ["distance_m", "neighbour_id"], self.count, "rank")
         within_radius = F.count_if(F.expr("distance_m <= radius")).over(Window.partitionBy("id"))
         return (
             nearest.withColumn("within_radius", within_radius)

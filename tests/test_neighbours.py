@@ -6,6 +6,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from homefeed.operators import crowds, neighbours
 from homefeed.operators.neighbours import RecentNeighbours
 from tests.support import rows, settings
 
@@ -68,6 +69,41 @@ def test_neighbours_match_brute_force(spark, points, pairs_per_site, limits):
     assert found == sorted(brute_force(points, 5, 180))
 
 
+def test_many_seekers_and_crowded_cells_give_the_same_neighbours(spark, points, monkeypatch):
+    monkeypatch.setattr(neighbours, "_FEW_SEEKERS", 0)
+    df = spark.createDataFrame(pa.Table.from_pylist(points))
+    search = RecentNeighbours(["town"], 5, 180, pairs_per_site=10**6, max_cell_pairs=1_000)
+    assert rows(search.find(df)) == sorted(brute_force(points, 5, 180))
+
+
+def tower(size):
+    """Points that all differ but lie within about a metre, and a few that look on from outside."""
+    draw = random.Random(size)
+    for number in range(size):
+        spread = 1e-5 if number > 10 else 3e-4
+        place = 34 + spread * draw.random(), -118 + spread * draw.random()
+        yield dict(zip(COLUMNS, ("tower", f"{draw.random()}", *place, draw.randrange(200), 1.0)))
+
+
+def test_a_dense_spot_matches_brute_force_with_pairs_in_proportion(spark, monkeypatch):
+    as_candidates, compared = crowds.as_candidates, []
+
+    def counting(pairs):
+        compared[-1] += pairs.count()
+        return as_candidates(pairs)
+
+    def search(size):
+        compared.append(0)
+        df = spark.createDataFrame(pa.Table.from_pylist(list(tower(size))))
+        return rows(RecentNeighbours(["town"], 5, 180, max_cell_pairs=80_000).find(df))
+
+    for module in (crowds, neighbours):
+        monkeypatch.setattr(module, "as_candidates", counting)
+    assert search(1_500) == sorted(brute_force(list(tower(1_500)), 5, 180))
+    search(6_000)
+    assert compared[1] < 5 * compared[0] and compared[1] < 200 * 6_000
+
+
 def test_a_point_without_a_finite_place_has_and_is_no_neighbour(spark, points):
     pair = [points[0] | {"day": 1}, points[1] | {"day": 2, "latitude": math.inf}]
     df = spark.createDataFrame(pa.Table.from_pylist(pair))
