@@ -1,10 +1,13 @@
 """A quarterly repeat-sales price index (Bailey, Muth and Nourse, 1963).
 
 It compares each home only with itself, so it does not move when dearer kinds of homes happen to
-sell. Spark reduces the pairs of sales to one row per pair of quarters. That is all the regression
-needs, and its size depends on the calendar, not on the number of sales.
+sell. Spark reduces the pairs of sales to one row per pair of quarters, which is all the regression
+needs. It is solved by conjugate gradients, with one number per quarter as its only state.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,13 +16,14 @@ from pyspark.sql import functions as F
 from homefeed.operators.windows import GroupWindow
 from homefeed.plans.lifecycle import has_real_parcel
 from homefeed.schema import CLOSED, KEY
-from homefeed.storage.scratch import stage_measured
+from homefeed.session import MAX_GROUP_ROWS
+from homefeed.storage.scratch import stage_counted
 
 # A home whose price more than halved or doubled is no longer the same home, or is a typing error.
 BELIEVABLE_RATIO = (0.5, 2.0)
 
-# A thousand years. The regression has one unknown per quarter, and is solved in memory.
-MAX_QUARTERS = 4_000
+# The solver stops when what is left unexplained has shrunk to this share.
+_TOLERANCE = 1e-14
 
 
 def quarter_pairs(sales: DataFrame) -> DataFrame:
@@ -40,37 +44,85 @@ def quarter_pairs(sales: DataFrame) -> DataFrame:
 
 def price_index(sales: DataFrame) -> DataFrame:
     """The index per quarter, 100 in the first; null where no chain of resales leads there."""
-    quarters = F.array_union(F.collect_set("bought"), F.collect_set("sold"))
-    pairs, measured = stage_measured(quarter_pairs(sales), quarters=F.size(quarters))
-    if measured["quarters"] > MAX_QUARTERS:
-        raise ValueError(f"the resales touch over {MAX_QUARTERS} quarters; check the close dates")
+    pairs, pair_count = stage_counted(quarter_pairs(sales))
+    ends = pairs.selectExpr("resales", "stack(2, bought, -log_return, sold, log_return)")
+    # The years 1 to 9999 have fewer than 40,000 quarters.
+    quarters = (
+        ends.toDF("resales", "quarter_start", "gain")
+        .groupBy("quarter_start")
+        .agg(F.sum("resales").alias("pair_count"), F.sum("gain").alias("gain"))
+        .toArrow()
+        .sort_by("quarter_start")
+    )
+    resales = _Resales(pairs, pair_count, quarters["quarter_start"].to_numpy())
+    chained = resales.chained_to_first()
+    unknown = chained & (np.arange(len(chained)) > 0)
+    gains = quarters["gain"].to_numpy()
+    log_index = _solve(resales, quarters["pair_count"].to_numpy(), gains, unknown)
+    index = pa.array(100 * np.exp(log_index), mask=~chained)
     return sales.sparkSession.createDataFrame(
-        _solve(pairs.toArrow()), "quarter_start date, pair_count bigint, price_index double"
+        quarters.drop_columns("gain").append_column("price_index", index),
+        "quarter_start date, pair_count bigint, price_index double",
     )
 
 
-def _solve(pairs: pa.Table) -> pa.Table:
-    """Least squares by the normal equations, with the first quarter's log index held at zero."""
-    ends = np.stack([pairs["bought"].to_numpy(), pairs["sold"].to_numpy()])
-    quarters, (bought, sold) = np.unique(ends, return_inverse=True)
-    resales, returns = np.zeros((2, len(quarters), len(quarters)))
-    resales[bought, sold] = resales[sold, bought] = pairs["resales"].to_numpy()
-    returns[bought, sold] = pairs["log_return"].to_numpy()
-    pair_counts = resales.sum(axis=0)
-
-    chained = newly = np.arange(len(quarters)) == 0
-    while newly.any():
-        newly = resales[newly].any(axis=0) & ~chained
-        chained = chained | newly
-    unknown = np.flatnonzero(chained)[1:]
-    normal_matrix = (np.diag(pair_counts) - resales)[np.ix_(unknown, unknown)]
-    gains = returns.sum(axis=0) - returns.sum(axis=1)
-    log_index = np.zeros(len(quarters))
-    log_index[unknown] = np.linalg.solve(normal_matrix, gains[unknown])
-    return pa.table(
-        {
-            "quarter_start": quarters,
-            "pair_count": pair_counts.astype("int64"),
-            "price_index": pa.array(100 * np.exp(log_index), mask=~chained),
-        }
-    )
+def _numbered(quarters: np.ndarray, pairs: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    bought, sold, resales = (column.to_numpy(zero_copy_only=False) for column in pairs.columns)
+    return np.searchsorted(quarters, bought), np.searchsorted(quarters, sold), resales
+
+
+def _partner_sums(
+    values: np.ndarray, bought: np.ndarray, sold: np.ndarray, resales: np.ndarray
+) -> np.ndarray:
+    forward = np.bincount(sold, resales * values[bought], len(values))
+    return forward + np.bincount(bought, resales * values[sold], len(values))
+
+
+def _partner_sums_in_task(
+    quarters: np.ndarray, values: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros(len(values))
+    for batch in batches:
+        sums += _partner_sums(values, *_numbered(quarters, batch))
+    yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+
+class _Resales:
+    """The pairs of quarters as a sparse matrix. They stay in Spark unless they fit one task."""
+
+    def __init__(self, pairs: DataFrame, pair_count: int, quarters: np.ndarray):
+        self._pairs, self._quarters = pairs.select("bought", "sold", "resales"), quarters
+        is_small = pair_count <= MAX_GROUP_ROWS.get(pairs.sparkSession)
+        self._held = _numbered(quarters, self._pairs.toArrow()) if is_small else None
+
+    def partner_sums(self, values: np.ndarray) -> np.ndarray:
+        """Per quarter: the sum, over its resales, of the value at the resale's other end."""
+        if self._held:
+            return _partner_sums(values, *self._held)
+        in_task = partial(_partner_sums_in_task, self._quarters, values)
+        sums = self._pairs.mapInArrow(in_task, "place long, part double").groupBy("place").sum()
+        return sums.toArrow().sort_by("place")["sum(part)"].to_numpy()
+
+    def chained_to_first(self) -> np.ndarray:
+        """Whether each quarter can be reached from the first through resales."""
+        chained = newly = np.arange(len(self._quarters)) == 0
+        while newly.any():
+            newly = (self.partner_sums(newly) > 0) & ~chained
+            chained = chained | newly
+        return chained
+
+
+def _solve(
+    resales: _Resales, pair_counts: np.ndarray, gains: np.ndarray, unknown: np.ndarray
+) -> np.ndarray:
+    """The log index that meets the normal equations, held at zero where it is not ``unknown``."""
+    log_index, residual = np.zeros(len(gains)), gains * unknown
+    direction = residual / pair_counts
+    left = at_first = residual @ direction
+    while left > _TOLERANCE**2 * at_first:
+        effect = (pair_counts * direction - resales.partner_sums(direction)) * unknown
+        length = left / (direction @ effect)
+        log_index, residual = log_index + length * direction, residual - length * effect
+        before, left = left, residual @ (residual / pair_counts)
+        direction = residual / pair_counts + left / before * direction
+    return log_index

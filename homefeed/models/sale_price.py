@@ -20,14 +20,15 @@ from homefeed.models.features import (
     clamped,
     home_features,
 )
-from homefeed.operators.outliers import approximate_fences, within_fences
+from homefeed.operators.outliers import approximate_fences
 from homefeed.operators.rates import with_monthly_rate
 from homefeed.operators.summaries import count, median, summarize_table
 from homefeed.schema import CLOSED, KEY
 from homefeed.storage.outputs import write_model, write_table
 from homefeed.storage.scratch import stage_counted
 
-# A price per square foot this many interquartile ranges out is a typing error, not a market.
+# A price per square foot this many interquartile ranges out is a typing error, not a market. Such
+# a sale is learnt from as if its price lay on that fence.
 _TYPING_ERROR_FACTOR = 2.0
 
 
@@ -38,11 +39,11 @@ def _features(train_before: date) -> Features:
 
 
 def _fit(features: Features, examples: DataFrame) -> PipelineModel:
-    fences = approximate_fences(examples, ["log_unit_price"], _TYPING_ERROR_FACTOR)
-    regression = LinearRegression(
-        labelCol="log_price", solver="l-bfgs", regParam=5e-5, standardization=False, maxIter=25
-    )
-    return features.fit(regression, examples.where(within_fences(fences)))
+    (fences,) = approximate_fences(examples, ["log_unit_price"], _TYPING_ERROR_FACTOR).values()
+    believable = F.least(F.greatest("log_unit_price", fences.lower), fences.upper)
+    label = F.col("log_price") + (believable - F.col("log_unit_price"))
+    regression = LinearRegression(solver="l-bfgs", regParam=5e-5, standardization=False, maxIter=25)
+    return features.fit(regression, examples.withColumn("label", label))
 
 
 def _accuracy(predictions: DataFrame, baseline: float | None, row_count: int) -> DataFrame:
@@ -60,7 +61,7 @@ def _accuracy(predictions: DataFrame, baseline: float | None, row_count: int) ->
 def run_price_model(
     sales: DataFrame, monthly_rates: DataFrame, output: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
-    """Save a ``model`` of the earlier clean sales, and write its ``predictions`` for later ones.
+    """Save a ``model`` of all earlier clean sales, and write its ``predictions`` for later ones.
 
     ``accuracy`` holds its median relative error beside that of always naming the earlier sales'
     median price. Without earlier sales there is no model, and the predictions are null.

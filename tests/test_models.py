@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from homefeed.models.area_tiers import run_area_tiers
+from homefeed.models.features import Features
 from homefeed.models.price_index import price_index
 from homefeed.models.propensity import labelled_listings, ranking_quality, run_propensity_model
 from homefeed.models.sale_price import run_price_model
@@ -38,6 +39,49 @@ def test_the_price_model_uses_neither_asking_prices_nor_later_prices(spark, data
     assert first == second == pytest.approx(400_000, rel=0.02)
 
 
+def test_the_price_model_learns_from_every_earlier_sale(spark, data_dir, tmp_path, monkeypatch):
+    fit, fitted_on = Features.fit, []
+
+    def counting(features, estimator, examples):
+        fitted_on.append(examples.count())
+        return fit(features, estimator, examples)
+
+    monkeypatch.setattr(Features, "fit", counting)
+    earlier = [{"close_price": price} for price in (*range(390_000, 410_000, 1_000), 4e8)]
+    sales = parse_dates(feed(spark, *earlier, {"close_date": "2025-03-01"}))
+    predictions = run_price_model(sales, inputs.rates(spark, data_dir), str(tmp_path))
+    assert fitted_on == [len(earlier)]
+    assert values(predictions, "predicted_price") == [pytest.approx(400_000, rel=0.01)]
+
+
+def test_listings_are_labelled_by_their_first_record_and_any_sale(spark):
+    listings = feed(
+        spark,
+        {"listing_key": "a", "property_type": "Land", "list_price": 1.0},
+        {"listing_key": "a", "list_price": 2.0},
+        {"listing_key": "a", "list_price": 3.0},
+        {"listing_key": "b", "list_price": 4.0},
+        {"listing_key": "undated at first", "listing_contract_date": "TBD"},
+        {"listing_key": "undated at first"},
+        {"listing_key": None},
+    )
+    sales = feed(spark, *[{"listing_key": "a", "property_type": "Land"}] * 2, {"listing_key": None})
+    labelled = rows(labelled_listings(listings, sales), "listing_key", "list_price", "was_sold")
+    assert labelled == [("a", 2.0, True), ("b", 4.0, False)]
+
+
+def test_the_propensity_model_uses_nothing_that_is_known_only_later(spark, data_dir, tmp_path):
+    sold = {"days_on_market": 5.0}
+    unsold = {"days_on_market": 200.0, "mls_status": "Expired", "close_date": None}
+    unsold |= dict.fromkeys(["close_price", "buyer_office_name", "purchase_contract_date"])
+    later = {"listing_contract_date": "2025-02-01"}
+    listings = feed(spark, *[sold, unsold] * 10, sold | later, unsold | later, sold | later)
+    labelled = labelled_listings(listings, listings.where("mls_status = 'Closed'"))
+    scores = run_propensity_model(labelled, inputs.rates(spark, data_dir), str(tmp_path))
+    even = pytest.approx(0.5, abs=1e-4)
+    assert rows(scores) == [("key20", True, even), ("key21", False, even), ("key22", True, even)]
+
+
 def test_without_training_data_the_models_predict_null(spark, data_dir, tmp_path):
     records = feed(spark, {"listing_contract_date": "2025-01-01", "close_date": "2025-06-01"})
     rates = inputs.rates(spark, data_dir)
@@ -65,6 +109,11 @@ def test_ties_count_half_in_the_ranking_quality(spark):
 
 def test_every_area_is_nearest_to_the_mean_of_its_own_tier(spark, data_dir, tmp_path):
     areas = models.area_market_clusters(spark, data_dir, str(tmp_path)).toPandas()
+    sales = inputs.clean_sales(spark, data_dir).toPandas()
+    keys = [name for name in areas.columns if name in sales.columns]
+    measured = [name.removeprefix("median_") for name in areas.filter(like="median_")]
+    expected = areas[keys].join(sales.groupby(keys)[measured].median(), on=keys)[measured]
+    assert len(measured) == 3 and np.allclose(areas.filter(like="median_"), expected)
     logs = np.log1p(areas.filter(like="median_"))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(areas.cluster_id).mean()
@@ -85,7 +134,7 @@ def test_few_distinct_areas_get_a_tier_each(spark, tmp_path, distinct):
     assert set(values(run_area_tiers(sales, str(tmp_path)), "cluster_id")) == set(range(distinct))
 
 
-def test_the_price_index_chains_quarters_through_resales(spark):
+def test_the_price_index_chains_quarters_through_resales(spark, any_table_size):
     parcels = {
         "1": [("2024-01-15", 100), ("2024-04-15", 110), ("2024-05-15", 999)],
         "2": [("2024-04-15", 200), ("2024-07-15", 100)],
@@ -108,6 +157,16 @@ def test_the_price_index_chains_quarters_through_resales(spark):
     )
 
 
+def test_the_price_index_spans_any_number_of_quarters(spark):
+    def sale(parcel, quarter):
+        closed = date(1000 + quarter // 4, 1 + quarter % 4 * 3, 1).isoformat()
+        return {"parcel_number": f"{parcel}", "close_date": closed, "close_price": 1.001**quarter}
+
+    sales = feed(spark, *(sale(n, quarter) for n in range(1, 4_002) for quarter in (n - 1, n)))
+    index = [value for *_, value in rows(price_index(parse_dates(sales)))]
+    assert index == pytest.approx([100 * 1.001**quarter for quarter in range(4_002)], rel=1e-9)
+
+
 def test_the_price_index_equals_a_regression_on_the_single_pairs(spark, data_dir):
     sales = inputs.clean_sales(spark, data_dir).toPandas()
     sales = sales[sales.parcel_number.str.contains("[1-9]", na=False)]
