@@ -1,7 +1,8 @@
 """The numbers behind distribution charts: statistics, histograms, density curves and box plots.
 
-Null, NaN and infinite values are ignored throughout. All columns share each pass over the stored
-table, and their few statistics go back into the next pass as constants, so nothing is joined.
+Null, NaN and infinite values are ignored throughout. All the charts of a table come from one scan,
+which counts each column's distinct values. The columns' few statistics go back into the passes over
+those counts as constants, so nothing is joined.
 """
 
 import math
@@ -16,8 +17,11 @@ from homefeed.functions.expressions import as_rows, column, quoted
 from homefeed.operators.columns import existing_columns, nan_as_null
 from homefeed.operators.completeness import MAX_MISSING_PCT
 from homefeed.operators.outliers import IQR_FACTOR, Fences
-from homefeed.operators.quantiles import Quantile
+from homefeed.operators.quantiles import Quantile, ranks_of_copies, value_at
+from homefeed.operators.skew import HotGroups
 from homefeed.operators.summaries import Aggregate, Measure, count, mean, median, summarize_table
+from homefeed.operators.windows import GroupWindow
+from homefeed.storage.scratch import stage_counted
 
 HISTOGRAM_BINS = 50
 CURVE_POINTS = 200
@@ -37,8 +41,8 @@ _STATISTICS: dict[str, Callable[[str], Measure]] = {
     "q3": lambda name: Quantile(name, 0.75),
     "max_value": lambda name: Aggregate(F.max, name),
 }
-_EXTENT = ("value_count", "std_dev", "min_value", "max_value")
-_BOX = ("q1", "median_value", "q3")
+_EXTENT = ("value_count", "mean_value", "min_value", "max_value")
+_BOX = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
 
 def _measures(statistics: Sequence[str], columns: Sequence[str]) -> dict[str, Measure]:
@@ -89,40 +93,52 @@ def _by_column_no(constants: list, data_type: str = "double") -> Column:
 class Distributions:
     """Charts for the numeric columns of a stored table.
 
-    Columns that are absent, sparse or without values are left out. Internally the others are
-    unpivoted to ``column_no`` and ``value``, and a *figure* is a statistic of the row's column.
+    Columns that are absent, sparse or without values are left out. Internally a row is a
+    ``column_no``, a ``value`` and its ``copies``, and a *figure* is a statistic of its column.
     """
 
     def __init__(
         self, table: DataFrame, columns: Sequence[str], max_missing_pct: float = MAX_MISSING_PCT
     ):
-        columns = existing_columns(table, columns)
-        self._table = _only_finite(table, columns)
-        measures = {"row_count": count(), **_measures(_EXTENT, columns)}
-        (self._extent,) = summarize_table(self._table, measures).collect()
-        needed = max((100 - max_missing_pct) * self._extent.row_count, 1)
-        self._columns = [n for n in columns if 100 * self._extent[f"value_count_{n}"] >= needed]
-        self._figures = self._as_figures(self._extent, _EXTENT)
+        self._columns = existing_columns(table, columns)
+        self._table = _only_finite(table, self._columns)
+        counts = self._cells().groupBy("column_no", "value").agg(F.count("*").alias("copies"))
+        counts, self._distinct_count = stage_counted(counts)
+        value_count = F.sum(F.when(F.isnotnull("value"), F.col("copies")))
+        extents = counts.groupBy("column_no").agg(
+            value_count.alias("value_count"),
+            (F.sum(F.col("value") * F.col("copies")) / value_count).alias("mean_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            (100 * value_count >= (100 - max_missing_pct) * F.sum("copies")).alias("is_dense"),
+        )
+        extents = [row for row in extents.collect() if row.is_dense]
+        self._is_charted = F.col("column_no").isin([row.column_no for row in extents])
+        self._counts = counts.where(self._is_charted & F.isnotnull("value"))
+        self._figures = self._as_figures(extents, _EXTENT)
         self._figures["column_name"] = _by_column_no(self._columns, "string")
 
-    def _as_figures(self, summary: Row | None, statistics: Sequence[str]) -> dict[str, Column]:
-        return {
-            stat: _by_column_no([summary[f"{stat}_{name}"] for name in self._columns])
-            for stat in statistics
-        }
+    def _cells(self, carried: Sequence[str] = ()) -> DataFrame:
+        cells = F.array(*map(quoted, self._columns)).cast("array<double>")
+        return self._table.select(*carried, F.posexplode(cells).alias("column_no", "value"))
+
+    def _as_figures(self, rows: Sequence[Row], statistics: Sequence[str]) -> dict[str, Column]:
+        by_no = {row.column_no: row.asDict() for row in rows}
+        columns = [by_no.get(column_no, {}) for column_no in range(len(self._columns))]
+        return {stat: _by_column_no([own.get(stat) for own in columns]) for stat in statistics}
 
     @cached_property
     def _box_figures(self) -> dict[str, Column]:
-        quartiles = None
-        if self._columns:
-            measures = _measures(_BOX, self._columns)
-            (quartiles,) = summarize_table(self._table, measures, self._extent.row_count).collect()
-        return self._figures | self._as_figures(quartiles, _BOX)
+        hot_groups = HotGroups.find(self._counts, ["column_no"], self._distinct_count)
+        counting = GroupWindow(["column_no"], ["value"], running={"through": "copies"})
+        ranked = counting.apply(self._counts, hot_groups).withColumns(ranks_of_copies("through"))
+        top_rank = self._figures["value_count"] - 1
+        quartiles = [value_at(top_rank * share).alias(name) for name, share in _BOX.items()]
+        fitted = ranked.groupBy("column_no").agg(*quartiles).collect()
+        return self._figures | self._as_figures(fitted, list(_BOX))
 
-    def _values(self, figures: Mapping[str, Column], carried: Sequence[str] = ()) -> DataFrame:
-        cells = F.array(*map(quoted, self._columns)).cast("array<double>")
-        values = self._table.select(*carried, F.posexplode(cells).alias("column_no", "value"))
-        return values.where("value IS NOT NULL").withColumns(dict(figures))
+    def _values(self, figures: Mapping[str, Column]) -> DataFrame:
+        return self._counts.withColumns(dict(figures))
 
     def _totals(self, terms: DataFrame, positions: int) -> DataFrame:
         """Per column and ``position`` from 0: the ``total`` of the terms, zero if there is none."""
@@ -133,7 +149,7 @@ class Distributions:
         )
         return (
             terms.select("column_no", "position", "term")
-            .union(every_position)
+            .union(every_position.where(self._is_charted))
             .groupBy("column_no", "position")
             .agg(F.sum("term").alias("total"))
         )
@@ -148,7 +164,7 @@ class Distributions:
         span = F.col("max_value") + margin - low
         bin_no = F.floor(F.try_divide(bins * (F.col("value") - low), span))
         terms = self._values(self._figures).withColumns(
-            {"position": F.least(bin_no, F.lit(bins - 1)).cast("int"), "term": F.lit(1)}
+            {"position": F.least(bin_no, F.lit(bins - 1)).cast("int"), "term": F.col("copies")}
         )
         counts = self._totals(terms, bins).withColumns(self._figures)
         position = F.col("position")
@@ -166,11 +182,11 @@ class Distributions:
         ``scaled_count`` lays the curve over a histogram with ``bins`` bins. Each value adds only
         to the points within its kernel's reach. A constant column has no curve.
         """
-        bandwidths = [
-            (self._extent[f"std_dev_{name}"] or 0) * self._extent[f"value_count_{name}"] ** -0.2
-            for name in self._columns
-        ]
-        figures = self._figures | {"bandwidth": _by_column_no(bandwidths)}
+        size = F.sum("copies")
+        variance = F.try_divide(F.expr("sum(copies * pow(value - mean_value, 2))"), size - 1)
+        scott = (F.sqrt(variance) * F.pow(size, -0.2)).alias("bandwidth")
+        bandwidths = self._values(self._figures).groupBy("column_no").agg(scott).collect()
+        figures = self._figures | self._as_figures(bandwidths, ["bandwidth"])
         varies = "max_value > min_value AND bandwidth > 0"
         low, high, bandwidth = F.col("min_value"), F.col("max_value"), F.col("bandwidth")
         step = (high - low) / (points - 1)
@@ -180,7 +196,7 @@ class Distributions:
             self._values(figures)
             .where(varies)
             .groupBy("column_no", F.floor(offset / bandwidth * _CELLS_PER_BANDWIDTH).alias("cell"))
-            .agg(F.avg(offset).alias("centre"), F.count("*").alias("weight"))
+            .agg((F.sum(offset * F.col("copies")) / size).alias("centre"), size.alias("weight"))
         )
         centre, position, reach = F.col("centre"), F.col("position"), _KERNEL_REACH * bandwidth
         first = F.greatest(F.floor((centre - reach) / step), F.lit(0)).cast("int")
@@ -207,12 +223,12 @@ class Distributions:
         inside = F.when(Fences.of_row(factor).contain("value"), F.col("value"))
         boxes = (
             self._values(self._box_figures)
-            .select("column_no", inside.alias("inside"))
+            .select("column_no", "copies", inside.alias("inside"))
             .groupBy("column_no")
             .agg(
                 F.min("inside").alias("lowest"),
                 F.max("inside").alias("highest"),
-                F.count_if(F.isnull("inside")).alias("flier_count"),
+                F.expr("sum(if(inside IS NULL, copies, 0))").alias("flier_count"),
             )
         )
         return boxes.withColumns(self._box_figures).select(
@@ -233,7 +249,8 @@ class Distributions:
         value = F.col("value")
         side = F.when(value < F.col("q1"), "low").otherwise("high")
         return (
-            self._values(self._box_figures, carried)
+            self._cells(carried)
+            .withColumns(self._box_figures)
             .where(~Fences.of_row(factor).contain("value"))
             .select(*carried, "column_name", value.alias("flier_value"), side.alias("side"))
         )
