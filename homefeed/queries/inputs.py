@@ -53,9 +53,9 @@ def rate_file(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def drop_folder(spark: SparkSession, data_dir: str) -> str:
-    """The archived export files, restored to a folder tree."""
-    path = scratch_path(spark, "drop")
+def drop_folder(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """The archived export files, restored to a folder tree: a new one, or that at ``path``."""
+    path = path or scratch_path(spark, "drop")
     restore_drop_folder(read_table(spark, data_dir, "export_files"), path)
     return path
 

@@ -21,9 +21,18 @@ from homefeed.storage.outputs import write_table
 from homefeed.storage.paths import Location
 
 
+def _holds(folder: FileSystem, path: str, content: pa.Buffer) -> bool:
+    if folder.get_file_info(path).size != content.size:
+        return False
+    with folder.open_input_file(path) as file:
+        return file.read_buffer().equals(content)
+
+
 def _write_file(folder: FileSystem, path: str, content: pa.Buffer) -> None:
     if {"", ".", ".."} & set(path.split("/")):
         raise ValueError(f"{path!r} is not a plain relative path")
+    if _holds(folder, path, content):
+        return
     parent = posixpath.dirname(path)
     if parent:
         folder.create_dir(parent)
@@ -45,7 +54,7 @@ def restore_drop_folder(archive: DataFrame, root: str) -> None:
     """Write each ``file_bytes`` of the archive to ``root/file_path``, from the executors.
 
     A file gets its name only when it is complete, so a task that is lost, retried or run twice
-    leaves no export half written.
+    leaves no export half written. A file that is already there keeps its time of change.
     """
     folder = Location(archive.sparkSession, root)
     folder.create_folder()

@@ -4,9 +4,12 @@ Spark's own file index does not suit a drop folder: it hides zero-byte files and
 a folder such as ``_resent``, and it holds the whole list, which grows with the data, in one JVM.
 """
 
+import os
 from collections import deque
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,6 +24,8 @@ from homefeed.storage.scratch import stage_measured
 
 # How many subfolders a task opens itself before it hands the rest back to be shared out.
 FOLDERS_PER_TASK = 200
+# How many of a folder's entries a task holds at a time.
+ENTRIES_PER_BATCH = 10_000
 
 _ENTRY = pa.schema(
     [
@@ -42,23 +47,34 @@ def open_folder(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(path, system)
 
 
+def _entries(root: fs.SubTreeFileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """A folder's entries. A mounted folder gives them as they come, any other all at once."""
+    if not isinstance(root.base_fs, fs.LocalFileSystem):
+        yield from root.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return
+    with suppress(FileNotFoundError), os.scandir(root.base_path + path) as found:
+        while some := list(islice(found, ENTRIES_PER_BATCH)):
+            yield from root.get_file_info([os.path.join(path, entry.name) for entry in some])
+
+
 def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The files in the given folders and in ``budget`` more, and the subfolders left unopened."""
     folder = open_folder(root)
-    pending = deque(path for batch in batches for path in batch["file_path"].to_pylist())
-    for _ in range(len(pending) + budget):
-        if not pending:
-            break
-        entries = folder.get_file_info(fs.FileSelector(pending.popleft(), allow_not_found=True))
-        pending.extend(entry.path for entry in entries if entry.type == fs.FileType.Directory)
-        files = [
-            {"file_path": e.path, "size_bytes": e.size, "modified_ns": e.mtime_ns}
-            for e in entries
-            if e.is_file
-        ]
-        yield pa.RecordBatch.from_pylist(files, _ENTRY)
-    unopened = [{"file_path": path, "is_folder": True} for path in pending]
-    yield pa.RecordBatch.from_pylist(unopened, _ENTRY)
+    for batch in batches:
+        pending = deque(batch["file_path"].to_pylist())
+        while pending:
+            entries = _entries(folder, pending.popleft())
+            while some := list(islice(entries, ENTRIES_PER_BATCH)):
+                subfolders = [e.path for e in some if e.type == fs.FileType.Directory]
+                pending.extend(subfolders[:budget])
+                unopened = [{"file_path": path, "is_folder": True} for path in subfolders[budget:]]
+                budget = max(budget - len(subfolders), 0)
+                files = [
+                    {"file_path": e.path, "size_bytes": e.size, "modified_ns": e.mtime_ns}
+                    for e in some
+                    if e.is_file
+                ]
+                yield pa.RecordBatch.from_pylist(files + unopened, _ENTRY)
 
 
 def list_files(
