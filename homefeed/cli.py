@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from homefeed.operators.parsing import UnreadableDateError
 from homefeed.operators.rates import monthly_mean
 from homefeed.plans import dashboards
 from homefeed.plans.consolidate import partition_totals, run_consolidation, run_staging
-from homefeed.plans.export_audit import run_load_report
+from homefeed.plans.export_audit import run_date_standardization, run_load_report
 from homefeed.plans.market import PREVIEW_COLUMNS, run_market_on_exports
 from homefeed.plans.profiling import describe_core_columns, for_each_feed, run_profile
 from homefeed.plans.refresh import run_refresh
@@ -24,7 +25,6 @@ from homefeed.sources.export_format import CAMEL_CASE_HEADERS, ExportFormat
 from homefeed.sources.exports import Exports
 from homefeed.sources.rates import read_rate_series
 from homefeed.storage.outputs import write_table
-from homefeed.storage.scratch import stage
 from homefeed.streaming.export_ingest import ExportIngest
 
 Arguments = argparse.Namespace
@@ -46,7 +46,7 @@ _VARIANTS = {
 def _format(args: Arguments) -> ExportFormat:
     patterns = {SOLD: args.sold_files, LISTING: args.listing_files}
     headers = CAMEL_CASE_HEADERS if args.camel_case_headers else {}
-    return ExportFormat(patterns, args.encoding, headers)
+    return ExportFormat(patterns, args.encoding, headers, date_forms=tuple(args.date_forms))
 
 
 def _exports(spark: SparkSession, args: Arguments) -> Exports:
@@ -65,6 +65,12 @@ def _consolidate(spark: SparkSession, args: Arguments) -> None:
         run_consolidation(exports, feed, f"{args.output}/{feed}")
 
 
+def _dates(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write all records with typed dates, and tell which spellings each file uses."""
+    report = run_date_standardization(_exports(spark, args), args.output)
+    return write_table(report, f"{args.output}/date_forms")
+
+
 def _stage(spark: SparkSession, args: Arguments) -> DataFrame:
     """Convert the files to a typed Parquet table, partitioned by feed and month."""
     return partition_totals(run_staging(_exports(spark, args), args.output))
@@ -73,15 +79,18 @@ def _stage(spark: SparkSession, args: Arguments) -> DataFrame:
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Missing values, statistics, histograms, density curves and box plots of both feeds."""
     exports = _exports(spark, args)
-    feeds = {feed: stage(exports.records(feed)) for feed in (SOLD, LISTING)}
+    feeds = {feed: exports.records(feed) for feed in (SOLD, LISTING)}
     write_table(for_each_feed(feeds, describe_core_columns), f"{args.output}/statistics")
-    return run_profile(feeds, monthly_mean(read_rate_series(spark, args.rates)), args.output)
+    monthly_rates = monthly_mean(read_rate_series(spark, args.rates))
+    return run_profile(feeds, monthly_rates, args.output, date_forms=args.date_forms)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean the feed, and export its dashboard table with summaries and reports."""
     variant = _VARIANTS[args.command][args.variant]
     job = replace(variant, strict_dates=args.strict_dates, full_report=args.full_report)
+    if args.command == "sales" and args.exact_durations:
+        job = replace(job, add_metrics=partial(job.add_metrics, durations_as_intervals=True))
     final = job.run_on_exports(spark, args.exports, args.rates, args.output, _format(args))
     return select_existing(final, PREVIEW_COLUMNS)
 
@@ -101,7 +110,6 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table of current records up to date with the files that have landed."""
     ingest = ExportIngest(spark, args.exports, args.output, _format(args))
     ingest.run(args.every)
-    ingest.sweep()
     return ingest.files().groupBy("feed", "status").count()
 
 
@@ -124,6 +132,13 @@ def _drop_folder_options() -> argparse.ArgumentParser:
     options.add_argument(
         "--camel-case-headers", action="store_true", help="the files say ListingKey for listing_key"
     )
+    options.add_argument(
+        "--date-forms",
+        nargs="+",
+        default=standard.date_forms,
+        metavar="FORM",
+        help="how dates are spelled, such as d/M/yyyy; the first form that fits a cell reads it",
+    )
     return options
 
 
@@ -142,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("check", _check, drop_folder)
     add("consolidate", _consolidate, drop_folder)
+    add("dates", _dates, drop_folder)
     add("stage", _stage, drop_folder)
     add("profile", _profile, drop_folder, rates)
     for name, variants in _VARIANTS.items():
@@ -149,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
         dashboard.add_argument("--variant", choices=variants, default="flagged")
         dashboard.add_argument("--strict-dates", action="store_true", help="stop at a bad date")
         dashboard.add_argument("--full-report", action="store_true", help="add charts and repeats")
+    commands.choices["sales"].add_argument(
+        "--exact-durations", action="store_true", help="give durations to the second, not in days"
+    )
     add("market", _market, drop_folder).add_argument("--rates", help="the weekly rate CSV, if any")
     add("refresh", _refresh, drop_folder, rates)
     ingest = add("ingest", _ingest, drop_folder)

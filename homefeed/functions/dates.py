@@ -1,12 +1,22 @@
 """Date formulas. None of them depends on the session's time zone."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted spellings: yyyy-MM-dd with an optional HH:mm:ss, and M/d/yyyy.
+# The spellings that are accepted unless a job is given others.
+DATE_FORMS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy")
+
 _YEAR = r"(?!0000)\d\d\d\d"
+# The fields that a form can have, each with the text that it stands for.
+_FIELDS = {
+    "yyyy": _YEAR,
+    "MMM": "[A-Za-z]{3}",
+    **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d\d"),
+    **dict.fromkeys(["M", "d", "H"], r"\d\d?"),
+}
 _SPELLINGS = rf"\A(?:{_YEAR}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?|\d\d?/\d\d?/{_YEAR})\z"
 
 _SECONDS_PER_DAY = 86_400
@@ -16,25 +26,39 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'")
 
 
-def as_timestamp(text: Column, other_formats: Sequence[str] = ()) -> Column:
-    """Date text as a timestamp without a zone; null unless it names a real date and time.
+def in_form(text: Column, form: str) -> Column:
+    """The timestamp, without a zone, that the whole text spells in this form; else null.
+
+    A form is made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss``; of ``M``, ``d`` and ``H``
+    for one or two digits; and of ``MMM`` for a month's short name. Anything else stands for itself.
+    """
+    parts = re.findall(f"(?:(?!{'|'.join(_FIELDS)}).)+|{'|'.join(_FIELDS)}", form)
+    if not {"y", "M", "d"} <= {part[0] for part in parts if part in _FIELDS}:
+        raise ValueError(f"the date form {form!r} needs a year (yyyy), a month and a day")
+    shape = "".join(_FIELDS.get(part, re.escape(part)) for part in parts)
+    pattern = "".join(p if p in _FIELDS else "'" + p.replace("'", "''") + "'" for p in parts)
+    well_shaped = F.when(text.rlike(rf"\A{shape}\z"), F.concat(text, F.lit(" Z")))
+    in_utc = F.try_to_timestamp(well_shaped, F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(in_utc), _epoch())
+
+
+def as_timestamp(text: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
+    """Date text as the first of the forms reads it; null unless it names a real date and time.
 
-    The spelling is checked first, because a cast alone would read ``45291`` as a year, and would
-    accept the year 0000. Spark datetime patterns in ``other_formats`` are tried after that.
+    The usual forms take a faster way. There too the spelling is checked first, because a cast alone
+    would read ``45291`` as a year, and would accept the year 0000.
     """
+    if tuple(forms) != DATE_FORMS:
+        return F.coalesce(*(in_form(text, form) for form in forms))
     month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
     year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
     iso = F.when(text.contains("/"), year_first).otherwise(text)
-    readings = [F.when(text.rlike(_SPELLINGS), iso).try_cast("timestamp_ntz")]
-    for pattern in other_formats:
-        in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-        readings.append(F.timestamp_add("MICROSECOND", F.unix_micros(in_utc), _epoch()))
-    return F.coalesce(*readings)
+    return F.when(text.rlike(_SPELLINGS), iso).try_cast("timestamp_ntz")
 
 
-def is_unreadable_date(text: Column) -> Column:
+def is_unreadable_date(text: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
     """Whether there is text that does not read as a date."""
-    return F.isnotnull(text) & F.isnull(as_timestamp(text))
+    return F.isnotnull(text) & F.isnull(as_timestamp(text, forms))
 
 
 def month_start(moment: Column | str) -> Column:

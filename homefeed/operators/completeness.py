@@ -1,12 +1,14 @@
 """How full each column is. Every report takes one pass, however many columns there are."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homefeed.functions.expressions import quoted
-from homefeed.operators.columns import nan_as_null
+from homefeed.operators.columns import union_by_name
+from homefeed.operators.extras import drop_columns, extra_cells, extra_types
 from homefeed.schema import record_columns
 from homefeed.storage.scratch import stage
 
@@ -14,31 +16,61 @@ from homefeed.storage.scratch import stage
 MAX_MISSING_PCT = 90
 
 
-def _null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    names, types = record_columns(df), dict(df.dtypes)
-    present_counts = F.array(*(F.count(quoted(name)) for name in names))
-    per_column = (
-        nan_as_null(df)
-        .groupBy(*by)
-        .agg(F.count("*").alias("row_count"), present_counts.alias("present_counts"))
-        .select("*", F.posexplode("present_counts").alias("column_no", "present_count"))
+def presence_counts(df: DataFrame) -> list[Column]:
+    """The aggregates behind a null report, for a job that counts other things in the same pass."""
+    types = dict(df.dtypes)
+    values = (
+        F.nanvl(quoted(name), F.lit(None)) if types[name] in ("double", "float") else quoted(name)
+        for name in record_columns(df)
     )
-    null_count = F.col("row_count") - F.col("present_count")
-    return per_column.select(
+    return [F.count("*").alias("row_count"), F.array(*map(F.count, values)).alias("present_counts")]
+
+
+def _per_column(counted: DataFrame, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`presence_counts` of ``df``, with a row for each of its columns."""
+    names, types = record_columns(df), dict(df.dtypes)
+    cells = counted.select("*", F.posexplode("present_counts").alias("column_no", "present_count"))
+    return cells.select(
         *by,
         F.get(F.lit(names), "column_no").alias("column_name"),
         F.get(F.lit([types[name] for name in names]), "column_no").alias("data_type"),
         "row_count",
         "present_count",
-        null_count.alias("null_count"),
-        F.try_divide(100 * null_count, "row_count").alias("null_pct"),
     )
 
 
-def null_report(df: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
-    """Per record column: its type and its present and missing values. An empty table has none."""
+def _per_extra_column(df: DataFrame) -> DataFrame:
+    """The same for undeclared columns. Each has a row with its type, and one per filled cell."""
+    types = extra_types(df)
+    as_map = F.from_json(F.lit(json.dumps(types)), "map<string, string>")
+    listed = df.agg(F.count("*").alias("row_count"))
+    listed = listed.select(F.explode(as_map).alias("column_name", "data_type"), "row_count")
+    counted = union_by_name([listed, extra_cells(df)]).groupBy("column_name")
+    return counted.agg(
+        F.max("data_type").alias("data_type"),
+        F.max("row_count").alias("row_count"),
+        F.count("cell").alias("present_count"),
+    ).dropna(subset="data_type")
+
+
+def _with_nulls(per_column: DataFrame) -> DataFrame:
+    null_count = F.col("row_count") - F.col("present_count")
+    null_pct = F.try_divide(100 * null_count, "row_count")
+    return per_column.withColumns({"null_count": null_count, "null_pct": null_pct})
+
+
+def null_report(
+    df: DataFrame, max_missing_pct: float = MAX_MISSING_PCT, counted: DataFrame | None = None
+) -> DataFrame:
+    """Per record column: its type and its present and missing values. An empty table has none.
+
+    ``counted`` is the row of the table's :func:`presence_counts`, if they have been taken already.
+    """
+    per_column = _per_column(df.agg(*presence_counts(df)) if counted is None else counted, df)
+    if extra_types(df):
+        per_column = per_column.unionByName(_per_extra_column(df))
     is_sparse = 100 * F.col("null_count") > max_missing_pct * F.col("row_count")
-    return _null_counts(df).where("row_count > 0").withColumn("high_missing", is_sparse)
+    return _with_nulls(per_column).where("row_count > 0").withColumn("high_missing", is_sparse)
 
 
 def high_missing_report(df: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
@@ -53,7 +85,7 @@ def sparse_columns(report: DataFrame) -> list[str]:
 
 def drop_sparse_columns(df: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
     """Drop the sparse columns of a stored table. Finding them takes one pass."""
-    return df.drop(*sparse_columns(null_report(df, max_missing_pct)))
+    return drop_columns(df, sparse_columns(null_report(df, max_missing_pct)))
 
 
 def completeness_by(
@@ -63,7 +95,8 @@ def completeness_by(
 
     ``vanished`` marks a column that is not sparse overall, yet missing throughout this source.
     """
-    per_source = stage(_null_counts(df, [source]).drop("data_type", "present_count"))
+    per_column = _per_column(df.groupBy(source).agg(*presence_counts(df)), df, [source])
+    per_source = stage(_with_nulls(per_column).drop("data_type", "present_count"))
     nulls, rows = F.sum("null_count"), F.sum("row_count")
     overall = per_source.groupBy("column_name").agg(
         (100 * nulls / rows).alias("feed_null_pct"),

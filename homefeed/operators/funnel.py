@@ -12,6 +12,9 @@ from homefeed.operators.filters import is_residential
 # A table with the named filters that follow it, each working on what the last one left.
 Run = tuple[DataFrame, Mapping[str, Column]]
 
+# In a table that has this column, each row stands for so many records that were counted earlier.
+STANDS_FOR = "_stands_for"
+
 
 def intake(records: DataFrame) -> Run:
     """The two stages with which every job starts."""
@@ -21,10 +24,10 @@ def intake(records: DataFrame) -> Run:
 def _survivors(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
     """One row with a column per stage: the rows that pass it and all before it."""
     verdicts = F.array(*map(holds, stages.values()), F.lit(False))
-    judged = df.select(F.array_position(verdicts, False).alias("first_failed"))
-    first_failed = F.col("first_failed")
-    counts = [F.count_if(first_failed > no).alias(name) for no, name in enumerate(stages, start=1)]
-    return judged.agg(*counts)
+    rows = F.col(STANDS_FOR) if STANDS_FOR in df.columns else F.lit(1)
+    judged = df.select(F.array_position(verdicts, False).alias("first_failed"), rows.alias("rows"))
+    left = (F.expr(f"sum(if(first_failed > {no + 1}, rows, 0))") for no in range(len(stages)))
+    return judged.agg(*(F.zeroifnull(count).alias(name) for name, count in zip(stages, left)))
 
 
 def stage_funnel(*runs: Run) -> DataFrame:

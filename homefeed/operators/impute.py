@@ -1,13 +1,13 @@
 """Filling the gaps in a home's attributes. Every step skips the columns that the data lacks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homefeed.functions.expressions import double, quoted
 from homefeed.operators.columns import existing_columns
-from homefeed.operators.summaries import median, summarize_table
+from homefeed.operators.summaries import Measure, median, summarize_subsets
 
 # Counts that are left blank when there are none, features that are left blank when absent,
 # categories with a stand-in, and measurements for which the typical home stands in.
@@ -26,22 +26,23 @@ def fill_constant(df: DataFrame, columns: Sequence[str], value: str | float | bo
     return df.withColumns(filled)
 
 
-def fill_median(
-    table: DataFrame, columns: Sequence[str] = MEDIAN_IF_MISSING, row_count: int | None = None
-) -> DataFrame:
-    """Fill each column of a stored table with its exact median, so 1999.5 can be a year."""
-    measures = {name: median(name) for name in existing_columns(table, columns)}
-    if not measures:
-        return table
-    (medians,) = summarize_table(table, measures, row_count).collect()
-    filled = {name: F.coalesce(quoted(name), double(medians[name])) for name in measures}
-    return table.withColumns(filled)
+def median_measures(df: DataFrame) -> dict[str, Measure]:
+    """The medians that :func:`fill_gaps` needs, by column."""
+    return {name: median(name) for name in existing_columns(df, MEDIAN_IF_MISSING)}
+
 
+def fill_gaps(
+    table: DataFrame, row_count: int | None = None, medians: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Fill all attributes of a stored table: with the median, zero, false or ``Unknown``.
 
-def fill_gaps(table: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Fill all attributes of a stored table: with the median, zero, false or ``Unknown``."""
+    The ``medians`` are the table's own unless given. They are exact, so 1999.5 can be a year.
+    """
+    if medians is None:
+        (medians,) = summarize_subsets(table, [(F.lit(True), median_measures(table))], row_count)
+    typical = {name: F.coalesce(quoted(name), double(value)) for name, value in medians.items()}
     return (
-        table.transform(fill_median, MEDIAN_IF_MISSING, row_count)
+        table.withColumns(typical)
         .transform(fill_constant, ZERO_IF_MISSING, 0.0)
         .transform(fill_constant, FALSE_IF_MISSING, False)
         .transform(fill_constant, UNKNOWN_IF_MISSING, "Unknown")

@@ -53,6 +53,21 @@ def quartiles(name: str) -> dict[str, Quantile]:
     return {"q1": Quantile(name, 0.25), "q3": Quantile(name, 0.75)}
 
 
+def fence_measures(columns: Collection[str]) -> dict[str, Quantile]:
+    """The quartiles that :func:`fitted_fences` needs."""
+    return {f"{q}_{name}": measure for name in columns for q, measure in quartiles(name).items()}
+
+
+def fitted_fences(
+    fitted: Mapping[str, float], columns: Collection[str], factor: float = IQR_FACTOR
+) -> dict[str, Fences]:
+    """Each column's fences, from the values of its :func:`fence_measures`."""
+    return {
+        name: Fences(double(fitted[f"q1_{name}"]), double(fitted[f"q3_{name}"]), factor)
+        for name in columns
+    }
+
+
 def iqr_fences(
     table: DataFrame,
     columns: Collection[str] = SCREENED_COLUMNS,
@@ -62,16 +77,8 @@ def iqr_fences(
     """Each column's fences from its exact quartiles, all fitted on the same rows."""
     if not columns:
         return {}
-    measures = {
-        f"{quartile}_{name}": measure
-        for name in columns
-        for quartile, measure in quartiles(name).items()
-    }
-    (fitted,) = summarize_table(table, measures, row_count).collect()
-    return {
-        name: Fences(double(fitted[f"q1_{name}"]), double(fitted[f"q3_{name}"]), factor)
-        for name in columns
-    }
+    (fitted,) = summarize_table(table, fence_measures(columns), row_count).collect()
+    return fitted_fences(fitted.asDict(), columns, factor)
 
 
 def approximate_fences(
@@ -115,9 +122,9 @@ def unflagged(columns: Collection[str] = SCREENED_COLUMNS) -> Column:
     return none_set(map(outlier_flag, columns))
 
 
-def trim_outliers(table: DataFrame, name: str = "close_price") -> DataFrame:
-    """Remove the rows outside one column's fences, leaving no flag behind."""
-    return table.where(within_fences(iqr_fences(table, [name])))
+def trim_outliers(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
+    """Remove the rows outside any of the fences, leaving no flag behind."""
+    return df.where(within_fences(fences))
 
 
 def fence_report(table: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:

@@ -7,9 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homefeed.functions.cells import as_type, is_boolean, is_number
-from homefeed.functions.dates import as_timestamp, is_unreadable_date
+from homefeed.functions.dates import DATE_FORMS, as_timestamp, is_unreadable_date
 from homefeed.functions.expressions import column, quoted
-from homefeed.schema import DATE_COLUMNS, KEY, RECORD_TYPES, record_columns, record_order
+from homefeed.schema import (
+    DATE_COLUMNS,
+    EXTRA_CELLS,
+    KEY,
+    RECORD_TYPES,
+    record_columns,
+    record_order,
+)
 
 # Identifiers that look like numbers. As numbers they would lose their leading zeros.
 ALWAYS_TEXT = (KEY, "postal_code")
@@ -27,11 +34,11 @@ def _text_columns(df: DataFrame, names: Collection[str]) -> list[str]:
 
 
 @cache
-def _parsed_date(name: str, data_type: str, strict: bool, other_formats: tuple[str, ...]) -> Column:
+def _parsed_date(name: str, data_type: str, strict: bool, forms: tuple[str, ...]) -> Column:
     given = column(name)
     if data_type != "string":
         return given.cast("timestamp_ntz")
-    moment = as_timestamp(given, other_formats)
+    moment = as_timestamp(given, forms)
     if not strict:
         return moment
     failure = F.raise_error(F.concat(F.lit(f"unreadable date in {name}: "), given))
@@ -47,7 +54,7 @@ def parse_dates(
     df: DataFrame,
     columns: Sequence[str] = DATE_COLUMNS,
     strict: bool = False,
-    other_formats: Sequence[str] = (),
+    forms: Sequence[str] = DATE_FORMS,
 ) -> DataFrame:
     """Turn date columns into timestamps without a zone, skipping those that the data lacks.
 
@@ -55,7 +62,7 @@ def parse_dates(
     """
     dates = [(name, data_type) for name, data_type in df.dtypes if name in columns]
     return df.withColumns(
-        {name: _parsed_date(name, kind, strict, tuple(other_formats)) for name, kind in dates}
+        {name: _parsed_date(name, kind, strict, tuple(forms)) for name, kind in dates}
     )
 
 
@@ -67,14 +74,16 @@ def parse_dates_counting(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -
     return parsed.withColumn("unreadable_count", F.col("_texts") - filled_count).drop("_texts")
 
 
-def with_unreadable_cells(text: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> DataFrame:
+def with_unreadable_cells(
+    text: DataFrame, types: Mapping[str, str] = RECORD_TYPES, forms: Sequence[str] = DATE_FORMS
+) -> DataFrame:
     """Add ``unreadable``: the record's cells that are not the date, number or boolean declared.
 
     Each entry has the ``column_name``, what was ``expected`` and the ``cell_text``.
     """
     tests = {}
     for name in _text_columns(text, DATE_COLUMNS):
-        tests[name] = "date", is_unreadable_date(column(name))
+        tests[name] = "date", is_unreadable_date(column(name), forms)
     for name in _text_columns(text, types):
         if types[name] == "double":
             tests[name] = "number", ~is_number(column(name))
@@ -88,15 +97,15 @@ def with_unreadable_cells(text: DataFrame, types: Mapping[str, str] = RECORD_TYP
     return text.withColumn("unreadable", F.array_compact(misfits))
 
 
-def with_unreadable_dates(df: DataFrame) -> DataFrame:
+def with_unreadable_dates(df: DataFrame, forms: Sequence[str] = DATE_FORMS) -> DataFrame:
     """:func:`with_unreadable_cells` for the dates alone."""
-    return with_unreadable_cells(df, types={})
+    return with_unreadable_cells(df, types={}, forms=forms)
 
 
-def require_readable_dates(table: DataFrame) -> None:
+def require_readable_dates(table: DataFrame, forms: Sequence[str] = DATE_FORMS) -> None:
     """Stop now if a stored table holds any unreadable date, and name the oldest such record."""
-    failing = with_unreadable_dates(table).where(F.size("unreadable") > 0)
-    origins = failing.drop(*record_columns(table))
+    failing = with_unreadable_dates(table, forms).where(F.size("unreadable") > 0)
+    origins = failing.drop(*record_columns(table), EXTRA_CELLS)
     if first := origins.orderBy(*record_order(table)).first():
         origin = first.asDict()
         cell = origin.pop("unreadable")[0]
@@ -124,16 +133,17 @@ def infer_column_types(text: DataFrame, always_text: Sequence[str] = ALWAYS_TEXT
     cells = text.select(F.posexplode(F.array(*map(quoted, names))).alias("column_no", "cell"))
     # One missing cell per column, so that a table without rows still has columns to report.
     blanks = text.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL")
+    name = F.get(F.lit(names), "column_no").alias("column_name")
+    return infer_cell_types(cells.union(blanks).select(name, "cell"), always_text)
+
+
+def infer_cell_types(cells: DataFrame, always_text: Sequence[str] = ALWAYS_TEXT) -> DataFrame:
+    """:func:`infer_column_types` for one row per ``column_name`` and ``cell``."""
     cell = F.col("cell")
-    counted = (
-        cells.union(blanks)
-        .groupBy("column_no")
-        .agg(
-            F.get(F.lit(names), "column_no").alias("column_name"),
-            F.count(cell).alias("present_count"),
-            F.count_if(is_number(cell)).alias("number_count"),
-            F.count_if(is_boolean(cell)).alias("boolean_count"),
-        )
+    counted = cells.groupBy("column_name").agg(
+        F.count(cell).alias("present_count"),
+        F.count_if(is_number(cell)).alias("number_count"),
+        F.count_if(is_boolean(cell)).alias("boolean_count"),
     )
     inferred_type = (
         F.when(F.col("column_name").isin(list(always_text)), "string")

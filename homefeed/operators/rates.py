@@ -1,12 +1,18 @@
-"""The mortgage rate of a record's month. No rate is ever carried over from another month."""
+"""The mortgage rate of a record: the mean of its own month or none, or that in force on its day."""
 
 import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homefeed.functions.cells import finite
+from homefeed.functions.dates import DATE_FORMS
 from homefeed.operators.columns import nan_as_null
 from homefeed.operators.metrics import with_month_key
+from homefeed.operators.parsing import parse_dates
+from homefeed.operators.skew import Lookup
+from homefeed.operators.windows import GroupWindow
 from homefeed.schema import RATE
 
 log = logging.getLogger(__name__)
@@ -33,6 +39,14 @@ def with_monthly_rate(df: DataFrame, monthly: DataFrame, date: str) -> DataFrame
     return _join_months(with_month_key(df, date).drop(RATE), monthly.select("year_month", RATE))
 
 
+def with_rate_of_date_text(
+    df: DataFrame, monthly: DataFrame, date: str, forms: Sequence[str] = DATE_FORMS
+) -> DataFrame:
+    """:func:`with_monthly_rate` for a date that may be text, which stays as it was sent."""
+    dated = parse_dates(df.withColumn("_moment", F.col(date)), ["_moment"], forms=forms)
+    return with_monthly_rate(dated, monthly, "_moment").drop("_moment")
+
+
 def with_rate_if_available(df: DataFrame, monthly: DataFrame | None, date: str) -> DataFrame:
     """Add the month's rate alone; without rates, warn and leave the table as it is."""
     if monthly is None:
@@ -41,11 +55,35 @@ def with_rate_if_available(df: DataFrame, monthly: DataFrame | None, date: str)
     return with_monthly_rate(df, monthly, date).drop("year_month")
 
 
+def with_rates_in_force(table: DataFrame, weekly: DataFrame, dates: Mapping[str, str]) -> DataFrame:
+    """For each ``name: date column`` of a stored table, add the latest rate up to that day.
+
+    Only finite, positive rates count, however old. The as-of search is done once per distinct day,
+    against the weeks in force during that day's year; the records then join by day.
+    """
+    usable = weekly.where(finite(F.col(RATE)) > 0)
+    quoted = usable.selectExpr("0 AS series", "observation_date AS since", RATE)
+    in_order = GroupWindow(["series"], ["since"], following={"until": "since"})
+    years = F.expr("sequence(year(since), greatest(coalesce(year(until), 9999), year(since)))")
+    weeks = in_order.apply(quoted).withColumn("year", F.explode(years))
+    each_day = F.explode(F.array(*map(F.to_date, dates.values())))
+    days = table.select(each_day.alias("_day")).distinct()
+    applies = F.expr("year(_day) = year AND since <= _day AND (until IS NULL OR _day < until)")
+    by_day = Lookup(days.join(weeks, applies).selectExpr("_day", f"{RATE} AS _rate"), ["_day"])
+    for name, date in dates.items():
+        rated = by_day.join(table.withColumn("_day", F.to_date(date)), "left")
+        table = rated.withColumnRenamed("_rate", name).drop("_day")
+    return table
+
+
+def unmatched_count() -> Column:
+    """An aggregate: how many records got no rate."""
+    return F.count_if(F.isnull(RATE)).alias("unmatched_count")
+
+
 def unmatched_rate_count(enriched: DataFrame) -> DataFrame:
     """One row: how many records there are, and how many of them got no rate."""
-    return enriched.agg(
-        F.count("*").alias("row_count"), F.count_if(F.isnull(RATE)).alias("unmatched_count")
-    )
+    return enriched.agg(F.count("*").alias("row_count"), unmatched_count())
 
 
 def coverage_by_month(df: DataFrame, monthly: DataFrame, date: str) -> DataFrame:

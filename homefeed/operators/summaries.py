@@ -5,7 +5,7 @@ in one task; see :mod:`homefeed.operators.quantiles` for what happens to the oth
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +111,27 @@ def summarize_table(
     return method(table, [], quantiles, aggregates).select(*map(quoted, measures))
 
 
+def summarize_subsets(
+    table: DataFrame,
+    subsets: Sequence[tuple[Column, Mapping[str, Measure]]],
+    row_count: int | None = None,
+) -> list[dict]:
+    """For each condition, the values of its measures of columns on the rows that meet it.
+
+    All the subsets share each pass over the table.
+    """
+    inputs, measures = {}, {}
+    for place, (condition, wanted) in enumerate(subsets):
+        for name, measure in wanted.items():
+            masked = f"_{place}_{measure.column}"
+            inputs[masked] = F.when(condition, F.col(quoted(measure.column)))
+            measures[f"{place}_{name}"] = replace(measure, column=masked)
+    if not measures:
+        return [{} for _ in subsets]
+    (row,) = summarize_table(table.withColumns(inputs), measures, row_count).collect()
+    return [{name: row[f"{no}_{name}"] for name in own} for no, (_, own) in enumerate(subsets)]
+
+
 def _summarize_large(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,13 +4,14 @@ Deduplication comes before validation on purpose: the newest record is the truth
 so a bad new record hides a good old one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homefeed.functions.dates import DATE_FORMS
 from homefeed.functions.expressions import all_of
 from homefeed.operators.columns import require_columns, select_existing
 from homefeed.operators.dedup import keep_last
@@ -45,10 +46,10 @@ def keyed_residential(records: DataFrame) -> DataFrame:
     return records.where(is_residential() & present(KEY))
 
 
-def current_records(records: DataFrame) -> DataFrame:
+def current_records(records: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
     """Each key's newest residential record, with its dates parsed. Null keys count as one."""
     require_columns(records, [KEY, "property_type"])
-    return parse_dates(keep_last(records.where(is_residential())))
+    return parse_dates(keep_last(records.where(is_residential())), forms=date_forms)
 
 
 @dataclass(frozen=True)
@@ -115,10 +116,10 @@ class Cleaning:
         """Whether a flagged record passes every stage."""
         return all_of(self.stages.values())
 
-    def flag(self, records: DataFrame) -> DataFrame:
+    def flag(self, records: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
         """The current records with their flags, none removed for breaking a rule."""
         require_columns(records, self.needed_columns)
-        return add_flags(current_records(records), self.flags)
+        return add_flags(current_records(records, date_forms), self.flags)
 
     def clean(self, records: DataFrame) -> DataFrame:
         """The current records that pass every stage.

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from homefeed.functions.dates import month_start
 from homefeed.operators.columns import add_absent_columns
+from homefeed.operators.extras import widened
 from homefeed.operators.filters import is_residential
 from homefeed.operators.funnel import intake, stage_funnel
 from homefeed.operators.parsing import parse_dates
 from homefeed.schema import FEED_DATE, KEY, RECORD_TYPES, by_feed
 from homefeed.sources.exports import Exports
 from homefeed.storage.outputs import deliver, write_table
-from homefeed.storage.scratch import stage
 
 
 def run_consolidation(exports: Exports, feed: str, output: str) -> DataFrame:
@@ -19,10 +19,10 @@ def run_consolidation(exports: Exports, feed: str, output: str) -> DataFrame:
 
     Also reports each file's records, the skipped files, and the rows before and after the filter.
     """
-    records = stage(add_absent_columns(exports.records(feed), {"property_type": "string"}))
+    records = add_absent_columns(exports.records(feed), {"property_type": "string"})
     residential = records.where(is_residential())
     outputs = {
-        "residential": exports.form.with_service_headers(residential),
+        "residential": exports.form.as_export(residential),
         "stage_counts": stage_funnel(intake(records)),
         **exports.reports(feed),
     }
@@ -35,9 +35,9 @@ def run_staging(exports: Exports, output: str) -> DataFrame:
 
     It is partitioned by feed and by the month in which a sale closed or a listing was listed.
     """
-    records = exports.records()
-    dated = parse_dates(add_absent_columns(records, dict.fromkeys(FEED_DATE.values(), "string")))
-    by_month = dated.withColumn("year_month", month_start(by_feed(FEED_DATE)))
+    records = add_absent_columns(exports.records(), dict.fromkeys(FEED_DATE.values(), "string"))
+    dated = parse_dates(records, forms=exports.form.date_forms)
+    by_month = widened(dated.withColumn("year_month", month_start(by_feed(FEED_DATE))))
     deliver(records.sparkSession, output, exports.reports())
     return write_table(by_month, f"{output}/records", partition_by=["feed", "year_month"])
 

@@ -1,33 +1,45 @@
 """The sales job and the listing job: from a feed's records to the flat table behind a dashboard."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from homefeed.functions.dates import DATE_FORMS
 from homefeed.operators import metrics
-from homefeed.operators.columns import drop_suffix_columns, require_columns
-from homefeed.operators.completeness import null_report, sparse_columns
+from homefeed.operators.columns import require_columns
+from homefeed.operators.completeness import null_report, presence_counts, sparse_columns
 from homefeed.operators.dedup import find_duplicates
+from homefeed.operators.extras import drop_columns, drop_second_copies, widened
 from homefeed.operators.filters import is_residential, present
-from homefeed.operators.impute import fill_gaps
+from homefeed.operators.funnel import STANDS_FOR
+from homefeed.operators.impute import fill_gaps, median_measures
 from homefeed.operators.outliers import (
     SCREENED_COLUMNS,
     Fences,
+    fence_measures,
+    fitted_fences,
     flag_outliers,
-    iqr_fences,
     outlier_impact,
+    trim_outliers,
     within_fences,
 )
 from homefeed.operators.parsing import parse_dates, require_readable_dates
-from homefeed.operators.rates import monthly_mean, unmatched_rate_count, with_monthly_rate
+from homefeed.operators.rates import (
+    monthly_mean,
+    unmatched_count,
+    with_monthly_rate,
+    with_rate_of_date_text,
+)
 from homefeed.operators.segments import Segments
+from homefeed.operators.summaries import summarize_subsets
 from homefeed.plans import cleaning
 from homefeed.plans.profiling import CORE_COLUMNS, chart_tables, describe_core_columns
 from homefeed.plans.segments import LISTING_SEGMENTS, SALE_SEGMENTS
-from homefeed.schema import CLOSED, FEED_DATE, LISTED
+from homefeed.schema import CLOSED, FEED_DATE, LISTED, LISTING
 from homefeed.session import side_by_side
 from homefeed.sources.export_format import ExportFormat
 from homefeed.sources.exports import Exports
@@ -45,6 +57,7 @@ class FeedTables:
         clean: those that pass, with gaps filled and metrics added; outliers included.
         final: ``clean`` after the outlier step.
         export: ``final`` without the columns that are sparse among the residential records.
+        census: the counts of the raw records, in a row for the residential and one for the rest.
         null_report: the missing values among the residential records, per column.
         fences: the fences of the outlier step, per column.
         current_count: the rows of ``current``, which the next three do not exceed.
@@ -54,6 +67,7 @@ class FeedTables:
     clean: DataFrame
     final: DataFrame
     export: DataFrame
+    census: DataFrame
     null_report: DataFrame
     fences: Mapping[str, Fences]
     current_count: int
@@ -89,33 +103,50 @@ class FeedJob:
         """The columns without which the job refuses to start."""
         return {*self.rules.needed_columns, *self.metric_inputs, *self.screened}
 
-    def build(self, records: DataFrame, monthly_rates: DataFrame) -> FeedTables:
-        """Build the tables from stored ``records``. Whole rows are shuffled only once."""
+    def build(
+        self, records: DataFrame, monthly_rates: DataFrame, date_forms: Sequence[str] = DATE_FORMS
+    ) -> FeedTables:
+        """Build the tables from stored ``records``, which are scanned twice and shuffled once."""
         require_columns(records, self.needed_columns)
-        records = drop_suffix_columns(records)
+        spark, rules = records.sparkSession, self.rules
+        if rules.feed == LISTING:
+            records = drop_second_copies(records)
         residential = records.where(is_residential())
         if self.strict_dates:
-            require_readable_dates(residential)
+            require_readable_dates(residential, date_forms)
 
-        spark, rules = records.sparkSession, self.rules
-        rated = with_monthly_rate(rules.flag(records), monthly_rates, FEED_DATE[rules.feed])
-        (current, row_count), nulls = side_by_side(
+        flagged = rules.flag(records, date_forms)
+        (current, row_count), census = side_by_side(
             spark,
-            lambda: stage_counted(rated),
-            lambda: stage(null_report(residential)),
+            lambda: stage_counted(with_monthly_rate(flagged, monthly_rates, FEED_DATE[rules.feed])),
+            lambda: stage(self._census(records, monthly_rates, date_forms)),
         )
-        filled, fences, sparse = side_by_side(
+        nulls = null_report(residential, counted=census.where(is_residential()))
+        subsets = [
+            (present(*rules.essential), median_measures(current)),
+            (rules.passes, fence_measures(self.screened)),
+        ]
+        (medians, quartiles), sparse = side_by_side(
             spark,
-            lambda: fill_gaps(current.where(present(*rules.essential)), row_count),
-            lambda: iqr_fences(current.where(rules.passes), self.screened, row_count=row_count),
+            lambda: summarize_subsets(current, subsets, row_count),
             lambda: sparse_columns(nulls),
         )
-        clean = self.add_metrics(filled.where(rules.passes))
-        if self.outliers == "flag":
-            final = flag_outliers(clean, fences)
-        else:
-            final = clean.where(within_fences(fences))
-        return FeedTables(current, clean, final, final.drop(*sparse), nulls, fences, row_count)
+        fences = fitted_fences(quartiles, self.screened)
+        clean = self.add_metrics(fill_gaps(current.where(rules.passes), medians=medians))
+        final = (flag_outliers if self.outliers == "flag" else trim_outliers)(clean, fences)
+        added = set(final.columns) - set(records.columns)
+        export = widened(drop_columns(final, set(sparse) - added))
+        return FeedTables(current, clean, final, export, census, nulls, fences, row_count)
+
+    def _census(
+        self, records: DataFrame, monthly_rates: DataFrame, date_forms: Sequence[str]
+    ) -> DataFrame:
+        """Everything that is reported about the raw records, from one pass."""
+        date = FEED_DATE[self.rules.feed]
+        rated = with_rate_of_date_text(records, monthly_rates, date, date_forms)
+        kind = F.when(is_residential(), F.col("property_type")).alias("property_type")
+        counts = (*presence_counts(records), unmatched_count(), F.count("*").alias(STANDS_FOR))
+        return rated.groupBy(kind).agg(*counts)
 
     def run(
         self,
@@ -125,15 +156,15 @@ class FeedJob:
         form: ExportFormat = ExportFormat(),
     ) -> DataFrame:
         """Write the CSV export ``final`` with its summaries and reports; return the final table."""
-        tables = self.build(records, monthly_rates)
+        tables = self.build(records, monthly_rates, form.date_forms)
         fences, row_count = tables.fences, tables.current_count
-        outlier_stage = {"no_outliers": within_fences(fences)} if fences else {}
+        last_stage = {"no_outliers": within_fences(fences)} if fences else {}
         outputs = {
-            "final": form.with_service_headers(tables.export),
+            "final": form.as_export(tables.export),
             "null_report": tables.null_report,
-            "stage_counts": partial(self.rules.funnel, records, tables.current, **outlier_stage),
+            "stage_counts": partial(self.rules.funnel, tables.census, tables.current, **last_stage),
             "flag_counts": partial(self.rules.flag_counts, tables.current),
-            "unmatched_rates": partial(self._unmatched_rates, records, monthly_rates),
+            "unmatched_rates": partial(_unmatched_rates, tables.census),
         }
         for name, segments in self.segments.items():
             outputs[name] = partial(segments.report, tables.clean, row_count)
@@ -150,17 +181,11 @@ class FeedJob:
         feed = self.rules.feed
         outputs = chart_tables(residential, CORE_COLUMNS[feed])
         outputs["statistics"] = partial(describe_core_columns, feed, residential)
-        outputs["duplicates"] = partial(find_duplicates, residential)
-        if tables.fences:
-            outputs["without_outliers"] = partial(tables.clean.where, within_fences(tables.fences))
+        outputs["duplicates"] = lambda: widened(find_duplicates(residential))
+        if fences := tables.fences:
+            outputs["without_outliers"] = partial(trim_outliers, widened(tables.clean), fences)
         return outputs
 
-    def _unmatched_rates(self, records: DataFrame, monthly_rates: DataFrame) -> DataFrame:
-        """Counted among all residential records, before any is removed."""
-        date = FEED_DATE[self.rules.feed]
-        dated = parse_dates(records.where(is_residential()).select(date))
-        return unmatched_rate_count(with_monthly_rate(dated, monthly_rates, date))
-
     def run_on_exports(
         self,
         spark: SparkSession,
@@ -173,9 +198,14 @@ class FeedJob:
         monthly_rates = monthly_mean(read_rate_series(spark, rate_file))
         exports = Exports.under(spark, export_dir, form, self.rules.feed)
         deliver(spark, output, exports.reports())
-        records = drop_suffix_columns(exports.records())
-        require_columns(records, self.needed_columns)
-        return self.run(stage(records), monthly_rates, output, form)
+        require_columns(exports.typed(), self.needed_columns)
+        return self.run(exports.records(), monthly_rates, output, form)
+
+
+def _unmatched_rates(census: DataFrame) -> DataFrame:
+    """Counted among all residential records, before any is removed."""
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "unmatched_count"))
+    return census.where(is_residential()).agg(*totals)
 
 
 def sale_metrics(sales: DataFrame, durations_as_intervals: bool = False) -> DataFrame:

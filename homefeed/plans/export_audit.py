@@ -5,13 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homefeed.functions.dates import in_form
 from homefeed.functions.expressions import as_rows, quoted
-from homefeed.operators.columns import drop_suffix_columns, union_feeds
+from homefeed.operators.columns import add_absent_columns, union_feeds
+from homefeed.operators.extras import drop_second_copies, widened
 from homefeed.operators.filters import is_residential
-from homefeed.operators.parsing import cast_columns, infer_column_types, with_unreadable_cells
-from homefeed.schema import KEY, LISTING, SOLD
+from homefeed.operators.parsing import (
+    cast_columns,
+    infer_column_types,
+    parse_dates,
+    with_unreadable_cells,
+)
+from homefeed.schema import DATE_COLUMNS, KEY, LISTING, SOLD, column_names
 from homefeed.session import concurrently
-from homefeed.sources.export_format import column_names
 from homefeed.sources.exports import Exports
 from homefeed.storage.outputs import deliver, write_table
 from homefeed.storage.scratch import stage
@@ -60,7 +66,7 @@ def run_repeated_column_removal(exports: Exports, feed: str, output: str) -> Dat
     Returns, per dropped column and over the files that have it, how often it is filled and how
     often it differs from the first copy.
     """
-    write_table(cast_columns(drop_suffix_columns(exports.text(feed))), f"{output}/records")
+    write_table(widened(drop_second_copies(exports.records(feed))), f"{output}/records")
     copies = (
         exports.files(feed)
         .select("file_path", "record_count", F.explode("header").alias("column_name"))
@@ -119,7 +125,36 @@ def run_type_inference(exports: Exports, output: str) -> DataFrame:
 
 def run_cell_validation(exports: Exports, output: str) -> DataFrame:
     """List the cells that do not fit their declared type; write their records to ``quarantine``."""
-    failing = with_unreadable_cells(exports.text()).where(F.size("unreadable") > 0)
-    quarantine = write_table(failing, f"{output}/quarantine")
+    checked = with_unreadable_cells(exports.text(), forms=exports.form.date_forms)
+    quarantine = write_table(checked.where(F.size("unreadable") > 0), f"{output}/quarantine")
     cells = quarantine.select("file_path", "record_no", "feed", F.inline("unreadable"))
     return cells.select("file_path", "record_no", "column_name", "feed", "expected", "cell_text")
+
+
+def run_date_standardization(exports: Exports, output: str) -> DataFrame:
+    """Write all ``records`` with typed dates, and tell which of the format's spellings files use.
+
+    Per file, column and form: the cells that it fits, those that it is the first to fit, and their
+    extremes. A file whose cells all fit a later form, but only some an earlier one, is being
+    misread. Cells that fit no form are counted under ``unreadable``.
+    """
+    forms = list(exports.form.date_forms)
+    records = add_absent_columns(exports.records(), dict.fromkeys(DATE_COLUMNS, "string"))
+    write_table(widened(parse_dates(records, forms=forms)), f"{output}/records")
+
+    cells = records.unpivot("file_path", list(DATE_COLUMNS), "column_name", "text").dropna()
+    readings = F.array(*(in_form(F.col("text"), form) for form in forms), F.lit(None))
+    fits = F.transform("readings", lambda moment, no: moment.isNotNull() | (no == len(forms)))
+    each_form = (
+        cells.withColumn("readings", readings)
+        .withColumn("first_fit", F.array_position(fits, True) - 1)
+        .select("*", F.posexplode("readings").alias("form_no", "moment"))
+        .where("moment IS NOT NULL OR form_no = first_fit")
+    )
+    form = F.get(F.lit([*forms, "unreadable"]), "form_no").alias("date_form")
+    return each_form.groupBy("file_path", "column_name", form).agg(
+        F.count("*").alias("fit_count"),
+        F.count_if(F.expr("moment IS NOT NULL AND form_no = first_fit")).alias("read_count"),
+        F.min("moment").alias("earliest"),
+        F.max("moment").alias("latest"),
+    )

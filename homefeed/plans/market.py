@@ -1,13 +1,16 @@
 """The combined market job: one lightly cleaned table in which a sale replaces its listing."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homefeed.functions.dates import DATE_FORMS
 from homefeed.operators import metrics
 from homefeed.operators.columns import add_absent_columns, require_columns
+from homefeed.operators.extras import widened
 from homefeed.operators.filters import numeric_bounds
 from homefeed.operators.funnel import intake, stage_funnel
 from homefeed.operators.impute import ZERO_IF_MISSING, fill_constant
@@ -15,12 +18,11 @@ from homefeed.operators.rates import monthly_mean, with_rate_if_available
 from homefeed.operators.segments import preview
 from homefeed.plans.cleaning import current_records
 from homefeed.plans.segments import MARKET_SEGMENTS
-from homefeed.schema import LISTED
+from homefeed.schema import KEY, LISTED, RECORD_TYPES
 from homefeed.sources.export_format import ExportFormat
 from homefeed.sources.exports import Exports
 from homefeed.sources.rates import try_read_rate_series
 from homefeed.storage.outputs import deliver, write_table
-from homefeed.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -59,21 +61,35 @@ def market_metrics(records: DataFrame) -> DataFrame:
     )
 
 
-def market_records(records: DataFrame) -> DataFrame:
+def with_market_columns(records: DataFrame) -> DataFrame:
+    """Records of raw files, with nulls for what the market needs and none of the files has."""
+    needed = (KEY, "property_type", *_MUST_BE_POSITIVE)
+    return add_absent_columns(records, {name: RECORD_TYPES[name] for name in needed})
+
+
+def market_records(records: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
     """The market table without rates, from the records of both feeds under a ``feed`` column."""
     require_columns(records, _MUST_BE_POSITIVE)
-    return market_metrics(current_records(records).where(is_priced_and_sized()))
+    return market_metrics(current_records(records, date_forms).where(is_priced_and_sized()))
 
 
-def market_table(records: DataFrame, monthly_rates: DataFrame | None) -> DataFrame:
+def market_table(
+    records: DataFrame, monthly_rates: DataFrame | None, date_forms: Sequence[str] = DATE_FORMS
+) -> DataFrame:
     """The market table. Sales too get the rate of the month in which they were listed."""
     usable_rates = monthly_rates if LISTED in records.columns else None
-    return with_rate_if_available(market_records(records), usable_rates, LISTED)
+    market = market_records(records, date_forms)
+    return widened(with_rate_if_available(market, usable_rates, LISTED))
 
 
-def run_market(records: DataFrame, monthly_rates: DataFrame | None, output: str) -> DataFrame:
+def run_market(
+    records: DataFrame,
+    monthly_rates: DataFrame | None,
+    output: str,
+    date_forms: Sequence[str] = DATE_FORMS,
+) -> DataFrame:
     """Write the ``market`` table of stored ``records`` with row counts, preview and summaries."""
-    market = write_table(market_table(records, monthly_rates), f"{output}/market")
+    market = write_table(market_table(records, monthly_rates, date_forms), f"{output}/market")
     reports = {
         "stage_counts": partial(stage_funnel, intake(records), (market, {"market": F.lit(True)})),
         "preview": partial(preview, market, PREVIEW_COLUMNS),
@@ -98,9 +114,10 @@ def run_market_on_exports(
     """
     exports = Exports.under(spark, export_dir, form)
     deliver(spark, output, exports.reports())
+    records = with_market_columns(exports.records())
     if not exports.loaded_count:
         log.warning("no export file under %s could be loaded; there is nothing to do", export_dir)
-        return market_records(exports.records())
+        return widened(market_records(records))
     weekly = try_read_rate_series(spark, rate_file)
     monthly_rates = None if weekly is None else monthly_mean(weekly)
-    return run_market(stage(exports.records()), monthly_rates, output)
+    return run_market(records, monthly_rates, output, form.date_forms)

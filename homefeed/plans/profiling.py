@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homefeed.functions.dates import DATE_FORMS
 from homefeed.operators.columns import union_feeds
 from homefeed.operators.completeness import drop_sparse_columns, null_report, sparse_columns
 from homefeed.operators.distributions import Distributions, describe_numeric
+from homefeed.operators.extras import drop_columns, widened
 from homefeed.operators.filters import is_residential
-from homefeed.operators.parsing import parse_dates
-from homefeed.operators.rates import unmatched_rate_count, with_monthly_rate
+from homefeed.operators.rates import unmatched_rate_count, with_rate_of_date_text
 from homefeed.schema import FEED_DATE, LISTING, SOLD, record_columns
 from homefeed.session import concurrently, side_by_side
 from homefeed.storage.outputs import deliver, write_table
@@ -60,24 +61,21 @@ def chart_tables(records: DataFrame, columns: Sequence[str]) -> dict[str, Callab
     }
 
 
-def with_feed_rate(feed: str, records: DataFrame, monthly_rates: DataFrame) -> DataFrame:
-    """Add the rate of the month in which a sale closed or a listing was listed."""
-    return with_monthly_rate(parse_dates(records), monthly_rates, FEED_DATE[feed])
-
-
 def run_profile(
     feeds: Mapping[str, DataFrame],
     monthly_rates: DataFrame,
     output: str,
     columns: Sequence[str] = PROFILED_COLUMNS,
+    date_forms: Sequence[str] = DATE_FORMS,
 ) -> DataFrame:
     """Write each feed's null report and charts, and the listings with rates; return the boxes."""
 
     def write_completeness(feed: str, records: DataFrame) -> None:
         nulls = write_table(null_report(records), f"{output}/{feed}/null_report")
         if feed == LISTING:
-            rated = with_feed_rate(feed, records, monthly_rates)
-            write_table(rated.drop(*sparse_columns(nulls)), f"{output}/{feed}/with_rates")
+            rated = with_rate_of_date_text(records, monthly_rates, FEED_DATE[feed], date_forms)
+            dense = widened(drop_columns(rated, sparse_columns(nulls)))
+            write_table(dense, f"{output}/{feed}/with_rates")
 
     def profile(feed: str, records: DataFrame) -> DataFrame:
         spark = records.sparkSession
@@ -110,10 +108,11 @@ def run_sparse_column_removal(feeds: Mapping[str, DataFrame], output: str) -> Da
 def run_rate_enrichment(
     feeds: Mapping[str, DataFrame], monthly_rates: DataFrame, output: str
 ) -> DataFrame:
-    """Write each feed with its month's rate, and count the rows left without one."""
+    """Write each feed unchanged but for its month's rate, and count the rows left without one."""
 
     def enrich(feed: str, records: DataFrame) -> DataFrame:
-        written = write_table(with_feed_rate(feed, records, monthly_rates), f"{output}/{feed}")
+        rated = with_rate_of_date_text(records, monthly_rates, FEED_DATE[feed])
+        written = write_table(rated, f"{output}/{feed}")
         write_table(unmatched_rate_count(written), f"{output}/{feed}_unmatched_rates")
         return written
 

@@ -1,23 +1,24 @@
 """The monthly refresh: one restartable run from the drop folder to all published tables."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed.operators.columns import add_absent_columns, union_by_name
+from homefeed.operators.extras import extra_types, widened, with_inferred_types
 from homefeed.operators.filters import is_residential
 from homefeed.operators.rates import monthly_mean
 from homefeed.plans.dashboards import LISTINGS_FLAGGED, SALES_FLAGGED
-from homefeed.plans.market import market_table
+from homefeed.plans.market import market_table, with_market_columns
 from homefeed.schema import KEY, LISTING, SOLD
 from homefeed.session import side_by_side
 from homefeed.sources.export_format import ExportFormat
 from homefeed.sources.exports import Exports, discover_exports
 from homefeed.sources.rates import read_rate_series
-from homefeed.storage.scratch import stage
+from homefeed.storage.scratch import scratch_scope
 from homefeed.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -47,40 +48,63 @@ def run_refresh(
     output: str,
     form: ExportFormat = ExportFormat(),
 ) -> DataFrame:
-    """Publish the five tables and the file reports to the store at ``output``; return a manifest.
+    """Publish the five tables and the file report to the store at ``output``; return a manifest."""
+    store = Store(spark, output)
+    publish_tables(store, export_dir, rate_file, PUBLISHED_TABLES, form)
+    return manifest(store)
+
+
+def publish_tables(
+    store: Store,
+    export_dir: str,
+    rate_file: str,
+    names: Collection[str],
+    form: ExportFormat = ExportFormat(),
+) -> None:
+    """Publish some of the five tables, and the report of the skipped files.
 
     Each table is committed on its own, with a fingerprint of the input it was built from. A run
     that is started again skips the tables that are already up to date.
     """
-    files = discover_exports(spark, export_dir, form)
-    weekly_rates = read_rate_series(spark, rate_file)
-    fingerprint = _fingerprint(files, weekly_rates, form)
-    store = Store(spark, output)
-    due = [name for name in (SKIPPED, *PUBLISHED_TABLES) if store.marks.get(name) != fingerprint]
-    if not due:
-        log.info("all tables in %s are up to date", output)
-        return manifest(store)
-
-    exports, rates = Exports(files, export_dir, form), monthly_mean(weekly_rates)
+    spark = store.spark
+    with scratch_scope(spark):
+        files = discover_exports(spark, export_dir, form)
+        weekly_rates = read_rate_series(spark, rate_file)
+        fingerprint = _fingerprint(files, weekly_rates, form)
+        due = [name for name in (SKIPPED, *names) if store.marks.get(name) != fingerprint]
+        if not due:
+            log.info("all tables are up to date")
+            return
+        builders = _builders(Exports(files, export_dir, form), monthly_mean(weekly_rates))
+
+        def publish(name: str) -> None:
+            with scratch_scope(spark):
+                store.replace(name, builders[name]())
+            store.commit(**{name: fingerprint})
+            log.info("published %s", name)
+
+        side_by_side(spark, *(partial(publish, name) for name in due))
+
+
+def _builders(exports: Exports, rates: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    dates = exports.form.date_forms
     sold, listings = side_by_side(
-        spark, *(partial(stage, exports.records(feed)) for feed in (SOLD, LISTING))
+        exports.spark, *(partial(exports.records, feed) for feed in (SOLD, LISTING))
     )
-    builders: dict[str, Callable[[], DataFrame]] = {
-        SKIPPED: lambda: exports.reports()[SKIPPED],
-        "sold_residential": lambda: sold.where(is_residential()),
-        "listing_residential": lambda: listings.where(is_residential()),
-        "sold_final": lambda: SALES_FLAGGED.build(sold, rates).export,
-        "listing_final": lambda: LISTINGS_FLAGGED.build(listings, rates).export,
-        "market": lambda: market_table(union_by_name([listings, sold]), rates),
-    }
 
-    def publish(name: str) -> None:
-        store.replace(name, builders[name]())
-        store.commit(**{name: fingerprint})
-        log.info("published %s", name)
+    def market() -> DataFrame:
+        both = with_market_columns(union_by_name([listings, sold]))
+        extras = [*extra_types(listings), *extra_types(sold)]
+        return market_table(with_inferred_types(both, extras), rates, dates)
 
-    side_by_side(spark, *(partial(publish, name) for name in due))
-    return manifest(store)
+    return {
+        SKIPPED: lambda: exports.reports()[SKIPPED],
+        "sold_residential": lambda: widened(sold.where(is_residential())),
+        "listing_residential": lambda: widened(listings.where(is_residential())),
+        "sold_final": lambda: SALES_FLAGGED.build(sold, rates, dates).export,
+        "listing_final": lambda: LISTINGS_FLAGGED.build(listings, rates, dates).export,
+        "market": market,
+    }
 
 
 def manifest(store: Store) -> DataFrame:

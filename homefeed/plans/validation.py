@@ -101,7 +101,7 @@ def run_quarantine(records: DataFrame, rules: Cleaning, output: str) -> DataFram
         "superseded": F.col("_is_newest"),
     }
     # Whole rows meet their verdict by position, which is unique, so no key can crowd one task.
-    judged = (
+    judged = stage(
         records.join(stage(verdicts), "feed_pos", "left")
         .withColumn("reason", F.coalesce(first_broken(eligibility), "_flaw"))
         .drop("_is_newest", "_flaw")

@@ -1,15 +1,21 @@
 """Queries on the raw export files themselves, and on the CSV files that go out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.plans import export_audit
 from homefeed.plans.consolidate import partition_totals, run_staging
 from homefeed.queries.inputs import checked_exports, drop_folder, output_folder
 from homefeed.schema import CLOSED, KEY, LISTING
-from homefeed.sources.exports import discover_exports, number_files
+from homefeed.sources.export_format import ExportFormat
+from homefeed.sources.exports import Exports, discover_exports, number_files
 from homefeed.sources.tables import read_feed
 from homefeed.storage.outputs import read_csv, write_csv
 
+# The spellings to look for in files of unknown origin: the usual ones, a T, and the day first.
+_LIKELY_FORMS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-ddTHH:mm:ss", "M/d/yyyy", "d/M/yyyy")
+
 
 def discover_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export file in the drop folder, with its feed, its size and its place in the order."""
@@ -58,6 +64,18 @@ def unreadable_export_cells(
     return export_audit.run_cell_validation(exports, output_folder(spark, output))
 
 
+def standardize_export_dates(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    date_forms: Sequence[str] = _LIKELY_FORMS,
+) -> DataFrame:
+    """Write all records with typed dates, and report which spellings each file uses."""
+    form = ExportFormat(date_forms=date_forms)
+    exports = Exports.under(spark, drop_folder(spark, data_dir), form)
+    return export_audit.run_date_standardization(exports, output_folder(spark, output))
+
+
 def csv_export_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

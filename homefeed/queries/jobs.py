@@ -1,19 +1,34 @@
 """The end-to-end jobs. Each delivers its full tables, and returns the main columns of the first."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from homefeed.functions.cells import as_type
 from homefeed.operators.columns import add_absent_columns, union_feeds
+from homefeed.operators.extras import describe_extra_columns
 from homefeed.operators.flags import COORDINATE_FLAGS
 from homefeed.operators.metrics import DURATIONS
 from homefeed.operators.outliers import OUTLIER_FLAGS
 from homefeed.plans import dashboards
 from homefeed.plans.consolidate import run_consolidation
 from homefeed.plans.market import run_market, run_market_on_exports
-from homefeed.plans.refresh import run_refresh
+from homefeed.plans.refresh import publish_tables, run_refresh
 from homefeed.queries.inputs import checked_exports, drop_folder, output_folder, rate_file, rates
-from homefeed.schema import CLOSED, COUNTY, KEY, LISTED, LISTING, RATE, RECORD_TYPES, SOLD, SUBTYPE
+from homefeed.schema import (
+    CLOSED,
+    COUNTY,
+    EXTRA_CELLS,
+    KEY,
+    LISTED,
+    LISTING,
+    RATE,
+    RECORD_TYPES,
+    SOLD,
+    SUBTYPE,
+)
 from homefeed.session import side_by_side
 from homefeed.sources.tables import has_table, read_feed, read_feeds
+from homefeed.storage.store import Store
 
 _OUTLIER_FLAGS = tuple(OUTLIER_FLAGS.values())
 _SALE_METRICS = ("yr_mo", RATE, "price_ratio", "price_per_sq_ft")
@@ -35,12 +50,19 @@ def _on_feed(
     return job.run(records, rates(spark, data_dir), output_folder(spark, output))
 
 
-def _raw_paths(spark: SparkSession, data_dir: str, output: str | None) -> tuple[str, str, str]:
-    """What a job on raw files takes: the drop folder, the rate file and the output folder."""
+def _raw_paths(
+    spark: SparkSession, data_dir: str, output: str | None, resumes: bool = False
+) -> tuple[str, str, str]:
+    """What a job on raw files takes: the drop folder, the rate file and the output folder.
+
+    A job that ``resumes`` must find the same files again, so they are kept inside its output.
+    """
+    output = output_folder(spark, output)
+    kept = f"{output}/landing" if resumes else None
     exports, weekly_rates = side_by_side(
-        spark, lambda: drop_folder(spark, data_dir), lambda: rate_file(spark, data_dir)
+        spark, lambda: drop_folder(spark, data_dir, kept), lambda: rate_file(spark, data_dir)
     )
-    return exports, weekly_rates, output_folder(spark, output)
+    return exports, weekly_rates, output
 
 
 def consolidate_sold_exports(
@@ -72,7 +94,7 @@ def consolidate_listing_exports(
     """Merge all listing export files, repeated headers included, into one residential export."""
     exports = checked_exports(spark, data_dir, LISTING)
     records = run_consolidation(exports, LISTING, output_folder(spark, output))
-    return add_absent_columns(records, RECORD_TYPES | {"list_price.1": "double"}).selectExpr(
+    return add_absent_columns(records, RECORD_TYPES).select(
         "file_path",
         "record_no",
         KEY,
@@ -81,7 +103,7 @@ def consolidate_listing_exports(
         "postal_code",
         LISTED,
         "list_price",
-        "`list_price.1` AS list_price_1",
+        as_type(F.col(EXTRA_CELLS)["list_price.1"], "double").alias("list_price_1"),
         "living_area",
         "heating_yn",
         "public_remarks",
@@ -124,7 +146,18 @@ def market_from_exports(spark: SparkSession, data_dir: str, output: str | None =
 
 def monthly_refresh_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish all five tables from the raw files, restartably, and return their control totals."""
-    return run_refresh(spark, *_raw_paths(spark, data_dir, output))
+    return run_refresh(spark, *_raw_paths(spark, data_dir, output, resumes=True))
+
+
+def publish_extra_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the sales, listing and market tables, and describe their undeclared columns."""
+    export_dir, weekly_rates, output = _raw_paths(spark, data_dir, output, resumes=True)
+    store, names = Store(spark, output), ("sold_final", "listing_final", "market")
+    publish_tables(store, export_dir, weekly_rates, names)
+    described = union_feeds({name: describe_extra_columns(store.read(name)) for name in names})
+    return described.withColumnRenamed("feed", "table_name")
 
 
 def sold_final_flagged(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Names and types of the columns that the listing feed and the sales feed share."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +90,26 @@ EXPORT_ORIGIN_TYPES = {"feed": "string", "file_path": "string", "record_no": "bi
 
 FEED_TYPES = FEED_ORIGIN_TYPES | RECORD_TYPES
 
+# The map in which the cells of undeclared columns travel; see :mod:`homefeed.operators.extras`.
+EXTRA_CELLS = "extra_cells"
+
+
+def column_names(header_names: Iterable[str], beside: Iterable[str] = ()) -> dict[str, str]:
+    """Each header name with the table column that holds its cells; normally the same.
+
+    Spark ignores case in names. So a name that is blank, is taken by an origin column or by one of
+    those ``beside`` it, or differs from another only in case gets underscores appended.
+    """
+    taken = {"", EXTRA_CELLS, *EXPORT_ORIGIN_TYPES, *FEED_TYPES, *map(str.lower, beside)}
+    columns = {}
+    for name in header_names:
+        column = name
+        while column not in RECORD_TYPES and column.lower() in taken:
+            column += "_"
+        taken.add(column.lower())
+        columns[name] = column
+    return columns
+
 
 def as_schema(types: Mapping[str, str]) -> str:
     """Known columns with their types, in the form that Spark's readers take."""
@@ -104,8 +124,8 @@ def by_feed(columns: Mapping[str, str]) -> Column:
 
 def record_columns(df: DataFrame) -> list[str]:
     """The columns that describe the property, as opposed to where the record came from."""
-    origin = FEED_ORIGIN_TYPES | EXPORT_ORIGIN_TYPES
-    return [name for name in df.columns if name not in origin]
+    others = {*FEED_ORIGIN_TYPES, *EXPORT_ORIGIN_TYPES, EXTRA_CELLS}
+    return [name for name in df.columns if name not in others]
 
 
 def record_order(df: DataFrame) -> list[Column]:

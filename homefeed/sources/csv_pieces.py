@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from homefeed.sources.raw_files import open_folder
 
 # A quote opens a cell only at the cell's start; elsewhere it is plain text, as in 9" tiles.
-_QUOTED_CELL = re.compile(rb'"(?<![^,\r\n]")(?:[^"]++|"")*+"')
-_QUOTING = _QUOTED_CELL.pattern + rb'|(?<=[^,\r\n])"'
+_QUOTED_CELL = re.compile(rb'"(?<![^,\n]")(?:[^"]++|"")*+"')
+_QUOTING = _QUOTED_CELL.pattern + rb'|(?<=[^,\n])"'
 _ALL_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTING)
 _ONE_RECORD = re.compile(rb'(?:[^"\n]++|%s)*+(?:\n|\Z)' % _QUOTING)
+_LONE_RETURN = re.compile(rb"\r(?!\n)")
+_CELL = re.compile(rb'(?:"((?:[^"]++|"")*+)")?+((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
 
 _BLOCK = (
     "file_path string, feed string, block bigint, start bigint, stop bigint,"
@@ -29,6 +31,19 @@ _BLOCK = (
 )
 
 
+def quote_lone_returns(content: bytes) -> bytes:
+    """The content with quotes around each cell that has a bare CR, where parsers would end a line.
+
+    Only LF and CRLF end a record. The content must not end inside quotes.
+    """
+
+    def quote(cell: re.Match) -> bytes:
+        quoted, bare, end = cell.groups(b"")
+        return b'"%s%s"%s' % (quoted, bare.replace(b'"', b'""'), end) if b"\r" in bare else cell[0]
+
+    return _CELL.sub(quote, content) if _LONE_RETURN.search(content) else content
+
+
 def record_widths(content: bytes) -> list[int]:
     """The number of cells in each record."""
     return [line.count(b",") + 1 for line in _QUOTED_CELL.sub(b"q", content).splitlines() if line]

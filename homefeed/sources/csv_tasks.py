@@ -6,14 +6,20 @@ A piece is a byte range from ``start`` to ``stop`` that holds whole records; a s
 import csv
 import io
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyarrow.fs import FileSystem
 
-from homefeed.sources.csv_pieces import ends_inside_quotes, pad_short_records, record_widths
+from homefeed.schema import EXTRA_CELLS, RECORD_TYPES
+from homefeed.sources.csv_pieces import (
+    ends_inside_quotes,
+    pad_short_records,
+    quote_lone_returns,
+    record_widths,
+)
 from homefeed.sources.export_format import ExportFormat
 from homefeed.sources.raw_files import open_folder
 
@@ -60,12 +66,14 @@ def _check(folder: FileSystem, form: ExportFormat, piece: dict) -> dict:
     """Other errors than those caught here may pass, so they fail the task and Spark retries it."""
     try:
         content = _content(folder, piece)
+        if not (open_quote := ends_inside_quotes(content)):
+            content = quote_lone_returns(content)
         first_row = _first_row(content.decode(form.encoding))
     except (FileNotFoundError, PermissionError, UnicodeDecodeError):
         return {"unreadable": True}
     widths = record_widths(content)
     return {
-        "open_quote": ends_inside_quotes(content),
+        "open_quote": open_quote,
         "first_row": first_row and form.header_names(first_row),
         "row_count": len(widths),
         "narrowest_row": min(widths, default=0),
@@ -76,10 +84,14 @@ def _check(folder: FileSystem, form: ExportFormat, piece: dict) -> dict:
 def read_pieces(
     root: str, form: ExportFormat, columns: Mapping[str, str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The records of checked pieces as text, with a column for each header name in ``columns``."""
+    """The records of checked pieces as text, with a column for each header name in ``columns``.
+
+    The filled cells under undeclared names that have no column there follow, as a map.
+    """
     folder = open_folder(root)
     for header, pieces in _bundles(batches):
         places = {name: str(place) for place, name in enumerate(header)}
+        extras = [name for name in header if name not in columns and name not in RECORD_TYPES]
         text = "\n".join(_full_rows(folder, form, piece) for piece in pieces).encode()
         cells = arrow_csv.read_csv(
             pa.BufferReader(text),
@@ -89,7 +101,7 @@ def read_pieces(
             arrow_csv.ParseOptions(newlines_in_values=True),
             arrow_csv.ConvertOptions(
                 column_types=dict.fromkeys([*places.values(), "absent"], pa.string()),
-                include_columns=[places.get(name, "absent") for name in columns],
+                include_columns=[places.get(name, "absent") for name in (*columns, *extras)],
                 include_missing_columns=True,
                 null_values=["", *form.missing_cells],
                 strings_can_be_null=True,
@@ -97,9 +109,22 @@ def read_pieces(
         )
         origins = _origins(pieces)
         table = pa.table(origins | dict(zip(columns.values(), cells.columns)))
+        maps = _as_maps(extras, cells.columns[len(columns) :], len(table))
+        table = table.append_column(EXTRA_CELLS, maps)
         yield from table.filter(origins["record_no"] > 0).to_batches()
 
 
+def _as_maps(names: Sequence[str], columns: Sequence[pa.ChunkedArray], rows: int) -> pa.MapArray:
+    """Per row, its filled cells by name."""
+    chunks = [chunk for _, column in zip(names, columns) for chunk in column.chunks]
+    cells = pa.chunked_array(chunks, pa.string()).combine_chunks()
+    filled = cells.is_valid().to_numpy(zero_copy_only=False).reshape(len(names), rows)
+    row_nos, name_nos = np.nonzero(filled.T)
+    offsets = np.searchsorted(row_nos, np.arange(rows + 1)).astype(np.int32)
+    keys = pa.array(names, pa.string()).take(name_nos)
+    return pa.MapArray.from_arrays(offsets, keys, cells.take(name_nos * rows + row_nos))
+
+
 def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, ...], list[dict]]]:
     """Pieces that share a header, in groups that are large enough to be parsed in one go."""
     waiting, size = defaultdict(list), 0
@@ -115,7 +140,7 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, ...
 
 def _full_rows(folder: FileSystem, form: ExportFormat, piece: dict) -> str:
     """The piece's text, with short rows padded, which Arrow would refuse."""
-    content, width = _content(folder, piece), len(piece["header"])
+    content, width = quote_lone_returns(_content(folder, piece)), len(piece["header"])
     if piece["narrowest_row"] < width:
         content = pad_short_records(content, width)
     return content.decode(form.encoding)

@@ -6,10 +6,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homefeed.functions.dates import DATE_FORMS
 from homefeed.functions.expressions import first_match
+from homefeed.operators.columns import rename_columns
+from homefeed.operators.extras import widened
 from homefeed.schema import (
     EXPORT_ORIGIN_TYPES,
-    FEED_TYPES,
+    FEED_ORIGIN_TYPES,
     LISTING,
     METRIC_COLUMNS,
     RECORD_TYPES,
@@ -66,6 +69,7 @@ class ExportFormat:
         headers: the columns that the service calls otherwise, each with its header. They are
             renamed on the way in, and named back in the CSV exports that jobs make of them.
         missing_cells: the cell texts that are read as null.
+        date_forms: how dates are spelled; the first form that fits a cell reads it.
     """
 
     patterns: Mapping[str, str] = field(
@@ -74,6 +78,7 @@ class ExportFormat:
     encoding: str = "ISO-8859-1"
     headers: Mapping[str, str] = field(default_factory=dict)
     missing_cells: Sequence[str] = MISSING_CELLS
+    date_forms: Sequence[str] = DATE_FORMS
 
     def feed_of(self, path: Column | str) -> Column:
         """The feed that a file belongs to; null if it is no export."""
@@ -94,24 +99,8 @@ class ExportFormat:
             names[name] = None
         return list(names)
 
-    def with_service_headers(self, df: DataFrame) -> DataFrame:
-        """The table with its columns called as the service calls them."""
-        parts = (name.partition(".") for name in df.columns)
-        return df.toDF(*(self.headers.get(name, name) + dot + rest for name, dot, rest in parts))
-
-
-def column_names(header_names: Sequence[str]) -> dict[str, str]:
-    """Each header name with the table column that holds its cells; normally the same.
-
-    Spark ignores case in names. So a name that is blank, is taken by an origin column or differs
-    from another only in case gets underscores appended.
-    """
-    taken = {"", *EXPORT_ORIGIN_TYPES, *FEED_TYPES}
-    columns = {}
-    for name in header_names:
-        column = name
-        while column not in RECORD_TYPES and column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        columns[name] = column
-    return columns
+    def as_export(self, records: DataFrame) -> DataFrame:
+        """The records without their origins, and with columns called as the service calls them."""
+        table = widened(records).drop(*FEED_ORIGIN_TYPES, *EXPORT_ORIGIN_TYPES)
+        parts = (name.partition(".") for name in table.columns)
+        return rename_columns(table, [self.headers.get(n, n) + dot + no for n, dot, no in parts])

@@ -17,26 +17,24 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from homefeed.functions.expressions import first_match
 from homefeed.operators.columns import add_absent_columns
+from homefeed.operators.extras import with_inferred_types
 from homefeed.operators.parsing import cast_columns
 from homefeed.operators.windows import GroupWindow
-from homefeed.schema import EXPORT_ORIGIN_TYPES, RECORD_TYPES, as_schema
+from homefeed.schema import EXPORT_ORIGIN_TYPES, EXTRA_CELLS, RECORD_TYPES, as_schema, column_names
 from homefeed.session import MAX_PIECE_BYTES
 from homefeed.sources.csv_pieces import cut_into_pieces
 from homefeed.sources.csv_tasks import CHECKED_PIECE, check_pieces, read_pieces
-from homefeed.sources.export_format import ExportFormat, column_names
+from homefeed.sources.export_format import ExportFormat
 from homefeed.sources.raw_files import list_files
 from homefeed.storage.paths import Location
-from homefeed.storage.scratch import stage_measured
+from homefeed.storage.scratch import stage, stage_measured
 
 log = logging.getLogger(__name__)
 
-# More distinct header names than this mean that files lack their header line.
-MAX_COLUMNS = 5_000
-
 # How much a task reads, with each file counted this much larger for the effort of opening it.
 _MIN_BYTES_PER_TASK = 2**20
 _MAX_BYTES_PER_TASK = 128 * 2**20
@@ -162,17 +160,14 @@ class Exports:
     @cached_property
     def _header_names(self) -> list[Row]:
         """Each ``feed`` with each ``name`` in its headers, by the name's average position."""
-        names = (
+        return (
             self._pieces.where("is_first AND status = 'loaded'")
             .select("feed", F.posexplode("header").alias("position", "name"))
             .groupBy("feed", "name")
             .agg(F.avg("position").alias("position"))
             .orderBy("position", "name")
-            .head(MAX_COLUMNS + 1)
+            .collect()
         )
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"the headers under {self._root} hold over {MAX_COLUMNS} names")
-        return names
 
     def columns(self, feed: str | None = None) -> dict[str, str]:
         """Every name in a sound header, known ones first, with the column that holds its cells."""
@@ -187,14 +182,28 @@ class Exports:
         null. Each action reads the files again, so stage the result to use it more than once.
         """
         columns = self.columns(feed) if names is None else column_names(names)
+        return self._read(feed, columns).drop(EXTRA_CELLS)
+
+    def typed(self, feed: str | None = None) -> DataFrame:
+        """The records with their declared columns typed, and all other cells in ``extra_cells``.
+
+        Without any sound file, an empty table with every declared column.
+        """
+        names = self.columns(feed)
+        typed = cast_columns(self._read(feed, {n: n for n in names if n in RECORD_TYPES}))
+        return typed if names else add_absent_columns(typed, RECORD_TYPES)
+
+    def records(self, feed: str | None = None) -> DataFrame:
+        """:meth:`typed` as a stored table, with a type inferred for each undeclared column."""
+        extras = [name for name in self.columns(feed) if name not in RECORD_TYPES]
+        records = stage(self.typed(feed))
+        return with_inferred_types(records, extras) if extras else records
+
+    def _read(self, feed: str | None, columns: dict[str, str]) -> DataFrame:
         schema = StructType.fromDDL(as_schema(EXPORT_ORIGIN_TYPES))
         for column in columns.values():
             schema.add(column, StringType())
+        schema.add(EXTRA_CELLS, MapType(StringType(), StringType()))
         sound = _of_feed(self._pieces, feed).where("status = 'loaded' AND row_count > 0")
         read = partial(read_pieces, self._root, self.form, columns)
         return self._dealt_out(sound).mapInArrow(read, schema)
-
-    def records(self, feed: str | None = None) -> DataFrame:
-        """The records with declared types. Without any sound file, an empty table of that type."""
-        typed = cast_columns(self.text(feed))
-        return typed if self.columns(feed) else add_absent_columns(typed, RECORD_TYPES)

@@ -5,14 +5,16 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
-from homefeed.schema import FEED_TYPES
+from homefeed.schema import FEED_TYPES, RECORD_TYPES
 
 TABLES = ("listing_feed", "sold_feed", "sold_delta", "export_files", "weekly_rates")
 
@@ -75,6 +77,39 @@ def write_files(root: Path, files: Mapping[str, bytes]) -> str:
     return str(root)
 
 
+def write_data_folder(root: Path, files: Mapping[str, bytes]) -> str:
+    """A data folder with these export files and one week's rate."""
+    root.mkdir(exist_ok=True)
+    archive = {"file_path": list(files), "file_bytes": list(files.values())}
+    weeks = {"observation_date": [date(2024, 3, 7)], "rate_30yr_fixed": [6.0]}
+    pq.write_table(pa.table(archive), root / "export_files.parquet")
+    pq.write_table(pa.table(weeks), root / "weekly_rates.parquet")
+    return str(root)
+
+
+def export_file(*changes: Mapping) -> bytes:
+    """An export of good records with the given changes, by default under distinct keys."""
+    good = {name: GOOD_RECORD.get(name) for name in RECORD_TYPES}
+    records = [good | {"listing_key": f"key{no}", **change} for no, change in enumerate(changes)]
+    text = io.StringIO()
+    writer = csv.DictWriter(text, list({name: None for record in records for name in record}))
+    writer.writeheader()
+    writer.writerows(records)
+    return text.getvalue().encode("ISO-8859-1")
+
+
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The table, and a count of the rows that have been read from it."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
 def csv_records(folder: Path) -> list[dict[str, str]]:
     """A CSV export as a reader other than Spark sees it."""
     records = []
@@ -129,10 +164,20 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _with_plain_durations(table: pa.Table) -> pa.Table:
+    """DuckDB gives intervals in days and nanoseconds, Spark in microseconds."""
+    for place, field in enumerate(table.schema):
+        if pa.types.is_interval(field.type):
+            spans = table[place].to_pylist()
+            plain = [s and timedelta(s.days, microseconds=s.nanoseconds // 1000) for s in spans]
+            table = table.set_column(place, field.name, pa.array(plain, pa.duration("us")))
+    return table
+
+
 def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
     """The same column names, column types and rows as the statement gives in DuckDB."""
     with duckdb_over(data_dir) as connection:
-        expected = connection.sql(statement).to_arrow_table()
+        expected = _with_plain_durations(connection.sql(statement).to_arrow_table())
     actual = df.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

@@ -4,7 +4,8 @@ import pytest
 
 from homefeed import cli
 from homefeed.queries import inputs
-from tests.support import csv_records, write_files
+from homefeed.storage.store import Store
+from tests.support import csv_records, export_file, values, write_files
 
 
 @pytest.fixture(autouse=True)
@@ -22,6 +23,7 @@ def raw_files(spark, data_root):
     ("command", "needs_rates", "leaves"),
     [
         ("check", False, "load_report"),
+        ("dates", False, "date_forms"),
         ("stage", False, "records"),
         ("ingest", False, "current_records"),
         ("profile", True, "sold/boxes"),
@@ -48,6 +50,25 @@ def test_file_names_and_header_style_are_options(tmp_path):
     assert record["ListingKey"] == "1"
 
 
+def test_declared_date_forms_and_exact_durations_reach_the_jobs(spark, raw_files, tmp_path):
+    dates = {
+        "listing_contract_date": "2024-02-01T06:00:01",
+        "purchase_contract_date": "1/2/2024",
+        "close_date": "2024-03-01T10:00:00",
+    }
+    files = dict.fromkeys(["Sold.csv", "Listing.csv"], export_file(dates))
+    options = ["--exports", write_files(tmp_path / "drop", files), "--rates", raw_files[1]]
+    options += ["--date-forms", "yyyy-MM-ddTHH:mm:ss", "d/M/yyyy"]
+    for command in ("sales --exact-durations --strict-dates", "market", "refresh"):
+        cli.main([*command.split(), *options, "--output", f"{tmp_path}/{command.split()[0]}"])
+    (sale,) = csv_records(tmp_path / "sales" / "final")
+    durations = sale["listing_to_contract_days"], sale["contract_to_close_days"]
+    assert durations == ("-0 06:00:01", "29 10:00:00")
+    market = spark.read.parquet(f"{tmp_path}/market/market")
+    for table in (market, Store(spark, f"{tmp_path}/refresh").read("sold_final")):
+        assert values(table, "contract_to_close_days") == [29]
+
+
 def test_a_missing_column_ends_the_run_with_a_plain_message(raw_files, tmp_path):
     drop = write_files(tmp_path / "drop", {"Sold.csv": b"listing_key\n1"})
     with pytest.raises(SystemExit, match="lacks the needed column.*close_price"):

@@ -3,14 +3,18 @@
 import csv
 import io
 import random
+import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from homefeed.operators.extras import widened
 from homefeed.plans import export_audit
+from homefeed.sources import raw_files
 from homefeed.sources.archive import restore_drop_folder
 from homefeed.sources.csv_pieces import ends_inside_quotes
 from homefeed.sources.export_format import CAMEL_CASE_HEADERS, ExportFormat
@@ -20,6 +24,12 @@ from homefeed.sources.raw_files import list_files
 from tests.support import rows, settings, values, write_files
 
 
+def parsed(text):
+    """The rows as the csv module reads them, but for a lone CR, which is text."""
+    rows_read = csv.reader(io.StringIO(re.sub("\r(?!\n)", "\t", text), newline=""))
+    return [[cell.replace("\t", "\r") for cell in row] for row in rows_read if row]
+
+
 @pytest.fixture(params=[16 * 2**20, 9], ids=["whole", "in pieces"])
 def any_piece_size(spark, request):
     with settings(spark, maxPieceBytes=request.param):
@@ -42,6 +52,13 @@ def test_a_wide_tree_is_listed_by_several_tasks(spark, tmp_path):
     assert values(list_files(spark, root, folders_per_task=1), "file_path") == paths
 
 
+def test_a_flat_folder_is_listed_in_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "ENTRIES_PER_BATCH", 10)
+    root = write_files(tmp_path, {f"Sold{number}.csv": b"" for number in range(25)})
+    batches = raw_files._walk(f"file:{root}", 0, [pa.record_batch({"file_path": [""]})])
+    assert list(map(len, batches)) == [10, 10, 5]
+
+
 def test_a_missing_drop_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Exports.under(spark, str(tmp_path / "absent"))
@@ -74,15 +91,21 @@ def test_cells_follow_each_files_own_header(spark, tmp_path, any_piece_size):
         b'Ca\xf1on,1e3,2\r\n" a,""b""\r\nc\\",$5,"NA"',
         "x/Listing2.csv": b"list_price,postal_code,city,view_yn,extra\n3.0,00501,None,TRUE,007\n",
     }
-    records = Exports.under(spark, write_files(tmp_path, files)).records()
+    records = widened(Exports.under(spark, write_files(tmp_path, files)).records())
     shown = ("record_no", "city", "list_price", "`list_price.1`", "postal_code", "view_yn", "extra")
     assert [row[1:] for row in rows(records, "file_path", *shown)] == [
         (1, "Cañon", 1000.0, 2.0, None, None, None),
         (2, ' a,"b"\r\nc\\', None, None, None, None, None),
-        (1, None, 3.0, None, "00501", True, "007"),
+        (1, None, 3.0, None, "00501", True, 7.0),
     ]
 
 
+def test_a_lone_carriage_return_is_text(spark, tmp_path, any_piece_size):
+    root = write_files(tmp_path, {"Sold.csv": b'x,y\r\na\rb,1\r\n"c"\r"d,2\r\r\n3,\r'})
+    read = rows(Exports.under(spark, root).text(), "record_no", "x", "y")
+    assert read == [(1, "a\rb", "1"), (2, 'c\r"d', "2\r"), (3, "3", "\r")]
+
+
 def test_a_large_file_is_cut_between_records(spark, tmp_path):
     draw = random.Random(4)
     records = [
@@ -100,7 +123,7 @@ def test_a_large_file_is_cut_between_records(spark, tmp_path):
 @hypothesis_settings(database=None, derandomize=True, max_examples=500)
 @given(st.text('a,"\n\r', max_size=12))
 def test_open_quotes_are_seen_as_a_csv_parser_sees_them(text):
-    *_, last = csv.reader(io.StringIO(text + "\nend", newline=""))
+    *_, last = parsed(text + "\nend")
     assert ends_inside_quotes(text.encode()) == (last != ["end"])
 
 
@@ -121,8 +144,8 @@ def test_columns_get_the_services_headers_back(spark):
     ours = ["list_price", "list_price.1", "view_yn", "yr_mo", "dom_outlier_flag", "ListAgentAOR"]
     theirs = ["ListPrice", "ListPrice.1", "ViewYN", "YrMo", "dom_outlier_flag", "ListAgentAOR"]
     table = spark.sql("VALUES (1, 2, 3, 4, 5, 6)").toDF(*ours)
-    assert ExportFormat(headers=CAMEL_CASE_HEADERS).with_service_headers(table).columns == theirs
-    assert ExportFormat().with_service_headers(table).columns == ours
+    assert ExportFormat(headers=CAMEL_CASE_HEADERS).as_export(table).columns == theirs
+    assert ExportFormat().as_export(table).columns == ours
 
 
 def test_awkward_header_names_get_columns_of_their_own(spark, tmp_path):
@@ -166,7 +189,7 @@ def test_random_bytes_are_read_as_the_csv_module_reads_them(spark, tmp_path, any
     files = {f"Sold{n}.csv": f"x,y,z\n{body}".encode("ISO-8859-1") for n, body in enumerate(bodies)}
     expected = []
     for name, body in zip(files, bodies):
-        *records, last = filter(None, csv.reader(io.StringIO(body + "\nend", newline="")))
+        records, last = parsed(body), parsed(body + "\nend")[-1]
         if last == ["end"] and all(len(record) <= 3 for record in records):
             for number, record in enumerate(records, start=1):
                 expected.append(("sold", name, number, *[c or None for c in record + ["", ""]][:3]))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from homefeed.functions.cells import as_type, finite, plain_decimal
-from homefeed.functions.dates import as_timestamp, elapsed_days, month_label
+from homefeed.functions.dates import DATE_FORMS, as_timestamp, elapsed_days, month_label
 from homefeed.functions.expressions import as_rows, column, double, first_match
 from homefeed.functions.geo import EARTH_RADIUS_M, haversine_m
 
@@ -55,11 +55,21 @@ def test_any_other_text_is_no_date(spark):
     impossible = impossible_days + year_zero + impossible_times
     unreadable = no_dates + impossible + misspelt_days + misspelt_times + padded
     assert set(evaluate(spark, as_timestamp, unreadable)) == {None}
+    assert set(evaluate(spark, lambda t: as_timestamp(t, DATE_FORMS[::-1]), unreadable)) == {None}
 
 
-def test_other_formats_are_tried_last_and_ignore_daylight_saving(spark):
+def test_a_form_takes_any_other_character_literally(spark):
     def parse(text):
-        return as_timestamp(text, ["dd.MM.yyyy HH:mm"]).cast("string")
+        return as_timestamp(text, ["d MMM 'yyyy", "yyyyMMddTHHmm", "[M]d+yyyy"]).cast("string")
+
+    texts = ["1 Jan '0001", "15821010T2359", "[2]29+2024", "[2]29+2023"]
+    expected = ["0001-01-01 00:00:00", "1582-10-10 23:59:00", "2024-02-29 00:00:00", None]
+    assert evaluate(spark, parse, texts) == expected
+
+
+def test_further_forms_are_tried_in_order_and_ignore_daylight_saving(spark):
+    def parse(text):
+        return as_timestamp(text, [*DATE_FORMS, "dd.MM.yyyy HH:mm"]).cast("string")
 
     texts = ["10.03.2024 02:30", "2024-01-05", "30.02.2024 00:00"]
     assert evaluate(spark, parse, texts) == ["2024-03-10 02:30:00", "2024-01-05 00:00:00", None]

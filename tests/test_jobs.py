@@ -11,18 +11,22 @@ from homefeed.operators.columns import MissingColumnError, union_feeds
 from homefeed.operators.parsing import UnreadableDateError
 from homefeed.plans import cleaning, dashboards, incremental, refresh
 from homefeed.plans.market import run_market, run_market_on_exports
+from homefeed.plans.profiling import run_rate_enrichment
 from homefeed.plans.validation import run_date_check, run_quarantine
 from homefeed.queries import files, inputs, jobs, profiling, sql
 from homefeed.sources.tables import read_feed
 from homefeed.storage.store import Store
 from tests.support import (
     assert_matches_sql,
+    counting_reads,
     csv_records,
     duckdb_over,
+    export_file,
     feed,
     plan_of,
     rows,
     values,
+    write_data_folder,
     write_files,
 )
 
@@ -116,6 +120,75 @@ def test_the_listing_export_has_no_repeated_columns(spark, data_dir, tmp_path):
     assert not any("." in name for name in csv_records(tmp_path / "clean" / "final")[0])
 
 
+def test_csv_exports_have_no_origin_columns(spark, data_dir, tmp_path):
+    folder = write_data_folder(tmp_path / "data", {"Sold.csv": export_file({})})
+    jobs.consolidate_sold_exports(spark, folder, f"{tmp_path}/raw")
+    jobs.sold_final_from_exports(spark, folder, f"{tmp_path}/raw")
+    dashboards.SALES_FLAGGED.run(feed(spark, {}), inputs.rates(spark, data_dir), f"{tmp_path}/feed")
+    origins = {"feed", "file_path", "record_no", "feed_pos", "source_file", "export_month"}
+    for export in ("raw/residential", "raw/final", "feed/final"):
+        (record,) = csv_records(tmp_path / export)
+        assert "listing_key" in record and not {*origins, "extra_cells"} & record.keys()
+
+
+def test_the_sales_job_scans_its_feed_twice(spark, data_dir, tmp_path):
+    records, read = counting_reads(feed(spark, {}, {"close_date": "TBD"}, {"property_type": None}))
+    dashboards.SALES_FLAGGED.run(records, inputs.rates(spark, data_dir), str(tmp_path))
+    assert read.value == 2 * 3
+    assert rows(table(spark, tmp_path / "unmatched_rates")) == [(2, 1)]
+
+
+def test_enriched_feeds_keep_their_date_text(spark, data_dir, tmp_path):
+    sales = feed(spark, {"close_date": "3/1/2024", "listing_contract_date": "TBD"})
+    enriched = run_rate_enrichment({"sold": sales}, inputs.rates(spark, data_dir), str(tmp_path))
+    assert rows(enriched, *sales.columns) == rows(sales)
+    assert values(enriched, "year_month") == [date(2024, 3, 1)]
+
+
+def test_undeclared_columns_are_published_with_inferred_types(spark, tmp_path):
+    sold = export_file(
+        {"stories": "3", "gated": "TRUE", "City": "x", "year": "soon", "blank": "NA"},
+        {"stories": "3.0", "gated": "false", "Month": "5"},
+    )
+    listings = export_file({"listing_key": "other", "stories": "two"})
+    folder = write_data_folder(tmp_path, {"Sold.csv": sold, "Listing.csv": listings})
+    assert rows(jobs.publish_extra_columns(spark, folder)) == [
+        ("listing_final", "stories", "string", 1, 1, None, None),
+        ("market", "City", "string", 1, 1, None, None),
+        ("market", "Month", "double", 1, 1, 5.0, 5.0),
+        ("market", "blank", "double", 0, 0, None, None),
+        ("market", "gated", "boolean", 2, 2, None, None),
+        ("market", "stories", "string", 3, 3, None, None),
+        ("market", "year", "string", 1, 1, None, None),
+        ("sold_final", "City", "string", 1, 1, None, None),
+        ("sold_final", "Month", "double", 1, 1, 5.0, 5.0),
+        ("sold_final", "gated", "boolean", 2, 2, None, None),
+        ("sold_final", "stories", "double", 2, 1, 3.0, 3.0),
+    ]
+
+
+def test_a_header_of_any_width_loads(spark, tmp_path):
+    wide = ",".join(f"c{number}" for number in range(5_001)).encode()
+    folder = write_data_folder(tmp_path, {"Sold1.csv": export_file({"c9": 1}), "Sold2.csv": wide})
+    assert values(jobs.market_from_exports(spark, folder, f"{tmp_path}/out"), "ppsf") == [490.0]
+    assert rows(table(spark, tmp_path / "out" / "market"), "c9", "c5000") == [(1.0, None)]
+
+
+@pytest.mark.parametrize(
+    ("exports", "expected"),
+    [
+        ([b"property_type,list_price,living_area\nResidential,5000,10"], [500.0]),
+        ([b"property_type,list_price,living_area\nResidential,5000,10", b"close_price"], [None]),
+        ([b"listing_key,property_type,list_price\n1,Residential,5000"], []),
+        ([b"listing_key\n1"], []),
+    ],
+    ids=["no close price", "close price in another file", "no living area", "only a key"],
+)
+def test_the_market_query_copes_with_columns_that_no_file_has(spark, tmp_path, exports, expected):
+    folder = write_data_folder(tmp_path, {f"Sold{n}.csv": file for n, file in enumerate(exports)})
+    assert values(jobs.market_from_exports(spark, folder), "ppsf") == expected
+
+
 def test_a_job_stops_before_any_output_if_a_column_is_missing(spark, data_dir, tmp_path):
     records = feed(spark, {}).drop("original_list_price")
     with pytest.raises(MissingColumnError, match="original_list_price"):
@@ -182,21 +255,21 @@ def test_the_profile_delivers_all_its_charts(spark, data_dir, tmp_path):
 
 
 def test_a_stopped_refresh_resumes_without_redoing_tables(spark, data_dir, tmp_path, monkeypatch):
-    sources = inputs.drop_folder(spark, data_dir), inputs.rate_file(spark, data_dir)
     output = str(tmp_path)
+    run = partial(jobs.monthly_refresh_run, spark, data_dir, output)
 
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(refresh, "market_table", stop)
-        refresh.run_refresh(spark, *sources, output)
+        run()
     stopped = Store(spark, output)
     assert "market" not in stopped
 
-    manifest = rows(refresh.run_refresh(spark, *sources, output))
+    manifest = rows(run())
     assert Store(spark, output).version == stopped.version + 1
-    assert rows(refresh.run_refresh(spark, *sources, output)) == manifest
+    assert rows(run()) == manifest
     assert Store(spark, output).version == stopped.version + 1
     assert rows(jobs.monthly_refresh_run(spark, data_dir)) == manifest
 

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -11,7 +12,8 @@ from homefeed.operators.completeness import completeness_by, drop_sparse_columns
 from homefeed.operators.distributions import Distributions, describe_numeric
 from homefeed.operators.outliers import flag_outliers, iqr_fences, outlier_impact, trim_outliers
 from homefeed.operators.trimming import trim_until_stable
-from tests.support import assert_same_rows, feed, rows, values
+from homefeed.queries import profiling
+from tests.support import assert_same_rows, counting_reads, feed, rows, values
 
 
 def numbers(spark, **columns):
@@ -86,6 +88,26 @@ def test_density_curves_match_the_sum_over_all_values(spark):
         assert np.allclose(curve.scaled_count, curve.density * len(sample) * np.ptp(sample) / 50)
 
 
+def test_the_density_query_matches_the_sum_over_a_feeds_values(spark, data_dir):
+    curves = profiling.density_curves(spark, data_dir).toPandas().sort_values("point_no")
+    assert len(curves) == 2 * 9 * 200
+    for (feed, name), curve in curves.groupby(["feed", "column_name"]):
+        records = pd.read_parquet(f"{data_dir}/{feed}_feed.parquet")
+        sample = records[name][records.property_type == "Residential"].dropna().to_numpy()
+        width = sample.std(ddof=1) * len(sample) ** -0.2
+        offsets = (np.linspace(sample.min(), sample.max(), 200)[:, None] - sample) / width
+        true = np.exp(-(offsets**2) / 2).mean(axis=1) / (width * math.sqrt(2 * math.pi))
+        assert np.abs(curve.density - true).max() <= 3e-4 * true.max()
+
+
+def test_all_charts_share_one_scan(spark):
+    df, read = counting_reads(numbers(spark, x=[1, 2, 2, 10], y=[1, 2, 3, None]))
+    charts = Distributions(df, ["x", "y"])
+    for table in (charts.histograms(), charts.density_curves(), charts.box_summary()):
+        table.collect()
+    assert read.value == 4
+
+
 def test_a_missing_value_is_an_outlier_unless_told_otherwise(spark):
     df = numbers(spark, x=[1, 2, 3, 10, None])
     fences = iqr_fences(df, ["x"])
@@ -98,7 +120,7 @@ def test_a_missing_value_is_an_outlier_unless_told_otherwise(spark):
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
     df = numbers(spark, x=[-1, 2, 3, 4, 7.001])
-    assert values(trim_outliers(df, "x"), "x") == [-1, 2, 3, 4]
+    assert values(trim_outliers(df, iqr_fences(df, ["x"])), "x") == [-1, 2, 3, 4]
 
 
 def trim_by_brute_force(prices):
