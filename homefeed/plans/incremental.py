@@ -32,7 +32,7 @@ def _newest_sales(records: DataFrame) -> DataFrame:
 def load_current_sales(store: Store, feed: DataFrame) -> None:
     """Start the table of current sales afresh: each residential key's newest record."""
     loaded = _newest_sales(feed).withColumns({"merge_no": F.lit(0), "merge_action": F.lit("kept")})
-    store.replace_months(CURRENT_SALES, loaded, "export_month")
+    store.replace(CURRENT_SALES, loaded, "export_month")
     store.commit(merged_deltas=[])
 
 
@@ -60,7 +60,7 @@ def merge_sales_delta(store: Store, delta: DataFrame) -> None:
     )
     months = distinct_months("export_month", replaced, incoming)
     staying = store.read(CURRENT_SALES, months).join(keys, KEY, "left_anti")
-    store.replace_months(CURRENT_SALES, union_by_name([staying, arrivals]), "export_month", months)
+    store.replace(CURRENT_SALES, union_by_name([staying, arrivals]), "export_month", months)
     store.commit(merged_deltas=[*merged, identity])
 
 
@@ -79,11 +79,11 @@ def _counted_sales(records: DataFrame) -> DataFrame:
 
 def _restate(store: Store, sales: DataFrame, months: list[date] | None = None) -> None:
     """Store the sales of some months, by default all, together with their summary."""
-    store.replace_months(COUNTED_SALES, sales, "year_month", months)
+    store.replace(COUNTED_SALES, sales, "year_month", months)
     measures = {"sale_count": count(), "median_close_price": median("close_price")}
     stored = store.read(COUNTED_SALES, months)
     summary = summarize(stored, [COUNTY, "year_month"], measures)
-    store.replace_months(MONTHLY_SUMMARY, summary, "year_month", months)
+    store.replace(MONTHLY_SUMMARY, summary, "year_month", months)
     store.commit()
 
 

@@ -6,18 +6,25 @@ midway leaves the previous version whole.
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 from threading import Lock
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homefeed.storage.paths import Location, without_wildcards
 
+# What names a partition: a month, or the number of a bucket of keys.
+Label = date | int | str
+
+_LABEL = "partition_label"
+
 
 class Store:
     """The tables in one folder, as of the latest commit. One job may write to it at a time.
@@ -48,51 +55,48 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, months: Collection[date] | None = None) -> DataFrame:
-        """A table, or only some months of one written by :meth:`replace_months`."""
+    def read(self, name: str, labels: Collection[Label] | None = None) -> DataFrame:
+        """A table, or only some partitions of one that was written in partitions."""
         parts = self._tables[name]["parts"]
-        if months is not None:
-            wanted = {month.isoformat() for month in months}
-            parts = [part for part in parts if part["month"] in wanted]
+        if labels is not None:
+            wanted = set(map(str, labels))
+            parts = [part for part in parts if part["label"] in wanted]
         return self._scan(name, parts)
 
-    def part_sizes(self, name: str) -> list[int]:
-        """The rows written by the last :meth:`replace` and by each :meth:`append` since."""
-        return [part["rows"] for part in self._tables[name]["parts"]]
-
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Make ``df`` the whole content of a table, with its schema."""
-        part = self._write(name, df)
-        self._tables[name] = {"schema": df.schema.jsonValue(), "parts": [part]}
+    def part_sizes(self, name: str) -> dict[str | None, list[int]]:
+        """Per partition, the rows of each write since it was last replaced, that one included.
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows, and return a scan of just those."""
-        part = self._write(name, df)
-        self._widened(name, df)["parts"].append(part)
-        return self._scan(name, [part])
-
-    def replace_months(
-        self, name: str, df: DataFrame, month: str, months: Collection[date] | None = None
+        A write to several partitions counts as if it had given each the same share.
+        """
+        sizes = defaultdict(list)
+        for part in self._tables[name]["parts"]:
+            sizes[part["label"]].append(part["rows"])
+        return sizes
+
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        by: Column | str | None = None,
+        labels: Collection[Label] | None = None,
     ) -> None:
-        """Make ``df`` the content of some months of a table, or by default of all of them.
+        """Make ``df`` the content of a table, partitioned ``by`` a column's values if one is given.
 
-        The table is partitioned by the date column ``month``. A listed month that has no row in
-        ``df`` becomes empty, and the files of the other months stay as they are.
+        With ``labels`` only those partitions are replaced. A listed one that has no row in ``df``
+        becomes empty, and the files of the others stay as they are.
         """
-        folder = f"{name}/{uuid.uuid4().hex}"
-        written = self._root.child(folder)
-        by_month = df.withColumn("month_folder", F.col(month)).hint("rebalance", "month_folder")
-        by_month.write.partitionBy("month_folder").parquet(written.uri)
-        parts = [
-            {"folder": f"{folder}/{entry}", "month": entry.removeprefix("month_folder=")}
-            for entry in written.names()
-            if entry.startswith("month_folder=")
-        ]
-        table = self._widened(name, df)
-        if months is not None:
-            replaced = {month.isoformat() for month in months}
-            parts += [part for part in table["parts"] if part["month"] not in replaced]
-        table["parts"] = parts
+        parts = self._write(name, df, by)
+        if labels is None:
+            self._tables[name] = {"schema": df.schema.jsonValue(), "parts": parts}
+            return
+        table, replaced = self._widened(name, df), set(map(str, labels))
+        table["parts"] = parts + [part for part in table["parts"] if part["label"] not in replaced]
+
+    def append(self, name: str, df: DataFrame, by: Column | str | None = None) -> DataFrame:
+        """Add rows, and return a scan of just those."""
+        parts = self._write(name, df, by)
+        self._widened(name, df)["parts"] += parts
+        return self._scan(name, parts)
 
     def commit(self, **marks: str | int | list) -> None:
         """Publish every change made so far, together with the marks, in one step."""
@@ -120,11 +124,22 @@ class Store:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, name: str, df: DataFrame) -> dict:
+    def _write(self, name: str, df: DataFrame, by: Column | str | None) -> list[dict]:
         folder = f"{name}/{uuid.uuid4().hex}"
-        counted = Observation()
-        df.observe(counted, F.count("*").alias("rows")).write.parquet(f"{self._root.uri}/{folder}")
-        return {"folder": folder, **counted.get}
+        written, counted = self._root.child(folder), Observation()
+        rows = F.count("*").alias("rows")
+        if by is None:
+            df.observe(counted, rows).write.parquet(written.uri)
+            return [{"folder": folder, "label": None, **counted.get}]
+        labelled = df.withColumn(_LABEL, F.col(by) if isinstance(by, str) else by)
+        writer = labelled.hint("rebalance", _LABEL).observe(counted, rows).write
+        writer.partitionBy(_LABEL).parquet(written.uri)
+        entries = [entry for entry in written.names() if entry.startswith(f"{_LABEL}=")]
+        share = math.ceil(counted.get["rows"] / len(entries)) if entries else 0
+        return [
+            {"folder": f"{folder}/{entry}", "label": entry.partition("=")[2], "rows": share}
+            for entry in entries
+        ]
 
     def _widened(self, name: str, df: DataFrame) -> dict:
         """The table's entry, with the columns of ``df`` added. Older files read them as null."""

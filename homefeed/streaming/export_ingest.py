@@ -1,5 +1,8 @@
 """Watching a drop folder, and keeping each feed's current records up to date as files land.
 
+Spark's file stream passes over empty files and folders such as ``_resent``, and remembers every
+path in one JVM. So the stream here is only a clock, and on each tick tasks list the folder tree.
+
 A ledger of the files read is committed together with their records, so no file counts twice.
 Files must land whole: write them under another name or elsewhere, and move them in.
 """
@@ -10,23 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homefeed.operators.columns import add_absent_columns, drop_suffix_columns
+from homefeed.operators.columns import add_absent_columns
 from homefeed.operators.dedup import keep_last_counted
+from homefeed.operators.extras import (
+    drop_second_copies,
+    extra_types,
+    widened,
+    with_extra_types,
+    with_inferred_types,
+)
 from homefeed.plans.cleaning import keyed_residential
 from homefeed.schema import KEY, RECORD_TYPES
-from homefeed.session import side_by_side, temporary_setting
+from homefeed.session import side_by_side
 from homefeed.sources.export_format import ExportFormat
 from homefeed.sources.exports import Exports, discover_exports
-from homefeed.storage.paths import Location, without_wildcards
-from homefeed.storage.scratch import scratch_scope, stage_counted
+from homefeed.storage.scratch import scratch_path, scratch_scope, stage_counted
 from homefeed.storage.store import Store
-from homefeed.streaming.runner import KeyedTable, start_updating
+from homefeed.streaming.runner import KeyedTable, resumable
 
 CURRENT_RECORDS = KeyedTable("current_records", ["feed", KEY], keep_last_counted)
 # A file enters the ledger only once, so there is nothing to merge.
 LEDGER = KeyedTable("files", ["file_path"], merge=lambda files, _keys: files)
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# The listing is hashed into this many sections, whose checksums are kept from tick to tick. Like
+# the number of the ledger's buckets it is a power of two, so a section lies in few of them.
+_SECTIONS = 1024
 
 
 @dataclass(frozen=True)
@@ -38,64 +49,62 @@ class ExportIngest:
     output: str
     form: ExportFormat = ExportFormat()
 
-    def start(self, every: str | None = None, files_per_batch: int = 100_000) -> StreamingQuery:
-        """Take in the files as they land. The stream carries only their names and sizes."""
-        root = Location(self.spark, self.export_dir).uri
-        file_path = F.substr("path", F.lit(len(f"{root}/") + 1))
-        landed = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-            # By default Spark ignores a file that is dated over a week before the newest one.
-            .option("maxFileAge", "36500d")
-            .load(without_wildcards(root))
-            .select(file_path.alias("file_path"), F.col("length").alias("size_bytes"))
-            .withColumn("feed", self.form.feed_of("file_path"))
-            .where("feed IS NOT NULL")
-        )
-        return start_updating(landed, self.output, self._take_in, every)
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Take in what has landed: once or, given an interval, until the query is stopped.
+
+        The ledger alone says where to resume, so the clock starts anew each time.
+        """
+        clock = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        ticking = resumable(clock, scratch_path(self.spark, "clock"), every)
+        return ticking.foreachBatch(lambda _tick, _number: self.sweep()).start()
 
     def run(self, every: str | None = None) -> None:
-        """Take in what has landed and return or, given an interval, keep watching."""
-        # Spark would look up the files of a batch with one task each, which outlasts reading them.
-        tasks = self.spark.sparkContext.defaultParallelism
-        with temporary_setting(self.spark, _LISTING_TASKS, tasks):
-            self.start(every).awaitTermination()
+        """:meth:`start`, and wait for the end."""
+        self.start(every).awaitTermination()
 
     def sweep(self) -> None:
-        """Take in what Spark's file stream passes over: zero-byte files and ``_`` folders.
+        """One batch: find the new files, and commit their records.
 
-        Call it while the stream is not running.
+        Only files in a section of the listing that has changed are looked up in the ledger.
         """
         store = Store(self.spark, self.output)
         with scratch_scope(self.spark):
-            if self._take_in(store, discover_exports(self.spark, self.export_dir, self.form)):
-                store.commit()
+            files = discover_exports(self.spark, self.export_dir, self.form)
+            path_hash = F.xxhash64("file_path")
+            section = F.pmod(path_hash, _SECTIONS)
+            checksums = [0] * _SECTIONS
+            for number, checksum in files.groupBy(section).agg(F.bit_xor(path_hash)).collect():
+                checksums[number] = checksum
+            before = store.marks.get("listing", [0] * _SECTIONS)
+            changed = [n for n in range(_SECTIONS) if checksums[n] != before[n]]
+            if changed or LEDGER.name not in store:
+                self._take_in(store, files.where(section.isin(changed)))
+                store.commit(listing=checksums)
 
     def current_records(self) -> DataFrame:
         """Per feed and key: the last residential record by path and position, not by arrival."""
-        return CURRENT_RECORDS.read(Store(self.spark, self.output))
+        store = Store(self.spark, self.output)
+        types = extra_types(with_inferred_types(store.read(CURRENT_RECORDS.name)))
+        return widened(drop_second_copies(with_extra_types(CURRENT_RECORDS.read(store), types)))
 
     def files(self) -> DataFrame:
         """Every file taken in so far, with its ``status``: loaded, or why it is broken."""
         return LEDGER.read(Store(self.spark, self.output))
 
-    def _take_in(self, store: Store, files: DataFrame) -> bool:
-        """Read those of the files that are not in the ledger; tell whether anything changed."""
+    def _take_in(self, store: Store, files: DataFrame) -> None:
+        """Read those of the files that are not in the ledger."""
         is_first_batch = LEDGER.name not in store
         if not is_first_batch:
-            files = files.join(LEDGER.read(store), "file_path", "left_anti")
+            files = files.join(LEDGER.read(store, among=files), "file_path", "left_anti")
         files, new_count = stage_counted(files)
         if not (new_count or is_first_batch):
-            return False
+            return
         exports = Exports(files, self.export_dir, self.form)
         updates = [lambda: LEDGER.upsert(store, exports.files().drop("header"))]
         if exports.loaded_count or is_first_batch:
             updates.append(lambda: CURRENT_RECORDS.upsert(store, _keyed_records(exports)))
         side_by_side(store.spark, *updates)
-        return True
 
 
 def _keyed_records(exports: Exports) -> DataFrame:
-    records = add_absent_columns(drop_suffix_columns(exports.records()), RECORD_TYPES)
-    return keyed_residential(records)
+    return keyed_residential(add_absent_columns(exports.typed(), RECORD_TYPES))

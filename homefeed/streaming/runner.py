@@ -1,19 +1,22 @@
 """What the streaming jobs share: file sources, and batches that take effect exactly once."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from homefeed.operators.columns import nan_as_null
 from homefeed.operators.dedup import keep_last
 from homefeed.schema import FEED_TYPES, as_schema
+from homefeed.session import MAX_GROUP_ROWS
 from homefeed.storage.paths import without_wildcards
 from homefeed.storage.scratch import scratch_scope
 from homefeed.storage.store import Store
 
-# A keyed table is rewritten after no fewer and no more than this many batches of changes.
+# A bucket of keys is rewritten after no fewer and no more than this many batches of changes.
 MIN_PENDING_BATCHES = 4
 MAX_PENDING_BATCHES = 32
 
@@ -67,8 +70,11 @@ def start_updating(
 class KeyedTable:
     """A stored table of each key's newest record.
 
-    Rewriting it for every batch would cost as much as the table is large. So a batch is stored as
-    changes that readers merge in, and the table is rewritten once the changes have outgrown it.
+    Reading or rewriting it for every batch would cost as much as the table is large. So it is kept
+    in buckets of keys that fit one task, and a batch touches only those of its own keys. There it
+    is stored as changes that readers merge in, and a bucket is rewritten once they have outgrown
+    it. Only when the table has at least doubled is it dealt into new buckets, a power of two.
+
     ``merge`` reduces records to one per key, and must give the same result in any order.
     """
 
@@ -78,15 +84,35 @@ class KeyedTable:
 
     def upsert(self, store: Store, records: DataFrame) -> None:
         """Insert new keys and replace older records; a record that is itself older is ignored."""
-        store.append(self.name, self.merge(records, self.keys))
-        settled, *pending = store.part_sizes(self.name)
-        if len(pending) >= (MIN_PENDING_BATCHES if sum(pending) > settled else MAX_PENDING_BATCHES):
-            store.replace(self.name, self.read(store))
+        store.append(self.name, self.merge(records, self.keys), self._bucket(store))
+        sizes = store.part_sizes(self.name)
+        needed = sum(map(sum, sizes.values())) / MAX_GROUP_ROWS.get(store.spark)
+        if needed > self._bucket_count(store):
+            store.marks[f"{self.name}_buckets"] = 2 ** math.ceil(math.log2(needed) + 1)
+            store.replace(self.name, self.read(store), self._bucket(store))
+        elif due := [bucket for bucket, own in sizes.items() if _is_outgrown(*own)]:
+            due = due if self._bucket_count(store) > 1 else None
+            merged = self.merge(store.read(self.name, due), self.keys)
+            store.replace(self.name, merged, self._bucket(store), due)
 
     def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
-        """One row per key, or per non-null key that also occurs in ``among``."""
-        rows = store.read(self.name)
+        """One row per key, or per non-null key that also occurs in the stored table ``among``."""
+        touched = None
+        if among is not None and self._bucket_count(store) > 1:
+            touched = [row[0] for row in among.select(self._bucket(store)).distinct().collect()]
+        rows = store.read(self.name, touched)
         if among is not None:
             rows = rows.join(among.select(*self.keys), list(self.keys), "left_semi")
-        is_merged = len(store.part_sizes(self.name)) == 1
+        is_merged = all(len(own) == 1 for own in store.part_sizes(self.name).values())
         return rows if is_merged else self.merge(rows, self.keys)
+
+    def _bucket_count(self, store: Store) -> int:
+        return store.marks.get(f"{self.name}_buckets", 1)
+
+    def _bucket(self, store: Store) -> Column | None:
+        count = self._bucket_count(store)
+        return F.pmod(F.xxhash64(*self.keys), count) if count > 1 else None
+
+
+def _is_outgrown(settled: int, *pending: int) -> bool:
+    return len(pending) >= (MIN_PENDING_BATCHES if sum(pending) > settled else MAX_PENDING_BATCHES)

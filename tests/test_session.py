@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 
 from homefeed.session import concurrently, temporary_setting, tune_for_wide_rows
+from homefeed.sources.tables import read_table
 from homefeed.storage.outputs import write_csv
 from homefeed.storage.scratch import stage_counted
 from homefeed.storage.store import Store
@@ -21,6 +22,13 @@ def test_tuning_leaves_a_sessions_own_value_alone(spark):
     assert tune_for_wide_rows(other).conf.get(MAX_FIELDS) == "100"
 
 
+def test_reading_a_table_leaves_the_session_as_it_is(spark, data_dir):
+    other = spark.newSession()
+    before = other.conf.getAll
+    read_table(other, data_dir, "sold_feed")
+    assert other.conf.getAll == before
+
+
 def test_a_temporary_setting_is_undone_even_after_an_error(spark):
     with pytest.raises(InterruptedError), temporary_setting(spark, "spark.homefeed.probe", 1):
         raise InterruptedError
@@ -65,4 +73,4 @@ def test_a_task_that_runs_again_is_published_once(spark, lost_once, tmp_path):
     assert sorted(int(row["id"]) for row in csv_records(tmp_path / "export")) == list(range(100))
     store = Store(spark, str(tmp_path / "store"))
     assert values(store.append("numbers", lost_once), "id") == list(range(100))
-    assert store.part_sizes("numbers") == [100]
+    assert store.part_sizes("numbers") == {None: [100]}

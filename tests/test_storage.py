@@ -10,7 +10,7 @@ import pytest
 
 from homefeed.session import side_by_side
 from homefeed.storage.outputs import read_csv, write_csv, write_table
-from homefeed.storage.scratch import scratch_scope, shared_folder, stage
+from homefeed.storage.scratch import scratch_passes, scratch_scope, shared_folder, stage
 from homefeed.storage.store import Store
 from tests.support import csv_records, rows, values
 
@@ -73,6 +73,18 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert exists(outside) and not any(map(exists, inside))
 
 
+def test_a_loop_holds_two_passes_and_what_is_to_last(spark):
+    with scratch_passes(spark) as passes:
+        staged = []
+        for _ in range(3):
+            passes.begin()
+            staged.append(stage(spark.range(1)))
+        with passes.lasting():
+            result = stage(staged[-1])
+        assert list(map(exists, staged)) == [False, True, True]
+    assert exists(result) and not any(map(exists, staged))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
@@ -101,10 +113,10 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
 def test_replacing_months_leaves_the_files_of_other_months_alone(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     months = spark.range(1, 4).selectExpr("make_date(2024, int(id), 1) AS month", "'old' AS text")
-    store.replace_months("table", months, "month")
+    store.replace("table", months, "month")
     january_files = store.read("table", [JANUARY]).inputFiles()
     update = spark.sql(f"SELECT DATE '{FEBRUARY}' AS month, 5 AS added")
-    store.replace_months("table", update, "month", [FEBRUARY, MARCH])
+    store.replace("table", update, "month", [FEBRUARY, MARCH])
     assert rows(store.read("table")) == [(JANUARY, "old", None), (FEBRUARY, None, 5)]
     assert store.read("table", [JANUARY]).inputFiles() == january_files
     assert store.read("table", [MARCH]).isEmpty()

@@ -1,5 +1,6 @@
 """The streaming jobs give the same tables whatever the batches, their order and the restarts."""
 
+import time
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -8,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from homefeed.queries.inputs import rates
 from homefeed.storage.store import Store
-from homefeed.streaming import quality
+from homefeed.streaming import quality, runner
 from homefeed.streaming.export_ingest import ExportIngest
 from homefeed.streaming.market import current_market, start_market_upsert
 from homefeed.streaming.monthly_sales import monthly_sales, update_totals
 from homefeed.streaming.runner import KeyedTable, read_feed_stream, start_updating
-from tests.support import feed, feed_table, rows, values, write_files
+from tests.support import feed, feed_table, rows, settings, values, write_files
 
 
 def land(folder, *changes):
@@ -104,10 +105,50 @@ def test_a_keyed_table_is_compacted_without_changing(spark, tmp_path):
     store, newest = Store(spark, str(tmp_path)), KeyedTable("newest", ["listing_key"])
     for place in (3, 9, 1, 4, 2, 0):
         newest.upsert(store, spark.sql(f"SELECT 'key' AS listing_key, {place} AS feed_pos"))
-    assert len(store.part_sizes("newest")) == 2
+    assert store.part_sizes("newest") == {None: [1, 1]}
     assert rows(newest.read(store)) == [("key", 9)]
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_PENDING_BATCHES", 2)
+    store, newest = Store(spark, str(tmp_path)), KeyedTable("newest", ["listing_key"])
+    records = spark.range(200).selectExpr("string(id) AS listing_key", "0 AS feed_pos")
+    batch = records.where("listing_key = '7'")
+    with settings(spark, maxGroupRows=50):
+        newest.upsert(store, records)
+        files = set(store.read("newest").inputFiles())
+        touched = set(newest.read(store, among=batch).inputFiles())
+        for place in (2, 1):
+            newest.upsert(store, batch.selectExpr("listing_key", f"{place} AS feed_pos"))
+    assert (len(files), len(touched)) == (8, 1)
+    assert files - set(store.read("newest").inputFiles()) == touched
+    assert rows(newest.read(store)) == sorted((f"{n}", 2 * (n == 7)) for n in range(200))
+
+
+def test_a_running_ingest_takes_hidden_folders_and_records_empty_files(spark, tmp_path):
+    # Files made up for the test.
+    header, output = b"listing_key,property_type\n", str(tmp_path / "out")
+    drop = write_files(tmp_path / "drop", {"a/Sold1.csv": header + b"1,Residential"})
+    ingest = ExportIngest(spark, drop, output)
+
+    def wait_for(file_count):
+        deadline = time.monotonic() + 180
+        while not (Store(spark, output).version and ingest.files().count() == file_count):
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+    query = ingest.start(every="1 second")
+    try:
+        wait_for(1)
+        write_files(tmp_path / "_resent", {"Sold2.csv": header + b"2,Residential"})
+        (tmp_path / "_resent").rename(tmp_path / "drop" / "_resent")
+        write_files(tmp_path / "drop", {"a/Sold3.csv": b""})
+        wait_for(3)
+    finally:
+        query.stop()
+    assert values(ingest.files(), "status") == ["empty", "loaded", "loaded"]
+    assert rows(ingest.current_records(), "listing_key", "version_count") == [("1", 1), ("2", 1)]
+
+
 def test_ingest_takes_late_files_new_layouts_and_broken_files(spark, tmp_path):
     # Files made up for the test.
     header = b"listing_key,property_type,list_price"
