@@ -12,9 +12,10 @@ from homefeed.operators.parsing import parse_dates
 from homefeed.operators.segments import Segments
 from homefeed.operators.skew import HotGroups
 from homefeed.operators.summaries import count, count_true, mean, median
+from homefeed.operators.survival import waiting_curves
 from homefeed.operators.windows import GroupWindow
 from homefeed.plans.cleaning import keyed_residential
-from homefeed.schema import CLOSED, COUNTY, KEY, LISTED
+from homefeed.schema import CLOSED, CONTRACTED, COUNTY, KEY, LISTED, SOLD
 from homefeed.storage.scratch import stage_counted
 
 LISTING_COHORTS = Segments(
@@ -170,3 +171,13 @@ def listing_chains(market: DataFrame) -> DataFrame:
         listing_count=F.count("*"),
         total_days_on_market=F.sum("days"),
     ).drop("home", "days")
+
+
+def offer_curves(market: DataFrame) -> DataFrame:
+    """Each county's curve of the time to an offer. A listing without one counts while it lasted."""
+    days = F.col("days_on_market")
+    timed = market.where(F.isnotnull(COUNTY) & (days >= 0) & (days < 2.0**63))
+    has_offer = (F.col("feed") == SOLD) | F.isnotnull(CONTRACTED)
+    by_day = timed.withColumn("market_day", F.floor(days))
+    curves = waiting_curves(by_day, [COUNTY], "market_day", has_offer)
+    return curves.withColumnRenamed("event_count", "offer_count")

@@ -10,6 +10,7 @@ from homefeed.operators.metrics import with_month_key
 from homefeed.operators.parsing import parse_dates_counting
 from homefeed.plans.cleaning import LISTINGS, SALES, Cleaning
 from homefeed.plans.profiling import for_each_feed
+from homefeed.plans.repairs import run_coordinate_repair, run_label_standardization
 from homefeed.plans.validation import run_date_check, run_quarantine
 from homefeed.queries.inputs import newest_records, output_folder
 from homefeed.schema import CLOSED, CONTRACTED, KEY, LISTED, LISTING, SOLD
@@ -112,3 +113,19 @@ def sold_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
 def listing_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every listing record that cleaning removes, under the first rule it breaks."""
     return _rejects(LISTINGS, spark, data_dir, output)
+
+
+def repair_coordinates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Place the records that cleaning would drop for their coordinates, and say how."""
+    located = run_coordinate_repair(read_feeds(spark, data_dir), output_folder(spark, output))
+    return located.where(present("repair")).selectExpr(
+        "feed", KEY, "repair", "repaired_latitude AS latitude", "repaired_longitude AS longitude"
+    )
+
+
+def standardize_segment_labels(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Give one spelling to the offices, places and subtypes that are written in several ways."""
+    feeds = read_feeds(spark, data_dir, keep_nan=True)
+    return run_label_standardization(feeds, output_folder(spark, output))

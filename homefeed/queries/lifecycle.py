@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homefeed.operators.metrics import DURATIONS, with_durations
 from homefeed.plans import lifecycle
-from homefeed.queries.inputs import market, newest_records, output_folder
-from homefeed.schema import LISTING, SOLD
+from homefeed.queries.inputs import clean_sales, market, newest_records, output_folder
+from homefeed.schema import CLOSED, CONTRACTED, KEY, LISTED, LISTING, SOLD
 from homefeed.sources.tables import read_feed
 from homefeed.storage.outputs import write_table
 
@@ -37,3 +38,15 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_listing_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the listings of one home by parcel or address, for its true time on the market."""
     return lifecycle.listing_chains(market(spark, data_dir))
+
+
+def sale_durations_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean sale's time to an offer and time in escrow, as signed intervals to the second."""
+    sales = with_durations(clean_sales(spark, data_dir), as_interval=True)
+    intervals = (f"{name} AS {name.removesuffix('_days')}" for name in DURATIONS)
+    return sales.selectExpr(KEY, LISTED, CONTRACTED, CLOSED, *intervals)
+
+
+def time_to_offer_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, the share of homes still without an offer after each day on the market."""
+    return lifecycle.offer_curves(market(spark, data_dir))

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homefeed.operators.columns import union_by_name, union_feeds
 from homefeed.operators.completeness import completeness_by, high_missing_report, null_report
 from homefeed.operators.distributions import Distributions
+from homefeed.operators.drift import value_drift
+from homefeed.operators.filters import is_residential
 from homefeed.plans.profiling import (
     PROFILED_COLUMNS,
     describe_core_columns,
@@ -12,8 +15,8 @@ from homefeed.plans.profiling import (
     run_sparse_column_removal,
 )
 from homefeed.queries.inputs import output_folder, rates
-from homefeed.schema import KEY
-from homefeed.sources.tables import read_feeds
+from homefeed.schema import KEY, SOLD
+from homefeed.sources.tables import read_feeds, read_table
 
 
 def column_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +79,12 @@ def feed_distribution_profile(
     """The whole profiling job: deliver all the charts' numbers, and return the box plots."""
     feeds = read_feeds(spark, data_dir)
     return run_profile(feeds, rates(spark, data_dir), output_folder(spark, output))
+
+
+def export_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each profiled column moves between exports, as changed units or bad files make it."""
+    feeds = read_feeds(spark, data_dir)
+    feeds[SOLD] = union_by_name([feeds[SOLD], read_table(spark, data_dir, "sold_delta")])
+    records = union_feeds(feeds).where(is_residential())
+    drift = value_drift(records, ["feed"], "export_month", PROFILED_COLUMNS)
+    return drift.withColumnRenamed("prior_period", "prior_month")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators.parsing import parse_dates
 from homefeed.operators.rates import coverage_by_month, monthly_mean
+from homefeed.plans.financing import mortgage_payments
 from homefeed.plans.profiling import for_each_feed, run_rate_enrichment
-from homefeed.queries.inputs import output_folder, rate_file, rates
+from homefeed.queries.inputs import clean_sales, output_folder, rate_file, rates
 from homefeed.schema import FEED_DATE, FEED_PRICE, KEY, RATE, by_feed
 from homefeed.sources.rates import read_rate_series
-from homefeed.sources.tables import read_feeds
+from homefeed.sources.tables import read_feeds, read_table
 
 
 def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +32,9 @@ def rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         read_feeds(spark, data_dir),
         lambda feed, records: coverage_by_month(parse_dates(records), monthly, FEED_DATE[feed]),
     )
+
+
+def buyer_mortgage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's monthly mortgage payment at the weekly rate of its offer, and of its close."""
+    weekly = read_table(spark, data_dir, "weekly_rates")
+    return mortgage_payments(clean_sales(spark, data_dir), weekly)

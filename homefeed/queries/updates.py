@@ -73,7 +73,6 @@ def stream_export_ingest(
     for wave in arrival_waves(read_table(spark, data_dir, "export_files"), REPLAY_BATCHES):
         restore_drop_folder(wave, ingest.export_dir)
         ingest.run()
-    ingest.sweep()
     return ingest.current_records().select(
         "feed",
         KEY,

@@ -7,6 +7,7 @@ import pytest
 
 from homefeed.queries import sql
 from homefeed.queries.catalogue import all_queries
+from homefeed.session import MAX_GROUP_ROWS
 from tests.awkward_data import write_awkward_data
 from tests.support import assert_matches_sql, plan_of
 
@@ -28,11 +29,40 @@ FIXED_ROW_COUNTS = {
 }
 
 
+# Queries with medians, windows or joins, to be run with limits at which small data counts as huge.
+SKEW_SENSITIVE = (
+    "sold_final_flagged",
+    "sold_by_subtype",
+    "market_by_county",
+    "sold_segment_drilldown",
+    "exact_ratio_percentiles",
+    "feed_distribution_profile",
+    "export_value_drift",
+    "local_price_outliers",
+    "repeated_outlier_trim",
+    "duplicate_records",
+    "listing_price_history",
+    "top_offices_by_county",
+    "monthly_market_trend",
+    "month_end_inventory",
+    "property_listing_chains",
+    "time_to_offer_curves",
+    "buyer_mortgage_payments",
+    "repair_coordinates",
+    "standardize_segment_labels",
+    "stream_monthly_sales",
+    "stream_market_upsert",
+    "stream_export_ingest",
+)
+
+
 @pytest.fixture(scope="module")
 def folders(data_dir, tmp_path_factory):
+    awkward = write_awkward_data(tmp_path_factory.mktemp("awkward"))
     return {
         "realistic": data_dir,
-        "awkward": write_awkward_data(tmp_path_factory.mktemp("awkward")),
+        "awkward": awkward,
+        "as if huge": awkward,
         "empty": write_awkward_data(tmp_path_factory.mktemp("empty"), empty=True),
     }
 
@@ -42,8 +72,14 @@ def started(request, spark, folders):
     """The queries of the selected tests, run a few at a time. One alone leaves most cores idle."""
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    with_low_limit = spark.newSession()
+    with_low_limit.conf.set(MAX_GROUP_ROWS.name, 40)
+
+    def run(name, data):
+        return QUERIES[name](with_low_limit if data == "as if huge" else spark, folders[data])
+
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(name, data): pool.submit(QUERIES[name], spark, folders[data]) for name, data in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -61,10 +97,17 @@ def test_query_matches_its_sql(result, folders, name, data):
     assert_matches_sql(result, sql.statement(name), folders[data])
 
 
+@pytest.mark.parametrize("name", SKEW_SENSITIVE)
+@pytest.mark.parametrize("data", ["as if huge"])
+def test_query_matches_its_sql_on_the_routes_for_large_groups(result, folders, name, data):
+    assert_matches_sql(result, sql.statement(name), folders[data])
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in sql.names()])
 @pytest.mark.parametrize("data", ["awkward"])
 def test_query_without_sql_gives_complete_rows(result, name):
-    assert result.count() == result.dropna().count() > 0 or name == "repeat_sales_index"
+    # The index alone may be null: in a quarter that no chain of resales leads to.
+    assert result.count() == result.drop("price_index").dropna().count() > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
