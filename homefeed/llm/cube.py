@@ -3,33 +3,30 @@
 The units' chances of being taken are a point in the unit cube. In the *flight* it moves at random
 to the cube's faces, only in directions that keep the expected number of units and their expected
 total size, and so that every unit keeps its chance on average. When no such direction is left, at
-most two units are undecided. The *landing* gives up the number of units, and rounds the last one.
+most two units are undecided. The *landing* then takes the corner that is nearest in total size.
 """
 
+from itertools import product
+
 import numpy as np
 
 _TOLERANCE = 1e-9
 
 
-def _direction(
-    chances: np.ndarray, sizes: np.ndarray, pivot: int, keep_count: bool
-) -> np.ndarray | None:
+def _direction(chances: np.ndarray, sizes: np.ndarray, pivot: int) -> np.ndarray | None:
     """A vector of the constraints' null space that moves the pivot, if there is one.
 
     All other units make up for the pivot, each by as little as possible for the room that it has.
     """
+    if len(sizes) == 1:
+        return None
     room = chances * (1 - chances)
     room[pivot] = 0
-    direction, spread, excess = np.zeros(len(sizes)), sizes, sizes[pivot]
-    if keep_count:
-        if len(sizes) == 1:
-            return None
-        direction = -room / room.sum()
-        # Measured from one of the others, equal sizes have a spread of exactly zero.
-        spread = sizes - sizes[pivot - 1]
-        spread = spread + direction @ spread
-        excess = spread[pivot]
-    if excess:
+    direction = -room / room.sum()
+    # Sizes less the others' mean. Taken from one of theirs first, equal sizes give exactly zero.
+    spread = sizes - sizes[pivot - 1]
+    spread += direction @ spread
+    if excess := spread[pivot]:
         leverage = room * spread
         variance = leverage @ spread
         if not variance:
@@ -48,10 +45,8 @@ def _step(chances: np.ndarray, direction: np.ndarray, random: np.random.Generato
     return chances + length * direction
 
 
-def fly(
-    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, keep_count: bool = True
-) -> np.ndarray:
-    """The chances after the flight: all but one per constraint are 0 or 1.
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The chances after the flight: all but two, at most, are 0 or 1.
 
     The largest units are decided first, while many others can make up for them. That leaves small
     ones for the landing, where the only error in the total arises.
@@ -63,13 +58,15 @@ def fly(
         undecided = np.abs(chances - 0.5) < 0.5 - _TOLERANCE
         result[units] = np.where(undecided, chances, chances > 0.5)
         units, chances, sizes = units[undecided], chances[undecided], sizes[undecided]
-        options = (_direction(chances, sizes, pivot, keep_count) for pivot in range(len(units)))
+        options = (_direction(chances, sizes, pivot) for pivot in range(len(units)))
         direction = next((option for option in options if option is not None), None)
         if direction is None:
             return result
         chances = _step(chances, direction, random)
 
 
-def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Decide what the flight left. The total size is off by at most half of one unit."""
-    return np.floor(fly(chances, sizes, random, keep_count=False) + 0.5)
+    corners = np.array(list(product(*({np.floor(p), np.ceil(p)} for p in chances))))
+    moves = corners - chances
+    return corners[np.lexsort([np.abs(moves).sum(axis=1), np.abs(moves @ sizes)])[0]]

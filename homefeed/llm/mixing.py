@@ -37,7 +37,7 @@ def _decide_block(seed: int, level: int, block: pa.Table) -> pa.Table:
     sizes = block["size"].to_numpy()
     chances = cube.fly(block["chance"].to_numpy(), sizes, random)
     if block["blocks"][0].as_py() == 1:
-        chances = cube.land(chances, sizes, random)
+        chances = cube.land(chances, sizes)
     return block.set_column(block.schema.get_field_index("chance"), "chance", [chances])
 
 

@@ -26,7 +26,7 @@ def test_the_flight_keeps_both_totals_and_leaves_two_units(units, seed):
     assert np.count_nonzero(flown % 1) <= 2 and 0 <= flown.min() <= flown.max() <= 1
     assert flown.sum() == pytest.approx(chances.sum(), abs=1e-6)
     assert flown @ sizes == pytest.approx(chances @ sizes, abs=1e-2)
-    error = abs((cube.land(flown, sizes, draw) - chances) @ sizes)
+    error = abs((cube.land(flown, sizes) - chances) @ sizes)
     assert error <= sizes[flown % 1 > 0].max(initial=0) / 2 + 1e-2
 
 
