@@ -27,7 +27,7 @@ from homefeed.operators.outliers import (
     trim_outliers,
     within_fences,
 )
-from homefeed.operators.parsing import parse_dates, require_readable_dates
+from homefeed.operators.parsing import require_readable_dates
 from homefeed.operators.rates import (
     monthly_mean,
     unmatched_count,

@@ -13,7 +13,6 @@ from homefeed.operators.skew import Lookup
 from homefeed.operators.summaries import median, summarize
 from homefeed.plans.cleaning import keyed_residential
 from homefeed.schema import AREA, COUNTY, KEY, SUBTYPE
-from homefeed.session import side_by_side
 from homefeed.storage.outputs import deliver, write_table
 from homefeed.storage.scratch import stage
 
