@@ -44,10 +44,11 @@ def portions(weights: np.ndarray, limit: int) -> list[slice]:
 
 
 def text_chunks(batches: Batches, chunk_bytes: int) -> Batches:
-    """The rows in order, in chunks with about so many bytes of ``text``. No text is cut."""
+    """The rows in order, in even chunks of up to so many bytes of ``text``. No text is cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for rows in portions(sizes.astype(np.int64) + _ROW_BYTES, chunk_bytes):
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + np.int64(_ROW_BYTES)
+        even_share = sizes.sum() // (sizes.sum() // chunk_bytes + 1) + 1
+        for rows in portions(sizes, even_share):
             yield batch[rows]
 
 

@@ -40,9 +40,9 @@ from homefeed.llm.arrays import (
     text_chunks,
     utf8,
 )
-from homefeed.llm.tables import doc_id, text_or_empty, write_large_rows
+from homefeed.llm.tables import doc_id, small_batches, text_or_empty, write_large_rows
 from homefeed.storage.paths import without_wildcards
-from homefeed.storage.scratch import scratch_path
+from homefeed.storage.scratch import scratch_path, stage
 
 # White space is in no word, so these two cannot be mistaken for one.
 _END = b"\n"
@@ -71,10 +71,11 @@ def _shifted(values: np.ndarray, offsets: np.ndarray, first: float) -> np.ndarra
 
 def _gram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """A row per length with the key of the n-gram that each token ends, and the texts' offsets."""
-    tokens = [[*text.lower().split(), _END] for text in utf8(texts)]
-    offsets = offsets_of(map(len, tokens))
+    tokens = (chain(text.lower().split(), [_END]) for text in utf8(texts))
+    hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64) for own in tokens]
+    offsets = offsets_of(map(len, hashes))
     keys = np.empty((order, offsets[-1]), np.uint64)
-    keys[0] = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(tokens)), np.uint64)
+    np.concatenate(hashes, out=keys[0])
     for longer in range(1, order):
         histories = _shifted(keys[longer - 1], offsets, _BEFORE_START)
         keys[longer] = scrambled(histories + longer) + keys[0]
@@ -149,7 +150,7 @@ def _exact_counts(words: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np
     if not len(words):
         return np.zeros(len(keys), np.int64)
     places = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-    return counts[places] * (words[places] == keys)
+    return counts[places].astype(np.int64) * (words[places] == keys)
 
 
 def _ask_shard(shard: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -267,7 +268,7 @@ class LanguageModel:
         path: str,
         order: int = 2,
         bits_per_member: int = 10,
-        shard_bytes: int = 16 * 2**20,
+        shard_bytes: int = 4 * 2**20,
     ) -> "LanguageModel":
         """Count all n-grams of up to ``order`` tokens, and write the model to a new folder.
 
@@ -284,7 +285,8 @@ class LanguageModel:
             "shard long, keys binary, counts binary, are_words boolean",
         )
         shards = counts.groupBy("shard").applyInArrow(_shard_builder(bits_per_member), _SHARD)
-        write_large_rows(shards, f"{path}/shards")
+        with small_batches(docs.sparkSession):
+            write_large_rows(shards, f"{path}/shards")
         settings = {"order": order, "shard_count": shard_count, "documents": documents}
         cells = (F.lit(value).alias(name) for name, value in settings.items())
         docs.sparkSession.range(1, numPartitions=1).select(*cells).write.parquet(f"{path}/settings")
@@ -297,14 +299,19 @@ class LanguageModel:
 
         ``score`` is the model's, and ``base_score`` that of add-one unigrams with exact counts.
         The model is broadcast if it has at most ``max_broadcast_bytes``. A larger one stays in its
-        shards and the probes travel to it, which gives the same scores.
+        shards and the probes travel to it, which gives the same scores. They are computed now, so
+        that the executors can let go of the model.
         """
         scorer = _Scorer(self._order, novelty_decay, self._documents, self.tokens, self.vocabulary)
         texts = docs.select(doc_id(), text_or_empty())
-        if self.size_bytes > max_broadcast_bytes:
-            return self._score_at_shards(texts, scorer)
-        ask = partial(_ask_broadcast, self._spark.sparkContext.broadcast(self._whole()))
-        return texts.mapInArrow(partial(scorer.score_batches, ask), _SCORES)
+        with small_batches(self._spark):
+            if self.size_bytes > max_broadcast_bytes:
+                return stage(self._score_at_shards(texts, scorer))
+            model = self._spark.sparkContext.broadcast(self._whole())
+            score = partial(scorer.score_batches, partial(_ask_broadcast, model))
+            scores = stage(texts.mapInArrow(score, _SCORES))
+        model.destroy()
+        return scores
 
     def _whole(self) -> tuple[np.ndarray, ...]:
         """The shards end to end. One without any counts gets an empty cell at the end."""
@@ -314,12 +321,12 @@ class LanguageModel:
         word_starts, starts = offsets_of(word_counts), offsets_of(sizes)
         arrays = {
             "words": (np.zeros(self.vocabulary, np.uint64), word_starts),
-            "counts": (np.zeros(self.vocabulary, np.int64), word_starts),
+            "counts": (np.zeros(self.vocabulary, np.min_scalar_type(self.tokens)), word_starts),
             "cells": (np.zeros(self._cell_count + 1, np.uint64), starts),
         }
         for row in self._shards.toLocalIterator():
             for name, (whole, at) in arrays.items():
-                whole[at[row.shard] : at[row.shard + 1]] = np.frombuffer(row[name], whole.dtype)
+                whole[at[row.shard] : at[row.shard + 1]] = np.frombuffer(row[name], np.uint64)
         starts = np.where(sizes > 0, starts[:-1], self._cell_count)
         return *(whole for whole, _ in arrays.values()), starts, sizes
 

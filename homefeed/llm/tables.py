@@ -5,11 +5,13 @@ repeated, so a row is known by its id together with a hash of what the operator
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed.operators.skew import Lookup
+from homefeed.session import temporary_setting
 from homefeed.storage.paths import without_wildcards
 
 ROW_KEY = ["doc_id", "row_hash"]
@@ -60,6 +62,11 @@ def take_copies(
     return decided.select("row", each_copy).select("row.*")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs whose tasks need their memory: Spark holds several copies of each Arrow batch."""
+    return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20)
+
+
 def write_large_rows(df: DataFrame, path: str) -> DataFrame:
     """Write a new table whose rows take megabytes each, and return a scan of it."""
     df.write.options(**_SMALL_ROW_GROUPS).parquet(path)
