@@ -5,6 +5,8 @@ they came with. Nulls, empty and long texts, repeated rows, empty tables and fur
 treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from homefeed.llm.language_id import LanguageFilters
 from homefeed.llm.mixing import Mixture
 from homefeed.llm.queries import cyclic_weights, held_out, write_and_verify_tokens
 from homefeed.llm.simhash import SimHash
+from homefeed.session import build_session
 from homefeed.sources.tables import read_table
 from homefeed.storage.paths import without_wildcards
 from homefeed.storage.scratch import scratch_path, scratch_scope
@@ -66,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             select(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.schema(docs.schema).parquet(without_wildcards(path))
     return writing(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how much it wrote."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
+    parser.add_argument("--data", required=True, help="the folder with the Parquet tables")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    args = parser.parse_args()
+    written = run(build_session("corpus pipeline"), args.data, args.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
