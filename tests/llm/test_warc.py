@@ -14,7 +14,7 @@ from homefeed.llm.queries import archived_pages
 from homefeed.llm.statements import ARCHIVED_PAGES_SQL
 from homefeed.llm.warc import Layout, WebArchive
 from tests.llm.support import assert_matches_statement, table, with_clashing_columns
-from tests.support import assert_same_rows, rows, values
+from tests.support import assert_same_rows, values
 
 BODY = "é" * 50
 # Each page with the id that it must refer to.
