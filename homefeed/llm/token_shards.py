@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from homefeed.llm.arrays import Batches, each_row, offsets_of, packed, text_chunks, utf8
 from homefeed.llm.grammar import Grammar, compress
-from homefeed.llm.tables import doc_id, text_or_empty
+from homefeed.llm.tables import doc_id, small_batches, text_or_empty
 from homefeed.llm.tokenizing import Encoder
 from homefeed.sources.raw_files import open_folder
 from homefeed.storage.paths import Location, without_wildcards
@@ -200,8 +200,9 @@ class TokenShards:
         order = ["doc_id", F.xxhash64("text")]
         in_order = docs.select(doc_id(), text_or_empty()).repartitionByRange(*order)
         write = partial(_write_shards, root.uri, tokenizer, packing)
-        written = stage(in_order.sortWithinPartitions(*order).mapInArrow(write, _WRITTEN))
-        tokenizer.unpersist()
+        with small_batches(spark):
+            written = stage(in_order.sortWithinPartitions(*order).mapInArrow(write, _WRITTEN))
+        tokenizer.destroy()
 
         # This window sees one row per task.
         through_part = F.sum(F.sum("n_tokens")).over(Window.orderBy("part"))
