@@ -11,7 +11,9 @@ import numpy as np
 
 from homefeed.llm.arrays import offsets_of, ranges
 
-_TABLE_BITS = 19
+# A table of this size, and this many keys at a time, stay in the processor's cache.
+_TABLE_BITS = 18
+_KEYS_AT_ONCE = 2**14
 # 2 to the 64th over the golden ratio, the usual multiplier for hashing.
 _GOLDEN = 0x9E3779B97F4A7C15
 
@@ -55,11 +57,16 @@ def _ranks(keys: np.ndarray, ranked: np.ndarray) -> np.ndarray:
     def slots(values: np.ndarray) -> np.ndarray:
         return (values * (_GOLDEN >> (64 - bits)) >> (bits - _TABLE_BITS)).astype(np.int64)
 
-    table = np.zeros(2**_TABLE_BITS, np.int32)
+    table = np.zeros(2**_TABLE_BITS, np.min_scalar_type(len(ranked)))
     filled, first = np.unique(slots(ranked), return_index=True)
     table[filled] = first
-    ranks = table.take(slots(keys))
-    return np.maximum(ranks, (ranked.take(ranks) != keys) * np.int32(len(ranked)))
+    ranks = np.empty(len(keys), np.int32)
+    for start in range(0, len(keys), _KEYS_AT_ONCE):
+        some = slice(start, start + _KEYS_AT_ONCE)
+        found = table.take(slots(keys[some]), mode="clip")
+        is_other = ranked.take(found, mode="clip") != keys[some]
+        np.maximum(found, is_other * table.dtype.type(len(ranked)), out=ranks[some])
+    return ranks
 
 
 def _without_overlaps(ranks: np.ndarray, unranked: int) -> np.ndarray:

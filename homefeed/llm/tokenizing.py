@@ -1,29 +1,38 @@
 """Token ids from the ``tokenizers`` library, which is asked about most words only once.
 
 A byte-level BPE tokenizer never merges across the point where a space or line break is followed by
-a visible character. So a text can be cut there, and the ids of its pieces can be remembered. The
-result is exactly what the library gives for the whole text, in a fraction of the time. Tokenizers
-of any other kind get whole texts.
+a visible character, nor a letter by punctuation. So a text can be cut there, and the ids of its
+pieces can be remembered. The result is exactly what the library gives for the whole text, in a
+fraction of the time. Tokenizers of any other kind get whole texts.
 """
 
 import json
 import os
-from itertools import chain, pairwise
+import string
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from homefeed.llm.arrays import eight_bytes_at, offsets_of, ranges, scrambled
+from homefeed.llm.arrays import eight_bytes_at, offsets_of, portions, ranges, scrambled
 
 # The bytes with which white space outside ASCII starts in UTF-8.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Two-byte characters that start with these are Latin or Cyrillic letters, but for × and ÷.
+_LETTER_LEADS = b"\xc3\xc4\xc5\xd0\xd1"
+_IS_LETTER_LEAD = bytes(byte in _LETTER_LEADS for byte in range(256))
 
 # A piece's key is its bytes and its length, in two 64-bit numbers. Longer pieces are not cached.
 _KEY_BYTES = 15
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_SLOT = np.dtype([("head", "u8"), ("tail", "u8"), ("place", "u4"), ("count", "u4")])
 _SLOT_BITS = 22
+# Any large odd number, so that equal changes to head and tail do not cancel in the hash.
+_TAIL_WEIGHT = 3**40
 _POOL_IDS = 12_000_000
-_PIECES_PER_CALL = 64
+# So much text at a time keeps the working arrays in the processor's cache.
+_BYTES_AT_ONCE = 2**17
 
 
 def _can_be_cut(config: dict) -> bool:
@@ -34,17 +43,37 @@ def _can_be_cut(config: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not config.get("normalizer")
         and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and not model.get("dropout")
         and not any(
-            added["rstrip"] or added["content"].split() != [added["content"]]
+            added["rstrip"] or added["single_word"] or any(map(str.isspace, added["content"]))
             for added in config["added_tokens"]
         )
     )
 
 
+def _byte_set(members: bytes | set[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+def _byte_spellings() -> np.ndarray:
+    """Each byte's character in the vocabulary: itself if printable, else the next beyond 255."""
+    codes, printable = np.arange(256, dtype="<u2"), _byte_set(set(map(ord, ByteLevel.alphabet())))
+    codes[~printable] = 256 + np.arange(np.count_nonzero(~printable))
+    return codes
+
+
+def _letters(text: bytes) -> np.ndarray:
+    """Whether each byte is part of a Latin or Cyrillic letter."""
+    data = np.frombuffer(text, np.uint8)
+    is_letter = (data | 32) - ord("a") < 26
+    leads = np.flatnonzero(np.frombuffer(text.translate(_IS_LETTER_LEAD), bool))
+    leads = leads[(data[leads] != 0xC3) | (data[leads + 1] | 32 != 0xB7)]
+    is_letter[leads] = is_letter[leads + 1] = True
+    return is_letter
+
+
 class Encoder:
-    """A tokenizer, given as the JSON text of its file, with a cache of at most 140 MB."""
+    """A tokenizer, given as the JSON text of its file, with a cache of at most 150 MB."""
 
     def __init__(self, definition: str):
         # Spark gives a task one core.
@@ -54,76 +83,93 @@ class Encoder:
         self._tokenizer.no_padding()
         config = json.loads(definition)
         self._cuts_texts = _can_be_cut(config)
-        if not self._cuts_texts:
-            return
-        added = {token["id"]: token["content"].encode() for token in config["added_tokens"]}
-        tokens = {number: token for token, number in config["model"]["vocab"].items()} | added
-        self._token_bytes = np.zeros(max(tokens) + 1, np.int64)
-        self._token_bytes[list(tokens)] = [len(token) for token in tokens.values()]
-        self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[[*_SPACE_LEADS, *(token[0] for token in added.values())]] = False
+        # A special token must stay whole, and so must the white space before it.
+        special = [token["content"].encode() for token in config["added_tokens"]]
+        doubtful = {*_SPACE_LEADS, *(token[0] for token in special)}
+        self._is_visible = _byte_set(set(range(ord("!"), 256)) - doubtful)
+        self._is_punctuation = _byte_set(set(string.punctuation.encode()) - set(b"".join(special)))
+        self._is_blank = _byte_set(b" \n")
+        self._spellings = _byte_spellings()
         self._forget(_POOL_IDS)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the offsets of each text's."""
-        if not self._cuts_texts:
-            return self._ask_library(texts)
-        joined, text_offsets = b"".join(texts), offsets_of(map(len, texts))
-        data = np.frombuffer(joined, np.uint8)
-        opens_text = np.zeros(len(data) + 1, bool)
-        opens_text[text_offsets] = True
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        opens_piece = opens_text.copy()
-        opens_piece[blanks[self._starts_word[data[blanks + 1]] & ~opens_text[blanks + 1]]] = True
-        bounds = np.flatnonzero(opens_piece)
-        places, counts = self._find(joined, bounds[:-1], np.diff(bounds), opens_text)
-        ids = self._pool.take(ranges(places, counts))
-        return ids, offsets_of(counts)[np.searchsorted(bounds, text_offsets)]
+        if not (self._cuts_texts and texts):
+            ids = [self._ask_library(text) for text in texts]
+            return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(map(len, ids))
+        sizes = np.fromiter(map(len, texts), np.int64)
+        ids, counts = zip(*(self._encode_cut(texts[at]) for at in portions(sizes, _BYTES_AT_ONCE)))
+        return np.concatenate(ids), offsets_of(np.concatenate(counts))
 
-    def _ask_library(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(map(len, ids))
+    def _ask_library(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
     def _forget(self, pool_ids: int) -> None:
-        self._heads, self._tails = np.zeros((2, 2**_SLOT_BITS), np.uint64)
-        self._places = np.zeros(2**_SLOT_BITS, np.uint32)
-        self._counts = np.zeros(2**_SLOT_BITS, np.uint8)
+        self._slots = np.zeros(2**_SLOT_BITS, f"V{_SLOT.itemsize}")
         self._pool, self._used = np.empty(pool_ids, np.uint32), 0
 
+    def _encode_cut(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, and how many each has."""
+        joined, text_offsets = b"".join(texts), offsets_of(map(len, texts))
+        data = np.frombuffer(joined, np.uint8)
+        opens_piece = np.zeros(len(data) + 1, bool)
+        opens_piece[text_offsets] = True
+        is_letter = _letters(joined)
+        others = np.flatnonzero(~is_letter)
+        blanks = others[self._is_blank.take(data[others]) & ~opens_piece[others + 1]]
+        blanks = blanks[self._is_visible.take(data[blanks + 1])]
+        # A space belongs to the word after it, and a line break stands alone.
+        opens_piece[blanks] = opens_piece[blanks[data[blanks] == ord("\n")] + 1] = True
+        marks = others[self._is_punctuation.take(data[others])]
+        opens_piece[marks[is_letter[marks - 1]]] = True
+
+        bounds = np.flatnonzero(opens_piece)
+        places, counts = self._find(joined, bounds, np.append(others, len(data)))
+        id_offsets = offsets_of(counts)[np.searchsorted(bounds, text_offsets)]
+        return self._pool.take(ranges(places, counts)), np.diff(id_offsets)
+
     def _find(
-        self, joined: bytes, starts: np.ndarray, lengths: np.ndarray, opens_text: np.ndarray
+        self, joined: bytes, bounds: np.ndarray, non_letters: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Where in the pool the ids of each piece are, and how many; new pieces are added."""
         if self._used + len(joined) > len(self._pool):
             self._forget(max(_POOL_IDS, len(joined)))
+        starts, lengths = bounds[:-1], np.diff(bounds)
         words, kept = eight_bytes_at(joined), np.minimum(lengths, _KEY_BYTES + 1)
-        heads = words[starts] & _FIRST_BYTES[np.minimum(kept, 8)]
-        tails = words[starts + 8] & _FIRST_BYTES[np.clip(kept - 8, 0, 7)]
+        heads = words[starts] & _FIRST_BYTES.take(kept, mode="clip")
+        tails = words[starts + 8] & _FIRST_BYTES[:8].take(kept - 8, mode="clip")
         tails |= kept.view(np.uint64) << 56
-        slots = (scrambled(heads + scrambled(tails)) >> (64 - _SLOT_BITS)).view(np.int64)
-        places, counts = self._places[slots].astype(np.int64), self._counts[slots].astype(np.int64)
-
-        new = np.flatnonzero((self._heads[slots] != heads) | (self._tails[slots] != tails))
-        text = np.frombuffer(joined, np.uint8)[ranges(starts[new], lengths[new])].tobytes()
-        ids, id_offsets = self._encode_pieces(text, lengths[new], opens_text[starts[new]])
-        places[new], counts[new] = self._used + id_offsets[:-1], np.diff(id_offsets)
+        slots = (scrambled(heads + tails * _TAIL_WEIGHT) >> (64 - _SLOT_BITS)).view(np.int64)
+        found = self._slots.take(slots).view(_SLOT)
+
+        new = np.flatnonzero((found["head"] != heads) | (found["tail"] != tails))
+        pieces = np.stack([bounds[new], bounds[new + 1]], axis=1)
+        after_space = pieces[:, 0] + (heads[new] & 255 == ord(" "))
+        is_word = non_letters[np.searchsorted(non_letters, after_space)] >= pieces[:, 1]
+        ids, id_offsets = self._encode_pieces(joined, pieces[is_word], pieces[~is_word])
+        new = np.append(new[is_word], new[~is_word])
+        found["head"][new], found["tail"][new] = heads[new], tails[new]
+        found["place"][new], found["count"][new] = self._used + id_offsets[:-1], np.diff(id_offsets)
         self._pool[self._used : self._used + len(ids)] = ids
         self._used += len(ids)
-
         short = new[lengths[new] <= _KEY_BYTES]
-        filled, first = np.unique(slots[short], return_index=True)
-        stored = short[first]
-        self._heads[filled], self._tails[filled] = heads[stored], tails[stored]
-        self._places[filled], self._counts[filled] = places[stored], counts[stored]
-        return places, counts
+        self._slots[slots[short]] = found.view(self._slots.dtype)[short]
+        return found["place"].astype(np.int64), found["count"].astype(np.int64)
 
     def _encode_pieces(
-        self, text: bytes, lengths: np.ndarray, opens_text: np.ndarray
+        self, joined: bytes, words: np.ndarray, others: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Encode pieces many to a call. Only one that starts at a cut may follow another."""
-        bounds = offsets_of(lengths)
-        opens_call = opens_text | (np.arange(len(lengths)) % _PIECES_PER_CALL == 0)
-        calls = [*bounds[:-1][opens_call].tolist(), len(text)]
-        ids, _ = self._ask_library([text[start:end] for start, end in pairwise(calls)])
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        """The ids of the pieces with these rows of start and end, first of the ``words``.
+
+        The library would not split those, so they go straight to its model, in half the time.
+        """
+        spelled = self._spellings.take(np.frombuffer(joined, np.uint8)).tobytes().decode("utf-16le")
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for start, end in zip(*words.T.tolist()):
+            for token in tokenize(spelled[start:end]):
+                ids.append(token.id)
+            offsets.append(len(ids))
+        for start, end in others.tolist():
+            ids += self._ask_library(joined[start:end])
+            offsets.append(len(ids))
+        return np.array(ids, np.uint32), np.array(offsets)

@@ -22,7 +22,7 @@ from tests.llm.support import ODD_ROWS, documents, prose, table, with_clashing_c
 from tests.support import assert_same_rows, rows
 
 FRAGMENTS = [
-    *" \n\t\r'<.1aé漢\x00\x1c\x85  　",
+    *" \n\t\r'<.,|1aé×÷ſя漢\x00\x1c\x85  　",
     *("  ", "\n\n", "'s", " the", " unpronounceableness", "<|endoftext|>", "x" * 7),
 ]
 
