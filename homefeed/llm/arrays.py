@@ -82,6 +82,14 @@ def unpacked(cell: pa.BinaryScalar, dtype: type | str) -> np.ndarray:
     return np.frombuffer(cell.as_buffer(), dtype)
 
 
+def joined(cells: pa.Array | pa.ChunkedArray, dtype: type | np.dtype) -> np.ndarray:
+    """The values in all the binary cells, end to end."""
+    if isinstance(cells, pa.ChunkedArray):
+        cells = cells.combine_chunks()
+    together = pa.ListArray.from_arrays([0, len(cells)], cells)
+    return unpacked(pc.binary_join(together, pa.scalar(b"", cells.type))[0], dtype)
+
+
 def eight_bytes_at(data: bytes) -> np.ndarray:
     """For each position, up to eight beyond the end, the next eight bytes as one number."""
     return np.ndarray(len(data) + 9, "<u8", data + bytes(16), strides=(1,))

@@ -20,7 +20,7 @@ _ESTIMATES = np.array([0, *((3 * 2**level - 1) / 2 for level in range(_HIGHEST_L
 
 def _members(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, ...]:
     """For each (key, level): its cell in a filter of so many cells, and its bits there."""
-    hashes = scrambled(keys + level)
+    hashes = scrambled(keys + (level << 32))
     bits = np.zeros(len(keys), np.uint64)
     for nth in range(_BITS_SET):
         bits |= 1 << (hashes >> 6 * nth & 63)

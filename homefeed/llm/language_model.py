@@ -1,7 +1,7 @@
 """Scoring documents with an n-gram model whose counts are in a log-frequency Bloom filter.
 
 A to Z count as a to z. A text's tokens are its words, parted by ASCII white space, and one end.
-Words and n-grams are known by 64-bit hashes. Every n-gram of the training texts is counted; none
+Words and n-grams are known by their hashes. Every n-gram of the training texts is counted; none
 is pruned. The model is kept in shards by hash, each with a filter sized for its own counts, and
 with the exact counts of its words for a baseline to compare with.
 
@@ -29,17 +29,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefeed.llm import count_filter
-from homefeed.llm.arrays import (
-    Batches,
-    each_row,
-    offsets_of,
-    packed,
-    run_starts,
-    scrambled,
-    text_chunks,
-    utf8,
-)
+from homefeed.llm import count_filter, count_shards
+from homefeed.llm.arrays import Batches, each_row, offsets_of, scrambled, text_chunks, utf8
+from homefeed.llm.count_shards import Answer, Shards
 from homefeed.llm.tables import doc_id, small_batches, text_or_empty, write_large_rows
 from homefeed.storage.paths import without_wildcards
 from homefeed.storage.scratch import scratch_path, stage
@@ -48,18 +40,16 @@ from homefeed.storage.scratch import scratch_path, stage
 _END = b"\n"
 _BEFORE_START = xxhash.xxh3_64_intdigest(b" ")
 
-_COUNTING_BYTES = 4 * 2**20
+_PACKET_SOURCE_BYTES = 4 * 2**20
 _SCORING_BYTES = 2**20
-_MERGE_KEYS = 2**19
+# A small corpus gets smaller shards, up to this many, so that building them keeps a cluster busy.
+_SMALL_SHARD_BYTES = 4 * 2**20
+_SMALL_SHARDS = 256
 
-_SHARD = (
-    "shard long, tokens long, vocabulary long, cell_count long, "
-    "words binary, counts binary, cells binary"
-)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-# Takes sorted keys, and gives their levels in the filter and their exact counts as words.
-Ask = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Takes the sorted, distinct keys of some words and of some longer n-grams.
+Ask = Callable[[np.ndarray, np.ndarray], Answer]
 
 
 def _shifted(values: np.ndarray, offsets: np.ndarray, first: float) -> np.ndarray:
@@ -82,89 +72,14 @@ def _gram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, offsets
 
 
-def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
-    """Shards are ranges of keys, so sorted keys are sorted by shard too."""
-    return ((keys >> 32) * shard_count >> 32).view(np.int64)
-
-
-def _by_shard(shard_count: int, keys: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
-    """A row for each shard with its share of some sorted keys and of their other values."""
-    shards = _shard_of(keys, shard_count)
-    bounds = np.append(run_starts(shards), len(keys))
-    cells = {name: packed(values, bounds) for name, values in {"keys": keys, **others}.items()}
-    return pa.record_batch({"shard": shards[bounds[:-1]], **cells})
-
-
-def _joined(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(cells.to_pylist()), dtype)
-
-
 def _count_chunks(order: int, shard_count: int, batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, _COUNTING_BYTES):
-        for length, keys in enumerate(_gram_keys(chunk["text"], order)[0], start=1):
-            distinct, counts = np.unique(keys, return_counts=True)
-            rows = _by_shard(shard_count, distinct, counts=counts.astype(np.uint32))
-            yield rows.append_column("are_words", pa.repeat(length == 1, len(rows)))
-
-
-class _Tally:
-    """Sums of counts by key, in memory proportional to the number of distinct keys."""
-
-    def __init__(self) -> None:
-        self._keys, self._counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-
-    def add(self, rows: pa.RecordBatch) -> None:
-        self._keys.append(_joined(rows["keys"], np.uint64))
-        self._counts.append(_joined(rows["counts"], np.uint32))
-        if sum(map(len, self._keys)) > 2 * len(self._keys[0]) + _MERGE_KEYS:
-            self.totals()
-
-    def totals(self) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._keys) > 1:
-            keys, counts = np.concatenate(self._keys), np.concatenate(self._counts)
-            in_order = np.argsort(keys, kind="stable")
-            keys = keys[in_order]
-            starts = run_starts(keys)
-            self._keys, self._counts = [keys[starts]], [np.add.reduceat(counts[in_order], starts)]
-        return self._keys[0], self._counts[0]
-
-
-def _shard_builder(bits_per_member: int) -> Callable:
-    def build(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        word_tally, gram_tally = _Tally(), _Tally()
-        for batch in batches:
-            are_words = batch["are_words"].to_numpy(zero_copy_only=False)
-            word_tally.add(batch.filter(are_words))
-            gram_tally.add(batch.filter(~are_words))
-        words, counts = word_tally.totals()
-        everything = map(np.concatenate, zip((words, counts), gram_tally.totals()))
-        cells = count_filter.build(*everything, bits_per_member)
-        sizes = {"tokens": int(counts.sum()), "vocabulary": len(words), "cell_count": len(cells)}
-        arrays = {"words": words.tobytes(), "counts": counts.tobytes(), "cells": cells.tobytes()}
-        yield pa.RecordBatch.from_pylist([{"shard": key[0].as_py(), **sizes, **arrays}])
+    for chunk in text_chunks(batches, _PACKET_SOURCE_BYTES):
+        keys, _ = _gram_keys(chunk["text"], order)
+        yield count_shards.count_packets(shard_count, keys[0], keys[1:].ravel())
 
-    return build
 
-
-def _exact_counts(words: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    if not len(words):
-        return np.zeros(len(keys), np.int64)
-    places = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-    return counts[places].astype(np.int64) * (words[places] == keys)
-
-
-def _ask_shard(shard: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    cells, words = (np.frombuffer(shard[name], np.uint64) for name in ("cells", "words"))
-    place = np.zeros(len(keys), np.int64), np.full(len(keys), len(cells))
-    exact = _exact_counts(words, np.frombuffer(shard["counts"], np.int64), keys)
-    return count_filter.probe(cells, keys, *place), exact
-
-
-def _ask_broadcast(model: Broadcast, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    words, counts, cells, starts, sizes = model.value
-    shards = _shard_of(keys, len(starts))
-    levels = count_filter.probe(cells, keys, starts[shards], sizes[shards])
-    return levels, _exact_counts(words, counts, keys)
+def _ask_broadcast(model: Broadcast, words: np.ndarray, grams: np.ndarray) -> Answer:
+    return model.value.ask(words, grams)
 
 
 @dataclass(frozen=True)
@@ -179,14 +94,16 @@ class _Scorer:
 
     def score(self, ask: Ask, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         keys, offsets = _gram_keys(texts, self.order)
-        distinct, places = np.unique(keys.ravel(), return_inverse=True)
-        places = places.reshape(keys.shape)
-        levels, exact = ask(distinct)
-        exact, (counts, *longer) = exact[places[0]], count_filter.estimated_counts(levels)[places]
+        words, word_places = np.unique(keys[0], return_inverse=True)
+        grams, gram_places = np.unique(keys[1:].ravel(), return_inverse=True)
+        answer = ask(words, grams)
+        exact = answer.exact[word_places]
+        counts = count_filter.estimated_counts(answer.word_levels[word_places])
+        longer = answer.gram_levels[gram_places].reshape(keys[1:].shape)
 
         total = self.tokens + self.vocabulary + 1
         chances = (np.minimum(counts, self.tokens) + 1) / total
-        for gram_counts in longer:
+        for gram_counts in map(count_filter.estimated_counts, longer):
             history = _shifted(counts, offsets, self.documents)
             counts = np.minimum(gram_counts, np.minimum(history, counts))
             doubt = (history + 1) ** -self.novelty_decay
@@ -209,34 +126,24 @@ class _Scorer:
 
 
 def _pack_chunks(batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, _SCORING_BYTES):
-        lists = [pa.ListArray.from_arrays([0, len(chunk)], column) for column in chunk.columns]
-        yield pa.record_batch(lists, names=chunk.schema.names)
+    """Each chunk as one compressed cell, the form in which it waits for its answers."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for chunk in text_chunks(batches, _PACKET_SOURCE_BYTES):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
+            writer.write_batch(chunk)
+        yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack_chunk(cell: pa.BinaryScalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(cell.as_buffer(), options=options).read_next_batch()
 
 
 def _pose_questions(order: int, shard_count: int, batches: Batches) -> Batches:
-    for chunk in each_row(batches):
-        keys = np.sort(_gram_keys(chunk["text"].values, order)[0].ravel())
-        rows = _by_shard(shard_count, keys[run_starts(keys)])
-        yield rows.append_column("chunk", pa.repeat(chunk["chunk"], len(rows)))
-
-
-def _answer_questions(batches: Batches) -> Batches:
-    """The rows are sorted so that each shard comes just before the questions to it."""
-    no_counts = {"shard": None, "words": b"", "counts": b"", "cells": bytes(8)}
-    shard = no_counts
-    for batch in batches:
-        answers = []
-        for row in batch.to_pylist():
-            if row["chunk"] is None:
-                shard = row
-                continue
-            asked = shard if shard["shard"] == row["shard"] else no_counts
-            levels, exact = _ask_shard(asked, np.frombuffer(row["keys"], np.uint64))
-            answer = {"levels": levels.tobytes(), "exact": exact.tobytes()}
-            answers.append({"answered": row["chunk"], "shard": row["shard"], **answer})
-        if answers:
-            yield pa.RecordBatch.from_pylist(answers)
+    for row in each_row(batches):
+        keys, _ = _gram_keys(_unpack_chunk(row["rows"])["text"], order)
+        yield count_shards.question_packets(shard_count, row["chunk"], keys[0], keys[1:].ravel())
 
 
 class LanguageModel:
@@ -268,23 +175,24 @@ class LanguageModel:
         path: str,
         order: int = 2,
         bits_per_member: int = 10,
-        shard_bytes: int = 4 * 2**20,
+        shard_bytes: int = 32 * 2**20,
     ) -> "LanguageModel":
         """Count all n-grams of up to ``order`` tokens, and write the model to a new folder.
 
-        Ten bits per member give about 2% false positives. There is a shard for every
-        ``shard_bytes`` of text and length of n-gram, so shards keep their size as a corpus grows.
+        Ten bits per member give about 2% false positives. There is a shard at least for every
+        ``shard_bytes`` of text and length of n-gram, which bounds its size however a corpus grows.
         """
         if order < 1 or bits_per_member < 1:
             raise ValueError("the order and the bits per member must be 1 at least")
         texts = docs.select(text_or_empty())
         documents, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        shard_count = math.ceil((text_bytes or 1) * order / shard_bytes)
-        counts = texts.mapInArrow(
-            partial(_count_chunks, order, shard_count),
-            "shard long, keys binary, counts binary, are_words boolean",
+        size = (text_bytes or 1) * order
+        shard_count = math.ceil(
+            max(size / shard_bytes, min(size / _SMALL_SHARD_BYTES, _SMALL_SHARDS))
         )
-        shards = counts.groupBy("shard").applyInArrow(_shard_builder(bits_per_member), _SHARD)
+        counts = texts.mapInArrow(partial(_count_chunks, order, shard_count), count_shards.COUNTS)
+        build = count_shards.shard_builder(bits_per_member)
+        shards = counts.groupBy("shard").applyInArrow(build, count_shards.SHARDS)
         with small_batches(docs.sparkSession):
             write_large_rows(shards, f"{path}/shards")
         settings = {"order": order, "shard_count": shard_count, "documents": documents}
@@ -313,7 +221,7 @@ class LanguageModel:
         model.destroy()
         return scores
 
-    def _whole(self) -> tuple[np.ndarray, ...]:
+    def _whole(self) -> Shards:
         """The shards end to end. One without any counts gets an empty cell at the end."""
         word_counts, sizes = np.zeros((2, self._shard_count), np.int64)
         for shard, *own in self._shards.select("shard", "vocabulary", "cell_count").collect():
@@ -328,26 +236,26 @@ class LanguageModel:
             for name, (whole, at) in arrays.items():
                 whole[at[row.shard] : at[row.shard + 1]] = np.frombuffer(row[name], np.uint64)
         starts = np.where(sizes > 0, starts[:-1], self._cell_count)
-        return *(whole for whole, _ in arrays.values()), starts, sizes
+        return Shards(*(whole for whole, _ in arrays.values()), starts, sizes)
 
     def _score_at_shards(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
-        def score_chunk(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-            answered = answered.sort_by("shard")
-            answer = _joined(answered["levels"], np.uint8), _joined(answered["exact"], np.int64)
-            doc_ids, own_texts = (chunk[name][0].values for name in ("doc_id", "text"))
-            return pa.table(scorer.score(lambda _: answer, doc_ids, own_texts))
+        """Each chunk asks the shards for its distinct n-grams, and is scored with their answers.
+
+        The chunks are stored first, so that a task that runs again finds them cut and named alike.
+        """
 
-        chunks = texts.mapInArrow(_pack_chunks, "doc_id array<long>, text array<string>")
+        def score_chunk(chunk: pa.Table, packets: pa.Table) -> pa.Table:
+            rows, answer = _unpack_chunk(chunk["rows"][0]), Answer.gathered(packets)
+            return pa.table(scorer.score(lambda *_: answer, rows["doc_id"], rows["text"]))
+
+        chunks = texts.mapInArrow(_pack_chunks, "rows binary")
         chunks = chunks.withColumn("chunk", F.monotonically_increasing_id())
         chunks = write_large_rows(chunks, scratch_path(self._spark))
-        questions = chunks.drop("doc_id").mapInArrow(
-            partial(_pose_questions, self._order, self._shard_count),
-            "shard long, keys binary, chunk long",
-        )
-        both = questions.unionByName(self._shards, allowMissingColumns=True)
+        pose = partial(_pose_questions, self._order, self._shard_count)
+        questions = chunks.mapInArrow(pose, count_shards.QUESTIONS)
+        shards = self._shards.select("shard", "words", "counts", "cells")
+        both = questions.unionByName(shards, allowMissingColumns=True)
         in_order = both.repartition("shard").sortWithinPartitions("shard", "chunk")
-        answers = in_order.mapInArrow(
-            _answer_questions, "answered long, shard long, levels binary, exact binary"
-        )
+        answers = in_order.mapInArrow(count_shards.answer_questions, count_shards.ANSWERS)
         paired = chunks.groupBy("chunk").cogroup(answers.groupBy("answered"))
         return paired.applyInArrow(score_chunk, _SCORES)

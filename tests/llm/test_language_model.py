@@ -3,12 +3,14 @@
 import math
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from homefeed.llm import count_filter
+from homefeed.llm import count_filter, count_shards
 from homefeed.llm.language_model import LanguageModel
 from homefeed.llm.queries import language_model_scores
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
@@ -79,6 +81,36 @@ def test_both_routes_have_the_same_false_positives(spark, tmp_path):
     assert rows(model.score(docs)) == rows(model.score(docs, max_broadcast_bytes=0))
 
 
+@ROUTES
+def test_a_model_of_single_words_matches_brute_force(spark, tmp_path, limit):
+    docs = documents(spark, ODD_ROWS)
+    model = LanguageModel.train(docs, f"{tmp_path}/model", order=1, bits_per_member=20_000)
+    found = model.score(docs, max_broadcast_bytes=limit)
+    assert_same_rows(found.collect(), brute_force(ODD_ROWS, ODD_ROWS, order=1))
+
+
+def test_a_shard_answers_many_small_packets_together(monkeypatch):
+    words, grams = np.random.default_rng(4).integers(0, 2**64, (2, 500), np.uint64)
+    counts = np.arange(500) % 7
+    counted = count_shards.count_packets(1, words.repeat(counts), grams.repeat(counts))
+    shard = count_shards.shard_builder(20_000)((pa.scalar(0),), [counted])
+    asked = zip(pa.array(range(500)), words[:, None], grams[:, None])
+    questions = [count_shards.question_packets(1, *packet) for packet in asked]
+    tables = map(pa.Table.from_batches, (shard, questions))
+    both = pa.concat_tables(tables, promote_options="default")
+
+    probe = Mock(wraps=count_filter.probe)
+    monkeypatch.setattr(count_filter, "probe", probe)
+    batches = both.combine_chunks().to_batches(max_chunksize=300)
+    answers = pa.Table.from_batches(count_shards.answer_questions(batches)).to_pydict()
+
+    assert probe.call_count == 2 * len(batches)
+    assert answers["answered"] == list(range(500))
+    assert answers["exact"] == [count.tobytes() for count in counts]
+    levels = [bytes([count.bit_length()]) for count in counts.tolist()]
+    assert answers["word_levels"] == answers["gram_levels"] == levels
+
+
 @ROUTES
 def test_either_table_may_be_empty(spark, tmp_path, limit):
     model = LanguageModel.train(documents(spark, []), f"{tmp_path}/model")
