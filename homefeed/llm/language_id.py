@@ -41,8 +41,8 @@ class Training:
 
     Attributes:
         gram_bytes: the lengths of the n-grams, each up to 8.
-        sample_per_language: a language with more labelled documents gives a sample of about so
-            many, drawn by hash. Their texts are read whole.
+        sample_per_language: a language with more distinct labelled texts gives a sample of about
+            so many, drawn by hash. They are read whole, and once however many copies they have.
         min_frequency: an n-gram must be this share of all in a language to be in its profile. A
             profile thus has at most one over this many.
         min_dominance: it must also be this frequent relative to the language that uses it most,
@@ -96,11 +96,16 @@ def _bloom_filters(profiles: DataFrame, slot_count: int) -> DataFrame:
     return profiles.groupBy("lang").applyInArrow(build, "lang string, bits binary")
 
 
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """About so many distinct texts per language. Copies neither swell it nor crowd others out."""
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    drawn = F.pmod(F.xxhash64("lang", "text"), "texts") < size
+    return Lookup(texts, ["lang"]).join(labelled).where(drawn).select("lang", "text").distinct()
+
+
 def _profiles(labelled: DataFrame, training: Training) -> DataFrame:
     """``lang`` and ``gram`` for all profiles, with the ``total`` of the language's n-grams."""
-    sizes = Lookup(labelled.groupBy("lang").agg(F.count("*").alias("documents")), ["lang"])
-    drawn = F.pmod(F.xxhash64("text"), "documents") < training.sample_per_language
-    sample = sizes.join(labelled).where(drawn).select("lang", "text")
+    sample = _sample(labelled, training.sample_per_language)
     count_grams = partial(_count_grams, training.gram_bytes)
     counts = sample.mapInArrow(count_grams, "lang string, gram long, n long")
     counts = stage(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
@@ -149,7 +154,7 @@ class LanguageFilters:
 
     @classmethod
     def train(cls, docs: DataFrame, training: Training = Training()) -> "LanguageFilters":
-        """Learn from ``text`` and ``lang``. A row with a null in either teaches nothing."""
+        """Learn from ``text`` and ``lang``. A null in either teaches nothing, nor does a repeat."""
         labelled = docs.select(F.col("lang").cast("string"), text_or_empty()).dropna()
         profiles = stage(_profiles(labelled, training))
         sizes = profiles.groupBy("lang", "total").count().collect()

@@ -42,6 +42,14 @@ def test_more_languages_than_a_byte_has_bits_are_told_apart(spark, filters):
     assert all(0.8 < score <= 1 for *_, score in found)
 
 
+def test_a_large_group_of_copies_changes_nothing_that_is_learnt(spark, labelled, filters):
+    one = labelled.where("doc_id = 0 AND lang = 'cdef'")
+    copies = one.selectExpr("*", "explode(sequence(1, 5000)) AS copy").drop("copy")
+    flooded = LanguageFilters.train(labelled.union(copies), Training(sample_per_language=20))
+    assert flooded.languages == filters.languages
+    assert flooded.masks.tobytes() == filters.masks.tobytes()
+
+
 def test_a_crowded_filter_does_not_win_by_its_false_positives(spark, labelled):
     large = documents(spark, [(1, spoken("stuvwxyz", 1, 900), "large")])
     both = large.unionByName(labelled.select(*large.columns))
