@@ -42,7 +42,8 @@ def _write_or_replace(spark: SparkSession, path: str, write: Callable[[str], Non
     """Have ``write`` fill ``path``, in place of whatever output is there.
 
     An earlier output stays until the new one is complete, and is then kept in ``_replaced``
-    beside it. So neither a failed job nor a mistyped path destroys data.
+    beside it. So neither a failed job nor a mistyped path destroys data. If the new one cannot be
+    moved into place, the earlier one goes back.
     """
     target = Location(spark, path)
     if not target.exists():
@@ -54,8 +55,13 @@ def _write_or_replace(spark: SparkSession, path: str, write: Callable[[str], Non
     stamp = f"{name}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     incoming = Location(spark, f"{parent}/_incoming-{stamp}")
     write(incoming.uri)
-    target.move_to(Location(spark, f"{parent}/_replaced/{stamp}"))
-    incoming.move_to(target)
+    replaced = Location(spark, f"{parent}/_replaced/{stamp}")
+    target.move_to(replaced)
+    try:
+        incoming.move_to(target)
+    finally:
+        if not target.exists():
+            replaced.move_to(target)
 
 
 def write_table(

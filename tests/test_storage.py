@@ -10,6 +10,7 @@ import pytest
 
 from homefeed.session import side_by_side
 from homefeed.storage.outputs import read_csv, write_csv, write_table
+from homefeed.storage.paths import Location
 from homefeed.storage.scratch import scratch_passes, scratch_scope, shared_folder, stage
 from homefeed.storage.store import Store
 from tests.support import csv_records, rows, values
@@ -58,6 +59,21 @@ def test_an_output_is_replaced_completely_or_not_at_all(spark, tmp_path):
     assert values(spark.read.parquet(path), "id") == [0, 1]
 
 
+def test_an_output_goes_back_if_its_successor_cannot_be_moved_in(spark, tmp_path, monkeypatch):
+    path, move_to = str(tmp_path / "table"), Location.move_to
+
+    def refuse_the_successor(source, target):
+        if "/_incoming-" in source.uri:
+            raise OSError("made up for the test")
+        move_to(source, target)
+
+    write_table(spark.range(2), path)
+    monkeypatch.setattr(Location, "move_to", refuse_the_successor)
+    with pytest.raises(OSError, match="made up for the test"):
+        write_table(spark.range(5), path)
+    assert values(spark.read.parquet(path), "id") == [0, 1]
+
+
 def test_a_folder_that_is_no_output_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
