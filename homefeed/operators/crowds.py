@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefeed.functions.geo import AXES, EARTH_RADIUS_M, haversine_m
+from homefeed.operators.columns import union_by_name
 from homefeed.operators.skew import Lookup, salted_join
 from homefeed.operators.windows import first_rows
 from homefeed.storage.scratch import scratch_passes, stage, stage_counted
@@ -61,8 +62,11 @@ class CrowdSearch:
         return F.expr("day - neighbour_day").between(1, self.days)
 
     def improve(self, candidates: DataFrame, probes: DataFrame, sites: DataFrame) -> DataFrame:
-        """Each seeker's best among its ``candidates`` and the sites of the cells that it probes."""
-        by_day = [*self.keys, "day"]
+        """Each seeker's best among its ``candidates`` and the sites of the cells that it probes.
+
+        A seeker with no cell left to look into is set aside, so a pass moves only the others.
+        """
+        by_day, settled = [*self.keys, "day"], []
         with scratch_passes(probes.sparkSession) as passes:
             (probes, probe_count), sites = stage_counted(probes), stage(sites)
             while probe_count:
@@ -70,17 +74,22 @@ class CrowdSearch:
                 shown = stage(self._least_ids(probes, sites))
                 met = salted_join(probes, shown, by_day, row_count=probe_count)
                 best = stage(self._nearest(candidates.unionByName(as_candidates(met))))
-                candidates = best.drop("rank")
 
                 boxes = Lookup(self._boxes(sites), self.keys)
                 with_more = boxes.join(shown.where(F.col("place") > self.count))
                 unsure = salted_join(probes, with_more, by_day, row_count=probe_count)
                 probes, probe_count = stage_counted(self._deeper(unsure, best, probes.columns))
+                candidates = best.drop("rank")
                 if probe_count:
+                    looking = Lookup(probes.select("id").distinct(), ["id"])
+                    finished = looking.join(candidates, "left_anti")
+                    with passes.lasting():
+                        settled.append(stage(finished))
+                    candidates = looking.join(candidates, "left_semi")
                     probed = Lookup(probes.select(*self.keys).distinct(), self.keys)
                     sites = stage(probed.join(self._quartered(boxes, sites), "left_semi"))
             with passes.lasting():
-                return stage(candidates)
+                return union_by_name([*settled, stage(candidates)])
 
     def _least_ids(self, probes: DataFrame, sites: DataFrame) -> DataFrame:
         """Per cell and day that is probed: the recent sites with the least ids, and one more.

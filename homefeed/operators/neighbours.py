@@ -10,9 +10,13 @@ Four things keep the work of a pass linear in the number of points:
 * The pairs in each cell are counted, and a cell with too many is searched without forming them;
   see :mod:`homefeed.operators.crowds`.
 
+The same counts keep down what a pass moves. Its join gets tasks in proportion to its pairs, so that
+they are ranked in memory, and a late pass leaves the sites that nobody looks for where they are.
+
 Below, a *site* is a point that can be a neighbour, and a *seeker* one that is still looking.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -23,11 +27,11 @@ from pyspark.sql import functions as F
 from homefeed.functions.geo import AXES, EARTH_RADIUS_M, position_m
 from homefeed.operators.columns import union_by_name
 from homefeed.operators.crowds import CrowdSearch, as_candidates
-from homefeed.operators.skew import HotGroups, Lookup, salted_join
+from homefeed.operators.skew import SALT, HotGroups, Lookup, salted_join
 from homefeed.operators.windows import GroupWindow, first_rows
-from homefeed.storage.scratch import scratch_passes, stage, stage_counted
+from homefeed.storage.scratch import scratch_passes, stage, stage_counted, stage_measured
 
-_PLACE = ("latitude", "longitude", *AXES)
+_PLACE = ("latitude", "longitude")
 _WHOLE_EARTH_M = 4.0 * EARTH_RADIUS_M
 # A grid cell is this many radii wide, so most balls touch only a few cells.
 _CELL_RADII = 4
@@ -35,6 +39,14 @@ _CELL_RADII = 4
 _MAX_SLOT_EXCESS = 16
 # With no more seekers than this, it is worth measuring whether they can be broadcast.
 _FEW_SEEKERS = 30_000
+# A task compares about this many pairs, and sorts those that are recent and within the radius.
+_PAIRS_PER_TASK = 8_000_000
+
+
+def _positioned(df: DataFrame, prefix: str = "") -> DataFrame:
+    """Add the axes of a place. They do not compress, so they are computed after each shuffle."""
+    position = position_m(*(prefix + name for name in _PLACE))
+    return df.withColumns({prefix + axis: value for axis, value in position.items()})
 
 
 @cache
@@ -54,6 +66,28 @@ def _cell_number(axis: str, radii: int = 0) -> Column:
     return F.floor(F.greatest(F.col(axis) + radii * radius, F.lit(0.0)) / (_CELL_RADII * radius))
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """The cells in which probes meet sites.
+
+    A cell is known by its hash alone. A collision only adds up two counts, which changes no result.
+
+    Attributes:
+        table: each such ``cell``, and whether it is ``crowded``.
+        crowded_count: how many of them are.
+        pair_count: the pairs in the others.
+        site_count: the sites in the others.
+    """
+
+    table: DataFrame
+    crowded_count: int
+    pair_count: float
+    site_count: int
+
+    def where(self, condition: str) -> Lookup:
+        return Lookup(self.table.where(condition).select("cell"), ["cell"])
+
+
 @dataclass(frozen=True)
 class RecentNeighbours:
     """The search for the ``count`` nearest points of a group from 1 to ``days`` days earlier.
@@ -75,19 +109,20 @@ class RecentNeighbours:
         ``day`` and a ``payload``. The result has ``id``, ``rank``, ``neighbour_id``,
         ``neighbour_payload`` and ``distance_m`` in whole metres. Ties go to the least id.
         """
-        located = points.withColumns(position_m("latitude", "longitude"))
+        located = _positioned(points).where("NOT isnan(x + y + z)").drop(*AXES)
         copies = GroupWindow(
             [*self.groups, "latitude", "longitude", "day"],
             ["id"],
             running={"copy_no": F.lit(1)},
             overall={"leader": F.min("id")},
         )
-        points, point_count = stage_counted(copies.apply(located.where("NOT isnan(x + y + z)")))
+        points, point_count = stage_counted(copies.apply(located))
         sites = points.where(F.col("copy_no") <= self.count).drop("leader")
         found = self._search(sites, point_count)
 
         followers = points.where("copy_no > 1").select("id", "leader")
-        of_leaders = found.withColumnRenamed("id", "leader")
+        followed = Lookup(points.where("copy_no = 2").select("leader"), ["leader"])
+        of_leaders = followed.join(found.withColumnRenamed("id", "leader"), "left_semi")
         shared = salted_join(followers, of_leaders, ["leader"], row_count=point_count)
         return found.unionByName(shared.drop("leader"))
 
@@ -104,7 +139,8 @@ class RecentNeighbours:
                 with passes.lasting():
                     found.append(stage(self._certain_neighbours(candidates)))
 
-                unfinished = seekers.join(found[-1].where("rank = 1"), "id", "left_anti")
+                left = seekers.select("id").join(found[-1].where("rank = 1"), "id", "left_anti")
+                unfinished = Lookup(left, ["id"]).join(seekers, "left_semi")
                 widening = unfinished.withColumn("searched", F.col("radius"))
                 seekers, seeker_count = stage_counted(widening.drop("radius", "by_day_until"))
         return union_by_name(found)
@@ -113,23 +149,76 @@ class RecentNeighbours:
         self, probes: DataFrame, filed: DataFrame, seeker_count: int, point_count: int
     ) -> DataFrame:
         """Sites for each seeker, among which are the nearest within its radius."""
-        keys = ["cell", *self.groups]
-        crowds, in_crowds = CrowdSearch(keys, self.count, self.days), None
-        if seeker_count * point_count > self.max_cell_pairs:
-            sides = union_by_name([probes.select(*keys, "id"), filed.select(*keys, "neighbour_id")])
-            pair_count = F.count("id").cast("double") * F.count("neighbour_id")
-            cells = sides.groupBy(*keys).agg(pair_count.alias("pairs"))
-            crowded = Lookup(cells.where(F.col("pairs") > self.max_cell_pairs).drop("pairs"), keys)
-            if not crowded.is_empty:
-                in_crowds = [crowded.join(side, "left_semi") for side in (probes, filed)]
-                probes, filed = (crowded.join(side, "left_anti") for side in (probes, filed))
-
-        if seeker_count <= _FEW_SEEKERS:
-            pairs = Lookup(probes, keys).join(filed)
+        cells = self._count_cells(probes, filed)
+        if not cells.crowded_count:
+            return self._within_radius(probes, filed, cells, seeker_count, point_count)
+
+        crowded = cells.where("crowded")
+        crowd_probes, crowd_sites = (crowded.join(side, "left_semi") for side in (probes, filed))
+        probes, filed = (crowded.join(side, "left_anti") for side in (probes, filed))
+        # Only the seekers that look into a crowd take their candidates through its passes.
+        at_crowds = Lookup(crowd_probes.select("id").distinct(), ["id"])
+        apart, beside = (at_crowds.join(probes, how) for how in ("left_anti", "left_semi"))
+        cells_beside = self._count_cells(beside, filed)
+        improved = self._crowds().improve(
+            self._within_radius(beside, filed, cells_beside, seeker_count, point_count),
+            _positioned(crowd_probes),
+            _positioned(crowd_sites, "neighbour_"),
+        )
+        others = self._within_radius(apart, filed, cells, seeker_count, point_count)
+        return others.unionByName(improved)
+
+    def _crowds(self) -> CrowdSearch:
+        return CrowdSearch(["cell", *self.groups], self.count, self.days)
+
+    def _count_cells(self, probes: DataFrame, filed: DataFrame) -> _Cells:
+        sides = union_by_name([probes.select("cell", "day"), filed.select("cell", "neighbour_day")])
+        sites = F.count("neighbour_day")
+        pairs = F.count("day").cast("double") * sites
+        cells = sides.groupBy("cell").agg(sites.alias("sites"), pairs.alias("pairs"))
+        table, measured = stage_measured(
+            cells.where("pairs > 0").withColumn("crowded", F.col("pairs") > self.max_cell_pairs),
+            crowded_count=F.count_if("crowded"),
+            pair_count=F.expr("coalesce(sum(if(crowded, 0, pairs)), 0)"),
+            site_count=F.expr("coalesce(sum(if(crowded, 0, sites)), 0)"),
+        )
+        return _Cells(table, **measured)
+
+    def _within_radius(
+        self,
+        probes: DataFrame,
+        filed: DataFrame,
+        cells: _Cells,
+        seeker_count: int,
+        point_count: int,
+    ) -> DataFrame:
+        """The recent sites within each seeker's radius, from cells that are not crowded."""
+        crowds, cores = self._crowds(), probes.sparkSession.sparkContext.defaultParallelism
+        task_count = max(cores, math.ceil(cells.pair_count / _PAIRS_PER_TASK))
+        if seeker_count <= _FEW_SEEKERS and task_count == cores:
+            pairs = Lookup(_positioned(probes), crowds.keys).join(_positioned(filed, "neighbour_"))
         else:
-            pairs = salted_join(filed, probes, keys, row_count=2 * point_count)
-        inside = as_candidates(pairs.where(crowds.is_recent() & (_chord_m() <= pairs.radius + 1)))
-        return crowds.improve(inside, *in_crowds) if in_crowds else inside
+            if 2 * cells.site_count <= point_count:
+                filed = cells.where("NOT crowded").join(filed, "left_semi")
+            pairs = self._shuffled_pairs(probes, filed, task_count, point_count)
+        return as_candidates(pairs.where(crowds.is_recent() & (_chord_m() <= pairs.radius + 1)))
+
+    def _shuffled_pairs(
+        self, probes: DataFrame, filed: DataFrame, task_count: int, point_count: int
+    ) -> DataFrame:
+        """Join by cell. Spark would size the tasks by their input, not by the pairs they form."""
+        hot_cells, keys = HotGroups.find(filed, ["cell"], 2 * point_count), ["cell", "_groups"]
+        if hot_cells:
+            filed, probes = hot_cells.spread(filed), hot_cells.replicate(probes)
+            keys.append(SALT)
+        # Nulls inside a struct match; a null-safe join would shuffle both sides once more.
+        probes, filed = (
+            side.withColumn("_groups", F.struct(*self.groups))
+            .drop(*self.groups)
+            .repartition(task_count, *keys)
+            for side in (probes, filed)
+        )
+        return _positioned(probes).join(_positioned(filed, "neighbour_").hint("merge"), keys)
 
     def _seekers(self, sites: DataFrame, point_count: int) -> DataFrame:
         """The sites that have candidates, each with its ``reach`` to a random site of its group.
@@ -139,13 +228,13 @@ class RecentNeighbours:
         pairing = GroupWindow(
             self.groups,
             [F.xxhash64("id"), "id"],
-            previous={f"neighbour_{axis}": axis for axis in AXES},
+            previous={f"neighbour_{name}": name for name in _PLACE},
             overall={"group_sites": F.count("*")},
         )
         hot_groups = HotGroups.find(sites, self.groups, point_count)
         paired = pairing.apply(sites.drop("payload"), hot_groups).where("copy_no = 1")
         distance = F.greatest(F.coalesce(_chord_m(), F.lit(_WHOLE_EARTH_M)), F.lit(1.0))
-        seekers = paired.select(
+        seekers = _positioned(_positioned(paired), "neighbour_").select(
             *self.groups,
             "id",
             "day",
@@ -206,7 +295,8 @@ class RecentNeighbours:
         slot_lengths = F.when(looked_for_by_day, both_lengths).otherwise(F.lit([self.days]))
         as_neighbour = {name: f"neighbour_{name}" for name in ("id", "payload", "day", *_PLACE)}
         return (
-            sites.withColumns({f"cell_{axis}": _cell_number(axis) for axis in AXES})
+            _positioned(sites)
+            .withColumns({f"cell_{axis}": _cell_number(axis) for axis in AXES})
             .withColumn("slot_days", F.explode(slot_lengths))
             .withColumn("slot", F.expr("floor(day / slot_days)"))
             .select(self._cell_key(), *self.groups, *as_neighbour)
@@ -216,7 +306,7 @@ class RecentNeighbours:
     def _probes(self, seekers: DataFrame) -> DataFrame:
         """Each seeker under every time slot and grid cell that it has to look into."""
         slots = F.expr("sequence(floor(first_day / slot_days), floor((day - 1) / slot_days))")
-        probes = seekers.withColumn("slot", F.explode(slots))
+        probes = _positioned(seekers).withColumn("slot", F.explode(slots))
         for axis in AXES:
             cells = F.sequence(_cell_number(axis, -1), _cell_number(axis, 1))
             probes = probes.withColumn(f"cell_{axis}", F.explode(cells))

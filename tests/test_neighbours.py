@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 
 import pyarrow as pa
 import pytest
 
 from homefeed.operators import crowds, neighbours
 from homefeed.operators.neighbours import RecentNeighbours
-from tests.support import rows, settings
+from tests.support import plan_of, rows, settings, values
 
 COLUMNS = ("town", "id", "latitude", "longitude", "day", "payload")
 LOW_LIMITS = {"maxGroupRows": 60, "maxBroadcastBytes": 0}
@@ -104,6 +105,46 @@ def test_a_dense_spot_matches_brute_force_with_pairs_in_proportion(spark, monkey
     assert compared[1] < 5 * compared[0] and compared[1] < 200 * 6_000
 
 
+def test_the_passes_over_a_crowd_carry_only_those_still_looking_into_it(spark, points, monkeypatch):
+    nearest, carried = crowds.CrowdSearch._nearest, []
+
+    def recording(search, candidates):
+        carried.append(set(values(candidates, "id")))
+        return nearest(search, candidates)
+
+    monkeypatch.setattr(crowds.CrowdSearch, "_nearest", recording)
+    crowd = list(tower(200))
+    both = crowd + [point for point in points if point["town"] == "pole"]
+    df = spark.createDataFrame(pa.Table.from_pylist(both))
+    search = RecentNeighbours(["town"], 5, 180, pairs_per_site=10**6, max_cell_pairs=10_000)
+    assert rows(search.find(df)) == sorted(brute_force(both, 5, 180))
+    assert carried[0] <= {point["id"] for point in crowd}
+    assert carried[-1] < carried[0]
+
+
+def test_many_pairs_are_dealt_out_in_proportion_and_without_axes(spark, points, monkeypatch):
+    plans = []
+
+    def recording(pairs):
+        plans.append(plan_of(pairs, "formatted"))
+        return crowds.as_candidates(pairs)
+
+    monkeypatch.setattr(neighbours, "as_candidates", recording)
+    monkeypatch.setattr(neighbours, "_PAIRS_PER_TASK", 50)
+    unnamed = [point | {"town": None} for point in points if point["town"] == "pole"]
+    both = unnamed + [point for point in points if point["town"] == "edges"]
+    df = spark.createDataFrame(pa.Table.from_pylist(both))
+    with settings(spark, **LOW_LIMITS):
+        found = rows(RecentNeighbours(["town"], 5, 180, pairs_per_site=10**6).find(df))
+    assert found == sorted(brute_force(both, 5, 180))
+    by_cell = r"Exchange\nInput.*: (.*)\nArguments: hashpartitioning\(cell.*, (\d+)\)"
+    shuffles = re.findall(by_cell, plans[0])
+    assert len(shuffles) == 2
+    for columns, task_count in shuffles:
+        assert not re.search(r"(\b|_)[xyz]#", columns)
+        assert int(task_count) > 100
+
+
 def test_a_point_without_a_finite_place_has_and_is_no_neighbour(spark, points):
     pair = [points[0] | {"day": 1}, points[1] | {"day": 2, "latitude": math.inf}]
     df = spark.createDataFrame(pa.Table.from_pylist(pair))
