@@ -30,6 +30,8 @@ MAX_GROUP_ROWS = Setting("spark.homefeed.maxGroupRows", 500_000)
 MAX_BROADCAST_BYTES = Setting("spark.homefeed.maxBroadcastBytes", 32 * 2**20)
 # An export file larger than this is read by several tasks.
 MAX_PIECE_BYTES = Setting("spark.homefeed.maxPieceBytes", 4 * 2**20)
+# A CSV export goes on in a new file after this many rows.
+MAX_CSV_FILE_ROWS = Setting("spark.homefeed.maxCsvFileRows", 50_000)
 
 # Spark fuses a stage's steps into one generated method. For whole property records that method is
 # so long that the JVM is slow to optimise it, or never does. Rows with more fields than this are

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from homefeed.functions.cells import plain_decimal
 from homefeed.functions.expressions import column
-from homefeed.session import concurrently
+from homefeed.session import MAX_CSV_FILE_ROWS, concurrently
 from homefeed.storage.paths import Location, without_wildcards
 
 log = logging.getLogger(__name__)
@@ -96,9 +96,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write UTF-8 CSV files with a header each, replacing an earlier export completely.
 
     Numbers have no exponent, dates are ISO, durations are ``days hh:mm:ss``, and nulls are empty.
+    Cells may hold line breaks, so a reader cannot split a file. The rows are therefore spread over
+    as many files as it takes to keep each within ``spark.homefeed.maxCsvFileRows``.
     """
     cells = {name: _spelled(name, kind) for name, kind in df.dtypes if kind not in _PLAIN_TYPES}
     writer = df.withColumns(cells).write.options(emptyValue="", **_CSV_DIALECT)
+    writer = writer.option("maxRecordsPerFile", MAX_CSV_FILE_ROWS.get(df.sparkSession))
     _write_or_replace(df.sparkSession, path, writer.csv)
 
 

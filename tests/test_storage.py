@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from homefeed.session import side_by_side
 from homefeed.storage.outputs import read_csv, write_csv, write_table
@@ -38,6 +39,16 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
     assert [(r["first"], r["last"]) for r in by_another_reader] == list(zip(texts, texts))
 
 
+def test_one_large_partition_is_exported_so_that_several_tasks_read_it(spark, tmp_path):
+    df = spark.range(120_000, numPartitions=1).selectExpr("id", "concat('a,\\n', id) AS remarks")
+    write_csv(df, str(tmp_path / "out"))
+    read = read_csv(spark, str(tmp_path / "out"), df.schema)
+    assert max(values(read.groupBy(F.input_file_name()).count(), "count")) == 50_000
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(read.collect()) == df.collect()
+    assert [int(record["id"]) for record in csv_records(tmp_path / "out")] == list(range(120_000))
+
+
 def test_csv_cells_are_spelled_for_dashboard_tools(spark, tmp_path):
     df = spark.sql(
         "SELECT 1.2E7 AS big, double('NaN') AS nan, '' AS blank, DATE '2024-03-01' AS day,"
